@@ -15,20 +15,16 @@ from postlens.operators.history import dated
 
 def share_of_voice(posts: DataFrame) -> DataFrame:
     """Each brand's ``share`` of a week's posts. ``previous_share`` is null if no brand had posts the week before."""
-    weekly = dated(posts).groupBy(week_of(F.col("date")).alias("week"), "brand").agg(F.count("*").alias("posts"))
-    weeks = weekly.groupBy("week").agg(F.sum("posts").alias("total"))
-    weeks_before = weeks.select(F.date_add("week", 7).alias("week"), F.col("total").alias("previous_total"))
-    previous_posts = or_zero(F.sum("posts").over(_days_before("week", 7, 7)))
+    weekly = dated(posts).groupBy(week_of(F.col("date")).alias("week"), "brand").count()
+    # Each count is entered a second time, as the previous figure of the week after.
+    entries = weekly.selectExpr("brand", "stack(2, week, count, 0L, week + 7, 0L, count) AS (week, posts, previous)")
+    all_brands = Window.partitionBy("week")
+    share, previous_share = (F.try_divide(name, F.sum(name).over(all_brands)) for name in ("posts", "previous"))
     return (
-        weekly.join(weeks, "week", "left")
-        .join(weeks_before, "week", "left")
-        .select(
-            "week",
-            "brand",
-            "posts",
-            (F.col("posts") / F.col("total")).alias("share"),
-            (previous_posts / F.col("previous_total")).alias("previous_share"),
-        )
+        entries.groupBy("week", "brand")
+        .agg(F.sum("posts").alias("posts"), F.sum("previous").alias("previous"))
+        .select("week", "brand", "posts", share.alias("share"), previous_share.alias("previous_share"))
+        .where(F.col("posts") > 0)
     )
 
 

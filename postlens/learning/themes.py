@@ -15,19 +15,23 @@ from postlens.operators.history import each_post_once
 from postlens.sources.folders import checkpoint
 
 _STEPS = 20
-_MIN_POSTS_PER_STEP = 3_000
+_MIN_POSTS_PER_STEP = 3_500
 # A term in more than this share of the posts belongs to the language rather than to a theme.
 _MAX_TERM_SHARE = 0.1
 _MIN_TERM_POSTS = 5
+_LEADING_TERMS = 10
 
 
 @dataclass(frozen=True)
 class Themes:
-    """A theme model and the posts it was learnt from: every post with at least one term, once."""
+    """What a theme model says about the posts and the terms.
 
-    model: LDAModel
-    vocabulary: list[str]
-    documents: DataFrame
+    ``assignments`` has ``(post_id, brand, theme, weight)`` for every distinct post with a term: its strongest theme
+    and that theme's share of it. ``leading_terms`` has ``(theme, place, term, weight)``.
+    """
+
+    assignments: DataFrame
+    leading_terms: DataFrame
 
     @classmethod
     def learn(cls, posts: DataFrame, count: int = 10, vocabulary_size: int = 20_000, seed: int = 0) -> Themes:
@@ -39,11 +43,11 @@ class Themes:
         terms = each_post_once(posts, "brand", "processed_text").select(
             "post_id", "brand", F.array_distinct(post_terms()).alias("terms")
         )
-        # A fixed order of the posts makes the random batches repeatable.
-        stored = checkpoint(terms.where(F.size("terms") > 0).repartition("post_id").sortWithinPartitions("post_id"))
+        stored = checkpoint(terms.where(F.size("terms") > 0).sortWithinPartitions("post_id"))
         size = stored.count()
         if size == 0:
-            raise ValueError("No post has a term to learn themes from")
+            nothing = stored.selectExpr("post_id", "brand", "0 AS theme", "0 AS place", "'' AS term", "0D AS weight")
+            return cls(nothing.drop("place", "term"), nothing.drop("post_id", "brand"))
         vocabulary = _telling_terms(stored, size, vocabulary_size)
         documents = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(stored)
         trainer = LDA(
@@ -54,29 +58,8 @@ class Themes:
             optimizeDocConcentration=False,
             seed=seed,
         )
-        return cls(trainer.fit(documents.select("features")), vocabulary, documents)
-
-    def assignments(self) -> DataFrame:
-        """Each post's strongest ``theme`` and that theme's share of it, which is an even one if no term is known."""
-        mixed = self.model.transform(self.documents).withColumn("shares", vector_to_array("topicDistribution"))
-        strongest = F.array_max("shares")
-        return mixed.select(
-            "post_id",
-            "brand",
-            (F.array_position("shares", strongest) - 1).cast("int").alias("theme"),
-            F.greatest(strongest, F.lit(1 / self.model.getK())).alias("weight"),
-        )
-
-    def leading_terms(self, limit: int = 10) -> DataFrame:
-        """The terms that characterise each theme, as ``(theme, place, term, weight)``."""
-        entries = self.model.describeTopics(limit).select(
-            F.col("topic").alias("theme"), F.posexplode(F.arrays_zip("termIndices", "termWeights"))
-        )
-        # Terms hold no spaces, and one literal is far cheaper to build than one per term.
-        term = F.get(F.split(F.lit(" ".join(self.vocabulary)), " "), F.col("col.termIndices"))
-        return entries.select(
-            "theme", (F.col("pos") + 1).alias("place"), term.alias("term"), F.col("col.termWeights").alias("weight")
-        )
+        model = trainer.fit(documents.select("features"))
+        return cls(_assignments(model, documents), _leading_terms(model, vocabulary))
 
 
 def _telling_terms(documents: DataFrame, size: int, limit: int) -> list[str]:
@@ -85,3 +68,22 @@ def _telling_terms(documents: DataFrame, size: int, limit: int) -> list[str]:
     telling = by_frequency.where(F.col("count").between(_MIN_TERM_POSTS, _MAX_TERM_SHARE * size))
     # A handful of posts has no term between the two bounds.
     return [row.term for row in telling.take(limit) or by_frequency.take(limit)]
+
+
+def _assignments(model: LDAModel, documents: DataFrame) -> DataFrame:
+    mixed = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
+    strongest = F.array_max("shares")
+    # A post without any term of the vocabulary comes back as all zeros, and is an even mix.
+    weight = F.greatest(strongest, F.lit(1 / model.getK()))
+    theme = (F.array_position("shares", strongest) - 1).cast("int")
+    return mixed.select("post_id", "brand", theme.alias("theme"), weight.alias("weight"))
+
+
+def _leading_terms(model: LDAModel, vocabulary: list[str]) -> DataFrame:
+    themes = model.describeTopics(_LEADING_TERMS)
+    entries = [
+        (theme, place, vocabulary[index], weight)
+        for theme, indices, weights in themes.take(model.getK())
+        for place, (index, weight) in enumerate(zip(indices, weights), 1)
+    ]
+    return themes.sparkSession.createDataFrame(entries, "theme int, place int, term string, weight double")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import or_empty, tokenize
 from postlens.language import RUSSIAN, Language
+from postlens.operators.items import post_key
 
 # Takes the tokens of several posts and returns, for each token, the position of its head. A root is its own head.
 Parser = Callable[[list[list[str]]], Sequence[Sequence[int]]]
@@ -31,7 +32,8 @@ def parse_posts(posts: DataFrame, load_parser: Callable[[], Parser], language: L
             texts = [list(tokens) for tokens in batch]
             yield pd.Series([_checked(heads, len(tokens)) for tokens, heads in zip(texts, parse(texts), strict=True)])
 
-    return posts.select("post_id", heads_of(tokenize(or_empty(F.col("combined_text")), language)).alias("heads"))
+    words = tokenize(or_empty(F.col("combined_text")), language)
+    return posts.select(*post_key(posts), heads_of(words).alias("heads"))
 
 
 def _checked(heads: Sequence[int], tokens: int) -> Sequence[int]:

@@ -7,7 +7,7 @@ from postlens.functions import tags
 from postlens.functions.arrays import join_labels, labels_where
 from postlens.functions.text import lowercase, or_empty, tokenize
 from postlens.functions.topics import topic_flags
-from postlens.operators.items import fold_posts, previous_item, unfold_posts
+from postlens.operators.items import fold_posts, post_key, previous_item, unfold_posts
 from postlens.operators.tokens import annotate, is_negator, negator_heads
 from postlens.sources.wordlists import WordLists
 
@@ -32,10 +32,10 @@ def analyze(posts: DataFrame, lists: WordLists, parses: DataFrame | None = None)
     repeats), ``topics`` (in order of declaration), both lists as ``tags_str`` and ``topics_str``, and one flag per
     topic. With ``parses``, a post that has a dependency tree takes its negation from there, and ``parsed`` says so.
 
-    The posts are shuffled once, by id, which evens out the work whatever their brand or file. Tokens are then split
-    off, looked up and gathered again within the same task.
+    Tokens are split off, looked up and gathered again within one task, so at most one row per post is shuffled, and
+    none if the posts are already partitioned by their id.
     """
-    tokens = annotate(_unfold_tokens(posts.repartition("post_id"), lists, parses), lists)
+    tokens = annotate(_unfold_tokens(posts, lists, parses), lists)
     term = F.col("term")
     topics = labels_where({topic: lists.holds(topic, term) for topic in lists.topics})
     findings = tokens.withColumn("topics", topics).withColumns(
@@ -70,7 +70,7 @@ def _unfold_tokens(posts: DataFrame, lists: WordLists, parses: DataFrame | None)
     if parses is None:
         return unfold_posts(posts.withColumn("_signals", signals), words, "word").withColumn("negated", follows_negator)
 
-    parsed = posts.join(parses.select("post_id", "heads"), "post_id", "left").withColumns(
+    parsed = posts.join(parses, post_key(parses), "left").withColumns(
         {"parsed": F.col("heads").isNotNull(), "_signals": signals}
     )
     marks = F.when(F.col("parsed"), negator_heads(words, F.col("heads"), lists.language))

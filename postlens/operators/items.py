@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Posts read from files have a hash for an id; their place in the file keeps them apart even if two hashes collide.
-_KEY_COLUMNS = ("post_id", "file_path", "record_no")
+# The brand lets posts that are partitioned for storage be grouped where they are.
+_KEY_COLUMNS = ("post_id", "brand", "file_path", "record_no")
 
 
 def post_key(rows: DataFrame) -> list[str]:

@@ -13,11 +13,10 @@ from postlens.functions.sentiment import DEFAULT_BLEND, Blend
 from postlens.functions.text import text_length
 from postlens.operators.normalize import with_brand
 from postlens.operators.scoring import SentimentModel, score
-from postlens.plans.preprocess import preprocess
+from postlens.plans.preprocess import Preprocessor
 from postlens.sources import folders
-from postlens.sources.store import read_posts, replace_brands, replace_table
+from postlens.sources.store import gather_brands, read_posts, replace_brands, replace_table
 from postlens.sources.tables import collect_settings
-from postlens.sources.wordlists import WordLists
 
 # Each brand is a folder of the output, so far fewer are practical anyway.
 _MAX_BRANDS = 100_000
@@ -25,15 +24,15 @@ _MAX_BRANDS = 100_000
 
 @dataclass(frozen=True)
 class Enrichment:
-    """The word lists, model and blend that together turn loaded posts into scored ones."""
+    """The preprocessor, model and blend that together turn loaded posts into scored ones."""
 
-    lists: WordLists
+    preprocessor: Preprocessor
     model: SentimentModel
     blend: Blend = DEFAULT_BLEND
 
     def apply(self, raw_posts: DataFrame) -> DataFrame:
-        """Brand, analyse and score posts, keeping their columns. Scoring reuses the one shuffle of the analysis."""
-        scored = score(preprocess(with_brand(raw_posts), self.lists), self.model, self.blend)
+        """Brand, analyse and score posts, keeping their columns. One shuffle serves all steps and the storage."""
+        scored = score(self.preprocessor.apply(gather_brands(with_brand(raw_posts))), self.model, self.blend)
         return scored.withColumn("text_length", text_length(F.col("processed_text")))
 
     def run(self, raw_posts: DataFrame, output: str) -> DataFrame:
@@ -59,7 +58,11 @@ class ResumableRun:
         """Store all brands that are still missing, and return the stored table."""
         for _ in self.progress():
             pass
-        return read_posts(self.raw_posts.sparkSession, self.output)
+        spark = self.raw_posts.sparkSession
+        if not folders.exists(spark, self._ledger):
+            # There was not a single post, and so there is no file to take the table's columns from.
+            return self.enrichment.apply(self.raw_posts)
+        return read_posts(spark, self.output)
 
     def progress(self) -> Iterator[list[str]]:
         """Store the missing brands a group at a time, yielding each group once it is safe."""

@@ -1,33 +1,56 @@
 """The first job: CSV exports in; cleaned, tagged and topic-flagged posts out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from postlens.models.morphology import Analyser, lemma_dictionary
+from postlens.models.syntax import Parser, parse_posts
 from postlens.operators.analysis import analyze
 from postlens.operators.normalize import normalize
 from postlens.sources.exports import DropFolder
-from postlens.sources.folders import require_apart
-from postlens.sources.store import replace_brands
+from postlens.sources.folders import new_work_folder, require_apart
+from postlens.sources.store import gather_brands, replace_brands
+from postlens.sources.tables import store_table
 from postlens.sources.wordlists import WordLists
 
 
-def preprocess(records: DataFrame, lists: WordLists, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Normalise and analyse scraped records with ``post_id``, ``date``, ``title`` and ``post_text``."""
-    return analyze(normalize(records, date_formats), lists)
+@dataclass(frozen=True)
+class Preprocessor:
+    """Everything that decides how scraped records become analysed posts.
+
+    ``date_formats`` are Spark datetime patterns for dates in neither standard form. With ``load_analyser``, words
+    that the dictionary lacks get their lemma from that analyser. With ``load_parser``, negation follows that parser's
+    dependency trees instead of word order.
+    """
+
+    lists: WordLists
+    date_formats: Sequence[str] = ()
+    load_analyser: Callable[[], Analyser] | None = None
+    load_parser: Callable[[], Parser] | None = None
+
+    def apply(self, records: DataFrame) -> DataFrame:
+        """Normalise and analyse records with a unique ``post_id``, ``date``, ``title`` and ``post_text``."""
+        posts, lists = normalize(records, self.date_formats), self.lists
+        if self.load_analyser:
+            lemmas = lemma_dictionary(posts, lists, self.load_analyser, known=lists.lemmas)
+            lists = replace(lists, lemmas=store_table(lemmas, new_work_folder(posts.sparkSession, "lemmas")))
+        parses = parse_posts(posts, self.load_parser, lists.language) if self.load_parser else None
+        return analyze(posts, lists, parses)
 
 
-def refresh_brands(records: DataFrame, output: str, lists: WordLists, date_formats: Sequence[str] = ()) -> DataFrame:
+def refresh_brands(records: DataFrame, output: str, preprocessor: Preprocessor) -> DataFrame:
     """Preprocess records and make them the stored posts of their brands. Other brands keep the files they have."""
-    return replace_brands(preprocess(records, lists, date_formats), output)
+    return replace_brands(preprocessor.apply(gather_brands(records)), output)
 
 
 def quarantine_of(output: str) -> str:
     """Where the rejects of a preprocessed table are kept. Readers of the table skip folders with an underscore."""
-    return f"{output.rstrip('/')}/_quarantine"
+    return f"{output.rstrip('/')}/_quarantine/rejects"
 
 
-def run_preprocess(drop: DropFolder, output: str, lists: WordLists) -> DataFrame:
+def run_preprocess(drop: DropFolder, output: str, preprocessor: Preprocessor) -> DataFrame:
     """Preprocess all exports of a drop folder, replace their brands in ``output``, and return the stored table.
 
     Refused files and malformed records go to the output's quarantine, each with its reason.
@@ -35,4 +58,4 @@ def run_preprocess(drop: DropFolder, output: str, lists: WordLists) -> DataFrame
     require_apart(drop.spark, output, drop.location)
     exports = drop.read()
     exports.quarantine(quarantine_of(output))
-    return refresh_brands(exports.posts(), output, lists, drop.format.date_formats)
+    return refresh_brands(exports.posts(), output, preprocessor)

@@ -8,18 +8,23 @@ from postlens.functions.sentiment import DEFAULT_BLEND, Blend
 from postlens.operators.history import stack_with_origin
 from postlens.operators.scoring import SentimentModel, score
 from postlens.sources.folders import require_apart
-from postlens.sources.store import read_prepared_posts, replace_table
-from postlens.sources.tables import spread
+from postlens.sources.store import gather_brands, read_prepared_posts, replace_table
+
+
+def store_scores(posts: DataFrame, output: str, model: SentimentModel, blend: Blend = DEFAULT_BLEND) -> DataFrame:
+    """Score preprocessed posts, replace ``output`` with them, and return the stored table."""
+    return replace_table(score(gather_brands(posts), model, blend), output)
 
 
 def run_score(
     spark: SparkSession, prepared: str, output: str, model: SentimentModel, blend: Blend = DEFAULT_BLEND
 ) -> DataFrame:
-    """Score the preprocessed posts of all brands, replace ``output`` with them, and return the stored table."""
+    """Score the stored preprocessed posts of all brands into one table. Fails if there are none."""
     require_apart(spark, output, prepared)
-    return replace_table(score(spread(read_prepared_posts(spark, prepared)), model, blend), output)
+    return store_scores(read_prepared_posts(spark, prepared), output, model, blend)
 
 
 def combine_tables(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Store scored tables with differing columns as one, each row marked with its ``origin``. Nothing is merged."""
-    return replace_table(stack_with_origin(tables), output)
+    # Ids may repeat here, so a large brand is split by size rather than by ranges of them.
+    return replace_table(stack_with_origin(tables).hint("rebalance", "brand"), output)

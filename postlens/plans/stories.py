@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.dates import month_of
 from postlens.operators.normalize import with_brand
-from postlens.plans.preprocess import preprocess
+from postlens.plans.preprocess import Preprocessor
 from postlens.sources.revisions import KeyedTable
-from postlens.sources.wordlists import WordLists
+from postlens.sources.tables import collect_settings
 
 STORY_KEY = ("brand", "story_id")
 
@@ -16,7 +17,17 @@ def story_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, STORY_KEY)
 
 
-def merge_scrape(table: KeyedTable, scrape: DataFrame, lists: WordLists) -> None:
+def monthly_scrapes(raw_posts: DataFrame) -> list[DataFrame]:
+    """A backlog of loaded posts as one scrape per calendar month of ``scraped_at``, oldest first; at least one."""
+    scraped_at = F.col("scraped_at")
+    scrapes = []
+    for (month,) in sorted(collect_settings(raw_posts.select(month_of(scraped_at)).distinct(), "month")):
+        start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
+        scrapes.append(raw_posts.where((scraped_at >= start) & (scraped_at < end)))
+    return scrapes or [raw_posts]
+
+
+def merge_scrape(table: KeyedTable, scrape: DataFrame, preprocessor: Preprocessor) -> None:
     """Insert a scrape's new stories and update the known ones. Rows without a ``story_id`` are left out.
 
     The current version is the one scraped last, ties going to the highest ``post_id``; ``first_seen`` and
@@ -25,7 +36,7 @@ def merge_scrape(table: KeyedTable, scrape: DataFrame, lists: WordLists) -> None
     """
     versions = with_brand(scrape).where(F.col("story_id").isNotNull())
     seen = versions.withColumns({"first_seen": F.col("scraped_at"), "last_seen": F.col("scraped_at")})
-    changes = preprocess(_latest_versions(seen), lists)
+    changes = preprocessor.apply(_latest_versions(seen))
     if table.revisions():
         known = table.read().join(versions, list(STORY_KEY), "left_semi")
         changes = _latest_versions(changes.unionByName(known, allowMissingColumns=True))

@@ -3,11 +3,11 @@
 from postlens.functions.sentiment import DEFAULT_BLEND, Blend
 from postlens.operators.scoring import SentimentModel
 from postlens.operators.selection import EVERYTHING, Selection
-from postlens.plans.preprocess import run_preprocess
+from postlens.plans.preprocess import Preprocessor, run_preprocess
 from postlens.plans.report import Report, run_report
-from postlens.plans.score import run_score
+from postlens.plans.score import store_scores
 from postlens.sources.exports import DropFolder
-from postlens.sources.wordlists import WordLists
+from postlens.sources.store import read_prepared_posts
 
 STAGES = ("preprocess", "score", "report")
 
@@ -15,7 +15,7 @@ STAGES = ("preprocess", "score", "report")
 def run_workflow(
     drop: DropFolder,
     folder: str,
-    lists: WordLists,
+    preprocessor: Preprocessor,
     model: SentimentModel,
     blend: Blend = DEFAULT_BLEND,
     selection: Selection = EVERYTHING,
@@ -28,10 +28,11 @@ def run_workflow(
     """
     if start_at not in STAGES:
         raise ValueError(f"start_at must be one of {', '.join(STAGES)}, not {start_at!r}")
-    stages = STAGES[STAGES.index(start_at) :]
     preprocessed, scored = f"{folder}/preprocessed", f"{folder}/scored"
-    if "preprocess" in stages:
-        run_preprocess(drop, preprocessed, lists)
-    if "score" in stages:
-        return Report(run_score(drop.spark, preprocessed, scored, model, blend), selection)
-    return run_report(drop.spark, scored, selection)
+    if start_at == "report":
+        return run_report(drop.spark, scored, selection)
+    if start_at == "score":
+        stored_posts = read_prepared_posts(drop.spark, preprocessed)
+    else:
+        stored_posts = run_preprocess(drop, preprocessed, preprocessor)
+    return Report(store_scores(stored_posts, scored, model, blend), selection)

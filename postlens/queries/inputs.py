@@ -6,6 +6,7 @@ from postlens.functions.topics import topic_columns, topic_flags
 from postlens.models.linear import LinearModel
 from postlens.operators.normalize import with_brand, with_combined_text
 from postlens.plans.enrich import Enrichment
+from postlens.plans.preprocess import Preprocessor
 from postlens.sources.archive import unpack_files
 from postlens.sources.exports import DropFolder
 from postlens.sources.folders import new_work_folder
@@ -48,9 +49,14 @@ def linear_model(spark: SparkSession, tables: str) -> LinearModel:
     return LinearModel(read_table(spark, tables, "token_weights"))
 
 
+def preprocessor(spark: SparkSession, tables: str) -> Preprocessor:
+    """Preprocessing with the folder's word lists."""
+    return Preprocessor(WordLists.read(spark, tables))
+
+
 def enrichment(spark: SparkSession, tables: str) -> Enrichment:
     """Analysis with the folder's word lists, followed by scoring with its model."""
-    return Enrichment(WordLists.read(spark, tables), linear_model(spark, tables))
+    return Enrichment(preprocessor(spark, tables), linear_model(spark, tables))
 
 
 def with_standard_flags(posts: DataFrame) -> DataFrame:

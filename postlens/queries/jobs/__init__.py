@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.dates import month_of
 from postlens.functions.sentiment import LABELS, count_labelled
 from postlens.functions.topics import topic_columns
 from postlens.insights import overview, scrapes
@@ -16,14 +15,13 @@ from postlens.plans.enrich import ResumableRun
 from postlens.plans.preprocess import refresh_brands, run_preprocess
 from postlens.plans.report import run_report
 from postlens.plans.score import combine_tables, run_score
-from postlens.plans.stories import merge_scrape, story_table
+from postlens.plans.stories import merge_scrape, monthly_scrapes, story_table
 from postlens.plans.workflow import run_workflow
 from postlens.queries import inputs
 from postlens.queries.inputs import ANALYSIS_COLUMNS, LABEL_COLUMNS
 from postlens.sources.exports import Exports
 from postlens.sources.folders import new_work_folder
-from postlens.sources.tables import collect_settings, read_table, table_path
-from postlens.sources.wordlists import WordLists
+from postlens.sources.tables import read_table, table_path
 
 PRICES_AND_DELIVERY_IN_SPRING = Selection(
     date_from=dt.date(2024, 2, 1), date_to=dt.date(2024, 5, 31), topics=["TOPIC_PRICING", "TOPIC_DELIVERY_TIME"]
@@ -55,8 +53,8 @@ def scrape_health(spark: SparkSession, tables: str) -> DataFrame:
 
 def preprocess_exports(spark: SparkSession, tables: str) -> DataFrame:
     """The first job: all exports as cleaned, tagged and topic-flagged posts, stored by brand."""
-    drop, lists = inputs.restored_drop_folder(spark, tables), WordLists.read(spark, tables)
-    posts = inputs.with_standard_flags(run_preprocess(drop, new_work_folder(spark, "preprocessed"), lists))
+    drop, preprocessor = inputs.restored_drop_folder(spark, tables), inputs.preprocessor(spark, tables)
+    posts = inputs.with_standard_flags(run_preprocess(drop, new_work_folder(spark, "preprocessed"), preprocessor))
     flags = topic_columns(posts).values()
     return posts.select("file_path", "brand", "story_id", "source", "date", "combined_text", *ANALYSIS_COLUMNS, *flags)
 
@@ -75,8 +73,8 @@ def brand_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def exports_to_report(spark: SparkSession, tables: str) -> DataFrame:
     """All three jobs in a row: from the drop folder to figures per brand and sentiment."""
-    drop, lists = inputs.restored_drop_folder(spark, tables), WordLists.read(spark, tables)
-    report = run_workflow(drop, new_work_folder(spark, "workflow"), lists, inputs.linear_model(spark, tables))
+    drop, preprocessor = inputs.restored_drop_folder(spark, tables), inputs.preprocessor(spark, tables)
+    report = run_workflow(drop, new_work_folder(spark, "workflow"), preprocessor, inputs.linear_model(spark, tables))
     return overview.brand_summary(inputs.with_standard_flags(report.posts))
 
 
@@ -88,12 +86,12 @@ def enrich_raw_posts(spark: SparkSession, tables: str) -> DataFrame:
 
 def refresh_brand_outputs(spark: SparkSession, tables: str) -> DataFrame:
     """A table after two runs: scrapes up to September 2024, then those from September on for brands before "k"."""
-    raw, lists = inputs.raw_posts(spark, tables), WordLists.read(spark, tables)
+    raw, preprocessor = inputs.raw_posts(spark, tables), inputs.preprocessor(spark, tables)
     output = new_work_folder(spark, "preprocessed")
     first_run = raw.where(F.col("scraped_at") < "2024-10-01")
     second_run = raw.where((F.col("scraped_at") >= "2024-09-01") & (F.col("brand") < "k"))
-    refresh_brands(first_run.withColumn("run_no", F.lit(1)), output, lists)
-    stored = refresh_brands(second_run.withColumn("run_no", F.lit(2)), output, lists)
+    refresh_brands(first_run.withColumn("run_no", F.lit(1)), output, preprocessor)
+    stored = refresh_brands(second_run.withColumn("run_no", F.lit(2)), output, preprocessor)
     return stored.select("post_id", "brand", "run_no", "processed_text", "topics_str")
 
 
@@ -114,12 +112,10 @@ def resume_interrupted_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def upsert_rescraped_posts(spark: SparkSession, tables: str) -> DataFrame:
     """The latest version of each story per brand, after merging the scrapes one calendar month at a time."""
-    raw, lists = inputs.raw_posts(spark, tables), WordLists.read(spark, tables)
+    raw, preprocessor = inputs.raw_posts(spark, tables), inputs.preprocessor(spark, tables)
     stories = story_table(spark, new_work_folder(spark, "stories"))
-    scraped_at = F.col("scraped_at")
-    for (month,) in sorted(collect_settings(raw.select(month_of(scraped_at)).distinct(), "month")):
-        start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
-        merge_scrape(stories, raw.where((scraped_at >= start) & (scraped_at < end)), lists)
+    for scrape in monthly_scrapes(raw):
+        merge_scrape(stories, scrape, preprocessor)
     return stories.read().select("brand", "story_id", "post_id", "rating", "processed_text", "first_seen", "last_seen")
 
 

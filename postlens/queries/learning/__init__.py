@@ -47,8 +47,8 @@ def suggest_topic_keywords(spark: SparkSession, tables: str) -> DataFrame:
 def discover_themes(spark: SparkSession, tables: str) -> DataFrame:
     """Each post's strongest of ten learnt themes. The themes' leading terms are stored."""
     themes = Themes.learn(history(spark, tables))
-    store_table(themes.leading_terms(), new_work_folder(spark, "theme-terms"))
-    return themes.assignments()
+    store_table(themes.leading_terms, new_work_folder(spark, "theme-terms"))
+    return themes.assignments
 
 
 def cluster_complaints(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,29 +4,31 @@ Each table arrives in several deliveries, and the job stops and resumes from its
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from postlens.functions.topics import topic_columns
 from postlens.queries import inputs
-from postlens.queries.inputs import ANALYSIS_COLUMNS, LABEL_COLUMNS
 from postlens.sources.archive import unpack_files
 from postlens.sources.exports import DropFolder
 from postlens.sources.folders import new_work_folder
 from postlens.sources.store import read_posts
 from postlens.sources.tables import read_table
-from postlens.sources.wordlists import WordLists
 from postlens.streaming import monitors
 from postlens.streaming.ingest import RAW_POST_SCHEMA, score_arrivals, watch_exports
 from postlens.streaming.runner import Inbox, StreamRun, deliveries
 
+_ANALYSED = "date timestamp_ntz, processed_text string, tags_str string, topics_str string"
+_LABELLED = "sentiment string, sentiment_confidence double"
+
 
 def stream_preprocess_exports(spark: SparkSession, tables: str) -> DataFrame:
     """The posts of all exports, each file preprocessed once as it appeared in the drop folder."""
-    folder, lists = new_work_folder(spark, "export-stream"), WordLists.read(spark, tables)
+    folder, preprocessor = new_work_folder(spark, "export-stream"), inputs.preprocessor(spark, tables)
     drop, output, run = DropFolder(spark, f"{folder}/inbox"), f"{folder}/output", StreamRun(f"{folder}/progress")
     for files in deliveries(read_table(spark, tables, "export_files")):
         if unpack_files(files, drop.location):
-            watch_exports(drop, output, lists, run).awaitTermination()
-    return read_posts(spark, output).select("file_path", "brand", "story_id", "date", *ANALYSIS_COLUMNS)
+            watch_exports(drop, output, preprocessor, run).awaitTermination()
+    return _stored(spark, output, f"file_path string, brand string, story_id string, {_ANALYSED}")
 
 
 def stream_score_posts(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,7 +38,7 @@ def stream_score_posts(spark: SparkSession, tables: str) -> DataFrame:
     for posts in deliveries(read_table(spark, tables, "raw_posts")):
         inbox.deliver(posts)
         score_arrivals(inbox.watch(), output, enrichment, StreamRun(f"{folder}/progress")).awaitTermination()
-    return read_posts(spark, output).select("post_id", "brand", "date", *ANALYSIS_COLUMNS, *LABEL_COLUMNS)
+    return _stored(spark, output, f"post_id bigint, brand string, {_ANALYSED}, {_LABELLED}")
 
 
 def stream_daily_sentiment(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,6 +66,11 @@ def stream_complaint_bursts(spark: SparkSession, tables: str) -> DataFrame:
     return _backfill(monitors.complaint_bursts(), spark, tables)
 
 
+def _stored(spark: SparkSession, output: str, columns: str) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    return read_posts(spark, output, schema).select(*schema.names)
+
+
 def _backfill(monitor: monitors.Monitor, spark: SparkSession, tables: str, *texts: str) -> DataFrame:
     history = inputs.history(spark, tables)
     feed = history.select("post_id", "brand", "date", "sentiment", *topic_columns(history).values(), *texts)

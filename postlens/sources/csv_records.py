@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # cells of any length are matched in linear time.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = f"{_CELL}(?:,{_CELL})*+"
-_LEADING_BYTE_ORDER_MARK = r"\A﻿"
+_LEADING_BYTE_ORDER_MARK = r"\A\ufeff"
 
 
 def split_cells(record: Column) -> Column:
@@ -55,13 +55,13 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
 
     outside_quotes = F.col("parity") == F.col("opening_parity")
     starts_so_far = F.count_if(outside_quotes & F.col("filled")).over(in_block)
-    joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
+    parts = F.collect_list(F.when(F.col("filled") | ~outside_quotes, F.struct("block", "line_no", "line")))
+    record = F.regexp_replace(F.array_join(F.sort_array(parts)["line"], "\n"), r"\r\z", "")
     records = (
         counted.join(_block_openings(counted), ["file_path", "block"])
-        .withColumn("record_no", F.col("earlier_records") + starts_so_far - 1)
-        .where(F.col("filled") | ~outside_quotes)
+        .withColumn("record_no", F.greatest(F.col("earlier_records") + starts_so_far - 1, F.lit(0)))
         .groupBy("file_path", "record_no")
-        .agg(F.regexp_replace(joined_lines, r"\r\z", "").alias("record"))
+        .agg(F.nullif(record, F.lit("")).alias("record"))
     )
     headers = records.where(F.col("record_no") == 0).select("file_path", split_cells(F.col("record")).alias("header"))
     return records.join(headers, "file_path").select("file_path", "header", "record_no", "record")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from postlens.functions.arrays import join_labels
 from postlens.functions.files import EXPORT_NAMING, FileNaming, base_name, scanned_path
+from postlens.operators.history import stack
 from postlens.operators.items import with_record_id
 from postlens.sources import folders
 from postlens.sources.csv_records import records_of_lines, records_of_texts, split_cells
@@ -27,7 +29,6 @@ class ExportFormat:
 
     naming: FileNaming = EXPORT_NAMING
     optional_columns: tuple[str, ...] = ("story_id", "source", "rating", "comments")
-    date_formats: tuple[str, ...] = ()
 
 
 DEFAULT_FORMAT = ExportFormat()
@@ -137,12 +138,11 @@ class DropFolder:
         """Every file whatever its name, for a check of what the scrapers have dropped."""
         self._require_folder()
         files = self._scan(self.spark.read)
-        # Spark lists empty files but does not scan them.
-        listed = self.spark.createDataFrame([(path,) for path in files.inputFiles()], "path string")
-        paths = listed.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
-        canonical = paths.select(F.regexp_replace("path", r"^(\w+):///", "$1:/").alias("path"))
-        empty = canonical.join(files, "path", "left_anti").withColumns({"is_large": F.lit(False), "content": F.lit("")})
-        return self.exports_of(self._with_small_content(files).unionByName(empty))
+        # Spark lists empty files but does not scan them, so they have to be taken from its listing.
+        listed = self.spark.createDataFrame([(unquote(path),) for path in files.inputFiles()], "path string")
+        empty = self._named(listed).join(self._named(files), "file_path", "left_anti")
+        blank = empty.withColumns({"is_large": F.lit(False), "content": F.lit("")})
+        return self.exports_of(self._with_small_content(files).unionByName(blank))
 
     def watch(self, max_files_per_batch: int) -> DataFrame:
         """A stream of the files that follow the naming scheme, each once. Pass its batches to :meth:`exports_of`."""
@@ -152,17 +152,17 @@ class DropFolder:
 
     def exports_of(self, files: DataFrame) -> Exports:
         """Split listed files into records, naming each by its path within the folder."""
-        records = records_of_texts(files.where(~F.col("is_large")).withColumn("file_path", self._relative("path")))
+        records = records_of_texts(files.where(~F.col("is_large")))
         large = collect_settings(files.where("is_large").select("path").repartition(1), "large file", _MAX_LARGE_FILES)
         if large:
             lines = self.spark.read.text([folders.escape_glob(row.path) for row in large], lineSep="\n").select(
-                self._relative(scanned_path()).alias("file_path"),
+                scanned_path().alias("path"),
                 F.col("_metadata.file_block_start").alias("block"),
                 # Taken straight from the scan, these numbers are the same when a lost task runs again.
                 F.monotonically_increasing_id().alias("line_no"),
                 F.col("value").alias("line"),
             )
-            records = records.unionByName(records_of_lines(lines))
+            records = records.unionByName(records_of_lines(self._named(lines)))
         return Exports(records, self.format)
 
     def _require_folder(self) -> None:
@@ -175,9 +175,11 @@ class DropFolder:
     def _with_small_content(self, files: DataFrame) -> DataFrame:
         # The source checks a filter on the length before it opens a file, so a large one is never loaded whole.
         is_large = F.col("length") > self.max_whole_file_bytes
-        small = files.where(~is_large).select("path", F.lit(False).alias("is_large"), F.col("content").cast("string"))
-        large = files.where(is_large).select("path", F.lit(True).alias("is_large"))
-        return small.unionByName(large, allowMissingColumns=True)
-
-    def _relative(self, path: Column | str) -> Column:
-        return F.substr(path, F.lit(len(folders.qualified(self.spark, self.location).rstrip("/")) + 2))
+        named = self._named(files).withColumn("is_large", is_large)
+        small = named.where(~is_large).select("path", "file_path", "is_large", F.col("content").cast("string"))
+        return stack(small, named.where(is_large).select("path", "file_path", "is_large"))
+
+    def _named(self, files: DataFrame) -> DataFrame:
+        # Counting the folder's own segments copes with each way in which a path may spell its scheme.
+        depth = len([segment for segment in folders.qualified(self.spark, self.location).split("/") if segment])
+        return files.withColumn("file_path", F.regexp_replace("path", rf"\A(?:[^/]+/+){{{depth}}}", ""))

@@ -12,6 +12,15 @@ from postlens.operators.items import with_record_id
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+def gather_brands(posts: DataFrame) -> DataFrame:
+    """Cut posts with a unique ``post_id`` into partitions of equal size that each hold few brands.
+
+    A small brand then ends up in one file, and a dominant one is split over as many tasks as its size needs. Text
+    analysis and scoring group by these same columns, so a job that starts here needs no other shuffle.
+    """
+    return posts.repartitionByRange("brand", "post_id")
+
+
 def replace_table(posts: DataFrame, location: str) -> DataFrame:
     """Make the posts the whole content of a table, and return the stored table."""
     _write(posts, location, ["brand"], "static")
@@ -30,9 +39,8 @@ def append_batch(posts: DataFrame, location: str, batch_id: int) -> None:
 
 
 def _write(posts: DataFrame, location: str, partitions: list[str], overwrite_mode: str) -> None:
-    # Rebalancing gathers a small brand into one file and splits a dominant one over as many tasks as its size needs.
-    writer = posts.hint("rebalance", "brand").write.partitionBy(*partitions)
-    writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(location)
+    writer = posts.write.partitionBy(*partitions).mode("overwrite")
+    writer.option("partitionOverwriteMode", overwrite_mode).parquet(location)
 
 
 def read_posts(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:

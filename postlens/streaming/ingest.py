@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.plans.enrich import Enrichment
-from postlens.plans.preprocess import preprocess, quarantine_of
+from postlens.plans.preprocess import Preprocessor, quarantine_of
 from postlens.sources.exports import DropFolder
-from postlens.sources.store import append_batch
-from postlens.sources.wordlists import WordLists
+from postlens.sources.store import append_batch, gather_brands
 from postlens.streaming.runner import StreamRun
 
 RAW_POST_SCHEMA = (
@@ -21,7 +20,7 @@ RAW_POST_SCHEMA = (
 
 
 def watch_exports(
-    drop: DropFolder, output: str, lists: WordLists, run: StreamRun, max_files_per_batch: int = 10_000
+    drop: DropFolder, output: str, preprocessor: Preprocessor, run: StreamRun, max_files_per_batch: int = 10_000
 ) -> StreamingQuery:
     """Preprocess each export once as it appears, adding its posts to their brand and its rejects to the quarantine."""
 
@@ -30,7 +29,7 @@ def watch_exports(
         try:
             exports = drop.exports_of(files)
             exports.quarantine(f"{quarantine_of(output)}/batch_id={batch_id}")
-            append_batch(preprocess(exports.posts(), lists, drop.format.date_formats), output, batch_id)
+            append_batch(preprocessor.apply(gather_brands(exports.posts())), output, batch_id)
         finally:
             files.unpersist()
 

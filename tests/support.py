@@ -7,7 +7,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from postlens.streaming.ingest import RAW_POST_SCHEMA
 
@@ -53,8 +56,8 @@ def _same_value(got: object, wanted: object) -> bool:
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> int:
     """Compare columns, types and rows with a DuckDB statement over the tables of a folder; return the row count."""
     with duckdb.connect() as connection:
-        for table in Path(folder).glob("*.parquet"):
-            connection.read_parquet(str(table)).create_view(table.stem)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         relation = connection.sql(sql)
         types = [_SPARK_TYPE.get(str(kind), str(kind).lower()) for kind in relation.types]
         assert frame.dtypes == list(zip(relation.columns, types)), f"{frame.dtypes} != {relation.columns} {types}"
@@ -63,10 +66,30 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> int:
     return len(expected)
 
 
+def table(spark: SparkSession, schema: str, values: Iterable[tuple | dict]) -> DataFrame:
+    """A small table from tuples, or from dicts whose missing fields are null."""
+    struct = StructType.fromDDL(schema)
+    records = [value if isinstance(value, dict) else dict(zip(struct.names, value)) for value in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write texts under a folder exactly as given, and return the folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
 def raw_posts(spark: SparkSession, *posts: dict) -> DataFrame:
     """Loaded posts, numbered from 1, with plain values for all that is not given."""
     defaults = {"file_name": "site_posts_acme.csv", "date": "2024-08-01", "scraped_at": at("2024-08-02")}
-    return spark.createDataFrame([{"post_id": n, **defaults, **post} for n, post in enumerate(posts, 1)], RAW_POST_SCHEMA)
+    return table(spark, RAW_POST_SCHEMA, [{"post_id": n, **defaults, **post} for n, post in enumerate(posts, 1)])
 
 
 def scored_posts(spark: SparkSession, *posts: dict) -> DataFrame:
@@ -79,12 +102,12 @@ def scored_posts(spark: SparkSession, *posts: dict) -> DataFrame:
         "sentiment": "neutral",
         "sentiment_confidence": 0.5,
     }
-    return spark.createDataFrame([{"post_id": n, **defaults, **post} for n, post in enumerate(posts, 1)], SCORED_SCHEMA)
+    return table(spark, SCORED_SCHEMA, [{"post_id": n, **defaults, **post} for n, post in enumerate(posts, 1)])
 
 
 def texts(spark: SparkSession, *values: str | None) -> DataFrame:
     """Posts with just a text, numbered from 0."""
-    return spark.createDataFrame(list(enumerate(values)), "post_id bigint, combined_text string")
+    return table(spark, "post_id bigint, combined_text string", enumerate(values))
 
 
 def executed_plan(frame: DataFrame) -> str:
