@@ -24,7 +24,7 @@ from postlens.plans.score import run_score
 from postlens.plans.stories import merge_scrape, story_table
 from postlens.plans.workflow import STAGES, run_workflow
 from postlens.queries.catalog import CATALOG
-from postlens.session import build_session
+from postlens.session import batched_listing, build_session
 from postlens.sources.exports import DropFolder, ExportFormat
 from postlens.sources.folders import qualified, require_apart
 from postlens.sources.retail_lists import retail_word_lists
@@ -110,8 +110,9 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Preprocess each export of a drop folder once, as it arrives."""
-    run = StreamRun(args.checkpoint, args.interval)
-    watch_exports(_drop_folder(spark, args), args.preprocessed, _preprocessor(spark, args), run).awaitTermination()
+    drop, run = _drop_folder(spark, args), StreamRun(args.checkpoint, args.interval)
+    with batched_listing(spark):
+        watch_exports(drop, args.preprocessed, _preprocessor(spark, args), run).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:

@@ -24,7 +24,7 @@ PROFANITY = "TAG_PROFANITY"
 BRAND_PREFIX = "TAG_BRAND_"
 
 # Written laughter: "ахаха" and the like at the start of a word, "хаха" or "хехе" anywhere, and "хии".
-LAUGHTER_PATTERN = r"(?<![\p{L}\p{N}_])(а?х[ае]?){2}|(х[ае]){2}|хии"
+LAUGHTER_PATTERN = r"(\A|[^\p{L}\p{N}_])(а?х[ае]?){2}|(х[ае]){2}|хии"
 # Part of every laugh. It starts with a fixed letter and so rules out most posts several times faster.
 _LAUGHTER_HINT = "х[ае]{0,2}[хи]"
 

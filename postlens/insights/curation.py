@@ -9,6 +9,7 @@ from postlens.functions.numbers import or_zero
 from postlens.functions.text import HASH_SIGN, tokenize
 from postlens.operators.history import stack
 from postlens.operators.items import count_items, explode_items
+from postlens.operators.partitioning import partition_by_post
 from postlens.operators.tokens import annotate, plain_and_negated, screen_tokens, token_table, with_lemma
 from postlens.sources.wordlists import TERM_KINDS, WordLists
 
@@ -17,7 +18,7 @@ ALIAS_LIST = "brand_alias"
 
 def vocabulary(posts: DataFrame, lists: WordLists) -> DataFrame:
     """Every word that needs a lemma, without stretching: its frequency, and whether the dictionary knows it."""
-    tokens = screen_tokens(token_table(posts.repartition("post_id"), lists.language), lists)
+    tokens = screen_tokens(token_table(partition_by_post(posts), lists.language), lists)
     counts = (
         tokens.groupBy("post_id", "form")
         .agg(F.count("*").alias("occurrences"), F.count_if(F.col("form") != F.col("word")).alias("stretched"))

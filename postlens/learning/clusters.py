@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.insights.terms import with_distinct_terms
@@ -19,13 +19,13 @@ from postlens.sources.folders import checkpoint
 
 @dataclass(frozen=True)
 class Clusters:
-    """``members`` as ``(post_id, brand, cluster_no, distance)``, each term's ``means``, and each cluster's size.
+    """``members`` as ``(post_id, brand, cluster_no, distance)``, each term's ``sums`` per cluster, and the ``sizes``.
 
     ``distance`` is the squared distance of a post from the mean of exactly the posts that share its cluster.
     """
 
     members: DataFrame
-    means: DataFrame
+    term_sums: DataFrame
     sizes: list[int]
 
     @classmethod
@@ -37,68 +37,76 @@ class Clusters:
         A post's vector has length 1 and weighs each of its terms by its rarity; terms in fewer than ``min_posts``
         posts are ignored. Each post counts once, and posts with a zero vector belong to no cluster.
         """
-        vectors = _unit_vectors(each_post_once(posts, "brand", "processed_text"), min_posts).persist()
+        posts = checkpoint(each_post_once(posts, "brand", "processed_text"))
+        vocabulary = _vocabulary(posts, min_posts)
+        vectors = _unit_vectors(posts, vocabulary).persist()
         try:
             placed = checkpoint(_first_guess(vectors, count))
             sizes, _ = _tally(placed, count)
             for _ in range(max_steps):
-                entries = vectors.join(placed.select("post_id", F.col("nearest").alias("cluster_no")), "post_id")
-                means = checkpoint(_means(entries, sizes))
-                placed = checkpoint(_measure(entries, means, sizes))
-                found = cls(placed.drop("nearest"), means, sizes)
-                sizes, moving = _tally(placed, count)
+                # The vectors stay where they are cached, and only one number per post travels to them.
+                moves = placed.selectExpr("post_id", "nearest AS cluster_no").hint("shuffle_hash")
+                entries = vectors.join(moves, "post_id")
+                per_cluster = _for_each_cluster("sum(if(cluster_no = {n}, value, 0))", count)
+                sums = checkpoint(entries.groupBy("term_no").agg(per_cluster.alias("sums")))
+                placed = checkpoint(_measure(entries, sums, sizes))
+                next_sizes, moving = _tally(placed, count)
                 if moving <= tolerance * sum(sizes):
-                    return found
+                    members = posts.join(placed, "post_id").select("post_id", "brand", "cluster_no", "distance")
+                    return cls(members, sums.join(vocabulary, "term_no").select("term", "sums"), sizes)
+                sizes = next_sizes
         finally:
             vectors.unpersist()
         raise RuntimeError(f"The clusters did not settle within {max_steps} steps")
 
     def leading_terms(self, limit: int = 10) -> DataFrame:
         """The heaviest terms of each cluster's mean, as ``(cluster_no, posts, term, weight, place)``."""
-        weights = self.means.select("term", F.posexplode("means").alias("cluster_no", "weight")).where("weight > 0")
+        sums = self.term_sums.select("term", F.posexplode("sums").alias("cluster_no", "sum")).where("sum > 0")
         size = F.get(F.lit(self.sizes), "cluster_no").cast("long")
-        described = weights.select("cluster_no", size.alias("posts"), "term", "weight")
-        return top_per_group(described, ["cluster_no"], [F.desc("weight"), "term"], limit)
+        means = sums.select("cluster_no", size.alias("posts"), "term", (F.col("sum") / size).alias("weight"))
+        return top_per_group(means, ["cluster_no"], [F.desc("weight"), "term"], limit)
 
 
-def _unit_vectors(posts: DataFrame, min_posts: int) -> DataFrame:
-    posts = checkpoint(posts)
+def _vocabulary(posts: DataFrame, min_posts: int) -> DataFrame:
     size = posts.count()
-    terms = with_distinct_terms(posts)
-    frequencies = terms.groupBy("term").count().where(F.col("count").between(min_posts, size - 1))
-    rarities = checkpoint(frequencies.select("term", F.log(size / F.col("count")).alias("rarity")))
-    length = F.sqrt(F.sum(F.col("rarity") ** 2).over(Window.partitionBy("post_id")))
-    return terms.join(rarities, "term").select("post_id", "brand", "term", (F.col("rarity") / length).alias("value"))
+    frequent = with_distinct_terms(posts).groupBy("term").count().where(F.col("count").between(min_posts, size - 1))
+    # The numbers are arbitrary, so they are stored before anything refers to them.
+    numbered = frequent.withColumn("term_no", F.monotonically_increasing_id())
+    return checkpoint(numbered.select("term", "term_no", F.log(size / F.col("count")).alias("rarity")))
+
+
+def _unit_vectors(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    value = F.col("rarity") / F.sqrt(F.sum(F.col("rarity") ** 2).over(Window.partitionBy("post_id")))
+    terms = with_distinct_terms(posts).join(vocabulary, "term")
+    return terms.select("post_id", "term_no", F.xxhash64("term").alias("term_hash"), value.alias("value"))
 
 
 def _first_guess(vectors: DataFrame, count: int) -> DataFrame:
     # Terms are dealt out to the clusters, and a post goes where most of its weight is. Dealing out the posts instead
     # would give a large corpus nearly equal means, and starting from single posts leaves short texts in tiny clusters.
-    dealt = F.pmod(F.xxhash64("term"), F.lit(count))
-    weights = F.array(*(F.sum(F.when(dealt == number, F.col("value") ** 2)) for number in range(count)))
-    nearest = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
-    return vectors.groupBy("post_id").agg(nearest.alias("nearest")).withColumn("cluster_no", F.col("nearest"))
+    dealt = vectors.withColumn("dealt_to", F.pmod("term_hash", F.lit(count)))
+    weights = dealt.groupBy("post_id").agg(_for_each_cluster("sum(if(dealt_to = {n}, value * value, 0))", count).alias("w"))
+    return weights.selectExpr("post_id", "int(array_position(w, array_max(w)) - 1) AS nearest", "nearest AS cluster_no")
+
 
+def _measure(entries: DataFrame, sums: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each post's distance from its own cluster's mean, and the cluster whose mean is ``nearest``.
 
-def _means(entries: DataFrame, sizes: list[int]) -> DataFrame:
-    means = (f"sum(if(cluster_no = {number}, value, 0)) / {max(size, 1)}" for number, size in enumerate(sizes))
-    return entries.groupBy("term").agg(F.expr(f"array({', '.join(means)})").alias("means"))
+    For a unit vector x and a cluster of n posts whose vectors add up to s, it is 1 - 2 x·s / n + s·s / n².
+    """
+    (squares,) = sums.select(_for_each_cluster("coalesce(sum(sums[{n}] * sums[{n}]), 0)", len(sizes))).first()
 
+    def distance(product: Column, number: Column) -> Column:
+        size = F.nullifzero(F.get(F.lit(sizes), number))
+        return 1 - 2 * product / size + F.get(F.lit(squares), number) / size / size
 
-def _measure(entries: DataFrame, means: DataFrame, sizes: list[int]) -> DataFrame:
-    numbers = range(len(sizes))
-    squares = means.selectExpr(f"array({', '.join(f'sum(means[{n}] * means[{n}])' for n in numbers)})").scalar()
-    # An empty cluster has no mean, so the distance to it is null.
-    products = ", ".join(f"sum(value * means[{n}])" if sizes[n] else "double(NULL)" for n in numbers)
     return (
-        entries.join(means, "term")
-        .groupBy("post_id", "brand", "cluster_no")
-        .agg(F.expr(f"array({products})").alias("products"))
-        .withColumn("squares", squares)
-        .withColumn("distances", F.expr(f"array({', '.join(f'1 - 2 * products[{n}] + squares[{n}]' for n in numbers)})"))
+        entries.join(sums, "term_no")
+        .groupBy("post_id", "cluster_no")
+        .agg(_for_each_cluster("sum(value * sums[{n}])", len(sizes)).alias("products"))
+        .withColumn("distances", F.transform("products", distance))
         .selectExpr(
             "post_id",
-            "brand",
             "cluster_no",
             "greatest(distances[cluster_no], 0D) AS distance",
             "int(array_position(distances, array_min(distances)) - 1) AS nearest",
@@ -107,6 +115,9 @@ def _measure(entries: DataFrame, means: DataFrame, sizes: list[int]) -> DataFram
 
 
 def _tally(placed: DataFrame, count: int) -> tuple[list[int], int]:
-    sizes = (f"count_if(nearest = {number})" for number in range(count))
-    moving, *sizes = placed.selectExpr("count_if(nearest != cluster_no)", *sizes).first()
-    return sizes, moving
+    moving = F.count_if(F.col("nearest") != F.col("cluster_no"))
+    return tuple(placed.select(_for_each_cluster("count_if(nearest = {n})", count), moving).first())
+
+
+def _for_each_cluster(aggregate: str, count: int) -> Column:
+    return F.array(*(F.expr(aggregate.format(n=number)) for number in range(count)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.arrays import or_no_labels
 from postlens.functions.numbers import or_zero
-from postlens.functions.sentiment import LABEL_OF_SUFFIX, LABELS, ClassScores
+from postlens.functions.sentiment import LABELS, LABEL_OF_SUFFIX, ClassScores
 from postlens.functions.text import split_terms
 from postlens.insights.quality import judged
 from postlens.models.linear import MODEL_INPUT_LIMIT, model_input, sum_weights

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +48,8 @@ class Themes:
         if size == 0:
             nothing = stored.selectExpr("post_id", "brand", "0 AS theme", "0 AS place", "'' AS term", "0D AS weight")
             return cls(nothing.drop("place", "term"), nothing.drop("post_id", "brand"))
-        vocabulary = _telling_terms(stored, size, vocabulary_size)
-        documents = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(stored)
+        vectorizer = _fit_vocabulary(stored, size, vocabulary_size)
+        documents = vectorizer.transform(stored)
         trainer = LDA(
             k=count,
             maxIter=_STEPS,
@@ -59,15 +59,17 @@ class Themes:
             seed=seed,
         )
         model = trainer.fit(documents.select("features"))
-        return cls(_assignments(model, documents), _leading_terms(model, vocabulary))
+        return cls(_assignments(model, documents), _leading_terms(model, vectorizer.vocabulary))
 
 
-def _telling_terms(documents: DataFrame, size: int, limit: int) -> list[str]:
-    counts = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    by_frequency = counts.orderBy(F.desc("count"), "term")
-    telling = by_frequency.where(F.col("count").between(_MIN_TERM_POSTS, _MAX_TERM_SHARE * size))
+def _fit_vocabulary(documents: DataFrame, size: int, limit: int) -> CountVectorizerModel:
+    all_terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=limit)
     # A handful of posts has no term between the two bounds.
-    return [row.term for row in telling.take(limit) or by_frequency.take(limit)]
+    if _MAX_TERM_SHARE * size >= _MIN_TERM_POSTS:
+        telling_terms = all_terms.fit(documents, {all_terms.minDF: _MIN_TERM_POSTS, all_terms.maxDF: _MAX_TERM_SHARE})
+        if telling_terms.vocabulary:
+            return telling_terms
+    return all_terms.fit(documents)
 
 
 def _assignments(model: LDAModel, documents: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from postlens.functions.sentiment import LABEL_OF_SUFFIX, LABELS
+from postlens.functions.sentiment import LABELS, LABEL_OF_SUFFIX
 from postlens.functions.text import or_empty
 from postlens.models.linear import DEFAULT_BIAS, MODEL_INPUT_LIMIT
 from postlens.sources.archive import open_file_system

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import tags
 from postlens.functions.arrays import join_labels, labels_where
-from postlens.functions.text import lowercase, or_empty, tokenize
+from postlens.functions.text import HASH_SIGN, lowercase, or_empty, tokenize
 from postlens.functions.topics import topic_flags
 from postlens.operators.items import fold_posts, post_key, previous_item, unfold_posts
 from postlens.operators.tokens import annotate, is_negator, negator_heads
@@ -38,7 +38,9 @@ def analyze(posts: DataFrame, lists: WordLists, parses: DataFrame | None = None)
     tokens = annotate(_unfold_tokens(posts, lists, parses), lists)
     term = F.col("term")
     topics = labels_where({topic: lists.holds(topic, term) for topic in lists.topics})
-    findings = tokens.withColumn("topics", topics).withColumns(
+    # Stop words are a third of all tokens and leave no trace, unless their row is the one that carries the post.
+    matters = F.coalesce("term", "canonical").isNotNull() | (F.col("word") == HASH_SIGN) | F.col("post").isNotNull()
+    findings = tokens.where(matters).withColumn("topics", topics).withColumns(
         {
             "placed_term": F.when(term.isNotNull(), F.struct("pos", "term")),
             "placed_tags": F.when(F.size("tags") > 0, F.struct("pos", "tags")),

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.operators.partitioning import spread
+
 
 def dated(posts: DataFrame) -> DataFrame:
     """The posts whose time of posting is known."""
@@ -17,7 +19,7 @@ def each_post_once(posts: DataFrame, *columns: Column | str) -> DataFrame:
 
     Rows with one id are equal in all columns. Copies meet in each task before the shuffle, however many there are.
     """
-    return posts.select("post_id", *columns).distinct()
+    return spread(posts.select("post_id", *columns)).distinct()
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from postlens.functions.dates import parse_utc
 from postlens.functions.files import EXPORT_NAMING, FileNaming
@@ -20,6 +21,13 @@ def with_combined_text(records: DataFrame) -> DataFrame:
     return records.withColumn("combined_text", combine_text(F.col("title"), F.col("post_text")))
 
 
+def with_utc_date(records: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Turn a ``date`` that is still text into a UTC timestamp, null if it is unreadable."""
+    if records.schema["date"].dataType == TimestampNTZType():
+        return records
+    return records.withColumn("date", parse_utc(F.col("date"), date_formats))
+
+
 def normalize(records: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Turn ``date`` into a UTC timestamp, null if it is unreadable, and add ``combined_text``. Every row stays."""
-    return with_combined_text(records.withColumn("date", parse_utc(F.col("date"), date_formats)))
+    """Give records a UTC ``date`` and their ``combined_text``. Every row stays."""
+    return with_combined_text(with_utc_date(records, date_formats))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from postlens.functions.sentiment import DEFAULT_BLEND, Blend
 from postlens.functions.text import text_length
 from postlens.operators.normalize import with_brand
+from postlens.operators.partitioning import gather_brands
 from postlens.operators.scoring import SentimentModel, score
 from postlens.plans.preprocess import Preprocessor
 from postlens.sources import folders
-from postlens.sources.store import gather_brands, read_posts, replace_brands, replace_table
+from postlens.sources.store import read_posts, replace_brands, replace_table
 from postlens.sources.tables import collect_settings
 
 # Each brand is a folder of the output, so far fewer are practical anyway.

@@ -9,9 +9,10 @@ from postlens.models.morphology import Analyser, lemma_dictionary
 from postlens.models.syntax import Parser, parse_posts
 from postlens.operators.analysis import analyze
 from postlens.operators.normalize import normalize
+from postlens.operators.partitioning import gather_brands
 from postlens.sources.exports import DropFolder
 from postlens.sources.folders import new_work_folder, require_apart
-from postlens.sources.store import gather_brands, replace_brands
+from postlens.sources.store import replace_brands
 from postlens.sources.tables import store_table
 from postlens.sources.wordlists import WordLists
 
@@ -56,6 +57,6 @@ def run_preprocess(drop: DropFolder, output: str, preprocessor: Preprocessor) ->
     Refused files and malformed records go to the output's quarantine, each with its reason.
     """
     require_apart(drop.spark, output, drop.location)
-    exports = drop.read()
-    exports.quarantine(quarantine_of(output))
-    return refresh_brands(exports.posts(), output, preprocessor)
+    with drop.read().parsed_once() as exports:
+        exports.quarantine(quarantine_of(output))
+        return refresh_brands(exports.posts(), output, preprocessor)

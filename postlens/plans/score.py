@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.sentiment import DEFAULT_BLEND, Blend
 from postlens.operators.history import stack_with_origin
+from postlens.operators.partitioning import gather_brands
 from postlens.operators.scoring import SentimentModel, score
 from postlens.sources.folders import require_apart
-from postlens.sources.store import gather_brands, read_prepared_posts, replace_table
+from postlens.sources.store import read_prepared_posts, replace_table
 
 
 def store_scores(posts: DataFrame, output: str, model: SentimentModel, blend: Blend = DEFAULT_BLEND) -> DataFrame:

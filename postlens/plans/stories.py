@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import month_of
-from postlens.operators.normalize import with_brand
+from postlens.operators.history import stack
+from postlens.operators.normalize import with_brand, with_utc_date
+from postlens.operators.partitioning import partition_by_post
 from postlens.plans.preprocess import Preprocessor
 from postlens.sources.revisions import KeyedTable
 from postlens.sources.tables import collect_settings
@@ -31,16 +33,14 @@ def merge_scrape(table: KeyedTable, scrape: DataFrame, preprocessor: Preprocesso
     """Insert a scrape's new stories and update the known ones. Rows without a ``story_id`` are left out.
 
     The current version is the one scraped last, ties going to the highest ``post_id``; ``first_seen`` and
-    ``last_seen`` span all versions. Scrapes may therefore be merged in any order and more than once. Only the newest
-    version within the scrape is analysed, and only the stories that it touches are written.
+    ``last_seen`` span all versions. Scrapes may therefore be merged in any order and more than once. Only the stories
+    that the scrape touches are analysed and written, each in its current version.
     """
-    versions = with_brand(scrape).where(F.col("story_id").isNotNull())
+    versions = with_utc_date(with_brand(scrape), preprocessor.date_formats).where(F.col("story_id").isNotNull())
     seen = versions.withColumns({"first_seen": F.col("scraped_at"), "last_seen": F.col("scraped_at")})
-    changes = preprocessor.apply(_latest_versions(seen))
     if table.revisions():
-        known = table.read().join(versions, list(STORY_KEY), "left_semi")
-        changes = _latest_versions(changes.unionByName(known, allowMissingColumns=True))
-    table.upsert(changes)
+        seen = stack(seen, table.read(seen.columns, keys_of=versions))
+    table.upsert(preprocessor.apply(partition_by_post(_latest_versions(seen))))
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:

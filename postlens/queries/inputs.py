@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.topics import topic_columns, topic_flags
 from postlens.models.linear import LinearModel
+from postlens.operators.analysis import analyze
 from postlens.operators.normalize import with_brand, with_combined_text
+from postlens.operators.partitioning import partition_by_post, spread
 from postlens.plans.enrich import Enrichment
 from postlens.plans.preprocess import Preprocessor
 from postlens.sources.archive import unpack_files
 from postlens.sources.exports import DropFolder
 from postlens.sources.folders import new_work_folder
 from postlens.sources.store import read_prepared_posts
-from postlens.sources.tables import read_table, spread, table_path
+from postlens.sources.tables import read_table, table_path
 from postlens.sources.wordlists import WordLists
 
 ANALYSIS_COLUMNS = ("processed_text", "tags_str", "topics_str")
@@ -29,6 +31,12 @@ def raw_texts(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     return spread(with_combined_text(raw_posts(spark, tables)).select("post_id", "combined_text", *columns))
 
 
+def analysed_texts(spark: SparkSession, tables: str, parses: DataFrame | None = None) -> DataFrame:
+    """The analysis of each loaded post's text."""
+    texts = with_combined_text(raw_posts(spark, tables)).select("post_id", "combined_text")
+    return analyze(partition_by_post(texts), WordLists.read(spark, tables), parses)
+
+
 def prepared_posts(spark: SparkSession, tables: str) -> DataFrame:
     """The preprocessed posts that await scoring, with their ``brand``."""
     return read_prepared_posts(spark, table_path(tables, "prepared_posts"))

@@ -9,6 +9,7 @@ from postlens.functions.sentiment import LABELS, count_labelled
 from postlens.functions.topics import topic_columns
 from postlens.insights import overview, scrapes
 from postlens.operators.normalize import normalize
+from postlens.operators.partitioning import spread
 from postlens.operators.scoring import score
 from postlens.operators.selection import Selection
 from postlens.plans.enrich import ResumableRun
@@ -36,7 +37,7 @@ def read_csv_exports(spark: SparkSession, tables: str) -> DataFrame:
 
 def validate_csv_exports(spark: SparkSession, tables: str) -> DataFrame:
     """The status and record counts of every dropped file. What cannot be read is put in a quarantine."""
-    exports = Exports.of_texts(read_table(spark, tables, "export_files").repartition("file_path"))
+    exports = Exports.of_texts(spread(read_table(spark, tables, "export_files"), "file_path"))
     exports.quarantine(new_work_folder(spark, "quarantine"))
     return exports.file_report()
 
@@ -116,7 +117,8 @@ def upsert_rescraped_posts(spark: SparkSession, tables: str) -> DataFrame:
     stories = story_table(spark, new_work_folder(spark, "stories"))
     for scrape in monthly_scrapes(raw):
         merge_scrape(stories, scrape, preprocessor)
-    return stories.read().select("brand", "story_id", "post_id", "rating", "processed_text", "first_seen", "last_seen")
+    columns = ["brand", "story_id", "post_id", "rating", "processed_text", "first_seen", "last_seen"]
+    return stories.read(columns).select(*columns)
 
 
 def combine_scored_tables(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
 from postlens.insights import quality
 from postlens.models.batched import BatchedModel, load_weight_table
+from postlens.operators.partitioning import spread
 from postlens.operators.scoring import classify, explain_scores, with_probabilities
 from postlens.queries import inputs
 from postlens.sources.folders import qualified
-from postlens.sources.tables import spread, table_path
+from postlens.sources.tables import table_path
 
 
 def sentiment_logits(spark: SparkSession, tables: str) -> DataFrame:

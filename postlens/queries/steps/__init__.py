@@ -12,8 +12,9 @@ from postlens.functions.sentiment import NEGATIVE, NEUTRAL
 from postlens.functions.topics import flagged_topics, topic_columns
 from postlens.insights import overview
 from postlens.operators import scoring
-from postlens.operators.analysis import analyze, post_signals
+from postlens.operators.analysis import post_signals
 from postlens.operators.history import stack
+from postlens.operators.partitioning import gather_brands, spread
 from postlens.operators.selection import Selection
 from postlens.operators.tokens import annotate, token_table
 from postlens.plans.preprocess import refresh_brands
@@ -21,8 +22,8 @@ from postlens.queries import inputs
 from postlens.queries.inputs import ANALYSIS_COLUMNS, LABEL_COLUMNS, history, prepared_posts, raw_posts, raw_texts
 from postlens.sources.exports import Exports
 from postlens.sources.folders import new_work_folder
-from postlens.sources.store import gather_brands, read_posts, replace_brands, replace_table
-from postlens.sources.tables import read_table, spread, table_path
+from postlens.sources.store import read_posts, replace_brands, replace_table
+from postlens.sources.tables import read_table, table_path
 from postlens.sources.wordlists import WordLists
 
 
@@ -162,17 +163,17 @@ def negation_prefix(spark: SparkSession, tables: str) -> DataFrame:
 
 def assemble_text_tags(spark: SparkSession, tables: str) -> DataFrame:
     """Each post's terms and tags, gathered from its tokens."""
-    return _analysed(spark, tables).select("post_id", "processed_text", "tags_str")
+    return inputs.analysed_texts(spark, tables).select("post_id", "processed_text", "tags_str")
 
 
 def detect_topics(spark: SparkSession, tables: str) -> DataFrame:
     """One row for each topic of each post."""
-    return _analysed(spark, tables).select("post_id", F.explode("topics").alias("topic"))
+    return inputs.analysed_texts(spark, tables).select("post_id", F.explode("topics").alias("topic"))
 
 
 def topic_one_hot(spark: SparkSession, tables: str) -> DataFrame:
     """Each post's topics as flags."""
-    analysed = inputs.with_standard_flags(_analysed(spark, tables))
+    analysed = inputs.with_standard_flags(inputs.analysed_texts(spark, tables))
     return analysed.select("post_id", *topic_columns(analysed).values())
 
 
@@ -321,10 +322,6 @@ def _token_tags(spark: SparkSession, tables: str, *wanted: str) -> DataFrame:
     return _annotated(spark, tables, F.explode("tags").alias("tag")).where(F.col("tag").isin(*wanted))
 
 
-def _analysed(spark: SparkSession, tables: str) -> DataFrame:
-    return analyze(raw_texts(spark, tables), WordLists.read(spark, tables))
-
-
 def _selected(spark: SparkSession, tables: str, selection: Selection, *columns: str) -> DataFrame:
     return selection.apply(history(spark, tables)).select("post_id", *columns)
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from postlens.functions.topics import topic_columns
 from postlens.queries import inputs
+from postlens.session import batched_listing
 from postlens.sources.archive import unpack_files
 from postlens.sources.exports import DropFolder
 from postlens.sources.folders import new_work_folder
@@ -27,7 +28,8 @@ def stream_preprocess_exports(spark: SparkSession, tables: str) -> DataFrame:
     drop, output, run = DropFolder(spark, f"{folder}/inbox"), f"{folder}/output", StreamRun(f"{folder}/progress")
     for files in deliveries(read_table(spark, tables, "export_files")):
         if unpack_files(files, drop.location):
-            watch_exports(drop, output, preprocessor, run).awaitTermination()
+            with batched_listing(spark):
+                watch_exports(drop, output, preprocessor, run).awaitTermination()
     return _stored(spark, output, f"file_path string, brand string, story_id string, {_ANALYSED}")
 
 

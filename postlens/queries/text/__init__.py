@@ -7,9 +7,9 @@ from postlens.functions.arrays import join_labels
 from postlens.insights import curation, wording
 from postlens.models.morphology import lemma_dictionary, load_ending_rules
 from postlens.models.syntax import load_verb_rule, parse_posts
-from postlens.operators.analysis import analyze, post_signals
+from postlens.operators.analysis import post_signals
 from postlens.operators.tokens import annotate, negated_by_parse, token_table
-from postlens.queries.inputs import ANALYSIS_COLUMNS, raw_texts
+from postlens.queries.inputs import ANALYSIS_COLUMNS, analysed_texts, raw_texts
 from postlens.sources.folders import new_work_folder
 from postlens.sources.tables import read_table, store_table
 from postlens.sources.wordlists import WordLists
@@ -45,13 +45,12 @@ def annotate_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 def analyze_text(spark: SparkSession, tables: str) -> DataFrame:
     """Each post's terms, tags and topics."""
-    return analyze(raw_texts(spark, tables), WordLists.read(spark, tables)).select("post_id", *ANALYSIS_COLUMNS)
+    return analysed_texts(spark, tables).select("post_id", *ANALYSIS_COLUMNS)
 
 
 def analyze_text_parsed(spark: SparkSession, tables: str) -> DataFrame:
     """Each post's terms, tags and topics, with negation from its dependency tree where it has one."""
-    parses = read_table(spark, tables, "post_parses")
-    analysed = analyze(raw_texts(spark, tables), WordLists.read(spark, tables), parses)
+    analysed = analysed_texts(spark, tables, read_table(spark, tables, "post_parses"))
     return analysed.select("post_id", "parsed", *ANALYSIS_COLUMNS)
 
 

@@ -1,4 +1,7 @@
-"""The Spark session that the command line starts."""
+"""Starting a Spark session, and changing its settings for a moment."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +22,25 @@ SETTINGS = {
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the cluster's size come from ``spark-submit`` or ``overrides``."""
     return SparkSession.builder.appName("postlens").config(map=SETTINGS | (overrides or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List folders with one task per core. By default Spark starts a task for every path, which takes far longer."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return temporary_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,6 +16,7 @@ from postlens.functions.arrays import join_labels
 from postlens.functions.files import EXPORT_NAMING, FileNaming, base_name, scanned_path
 from postlens.operators.history import stack
 from postlens.operators.items import with_record_id
+from postlens.session import batched_listing
 from postlens.sources import folders
 from postlens.sources.csv_records import records_of_lines, records_of_texts, split_cells
 from postlens.sources.tables import collect_settings
@@ -20,6 +24,8 @@ from postlens.sources.tables import collect_settings
 REQUIRED_COLUMNS = ("date", "title", "post_text")
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# On a local disk Hadoop looks for a checksum beside each file, and fails to if the file's name has a colon.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _MAX_LARGE_FILES = 2_000_000
 
 
@@ -53,10 +59,12 @@ class Exports:
         )
         # Passing the cells through a generator keeps filters from being pushed below it and splitting records twice.
         cells = F.explode(F.array(split_cells(F.col("record"))))
+        good = F.when((F.col("status") == "ok") & (F.col("record_no") > 0), F.size("cells") == F.size("header"))
         self._records = records.select("*", status.alias("status"), cells.alias("cells")).withColumns(
             {
                 "missing": F.when(F.col("status") == "missing_columns", join_labels(missing)).otherwise(""),
-                "good": F.when((F.col("status") == "ok") & (F.col("record_no") > 0), F.size("cells") == F.size("header")),
+                "good": good,
+                "record": F.when(good, None).otherwise(F.col("record")),
             }
         )
 
@@ -65,6 +73,15 @@ class Exports:
         """Exports that are kept in a table of ``(file_path, content)``."""
         return cls(records_of_texts(files), export_format)
 
+    @contextmanager
+    def parsed_once(self) -> Iterator[Exports]:
+        """Keep the records on the executors' disks while several outputs are made of them; lost ones are read again."""
+        self._records.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield self
+        finally:
+            self._records.unpersist()
+
     def posts(self) -> DataFrame:
         """One row per good record, with cells matched by header name and kept as text.
 
@@ -170,7 +187,8 @@ class DropFolder:
             raise FileNotFoundError(f"The drop folder {self.location} does not exist")
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(self.location)
+        with batched_listing(self.spark):
+            return reader.load(self.location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
 
     def _with_small_content(self, files: DataFrame) -> DataFrame:
         # The source checks a filter on the length before it opens a file, so a large one is never loaded whole.

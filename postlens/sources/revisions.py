@@ -1,10 +1,12 @@
 """A keyed Parquet table that is updated a batch at a time."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.operators.history import stack
 from postlens.sources import folders
 
 _MARKER = "_PUBLISHED"
@@ -38,22 +40,26 @@ class KeyedTable:
         if revision not in (newest, newest + 1):
             raise ValueError(f"Revision {revision} does not follow revision {newest} of {self.location}")
         if revision > 0 and revision % _SNAPSHOT_INTERVAL == 0:
-            earlier = self._as_of(revision - 1).withColumn("revision", F.lit(revision - 1))
-            changes = self._latest(earlier.unionByName(changes.withColumn("revision", F.lit(revision))))
-        changes.hint("rebalance").write.mode("overwrite").parquet(self._folder(revision))
+            changes = self._latest(stack(self._stored_rows(revision - 1), changes.withColumn("revision", F.lit(revision))))
+        changes.write.mode("overwrite").parquet(self._folder(revision))
         folders.touch(self.spark, f"{self._folder(revision)}/{_MARKER}")
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
+    def read(self, columns: Collection[str] | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current row of each key. Naming the ``columns`` or the keys that are needed keeps the merge small."""
         revisions = self.revisions()
         if not revisions:
             raise FileNotFoundError(f"Nothing has been published at {self.location}")
-        return self._as_of(revisions[-1])
+        rows = self._stored_rows(revisions[-1])
+        if columns is not None:
+            rows = rows.drop(*(set(rows.columns) - {"revision", *self.keys, *columns}))
+        if keys_of is not None:
+            rows = rows.join(keys_of.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        return self._latest(rows)
 
-    def _as_of(self, revision: int) -> DataFrame:
+    def _stored_rows(self, revision: int) -> DataFrame:
         since_snapshot = range(revision - revision % _SNAPSHOT_INTERVAL, revision + 1)
-        reader = self.spark.read.option("basePath", self.location)
-        return self._latest(reader.parquet(*(folders.escape_glob(self._folder(number)) for number in since_snapshot)))
+        reader = self.spark.read.options(basePath=self.location, mergeSchema=True)
+        return reader.parquet(*(folders.escape_glob(self._folder(number)) for number in since_snapshot))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*rows.drop("revision", *self.keys).columns)

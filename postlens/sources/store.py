@@ -1,4 +1,7 @@
-"""Stored posts: Parquet tables with one partition per brand, so that a brand filter reads only that brand's files."""
+"""Stored posts: Parquet tables with one partition per brand, so that a brand filter reads only that brand's files.
+
+Each task writes one file per brand that it holds, so writers expect posts that are already gathered by brand.
+"""
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +11,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from postlens.functions.files import PREPARED_NAMING, FileNaming, base_name, scanned_path
 from postlens.functions.text import or_empty
 from postlens.operators.items import with_record_id
+from postlens.session import batched_listing
 
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def gather_brands(posts: DataFrame) -> DataFrame:
-    """Cut posts with a unique ``post_id`` into partitions of equal size that each hold few brands.
-
-    A small brand then ends up in one file, and a dominant one is split over as many tasks as its size needs. Text
-    analysis and scoring group by these same columns, so a job that starts here needs no other shuffle.
-    """
-    return posts.repartitionByRange("brand", "post_id")
-
-
 def replace_table(posts: DataFrame, location: str) -> DataFrame:
     """Make the posts the whole content of a table, and return the stored table."""
     _write(posts, location, ["brand"], "static")
@@ -69,7 +64,8 @@ def read_prepared_posts(spark: SparkSession, location: str, naming: FileNaming =
 def _scan(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     try:
         reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-        posts = reader.parquet(location)
+        with batched_listing(spark):
+            posts = reader.parquet(location)
     except AnalysisException as error:
         if error.getCondition() in _NOTHING_TO_READ:
             raise FileNotFoundError(f"No stored posts at {location}") from None

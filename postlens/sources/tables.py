@@ -39,12 +39,6 @@ def store_table(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def spread(posts: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large table has enough and is not shuffled."""
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    return posts.repartition(cores, "post_id") if posts.rdd.getNumPartitions() < cores else posts
-
-
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     """All the rows if there are at most ``limit``, else None."""
     fetched = rows.coalesce(1).take(limit + 1)

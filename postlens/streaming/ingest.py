@@ -7,10 +7,11 @@ post depends on another, so these streams keep no state and no post is ever too
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from postlens.operators.partitioning import gather_brands
 from postlens.plans.enrich import Enrichment
 from postlens.plans.preprocess import Preprocessor, quarantine_of
 from postlens.sources.exports import DropFolder
-from postlens.sources.store import append_batch, gather_brands
+from postlens.sources.store import append_batch
 from postlens.streaming.runner import StreamRun
 
 RAW_POST_SCHEMA = (
@@ -25,13 +26,9 @@ def watch_exports(
     """Preprocess each export once as it appears, adding its posts to their brand and its rejects to the quarantine."""
 
     def store_batch(files: DataFrame, batch_id: int) -> None:
-        files.persist()
-        try:
-            exports = drop.exports_of(files)
+        with drop.exports_of(files).parsed_once() as exports:
             exports.quarantine(f"{quarantine_of(output)}/batch_id={batch_id}")
             append_batch(preprocessor.apply(gather_brands(exports.posts())), output, batch_id)
-        finally:
-            files.unpersist()
 
     return run.start(drop.watch(max_files_per_batch), store_batch)
 

@@ -1,13 +1,14 @@
 """Starting streams, and feeding them."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from postlens.session import temporary_settings
+
 # State on the executors' disks rather than their heaps, of which each batch uploads only the changes.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,27 +43,13 @@ class StreamRun:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(**trigger)
         settings = dict(_LARGE_STATE_SETTINGS) if large_state else {}
         if output_mode == "update":
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions or spark.sparkContext.defaultParallelism)
+            partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         # A stream copies the session's settings as it starts, so the caller's session can have its own back.
-        with _session_settings(spark, settings):
+        with temporary_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @dataclass(frozen=True)
 class Inbox:
     """A folder in which rows of a declared schema arrive as Parquet files."""

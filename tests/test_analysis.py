@@ -8,9 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from postlens.language import Language
 from postlens.operators.analysis import analyze
 from postlens.operators.tokens import negated_by_parse, token_table
+from postlens.session import temporary_settings
 from postlens.sources.tables import SCHEMAS
 from postlens.sources.wordlists import WordLists
-from tests.support import rows, settings, table, texts
+from tests.support import rows, table, texts
 
 # Text, terms, tags and topics, the last two without their prefixes.
 CASES = [
@@ -40,7 +41,7 @@ CASES = [
     ("ботwww.example\u00a0цены http", "бот цена", "", "CHATBOT PRICING"),
     ("http://example/хаха!!", "", "EXCLAM_STRONG LAUGHTER", ""),
     ("ххд", "ххд", "LAUGHTER", ""),
-    ("5ххд z_ххд уххх", "ххд ххд ух", "ELONGATED", ""),
+    ("5ххд z_ххд 𝒜ххд уххх", "ххд ххд ххд ух", "ELONGATED", ""),
     ("ухиии", "ухи", "LAUGHTER ELONGATED", ""),
     ("неее круто не # круто не", "не круто круто", "ELONGATED SLANG_POS HASHTAG SLANG_POS", ""),
     ("за\u0301мок", "мок", "", ""),
@@ -66,7 +67,7 @@ def test_text_case(results, number):
 
 
 def test_lists_too_large_to_inline_or_broadcast_give_the_same_results(spark, lists, results):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert outcomes(spark, replace(lists, max_inline_entries=0)) == results
 
 

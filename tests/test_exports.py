@@ -5,14 +5,14 @@ import io
 import random
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from postlens.session import temporary_settings
 from postlens.sources.archive import unpack_files
 from postlens.sources.exports import DropFolder, Exports
-from tests.support import in_order, rows, settings, table, write_files
+from tests.support import in_order, rows, table, write_files
 
 FILES = {
     "a/site_posts_042.csv": '\ufeff\r\ndate,title,post_text\r\n\r\nd,"x,\r\n\r\n""y""",\\\r\nNA, null ,""',
@@ -77,7 +77,7 @@ def test_the_quarantine_says_what_is_wrong_with_what(spark, tmp_path):
     assert rows(rejects.where("record_no = 0"), "file_path", "reason", "detail") == in_order(refused)
 
 
-@hypothesis_settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(records=st.lists(st.tuples(CELLS, CELLS, CELLS), min_size=20, max_size=40))
 def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
     dialects = [{"quoting": q, "lineterminator": end} for q in (csv.QUOTE_ALL, csv.QUOTE_NOTNULL) for end in ("\n", "\r\n")]
@@ -94,7 +94,7 @@ def test_a_large_file_is_read_by_many_tasks_although_cells_span_splits(spark, tm
     records[100][1] = "строка\n" * 500
     folder = write_files(tmp_path, {"site_posts_big.csv": as_csv(records)})
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert spark.read.text(folder).rdd.getNumPartitions() > 15
         posts = DropFolder(spark, folder, max_whole_file_bytes=1000).read().posts()
         assert rows(posts, "record_no", "date", "title", "post_text") == in_order(numbered(records))
@@ -119,6 +119,12 @@ def test_broken_quoting_and_encoding_stay_within_their_file(spark, tmp_path):
     ]
 
 
+def test_a_colon_in_a_file_name(spark, tmp_path):
+    drop = DropFolder(spark, write_files(tmp_path, {"site_posts_re:store.csv": "date,title,post_text\nd,t,b"}))
+
+    assert rows(drop.read().posts(), "brand") == [("re:store",)]
+
+
 def test_a_folder_without_exports_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         DropFolder(spark, str(tmp_path / "absent")).read()

@@ -11,7 +11,8 @@ from postlens.functions.dates import parse_utc, week_of
 from postlens.functions.files import EXPORT_NAMING
 from postlens.functions.numbers import exact_product, fraction_order
 from postlens.functions.text import combine_text, split_terms
-from tests.support import at, settings, table
+from postlens.session import temporary_settings
+from tests.support import at, table
 
 DATES = {
     "2024-03-01T01:30:00+03:00": "2024-02-29 22:30:00",
@@ -41,7 +42,7 @@ def evaluate(spark, expression, values, kind="string") -> list:
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_dates_are_read_as_utc_or_null(spark, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, parse_utc, DATES) == [utc and at(utc) for utc in DATES.values()]
 
 

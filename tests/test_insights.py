@@ -12,7 +12,8 @@ from postlens.insights import authors, brands, curation, quality, timeline, word
 from postlens.operators.items import count_items
 from postlens.operators.ranking import top_per_group
 from postlens.operators.scoring import explain_scores
-from tests.support import at, in_order, rows, scored_posts, settings, table, texts
+from postlens.session import temporary_settings
+from tests.support import at, in_order, rows, scored_posts, table, texts
 
 
 def test_items_are_counted_per_occurrence_and_per_row(spark):
@@ -37,7 +38,7 @@ def test_a_timeline_that_spans_many_segments_loses_no_shift(spark):
     others = [{"post_id": 900, "author_id": 8, "date": at("2024-01-01")}, {"post_id": 901, "author_id": 7}, {"post_id": 902}]
     posts = chance.sample([*bot, *bot[:50], *others], k=453)
 
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         shifts = rows(authors.sentiment_shifts(scored_posts(spark, *posts)))
 
     assert shifts == in_order(("acme", *step, count, 1) for step, count in Counter(pairwise(moods)).items())

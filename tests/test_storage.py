@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.operators.partitioning import gather_brands
 from postlens.sources import folders
 from postlens.sources.revisions import KeyedTable
-from postlens.sources.store import append_batch, gather_brands, read_posts, read_prepared_posts, replace_table
+from postlens.sources.store import append_batch, read_posts, read_prepared_posts, replace_table
 from postlens.sources.tables import collect_settings
 from tests.support import in_order, rows, table
 
