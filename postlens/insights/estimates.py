@@ -12,6 +12,7 @@ from postlens.insights.overview import sentiment_shares
 from postlens.insights.terms import post_terms
 from postlens.operators.history import dated
 from postlens.operators.ranking import top_per_group
+from postlens.sources.tables import work_table
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_PRECISION = 14
@@ -87,7 +88,8 @@ def sample_per_brand(posts: DataFrame, size: int = 1_000, seed: int = 0) -> Data
     timed = copies.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size))))).select(
         "brand", "post_id", F.sum(gap).over(Window.partitionBy("brand", "post_id").orderBy("copy_no")).alias("time")
     )
-    drawn = top_per_group(timed, ["brand"], ["time", "post_id"], size).groupBy("post_id").agg(F.count("*").alias("_draws"))
+    winners = top_per_group(timed, ["brand"], ["time", "post_id"], size)
+    drawn = work_table(winners.groupBy("post_id").agg(F.count("*").alias("_draws")), "sampled-ids")
     rates = posts.groupBy("brand").agg(
         F.count("*").alias("brand_posts"), F.least(size / F.count("*"), F.lit(1.0)).alias("sampling_rate")
     )

@@ -16,6 +16,7 @@ from postlens.operators.history import each_post_once
 from postlens.operators.items import count_items
 from postlens.operators.ranking import top_per_group
 from postlens.operators.scoring import blended_scores
+from postlens.sources.tables import work_table
 
 
 def judged(posts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def judged(posts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def evaluate(judged_posts: DataFrame) -> DataFrame:
-    """One row per class: its row of the confusion matrix, precision, recall and F1 of ``sentiment`` against ``label``."""
+    """Per class, the confusion counts, precision, recall and F1 of ``sentiment`` against ``label``."""
     classes = judged_posts.agg(F.array(*(_class_figures(label) for label in LABELS)).alias("classes"))
     return classes.select(F.inline("classes"))
 
@@ -107,7 +108,7 @@ def review_queue(scored: DataFrame, limit: int = 20) -> DataFrame:
     queue = top_per_group(doubts, ["brand"], [F.desc("sarcastic_praise"), "sentiment_confidence", "post_id"], limit)
     return (
         scored.select("post_id", "sentiment", "combined_text")
-        .join(queue, "post_id")
+        .join(work_table(queue, "review-queue"), "post_id")
         .select("brand", "place", "post_id", "sarcastic_praise", "sentiment", "sentiment_confidence", "combined_text")
         .distinct()
     )

@@ -12,6 +12,10 @@ from postlens.operators.history import dated, each_post_once
 from postlens.operators.items import count_items
 from postlens.operators.ranking import top_per_group
 from postlens.sources.folders import checkpoint
+from postlens.sources.tables import work_table
+
+# No real term is empty.
+EVERY_POST = ""
 
 
 def post_terms() -> Column:
@@ -19,6 +23,11 @@ def post_terms() -> Column:
     return split_terms(F.col("processed_text"))
 
 
+def distinct_terms_and_marker() -> Column:
+    """A post's different terms and :data:`EVERY_POST`, which makes totals part of any count per term."""
+    return F.array_union(post_terms(), F.lit([EVERY_POST]))
+
+
 def with_distinct_terms(posts: DataFrame) -> DataFrame:
     """Each post once for every different ``term`` that it holds, without its text."""
     return posts.withColumn("term", F.explode(F.array_distinct(post_terms()))).drop("processed_text")
@@ -78,18 +87,19 @@ def negated_terms(posts: DataFrame) -> DataFrame:
 def key_phrases(posts: DataFrame, min_posts: int = 3, min_lift: int = 5) -> DataFrame:
     """Two terms that follow each other ``lift`` times as often as their frequencies predict. Each post counts once."""
     counts = count_items(each_post_once(posts, "processed_text"), neighbour_pairs(post_terms()), "pair")
-    pairs = checkpoint(counts.selectExpr("pair.first AS first_term", "pair.second AS second_term", "occurrences", "posts"))
-    # A common word has a great many partners, so its totals come from aggregates and joins rather than from windows.
-    as_first = pairs.groupBy("first_term").agg(F.sum("occurrences").alias("as_first"))
-    as_second = pairs.groupBy("second_term").agg(F.sum("occurrences").alias("as_second"))
-    all_pairs = pairs.agg(F.sum("occurrences")).scalar()
-    observed, expected = F.col("observed"), F.col("expected")
+    pairs = checkpoint(counts.select("pair.*", "occurrences", "posts"))
+    # A common word has a great many partners, so its totals come from an aggregate and joins rather than from windows.
+    roles = pairs.selectExpr("stack(2, first, occurrences, 0L, second, 0L, occurrences) AS (term, as_first, as_second)")
+    sums = (F.sum(role).alias(role) for role in ("as_first", "as_second"))
+    totals = work_table(roles.groupBy("term").agg(*sums), "term-totals")
+    lift = F.col("observed").cast("double") / F.col("expected").cast("double")
     return (
         pairs.where(F.col("posts") >= min_posts)
-        .join(as_first, "first_term")
-        .join(as_second, "second_term")
-        .withColumn("observed", exact_product(F.col("occurrences"), all_pairs))
+        .withColumnsRenamed({"first": "first_term", "second": "second_term"})
+        .join(totals.selectExpr("term AS first_term", "as_first"), "first_term")
+        .join(totals.selectExpr("term AS second_term", "as_second"), "second_term")
+        .withColumn("observed", exact_product(F.col("occurrences"), totals.agg(F.sum("as_first")).scalar()))
         .withColumn("expected", exact_product(F.col("as_first"), F.col("as_second")))
-        .where(observed >= min_lift * expected)
-        .select(*pairs.columns, (observed.cast("double") / expected.cast("double")).alias("lift"))
+        .where(F.col("observed") >= min_lift * F.col("expected"))
+        .select("first_term", "second_term", "occurrences", "posts", lift.alias("lift"))
     )

@@ -44,8 +44,8 @@ def mention_context(posts: DataFrame, lists: WordLists, reach: int = 5, limit: i
         (F.col("pos") - start).alias("centre"),
         F.slice("items", start + 1, 2 * reach + 2).alias("around"),
     ).join(lists.brand_aliases, "alias")
-    at = F.col("at")
-    neighbours = mentions.withColumn("at", F.explode(F.sequence(F.col("centre") - reach, F.col("centre") + reach))).select(
+    at, centre = F.col("at"), F.col("centre")
+    neighbours = mentions.withColumn("at", F.explode(F.sequence(centre - reach, centre + reach))).select(
         "post_id",
         F.col("canonical").alias("mentioned"),
         F.get("around", at).alias("word"),

@@ -15,11 +15,14 @@ from postlens.insights.terms import with_distinct_terms
 from postlens.operators.history import each_post_once
 from postlens.operators.ranking import top_per_group
 from postlens.sources.folders import checkpoint
+from postlens.sources.tables import work_table
+
+_POSTS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
 class Clusters:
-    """``members`` as ``(post_id, brand, cluster_no, distance)``, each term's ``sums`` per cluster, and the ``sizes``.
+    """``members`` as ``(post_id, brand, cluster_no, distance)``, and the clusters' ``term_sums`` and ``sizes``.
 
     ``distance`` is the squared distance of a post from the mean of exactly the posts that share its cluster.
     """
@@ -38,8 +41,10 @@ class Clusters:
         posts are ignored. Each post counts once, and posts with a zero vector belong to no cluster.
         """
         posts = checkpoint(each_post_once(posts, "brand", "processed_text"))
-        vocabulary = _vocabulary(posts, min_posts)
-        vectors = _unit_vectors(posts, vocabulary).persist()
+        size = posts.count()
+        vocabulary = _vocabulary(posts, size, min_posts)
+        tasks = max(posts.sparkSession.sparkContext.defaultParallelism, size // _POSTS_PER_TASK)
+        vectors = _unit_vectors(posts, vocabulary, tasks).persist()
         try:
             placed = checkpoint(_first_guess(vectors, count))
             sizes, _ = _tally(placed, count)
@@ -48,7 +53,7 @@ class Clusters:
                 moves = placed.selectExpr("post_id", "nearest AS cluster_no").hint("shuffle_hash")
                 entries = vectors.join(moves, "post_id")
                 per_cluster = _for_each_cluster("sum(if(cluster_no = {n}, value, 0))", count)
-                sums = checkpoint(entries.groupBy("term_no").agg(per_cluster.alias("sums")))
+                sums = work_table(entries.groupBy("term_no").agg(per_cluster.alias("sums")), "cluster-sums")
                 placed = checkpoint(_measure(entries, sums, sizes))
                 next_sizes, moving = _tally(placed, count)
                 if moving <= tolerance * sum(sizes):
@@ -67,26 +72,26 @@ class Clusters:
         return top_per_group(means, ["cluster_no"], [F.desc("weight"), "term"], limit)
 
 
-def _vocabulary(posts: DataFrame, min_posts: int) -> DataFrame:
-    size = posts.count()
+def _vocabulary(posts: DataFrame, size: int, min_posts: int) -> DataFrame:
     frequent = with_distinct_terms(posts).groupBy("term").count().where(F.col("count").between(min_posts, size - 1))
     # The numbers are arbitrary, so they are stored before anything refers to them.
     numbered = frequent.withColumn("term_no", F.monotonically_increasing_id())
-    return checkpoint(numbered.select("term", "term_no", F.log(size / F.col("count")).alias("rarity")))
+    return work_table(numbered.select("term", "term_no", F.log(size / F.col("count")).alias("rarity")), "vocabulary")
 
 
-def _unit_vectors(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _unit_vectors(posts: DataFrame, vocabulary: DataFrame, tasks: int) -> DataFrame:
     value = F.col("rarity") / F.sqrt(F.sum(F.col("rarity") ** 2).over(Window.partitionBy("post_id")))
-    terms = with_distinct_terms(posts).join(vocabulary, "term")
+    terms = with_distinct_terms(posts).join(vocabulary, "term").repartition(tasks, "post_id")
     return terms.select("post_id", "term_no", F.xxhash64("term").alias("term_hash"), value.alias("value"))
 
 
 def _first_guess(vectors: DataFrame, count: int) -> DataFrame:
     # Terms are dealt out to the clusters, and a post goes where most of its weight is. Dealing out the posts instead
     # would give a large corpus nearly equal means, and starting from single posts leaves short texts in tiny clusters.
+    weights = _for_each_cluster("sum(if(dealt_to = {n}, value * value, 0))", count)
+    heaviest = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
     dealt = vectors.withColumn("dealt_to", F.pmod("term_hash", F.lit(count)))
-    weights = dealt.groupBy("post_id").agg(_for_each_cluster("sum(if(dealt_to = {n}, value * value, 0))", count).alias("w"))
-    return weights.selectExpr("post_id", "int(array_position(w, array_max(w)) - 1) AS nearest", "nearest AS cluster_no")
+    return dealt.groupBy("post_id").agg(heaviest.alias("cluster_no"), heaviest.alias("nearest"))
 
 
 def _measure(entries: DataFrame, sums: DataFrame, sizes: list[int]) -> DataFrame:

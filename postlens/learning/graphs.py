@@ -87,9 +87,8 @@ class TermGraph:
         return (
             self.links.join(senders, [*self.by, "neighbour"])
             .join(receivers, [*self.by, "term"])
-            .selectExpr(
-                "source", "pmod(hash(node), source_parts) AS part", "node", "parts", "base", "gain * weight * send AS share"
-            )
+            .withColumns({"part": F.expr("pmod(hash(node), source_parts)"), "share": F.expr("gain * weight * send")})
+            .select("source", "part", "node", "parts", "base", "share")
         )
 
 
@@ -99,7 +98,8 @@ def _update(edges: DataFrame, values: DataFrame, broadcast: bool) -> DataFrame:
     else:
         copies = values.selectExpr("node AS source", "explode(sequence(0, parts - 1)) AS part", "value")
         received = edges.join(copies.hint("shuffle_hash"), ["source", "part"])
-    return received.groupBy("node").agg(F.expr("max(parts) AS parts"), F.expr("max(base) + sum(share * value) AS value"))
+    value = F.expr("max(base) + sum(share * value)")
+    return received.groupBy("node").agg(F.max("parts").alias("parts"), value.alias("value"))
 
 
 def central_terms(

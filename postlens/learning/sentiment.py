@@ -19,7 +19,7 @@ from postlens.insights.quality import judged
 from postlens.models.linear import MODEL_INPUT_LIMIT, model_input, sum_weights
 from postlens.operators.scoring import classify
 from postlens.sources.folders import checkpoint
-from postlens.sources.tables import SCHEMAS
+from postlens.sources.tables import SCHEMAS, store_table
 
 # A feature that every post has and that no term can equal. Its weights are the class priors.
 _PRIOR = " prior"
@@ -45,7 +45,7 @@ class BayesClassifier:
 
     @classmethod
     def train(cls, posts: DataFrame, labels: DataFrame, smoothing: float = 8.0) -> BayesClassifier:
-        """Learn the weights. Each feature gets ``smoothing`` extra posts that favour no class, which mutes rare ones."""
+        """Learn the weights. Each feature gets ``smoothing`` extra posts that favour no class, to mute rare ones."""
         counts = _class_counts(posts, labels, _features("processed_text"))
         totals = {suffix: total + 1 for suffix, total in counts.agg(*_class_sums()).first().asDict().items()}
         neutral_rate = smoothing / sum(totals.values())
@@ -62,7 +62,7 @@ class BayesClassifier:
 
     def save(self, location: str) -> None:
         """Store the model, replacing an earlier one."""
-        self.weights.write.mode("overwrite").parquet(location)
+        store_table(self.weights, location)
 
     def with_logits(self, posts: DataFrame, text_column: str = "processed_text") -> DataFrame:
         """Add ``logit_neg``, ``logit_neu`` and ``logit_pos`` to posts with ``tags`` and a unique ``post_id``."""

@@ -1,7 +1,6 @@
-"""Learning what the keyword topics are about from the words that accompany their keywords. Each post counts once."""
+"""Recognising the keyword topics in posts that do not use their keywords. Each post counts once."""
 
 import math
-from collections import defaultdict
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -9,59 +8,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from postlens.functions.numbers import or_zero
-from postlens.functions.text import NEGATION_PREFIX
 from postlens.functions.topics import has_topic, topic_columns
-from postlens.insights.terms import post_terms
+from postlens.insights.terms import EVERY_POST, distinct_terms_and_marker
 from postlens.operators.history import each_post_once
-from postlens.operators.ranking import top_per_group
 from postlens.sources.folders import checkpoint
-from postlens.sources.tables import collect_settings
-
-# No real term is empty. Giving every post this one makes the totals part of the per-term counts, and keeps posts
-# without terms in the picture.
-_EVERY_POST = ""
-
-
-def suggest_keywords(posts: DataFrame, topic_keywords: DataFrame, limit: int = 20, min_posts: int = 5) -> DataFrame:
-    """For each topic, the terms that best follow its keywords and are not keywords yet.
-
-    ``similarity`` is the correlation, over all posts, between holding the term and holding one of the topic's
-    keywords. Stored flags play no part. A topic needs a keyword in ``min_posts`` posts, and so does a candidate.
-    """
-    keywords = defaultdict(list)
-    for row in collect_settings(topic_keywords, "topic keyword"):
-        keywords[row.topic].append(row.keyword)
-    on_topic = F.array(*(F.arrays_overlap("terms", F.lit(words)) for words in keywords.values()))
-    together = (F.struct(F.lit(topic), F.count_if(F.col("on_topic")[i])) for i, topic in enumerate(keywords))
-    counts = checkpoint(
-        each_post_once(posts, "processed_text")
-        .select(_terms_and_marker().alias("terms"))
-        .withColumn("on_topic", on_topic)
-        .select("on_topic", F.explode_outer("terms").alias("term"))
-        .groupBy("term")
-        .agg(
-            F.count("*").alias("posts"),
-            F.array(*together).cast("array<struct<topic: string, together: bigint>>").alias("topics"),
-        )
-        .where(F.col("posts") >= min_posts)
-        .select("term", "posts", F.inline("topics"))
-    )
-    listed = topic_keywords.selectExpr("topic", "keyword AS term")
-    sizes = (
-        counts.where(F.col("term") == _EVERY_POST)
-        .selectExpr("topic", "posts AS all_posts", "together AS topic_posts")
-        .join(counts.join(listed, ["topic", "term"], "left_semi"), "topic", "left_semi")
-    )
-    both, term, topic = (F.col(name) / F.col("all_posts") for name in ("together", "posts", "topic_posts"))
-    similarity = F.try_divide(both - term * topic, F.sqrt(term * (1 - term) * topic * (1 - topic)))
-    candidates = (
-        counts.where((F.col("term") != _EVERY_POST) & ~F.col("term").startswith(NEGATION_PREFIX))
-        .join(listed, "term", "left_anti")
-        .join(sizes, "topic")
-        .select("topic", "term", F.coalesce(similarity, F.lit(0.0)).alias("similarity"), "posts")
-    )
-    ranked = top_per_group(candidates, ["topic"], [F.desc("similarity"), "term"], limit)
-    return ranked.select("topic", "term", "place", "similarity", "posts")
+from postlens.sources.tables import work_table
 
 
 def classify_topics(posts: DataFrame, topic_keywords: DataFrame, is_test: Column, smoothing: float = 30.0) -> DataFrame:
@@ -69,58 +20,61 @@ def classify_topics(posts: DataFrame, topic_keywords: DataFrame, is_test: Column
 
     Returns ``(post_id, topic, flagged, probability)``. Naive Bayes sums up the evidence of a post's terms, for all
     topics in one pass. Such sums are overconfident, so a small logistic regression turns them, the post's length and
-    the topic's base rate into a probability. A training post's evidence leaves out its own counts, which makes it look
-    like that of an unseen post. Null flags and the flags of test posts teach nothing.
+    the topic's base rate into a probability. Null flags and the flags of test posts teach nothing.
     """
     flags = topic_columns(posts)
     once = each_post_once(posts, F.coalesce(is_test, F.lit(False)).alias("is_test"), *flags.values(), "processed_text")
     terms = (
-        once.withColumn("term", F.explode(_terms_and_marker()))
+        once.withColumn("term", F.explode(distinct_terms_and_marker()))
         .drop("processed_text")
-        .join(topic_keywords.selectExpr("keyword AS term").where(F.col("term") != _EVERY_POST), "term", "left_anti")
+        .join(topic_keywords.selectExpr("keyword AS term").where(F.col("term") != EVERY_POST), "term", "left_anti")
     )
-    tallies = (F.count_if(seen).alias(name) for column in flags.values() for name, seen in _lessons(column).items())
-    counts = checkpoint(terms.where(~F.col("is_test")).groupBy("term").agg(*tallies))
-    examples = checkpoint(_topic_features(terms, counts, flags, smoothing))
-
-    known = examples.where(~F.col("is_test") & F.col("flagged").isNotNull())
-    probability = 1 / (1 + F.exp(-_fit_log_odds(known)))
+    lessons = {name: seen for column in flags.values() for name, seen in _lessons(column).items()}
+    tallies = (F.count_if(seen).alias(name) for name, seen in lessons.items())
+    counts = work_table(terms.where(~F.col("is_test")).groupBy("term").agg(*tallies), "topic-term-counts")
+    totals = counts.agg(*(_lesson_size(name) for name in lessons)).first()
+
+    per_topic = (
+        F.struct(F.lit(topic).alias("topic"), F.max(column).alias("flagged"), _features(column, totals, smoothing))
+        for topic, column in flags.items()
+    )
+    by_post = terms.join(counts, "term", "left").groupBy("post_id", "is_test").agg(F.array(*per_topic).alias("topics"))
+    examples = checkpoint(by_post).select("post_id", "is_test", F.inline("topics"))
+    log_odds = _fit_log_odds(examples.where(~F.col("is_test") & F.col("flagged").isNotNull()))
+    probability = 1 / (1 + F.exp(-log_odds))
     return examples.where("is_test").select("post_id", "topic", "flagged", probability.alias("probability"))
 
 
-def _terms_and_marker() -> Column:
-    return F.array_union(post_terms(), F.lit([_EVERY_POST]))
-
-
 def _lessons(column: str) -> dict[str, Column]:
+    """Whether a row is a training example with the flag, and whether it is one without."""
     flag = F.when(~F.col("is_test"), has_topic(column))
     return {f"with_{column}": flag.eqNullSafe(True), f"without_{column}": flag.eqNullSafe(False)}
 
 
-def _topic_features(terms: DataFrame, counts: DataFrame, flags: dict[str, str], smoothing: float) -> DataFrame:
-    tallies = counts.drop("term").columns
-    # No term is in more posts than the marker is, so each column's maximum is a number of posts.
-    totals: Row = counts.agg(*(F.struct(or_zero(F.sum(n)), or_zero(F.max(n))).alias(n) for n in tallies)).first()
+def _lesson_size(name: str) -> Column:
+    # No term is in more posts than the marker is, so the highest count is the number of posts.
+    return F.expr(f"struct(coalesce(sum({name}), 0) + 1 AS terms, coalesce(max({name}), 0) + 1 AS posts)").alias(name)
+
+
+def _features(column: str, totals: Row, smoothing: float) -> Column:
+    """An aggregate over a post's terms: their evidence for a flag, their number, and the flag's prior log odds."""
+    lessons = _lessons(column)
+    neutral_rate = smoothing / sum(totals[name].terms for name in lessons)
+    # A training post leaves out its own counts, which makes its evidence look like that of an unseen post.
+    rate_with, rate_without = (
+        (or_zero(F.col(name)) - own.cast("int")) / totals[name].terms + neutral_rate for name, own in lessons.items()
+    )
+    posts_with, posts_without = (totals[name].posts for name in lessons)
     length = F.count("*")
-    per_topic = []
-    for topic, column in flags.items():
-        lessons = _lessons(column)
-        neutral_rate = smoothing / sum(totals[name][0] + 1 for name in lessons)
-        rate_with, rate_without = (
-            (or_zero(F.col(name)) - own.cast("int")) / (totals[name][0] + 1) + neutral_rate
-            for name, own in lessons.items()
-        )
-        posts_with, posts_without = (totals[name][1] + 1 for name in lessons)
-        evidence = F.sum(F.log(rate_with / rate_without))
-        features = F.array(evidence / F.sqrt(length), F.log(length), F.lit(math.log(posts_with / posts_without)))
-        per_topic.append(F.struct(F.lit(topic).alias("topic"), F.max(column).alias("flagged"), features.alias("features")))
-    by_post = terms.join(counts, "term", "left").groupBy("post_id", "is_test")
-    return by_post.agg(F.array(*per_topic).alias("topics")).select("post_id", "is_test", F.inline("topics"))
+    evidence = F.sum(F.log(rate_with / rate_without)) / F.sqrt(length)
+    return F.array(evidence, F.log(length), F.lit(math.log(posts_with / posts_without))).alias("features")
 
 
 def _fit_log_odds(known: DataFrame) -> Column:
     if known.isEmpty():
         return F.lit(0.0)
-    training = known.select(has_topic("flagged").cast("double").alias("label"), array_to_vector("features").alias("features"))
+    label = has_topic("flagged").cast("double")
+    training = known.select(label.alias("label"), array_to_vector("features").alias("features"))
     model = LogisticRegression(family="binomial", maxIter=20, tol=1e-4).fit(training)
-    return sum((F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)), F.lit(model.intercept))
+    weighted = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
+    return sum(weighted, F.lit(model.intercept))

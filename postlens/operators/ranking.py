@@ -12,7 +12,7 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     """The first ``limit`` rows of each group, with their ``place`` from 1. ``order`` should leave no ties.
 
     Up to a threshold, Spark itself keeps only each task's best rows of a group before it shuffles. Longer lists get
-    the same effect from a first round within salted parts of each group. Both are exact.
+    the same effect from a first pass within salted parts of each group. Both are exact.
     """
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALT_BUCKETS)))

@@ -72,7 +72,7 @@ EVERYTHING = Selection()
 
 
 def with_unicode_classes(pattern: str) -> str:
-    r"""The pattern with ``\w``, ``\b`` and the like covering all alphabets; in Java they cover only ASCII by default."""
+    r"""The pattern with ``\w``, ``\b`` and the like covering all alphabets; by default they cover only ASCII."""
     return f"(?U){pattern}"
 
 

@@ -11,9 +11,9 @@ from postlens.operators.analysis import analyze
 from postlens.operators.normalize import normalize
 from postlens.operators.partitioning import gather_brands
 from postlens.sources.exports import DropFolder
-from postlens.sources.folders import new_work_folder, require_apart
+from postlens.sources.folders import require_apart
 from postlens.sources.store import replace_brands
-from postlens.sources.tables import store_table
+from postlens.sources.tables import work_table
 from postlens.sources.wordlists import WordLists
 
 
@@ -36,7 +36,7 @@ class Preprocessor:
         posts, lists = normalize(records, self.date_formats), self.lists
         if self.load_analyser:
             lemmas = lemma_dictionary(posts, lists, self.load_analyser, known=lists.lemmas)
-            lists = replace(lists, lemmas=store_table(lemmas, new_work_folder(posts.sparkSession, "lemmas")))
+            lists = replace(lists, lemmas=work_table(lemmas, "lemmas"))
         parses = parse_posts(posts, self.load_parser, lists.language) if self.load_parser else None
         return analyze(posts, lists, parses)
 

@@ -13,6 +13,7 @@ from postlens.operators.history import stack
 from postlens.operators.selection import EVERYTHING, Selection
 from postlens.sources.folders import checkpoint
 from postlens.sources.store import read_posts
+from postlens.sources.tables import store_table
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class Report:
     def save(self, folder: str) -> None:
         """Store each table under its name, replacing an earlier report."""
         for name, table in self.tables().items():
-            table.write.mode("overwrite").parquet(f"{folder}/{name}")
+            store_table(table, f"{folder}/{name}")
 
 
 def run_report(spark: SparkSession, scored: str, selection: Selection = EVERYTHING) -> Report:

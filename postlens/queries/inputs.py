@@ -18,7 +18,13 @@ from postlens.sources.wordlists import WordLists
 
 ANALYSIS_COLUMNS = ("processed_text", "tags_str", "topics_str")
 LABEL_COLUMNS = ("sentiment", "sentiment_confidence")
-STANDARD_TOPICS = ("TOPIC_CHATBOT", "TOPIC_PERSONALIZATION", "TOPIC_PRICING", "TOPIC_SUGGESTIONS", "TOPIC_DELIVERY_TIME")
+STANDARD_TOPICS = (
+    "TOPIC_CHATBOT",
+    "TOPIC_PERSONALIZATION",
+    "TOPIC_PRICING",
+    "TOPIC_SUGGESTIONS",
+    "TOPIC_DELIVERY_TIME",
+)
 
 
 def raw_posts(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postlens.functions.sentiment import NEGATIVE, is_labelled
 from postlens.learning import graphs, sentiment, topics
 from postlens.learning.clusters import Clusters
+from postlens.learning.keywords import suggest_keywords
 from postlens.learning.sentiment import BayesClassifier
 from postlens.learning.themes import Themes
 from postlens.queries.inputs import history, human_labels, prepared_posts
@@ -41,7 +42,7 @@ def train_topic_classifier(spark: SparkSession, tables: str) -> DataFrame:
 
 def suggest_topic_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """Twenty candidates for each topic's keyword list."""
-    return topics.suggest_keywords(history(spark, tables), read_table(spark, tables, "topic_keywords"))
+    return suggest_keywords(history(spark, tables), read_table(spark, tables, "topic_keywords"))
 
 
 def discover_themes(spark: SparkSession, tables: str) -> DataFrame:

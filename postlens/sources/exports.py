@@ -19,7 +19,7 @@ from postlens.operators.items import with_record_id
 from postlens.session import batched_listing
 from postlens.sources import folders
 from postlens.sources.csv_records import records_of_lines, records_of_texts, split_cells
-from postlens.sources.tables import collect_settings
+from postlens.sources.tables import collect_settings, store_table
 
 REQUIRED_COLUMNS = ("date", "title", "post_text")
 
@@ -124,7 +124,7 @@ class Exports:
 
     def quarantine(self, location: str) -> None:
         """Store the rejects, replacing those of an earlier run."""
-        self.rejects().hint("rebalance").write.mode("overwrite").parquet(location)
+        store_table(self.rejects().hint("rebalance"), location)
 
 
 def _cell(name: Column) -> Column:
@@ -187,8 +187,9 @@ class DropFolder:
             raise FileNotFoundError(f"The drop folder {self.location} does not exist")
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        reader = reader.format("binaryFile").options(recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
         with batched_listing(self.spark):
-            return reader.load(self.location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
+            return reader.schema(_FILE_SCHEMA).load(self.location)
 
     def _with_small_content(self, files: DataFrame) -> DataFrame:
         # The source checks a filter on the length before it opens a file, so a large one is never loaded whole.

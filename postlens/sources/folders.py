@@ -74,6 +74,19 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
             raise ValueError(f"The output {output} overlaps the input {location}")
 
 
+def require_replaceable(spark: SparkSession, output: str) -> None:
+    """Refuse to replace a file, or a folder that holds something other than a table: the path is probably mistyped."""
+    file_system, path = _resolve(spark, output)
+    if not file_system.exists(path):
+        return
+    visible, of_table = (
+        len(file_system.globStatus(_resolve(spark, f"{escape_glob(output)}/{names}")[1]) or ())
+        for names in ("[^._]*", "{part-,brand=}*")
+    )
+    if visible > of_table or file_system.isFile(path):
+        raise ValueError(f"{output} holds something other than a stored table and will not be replaced")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -51,7 +51,9 @@ TOPIC_KEYWORDS = {
         "цена стоимость скидка дорого дешево акция ценообразование прайс прейскурант рассчет дороговато дешман "
         "выгодно переплата кэшбэк"
     ),
-    "TOPIC_SUGGESTIONS": "совет предложение рекомендовать автоподстановка suggest саджест поиск подсказка автозаполнение",
+    "TOPIC_SUGGESTIONS": (
+        "совет предложение рекомендовать автоподстановка suggest саджест поиск подсказка автозаполнение"
+    ),
     "TOPIC_DELIVERY_TIME": "доставка курьер ждать долго быстро срок опоздание ожидание задержка промедление привезли",
 }
 

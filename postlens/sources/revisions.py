@@ -40,7 +40,8 @@ class KeyedTable:
         if revision not in (newest, newest + 1):
             raise ValueError(f"Revision {revision} does not follow revision {newest} of {self.location}")
         if revision > 0 and revision % _SNAPSHOT_INTERVAL == 0:
-            changes = self._latest(stack(self._stored_rows(revision - 1), changes.withColumn("revision", F.lit(revision))))
+            numbered = changes.withColumn("revision", F.lit(revision))
+            changes = self._latest(stack(self._stored_rows(revision - 1), numbered))
         changes.write.mode("overwrite").parquet(self._folder(revision))
         folders.touch(self.spark, f"{self._folder(revision)}/{_MARKER}")
 

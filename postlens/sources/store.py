@@ -12,12 +12,14 @@ from postlens.functions.files import PREPARED_NAMING, FileNaming, base_name, sca
 from postlens.functions.text import or_empty
 from postlens.operators.items import with_record_id
 from postlens.session import batched_listing
+from postlens.sources.folders import require_replaceable
 
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def replace_table(posts: DataFrame, location: str) -> DataFrame:
     """Make the posts the whole content of a table, and return the stored table."""
+    require_replaceable(posts.sparkSession, location)
     _write(posts, location, ["brand"], "static")
     return read_posts(posts.sparkSession, location, posts.schema)
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.sources.folders import new_work_folder, require_replaceable
+
 # Tables of a fixed shape. Tables of posts are read with the columns they have, as extra ones pass through the jobs.
 SCHEMAS = {
     "lexicon": "kind string, term string",
@@ -35,10 +37,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def store_table(rows: DataFrame, location: str) -> DataFrame:
     """Make the rows the whole content of an unpartitioned table, and return the stored table."""
+    require_replaceable(rows.sparkSession, location)
     rows.write.mode("overwrite").parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def work_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store an intermediate result that posts will be joined with, in the shared folder.
+
+    Spark can only guess the size of a derived table, and would shuffle all posts before learning that it is small. A
+    stored table has a true size, so it is broadcast if that is under the threshold and joined by shuffle if not.
+    """
+    return store_table(rows, new_work_folder(rows.sparkSession, purpose))
+
+
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     """All the rows if there are at most ``limit``, else None."""
     fetched = rows.coalesce(1).take(limit + 1)

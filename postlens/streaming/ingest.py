@@ -30,9 +30,13 @@ def watch_exports(
             exports.quarantine(f"{quarantine_of(output)}/batch_id={batch_id}")
             append_batch(preprocessor.apply(gather_brands(exports.posts())), output, batch_id)
 
-    return run.start(drop.watch(max_files_per_batch), store_batch)
+    return run.start(drop.watch(max_files_per_batch), output, store_batch)
 
 
 def score_arrivals(raw_posts: DataFrame, output: str, enrichment: Enrichment, run: StreamRun) -> StreamingQuery:
     """Analyse and score a stream of loaded posts, appending each exactly once to a scored table."""
-    return run.start(raw_posts, lambda batch, batch_id: append_batch(enrichment.apply(batch), output, batch_id))
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        append_batch(enrichment.apply(batch), output, batch_id)
+
+    return run.start(raw_posts, output, store_batch)

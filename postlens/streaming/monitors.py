@@ -39,7 +39,7 @@ class Monitor:
         table = KeyedTable(posts.sparkSession, output, self.keys)
         if self.each_post_once:
             posts = posts.dropDuplicates(["post_id"])
-        return run.start(self.aggregate(posts), table.upsert, "update", large_state=self.each_post_once)
+        return run.start(self.aggregate(posts), output, table.upsert, "update", large_state=self.each_post_once)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The figures as of the last finished batch."""

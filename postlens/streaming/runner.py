@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from postlens.session import temporary_settings
+from postlens.sources.folders import exists
 
 # State on the executors' disks rather than their heaps, of which each batch uploads only the changes.
 _LARGE_STATE_SETTINGS = {
@@ -33,12 +34,15 @@ class StreamRun:
     def start(
         self,
         stream: DataFrame,
+        output: str,
         store_batch: Callable[[DataFrame, int], None],
         output_mode: str = "append",
         large_state: bool = False,
     ) -> StreamingQuery:
-        """Pass each batch and its number to ``store_batch``, which may get the last batch again after a failure."""
+        """Have ``store_batch`` write each numbered batch to ``output``; after a failure it gets the last one again."""
         spark = stream.sparkSession
+        if exists(spark, output) and not exists(spark, f"{self.checkpoint}/offsets"):
+            raise ValueError(f"{output} was not written from the checkpoint {self.checkpoint}, so batches would clash")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(**trigger)
         settings = dict(_LARGE_STATE_SETTINGS) if large_state else {}

@@ -143,7 +143,8 @@ def test_a_tree_replaces_word_order_even_if_it_is_empty(spark, lists):
 
 def test_stale_heads_mark_nothing(spark):
     trees = [[3, 0, 3, 3], [0], [1, 1, None], [-1, 0, 4, 0]]
+    parses = table(spark, SCHEMAS["post_parses"], enumerate(trees))
 
-    marked = negated_by_parse(texts(spark, *["не # ни видел"] * 4), table(spark, SCHEMAS["post_parses"], enumerate(trees)))
+    marked = negated_by_parse(texts(spark, *["не # ни видел"] * 4), parses)
 
     assert rows(marked) == [(0, 3, "видел", 2), (1, 0, "не", 1)]

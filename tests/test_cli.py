@@ -20,13 +20,14 @@ def run(spark, monkeypatch, capsys):
 
 
 def test_the_three_jobs_one_after_the_other(spark, run, tmp_path, settings_folder):
-    drop = write_files(tmp_path / "drop", {"shop_a.csv": "date,title,post_text\n2024/01/05,Ужас,с курьером\n,супер,\nbad\n"})
+    export = "date,title,post_text\n2024/01/05,Ужас,с курьером\n,супер,\nbad\n"
+    drop, naming = write_files(tmp_path / "drop", {"shop_a.csv": export}), "--file-prefix=shop_"
     prepared, scored, report = tmp_path / "prepared", tmp_path / "scored", tmp_path / "report"
 
-    checked = run("validate", drop, tmp_path / "quarantine", "--file-prefix", "shop_")
-    first = run("preprocess", drop, prepared, "--file-prefix", "shop_", "--analyser", "endings", "--date-formats", "y/M/d")
+    checked = run("validate", drop, tmp_path / "quarantine", naming)
+    first = run("preprocess", drop, prepared, naming, "--analyser", "endings", "--date-formats", "y/M/d")
     second = run("score", prepared, scored, "--weights", f"{settings_folder}/token_weights.parquet")
-    run("report", scored, "--topics", "topic_delivery_time", "--from", "2024-01-01", "--to", "2024-02-01", "--output", report)
+    run("report", scored, "--topics=topic_delivery_time", "--from=2024-01-01", "--to=2024-02-01", "--output", report)
 
     assert "shop_a.csv" in checked and "2 posts" in first and "1 rejected" in first and "2 posts" in second
     assert rows(spark.read.parquet(str(report / "sentiment_counts"))) == [("negative", 1)]
@@ -35,10 +36,10 @@ def test_the_three_jobs_one_after_the_other(spark, run, tmp_path, settings_folde
 def test_loaded_posts_are_enriched_and_merged(spark, run, tmp_path, settings_folder):
     raw = str(tmp_path / "raw")
     raw_posts(spark, {"story_id": 1}, {"story_id": 1}).write.parquet(raw)
-    options = ["--word-lists", settings_folder]
+    word_lists, weights = f"--word-lists={settings_folder}", f"--weights={settings_folder}/token_weights.parquet"
 
-    assert "2 posts" in run("enrich", raw, tmp_path / "scored", *options, "--weights", f"{settings_folder}/token_weights.parquet")
-    assert "1 posts" in run("merge", raw, tmp_path / "stories", *options)
+    assert "2 posts" in run("enrich", raw, tmp_path / "scored", word_lists, weights)
+    assert "1 posts" in run("merge", raw, tmp_path / "stories", word_lists)
 
 
 def test_a_query_is_shown(run, small_tables):

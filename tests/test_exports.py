@@ -80,8 +80,8 @@ def test_the_quarantine_says_what_is_wrong_with_what(spark, tmp_path):
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(records=st.lists(st.tuples(CELLS, CELLS, CELLS), min_size=20, max_size=40))
 def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
-    dialects = [{"quoting": q, "lineterminator": end} for q in (csv.QUOTE_ALL, csv.QUOTE_NOTNULL) for end in ("\n", "\r\n")]
-    files = [(f"site_posts_{n}.csv", as_csv(records, **dialect)) for n, dialect in enumerate([{}, *dialects[:2]])]
+    dialects = [{}, {"quoting": csv.QUOTE_ALL}, {"quoting": csv.QUOTE_ALL, "lineterminator": "\n"}]
+    files = [(f"site_posts_{n}.csv", as_csv(records, **dialect)) for n, dialect in enumerate(dialects)]
 
     posts = Exports.of_texts(table(spark, "file_path string, content string", files)).posts()
 
@@ -109,7 +109,8 @@ def test_a_cell_of_a_million_quotes_and_lines(spark):
 
 def test_broken_quoting_and_encoding_stay_within_their_file(spark, tmp_path):
     header = "date,title,post_text\n"
-    write_files(tmp_path, {"site_posts_a.csv": f'{header}d,5" disk,b\nd,"open\n', "site_posts_b.csv": f"x,x,{header}1,2,d,t,b"})
+    write_files(tmp_path, {"site_posts_a.csv": f'{header}d,5" disk,b\nd,"open\n'})
+    write_files(tmp_path, {"site_posts_b.csv": f"x,x,{header}1,2,d,t,b"})
     (tmp_path / "site_posts_c.csv").write_bytes(header.encode() + b"d,\xff,b\n")
 
     assert rows(DropFolder(spark, str(tmp_path)).read().posts(), "brand", "title") == [

@@ -78,7 +78,8 @@ def test_terms_and_their_neighbours(spark):
     values = [None, "", "a", " a  b a\tc "]
 
     assert evaluate(spark, split_terms, values) == [[], [], ["a"], ["a", "b", "a\tc"]]
-    assert evaluate(spark, lambda text: neighbour_pairs(split_terms(text)), values)[2:] == [[], [("a", "b"), ("b", "a\tc")]]
+    pairs = evaluate(spark, lambda text: neighbour_pairs(split_terms(text)), values)
+    assert pairs == [[], [], [], [("a", "b"), ("b", "a\tc")]]
 
 
 def test_fractions_are_ordered_exactly_where_doubles_tie(spark):

@@ -35,7 +35,11 @@ def test_a_timeline_that_spans_many_segments_loses_no_shift(spark):
     chance = random.Random(0)
     moods = chance.choices(["positive", "neutral", "negative"], k=400)
     bot = [{"post_id": n, "author_id": 7, "date": at("2024-01-01"), "sentiment": mood} for n, mood in enumerate(moods)]
-    others = [{"post_id": 900, "author_id": 8, "date": at("2024-01-01")}, {"post_id": 901, "author_id": 7}, {"post_id": 902}]
+    others = [
+        {"post_id": 900, "author_id": 8, "date": at("2024-01-01")},
+        {"post_id": 901, "author_id": 7},
+        {"post_id": 902, "date": at("2024-01-01")},
+    ]
     posts = chance.sample([*bot, *bot[:50], *others], k=453)
 
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -46,8 +50,9 @@ def test_a_timeline_that_spans_many_segments_loses_no_shift(spark):
 
 def test_previous_share_tells_a_quiet_brand_from_a_quiet_week(spark):
     days = [("a", "2024-01-01"), ("a", "2024-01-08"), ("b", "2024-01-14"), ("b", "2024-01-22")]
+    posts = scored_posts(spark, *({"brand": brand, "date": at(day)} for brand, day in days), {})
 
-    shares = timeline.share_of_voice(scored_posts(spark, *({"brand": brand, "date": at(day)} for brand, day in days), {}))
+    shares = timeline.share_of_voice(posts)
 
     assert [row[1:] for row in shares.orderBy("week", "brand").collect()] == [
         ("a", 1, 1.0, None),
@@ -64,7 +69,9 @@ def test_a_spike_must_exceed_the_bar_not_just_reach_it(spark):
     earlier = [*complaints("at", "2024-01-01", 21), *complaints("over", "2024-01-01", 20)]
     posts = scored_posts(spark, *earlier, *complaints("at", "2024-01-29", 3), *complaints("over", "2024-01-29", 3))
 
-    assert rows(timeline.negative_spikes(posts).where("negative = 3")) == [("over", dt.date(2024, 1, 29), 3, 20 / 28, None)]
+    spikes = timeline.negative_spikes(posts).where("negative = 3")
+
+    assert rows(spikes) == [("over", dt.date(2024, 1, 29), 3, 20 / 28, None)]
 
 
 def test_co_mentions_ignore_repeats_and_copies(spark):
@@ -86,7 +93,9 @@ def test_context_reaches_five_tokens_and_sees_the_negator_beyond(spark, lists):
 
 
 def test_missed_mentions_in_latin_two_words_and_inflected(spark, lists):
-    posts = texts(spark, "OZON на озоне", "озон", "xозон", "Яндекс.Маркет", "маркет яндекс и маркет", "www.ozon.example")
+    posts = texts(
+        spark, "OZON на озоне", "озон", "xозон", "Яндекс.Маркет", "маркет яндекс и маркет", "www.ozon.example"
+    )
 
     missed = curation.missed_mentions(posts, lists).where("canonical IN ('OZON', 'Yandex Market', 'DNS')")
 

@@ -16,7 +16,7 @@ from tests.support import at, data_files, raw_posts, rows, write_files
 
 EXPORTS = {
     "site_posts_042.csv": "date,title,post_text,likes\n2024-03-01T01:30:00+03:00,Кааайф,,7\nbroken\n",
-    "site_posts_a b.csv": "title,post_text,date,source\nУжас,курьер опоздал,junk,forum\nУжас,курьер опоздал,junk,forum\n",
+    "site_posts_a b.csv": "title,post_text,date,source\n" + "Ужас,курьер опоздал,junk,forum\n" * 2,
     "site_posts_refused.csv": "date,title\n1,2\n",
 }
 
@@ -32,11 +32,12 @@ def test_preprocessing_replaces_only_the_brands_it_reads(spark, tmp_path, drop,
     assert rows(first.where("brand = '042'"), "date", "tags", "topics", "extra_columns") == [
         (at("2024-02-29 22:30"), ["TAG_ELONGATED", "TAG_SLANG_POS"], [], {"likes": "7"})
     ]
-    assert set(rows(spark.read.parquet(quarantine_of(str(output))), "reason")) == {("missing_columns",), ("wrong_cell_count",)}
+    rejects = spark.read.parquet(quarantine_of(str(output)))
+    assert set(rows(rejects, "reason")) == {("missing_columns",), ("wrong_cell_count",)}
     untouched = data_files(output / "brand=a b")
 
-    update = DropFolder(spark, write_files(tmp_path / "update", {"site_posts_042.csv": "date,title,post_text\n,цены,\n"}))
-    second = run_preprocess(update, str(output), preprocessor)
+    update = write_files(tmp_path / "update", {"site_posts_042.csv": "date,title,post_text\n,цены,\n"})
+    second = run_preprocess(DropFolder(spark, update), str(output), preprocessor)
 
     assert rows(second, "brand", "processed_text") == [("042", "цена"), *[("a b", "ужас курьер опоздать")] * 2]
     assert untouched and data_files(output / "brand=a b") == untouched

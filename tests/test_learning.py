@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.learning import graphs, sentiment, topics
 from postlens.learning.clusters import Clusters
+from postlens.learning.keywords import suggest_keywords
 from postlens.learning.sentiment import BayesClassifier
 from postlens.learning.themes import Themes
 from postlens.queries import inputs, learning
@@ -45,7 +46,8 @@ def test_the_classifier_beats_the_commonest_label_on_held_out_posts(request, spa
     assert np.allclose(posts.p_neg + posts.p_neu + posts.p_pos, 1)
     assert posts.trained_on.equals(posts.post_id.isin(labels.post_id[~labels.held_out]))
     held_out = posts.merge(labels[labels.held_out])
-    accuracy, baseline = (held_out.label == held_out.sentiment).mean(), held_out.label.value_counts(normalize=True).max()
+    accuracy = (held_out.label == held_out.sentiment).mean()
+    baseline = held_out.label.value_counts(normalize=True).max()
     assert accuracy > baseline + margin
     reported = sentiment.held_out_accuracy(predictions, inputs.human_labels(spark, folder))
     assert_same_rows(reported.collect(), [(len(held_out), float(accuracy), float(baseline))])
@@ -71,7 +73,8 @@ def test_topics_are_recognised_without_their_keywords(spark, large_tables, histo
     assert len(estimates) == len(FLAGS) * (history.date >= "2024-06-01").sum()
     assert estimates.probability.between(0, 1).all()
     known = estimates.dropna()
-    assert np.mean([area_under_curve(topic.probability, topic.flagged > 0) for _, topic in known.groupby("topic")]) > 0.8
+    areas = [area_under_curve(topic.probability, topic.flagged > 0) for _, topic in known.groupby("topic")]
+    assert np.mean(areas) > 0.8
     assert known.probability.mean() == pytest.approx(known.flagged.mean(), abs=0.01)
 
 
@@ -111,7 +114,7 @@ def test_similarity_is_the_correlation_with_the_keywords(spark):
     keywords = table(spark, SCHEMAS["topic_keywords"], [(1, "TOPIC_PRICING", "цена"), (2, "TOPIC_CHATBOT", "бот")])
     posts = posts_of(spark, "цена рубль рубль все NEG_да", "цена рубль все NEG_да", "рубль окно все", "окно бот все")
 
-    suggestions = topics.suggest_keywords(posts, keywords, min_posts=2)
+    suggestions = suggest_keywords(posts, keywords, min_posts=2)
 
     correlation = float(np.corrcoef([1, 1, 0, 0], [1, 1, 1, 0])[0, 1])
     expected = [("рубль", 1, correlation, 3), ("все", 2, 0.0, 4), ("окно", 3, -1.0, 2)]
@@ -159,7 +162,9 @@ def test_clusters_agree_with_a_dense_recomputation(spark, large_tables, history)
 
 
 def test_clusters_of_fewer_kinds_than_asked_for(spark):
-    clusters = Clusters.find(posts_of(spark, *["курьер все курьер"] * 3, *["оплата все"] * 2, "все редкое"), min_posts=2)
+    posts = posts_of(spark, *["курьер все курьер"] * 3, *["оплата все"] * 2, "все редкое")
+
+    clusters = Clusters.find(posts, min_posts=2)
 
     assert rows(clusters.members, "post_id", "distance") == [(post_id, 0.0) for post_id in range(1, 6)]
     assert rows(clusters.leading_terms(), "posts", "term", "weight") == [(2, "оплата", 1.0), (3, "курьер", 1.0)]

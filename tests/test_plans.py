@@ -36,7 +36,9 @@ def test_a_selection_prunes_partitions_and_reaches_the_scan(spark, tmp_path):
 
 
 def test_daily_counts_read_two_columns(spark, small_tables):
-    assert "ReadSchema: struct<date:timestamp_ntz,sentiment:string>" in executed_plan(reports.daily_sentiment(spark, small_tables))
+    plan = executed_plan(reports.daily_sentiment(spark, small_tables))
+
+    assert "ReadSchema: struct<date:timestamp_ntz,sentiment:string>" in plan
 
 
 def test_all_saved_views_share_one_scan_and_no_join(spark, small_tables):

@@ -51,7 +51,12 @@ def test_a_blend_needs_the_model():
 
 
 def test_missing_text_is_neutral_and_only_boost_tags_matter(spark, model):
-    posts = [(1, None, None), (2, "", ["TAG_SARCASM", None]), (3, "кайф", ["TAG_SLANG_POS"]), (4, "NEG_рекомендовать", [])]
+    posts = [
+        (1, None, None),
+        (2, "", ["TAG_SARCASM", None]),
+        (3, "кайф", ["TAG_SLANG_POS"]),
+        (4, "NEG_рекомендовать", []),
+    ]
 
     scored = score(table(spark, PREPARED, posts), model)
 
@@ -81,7 +86,9 @@ def test_a_python_model_agrees_with_the_join_in_any_class_order(spark, settings_
     posts = table(spark, "post_id bigint, body string", enumerate(words))
     load = partial(load_weight_table, f"file:{settings_folder}/token_weights.parquet", order)
 
-    assert_same_rows(rows(classify(posts, BatchedModel(load, order, batch_size), "body")), rows(classify(posts, model, "body")))
+    in_python = classify(posts, BatchedModel(load, order, batch_size), "body")
+
+    assert_same_rows(rows(in_python), rows(classify(posts, model, "body")))
 
 
 def test_a_python_model_never_gets_more_than_a_batch(spark):
@@ -91,7 +98,7 @@ def test_a_python_model_never_gets_more_than_a_batch(spark):
     assert rows(counting.with_logits(posts).groupBy("logit_pos").count()) == [(4.0, 4), (32.0, 96)]
 
 
-@pytest.mark.parametrize("order", [(), ("positive", "negative"), ("positive", "positive", "neutral"), (*LABELS, "mixed")])
+@pytest.mark.parametrize("order", [(), LABELS[:2], ("positive", "positive", "neutral"), (*LABELS, "mixed")])
 def test_a_class_order_must_name_each_label_once(order):
     with pytest.raises(ValueError, match="label_order"):
         BatchedModel(lambda: None, order)

@@ -29,6 +29,16 @@ def test_replacing_a_table_removes_brands_that_are_gone(spark, tmp_path):
     assert rows(replace_table(table(spark, POSTS, [(3, "b")]), str(tmp_path))) == [(3, "b")]
 
 
+def test_something_that_is_not_a_table_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+
+    for location in (tmp_path, notes):
+        with pytest.raises(ValueError, match="will not be replaced"):
+            replace_table(table(spark, POSTS, [(1, "a")]), str(location))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_batch_that_is_written_again_is_not_doubled(spark, tmp_path):
     for batch_id, post in [(0, (1, "a")), (1, (2, "a")), (1, (2, "a"))]:
         append_batch(table(spark, POSTS, [post]), str(tmp_path), batch_id)
@@ -55,7 +65,7 @@ def test_one_file_per_brand_is_read_by_column_name(spark, tmp_path):
 
     posts = read_prepared_posts(spark, str(tmp_path))
 
-    assert rows(posts, "brand", "processed_text", "rating") == [("042", "b", None), ("a+b c", "a", 5), ("a+b c", "a", 5)]
+    assert rows(posts, "brand", "processed_text", "rating") == [("042", "b", None), *[("a+b c", "a", 5)] * 2]
     assert posts.select("post_id").distinct().count() == 3
 
 
@@ -107,6 +117,8 @@ def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
 
 
 def test_a_cluster_works_in_its_shared_folder_or_not_at_all():
-    assert folders.new_work_folder(cluster_session({"spark.checkpoint.dir": "hdfs:/shared/"}), "x").startswith("hdfs:/shared/x-")
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:/shared/"})
+
+    assert folders.new_work_folder(configured, "x").startswith("hdfs:/shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_folder(cluster_session({}))

@@ -19,11 +19,12 @@ from tests.support import SCORED_SCHEMA, at, raw_posts, rows, scored_posts, writ
 def deliver(spark, tmp_path):
     """Gives a monitor one more delivery, runs it from its checkpoint, and returns what readers then see."""
     inbox, output = Inbox(spark, str(tmp_path / "inbox"), SCORED_SCHEMA), str(tmp_path / "output")
+    progress = StreamRun(str(tmp_path / "progress"), state_partitions=2)
 
     def run(monitor: monitors.Monitor, *posts: dict) -> list[tuple]:
         if posts:
             inbox.deliver(scored_posts(spark, *posts).coalesce(1))
-        monitor.start(inbox.watch(), output, StreamRun(str(tmp_path / "progress"), state_partitions=2)).awaitTermination()
+        monitor.start(inbox.watch(), output, progress).awaitTermination()
         return rows(monitor.read(spark, output))
 
     return run
@@ -48,7 +49,10 @@ def test_a_very_late_post_corrects_its_day_even_across_a_failure(deliver, monkey
         patch.setattr(KeyedTable, "upsert", fail_after(KeyedTable.upsert))
         deliver(monitor, complaint(1, "2020-01-01"))
 
-    assert deliver(monitor) == [("acme", dt.date(2020, 1, 1), "negative", 2), ("acme", dt.date(2024, 6, 1), "negative", 1)]
+    assert deliver(monitor) == [
+        ("acme", dt.date(2020, 1, 1), "negative", 2),
+        ("acme", dt.date(2024, 6, 1), "negative", 1),
+    ]
 
 
 def test_a_redelivered_post_counts_once_and_the_session_keeps_its_settings(spark, deliver):
@@ -86,7 +90,8 @@ def test_a_late_complaint_unites_two_bursts(deliver):
 def test_a_post_is_in_four_windows_per_topic(deliver):
     windows = deliver(monitors.topic_windows(), complaint(1, "2024-01-02 00:00", topic_chatbot=None))
 
-    assert sorted(windows) == [(at("2024-01-01 06:00") + dt.timedelta(hours=6 * n), "TOPIC_PRICING", 1, 1) for n in range(4)]
+    starts = [at("2024-01-01 06:00") + dt.timedelta(hours=hours) for hours in (0, 6, 12, 18)]
+    assert sorted(windows) == [(start, "TOPIC_PRICING", 1, 1) for start in starts]
 
 
 def test_each_export_is_preprocessed_once(spark, tmp_path, preprocessor):
@@ -112,8 +117,9 @@ def test_a_batch_that_fails_after_its_write_is_stored_once(spark, tmp_path, enri
     inbox, output = Inbox(spark, str(tmp_path / "inbox"), ingest.RAW_POST_SCHEMA), str(tmp_path / "output")
     inbox.deliver(raw_posts(spark, {"title": "супер"}, {"date": None}))
 
-    def catch_up() -> None:
-        ingest.score_arrivals(inbox.watch(), output, enrichment, StreamRun(str(tmp_path / "progress"))).awaitTermination()
+    def catch_up(checkpoint: str = "progress") -> None:
+        run = StreamRun(str(tmp_path / checkpoint))
+        ingest.score_arrivals(inbox.watch(), output, enrichment, run).awaitTermination()
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(ingest, "append_batch", fail_after(ingest.append_batch))
@@ -121,3 +127,5 @@ def test_a_batch_that_fails_after_its_write_is_stored_once(spark, tmp_path, enri
     catch_up()
 
     assert rows(read_posts(spark, output), "post_id", "sentiment") == [(1, "positive"), (2, "neutral")]
+    with pytest.raises(ValueError, match="would clash"):
+        catch_up("another checkpoint")
