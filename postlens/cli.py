@@ -2,8 +2,9 @@
 
 import argparse
 import datetime as dt
+import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.files import EXPORT_NAMING, FileNaming
 from postlens.functions.sentiment import DEFAULT_BLEND, LABELS, Blend
-from postlens.learning.sentiment import BayesClassifier
+from postlens.learning.sentiment import BayesClassifier, held_out_accuracy
 from postlens.models import morphology, syntax
 from postlens.models.linear import LinearModel
 from postlens.models.transformer import onnx_transformer, torch_transformer
@@ -28,22 +29,34 @@ from postlens.session import batched_listing, build_session
 from postlens.sources.exports import DropFolder, ExportFormat
 from postlens.sources.folders import qualified, require_apart
 from postlens.sources.retail_lists import retail_word_lists
+from postlens.sources.store import read_posts, read_prepared_posts
 from postlens.sources.tables import require_unique, store_table
 from postlens.sources.wordlists import WordLists
+from postlens.streaming import monitors
 from postlens.streaming.ingest import watch_exports
-from postlens.streaming.runner import StreamRun
+from postlens.streaming.runner import Inbox, StreamRun
 
 Arguments = argparse.Namespace
+Parser = argparse.ArgumentParser
 
 _ANALYSERS = {"pymorphy": morphology.load_pymorphy, "endings": morphology.load_ending_rules}
+_MONITORS = {
+    "daily_sentiment": monitors.daily_sentiment,
+    "brand_kpis": monitors.brand_kpis,
+    "topic_windows": monitors.topic_windows,
+    "negative_alerts": monitors.negative_alerts,
+    "complaint_bursts": monitors.complaint_bursts,
+}
 _SHOWN_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="postlens: %(message)s")
+    logging.getLogger("postlens").setLevel(logging.INFO)
     try:
-        args.command(build_session(), args)
+        args.command(build_session(dict(args.setting)), args)
     except (FileNotFoundError, ValueError) as error:
         print(f"postlens: {error}", file=sys.stderr)
         return 1
@@ -115,6 +128,23 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
         watch_exports(drop, args.preprocessed, _preprocessor(spark, args), run).awaitTermination()
 
 
+def _monitor(spark: SparkSession, args: Arguments) -> None:
+    """Keep live figures over the scored posts that arrive in a folder as Parquet files."""
+    monitor = _MONITORS[args.name]()
+    feed = Inbox(spark, args.inbox, read_posts(spark, args.inbox).schema).watch()
+    monitor.start(feed, args.figures, StreamRun(args.checkpoint, args.interval)).awaitTermination()
+    _deliver(monitor.read(spark, args.figures), None)
+
+
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Train a classifier on people's judgements, save it for scoring, and show its held-out accuracy."""
+    require_apart(spark, args.classifier, args.preprocessed, args.labels)
+    posts, labels = read_prepared_posts(spark, args.preprocessed), spark.read.parquet(args.labels)
+    BayesClassifier.train(posts, labels).save(args.classifier)
+    held_out = posts.join(labels.where("held_out"), "post_id", "left_semi")
+    _deliver(held_out_accuracy(BayesClassifier.load(spark, args.classifier).predict(held_out), labels), None)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of tables."""
     _deliver(CATALOG[args.name](spark, args.tables), args.output)
@@ -173,13 +203,16 @@ def _deliver_report(report: Report, output: str | None) -> None:
         _deliver(table, None)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="postlens", description="Brand, topic and sentiment analytics over posts.")
+def _parser() -> Parser:
+    parser = Parser(prog="postlens", description="Brand, topic and sentiment analytics over posts.")
+    parser.add_argument("--setting", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Spark")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable, locations: str, *option_groups: Callable) -> argparse.ArgumentParser:
+    def add(command: Callable, locations: str, *option_groups: Callable, names: Collection[str] = ()) -> Parser:
         options = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
+        if names:
+            options.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
         for location in locations.split():
             options.add_argument(location, metavar=location.upper())
         for add_group in option_groups:
@@ -195,23 +228,26 @@ def _parser() -> argparse.ArgumentParser:
     enrich = add(_enrich, "raw_posts scored", _text_options, _model_options)
     enrich.add_argument("--steps", type=int, help="store brands in this many groups, and resume a stopped run")
     add(_merge, "raw_posts stories", _text_options)
-    watch = add(_watch, "drop preprocessed checkpoint", _drop_options, _text_options)
-    watch.add_argument("--interval", help='keep running and look this often, such as "1 minute"')
-    query = add(_query, "", _output_options)
-    query.add_argument("name", choices=CATALOG, metavar="NAME", help=", ".join(CATALOG))
-    query.add_argument("tables", metavar="TABLES")
+    add(_watch, "drop preprocessed checkpoint", _drop_options, _text_options, _stream_options)
+    add(_monitor, "inbox figures checkpoint", _stream_options, names=_MONITORS)
+    add(_train, "preprocessed labels classifier")
+    add(_query, "tables", _output_options, names=CATALOG)
     return parser
 
 
-def _drop_options(parser: argparse.ArgumentParser) -> None:
+def _drop_options(parser: Parser) -> None:
     parser.add_argument("--file-prefix", default=EXPORT_NAMING.prefix, help="what precedes the brand in a file's name")
 
 
-def _output_options(parser: argparse.ArgumentParser) -> None:
+def _output_options(parser: Parser) -> None:
     parser.add_argument("--output", help=f"store the whole result here instead of showing {_SHOWN_ROWS} rows")
 
 
-def _text_options(parser: argparse.ArgumentParser) -> None:
+def _stream_options(parser: Parser) -> None:
+    parser.add_argument("--interval", help='keep running and look this often, such as "1 minute"')
+
+
+def _text_options(parser: Parser) -> None:
     group = parser.add_argument_group("text analysis")
     group.add_argument("--word-lists", metavar="FOLDER", help="the four word-list tables; default: built-in lists")
     group.add_argument("--analyser", choices=_ANALYSERS, help="lemmatise the words that the dictionary lacks")
@@ -219,7 +255,7 @@ def _text_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--date-formats", nargs="+", default=(), metavar="PATTERN", help="more Spark datetime patterns")
 
 
-def _model_options(parser: argparse.ArgumentParser) -> None:
+def _model_options(parser: Parser) -> None:
     group = parser.add_argument_group("sentiment model")
     kinds = group.add_mutually_exclusive_group(required=True)
     kinds.add_argument("--weights", metavar="TABLE", help="a linear model's table of term weights")
@@ -231,7 +267,7 @@ def _model_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--boost-weight", type=float, default=DEFAULT_BLEND.boost_weight, help="0 ignores the tags")
 
 
-def _selection_options(parser: argparse.ArgumentParser) -> None:
+def _selection_options(parser: Parser) -> None:
     group = parser.add_argument_group("selection")
     group.add_argument("--sentiments", nargs="*", choices=LABELS)
     group.add_argument("--sources", nargs="*", metavar="SOURCE")

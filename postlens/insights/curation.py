@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.numbers import or_zero
-from postlens.functions.text import HASH_SIGN, tokenize
+from postlens.functions.text import HASH_SIGN, clean_text, split_tokens, tokenize
 from postlens.operators.history import stack
 from postlens.operators.items import count_items, explode_items
 from postlens.operators.partitioning import partition_by_post
 from postlens.operators.tokens import annotate, plain_and_negated, screen_tokens, token_table, with_lemma
+from postlens.sources.tables import work_table
 from postlens.sources.wordlists import TERM_KINDS, WordLists
 
 ALIAS_LIST = "brand_alias"
@@ -64,12 +65,27 @@ def missed_mentions(posts: DataFrame, lists: WordLists) -> DataFrame:
 
     The looser search also reads Latin letters, follows an alias across several words and accepts inflected forms.
     """
-    tagged = token_table(posts, lists.language).join(lists.brand_aliases, F.col("word") == F.col("alias"))
-    evidence = stack(
-        tagged.selectExpr("post_id", "canonical", "true AS tagged", "false AS found"),
-        _loose_mentions(posts, lists).selectExpr("post_id", "canonical", "false AS tagged", "true AS found"),
+    with_latin = replace(lists.language, letters=f"a-z{lists.language.letters}")
+    cleaned = clean_text(F.col("combined_text"))
+    # Both ways of splitting a post go into one list, so that the text is read and cleaned once.
+    split_twice = posts.select(
+        "post_id",
+        split_tokens(cleaned, lists.language).alias("tokens"),
+        F.array_remove(split_tokens(cleaned, with_latin), HASH_SIGN).alias("loose_words"),
+    )
+    words = explode_items(split_twice, F.concat("tokens", "loose_words"), "word").select(
+        "post_id", "pos", "word", (F.col("pos") >= F.size("tokens")).alias("loose")
+    )
+    # Each matching word votes for the position at which its alias would have to start.
+    mentions = (
+        words.join(work_table(_alias_spellings(lists), "alias-spellings"), ["word", "loose"])
+        .groupBy("post_id", "canonical", "alias", "loose", "pieces", F.col("pos") - F.col("piece_no"))
+        .count()
+        .where(F.col("count") == F.col("pieces"))
+    )
+    per_post = mentions.groupBy("post_id", "canonical").agg(
+        F.bool_or(~F.col("loose")).alias("tagged"), F.bool_or("loose").alias("found")
     )
-    per_post = evidence.groupBy("post_id", "canonical").agg(*(F.bool_or(way).alias(way) for way in ("tagged", "found")))
     return (
         stack(per_post, lists.brand_aliases.select("canonical"))
         .groupBy("canonical")
@@ -81,23 +97,14 @@ def missed_mentions(posts: DataFrame, lists: WordLists) -> DataFrame:
     )
 
 
-def _loose_mentions(posts: DataFrame, lists: WordLists) -> DataFrame:
-    with_latin = replace(lists.language, letters=f"a-z{lists.language.letters}")
-    words = explode_items(posts, F.array_remove(tokenize(F.col("combined_text"), with_latin), HASH_SIGN), "form")
-    form, lemma = F.col("form"), F.col("lemma")
-    spellings = with_lemma(words.select("post_id", "pos", "form"), lists.lemmas).withColumn(
-        "piece", F.explode(F.when(lemma == form, F.array(form)).otherwise(F.array(form, lemma)))
-    )
-    pieces = explode_items(lists.brand_aliases, F.array_remove(F.split("alias", " "), ""), "piece").select(
-        "alias", "canonical", "piece", F.col("pos").alias("piece_no"), F.size("items").alias("pieces")
-    )
-    # Each matching word votes for the position at which its alias would have to start.
-    return (
-        spellings.join(pieces, "piece")
-        .groupBy("post_id", "alias", "canonical", "pieces", F.col("pos") - F.col("piece_no"))
-        .count()
-        .where(F.col("count") == F.col("pieces"))
+def _alias_spellings(lists: WordLists) -> DataFrame:
+    """Each ``word`` that stands for one of the ``pieces`` of an alias, in the ``loose`` search or the exact one."""
+    whole = lists.brand_aliases.selectExpr("*", "alias AS word", "0 AS piece_no", "1 AS pieces", "false AS loose")
+    as_written = explode_items(lists.brand_aliases, F.array_remove(F.split("alias", " "), ""), "word").selectExpr(
+        "alias", "canonical", "word", "pos AS piece_no", "size(items) AS pieces", "true AS loose"
     )
+    inflected = as_written.withColumnRenamed("word", "lemma").join(lists.lemmas.where("word != lemma"), "lemma")
+    return stack(whole, as_written, inflected.drop("lemma"))
 
 
 def alias_candidates(posts: DataFrame, lists: WordLists, min_length: int = 5) -> DataFrame:

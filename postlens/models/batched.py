@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from postlens.functions.sentiment import LABELS, LABEL_OF_SUFFIX
 from postlens.functions.text import or_empty
 from postlens.models.linear import DEFAULT_BIAS, MODEL_INPUT_LIMIT
-from postlens.sources.archive import open_file_system
+from postlens.sources.folders import open_file_system
 
 Predictor = Callable[[list[str]], np.ndarray]
 

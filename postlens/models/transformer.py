@@ -10,7 +10,7 @@ import numpy as np
 from pyspark import TaskContext
 
 from postlens.models.batched import BatchedModel, Predictor
-from postlens.sources.archive import open_file_system
+from postlens.sources.folders import open_file_system
 
 # The longest input, in model tokens, that BERT-sized encoders have positions for.
 MAX_MODEL_TOKENS = 512

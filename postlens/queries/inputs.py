@@ -1,4 +1,6 @@
-"""The inputs that the queries share, read from a folder of tables."""
+"""What the queries share: their inputs, read from a folder of tables, and a place for their outputs."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,8 @@ from postlens.sources.store import read_prepared_posts
 from postlens.sources.tables import read_table, table_path
 from postlens.sources.wordlists import WordLists
 
+_log = logging.getLogger(__name__)
+
 ANALYSIS_COLUMNS = ("processed_text", "tags_str", "topics_str")
 LABEL_COLUMNS = ("sentiment", "sentiment_confidence")
 STANDARD_TOPICS = (
@@ -78,6 +82,13 @@ def with_standard_flags(posts: DataFrame) -> DataFrame:
     return posts.drop(*topic_columns(posts).values()).withColumns(topic_flags(posts["topics"], STANDARD_TOPICS))
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new location in the shared folder for something that a query stores. It is logged, so it can be found."""
+    folder = new_work_folder(spark, purpose)
+    _log.info("Storing %s at %s", purpose, folder)
+    return folder
+
+
 def restored_drop_folder(spark: SparkSession, tables: str) -> DropFolder:
     """A new drop folder that holds all archived export files."""
     folder = new_work_folder(spark, "drop")

@@ -19,9 +19,8 @@ from postlens.plans.score import combine_tables, run_score
 from postlens.plans.stories import merge_scrape, monthly_scrapes, story_table
 from postlens.plans.workflow import run_workflow
 from postlens.queries import inputs
-from postlens.queries.inputs import ANALYSIS_COLUMNS, LABEL_COLUMNS
+from postlens.queries.inputs import ANALYSIS_COLUMNS, LABEL_COLUMNS, output_folder
 from postlens.sources.exports import Exports
-from postlens.sources.folders import new_work_folder
 from postlens.sources.tables import read_table, table_path
 
 PRICES_AND_DELIVERY_IN_SPRING = Selection(
@@ -38,7 +37,7 @@ def read_csv_exports(spark: SparkSession, tables: str) -> DataFrame:
 def validate_csv_exports(spark: SparkSession, tables: str) -> DataFrame:
     """The status and record counts of every dropped file. What cannot be read is put in a quarantine."""
     exports = Exports.of_texts(spread(read_table(spark, tables, "export_files"), "file_path"))
-    exports.quarantine(new_work_folder(spark, "quarantine"))
+    exports.quarantine(output_folder(spark, "quarantine"))
     return exports.file_report()
 
 
@@ -55,7 +54,7 @@ def scrape_health(spark: SparkSession, tables: str) -> DataFrame:
 def preprocess_exports(spark: SparkSession, tables: str) -> DataFrame:
     """The first job: all exports as cleaned, tagged and topic-flagged posts, stored by brand."""
     drop, preprocessor = inputs.restored_drop_folder(spark, tables), inputs.preprocessor(spark, tables)
-    posts = inputs.with_standard_flags(run_preprocess(drop, new_work_folder(spark, "preprocessed"), preprocessor))
+    posts = inputs.with_standard_flags(run_preprocess(drop, output_folder(spark, "preprocessed"), preprocessor))
     flags = topic_columns(posts).values()
     return posts.select("file_path", "brand", "story_id", "source", "date", "combined_text", *ANALYSIS_COLUMNS, *flags)
 
@@ -63,7 +62,7 @@ def preprocess_exports(spark: SparkSession, tables: str) -> DataFrame:
 def score_posts(spark: SparkSession, tables: str) -> DataFrame:
     """The second job: every preprocessed post with its sentiment, stored as one table of all brands."""
     prepared, model = table_path(tables, "prepared_posts"), inputs.linear_model(spark, tables)
-    scored = run_score(spark, prepared, new_work_folder(spark, "scored"), model)
+    scored = run_score(spark, prepared, output_folder(spark, "scored"), model)
     return scored.select("post_id", "brand", "date", "source", "processed_text", *LABEL_COLUMNS)
 
 
@@ -75,20 +74,20 @@ def brand_report(spark: SparkSession, tables: str) -> DataFrame:
 def exports_to_report(spark: SparkSession, tables: str) -> DataFrame:
     """All three jobs in a row: from the drop folder to figures per brand and sentiment."""
     drop, preprocessor = inputs.restored_drop_folder(spark, tables), inputs.preprocessor(spark, tables)
-    report = run_workflow(drop, new_work_folder(spark, "workflow"), preprocessor, inputs.linear_model(spark, tables))
+    report = run_workflow(drop, output_folder(spark, "workflow"), preprocessor, inputs.linear_model(spark, tables))
     return overview.brand_summary(inputs.with_standard_flags(report.posts))
 
 
 def enrich_raw_posts(spark: SparkSession, tables: str) -> DataFrame:
     """All loaded posts analysed, scored and stored in one run."""
-    stored = inputs.enrichment(spark, tables).run(inputs.raw_posts(spark, tables), new_work_folder(spark, "enriched"))
+    stored = inputs.enrichment(spark, tables).run(inputs.raw_posts(spark, tables), output_folder(spark, "enriched"))
     return stored.select("post_id", "brand", "date", "source", *ANALYSIS_COLUMNS, "text_length", *LABEL_COLUMNS)
 
 
 def refresh_brand_outputs(spark: SparkSession, tables: str) -> DataFrame:
     """A table after two runs: scrapes up to September 2024, then those from September on for brands before "k"."""
     raw, preprocessor = inputs.raw_posts(spark, tables), inputs.preprocessor(spark, tables)
-    output = new_work_folder(spark, "preprocessed")
+    output = output_folder(spark, "preprocessed")
     first_run = raw.where(F.col("scraped_at") < "2024-10-01")
     second_run = raw.where((F.col("scraped_at") >= "2024-09-01") & (F.col("brand") < "k"))
     refresh_brands(first_run.withColumn("run_no", F.lit(1)), output, preprocessor)
@@ -98,7 +97,7 @@ def refresh_brand_outputs(spark: SparkSession, tables: str) -> DataFrame:
 
 def resume_interrupted_run(spark: SparkSession, tables: str) -> DataFrame:
     """Control totals per brand of an enrichment that stopped after half of the brands and was started again."""
-    raw, output = inputs.raw_posts(spark, tables), new_work_folder(spark, "enriched")
+    raw, output = inputs.raw_posts(spark, tables), output_folder(spark, "enriched")
     run = ResumableRun(inputs.enrichment(spark, tables), raw, output, steps=2)
     next(run.progress(), None)
     stored = run.finish()
@@ -114,7 +113,7 @@ def resume_interrupted_run(spark: SparkSession, tables: str) -> DataFrame:
 def upsert_rescraped_posts(spark: SparkSession, tables: str) -> DataFrame:
     """The latest version of each story per brand, after merging the scrapes one calendar month at a time."""
     raw, preprocessor = inputs.raw_posts(spark, tables), inputs.preprocessor(spark, tables)
-    stories = story_table(spark, new_work_folder(spark, "stories"))
+    stories = story_table(spark, output_folder(spark, "stories"))
     for scrape in monthly_scrapes(raw):
         merge_scrape(stories, scrape, preprocessor)
     columns = ["brand", "story_id", "post_id", "rating", "processed_text", "first_seen", "last_seen"]
@@ -124,5 +123,5 @@ def upsert_rescraped_posts(spark: SparkSession, tables: str) -> DataFrame:
 def combine_scored_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The scored history and the newly scored posts as one stored table, although their columns differ."""
     new = score(inputs.prepared_posts(spark, tables), inputs.linear_model(spark, tables))
-    stored = combine_tables({"history": inputs.history(spark, tables), "new": new}, new_work_folder(spark, "combined"))
+    stored = combine_tables({"history": inputs.history(spark, tables), "new": new}, output_folder(spark, "combined"))
     return stored.select("origin", "post_id", "brand", "date", "rating", "topic_suggestions", *LABEL_COLUMNS)

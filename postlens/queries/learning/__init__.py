@@ -9,8 +9,7 @@ from postlens.learning.clusters import Clusters
 from postlens.learning.keywords import suggest_keywords
 from postlens.learning.sentiment import BayesClassifier
 from postlens.learning.themes import Themes
-from postlens.queries.inputs import history, human_labels, prepared_posts
-from postlens.sources.folders import new_work_folder
+from postlens.queries.inputs import history, human_labels, output_folder, prepared_posts
 from postlens.sources.tables import read_table, store_table
 
 TOPIC_TEST_PERIOD_START = "2024-06-01"
@@ -19,13 +18,13 @@ TOPIC_TEST_PERIOD_START = "2024-06-01"
 def fit_token_weights(spark: SparkSession, tables: str) -> DataFrame:
     """A stored table of term weights learnt from human labels, to replace the ready-made model."""
     weights = sentiment.fit_token_weights(prepared_posts(spark, tables), human_labels(spark, tables))
-    return store_table(weights, new_work_folder(spark, "token-weights"))
+    return store_table(weights, output_folder(spark, "token-weights"))
 
 
 def train_sentiment_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Every preprocessed post as a newly trained and saved classifier sees it. Its held-out accuracy is stored too."""
     posts, labels = prepared_posts(spark, tables), human_labels(spark, tables)
-    folder = new_work_folder(spark, "sentiment-classifier")
+    folder = output_folder(spark, "sentiment-classifier")
     BayesClassifier.train(posts, labels).save(f"{folder}/model")
     predictions = store_table(BayesClassifier.load(spark, f"{folder}/model").predict(posts), f"{folder}/predictions")
     store_table(sentiment.held_out_accuracy(predictions, labels), f"{folder}/held_out_accuracy")
@@ -48,14 +47,14 @@ def suggest_topic_keywords(spark: SparkSession, tables: str) -> DataFrame:
 def discover_themes(spark: SparkSession, tables: str) -> DataFrame:
     """Each post's strongest of ten learnt themes. The themes' leading terms are stored."""
     themes = Themes.learn(history(spark, tables))
-    store_table(themes.leading_terms, new_work_folder(spark, "theme-terms"))
+    store_table(themes.leading_terms, output_folder(spark, "theme-terms"))
     return themes.assignments
 
 
 def cluster_complaints(spark: SparkSession, tables: str) -> DataFrame:
     """The negative posts in eight groups of similar wording. The groups' sizes and leading terms are stored."""
     clusters = Clusters.find(history(spark, tables).where(is_labelled(NEGATIVE)))
-    store_table(clusters.leading_terms(), new_work_folder(spark, "cluster-terms"))
+    store_table(clusters.leading_terms(), output_folder(spark, "cluster-terms"))
     return clusters.members
 
 

@@ -6,8 +6,7 @@ from postlens.functions.sentiment import NEGATIVE
 from postlens.insights import estimates, labels, overview
 from postlens.insights.views import SavedViews
 from postlens.operators.selection import Selection
-from postlens.queries.inputs import history
-from postlens.sources.folders import new_work_folder
+from postlens.queries.inputs import history, output_folder
 from postlens.sources.tables import read_table, store_table
 
 FEES_PATTERN = "(NEG_)?(тариф|купон)[а-яё]*"
@@ -52,7 +51,7 @@ def post_preview(spark: SparkSession, tables: str) -> DataFrame:
 
 def report_cube(spark: SparkSession, tables: str) -> DataFrame:
     """Stored totals for every combination of brand, source, month and sentiment."""
-    return store_table(overview.cube(history(spark, tables)), new_work_folder(spark, "cube"))
+    return store_table(overview.cube(history(spark, tables)), output_folder(spark, "cube"))
 
 
 def tag_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,7 +81,7 @@ def approx_frequent_terms(spark: SparkSession, tables: str) -> DataFrame:
 
 def sampled_brand_kpis(spark: SparkSession, tables: str) -> DataFrame:
     """Each brand's sentiment shares in a stored random sample of a thousand of its rows."""
-    sample = store_table(estimates.sample_per_brand(history(spark, tables)), new_work_folder(spark, "sample"))
+    sample = store_table(estimates.sample_per_brand(history(spark, tables)), output_folder(spark, "sample"))
     return estimates.sampled_kpis(sample)
 
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
-from postlens.insights import quality
+from postlens.insights import changes, quality
 from postlens.models.batched import BatchedModel, load_weight_table
 from postlens.operators.partitioning import spread
 from postlens.operators.scoring import classify, explain_scores, with_probabilities
@@ -62,6 +62,11 @@ def review_queue(spark: SparkSession, tables: str) -> DataFrame:
     return quality.review_queue(inputs.history(spark, tables))
 
 
+def label_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How each brand's stored labels would change if the history were scored with the current model."""
+    return changes.label_drift(inputs.history(spark, tables), inputs.linear_model(spark, tables))
+
+
 def _explained(spark: SparkSession, tables: str, only_judged: bool = False) -> DataFrame:
     posts = spread(inputs.prepared_posts(spark, tables).select("post_id", "brand", "processed_text", "tags"))
     if only_judged:

@@ -19,9 +19,16 @@ from postlens.operators.selection import Selection
 from postlens.operators.tokens import annotate, token_table
 from postlens.plans.preprocess import refresh_brands
 from postlens.queries import inputs
-from postlens.queries.inputs import ANALYSIS_COLUMNS, LABEL_COLUMNS, history, prepared_posts, raw_posts, raw_texts
+from postlens.queries.inputs import (
+    ANALYSIS_COLUMNS,
+    LABEL_COLUMNS,
+    history,
+    output_folder,
+    prepared_posts,
+    raw_posts,
+    raw_texts,
+)
 from postlens.sources.exports import Exports
-from postlens.sources.folders import new_work_folder
 from postlens.sources.store import read_posts, replace_brands, replace_table
 from postlens.sources.tables import read_table, table_path
 from postlens.sources.wordlists import WordLists
@@ -40,7 +47,7 @@ def brand_from_filename(spark: SparkSession, tables: str) -> DataFrame:
 
 def preprocessed_sink(spark: SparkSession, tables: str) -> DataFrame:
     """The preprocessed posts as they come back from being stored by brand."""
-    stored = replace_brands(gather_brands(prepared_posts(spark, tables)), new_work_folder(spark, "preprocessed"))
+    stored = replace_brands(gather_brands(prepared_posts(spark, tables)), output_folder(spark, "preprocessed"))
     return stored.select("post_id", "brand", "date", "processed_text")
 
 
@@ -51,7 +58,7 @@ def preprocessed_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def scored_sink(spark: SparkSession, tables: str) -> DataFrame:
     """The history as it comes back from being stored as one table of all brands."""
-    stored = replace_table(history(spark, tables).hint("rebalance", "brand"), new_work_folder(spark, "scored"))
+    stored = replace_table(history(spark, tables).hint("rebalance", "brand"), output_folder(spark, "scored"))
     return stored.select("post_id", "brand", "date", *LABEL_COLUMNS)
 
 
@@ -185,7 +192,7 @@ def attach_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def preprocess_posts(spark: SparkSession, tables: str) -> DataFrame:
     """All loaded posts, preprocessed and stored by brand."""
-    output = new_work_folder(spark, "preprocessed")
+    output = output_folder(spark, "preprocessed")
     stored = refresh_brands(raw_posts(spark, tables), output, inputs.preprocessor(spark, tables))
     return stored.select("post_id", "brand", "date", "combined_text", *ANALYSIS_COLUMNS)
 

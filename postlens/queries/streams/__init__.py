@@ -11,7 +11,6 @@ from postlens.queries import inputs
 from postlens.session import batched_listing
 from postlens.sources.archive import unpack_files
 from postlens.sources.exports import DropFolder
-from postlens.sources.folders import new_work_folder
 from postlens.sources.store import read_posts
 from postlens.sources.tables import read_table
 from postlens.streaming import monitors
@@ -24,7 +23,7 @@ _LABELLED = "sentiment string, sentiment_confidence double"
 
 def stream_preprocess_exports(spark: SparkSession, tables: str) -> DataFrame:
     """The posts of all exports, each file preprocessed once as it appeared in the drop folder."""
-    folder, preprocessor = new_work_folder(spark, "export-stream"), inputs.preprocessor(spark, tables)
+    folder, preprocessor = inputs.output_folder(spark, "export-stream"), inputs.preprocessor(spark, tables)
     drop, output, run = DropFolder(spark, f"{folder}/inbox"), f"{folder}/output", StreamRun(f"{folder}/progress")
     for files in deliveries(read_table(spark, tables, "export_files")):
         if unpack_files(files, drop.location):
@@ -35,7 +34,7 @@ def stream_preprocess_exports(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_score_posts(spark: SparkSession, tables: str) -> DataFrame:
     """All loaded posts, each analysed, scored and stored exactly once as it arrived."""
-    folder, enrichment = new_work_folder(spark, "post-stream"), inputs.enrichment(spark, tables)
+    folder, enrichment = inputs.output_folder(spark, "post-stream"), inputs.enrichment(spark, tables)
     inbox, output = Inbox(spark, f"{folder}/inbox", RAW_POST_SCHEMA), f"{folder}/output"
     for posts in deliveries(read_table(spark, tables, "raw_posts")):
         inbox.deliver(posts)
@@ -76,7 +75,7 @@ def _stored(spark: SparkSession, output: str, columns: str) -> DataFrame:
 def _backfill(monitor: monitors.Monitor, spark: SparkSession, tables: str, *texts: str) -> DataFrame:
     history = inputs.history(spark, tables)
     feed = history.select("post_id", "brand", "date", "sentiment", *topic_columns(history).values(), *texts)
-    folder = new_work_folder(spark, "monitor")
+    folder = inputs.output_folder(spark, "monitor")
     inbox, output = Inbox(spark, f"{folder}/inbox", feed.schema), f"{folder}/output"
     for posts in deliveries(feed):
         inbox.deliver(posts)

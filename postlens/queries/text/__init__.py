@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.arrays import join_labels
-from postlens.insights import curation, wording
+from postlens.insights import changes, curation, wording
 from postlens.models.morphology import lemma_dictionary, load_ending_rules
 from postlens.models.syntax import load_verb_rule, parse_posts
 from postlens.operators.analysis import post_signals
 from postlens.operators.tokens import annotate, negated_by_parse, token_table
-from postlens.queries.inputs import ANALYSIS_COLUMNS, analysed_texts, raw_texts
-from postlens.sources.folders import new_work_folder
+from postlens.queries.inputs import ANALYSIS_COLUMNS, analysed_texts, history, output_folder, raw_texts
 from postlens.sources.tables import read_table, store_table
 from postlens.sources.wordlists import WordLists
 
@@ -89,12 +88,22 @@ def brand_alias_candidates(spark: SparkSession, tables: str) -> DataFrame:
     return curation.alias_candidates(raw_texts(spark, tables), WordLists.read(spark, tables))
 
 
+def keyword_change_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """How many posts of the history would gain or lose each topic under the current keywords."""
+    return changes.keyword_change_impact(history(spark, tables), read_table(spark, tables, "topic_keywords"))
+
+
+def negation_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """How often the word after a negator is the one that the stored dependency trees give as its head."""
+    return changes.negation_agreement(raw_texts(spark, tables), read_table(spark, tables, "post_parses"))
+
+
 def build_lemma_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     """A stored word-to-lemma table for all words of the posts, from the built-in ending rules."""
     dictionary = lemma_dictionary(raw_texts(spark, tables), WordLists.read(spark, tables), load_ending_rules)
-    return store_table(dictionary, new_work_folder(spark, "lemmas"))
+    return store_table(dictionary, output_folder(spark, "lemmas"))
 
 
 def parse_dependencies(spark: SparkSession, tables: str) -> DataFrame:
     """A stored dependency tree for every post, from the built-in verb rule."""
-    return store_table(parse_posts(raw_texts(spark, tables), load_verb_rule), new_work_folder(spark, "parses"))
+    return store_table(parse_posts(raw_texts(spark, tables), load_verb_rule), output_folder(spark, "parses"))

@@ -5,23 +5,31 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only suit the jobs' access patterns.
-SETTINGS = {
+# No result depends on any of these settings; they only suit the jobs' access patterns.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterative jobs repeat more generated classes than the default of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     # Room for a full morphological dictionary. Anything larger is joined by shuffle.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Word frequencies are heavy-tailed, so splitting a hot key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master and the cluster's size come from ``spark-submit`` or ``overrides``."""
-    return SparkSession.builder.appName("postlens").config(map=SETTINGS | (overrides or {})).getOrCreate()
+    """Start or reuse a session. The cluster and any SQL setting may come from ``spark-submit`` or ``overrides``."""
+    spark = SparkSession.builder.appName("postlens").config(map=_STARTUP_SETTINGS | (overrides or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in _SQL_DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

@@ -4,11 +4,11 @@ import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.sources.folders import qualified
+from postlens.operators.partitioning import spread
+from postlens.sources.folders import open_file_system, qualified
 
 
 def unpack_files(files: DataFrame, folder: str) -> int:
@@ -30,12 +30,5 @@ def unpack_files(files: DataFrame, folder: str) -> int:
                     stream.write(content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = files.select("file_path", "content").mapInArrow(write, "files bigint")
+    written = spread(files.select("file_path", "content"), "file_path").mapInArrow(write, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
-
-
-def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified location, for use in tasks, which cannot reach Spark's own."""
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(location)

@@ -5,10 +5,12 @@ that a monitor keeps grow with the brands and the calendar, not with the posts.
 remember every id, on disk.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,20 +28,18 @@ from postlens.streaming.runner import StreamRun
 class Monitor:
     """A streaming aggregation whose changed rows are stored by ``keys`` after each batch.
 
-    ``present`` turns the stored rows into what readers see.
+    ``present`` turns the stored rows into what readers see. ``remembers_ids`` says that the state grows with the posts.
     """
 
     keys: tuple[str, ...]
     aggregate: Callable[[DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame] | None = None
-    each_post_once: bool = False
+    remembers_ids: bool = False
 
     def start(self, posts: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
         """Keep the table at ``output`` current with a stream of scored posts."""
         table = KeyedTable(posts.sparkSession, output, self.keys)
-        if self.each_post_once:
-            posts = posts.dropDuplicates(["post_id"])
-        return run.start(self.aggregate(posts), output, table.upsert, "update", large_state=self.each_post_once)
+        return run.start(self.aggregate(posts), output, table.upsert, "update", large_state=self.remembers_ids)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The figures as of the last finished batch."""
@@ -61,16 +61,18 @@ def brand_kpis() -> Monitor:
     """Each brand's headline figures, with every post counted once however often it is delivered."""
 
     def aggregate(posts: DataFrame) -> DataFrame:
-        totals = posts.groupBy("brand").agg(
+        length = text_length(F.col("processed_text")).alias("text_length")
+        new_posts = _first_deliveries(posts, "brand", "date", "sentiment", length)
+        totals = new_posts.groupBy("brand").agg(
             F.count("*").alias("posts"),
-            F.sum(text_length(F.col("processed_text"))).alias("total_length"),
+            F.sum("text_length").alias("total_length"),
             count_labelled(POSITIVE),
             count_labelled(NEGATIVE),
             F.max("date").alias("last_date"),
         )
         return totals.select("brand", "posts", average_length(), *sentiment_shares(), "last_date")
 
-    return Monitor(("brand",), aggregate, each_post_once=True)
+    return Monitor(("brand",), aggregate, remembers_ids=True)
 
 
 def topic_windows(length: str = "24 hours", slide: str = "6 hours") -> Monitor:
@@ -95,7 +97,7 @@ def negative_alerts(period: str = "6 hours", min_negative: int = 3, min_percent:
 
     def aggregate(posts: DataFrame) -> DataFrame:
         return (
-            dated(posts)
+            _first_deliveries(dated(posts), "brand", "date", "sentiment")
             .groupBy("brand", F.window("date", period).start.alias("period_start"))
             .agg(F.count("*").alias("posts"), count_labelled(NEGATIVE))
             # Counts only grow, so a period below this bar has never had an alert to withdraw.
@@ -106,7 +108,7 @@ def negative_alerts(period: str = "6 hours", min_negative: int = 3, min_percent:
     def present(alerts: DataFrame) -> DataFrame:
         return alerts.where("active").drop("active")
 
-    return Monitor(("brand", "period_start"), aggregate, present, each_post_once=True)
+    return Monitor(("brand", "period_start"), aggregate, present, remembers_ids=True)
 
 
 def complaint_bursts(quiet_minutes: int = 60) -> Monitor:
@@ -138,3 +140,17 @@ def complaint_bursts(quiet_minutes: int = 60) -> Monitor:
         )
 
     return Monitor(("brand", "topic", "slot"), aggregate, present)
+
+
+def _first_deliveries(posts: DataFrame, *columns: Column | str) -> DataFrame:
+    """``post_id`` and the given columns of each post that the stream has not seen before."""
+
+    # A stream sends every copy of a post to the one task that remembers its id, with no combining on the way. Dropping
+    # copies that arrive together keeps a post that is redelivered in a flood from swamping that task.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["post_id"], return_index=True)
+            yield batch.take(firsts)
+
+    narrow = posts.select("post_id", *columns)
+    return narrow.mapInArrow(thin_out, narrow.schema).dropDuplicates(["post_id"])

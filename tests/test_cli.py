@@ -3,13 +3,13 @@
 import pytest
 
 from postlens import cli
-from tests.support import raw_posts, rows, write_files
+from tests.support import raw_posts, rows, scored_posts, write_files
 
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
     """Runs a command in the tests' session and returns what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
     def run_command(*arguments: object, code: int = 0) -> str:
         assert cli.main([str(argument) for argument in arguments]) == code
@@ -42,6 +42,19 @@ def test_loaded_posts_are_enriched_and_merged(spark, run, tmp_path, settings_fol
     assert "1 posts" in run("merge", raw, tmp_path / "stories", word_lists)
 
 
+def test_a_trained_classifier_can_score(run, tmp_path, small_tables):
+    prepared, labels = (f"{small_tables}/{name}.parquet" for name in ("prepared_posts", "sentiment_labels"))
+
+    assert "accuracy" in run("train", prepared, labels, tmp_path / "model")
+    assert "posts are in" in run("score", prepared, tmp_path / "scored", "--classifier", tmp_path / "model")
+
+
+def test_a_monitor_shows_its_figures(spark, run, tmp_path):
+    scored_posts(spark, {"brand": "042"}).write.parquet(str(tmp_path / "inbox"))
+
+    assert "042" in run("monitor", "brand_kpis", tmp_path / "inbox", tmp_path / "figures", tmp_path / "progress")
+
+
 def test_a_query_is_shown(run, small_tables):
     assert "TOPIC_PRICING" in run("query", "topic_counts", small_tables)
 
