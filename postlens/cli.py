@@ -26,7 +26,8 @@ from postlens.plans.stories import merge_scrape, story_table
 from postlens.plans.workflow import STAGES, run_workflow
 from postlens.queries.catalog import CATALOG
 from postlens.session import batched_listing, build_session
-from postlens.sources.exports import DropFolder, ExportFormat
+from postlens.sources.drop_folder import DropFolder
+from postlens.sources.exports import ExportFormat
 from postlens.sources.folders import qualified, require_apart
 from postlens.sources.retail_lists import retail_word_lists
 from postlens.sources.store import read_posts, read_prepared_posts

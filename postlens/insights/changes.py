@@ -10,6 +10,7 @@ from postlens.insights.terms import with_distinct_terms
 from postlens.language import RUSSIAN, Language
 from postlens.operators.history import each_post_once, stack_with_origin
 from postlens.operators.items import explode_items
+from postlens.operators.partitioning import broadcast_if_small
 from postlens.operators.scoring import SentimentModel, score
 from postlens.operators.tokens import is_negator
 
@@ -35,7 +36,7 @@ def keyword_change_impact(history: DataFrame, topic_keywords: DataFrame) -> Data
 
     The stored terms are enough to tell, so no text is analysed again. A null flag counts as not set.
     """
-    keywords = topic_keywords.selectExpr("keyword AS term", "topic")
+    keywords = broadcast_if_small(topic_keywords).selectExpr("keyword AS term", "topic")
     stored = history.select("post_id", "brand", F.explode(flagged_topics(history)).alias("topic"))
     current = with_distinct_terms(history).join(keywords, "term").select(*stored.columns)
     before, after = F.col("before"), F.col("after")

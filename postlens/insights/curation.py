@@ -9,7 +9,7 @@ from postlens.functions.numbers import or_zero
 from postlens.functions.text import HASH_SIGN, clean_text, split_tokens, tokenize
 from postlens.operators.history import stack
 from postlens.operators.items import count_items, explode_items
-from postlens.operators.partitioning import partition_by_post
+from postlens.operators.partitioning import broadcast_if_small, partition_by_post
 from postlens.operators.tokens import annotate, plain_and_negated, screen_tokens, token_table, with_lemma
 from postlens.sources.tables import work_table
 from postlens.sources.wordlists import TERM_KINDS, WordLists
@@ -53,7 +53,7 @@ def audit_entries(posts: DataFrame, lists: WordLists) -> DataFrame:
         "negated_hits": F.count_if("negated"),
     }
     fired = (
-        tokens.join(probes, ["term", "is_alias"])
+        tokens.join(broadcast_if_small(probes), ["term", "is_alias"])
         .groupBy("list_name", "entry")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
@@ -78,7 +78,7 @@ def missed_mentions(posts: DataFrame, lists: WordLists) -> DataFrame:
     )
     # Each matching word votes for the position at which its alias would have to start.
     mentions = (
-        words.join(work_table(_alias_spellings(lists), "alias-spellings"), ["word", "loose"])
+        words.join(broadcast_if_small(work_table(_alias_spellings(lists), "alias-spellings")), ["word", "loose"])
         .groupBy("post_id", "canonical", "alias", "loose", "pieces", F.col("pos") - F.col("piece_no"))
         .count()
         .where(F.col("count") == F.col("pieces"))

@@ -14,6 +14,7 @@ from postlens.functions.numbers import or_zero
 from postlens.functions.sentiment import LABELS, NEGATIVE, POSITIVE, is_labelled
 from postlens.functions.text import text_length
 from postlens.functions.topics import per_topic_counts, topic_columns
+from postlens.operators.ranking import number_per_group
 from postlens.operators.selection import with_unicode_classes
 
 PREVIEW_SIZE = 100
@@ -89,8 +90,7 @@ def facets(posts: DataFrame) -> DataFrame:
         .groupBy("facet", "value")
         .agg(*span)
     )
-    place = F.row_number().over(Window.partitionBy("facet").orderBy("value"))
-    return values.select("facet", "value", place.alias("place"), "first_date", "last_date")
+    return number_per_group(values, "facet", "value").select("facet", "value", "place", "first_date", "last_date")
 
 
 def preview(posts: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:

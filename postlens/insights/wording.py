@@ -7,6 +7,7 @@ from postlens.functions.arrays import join_labels
 from postlens.functions.text import hashtags, tokenize
 from postlens.language import RUSSIAN, Language
 from postlens.operators.items import count_items, explode_items
+from postlens.operators.partitioning import broadcast_if_small
 from postlens.operators.ranking import top_per_group
 from postlens.operators.tokens import annotate, is_negator, plain_and_negated, token_table
 from postlens.sources.wordlists import WordLists
@@ -18,7 +19,7 @@ def topic_evidence(posts: DataFrame, lists: WordLists) -> DataFrame:
     terms = annotate(token_table(posts, lists.language), lists).select("post_id", "pos", "term")
     counts = ~F.col("negated")
     return (
-        terms.join(keywords, "term")
+        terms.join(broadcast_if_small(keywords), "term")
         .groupBy("post_id", "topic")
         .agg(
             F.count_if(counts).alias("hits"),
@@ -43,7 +44,7 @@ def mention_context(posts: DataFrame, lists: WordLists, reach: int = 5, limit: i
         "alias",
         (F.col("pos") - start).alias("centre"),
         F.slice("items", start + 1, 2 * reach + 2).alias("around"),
-    ).join(lists.brand_aliases, "alias")
+    ).join(broadcast_if_small(lists.brand_aliases), "alias")
     at, centre = F.col("at"), F.col("centre")
     neighbours = mentions.withColumn("at", F.explode(F.sequence(centre - reach, centre + reach))).select(
         "post_id",

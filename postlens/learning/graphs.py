@@ -14,22 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.arrays import neighbour_pairs
+from postlens.functions.numbers import or_zero
 from postlens.insights.terms import post_terms
 from postlens.operators.history import each_post_once
+from postlens.session import temporary_settings
 from postlens.sources.folders import checkpoint
 
-_STEPS_PER_CHECKPOINT = 5
-
-
-@dataclass(frozen=True)
-class GraphLimits:
-    """Up to how many nodes their scores, of 16 bytes each, are broadcast, and how many links one task should get."""
+LINKS_PER_TASK = 1_000_000
 
-    broadcast_nodes: int = 1_000_000
-    links_per_task: int = 1_000_000
-
-
-DEFAULT_LIMITS = GraphLimits()
+_STEPS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -56,27 +49,29 @@ class TermGraph:
         # The numbers are arbitrary, so they are stored before anything refers to them.
         return cls(list(by), checkpoint(nodes.withColumn("node", F.monotonically_increasing_id())), links)
 
-    def iterate(self, rules: DataFrame, steps: int, limits: GraphLimits = DEFAULT_LIMITS) -> DataFrame:
+    def iterate(self, rules: DataFrame, steps: int, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
         """Give each node its ``value`` after ``steps`` simultaneous updates.
 
         ``rules`` are the nodes with four more columns. A value begins as ``start``, and each update makes it ``base``
         plus ``gain`` times the sum, over the node's links, of the weight times the neighbour's ``send`` and value.
 
-        The links are partitioned once and stay put; only values move. Few values are broadcast. Many are shuffled,
-        and a hub's links are then split into parts that each get a copy of its value, so no task gets a whole hub.
+        The links are partitioned once and stay put; only sums per node are shuffled. A hub with more links than one
+        task should get is split into parts, each of which gets a copy of its value.
         """
-        node_count, link_count = self.nodes.agg(F.count("*"), F.sum("degree")).first()
-        broadcast = node_count <= limits.broadcast_nodes
-        rules = rules.withColumn("parts", F.ceil(F.col("degree") / limits.links_per_task))
-        cores = rules.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil((link_count or 0) / limits.links_per_task))
-        edges = self._edges(rules).repartition(tasks, *(["node"] if broadcast else ["source", "part"])).persist()
+        spark = rules.sparkSession
+        link_count, top_degree = self.nodes.agg(or_zero(F.sum("degree")), or_zero(F.max("degree"))).first()
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(link_count / links_per_task))
+        keys = ["source", "part"] if top_degree > links_per_task else ["source"]
+        rules = rules.withColumn("parts", F.ceil(F.col("degree") / links_per_task))
+        edges = self._edges(rules).repartition(tasks, *keys).persist()
         try:
             values = rules.selectExpr("node", "parts", "start AS value")
-            for step in range(1, steps + 1):
-                values = _update(edges, values, broadcast)
-                if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-                    values = checkpoint(values)
+            # With as many partitions as the links have, new values land right where the next step needs them.
+            with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+                for step in range(1, steps + 1):
+                    values = _update(edges, values, keys)
+                    if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                        values = checkpoint(values)
         finally:
             edges.unpersist()
         return rules.join(values.select("node", "value"), "node")
@@ -92,30 +87,30 @@ class TermGraph:
         )
 
 
-def _update(edges: DataFrame, values: DataFrame, broadcast: bool) -> DataFrame:
-    if broadcast:
-        received = edges.join(F.broadcast(values.selectExpr("node AS source", "value")), "source")
-    else:
-        copies = values.selectExpr("node AS source", "explode(sequence(0, parts - 1)) AS part", "value")
-        received = edges.join(copies.hint("shuffle_hash"), ["source", "part"])
+def _update(edges: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
+    sent = values.withColumnRenamed("node", "source")
+    if "part" in keys:
+        sent = sent.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    received = edges.join(sent.select(*keys, "value").hint("shuffle_hash"), keys)
     value = F.expr("max(base) + sum(share * value)")
     return received.groupBy("node").agg(F.max("parts").alias("parts"), value.alias("value"))
 
 
 def central_terms(
-    posts: DataFrame, steps: int = 20, damping: float = 0.85, limits: GraphLimits = DEFAULT_LIMITS
+    posts: DataFrame, steps: int = 20, damping: float = 0.85, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each linked term in its brand's own graph. A brand's scores add up to 1."""
     graph = TermGraph.of(posts, by=["brand"])
-    size = F.col("count")
-    rules = graph.nodes.join(graph.nodes.groupBy("brand").count(), "brand").withColumns(
-        {"start": 1 / size, "base": (1 - damping) / size, "gain": F.lit(damping), "send": 1 / F.col("strength")}
+    rules = graph.nodes.withColumns(
+        {"start": F.lit(1.0), "base": F.lit(1 - damping), "gain": F.lit(damping), "send": 1 / F.col("strength")}
     )
-    return graph.iterate(rules, steps, limits).selectExpr("brand", "term", "strength", "value AS score")
+    # Updates are linear, so dividing by the size of the brand's graph can wait until the end.
+    ranked = graph.iterate(rules, steps, links_per_task).join(graph.nodes.groupBy("brand").count(), "brand")
+    return ranked.selectExpr("brand", "term", "strength", "value / count AS score")
 
 
 def slang_polarity(
-    posts: DataFrame, lexicon: DataFrame, steps: int = 10, limits: GraphLimits = DEFAULT_LIMITS
+    posts: DataFrame, lexicon: DataFrame, steps: int = 10, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
     """A ``polarity`` from 0 (negative) to 1 (positive) for each linked term, by label propagation.
 
@@ -136,4 +131,4 @@ def slang_polarity(
         }
     )
     # Rounding can lift a mean of ones a hair above 1.
-    return graph.iterate(rules, steps, limits).selectExpr("term", "anchor", "least(value, 1D) AS polarity")
+    return graph.iterate(rules, steps, links_per_task).selectExpr("term", "anchor", "least(value, 1D) AS polarity")

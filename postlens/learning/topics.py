@@ -11,6 +11,7 @@ from postlens.functions.numbers import or_zero
 from postlens.functions.topics import has_topic, topic_columns
 from postlens.insights.terms import EVERY_POST, distinct_terms_and_marker
 from postlens.operators.history import each_post_once
+from postlens.operators.partitioning import broadcast_if_small
 from postlens.sources.folders import checkpoint
 from postlens.sources.tables import work_table
 
@@ -24,10 +25,11 @@ def classify_topics(posts: DataFrame, topic_keywords: DataFrame, is_test: Column
     """
     flags = topic_columns(posts)
     once = each_post_once(posts, F.coalesce(is_test, F.lit(False)).alias("is_test"), *flags.values(), "processed_text")
+    keywords = broadcast_if_small(topic_keywords).selectExpr("keyword AS term").where(F.col("term") != EVERY_POST)
     terms = (
         once.withColumn("term", F.explode(distinct_terms_and_marker()))
         .drop("processed_text")
-        .join(topic_keywords.selectExpr("keyword AS term").where(F.col("term") != EVERY_POST), "term", "left_anti")
+        .join(keywords, "term", "left_anti")
     )
     lessons = {name: seen for column in flags.values() for name, seen in _lessons(column).items()}
     tallies = (F.count_if(seen).alias(name) for name, seen in lessons.items())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlens.functions.sentiment import ClassScores
 from postlens.functions.text import split_terms
 from postlens.operators.items import fold_posts, unfold_posts
+from postlens.operators.partitioning import broadcast_if_small
 from postlens.sources.tables import SCHEMAS
 
 # The number of terms that the ready-made models were fitted to read.
@@ -49,6 +50,6 @@ def sum_weights(
     posts: DataFrame, tokens: Column, weights: DataFrame, bias: tuple[float, float, float] = (0.0, 0.0, 0.0)
 ) -> DataFrame:
     """Add each post's ``logit_*``: the bias plus the weights of its ``tokens``, summed before anything is shuffled."""
-    weighted = unfold_posts(posts, tokens, "token").join(weights, "token", "left")
+    weighted = unfold_posts(posts, tokens, "token").join(broadcast_if_small(weights), "token", "left")
     sums = (F.coalesce(F.sum(weight), F.lit(0.0)) + start for weight, start in zip(ClassScores.of("w"), bias))
     return fold_posts(weighted, **ClassScores(*sums).named("logit"))

@@ -35,36 +35,39 @@ def analyze(posts: DataFrame, lists: WordLists, parses: DataFrame | None = None)
     Tokens are split off, looked up and gathered again within one task, so at most one row per post is shuffled, and
     none if the posts are already partitioned by their id.
     """
-    tokens = annotate(_unfold_tokens(posts, lists, parses), lists)
-    term = F.col("term")
-    topics = labels_where({topic: lists.holds(topic, term) for topic in lists.topics})
-    # Stop words are a third of all tokens and leave no trace, unless their row is the one that carries the post.
-    matters = F.coalesce("term", "canonical").isNotNull() | (F.col("word") == HASH_SIGN) | F.col("post").isNotNull()
-    findings = tokens.where(matters).withColumn("topics", topics).withColumns(
-        {
-            "placed_term": F.when(term.isNotNull(), F.struct("pos", "term")),
-            "placed_tags": F.when(F.size("tags") > 0, F.struct("pos", "tags")),
-            "topics": F.when(F.size("topics") > 0, F.col("topics")),
-        }
-    )
+    findings = _findings(annotate(_unfold_tokens(posts, lists, parses), lists), lists)
     folded = fold_posts(
         findings,
         _terms=F.sort_array(F.collect_list("placed_term")),
         _tagged=F.sort_array(F.collect_list("placed_tags")),
         _topics=F.flatten(F.collect_list("topics")),
     )
-    analysed = folded.withColumns(
-        {
-            "processed_text": F.array_join("_terms.term", " "),
-            "tags": F.concat("_signals", F.flatten("_tagged.tags")),
-            "topics": labels_where({topic: F.array_contains("_topics", topic) for topic in lists.topics}),
-        }
-    ).drop("_signals", "_terms", "_tagged", "_topics")
+    results = {
+        "processed_text": F.array_join("_terms.term", " "),
+        "tags": F.concat("_signals", F.flatten("_tagged.tags")),
+        "topics": labels_where({topic: F.array_contains("_topics", topic) for topic in lists.topics}),
+    }
+    analysed = folded.withColumns(results).drop("_signals", "_terms", "_tagged", "_topics")
     as_text = {"tags_str": join_labels(F.col("tags")), "topics_str": join_labels(F.col("topics"))}
     return analysed.withColumns(topic_flags(F.col("topics"), lists.topics) | as_text)
 
 
+def _findings(tokens: DataFrame, lists: WordLists) -> DataFrame:
+    """What each token adds to its post: a term, tags and topics, each null if there is none so that lists skip it."""
+    term = F.col("term")
+    # Stop words are a third of all tokens and leave no trace, unless their row is the one that carries the post.
+    matters = F.coalesce("term", "canonical").isNotNull() | (F.col("word") == HASH_SIGN) | F.col("post").isNotNull()
+    topics = labels_where({topic: lists.holds(topic, term) for topic in lists.topics})
+    findings = {
+        "placed_term": F.when(term.isNotNull(), F.struct("pos", "term")),
+        "placed_tags": F.when(F.size("tags") > 0, F.struct("pos", "tags")),
+        "topics": F.when(F.size("topics") > 0, F.col("topics")),
+    }
+    return tokens.where(matters).withColumn("topics", topics).withColumns(findings)
+
+
 def _unfold_tokens(posts: DataFrame, lists: WordLists, parses: DataFrame | None) -> DataFrame:
+    """Each ``word`` with whether it is ``negated``; the post travels along with its signals."""
     text = or_empty(F.col("combined_text"))
     words = tokenize(text, lists.language)
     signals = labels_where(post_signals(text, lists))

@@ -1,11 +1,16 @@
-"""Laying posts out over tasks.
+"""Laying posts and lookup tables out over tasks, according to their size.
 
 Text is costly per byte, so Spark, which sizes tasks by bytes, would leave most cores idle on a small table. Such a
 table gets one partition per core here. A large one is left to the session's settings and to adaptive execution.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+BROADCAST_SETTING = "spark.postlens.maxBroadcastBytes"
+
+# Room for a dictionary of a few million words, as compressed Parquet.
+_DEFAULT_BROADCAST_BYTES = 16 * 2**20
 _SMALL_BYTES_PER_CORE = 8 * 2**20
 
 
@@ -32,7 +37,20 @@ def gather_brands(posts: DataFrame) -> DataFrame:
     return posts.repartitionByRange(cores, *order) if cores else posts.repartitionByRange(*order)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Send a lookup table to every task if its size is within the limit, so that tokens need not move to be joined.
+
+    A larger table, or one of unknown size, is joined by shuffle, and adaptive execution splits its frequent words.
+    """
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(lookup) if _estimated_bytes(lookup) <= limit else lookup
+
+
 def _cores_if_small(rows: DataFrame) -> int | None:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return cores if estimated_bytes <= cores * _SMALL_BYTES_PER_CORE else None
+    return cores if _estimated_bytes(rows) <= cores * _SMALL_BYTES_PER_CORE else None
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    # For a stored table this is the size of its files. Asking for it runs no job.
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,10 +1,13 @@
-"""Top-k lists per group that never bring a whole group to one task."""
+"""Ranking within groups without ever bringing a whole group to one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.numbers import or_zero
+from postlens.sources.folders import checkpoint
+
 _SALT_BUCKETS = 256
 
 
@@ -20,6 +23,20 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     return _first_rows(rows, groups, order, limit)
 
 
+def number_per_group(rows: DataFrame, group: str, order: str) -> DataFrame:
+    """All rows with their ``place`` in their group, from 1 in ascending ``order``.
+
+    Rows are numbered within sorted ranges, and each range then adds the sizes of those before it.
+    """
+    # Range bounds come from a sample, so they are fixed by storing the rows before these are read twice.
+    ranges = checkpoint(rows.repartitionByRange(group, order).withColumn("range_no", F.spark_partition_id()))
+    earlier_ranges = Window.partitionBy(group).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(group, "range_no").count()
+    offsets = sizes.select(group, "range_no", or_zero(F.sum("count").over(earlier_ranges)).alias("offset"))
+    place = F.col("offset") + F.row_number().over(Window.partitionBy(group, "range_no").orderBy(order))
+    return ranges.join(offsets, [group, "range_no"]).select(*rows.columns, place.cast("int").alias("place"))
+
+
 def _first_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlens.functions.arrays import or_no_labels
 from postlens.functions.sentiment import DEFAULT_BLEND, NEGATIVE_BOOSTS, POSITIVE_BOOSTS, Blend, ClassScores, count_tags
 from postlens.functions.text import or_empty
+from postlens.operators.items import post_key
 
 _WORKING_COLUMNS = (
     *(f"{prefix}_{suffix}" for prefix in ("logit", "p", "score") for suffix in ClassScores._fields),
@@ -52,19 +53,28 @@ def blended_scores(blend: Blend) -> ClassScores:
     return blend.scores(ClassScores.of("p"), F.col("boost_pos"), F.col("boost_neg"))
 
 
-def explain_scores(
+def score(
     posts: DataFrame, model: SentimentModel, blend: Blend = DEFAULT_BLEND, text_column: str = "processed_text"
 ) -> DataFrame:
-    """Like :func:`score`, but keep every step: the ``logit_*``, ``p_*``, ``boost_*`` and ``score_*`` columns."""
+    """Add ``sentiment`` and ``sentiment_confidence`` to analysed posts. Empty texts are scored too."""
     evidence = with_boosts(with_probabilities(with_scoring_defaults(posts), model, text_column))
-    scores = ClassScores.of("score")
-    return evidence.withColumns(blended_scores(blend).named("score")).withColumns(
-        {"sentiment": scores.label(), "sentiment_confidence": scores.confidence()}
-    )
+    return _with_verdict(evidence, blend).drop(*_WORKING_COLUMNS)
 
 
-def score(
+def explain_scores(
     posts: DataFrame, model: SentimentModel, blend: Blend = DEFAULT_BLEND, text_column: str = "processed_text"
 ) -> DataFrame:
-    """Add ``sentiment`` and ``sentiment_confidence`` to analysed posts. Empty texts are scored too."""
-    return explain_scores(posts, model, blend, text_column).drop(*_WORKING_COLUMNS)
+    """The posts' labels with the numbers behind them: ``logit_*``, ``p_*``, ``boost_*`` and ``score_*``.
+
+    Text and tags are left out. Each is reduced to its numbers where it is read, so neither is shuffled.
+    """
+    key = post_key(posts)
+    model_output = [*ClassScores.of("logit"), *ClassScores.of("p")]
+    probabilities = with_probabilities(posts, model, text_column).select(*key, *model_output)
+    return _with_verdict(with_boosts(posts).drop(text_column, "tags").join(probabilities, key), blend)
+
+
+def _with_verdict(evidence: DataFrame, blend: Blend) -> DataFrame:
+    scores = ClassScores.of("score")
+    verdict = {"sentiment": scores.label(), "sentiment_confidence": scores.confidence()}
+    return evidence.withColumns(blended_scores(blend).named("score")).withColumns(verdict)

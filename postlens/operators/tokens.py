@@ -8,6 +8,7 @@ from postlens.functions.arrays import labels_where, no_labels
 from postlens.functions.text import HASH_SIGN, negate, shrink_stretches, tokenize
 from postlens.language import RUSSIAN, Language
 from postlens.operators.items import explode_items, previous_item
+from postlens.operators.partitioning import broadcast_if_small
 from postlens.sources.wordlists import WordLists
 
 
@@ -62,14 +63,14 @@ def screen_tokens(tokens: DataFrame, lists: WordLists) -> DataFrame:
         | (F.length(word) < lists.language.min_word_length)
         | lists.holds("stop_word", word)
     )
-    aliases = lists.brand_aliases.selectExpr("alias AS word", "canonical")
+    aliases = broadcast_if_small(lists.brand_aliases).selectExpr("alias AS word", "canonical")
     form = F.when(stops_here, None).otherwise(shrink_stretches(word))
     return tokens.join(aliases, "word", "left").withColumn("form", form)
 
 
 def with_lemma(forms: DataFrame, lemmas: DataFrame) -> DataFrame:
     """Look each ``form`` up once: adds ``lemma``, the form itself if the dictionary lacks it, and ``known``."""
-    looked_up = forms.join(lemmas.selectExpr("word AS form", "lemma"), "form", "left")
+    looked_up = forms.join(broadcast_if_small(lemmas).selectExpr("word AS form", "lemma"), "form", "left")
     return looked_up.withColumns({"known": F.col("lemma").isNotNull(), "lemma": F.coalesce("lemma", "form")})
 
 

@@ -10,7 +10,7 @@ from postlens.models.syntax import Parser, parse_posts
 from postlens.operators.analysis import analyze
 from postlens.operators.normalize import normalize
 from postlens.operators.partitioning import gather_brands
-from postlens.sources.exports import DropFolder
+from postlens.sources.drop_folder import DropFolder
 from postlens.sources.folders import require_apart
 from postlens.sources.store import replace_brands
 from postlens.sources.tables import work_table

@@ -8,7 +8,7 @@ from postlens.functions.sentiment import DEFAULT_BLEND, Blend
 from postlens.operators.history import stack_with_origin
 from postlens.operators.partitioning import gather_brands
 from postlens.operators.scoring import SentimentModel, score
-from postlens.sources.folders import require_apart
+from postlens.sources.folders import require_apart, require_not_read_from
 from postlens.sources.store import read_prepared_posts, replace_table
 
 
@@ -27,5 +27,7 @@ def run_score(
 
 def combine_tables(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Store scored tables with differing columns as one, each row marked with its ``origin``. Nothing is merged."""
+    combined = stack_with_origin(tables)
+    require_not_read_from(combined, output)
     # Ids may repeat here, so a large brand is split by size rather than by ranges of them.
-    return replace_table(stack_with_origin(tables).hint("rebalance", "brand"), output)
+    return replace_table(combined.hint("rebalance", "brand"), output)

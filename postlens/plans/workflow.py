@@ -6,7 +6,7 @@ from postlens.operators.selection import EVERYTHING, Selection
 from postlens.plans.preprocess import Preprocessor, run_preprocess
 from postlens.plans.report import Report, run_report
 from postlens.plans.score import store_scores
-from postlens.sources.exports import DropFolder
+from postlens.sources.drop_folder import DropFolder
 from postlens.sources.store import read_prepared_posts
 
 STAGES = ("preprocess", "score", "report")

@@ -12,7 +12,7 @@ from postlens.operators.partitioning import partition_by_post, spread
 from postlens.plans.enrich import Enrichment
 from postlens.plans.preprocess import Preprocessor
 from postlens.sources.archive import unpack_files
-from postlens.sources.exports import DropFolder
+from postlens.sources.drop_folder import DropFolder
 from postlens.sources.folders import new_work_folder
 from postlens.sources.store import read_prepared_posts
 from postlens.sources.tables import read_table, table_path

@@ -8,7 +8,7 @@ from postlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
 from postlens.insights import changes, quality
 from postlens.models.batched import BatchedModel, load_weight_table
 from postlens.operators.partitioning import spread
-from postlens.operators.scoring import classify, explain_scores, with_probabilities
+from postlens.operators.scoring import classify, explain_scores, score, with_probabilities
 from postlens.queries import inputs
 from postlens.sources.folders import qualified
 from postlens.sources.tables import table_path
@@ -16,7 +16,7 @@ from postlens.sources.tables import table_path
 
 def sentiment_logits(spark: SparkSession, tables: str) -> DataFrame:
     """The linear model's logits and class probabilities for each post."""
-    texts = spread(inputs.prepared_posts(spark, tables).select("post_id", "processed_text"))
+    texts = inputs.prepared_posts(spark, tables).select("post_id", "processed_text")
     return with_probabilities(texts, inputs.linear_model(spark, tables)).drop("processed_text")
 
 
@@ -39,7 +39,8 @@ def boost_effect(spark: SparkSession, tables: str) -> DataFrame:
 
 def negative_drivers(spark: SparkSession, tables: str) -> DataFrame:
     """The ten terms that did most to make each brand's posts negative."""
-    return quality.negative_drivers(_explained(spark, tables), inputs.linear_model(spark, tables))
+    model = inputs.linear_model(spark, tables)
+    return quality.negative_drivers(score(_texts_and_tags(spark, tables), model), model)
 
 
 def blend_weight_sweep(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,8 +68,12 @@ def label_drift(spark: SparkSession, tables: str) -> DataFrame:
     return changes.label_drift(inputs.history(spark, tables), inputs.linear_model(spark, tables))
 
 
+def _texts_and_tags(spark: SparkSession, tables: str) -> DataFrame:
+    return inputs.prepared_posts(spark, tables).select("post_id", "brand", "processed_text", "tags")
+
+
 def _explained(spark: SparkSession, tables: str, only_judged: bool = False) -> DataFrame:
-    posts = spread(inputs.prepared_posts(spark, tables).select("post_id", "brand", "processed_text", "tags"))
+    posts = _texts_and_tags(spark, tables)
     if only_judged:
         posts = quality.judged(posts, inputs.human_labels(spark, tables))
     return explain_scores(posts, inputs.linear_model(spark, tables))

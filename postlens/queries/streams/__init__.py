@@ -10,7 +10,7 @@ from postlens.functions.topics import topic_columns
 from postlens.queries import inputs
 from postlens.session import batched_listing
 from postlens.sources.archive import unpack_files
-from postlens.sources.exports import DropFolder
+from postlens.sources.drop_folder import DropFolder
 from postlens.sources.store import read_posts
 from postlens.sources.tables import read_table
 from postlens.streaming import monitors

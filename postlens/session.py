@@ -15,8 +15,6 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SQL_DEFAULTS = {
-    # Room for a full morphological dictionary. Anything larger is joined by shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Word frequencies are heavy-tailed, so splitting a hot key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

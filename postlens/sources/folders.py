@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +83,14 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
             raise ValueError(f"The output {output} overlaps the input {location}")
 
 
+def require_not_read_from(rows: DataFrame, output: str) -> None:
+    """Refuse to replace a table with rows that still have to be read from it."""
+    if exists(rows.sparkSession, output):
+        target = qualified(rows.sparkSession, output) + "/"
+        if any(unquote(path).replace(":///", ":/").startswith(target) for path in rows.inputFiles()):
+            raise ValueError(f"The output {output} overlaps an input")
+
+
 def require_replaceable(spark: SparkSession, output: str) -> None:
     """Refuse to replace a file, or a folder that holds something other than a table: the path is probably mistyped."""
     file_system, path = _resolve(spark, output)

@@ -5,71 +5,88 @@ from pyspark.sql import SparkSession
 
 from postlens.sources.wordlists import WordLists
 
-# Emoji, slang and profanity by lexicon kind, separated by spaces.
+# Emoji, slang, profanity and sarcasm markers, by lexicon kind.
 LEXICON = {
-    "emoji_pos": "😀 😃 😄 😁 😆 😊 😍 🥰 😘 💖 👍 🔥 💯 🎉 🙂 😉 😌 🤗 😎 🤩 🥳 😇 😺 💪 👏 🙌 👌 ✨ 🌟 ⭐ 💥 🎊 🎈 ☺",
-    "emoji_neg": "😡 😠 😞 😢 😭 👎 💔 😤 🤬 😕 🙁 😟 😣 😖 😫 😩 😒 🙄 😬 😓 😔 🤢 🤮 💢",
+    "emoji_pos": (
+        "😀", "😃", "😄", "😁", "😆", "😊", "😍", "🥰", "😘", "💖", "👍", "🔥", "💯", "🎉", "🙂", "😉", "😌",
+        "🤗", "😎", "🤩", "🥳", "😇", "😺", "💪", "👏", "🙌", "👌", "✨", "🌟", "⭐", "💥", "🎊", "🎈", "☺",
+    ),
+    "emoji_neg": (
+        "😡", "😠", "😞", "😢", "😭", "👎", "💔", "😤", "🤬", "😕", "🙁", "😟", "😣", "😖", "😫", "😩", "😒",
+        "🙄", "😬", "😓", "😔", "🤢", "🤮", "💢",
+    ),
     "slang_pos": (
-        "топ огонь имба кайф шик бомба круто класс супер пушка улет зачет зачёт норм нормас четко чётко кайфово "
-        "топчик имбовый годно великолепно"
+        "топ", "огонь", "имба", "кайф", "шик", "бомба", "круто", "класс", "супер", "пушка", "улет", "зачет",
+        "зачёт", "норм", "нормас", "четко", "чётко", "кайфово", "топчик", "имбовый", "годно", "великолепно",
     ),
     "slang_neg": (
-        "жесть капец пипец трэш мрак отстой фигня ужас ужасно кошмар бред дичь плохо неоч развод обман лажа косяк "
-        "глючит тормозит"
+        "жесть", "капец", "пипец", "трэш", "мрак", "отстой", "фигня", "ужас", "ужасно", "кошмар", "бред", "дичь",
+        "плохо", "так себе", "неоч", "развод", "обман", "лажа", "косяк", "глючит", "тормозит",
     ),
     "profanity": (
-        "блин черт хрен дерьмо сука блять хер нахер мудила блядь мразь урод ёпт епт ёпта епта долбаный задолбал "
-        "задолбали пиздец охренеть офигеть охренел мудак козел козёл тварь"
+        "блин", "черт", "хрен", "дерьмо", "сука", "блять", "хер", "нахер", "мудила", "блядь", "мразь", "урод",
+        "ёпт", "епт", "ёпта", "епта", "долбаный", "задолбал", "задолбали", "пиздец", "охренеть", "офигеть",
+        "охренел", "мудак", "козел", "козёл", "тварь",
+    ),
+    "sarcasm": (
+        "ну да", "очень смешно", "ясно", "ну конечно", "да-да", "как же", "очень надо", "гениально", "просто супер",
+        "просто замечательно", "просто прекрасно", "логично",
     ),
 }
 
-# Phrases that sound sarcastic in a post with an exclamation mark, separated by commas.
-SARCASM_MARKERS = (
-    "ну да, очень смешно, ясно, ну конечно, да-да, как же, очень надо, гениально, просто супер, "
-    "просто замечательно, просто прекрасно, логично"
-)
-
-# The ways in which people spell each brand.
+# The ways in which people spell a brand, each with its display name.
 BRAND_ALIASES = {
-    "Mvideo": ("мвидео", "mvideo"),
-    "Yandex Market": ("яндекс маркет", "yandex market"),
-    "Eldorado": ("эльдорадо",),
-    "DNS": ("dns", "днс"),
-    "OZON": ("ozon", "озон"),
-    "Wildberries": ("wildberries", "вайлдберрис", "вб"),
-    "Aliexpress": ("aliexpress", "алиэкспресс"),
+    "мвидео": "Mvideo",
+    "mvideo": "Mvideo",
+    "яндекс маркет": "Yandex Market",
+    "yandex market": "Yandex Market",
+    "эльдорадо": "Eldorado",
+    "dns": "DNS",
+    "днс": "DNS",
+    "ozon": "OZON",
+    "озон": "OZON",
+    "wildberries": "Wildberries",
+    "вайлдберрис": "Wildberries",
+    "вб": "Wildberries",
+    "aliexpress": "Aliexpress",
+    "алиэкспресс": "Aliexpress",
 }
 
-# The keywords of each topic, separated by spaces.
+# The keywords of each topic.
 TOPIC_KEYWORDS = {
-    "TOPIC_CHATBOT": "чат бот чатбот ассистент поддержка автоответ помощник хелпер чатик ботик оператор",
+    "TOPIC_CHATBOT": (
+        "чат", "бот", "чатбот", "ассистент", "поддержка", "автоответ", "помощник", "хелпер", "чатик", "ботик",
+        "оператор",
+    ),
     "TOPIC_PERSONALIZATION": (
-        "персонализация рекомендация подбор индивидуальный персональный кастомизация фильтр персонификация "
-        "индивидуализация"
+        "персонализация", "рекомендация", "подбор", "индивидуальный", "персональный", "кастомизация", "фильтр",
+        "персонификация", "индивидуализация",
     ),
     "TOPIC_PRICING": (
-        "цена стоимость скидка дорого дешево акция ценообразование прайс прейскурант рассчет дороговато дешман "
-        "выгодно переплата кэшбэк"
+        "цена", "стоимость", "скидка", "дорого", "дешево", "акция", "ценообразование", "прайс", "прейскурант",
+        "рассчет", "дороговато", "дешман", "выгодно", "переплата", "кэшбэк",
     ),
     "TOPIC_SUGGESTIONS": (
-        "совет предложение рекомендовать автоподстановка suggest саджест поиск подсказка автозаполнение"
+        "совет", "предложение", "рекомендовать", "автоподстановка", "suggest", "саджест", "поиск", "подсказка",
+        "автозаполнение",
+    ),
+    "TOPIC_DELIVERY_TIME": (
+        "доставка", "курьер", "ждать", "долго", "быстро", "срок", "опоздание", "ожидание", "задержка",
+        "промедление", "привезли",
     ),
-    "TOPIC_DELIVERY_TIME": "доставка курьер ждать долго быстро срок опоздание ожидание задержка промедление привезли",
 }
 
 
 def retail_word_lists(spark: SparkSession) -> WordLists:
     """The built-in lists with Spark's Russian stop words. The dictionary is empty: add one, or use an analyser."""
-    entries = {kind: terms.split() for kind, terms in LEXICON.items()}
-    entries["sarcasm"] = SARCASM_MARKERS.split(", ")
-    entries["stop_word"] = StopWordsRemover.loadDefaultStopWords("russian")
+    entries = LEXICON | {"stop_word": StopWordsRemover.loadDefaultStopWords("russian")}
     return WordLists.from_rows(
         spark,
         lexicon=[(kind, term) for kind, terms in entries.items() for term in terms],
-        brand_aliases=[(alias, brand) for brand, aliases in BRAND_ALIASES.items() for alias in aliases],
+        brand_aliases=BRAND_ALIASES.items(),
         topic_keywords=[
             (place, topic, keyword)
             for place, (topic, keywords) in enumerate(TOPIC_KEYWORDS.items(), 1)
-            for keyword in keywords.split()
+            for keyword in keywords
         ],
     )

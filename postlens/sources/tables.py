@@ -1,7 +1,12 @@
 """Named Parquet tables in a folder, and guarded access to the small ones that configure a job."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from postlens.sources.folders import new_work_folder, require_replaceable
 
@@ -35,6 +40,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A small table from tuples, or from dicts whose missing fields are null.
+
+    It goes through Arrow, because Spark knows the size of such a table and not of one made from a Python list.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def store_table(rows: DataFrame, location: str) -> DataFrame:
     """Make the rows the whole content of an unpartitioned table, and return the stored table."""
     require_replaceable(rows.sparkSession, location)

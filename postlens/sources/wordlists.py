@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from postlens.functions.topics import TOPIC_PREFIX
 from postlens.language import RUSSIAN, Language
-from postlens.sources.tables import SCHEMAS, collect_if_small, collect_settings, read_table, require_unique
+from postlens.sources.tables import (
+    SCHEMAS,
+    collect_if_small,
+    collect_settings,
+    literal_table,
+    read_table,
+    require_unique,
+)
 
 TABLES = ("lexicon", "brand_aliases", "topic_keywords", "lemmas")
 # The kinds of lexicon entries that are compared with terms.
@@ -25,7 +32,7 @@ class WordLists:
     ``lexicon`` has ``(kind, term)`` and ``topic_keywords`` has ``(topic_ord, topic, keyword)``; their rows may repeat.
     While they have at most ``max_inline_entries`` rows together, they become set tests inside the plan, and beyond
     that they are joined. ``brand_aliases`` has ``(alias, canonical)`` and ``lemmas`` has ``(word, lemma)``, each with
-    a unique first column. These two are always joined, and Spark broadcasts them only while they are small enough.
+    a unique first column. These two are always joined, by broadcast while they are small and by shuffle beyond.
     """
 
     lexicon: DataFrame
@@ -44,7 +51,7 @@ class WordLists:
     def from_rows(cls, spark: SparkSession, language: Language = RUSSIAN, **rows: Iterable[tuple]) -> WordLists:
         """Use rows given by table name; a table that is left out is empty."""
         tables = dict.fromkeys(TABLES, ()) | rows
-        frames = {name: spark.createDataFrame(list(entries), SCHEMAS[name]) for name, entries in tables.items()}
+        frames = {name: literal_table(spark, SCHEMAS[name], entries) for name, entries in tables.items()}
         return cls(**frames, language=language)
 
     def validate(self) -> None:

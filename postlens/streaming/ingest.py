@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens.operators.partitioning import gather_brands
 from postlens.plans.enrich import Enrichment
 from postlens.plans.preprocess import Preprocessor, quarantine_of
-from postlens.sources.exports import DropFolder
+from postlens.sources.drop_folder import DropFolder
 from postlens.sources.store import append_batch
 from postlens.streaming.runner import StreamRun
 

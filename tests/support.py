@@ -6,11 +6,9 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from postlens.sources.tables import literal_table
 from postlens.streaming.ingest import RAW_POST_SCHEMA
 
 SCORED_SCHEMA = (
@@ -65,13 +63,6 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> int:
     return len(expected)
 
 
-def table(spark: SparkSession, schema: str, values: Iterable[tuple | dict]) -> DataFrame:
-    """A small table from tuples, or from dicts whose missing fields are null."""
-    struct = StructType.fromDDL(schema)
-    records = [value if isinstance(value, dict) else dict(zip(struct.names, value)) for value in values]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def write_files(folder: Path, files: dict[str, str]) -> str:
     """Write texts under a folder exactly as given, and return the folder."""
     for name, content in files.items():
@@ -88,7 +79,7 @@ def data_files(folder: Path) -> dict[Path, int]:
 def raw_posts(spark: SparkSession, *posts: dict) -> DataFrame:
     """Loaded posts, numbered from 1, with plain values for all that is not given."""
     defaults = {"file_name": "site_posts_acme.csv", "date": "2024-08-01", "scraped_at": at("2024-08-02")}
-    return table(spark, RAW_POST_SCHEMA, [{"post_id": n, **defaults, **post} for n, post in enumerate(posts, 1)])
+    return literal_table(spark, RAW_POST_SCHEMA, _numbered(posts, defaults))
 
 
 def scored_posts(spark: SparkSession, *posts: dict) -> DataFrame:
@@ -101,12 +92,16 @@ def scored_posts(spark: SparkSession, *posts: dict) -> DataFrame:
         "sentiment": "neutral",
         "sentiment_confidence": 0.5,
     }
-    return table(spark, SCORED_SCHEMA, [{"post_id": n, **defaults, **post} for n, post in enumerate(posts, 1)])
+    return literal_table(spark, SCORED_SCHEMA, _numbered(posts, defaults))
+
+
+def _numbered(posts: Iterable[dict], defaults: dict) -> list[dict]:
+    return [{"post_id": number, **defaults, **post} for number, post in enumerate(posts, 1)]
 
 
 def texts(spark: SparkSession, *values: str | None) -> DataFrame:
     """Posts with just a text, numbered from 0."""
-    return table(spark, "post_id bigint, combined_text string", enumerate(values))
+    return literal_table(spark, "post_id bigint, combined_text string", enumerate(values))
 
 
 def executed_plan(frame: DataFrame) -> str:

@@ -7,11 +7,12 @@ from pyspark.errors import SparkRuntimeException
 
 from postlens.language import Language
 from postlens.operators.analysis import analyze
+from postlens.operators.partitioning import BROADCAST_SETTING
 from postlens.operators.tokens import negated_by_parse, token_table
 from postlens.session import temporary_settings
-from postlens.sources.tables import SCHEMAS
+from postlens.sources.tables import SCHEMAS, literal_table
 from postlens.sources.wordlists import WordLists
-from tests.support import rows, table, texts
+from tests.support import rows, texts
 
 # Text, terms, tags and topics, the last two without their prefixes.
 CASES = [
@@ -67,7 +68,7 @@ def test_text_case(results, number):
 
 
 def test_lists_too_large_to_inline_or_broadcast_give_the_same_results(spark, lists, results):
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "-1"}):
         assert outcomes(spark, replace(lists, max_inline_entries=0)) == results
 
 
@@ -81,13 +82,13 @@ def test_a_long_post_is_analysed_to_its_end(spark, lists):
 def test_columns_of_any_name_pass_through(spark, lists):
     schema = "post_id bigint, combined_text string, word int, `a.b` string, items array<int>"
 
-    analysed = analyze(table(spark, schema, [(1, "цены", 7, "x", [1])]), lists)
+    analysed = analyze(literal_table(spark, schema, [(1, "цены", 7, "x", [1])]), lists)
 
     assert rows(analysed, "word", "`a.b`", "items", "processed_text") == [(7, "x", [1], "цена")]
 
 
 def test_a_repeated_id_is_an_error_rather_than_two_merged_posts(spark, lists):
-    posts = table(spark, "post_id bigint, combined_text string", [(1, "бот"), (1, "чат")])
+    posts = literal_table(spark, "post_id bigint, combined_text string", [(1, "бот"), (1, "чат")])
 
     with pytest.raises(SparkRuntimeException, match="post_id 1 is not unique"):
         analyze(posts, lists).collect()
@@ -130,7 +131,7 @@ def test_tokens_have_positions_without_gaps(spark):
 
 
 def test_a_tree_replaces_word_order_even_if_it_is_empty(spark, lists):
-    parses = table(spark, SCHEMAS["post_parses"], [(0, [3, 3, 3, 3]), (1, []), (9, [0])])
+    parses = literal_table(spark, SCHEMAS["post_parses"], [(0, [3, 3, 3, 3]), (1, []), (9, [0])])
 
     analysed = analyze(texts(spark, *["никогда такого не видел"] * 3), lists, parses)
 
@@ -143,7 +144,7 @@ def test_a_tree_replaces_word_order_even_if_it_is_empty(spark, lists):
 
 def test_stale_heads_mark_nothing(spark):
     trees = [[3, 0, 3, 3], [0], [1, 1, None], [-1, 0, 4, 0]]
-    parses = table(spark, SCHEMAS["post_parses"], enumerate(trees))
+    parses = literal_table(spark, SCHEMAS["post_parses"], enumerate(trees))
 
     marked = negated_by_parse(texts(spark, *["не # ни видел"] * 4), parses)
 

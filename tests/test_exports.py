@@ -11,9 +11,12 @@ from pyspark.errors import PythonException
 
 from postlens.session import temporary_settings
 from postlens.sources.archive import unpack_files
-from postlens.sources.exports import DropFolder, Exports
-from tests.support import in_order, rows, table, write_files
+from postlens.sources.drop_folder import DropFolder
+from postlens.sources.exports import Exports
+from postlens.sources.tables import literal_table
+from tests.support import in_order, rows, write_files
 
+ARCHIVE = "file_path string, content string"
 FILES = {
     "a/site_posts_042.csv": '\ufeff\r\ndate,title,post_text\r\n\r\nd,"x,\r\n\r\n""y""",\\\r\nNA, null ,""',
     "b [1]/site_posts_a+б %20.csv": "post_text,brand,likes,title,date\ntext,wrong,5,t,d\nshort,\n \n1,2,3,4,5,6\n",
@@ -65,7 +68,7 @@ def test_every_file_gets_a_status(drop):
 
 
 def test_the_quarantine_says_what_is_wrong_with_what(spark, tmp_path):
-    Exports.of_texts(table(spark, "file_path string, content string", FILES.items())).quarantine(str(tmp_path))
+    Exports.of_texts(literal_table(spark, ARCHIVE, FILES.items())).quarantine(str(tmp_path))
 
     rejects = spark.read.parquet(str(tmp_path))
     assert rows(rejects.where("reason = 'wrong_cell_count'"), "record_no", "detail", "record") == [
@@ -83,7 +86,7 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
     dialects = [{}, {"quoting": csv.QUOTE_ALL}, {"quoting": csv.QUOTE_ALL, "lineterminator": "\n"}]
     files = [(f"site_posts_{n}.csv", as_csv(records, **dialect)) for n, dialect in enumerate(dialects)]
 
-    posts = Exports.of_texts(table(spark, "file_path string, content string", files)).posts()
+    posts = Exports.of_texts(literal_table(spark, ARCHIVE, files)).posts()
 
     assert rows(posts, "record_no", "date", "title", "post_text") == in_order(numbered(records) * len(files))
 
@@ -102,7 +105,7 @@ def test_a_large_file_is_read_by_many_tasks_although_cells_span_splits(spark, tm
 
 def test_a_cell_of_a_million_quotes_and_lines(spark):
     record = ("d", '"\n' * 500_000, "b")
-    files = table(spark, "file_path string, content string", [("site_posts_a.csv", as_csv([record]))])
+    files = literal_table(spark, ARCHIVE, [("site_posts_a.csv", as_csv([record]))])
 
     assert rows(Exports.of_texts(files).posts(), "date", "title", "post_text") == [record]
 
@@ -134,11 +137,11 @@ def test_a_folder_without_exports_is_an_error(spark, tmp_path):
 
 
 def test_an_archive_is_unpacked_byte_for_byte(spark, tmp_path):
-    assert unpack_files(table(spark, "file_path string, content string", FILES.items()), str(tmp_path)) == len(FILES)
+    assert unpack_files(literal_table(spark, ARCHIVE, FILES.items()), str(tmp_path)) == len(FILES)
 
     assert {name: (tmp_path / name).read_bytes().decode() for name in FILES} == FILES
 
 
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="leads out of the folder"):
-        unpack_files(table(spark, "file_path string, content string", [("../outside.csv", "")]), str(tmp_path / "drop"))
+        unpack_files(literal_table(spark, ARCHIVE, [("../outside.csv", "")]), str(tmp_path / "drop"))

@@ -12,7 +12,8 @@ from postlens.functions.files import EXPORT_NAMING
 from postlens.functions.numbers import exact_product, fraction_order
 from postlens.functions.text import combine_text, split_terms
 from postlens.session import temporary_settings
-from tests.support import at, table
+from postlens.sources.tables import literal_table
+from tests.support import at
 
 DATES = {
     "2024-03-01T01:30:00+03:00": "2024-02-29 22:30:00",
@@ -36,7 +37,7 @@ DATES = {
 
 
 def evaluate(spark, expression, values, kind="string") -> list:
-    frame = table(spark, f"value {kind}", [(value,) for value in values])
+    frame = literal_table(spark, f"value {kind}", [(value,) for value in values])
     return [row[0] for row in frame.select(expression(F.col("value"))).collect()]
 
 
@@ -85,7 +86,7 @@ def test_terms_and_their_neighbours(spark):
 def test_fractions_are_ordered_exactly_where_doubles_tie(spark):
     big = 10**13
     fractions = [(big - 1, big), (big - 2, big - 1), (1, 3), (2, 6), (-1, 3), (-5, 3), (-3, 3), (0, 7), (big, 1)]
-    frame = table(spark, "a bigint, b bigint", fractions)
+    frame = literal_table(spark, "a bigint, b bigint", fractions)
 
     keys = [tuple(row[0]) for row in frame.select(fraction_order(F.col("a"), F.col("b"))).collect()]
 

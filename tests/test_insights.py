@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from postlens.insights import authors, brands, curation, quality, timeline, wording
 from postlens.operators.items import count_items
-from postlens.operators.ranking import top_per_group
+from postlens.operators.ranking import number_per_group, top_per_group
 from postlens.operators.scoring import explain_scores
 from postlens.session import temporary_settings
-from tests.support import at, in_order, rows, scored_posts, table, texts
+from postlens.sources.tables import literal_table
+from tests.support import at, in_order, rows, scored_posts, texts
 
 
 def test_items_are_counted_per_occurrence_and_per_row(spark):
-    posts = table(spark, "tags array<string>", [(["b", "a", None, "b"],), (["b"],), (["b"],), ([],), (None,)])
+    posts = literal_table(spark, "tags array<string>", [(["b", "a", None, "b"],), (["b"],), (["b"],), ([],), (None,)])
 
     assert rows(count_items(posts, F.col("tags"), "tag")) == [("a", 1, 1), ("b", 4, 3)]
 
@@ -31,6 +32,15 @@ def test_top_lists_are_exact_at_any_length(spark, limit):
     assert rows(top) == in_order([(1, False, 1), (0, False, 2), *((5_000 - n, True, n) for n in range(1, limit + 1))])
 
 
+def test_numbering_continues_across_ranges(spark):
+    numbers = spark.range(1_000).withColumn("large", F.col("id") >= 100)
+
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = rows(number_per_group(numbers, "large", "id"), "id", "place")
+
+    assert numbered == in_order((number, number + 1 if number < 100 else number - 99) for number in range(1_000))
+
+
 def test_a_timeline_that_spans_many_segments_loses_no_shift(spark):
     chance = random.Random(0)
     moods = chance.choices(["positive", "neutral", "negative"], k=400)

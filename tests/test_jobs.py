@@ -8,10 +8,12 @@ from postlens.functions.sentiment import Blend
 from postlens.plans.enrich import ResumableRun
 from postlens.plans.preprocess import Preprocessor, quarantine_of, run_preprocess
 from postlens.plans.report import run_report
+from postlens.plans.score import combine_tables
 from postlens.plans.stories import merge_scrape, story_table
 from postlens.plans.workflow import run_workflow
-from postlens.sources.exports import DropFolder
+from postlens.sources.drop_folder import DropFolder
 from postlens.sources.store import replace_brands
+from postlens.sources.tables import literal_table
 from tests.support import at, data_files, raw_posts, rows, write_files
 
 EXPORTS = {
@@ -64,6 +66,18 @@ def test_exports_without_a_good_record_give_an_empty_report(spark, tmp_path, pre
     assert rows(report.kpis(), "posts", "avg_length") == [(0, None)]
 
 
+def test_combining_matches_columns_by_name_and_spares_its_inputs(spark, tmp_path):
+    old = literal_table(spark, "post_id bigint, brand string, source string", [(1, "a", "forum")])
+    new = literal_table(spark, "rating int, brand string, post_id bigint", [(5, "a", 1)])
+    tables = {"history": replace_brands(old, str(tmp_path / "the history")), "new": new}
+
+    with pytest.raises(ValueError, match="overlaps"):
+        combine_tables(tables, str(tmp_path / "the history"))
+    combined = combine_tables(tables, str(tmp_path / "combined"))
+
+    assert rows(combined, "origin", "source", "rating") == [("history", "forum", None), ("new", None, 5)]
+
+
 def test_an_analyser_and_a_parser_can_join_the_preprocessing(spark, lists):
     def last_token_is_root(posts):
         return [[len(tokens) - 1] * len(tokens) for tokens in posts]

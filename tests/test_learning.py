@@ -13,8 +13,8 @@ from postlens.learning.keywords import suggest_keywords
 from postlens.learning.sentiment import BayesClassifier
 from postlens.learning.themes import Themes
 from postlens.queries import inputs, learning
-from postlens.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, rows, scored_posts, table
+from postlens.sources.tables import SCHEMAS, literal_table
+from tests.support import assert_same_rows, rows, scored_posts
 
 FLAGS = ["topic_chatbot", "topic_personalization", "topic_pricing", "topic_suggestions", "topic_delivery_time"]
 
@@ -59,7 +59,8 @@ def test_held_out_labels_never_reach_the_classifier(spark):
     )
 
     def predictions(*labels: tuple) -> list[tuple]:
-        return rows(BayesClassifier.train(posts, table(spark, SCHEMAS["sentiment_labels"], labels)).predict(posts))
+        classifier = BayesClassifier.train(posts, literal_table(spark, SCHEMAS["sentiment_labels"], labels))
+        return rows(classifier.predict(posts))
 
     taught = [(1, "positive", False), (2, "negative", False), (9, "neutral", False)]
     assert predictions(*taught, (3, "neutral", True)) == predictions(*taught, (3, None, False))
@@ -79,7 +80,7 @@ def test_topics_are_recognised_without_their_keywords(spark, large_tables, histo
 
 
 def test_neither_test_flags_nor_keywords_move_a_topic_probability(spark):
-    keywords = table(spark, SCHEMAS["topic_keywords"], [(1, "TOPIC_PRICING", "цена")] * 2)
+    keywords = literal_table(spark, SCHEMAS["topic_keywords"], [(1, "TOPIC_PRICING", "цена")] * 2)
     training = [
         *[{"processed_text": "цена рубль", "topic_pricing": 1, "topic_chatbot": 0}] * 4,
         *[{"processed_text": "окно", "topic_pricing": 0}] * 4,
@@ -111,7 +112,8 @@ def test_suggested_keywords_belong_to_their_topic(spark, large_tables, history):
 
 
 def test_similarity_is_the_correlation_with_the_keywords(spark):
-    keywords = table(spark, SCHEMAS["topic_keywords"], [(1, "TOPIC_PRICING", "цена"), (2, "TOPIC_CHATBOT", "бот")])
+    listed = [(1, "TOPIC_PRICING", "цена"), (2, "TOPIC_CHATBOT", "бот")]
+    keywords = literal_table(spark, SCHEMAS["topic_keywords"], listed)
     posts = posts_of(spark, "цена рубль рубль все NEG_да", "цена рубль все NEG_да", "рубль окно все", "окно бот все")
 
     suggestions = suggest_keywords(posts, keywords, min_posts=2)
@@ -170,21 +172,22 @@ def test_clusters_of_fewer_kinds_than_asked_for(spark):
     assert rows(clusters.leading_terms(), "posts", "term", "weight") == [(2, "оплата", 1.0), (3, "курьер", 1.0)]
 
 
-@pytest.mark.parametrize("limits", [graphs.DEFAULT_LIMITS, graphs.GraphLimits(0, 2)], ids=["broadcast", "split hubs"])
-def test_centrality_agrees_with_matrix_iteration(spark, limits):
+@pytest.mark.parametrize("links_per_task", [graphs.LINKS_PER_TASK, 2], ids=["whole hubs", "split hubs"])
+def test_centrality_agrees_with_matrix_iteration(spark, links_per_task):
     posts = posts_of(spark, "a b a a c", "d a  e", "b c", "lonely", "")
     weights = np.array([[0, 2, 1, 1, 1], [2, 0, 1, 0, 0], [1, 1, 0, 0, 0], [1, 0, 0, 0, 0], [1, 0, 0, 0, 0]])
     strength, scores = weights.sum(axis=0), np.full(5, 1 / 5)
     for _ in range(6):
         scores = 0.15 / 5 + 0.85 * weights @ (scores / strength)
 
-    central = graphs.central_terms(posts.union(posts), steps=6, limits=limits)
+    central = graphs.central_terms(posts.union(posts), steps=6, links_per_task=links_per_task)
 
     assert_same_rows(central.drop("brand").collect(), zip("abcde", strength.tolist(), scores.tolist()))
 
 
 def test_polarity_flows_from_anchors_that_stay_put(spark):
-    lexicon = table(spark, SCHEMAS["lexicon"], [("slang_pos", "топ"), ("slang_neg", "топ"), ("slang_neg", "мрак")])
+    slang = [("slang_pos", "топ"), ("slang_neg", "топ"), ("slang_neg", "мрак")]
+    lexicon = literal_table(spark, SCHEMAS["lexicon"], slang)
 
     polarity = graphs.slang_polarity(posts_of(spark, "топ x топ x мрак топ", "y z"), lexicon, steps=2)
 

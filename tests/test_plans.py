@@ -3,8 +3,13 @@
 import datetime as dt
 import re
 
+from postlens.operators.normalize import with_combined_text
+from postlens.operators.partitioning import BROADCAST_SETTING
 from postlens.operators.selection import Selection
-from postlens.queries import inputs, reports, trends
+from postlens.operators.tokens import annotate, token_table
+from postlens.queries import inputs, reports, text, trends
+from postlens.session import temporary_settings
+from postlens.sources.retail_lists import retail_word_lists
 from postlens.sources.store import replace_table
 from tests.support import executed_plan, scored_posts
 
@@ -24,6 +29,21 @@ def test_analysis_and_scoring_read_tokenise_and_shuffle_the_posts_once(spark, sm
     assert count(r"\*\(\d+\) Generate", plan) == count("Generate", plan) == 2
 
 
+def test_lookup_tables_are_broadcast_only_up_to_the_limit(spark, small_tables):
+    def broadcasts(limit: int) -> int:
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: str(limit)}):
+            return count("BroadcastHashJoin", executed_plan(text.annotate_tokens(spark, small_tables)))
+
+    # The aliases take about a kilobyte and the dictionary about a hundred.
+    assert [broadcasts(limit) for limit in (0, 10_000, 1_000_000)] == [0, 1, 2]
+
+
+def test_the_built_in_lists_cause_no_shuffle_of_tokens(spark, small_tables):
+    tokens = token_table(with_combined_text(inputs.raw_posts(spark, small_tables)))
+
+    assert count(r"\bExchange ", executed_plan(annotate(tokens, retail_word_lists(spark)))) == 0
+
+
 def test_a_selection_prunes_partitions_and_reaches_the_scan(spark, tmp_path):
     stored = replace_table(scored_posts(spark, {"brand": "a"}, {"brand": "b"}), str(tmp_path))
     selection = Selection(["negative"], brands=["a"], date_from=dt.date(2024, 1, 1), date_to=dt.date(2024, 2, 1))

@@ -8,8 +8,8 @@ from postlens.insights import overview
 from postlens.insights.views import SavedViews
 from postlens.operators.selection import Selection
 from postlens.plans.report import Report
-from postlens.sources.tables import SCHEMAS
-from tests.support import at, rows, scored_posts, table
+from postlens.sources.tables import SCHEMAS, literal_table
+from tests.support import at, rows, scored_posts
 
 JANUARY = {"date_from": dt.date(2024, 1, 1), "date_to": dt.date(2024, 1, 10)}
 
@@ -98,6 +98,6 @@ def test_snippets_count_code_points(spark):
 def test_any_number_of_saved_views(spark, posts, count):
     views = [{"view_name": f"{number:02}", "sentiments": ["neutral"] * (number % 2)} for number in range(count)]
 
-    kpis = SavedViews(table(spark, SCHEMAS["saved_views"], views)).kpis(posts)
+    kpis = SavedViews(literal_table(spark, SCHEMAS["saved_views"], views)).kpis(posts)
 
     assert rows(kpis, "view_name", "posts") == [(f"{number:02}", 2 * (number % 2)) for number in range(count)]

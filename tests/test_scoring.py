@@ -20,8 +20,9 @@ from postlens.models.transformer import onnx_transformer
 from postlens.operators.scoring import classify, explain_scores, score
 from postlens.operators.tokens import negated_by_parse
 from postlens.queries import inputs, text
+from postlens.sources.tables import literal_table
 from postlens.sources.wordlists import WordLists
-from tests.support import assert_same_rows, rows, table, texts
+from tests.support import assert_same_rows, rows, texts
 
 PREPARED = "post_id bigint, processed_text string, tags array<string>"
 
@@ -39,7 +40,7 @@ BLENDS = [
 
 
 def test_blending_and_ties(spark):
-    cases = table(spark, "p_neg double, p_neu double, p_pos double, up int, down int", BLENDS)
+    cases = literal_table(spark, "p_neg double, p_neu double, p_pos double, up int, down int", BLENDS)
     scores = DEFAULT_BLEND.scores(ClassScores.of("p"), F.col("up"), F.col("down"))
 
     assert [tuple(row) for row in cases.select("*", scores.label(), scores.confidence()).collect()] == BLENDS
@@ -58,7 +59,7 @@ def test_missing_text_is_neutral_and_only_boost_tags_matter(spark, model):
         (4, "NEG_рекомендовать", []),
     ]
 
-    scored = score(table(spark, PREPARED, posts), model)
+    scored = score(literal_table(spark, PREPARED, posts), model)
 
     assert scored.columns == ["post_id", "processed_text", "tags", "sentiment", "sentiment_confidence"]
     assert rows(scored, "post_id", "sentiment", "sentiment_confidence") == [
@@ -70,7 +71,7 @@ def test_missing_text_is_neutral_and_only_boost_tags_matter(spark, model):
 
 
 def test_the_input_limit_and_huge_logits(spark, model):
-    posts = table(spark, PREPARED, [(1, "слово  " * 511 + "ужас супер", []), (2, "супер " * 600, [])])
+    posts = literal_table(spark, PREPARED, [(1, "слово  " * 511 + "ужас супер", []), (2, "супер " * 600, [])])
 
     limited = explain_scores(posts, model).orderBy("post_id").collect()
     unlimited = LinearModel(model.weights, max_terms=None).with_logits(posts)
@@ -83,7 +84,7 @@ def test_the_input_limit_and_huge_logits(spark, model):
 @pytest.mark.parametrize(("order", "batch_size"), [(LABELS, 1), (("neutral", "negative", "positive"), 32)])
 def test_a_python_model_agrees_with_the_join_in_any_class_order(spark, settings_folder, model, order, batch_size):
     words = [None, "", "топ топ ужас", "цена", "ужас " * 600, "супер ужас"]
-    posts = table(spark, "post_id bigint, body string", enumerate(words))
+    posts = literal_table(spark, "post_id bigint, body string", enumerate(words))
     load = partial(load_weight_table, f"file:{settings_folder}/token_weights.parquet", order)
 
     in_python = classify(posts, BatchedModel(load, order, batch_size), "body")

@@ -9,8 +9,8 @@ from postlens.operators.partitioning import gather_brands
 from postlens.sources import folders
 from postlens.sources.revisions import KeyedTable
 from postlens.sources.store import append_batch, read_posts, read_prepared_posts, replace_table
-from postlens.sources.tables import collect_settings
-from tests.support import in_order, rows, table
+from postlens.sources.tables import collect_settings, literal_table
+from tests.support import in_order, rows
 
 POSTS = "post_id bigint, brand string"
 
@@ -19,14 +19,14 @@ POSTS = "post_id bigint, brand string"
 def test_brand_names_survive_storage(spark, tmp_path, brands):
     posts = list(enumerate(brands))
 
-    assert rows(replace_table(table(spark, POSTS, posts), str(tmp_path))) == posts
+    assert rows(replace_table(literal_table(spark, POSTS, posts), str(tmp_path))) == posts
     assert rows(read_posts(spark, str(tmp_path))) == posts
 
 
 def test_replacing_a_table_removes_brands_that_are_gone(spark, tmp_path):
-    replace_table(table(spark, POSTS, [(1, "a"), (2, "b")]), str(tmp_path))
+    replace_table(literal_table(spark, POSTS, [(1, "a"), (2, "b")]), str(tmp_path))
 
-    assert rows(replace_table(table(spark, POSTS, [(3, "b")]), str(tmp_path))) == [(3, "b")]
+    assert rows(replace_table(literal_table(spark, POSTS, [(3, "b")]), str(tmp_path))) == [(3, "b")]
 
 
 def test_something_that_is_not_a_table_is_never_replaced(spark, tmp_path):
@@ -35,13 +35,13 @@ def test_something_that_is_not_a_table_is_never_replaced(spark, tmp_path):
 
     for location in (tmp_path, notes):
         with pytest.raises(ValueError, match="will not be replaced"):
-            replace_table(table(spark, POSTS, [(1, "a")]), str(location))
+            replace_table(literal_table(spark, POSTS, [(1, "a")]), str(location))
     assert notes.read_text() == "keep me"
 
 
 def test_a_batch_that_is_written_again_is_not_doubled(spark, tmp_path):
     for batch_id, post in [(0, (1, "a")), (1, (2, "a")), (1, (2, "a"))]:
-        append_batch(table(spark, POSTS, [post]), str(tmp_path), batch_id)
+        append_batch(literal_table(spark, POSTS, [post]), str(tmp_path), batch_id)
 
     assert rows(read_posts(spark, str(tmp_path)), "post_id") == [(1,), (2,)]
 
@@ -56,10 +56,10 @@ def test_a_dominant_brand_is_split_over_partitions(spark):
 
 
 def test_one_file_per_brand_is_read_by_column_name(spark, tmp_path):
-    table(spark, "processed_text string, rating int", [("a", 5), ("a", 5)]).toPandas().to_parquet(
+    literal_table(spark, "processed_text string, rating int", [("a", 5), ("a", 5)]).toPandas().to_parquet(
         tmp_path / "prepared_site_a+b c.parquet"
     )
-    table(spark, "brand string, processed_text string", [("wrong", "b")]).toPandas().to_parquet(
+    literal_table(spark, "brand string, processed_text string", [("wrong", "b")]).toPandas().to_parquet(
         tmp_path / "prepared_site_042.parquet"
     )
 
@@ -79,7 +79,7 @@ def test_a_keyed_table_keeps_the_last_value_across_snapshots(spark, tmp_path):
     stored, expected = KeyedTable(spark, str(tmp_path), ("key",)), {}
     for revision in [*range(17), 16, 17]:
         changes = {revision % 5: revision, 100 + revision: None}
-        stored.upsert(table(spark, "key int, value int", changes.items()), revision)
+        stored.upsert(literal_table(spark, "key int, value int", changes.items()), revision)
         expected |= changes
 
     assert rows(stored.read()) == in_order(expected.items())
@@ -88,11 +88,11 @@ def test_a_keyed_table_keeps_the_last_value_across_snapshots(spark, tmp_path):
 
 def test_a_half_written_revision_is_invisible_and_is_replaced(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ("key",))
-    stored.upsert(table(spark, "key int, value int", [(1, 1)]))
-    table(spark, "key int, value int", [(2, 99)]).write.parquet(str(tmp_path / "revision=1"))
+    stored.upsert(literal_table(spark, "key int, value int", [(1, 1)]))
+    literal_table(spark, "key int, value int", [(2, 99)]).write.parquet(str(tmp_path / "revision=1"))
 
     assert rows(stored.read()) == [(1, 1)]
-    stored.upsert(table(spark, "key int, value int", [(3, 3)]))
+    stored.upsert(literal_table(spark, "key int, value int", [(3, 3)]))
     assert rows(stored.read()) == [(1, 1), (3, 3)]
     with pytest.raises(ValueError, match="does not follow"):
         stored.upsert(stored.read(), revision=0)

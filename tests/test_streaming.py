@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postlens.plans.preprocess import quarantine_of
-from postlens.sources.exports import DropFolder
+from postlens.sources.drop_folder import DropFolder
 from postlens.sources.revisions import KeyedTable
 from postlens.sources.store import read_posts
 from postlens.streaming import ingest, monitors
