@@ -11,8 +11,8 @@ from postlens.operators.history import stack
 from postlens.operators.items import count_items, explode_items
 from postlens.operators.partitioning import broadcast_if_small, partition_by_post
 from postlens.operators.tokens import annotate, plain_and_negated, screen_tokens, token_table, with_lemma
-from postlens.sources.tables import work_table
 from postlens.sources.wordlists import TERM_KINDS, WordLists
+from postlens.sources.workspace import work_table
 
 ALIAS_LIST = "brand_alias"
 

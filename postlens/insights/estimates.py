@@ -12,7 +12,7 @@ from postlens.insights.overview import sentiment_shares
 from postlens.insights.terms import post_terms
 from postlens.operators.history import dated
 from postlens.operators.ranking import top_per_group
-from postlens.sources.tables import work_table
+from postlens.sources.workspace import work_table
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_PRECISION = 14

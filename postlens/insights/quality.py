@@ -16,7 +16,7 @@ from postlens.operators.history import each_post_once
 from postlens.operators.items import count_items
 from postlens.operators.ranking import top_per_group
 from postlens.operators.scoring import blended_scores
-from postlens.sources.tables import work_table
+from postlens.sources.workspace import work_table
 
 
 def judged(posts: DataFrame, labels: DataFrame) -> DataFrame:

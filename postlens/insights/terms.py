@@ -12,7 +12,7 @@ from postlens.operators.history import dated, each_post_once
 from postlens.operators.items import count_items
 from postlens.operators.ranking import top_per_group
 from postlens.sources.folders import checkpoint
-from postlens.sources.tables import work_table
+from postlens.sources.workspace import work_table
 
 # No real term is empty.
 EVERY_POST = ""

@@ -15,7 +15,7 @@ from postlens.insights.terms import with_distinct_terms
 from postlens.operators.history import each_post_once
 from postlens.operators.ranking import top_per_group
 from postlens.sources.folders import checkpoint
-from postlens.sources.tables import work_table
+from postlens.sources.workspace import work_table
 
 _POSTS_PER_TASK = 200_000
 

@@ -13,7 +13,7 @@ from postlens.insights.terms import EVERY_POST, distinct_terms_and_marker
 from postlens.operators.history import each_post_once
 from postlens.operators.partitioning import broadcast_if_small
 from postlens.sources.folders import checkpoint
-from postlens.sources.tables import work_table
+from postlens.sources.workspace import work_table
 
 
 def classify_topics(posts: DataFrame, topic_keywords: DataFrame, is_test: Column, smoothing: float = 30.0) -> DataFrame:

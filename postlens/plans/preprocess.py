@@ -13,8 +13,8 @@ from postlens.operators.partitioning import gather_brands
 from postlens.sources.drop_folder import DropFolder
 from postlens.sources.folders import require_apart
 from postlens.sources.store import replace_brands
-from postlens.sources.tables import work_table
 from postlens.sources.wordlists import WordLists
+from postlens.sources.workspace import work_table
 
 
 @dataclass(frozen=True)

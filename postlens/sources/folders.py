@@ -40,7 +40,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme, as Spark reports the files under it."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.makeQualified(path).toString()
 
 
@@ -53,13 +53,13 @@ def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = hadoop_path(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
@@ -70,7 +70,7 @@ def escape_glob(location: str) -> str:
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     file_system.createNewFile(path)
 
 
@@ -93,17 +93,18 @@ def require_not_read_from(rows: DataFrame, output: str) -> None:
 
 def require_replaceable(spark: SparkSession, output: str) -> None:
     """Refuse to replace a file, or a folder that holds something other than a table: the path is probably mistyped."""
-    file_system, path = _resolve(spark, output)
+    file_system, path = hadoop_path(spark, output)
     if not file_system.exists(path):
         return
     visible, of_table = (
-        len(file_system.globStatus(_resolve(spark, f"{escape_glob(output)}/{names}")[1]) or ())
+        len(file_system.globStatus(hadoop_path(spark, f"{escape_glob(output)}/{names}")[1]) or ())
         for names in ("[^._]*", "{part-,brand=}*")
     )
     if visible > of_table or file_system.isFile(path):
         raise ValueError(f"{output} holds something other than a stored table and will not be replaced")
 
 
-def _resolve(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
