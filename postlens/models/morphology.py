@@ -47,14 +47,6 @@ def lemma_dictionary(
     return known.unionByName(words.join(known, "word", "left_anti").withColumn("lemma", lemma_of("word")))
 
 
-def load_pymorphy() -> Analyser:
-    """The most likely normal form according to the optional ``pymorphy3`` package."""
-    import pymorphy3
-
-    analyzer = pymorphy3.MorphAnalyzer()
-    return lambda word: analyzer.normal_forms(word)[0]
-
-
 def load_ending_rules() -> Analyser:
     """A rough analyser that needs no package: it replaces the longest inflectional ending that it knows."""
     normal_of = {ending: normal for normal, endings in _NORMAL_ENDINGS.items() for ending in endings}

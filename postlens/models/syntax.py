@@ -1,6 +1,5 @@
 """Running a dependency parser over posts, so that negation can follow syntax instead of word order."""
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -14,10 +13,6 @@ from postlens.operators.items import post_key
 # Takes the tokens of several posts and returns, for each token, the position of its head. A root is its own head.
 Parser = Callable[[list[list[str]]], Sequence[Sequence[int]]]
 
-# Endings of Russian verb forms.
-_VERB_ENDINGS = ("ть", "ться", "ешь", "ет", "ют", "аю", "ую", "ишь", "ит", "ят", "ал", "ел", "ил", "али", "ели", "или")
-_VERB_REACH = 3
-
 
 def parse_posts(posts: DataFrame, load_parser: Callable[[], Parser], language: Language = RUSSIAN) -> DataFrame:
     """One dependency tree per post as ``(post_id, heads)``, indexed by the positions of the post's own tokens.
@@ -40,31 +35,3 @@ def _checked(heads: Sequence[int], tokens: int) -> Sequence[int]:
     if len(heads) != tokens or (tokens and not 0 <= min(heads) <= max(heads) < tokens):
         raise ValueError(f"The parser must give each of {tokens} tokens a head among them")
     return heads
-
-
-def load_spacy(model_name: str) -> Parser:
-    """The parser of a model of the optional ``spacy`` package. Bind the name with :func:`functools.partial`."""
-    import spacy
-
-    model = spacy.load(model_name, enable=["tok2vec", "parser"])
-
-    def parse(texts: list[list[str]]) -> list[list[int]]:
-        documents = model.pipe(spacy.tokens.Doc(model.vocab, words=tokens) for tokens in texts)
-        return [[token.head.i for token in document] for document in documents]
-
-    return parse
-
-
-def load_verb_rule() -> Parser:
-    """A rough parser that needs no package: a token depends on a verb shortly after it, or else on the next token."""
-
-    def heads_of(tokens: list[str]) -> list[int]:
-        verbs = [pos for pos, token in enumerate(tokens) if token.endswith(_VERB_ENDINGS)]
-        heads = []
-        for pos in range(len(tokens)):
-            next_verb = bisect_left(verbs, pos + 1)
-            in_reach = next_verb < len(verbs) and verbs[next_verb] - pos <= _VERB_REACH
-            heads.append(verbs[next_verb] if in_reach else min(pos + 1, len(tokens) - 1))
-        return heads
-
-    return lambda texts: [heads_of(tokens) for tokens in texts]

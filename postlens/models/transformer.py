@@ -1,6 +1,6 @@
 """Pretrained three-class transformers as sentiment models.
 
-The runtimes are optional and are imported on the executors, when a model is loaded.
+The runtime is optional and is imported on the executors, when a model is loaded.
 """
 
 from collections.abc import Sequence
@@ -21,11 +21,6 @@ def onnx_transformer(folder: str, label_order: Sequence[str], batch_size: int =
     return BatchedModel(partial(_load_onnx, folder), label_order, batch_size, sort_by_length=True)
 
 
-def torch_transformer(name_or_folder: str, label_order: Sequence[str], batch_size: int = 32) -> BatchedModel:
-    """A classifier that the ``transformers`` package can load. It runs on a GPU if Spark assigns one to the task."""
-    return BatchedModel(partial(_load_torch, name_or_folder), label_order, batch_size, sort_by_length=True)
-
-
 def _load_onnx(folder: str) -> Predictor:
     import onnxruntime
     from tokenizers import Tokenizer
@@ -48,22 +43,6 @@ def _load_onnx(folder: str) -> Predictor:
     return predict
 
 
-def _load_torch(name_or_folder: str) -> Predictor:
-    from transformers import pipeline
-
-    gpus = TaskContext.get().resources().get("gpu")
-    classifier = pipeline("text-classification", name_or_folder, device=int(gpus.addresses[0]) if gpus else -1)
-    outputs = [name for _, name in sorted(classifier.model.config.id2label.items())]
-    all_logits = {"top_k": None, "function_to_apply": "none", "truncation": True, "max_length": MAX_MODEL_TOKENS}
-
-    def predict(texts: list[str]) -> np.ndarray:
-        results = classifier(texts, batch_size=len(texts), **all_logits)
-        by_name = [{entry["label"]: entry["score"] for entry in result} for result in results]
-        return np.array([[logits[name] for name in outputs] for logits in by_name])
-
-    return predict
-
-
 def _read_bytes(location: str) -> bytes:
     file_system, path = open_file_system(location)
     with file_system.open_input_stream(path) as stream:

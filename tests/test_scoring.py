@@ -15,7 +15,7 @@ from postlens.insights.curation import vocabulary
 from postlens.models.batched import BatchedModel, load_weight_table
 from postlens.models.linear import LinearModel
 from postlens.models.morphology import lemma_dictionary, load_ending_rules
-from postlens.models.syntax import load_verb_rule, parse_posts
+from postlens.models.syntax import parse_posts
 from postlens.models.transformer import onnx_transformer
 from postlens.operators.scoring import classify, explain_scores, score
 from postlens.operators.tokens import negated_by_parse
@@ -92,6 +92,11 @@ def test_a_python_model_agrees_with_the_join_in_any_class_order(spark, settings_
     assert_same_rows(rows(in_python), rows(classify(posts, model, "body")))
 
 
+def test_workers_refuse_a_weight_table_that_is_too_large(settings_folder):
+    with pytest.raises(ValueError, match="more than 2 weights"):
+        load_weight_table(f"file:{settings_folder}/token_weights.parquet", LABELS, max_rows=2)
+
+
 def test_a_python_model_never_gets_more_than_a_batch(spark):
     counting = BatchedModel(lambda: lambda batch: np.full((len(batch), 3), len(batch)), LABELS)
     posts = spark.range(100, numPartitions=1).selectExpr("id AS post_id", "string(id) AS processed_text")
@@ -148,17 +153,22 @@ def test_the_built_dictionary_covers_the_vocabulary_and_beats_leaving_words_alon
     assert sum(built[row.word] == row.lemma for row in known) > 1.5 * sum(row.word == row.lemma for row in known)
 
 
+def last_token_is_root():
+    """The loader of a parser that is made up for the test."""
+    return lambda: lambda posts: [[len(tokens) - 1] * len(tokens) for tokens in posts]
+
+
 def test_parsed_trees_drive_negation(spark):
     posts = texts(spark, "Никогда такого не видел", "", None, "не круто")
 
-    trees = parse_posts(posts, load_verb_rule)
+    trees = parse_posts(posts, last_token_is_root())
 
     assert rows(trees) == [(0, [3, 3, 3, 3]), (1, []), (2, []), (3, [1, 1])]
     assert rows(negated_by_parse(posts, trees)) == [(0, 3, "видел", 2), (3, 1, "круто", 1)]
 
 
-def test_stored_trees_have_a_head_for_every_token(spark, small_tables):
-    trees = text.parse_dependencies(spark, small_tables)
+def test_trees_have_a_head_for_every_token(spark, small_tables):
+    trees = parse_posts(inputs.raw_texts(spark, small_tables), last_token_is_root())
 
     assert trees.count() == inputs.raw_posts(spark, small_tables).count()
     heads = trees.select("post_id", F.posexplode("heads"))
