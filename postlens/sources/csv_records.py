@@ -1,17 +1,49 @@
-"""Splitting CSV files into records and cells inside one plan.
+"""The records and cells of CSV files.
 
-Every export has its own header, while Spark's CSV reader takes one schema for all files, cannot tell a missing cell
-from an empty one, and gives a whole file to one task as soon as cells may hold line breaks.
+Every export has its own header, while Spark's CSV reader takes one schema for all files and cannot tell a missing cell
+from an empty one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import codecs
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A cell is quoted, with inner quotes doubled, or runs up to the next comma or line end. No quantifier backtracks, so
 # cells of any length are matched in linear time.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = f"{_CELL}(?:,{_CELL})*+"
-_LEADING_BYTE_ORDER_MARK = r"\A\ufeff"
+_OPENED = r'"(?:[^"]++|"")*+'
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_CELL = f'(?:{_OPENED}")?+{_PLAIN}'
+# The same, but the closing quote may lie in the part of the file that has not been read yet.
+_CELL_SO_FAR = f'(?:{_OPENED}"?+)?+{_PLAIN}'
+_RECORD, _RECORD_SO_FAR = (re.compile(rf"({cell}(?:,{cell})*+)(\r?\n)?".encode()) for cell in (_CELL, _CELL_SO_FAR))
+
+READ_BYTES = 4 * 2**20
+MAX_RECORD_BYTES = 128 * 2**20
+
+
+def split_records(file: BinaryIO, read_bytes: int = READ_BYTES, max_bytes: int = MAX_RECORD_BYTES) -> Iterator[bytes]:
+    """The records of a file of any size, read a piece at a time. A byte-order mark and empty lines are skipped.
+
+    A quote that is not closed within ``max_bytes``, or by the end of the file, is an ordinary character.
+    """
+    pending, ended = file.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8), False
+    while not ended:
+        piece = file.read(read_bytes)
+        pending, ended, at = pending + piece, not piece, 0
+        while at < len(pending):
+            found = _RECORD_SO_FAR.match(pending, at, at + max_bytes)
+            if not found[2]:
+                if not ended and len(pending) - at < max_bytes:
+                    break
+                found = _RECORD.match(pending, at, at + max_bytes)
+            if found[1]:
+                yield found[1]
+            at = found.end()
+        pending = pending[at:]
 
 
 def split_cells(record: Column) -> Column:
@@ -22,57 +54,3 @@ def split_cells(record: Column) -> Column:
 def _unquote(cell: Column) -> Column:
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.isin("", '""'), None).when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
-
-
-def records_of_texts(files: DataFrame) -> DataFrame:
-    """Split ``(file_path, content)`` into ``(file_path, header, record_no, record)`` without a shuffle.
-
-    Records are numbered from 1 and empty lines are none. Every file also has a row numbered 0, even an empty file,
-    whose ``header`` is null.
-    """
-    text = F.regexp_replace("content", _LEADING_BYTE_ORDER_MARK, "")
-    return (
-        files.select("file_path", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "").alias("records"))
-        .withColumn("header", split_cells(F.get("records", 0)))
-        .select("file_path", "header", F.posexplode_outer("records").alias("record_no", "record"))
-        .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long"))
-    )
-
-
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """Like :func:`records_of_texts`, for files too large for one task, given as ``(file_path, block, line_no, line)``.
-
-    ``block`` orders a file's splits and ``line_no`` the lines within one. Given well-formed quoting, a line starts a
-    record exactly if an even number of quotes precedes it in the file. Each split counts its own quotes and, for
-    either parity it may open with, its records; running totals over those few summaries then number all records.
-    """
-    line = F.col("line")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    in_block = Window.partitionBy("file_path", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    counted = lines.withColumns({"quotes": quotes, "filled": ~line.isin("", "\r")}).withColumn(
-        "parity", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2
-    )
-
-    outside_quotes = F.col("parity") == F.col("opening_parity")
-    starts_so_far = F.count_if(outside_quotes & F.col("filled")).over(in_block)
-    parts = F.collect_list(F.when(F.col("filled") | ~outside_quotes, F.struct("block", "line_no", "line")))
-    record = F.regexp_replace(F.array_join(F.sort_array(parts)["line"], "\n"), r"\r\z", "")
-    records = (
-        counted.join(_block_openings(counted), ["file_path", "block"])
-        .withColumn("record_no", F.greatest(F.col("earlier_records") + starts_so_far - 1, F.lit(0)))
-        .groupBy("file_path", "record_no")
-        .agg(F.nullif(record, F.lit("")).alias("record"))
-    )
-    headers = records.where(F.col("record_no") == 0).select("file_path", split_cells(F.col("record")).alias("header"))
-    return records.join(headers, "file_path").select("file_path", "header", "record_no", "record")
-
-
-def _block_openings(lines: DataFrame) -> DataFrame:
-    blocks = lines.groupBy("file_path", "block").agg(
-        F.sum("quotes").alias("quotes"),
-        F.array(*(F.count_if(F.col("filled") & (F.col("parity") == parity)) for parity in (0, 1))).alias("starts"),
-    )
-    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    opened = blocks.withColumn("opening_parity", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).cast("int"))
-    earlier_records = F.coalesce(F.sum(F.get("starts", F.col("opening_parity"))).over(earlier), F.lit(0))
-    return opened.select("file_path", "block", "opening_parity", earlier_records.alias("earlier_records"))

@@ -1,95 +1,126 @@
-"""Finding the scrapers' CSV exports in a folder tree, once or as they arrive."""
+"""Finding and reading the scrapers' CSV exports in a folder tree.
 
+Executors do both. Spark's own listing would gather all names on one machine, and skips empty files and every folder
+whose name begins with ``_`` or ``.``.
+"""
+
+import math
+import posixpath
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from postlens.functions.files import scanned_path
-from postlens.operators.history import stack
-from postlens.session import batched_listing
+from postlens.functions.files import base_name
 from postlens.sources import folders
-from postlens.sources.csv_records import records_of_lines, records_of_texts
+from postlens.sources.csv_records import READ_BYTES, split_cells, split_records
 from postlens.sources.exports import DEFAULT_FORMAT, ExportFormat, Exports
-from postlens.sources.tables import collect_settings
+from postlens.sources.folders import open_file_system
+from postlens.sources.workspace import work_table
+
+FILE_SCHEMA = "file_path string, bytes long"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# On a local disk Hadoop looks for a checksum beside each file, and fails to if the file's name has a colon.
-_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-# Large files are read by name, so their names are fetched. At the default size, this many hold at least 128 TB.
-_MAX_LARGE_FILES = 2_000_000
+_BYTES_PER_TASK = 128 * 2**20
+_FOLDERS_PER_TASK = 4
+_RECORDS_PER_BATCH = 10_000
+_ENTRIES = pa.schema({"file_path": pa.string(), "bytes": pa.int64(), "is_folder": pa.bool_()})
+_RECORDS = pa.schema({"file_path": pa.string(), "header": pa.binary(), "record_no": pa.int64(), "record": pa.binary()})
 
 
 @dataclass(frozen=True)
 class DropFolder:
-    """The folder tree into which scrapers drop their exports as UTF-8 files.
-
-    A file of up to ``max_whole_file_bytes`` is read in one piece. A larger one is read in splits by many tasks.
-    """
+    """The folder tree into which scrapers drop their exports as UTF-8 files."""
 
     spark: SparkSession
     location: str
     format: ExportFormat = DEFAULT_FORMAT
-    max_whole_file_bytes: int = 64 * 2**20
+
+    @property
+    def root(self) -> str:
+        """The location in its absolute form."""
+        return folders.qualified(self.spark, self.location)
 
     def read(self) -> Exports:
         """The files that follow the naming scheme. Fails if there are none."""
-        self._require_folder()
-        files = self._scan(self.spark.read.option("pathGlobFilter", self.format.naming.glob))
-        if files.drop("content").isEmpty() and not files.inputFiles():
+        exports = self.exports_of(work_table(self.export_files(), "listing"))
+        if not exports.file_count:
             raise FileNotFoundError(f"No file under {self.location} is named {self.format.naming.glob}")
-        return self.exports_of(self._with_small_content(files))
+        return exports
 
     def read_all(self) -> Exports:
         """Every file whatever its name, for a check of what the scrapers have dropped."""
-        self._require_folder()
-        files = self._scan(self.spark.read)
-        # Spark lists empty files but does not scan them, so they have to be taken from its listing.
-        listed = self.spark.createDataFrame([(unquote(path),) for path in files.inputFiles()], "path string")
-        empty = self._named(listed).join(self._named(files), "file_path", "left_anti")
-        blank = empty.withColumns({"is_large": F.lit(False), "content": F.lit("")})
-        return self.exports_of(self._with_small_content(files).unionByName(blank))
-
-    def watch(self, max_files_per_batch: int) -> DataFrame:
-        """A stream of the files that follow the naming scheme, each once. Pass its batches to :meth:`exports_of`."""
-        # Files that were copied in with an old modification time count as new too.
-        options = {"pathGlobFilter": self.format.naming.glob, "maxFilesPerTrigger": max_files_per_batch}
-        return self._with_small_content(self._scan(self.spark.readStream.options(maxFileAge="36500d", **options)))
+        return self.exports_of(work_table(self.files(), "listing"))
 
-    def exports_of(self, files: DataFrame) -> Exports:
-        """Split listed files into records, naming each by its path within the folder."""
-        records = records_of_texts(files.where(~F.col("is_large")))
-        large = collect_settings(files.where("is_large").select("path").repartition(1), "large file", _MAX_LARGE_FILES)
-        if large:
-            lines = self.spark.read.text([folders.escape_glob(row.path) for row in large], lineSep="\n").select(
-                scanned_path().alias("path"),
-                F.col("_metadata.file_block_start").alias("block"),
-                # Taken straight from the scan, these numbers are the same when a lost task runs again.
-                F.monotonically_increasing_id().alias("line_no"),
-                F.col("value").alias("line"),
-            )
-            records = records.unionByName(records_of_lines(self._named(lines)))
-        return Exports(records, self.format)
-
-    def _require_folder(self) -> None:
+    def files(self) -> DataFrame:
+        """The ``file_path`` within the tree and the ``bytes`` of each file. Every use of the result lists them anew."""
         if not folders.exists(self.spark, self.location):
             raise FileNotFoundError(f"The drop folder {self.location} does not exist")
+        tasks, schema = self.spark.sparkContext.defaultParallelism, f"{FILE_SCHEMA}, is_folder boolean"
+        top = self.spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "0L AS bytes", "true AS is_folder")
+        branches = top.mapInArrow(partial(_walk, root=self.root, enough=_FOLDERS_PER_TASK * tasks), schema)
+        leaves = branches.repartition(tasks, "file_path").mapInArrow(partial(_walk, root=self.root), schema)
+        return leaves.drop("is_folder")
+
+    def export_files(self) -> DataFrame:
+        """Those of :meth:`files` that follow the naming scheme."""
+        return self.files().where(self.format.naming.matches(base_name(F.col("file_path"))))
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.format("binaryFile").options(recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
-        with batched_listing(self.spark):
-            return reader.schema(_FILE_SCHEMA).load(self.location)
-
-    def _with_small_content(self, files: DataFrame) -> DataFrame:
-        # The source checks a filter on the length before it opens a file, so a large one is never loaded whole.
-        is_large = F.col("length") > self.max_whole_file_bytes
-        named = self._named(files).withColumn("is_large", is_large)
-        small = named.where(~is_large).select("path", "file_path", "is_large", F.col("content").cast("string"))
-        return stack(small, named.where(is_large).select("path", "file_path", "is_large"))
-
-    def _named(self, files: DataFrame) -> DataFrame:
-        # Counting the folder's own segments copes with each way in which a path may spell its scheme.
-        depth = len([segment for segment in folders.qualified(self.spark, self.location).split("/") if segment])
-        return files.withColumn("file_path", F.regexp_replace("path", rf"\A(?:[^/]+/+){{{depth}}}", ""))
+    def exports_of(self, files: DataFrame) -> Exports:
+        """Split listed files into records. A task streams each file, so its size affects neither memory nor result."""
+        count, size = files.agg(F.count("*"), F.sum("bytes")).first()
+        tasks = max(math.ceil((size or 0) / _BYTES_PER_TASK), self.spark.sparkContext.defaultParallelism)
+        records = files.repartition(tasks, "file_path").mapInArrow(
+            partial(_read, root=self.root), "file_path string, header binary, record_no long, record binary"
+        )
+        header, record = (F.make_valid_utf8(F.col(name).cast("string")) for name in ("header", "record"))
+        return Exports(records.withColumns({"header": split_cells(header), "record": record}), count, self.format)
+
+
+def _walk(batches: Iterator[pa.RecordBatch], root: str, enough: float = math.inf) -> Iterator[pa.RecordBatch]:
+    """Replace folders by their contents, breadth first, until ``enough`` of them are left for other tasks to open."""
+    file_system, base = open_file_system(root)
+    for batch in batches:
+        entries, unopened = list(zip(*batch.to_pydict().values())), deque()
+        while True:
+            yield _batch([entry for entry in entries if not entry[2]], _ENTRIES)
+            unopened.extend(entry for entry in entries if entry[2])
+            if not 0 < len(unopened) < enough:
+                break
+            folder, _, _ = unopened.popleft()
+            entries = [
+                (posixpath.join(folder, found.base_name), found.size, not found.is_file)
+                for found in file_system.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
+                if found.type in (fs.FileType.File, fs.FileType.Directory)
+            ]
+        yield _batch(list(unopened), _ENTRIES)
+
+
+def _read(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for row in _numbered_records((path for batch in batches for path in batch["file_path"].to_pylist()), root):
+        rows.append(row)
+        size += len(row[1] or b"") + len(row[3] or b"")
+        if size >= READ_BYTES or len(rows) == _RECORDS_PER_BATCH:
+            yield _batch(rows, _RECORDS)
+            rows, size = [], 0
+    yield _batch(rows, _RECORDS)
+
+
+def _numbered_records(paths: Iterator[str], root: str) -> Iterator[tuple]:
+    """Records are numbered from 1. Every file also has a row 0 for its header, which is null if it is empty."""
+    file_system, base = open_file_system(root)
+    for path in paths:
+        with file_system.open_input_stream(posixpath.join(base, path), compression=None) as file:
+            records = split_records(file)
+            header = next(records, None)
+            yield path, header, 0, header
+            yield from ((path, header, number, record) for number, record in enumerate(records, 1))
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 from postlens.functions.arrays import join_labels
 from postlens.functions.files import EXPORT_NAMING, FileNaming, base_name
-from postlens.operators.items import with_record_id
-from postlens.sources.csv_records import records_of_texts, split_cells
+from postlens.operators.items import record_id
+from postlens.sources.csv_records import split_cells
 from postlens.sources.tables import store_table
 
 REQUIRED_COLUMNS = ("date", "title", "post_text")
 
+_OWN_COLUMNS = ("post_id", "file_path", "record_no", "brand", "extra_columns")
+_WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
+
 
 @dataclass(frozen=True)
 class ExportFormat:
-    """How exports are named and which of their columns become columns of the posts, besides the required ones."""
+    """How exports are named and which of their columns become columns of the posts, besides the required ones.
+
+    ``optional_columns`` stay text. ``typed_columns`` maps further names, or any of those, to a Spark type such as
+    ``int`` or ``double``; a cell that does not convert becomes null, and its post stays.
+    """
 
     naming: FileNaming = EXPORT_NAMING
     optional_columns: tuple[str, ...] = ("story_id", "source", "rating", "comments")
+    typed_columns: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+    def __post_init__(self) -> None:
+        if reserved := {name.lower() for name in self.typed_columns} & {*REQUIRED_COLUMNS, *_OWN_COLUMNS}:
+            raise ValueError(f"The type of {', '.join(sorted(reserved))} cannot be chosen")
 
 
 DEFAULT_FORMAT = ExportFormat()
@@ -38,8 +51,9 @@ class Exports:
     an ``ok`` file is good if it has as many cells as the header.
     """
 
-    def __init__(self, records: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> None:
-        self.format = export_format
+    def __init__(self, records: DataFrame, file_count: int, export_format: ExportFormat = DEFAULT_FORMAT) -> None:
+        self.file_count, self.format = file_count, export_format
+        self._brand = export_format.naming.brand(base_name(F.col("file_path"))).alias("brand")
         missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
         status = (
             F.when(~export_format.naming.matches(base_name(F.col("file_path"))), "ignored")
@@ -58,11 +72,6 @@ class Exports:
             }
         )
 
-    @classmethod
-    def of_texts(cls, files: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> Exports:
-        """Exports that are kept in a table of ``(file_path, content)``."""
-        return cls(records_of_texts(files), export_format)
-
     @contextmanager
     def parsed_once(self) -> Iterator[Exports]:
         """Keep the records on the executors' disks while several outputs are made of them; lost ones are read again."""
@@ -73,32 +82,33 @@ class Exports:
             self._records.unpersist()
 
     def posts(self) -> DataFrame:
-        """One row per good record, with cells matched by header name and kept as text.
+        """One row per good record, with cells matched by header name.
 
         ``brand`` comes from the file's name. Cells of any column that the format does not list are kept in the map
         ``extra_columns``, so that all brands and all runs share one schema.
         """
-        names = [*REQUIRED_COLUMNS, *self.format.optional_columns]
-        other_names = F.array_except(F.array_compact("header"), F.lit(names))
+        kinds = dict.fromkeys([*REQUIRED_COLUMNS, *self.format.optional_columns]) | dict(self.format.typed_columns)
+        other_names = F.array_except(F.array_compact("header"), F.lit(list(kinds)))
         posts = self._records.where("good").select(
             "file_path",
             "record_no",
-            self.format.naming.brand(base_name(F.col("file_path"))).alias("brand"),
-            *(_cell(F.lit(name)).alias(name) for name in names),
+            self._brand,
+            *(_converted(_cell(F.lit(name)), kind).alias(name) for name, kind in kinds.items()),
             F.map_from_arrays(other_names, F.transform(other_names, _cell)).alias("extra_columns"),
         )
-        return with_record_id(posts)
+        return posts.withColumn("post_id", record_id(F.col("file_path"), F.col("record_no")))
 
     def file_report(self) -> DataFrame:
-        """Each file's ``status`` and ``missing`` columns and, if it is ``ok``, its numbers of good and bad records."""
+        """Each file's ``status``, its ``missing`` columns, its good and bad records if it is ``ok``, and its brand."""
         accepted = F.col("status") == "ok"
-        return self._records.groupBy("file_path", "status", "missing").agg(
+        files = self._records.groupBy("file_path", "status", "missing").agg(
             F.when(accepted, F.count_if("good")).alias("good_records"),
             F.when(accepted, F.count_if(~F.col("good"))).alias("bad_records"),
         )
+        return files.select("*", self._brand)
 
     def rejects(self) -> DataFrame:
-        """What gives no post, as ``(file_path, record_no, reason, detail, record)``: refused files and bad records.
+        """What gives no post, as ``(file_path, record_no, reason, detail, record, brand)``.
 
         A refused file is kept in full, from its header as record 0 on, so that it can be repaired and dropped again.
         """
@@ -110,6 +120,7 @@ class Exports:
             F.when(bad_record, "wrong_cell_count").otherwise(F.col("status")).alias("reason"),
             F.when(bad_record, cell_count).otherwise(F.col("missing")).alias("detail"),
             "record",
+            self._brand,
         )
 
     def quarantine(self, location: str) -> None:
@@ -119,3 +130,12 @@ class Exports:
 
 def _cell(name: Column) -> Column:
     return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
+
+
+def _converted(cell: Column, kind: str | None) -> Column:
+    if kind is None:
+        return cell
+    if isinstance(DataType.fromDDL(kind), IntegralType):
+        # A cast alone would also pass over tabs, line breaks and control characters.
+        cell = F.when(cell.rlike(_WHOLE_NUMBER), cell)
+    return cell.try_cast(kind)

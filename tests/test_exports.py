@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from postlens.session import temporary_settings
 from postlens.sources.archive import unpack_files
+from postlens.sources.csv_records import READ_BYTES, split_records
 from postlens.sources.drop_folder import DropFolder
-from postlens.sources.exports import Exports
+from postlens.sources.exports import ExportFormat
 from postlens.sources.tables import literal_table
 from tests.support import in_order, rows, write_files
 
@@ -48,9 +48,15 @@ def numbered(records) -> list[tuple]:
     return [(number, *(cell or None for cell in record)) for number, record in enumerate(records, 1)]
 
 
-@pytest.fixture(params=[2**20, 0], ids=["whole files", "split files"])
-def drop(request, spark, tmp_path) -> DropFolder:
-    return DropFolder(spark, write_files(tmp_path / "drop folder", FILES), max_whole_file_bytes=request.param)
+@pytest.fixture
+def drop(spark, tmp_path) -> DropFolder:
+    return DropFolder(spark, write_files(tmp_path / "drop folder", FILES))
+
+
+@pytest.fixture(params=[0, 3 * READ_BYTES // 1000], ids=["small", "large"])
+def padding(request) -> list[str]:
+    """Good records of a kilobyte each that make a file larger than what is read at once."""
+    return [f"d,padding,{'x' * 1000}\n"] * request.param
 
 
 def test_cells_are_matched_by_header_and_kept_as_written(drop):
@@ -64,13 +70,13 @@ def test_cells_are_matched_by_header_and_kept_as_written(drop):
 
 
 def test_every_file_gets_a_status(drop):
-    assert rows(drop.read_all().file_report()) == in_order(REPORT)
+    assert rows(drop.read_all().file_report().drop("brand")) == in_order(REPORT)
 
 
-def test_the_quarantine_says_what_is_wrong_with_what(spark, tmp_path):
-    Exports.of_texts(literal_table(spark, ARCHIVE, FILES.items())).quarantine(str(tmp_path))
+def test_the_quarantine_says_what_is_wrong_with_what(spark, drop, tmp_path):
+    drop.read_all().quarantine(str(tmp_path / "quarantine"))
 
-    rejects = spark.read.parquet(str(tmp_path))
+    rejects = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows(rejects.where("reason = 'wrong_cell_count'"), "record_no", "detail", "record") == [
         (2, "2 cells, expected 5", "short,"),
         (3, "1 cells, expected 5", " "),
@@ -82,51 +88,88 @@ def test_the_quarantine_says_what_is_wrong_with_what(spark, tmp_path):
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(records=st.lists(st.tuples(CELLS, CELLS, CELLS), min_size=20, max_size=40))
-def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
+def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path_factory, records):
     dialects = [{}, {"quoting": csv.QUOTE_ALL}, {"quoting": csv.QUOTE_ALL, "lineterminator": "\n"}]
     files = [(f"site_posts_{n}.csv", as_csv(records, **dialect)) for n, dialect in enumerate(dialects)]
 
-    posts = Exports.of_texts(literal_table(spark, ARCHIVE, files)).posts()
+    posts = DropFolder(spark, write_files(tmp_path_factory.mktemp("drop"), dict(files))).read().posts()
 
     assert rows(posts, "record_no", "date", "title", "post_text") == in_order(numbered(records) * len(files))
 
 
-def test_a_large_file_is_read_by_many_tasks_although_cells_span_splits(spark, tmp_path):
+@pytest.mark.parametrize("read_bytes", [1, 7, 1000])
+def test_records_may_span_any_number_of_reads(read_bytes):
     chance = random.Random(1)
     records = [["".join(chance.choices('аb ,"\n', k=chance.choice([0, 5, 40]))) for _ in range(3)] for _ in range(200)]
     records[100][1] = "строка\n" * 500
-    folder = write_files(tmp_path, {"site_posts_big.csv": as_csv(records)})
 
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert spark.read.text(folder).rdd.getNumPartitions() > 15
-        posts = DropFolder(spark, folder, max_whole_file_bytes=1000).read().posts()
-        assert rows(posts, "record_no", "date", "title", "post_text") == in_order(numbered(records))
+    _, *found = split_records(io.BytesIO(as_csv(records).encode()), read_bytes)
+
+    assert list(csv.reader(map(bytes.decode, found))) == records
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.text(alphabet='a,"\r\n', max_size=40).map(str.encode), st.integers(1, 9), st.sampled_from([8, 100]))
+def test_even_broken_files_give_the_same_records_however_they_are_read(content, read_bytes, max_bytes):
+    whole, pieces = (list(split_records(io.BytesIO(content), size, max_bytes)) for size in (100, read_bytes))
+
+    assert pieces == whole
+
+
+def test_an_unclosed_quote_does_not_swallow_the_rest_of_its_file():
+    content = b'a,"open\n' + b"a,b\n" * 100 + b'a,"closed\n"'
 
+    assert list(split_records(io.BytesIO(content), 16, 64)) == [b'a,"open', *[b"a,b"] * 100, b'a,"closed\n"']
 
-def test_a_cell_of_a_million_quotes_and_lines(spark):
+
+def test_a_cell_of_a_million_quotes_and_lines(spark, tmp_path):
     record = ("d", '"\n' * 500_000, "b")
-    files = literal_table(spark, ARCHIVE, [("site_posts_a.csv", as_csv([record]))])
+    drop = DropFolder(spark, write_files(tmp_path, {"site_posts_a.csv": as_csv([record])}))
 
-    assert rows(Exports.of_texts(files).posts(), "date", "title", "post_text") == [record]
+    assert rows(drop.read().posts(), "date", "title", "post_text") == [record]
 
 
-def test_broken_quoting_and_encoding_stay_within_their_file(spark, tmp_path):
+def test_broken_quoting_and_encoding_stay_within_their_file(spark, tmp_path, padding):
     header = "date,title,post_text\n"
-    write_files(tmp_path, {"site_posts_a.csv": f'{header}d,5" disk,b\nd,"open\n'})
+    write_files(tmp_path, {"site_posts_a.csv": f'{header}d,5" disk,b\nd,"open\n' + "".join(padding)})
     write_files(tmp_path, {"site_posts_b.csv": f"x,x,{header}1,2,d,t,b"})
     (tmp_path / "site_posts_c.csv").write_bytes(header.encode() + b"d,\xff,b\n")
 
     assert rows(DropFolder(spark, str(tmp_path)).read().posts(), "brand", "title") == [
         ("a", '5" disk'),
+        *[("a", "padding")] * len(padding),
         ("b", "t"),
         ("c", "\ufffd"),
     ]
 
 
-def test_a_colon_in_a_file_name(spark, tmp_path):
-    drop = DropFolder(spark, write_files(tmp_path, {"site_posts_re:store.csv": "date,title,post_text\nd,t,b"}))
+def test_a_colon_in_a_file_name(spark, tmp_path, padding):
+    content = "".join(["date,title,post_text\n", *padding, "d,t,b"])
+    drop = DropFolder(spark, write_files(tmp_path, {"site_posts_re:store.csv": content}))
+
+    assert rows(drop.read().posts(), "brand") == [("re:store",)] * (len(padding) + 1)
+
+
+def test_every_folder_is_read_and_good_records_add_up_to_the_posts(spark, tmp_path):
+    places = ["run1", "_retry", ".run2/_again", *(f"wide/{day}/{run}" for day in range(200) for run in "ab")]
+    files = {f"{place}/site_posts_a.csv": "date,title,post_text\nd,t,b\nbad" for place in places}
+    drop = DropFolder(spark, write_files(tmp_path, files))
+
+    assert rows(drop.read().posts(), "file_path") == in_order(zip(files))
+    assert rows(drop.read_all().file_report(), "file_path", "good_records") == in_order((path, 1) for path in files)
+
+
+def test_declared_columns_get_their_types_and_bad_cells_become_null(spark, tmp_path):
+    cells = [" +7 ", "-2147483648", "2147483648", "1.5", "\t3", "NA", "", "٣"]
+    content = "likes,date,title,post_text,rating\n" + "".join(f"0.5,d,t,b,{cell}\n" for cell in cells)
+    typed = ExportFormat(typed_columns={"rating": "int", "likes": "double", "views": "long"})
+
+    posts = DropFolder(spark, write_files(tmp_path, {"site_posts_a.csv": content}), typed).read().posts()
 
-    assert rows(drop.read().posts(), "brand") == [("re:store",)]
+    assert [rating for _, rating in rows(posts, "record_no", "rating")] == [7, -(2**31), *[None] * 6]
+    assert rows(posts, "likes", "views", "extra_columns") == [(0.5, None, {})] * 8
+    with pytest.raises(ValueError, match="brand"):
+        ExportFormat(typed_columns={"brand": "int"})
 
 
 def test_a_folder_without_exports_is_an_error(spark, tmp_path):
