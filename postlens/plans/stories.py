@@ -38,7 +38,7 @@ def merge_scrape(table: KeyedTable, scrape: DataFrame, preprocessor: Preprocesso
     """
     versions = with_utc_date(with_brand(scrape), preprocessor.date_formats).where(F.col("story_id").isNotNull())
     seen = versions.withColumns({"first_seen": F.col("scraped_at"), "last_seen": F.col("scraped_at")})
-    if table.revisions():
+    if table.newest() >= 0:
         seen = stack(seen, table.read(seen.columns, keys_of=versions))
     table.upsert(preprocessor.apply(partition_by_post(_latest_versions(seen))))
 

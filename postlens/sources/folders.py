@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from urllib.parse import quote, unquote
+from contextlib import closing
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,31 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new location, at which there must be nothing yet."""
+    (file_system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    if not file_system.exists(new.getParent()):
+        file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Make a short text the content of a file."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The content of a short text file, which is empty if there is none."""
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     """Refuse an output location whose replacement would destroy an input or add files to it."""
     target = qualified(spark, output) + "/"
@@ -85,10 +111,11 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
 
 def require_not_read_from(rows: DataFrame, output: str) -> None:
     """Refuse to replace a table with rows that still have to be read from it."""
-    if exists(rows.sparkSession, output):
-        target = qualified(rows.sparkSession, output) + "/"
-        if any(unquote(path).replace(":///", ":/").startswith(target) for path in rows.inputFiles()):
-            raise ValueError(f"The output {output} overlaps an input")
+    as_list = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for leaf in as_list(rows._jdf.queryExecution().analyzed().collectLeaves()):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = as_list(leaf.relation().location().rootPaths())
+            require_apart(rows.sparkSession, output, *(root.toString() for root in roots))
 
 
 def require_replaceable(spark: SparkSession, output: str) -> None:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from postlens.operators.history import stack
 from postlens.sources import folders
+from postlens.sources.publishing import replace_folder
 
 _MARKER = "_PUBLISHED"
+_NEWEST = "_NEWEST"
 _SNAPSHOT_INTERVAL = 16
 
 
@@ -27,14 +29,21 @@ class KeyedTable:
     location: str
     keys: tuple[str, ...]
 
-    def revisions(self) -> list[int]:
-        """The numbers of the published revisions, oldest first."""
-        markers = folders.find(self.spark, f"{folders.escape_glob(self.location)}/revision=*/{_MARKER}")
-        return sorted(int(marker.split("/")[-2].removeprefix("revision=")) for marker in markers)
+    def newest(self) -> int:
+        """The number of the last published revision, or -1. Revisions are listed only if the note of it is missing."""
+        note = folders.read_note(self.spark, f"{self.location}/{_NEWEST}")
+        if not note.isdigit():
+            markers = folders.find(self.spark, f"{folders.escape_glob(self.location)}/revision=*/{_MARKER}")
+            return max((int(marker.split("/")[-2].removeprefix("revision=")) for marker in markers), default=-1)
+        # A run may have died between publishing a revision and noting it.
+        number = int(note)
+        while folders.exists(self.spark, f"{self._folder(number + 1)}/{_MARKER}"):
+            number += 1
+        return number
 
     def upsert(self, changes: DataFrame, revision: int | None = None) -> None:
         """Insert or replace rows by key, as the next revision or the given one. Repeating the last one is harmless."""
-        newest = max(self.revisions(), default=-1)
+        newest = self.newest()
         if revision is None:
             revision = newest + 1
         if revision not in (newest, newest + 1):
@@ -42,15 +51,16 @@ class KeyedTable:
         if revision > 0 and revision % _SNAPSHOT_INTERVAL == 0:
             numbered = changes.withColumn("revision", F.lit(revision))
             changes = self._latest(stack(self._stored_rows(revision - 1), numbered))
-        changes.write.mode("overwrite").parquet(self._folder(revision))
+        replace_folder(self.spark, changes.write, self._folder(revision))
         folders.touch(self.spark, f"{self._folder(revision)}/{_MARKER}")
+        folders.write_note(self.spark, f"{self.location}/{_NEWEST}", str(revision))
 
     def read(self, columns: Collection[str] | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current row of each key. Naming the ``columns`` or the keys that are needed keeps the merge small."""
-        revisions = self.revisions()
-        if not revisions:
+        newest = self.newest()
+        if newest < 0:
             raise FileNotFoundError(f"Nothing has been published at {self.location}")
-        rows = self._stored_rows(revisions[-1])
+        rows = self._stored_rows(newest)
         if columns is not None:
             rows = rows.drop(*(set(rows.columns) - {"revision", *self.keys, *columns}))
         if keys_of is not None:

@@ -3,41 +3,48 @@
 Each task writes one file per brand that it holds, so writers expect posts that are already gathered by brand.
 """
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from postlens.functions.files import PREPARED_NAMING, FileNaming, base_name, scanned_path
 from postlens.functions.text import or_empty
-from postlens.operators.items import with_record_id
+from postlens.operators.items import record_id
+from postlens.operators.partitioning import BRAND_PART
 from postlens.session import batched_listing
-from postlens.sources.folders import require_replaceable
+from postlens.sources.publishing import append_once, replace_folder, replace_partitions
+
+# Each brand is a folder of a table, so far fewer are practical anyway.
+MAX_BRANDS = 1_000_000
 
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def replace_table(posts: DataFrame, location: str) -> DataFrame:
-    """Make the posts the whole content of a table, and return the stored table."""
-    require_replaceable(posts.sparkSession, location)
-    _write(posts, location, ["brand"], "static")
-    return read_posts(posts.sparkSession, location, posts.schema)
+    """Make the posts the whole content of a table once all are written, and return the stored table."""
+    replace_folder(posts.sparkSession, _by_brand(posts), location)
+    return read_posts(posts.sparkSession, location, posts.drop(BRAND_PART).schema)
 
 
-def replace_brands(posts: DataFrame, location: str) -> DataFrame:
-    """Replace the brands that occur in the posts, leave the files of all others alone, and return the stored table."""
-    _write(posts, location, ["brand"], "dynamic")
-    return read_posts(posts.sparkSession, location, posts.schema)
+def replace_brands(posts: DataFrame, location: str, emptied: Collection[str] = ()) -> DataFrame:
+    """Replace the brands of the posts and the ``emptied`` ones, leave all others alone, and return the stored table."""
+    spark = posts.sparkSession
+    folder_of = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    replace_partitions(spark, _by_brand(posts), location, [folder_of("brand", brand) for brand in emptied])
+    return read_posts(spark, location, posts.drop(BRAND_PART).schema)
 
 
 def append_batch(posts: DataFrame, location: str, batch_id: int) -> None:
-    """Add a numbered batch to each of its brands. Writing a batch again replaces it, so a retry doubles nothing."""
-    _write(posts.withColumn("batch_id", F.lit(batch_id)), location, ["brand", "batch_id"], "dynamic")
+    """Add posts to their brands, marked with their ``batch_id``. A batch that is given again doubles nothing."""
+    numbered = posts.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    append_once(posts.sparkSession, _by_brand(numbered), location, batch_id)
 
 
-def _write(posts: DataFrame, location: str, partitions: list[str], overwrite_mode: str) -> None:
-    writer = posts.write.partitionBy(*partitions).mode("overwrite")
-    writer.option("partitionOverwriteMode", overwrite_mode).parquet(location)
+def _by_brand(posts: DataFrame) -> DataFrameWriter:
+    return posts.drop(BRAND_PART).write.partitionBy("brand")
 
 
 def read_posts(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
@@ -49,18 +56,18 @@ def read_prepared_posts(spark: SparkSession, location: str, naming: FileNaming =
     """Read preprocessed posts with a ``brand`` and a ``post_id``, however they were stored.
 
     Besides a table partitioned by brand, the location may be a table that names each post's file in ``file_name``,
-    or a folder with one Parquet file per brand. Posts without an id are identified by their file and row.
+    or a folder with one Parquet file per brand. Each post without an id gets one from its file and row.
     """
     posts = _scan(spark, location)
     own_name = base_name(scanned_path())
     if "brand" in posts.columns:
         brand = F.when(naming.matches(own_name), naming.brand(own_name)).otherwise(or_empty(F.col("brand")))
     else:
-        brand = naming.brand(F.col("file_name") if "file_name" in posts.columns else own_name)
-    if "post_id" in posts.columns:
-        return posts.withColumn("brand", brand)
+        brand = naming.brand(F.coalesce("file_name", own_name) if "file_name" in posts.columns else own_name)
     origin = {"file_path": scanned_path(), "record_no": F.col("_metadata.row_index") + 1}
-    return with_record_id(posts.withColumns({"brand": brand, **origin}))
+    if "post_id" in posts.columns:
+        return posts.withColumns({"brand": brand, "post_id": F.coalesce("post_id", record_id(*origin.values()))})
+    return posts.withColumns({"brand": brand, **origin, "post_id": record_id(*origin.values())})
 
 
 def _scan(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:

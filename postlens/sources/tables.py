@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from postlens.sources.folders import require_replaceable
+from postlens.sources.publishing import replace_folder
 
 # Tables of a fixed shape. Tables of posts are read with the columns they have, as extra ones pass through the jobs.
 SCHEMAS = {
@@ -52,8 +52,7 @@ def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]
 
 def store_table(rows: DataFrame, location: str) -> DataFrame:
     """Make the rows the whole content of an unpartitioned table, and return the stored table."""
-    require_replaceable(rows.sparkSession, location)
-    rows.write.mode("overwrite").parquet(location)
+    replace_folder(rows.sparkSession, rows.write, location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

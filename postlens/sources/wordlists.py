@@ -59,6 +59,16 @@ class WordLists:
         require_unique(self.brand_aliases, "alias")
         require_unique(self.lemmas, "word")
 
+    @property
+    def has_lemmas(self) -> bool:
+        """Whether the dictionary has any entry."""
+        return self._lemma_counts.entries > 0
+
+    @property
+    def lemmas_are_single_terms(self) -> bool:
+        """Whether no lemma is empty or holds a space, so that each is one term of a processed text."""
+        return self._lemma_counts.single_terms == self._lemma_counts.entries
+
     def holds(self, list_name: str, value: Column) -> Column:
         """Whether a list has the value as an entry. A list is named by its lexicon kind or by its topic."""
         if self._inline_rows is None:
@@ -84,6 +94,11 @@ class WordLists:
                 raise ValueError(f"A topic names a column and must look like {TOPIC_PREFIX}PRICING, not {topic!r}")
         return topics
 
+    @cached_property
+    def _lemma_counts(self) -> Row:
+        single_terms = F.count_if(F.col("lemma").rlike(r"\A[^ ]+\z"))
+        return self.lemmas.agg(F.count("lemma").alias("entries"), single_terms.alias("single_terms")).first()
+
     @cached_property
     def _rows(self) -> DataFrame:
         lexicon = self.lexicon.selectExpr("kind AS list_name", "term AS entry")

@@ -23,10 +23,10 @@ class Workspace:
         self._folder = new_work_folder(spark, purpose)
         self._tables = 0
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once, as :func:`work_table` does."""
+    def store(self, rows: DataFrame, *partitions: str) -> DataFrame:
+        """Compute the rows once, as :func:`work_table` does, in folders by any ``partitions``."""
         self._tables += 1
-        return _stored(rows, f"{self._folder}/{self._tables}")
+        return _stored(rows, f"{self._folder}/{self._tables}", *partitions)
 
     def __enter__(self) -> "Workspace":
         return self
@@ -36,6 +36,6 @@ class Workspace:
         file_system.delete(path, True)
 
 
-def _stored(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.parquet(location, compression="zstd")
+def _stored(rows: DataFrame, location: str, *partitions: str) -> DataFrame:
+    rows.write.partitionBy(*partitions).parquet(location, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -29,6 +29,30 @@ def test_replacing_a_table_removes_brands_that_are_gone(spark, tmp_path):
     assert rows(replace_table(literal_table(spark, POSTS, [(3, "b")]), str(tmp_path))) == [(3, "b")]
 
 
+def test_a_replaced_table_is_set_aside_and_not_deleted(spark, tmp_path):
+    for post in [(1, "a"), (2, "b")]:
+        replace_table(literal_table(spark, POSTS, [post]), str(tmp_path / "scored"))
+
+    (earlier,) = (tmp_path / ".scored.replaced").iterdir()
+    assert rows(read_posts(spark, str(earlier))) == [(1, "a")]
+
+
+def test_a_batch_that_stops_while_its_files_are_moved_is_completed(spark, tmp_path, monkeypatch):
+    posts, move = literal_table(spark, POSTS, [(1, "a"), (2, "b")]), folders.move
+
+    def move_only_first_brand(spark, source: str, target: str) -> None:
+        if "brand=b" in target:
+            raise OSError("a failure made up for the test")
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(folders, "move", move_only_first_brand)
+        append_batch(posts, str(tmp_path), 0)
+    append_batch(posts, str(tmp_path), 0)
+
+    assert rows(read_posts(spark, str(tmp_path)), "post_id", "brand") == [(1, "a"), (2, "b")]
+
+
 def test_something_that_is_not_a_table_is_never_replaced(spark, tmp_path):
     notes = tmp_path / "notes.txt"
     notes.write_text("keep me")
@@ -98,6 +122,17 @@ def test_a_half_written_revision_is_invisible_and_is_replaced(spark, tmp_path):
         stored.upsert(stored.read(), revision=0)
 
 
+def test_the_newest_revision_is_found_without_a_listing_even_if_its_note_lags(spark, tmp_path, monkeypatch):
+    stored = KeyedTable(spark, str(tmp_path), ("key",))
+    stored.upsert(literal_table(spark, "key int, value int", [(1, 1)]))
+    monkeypatch.delattr(folders, "find")
+
+    stored.upsert(literal_table(spark, "key int, value int", [(1, 2)]))
+    folders.write_note(spark, f"{tmp_path}/_NEWEST", "0")
+
+    assert rows(stored.read()) == [(1, 2)]
+
+
 def test_settings_are_never_cut_short(spark):
     assert len(collect_settings(spark.range(3), "test", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3"):
