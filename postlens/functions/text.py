@@ -16,6 +16,8 @@ HASH_SIGN = "#"
 LINK_PATTERN = r"(?U)http\S+|www\S+"
 # Three or more equal characters in a row.
 STRETCH_PATTERN = r"(.)\1{2,}+"
+# A sentence ends after a line feed, and after a full stop, exclamation or question mark that white space follows.
+SENTENCE_END_PATTERN = r"(?U)(?<=\n)|(?<=[.!?])(?=\s)"
 
 
 def or_empty(text: Column) -> Column:
@@ -28,6 +30,11 @@ def combine_text(title: Column, body: Column) -> Column:
     return F.concat(or_empty(title), F.lit(" "), or_empty(body))
 
 
+def split_sentences(text: Column) -> Column:
+    """The sentences of a text in order, with nothing trimmed. Null is one empty sentence."""
+    return F.split(or_empty(text), SENTENCE_END_PATTERN)
+
+
 def lowercase(value: Column) -> Column:
     """Any value as lower-case text."""
     return F.lower(value.cast("string"))

@@ -8,10 +8,10 @@ from postlens.functions.text import tokenize
 from postlens.functions.topics import flagged_topics
 from postlens.insights.terms import with_distinct_terms
 from postlens.language import RUSSIAN, Language
-from postlens.operators.history import each_post_once, stack_with_origin
+from postlens.operators.history import stack_with_origin
 from postlens.operators.items import explode_items
-from postlens.operators.partitioning import broadcast_if_small
-from postlens.operators.scoring import SentimentModel, score
+from postlens.operators.partitioning import broadcast_if_small, spread
+from postlens.operators.scoring import SentimentModel, explain_scores
 from postlens.operators.tokens import is_negator
 
 
@@ -21,7 +21,9 @@ def label_drift(history: DataFrame, model: SentimentModel, blend: Blend = DEFAUL
     ``share`` is relative to the brand's posts with that stored label.
     """
     stored = [F.col("sentiment").alias("stored_sentiment"), F.col("sentiment_confidence").alias("stored_confidence")]
-    rescored = score(each_post_once(history, "brand", "processed_text", "tags", *stored), model, blend)
+    # Dropping copies by the id alone leaves the posts partitioned as scoring needs them.
+    distinct = spread(history.select("post_id", "brand", "processed_text", "tags", *stored)).dropDuplicates(["post_id"])
+    rescored = explain_scores(distinct, model, blend)
     moves = rescored.groupBy("brand", "stored_sentiment", "sentiment").agg(
         F.count("*").alias("posts"),
         F.avg("stored_confidence").alias("avg_stored_confidence"),

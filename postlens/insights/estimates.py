@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import month_of
+from postlens.functions.numbers import or_zero
 from postlens.functions.sentiment import NEGATIVE, POSITIVE, count_labelled
 from postlens.functions.text import text_length
 from postlens.insights.overview import sentiment_shares
 from postlens.insights.terms import post_terms
 from postlens.operators.history import dated
+from postlens.operators.partitioning import broadcast_if_small
 from postlens.operators.ranking import top_per_group
 from postlens.sources.workspace import work_table
 
@@ -74,32 +76,27 @@ def frequent_terms(posts: DataFrame, min_share: float = 0.002) -> DataFrame:
     return estimates.where(F.col("occurrences") >= 0.75 * min_share * F.col("total_terms"))
 
 
-def sample_per_brand(posts: DataFrame, size: int = 1_000, seed: int = 0) -> DataFrame:
-    """A uniform sample of ``size`` rows of each brand, without replacement; all rows of a brand that has no more.
+def sample_per_brand(posts: DataFrame, size: int = 1_000, seed: int = 0, surplus: float = 1.25) -> DataFrame:
+    """A uniform sample of ``size`` rows of each brand of a stored table; all rows of a brand that has no more.
 
-    Adds the brand's exact ``brand_posts`` and its ``sampling_rate``. Every row draws a random waiting time and the
-    earliest win. Times come from hashes, so neither the order of the rows nor a retried task changes the sample.
+    Adds the brand's exact ``brand_posts`` and its ``sampling_rate``. Every row draws a number from its place in its
+    file, so copies of a post draw separately, and neither partitioning nor a retried task changes the sample. The
+    lowest draws win. Only about ``surplus`` times the sample is ranked, and more if that should leave a brand short.
     """
-    copies = posts.groupBy("brand", "post_id").agg(F.count("*").alias("copies"))
-    # Copies of a post are separate rows that no hash tells apart. Their times are drawn in ascending order instead:
-    # while n copies still wait, the next one takes an exponential time at rate n. Only the first `size` can win.
-    uniform = (F.shiftrightunsigned(F.xxhash64("post_id", "copy_no", F.lit(seed)), 11) + 1) / 2**53
-    gap = -F.log(uniform) / (F.col("copies") - F.col("copy_no") + 1)
-    timed = copies.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size))))).select(
-        "brand", "post_id", F.sum(gap).over(Window.partitionBy("brand", "post_id").orderBy("copy_no")).alias("time")
-    )
-    winners = top_per_group(timed, ["brand"], ["time", "post_id"], size)
-    drawn = work_table(winners.groupBy("post_id").agg(F.count("*").alias("_draws")), "sampled-ids")
-    rates = posts.groupBy("brand").agg(
-        F.count("*").alias("brand_posts"), F.least(size / F.count("*"), F.lit(1.0)).alias("sampling_rate")
-    )
-    return (
-        posts.join(drawn, "post_id")
-        .dropDuplicates(["post_id"])
-        .withColumn("_draws", F.explode(F.sequence(F.lit(1), "_draws")))
-        .drop("_draws")
-        .join(rates, "brand")
+    counts = work_table(posts.groupBy("brand").agg(F.count("*").alias("brand_posts")).dropna(), "brand-sizes")
+    (wanted,) = counts.agg(or_zero(F.sum(F.least("brand_posts", F.lit(size))))).first()
+    place = F.xxhash64("brand", "_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    drawn = (
+        posts.withColumn("_draw", F.shiftrightunsigned(place, 11) / 2**53)
+        .join(broadcast_if_small(counts), "brand")
+        .withColumn("sampling_rate", F.least(size / F.col("brand_posts"), F.lit(1.0)))
     )
+    while True:
+        likely = drawn.where(F.col("_draw") < surplus * F.col("sampling_rate"))
+        sample = work_table(top_per_group(likely, ["brand"], ["_draw"], size).drop("_draw", "place"), "sample")
+        if sample.count() == wanted:
+            return sample
+        surplus *= 2
 
 
 def sampled_kpis(sample: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ have ``(post_id, label, held_out)``; held-out judgements never reach a model.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,9 +65,11 @@ class BayesClassifier:
         """Store the model, replacing an earlier one."""
         store_table(self.weights, location)
 
-    def with_logits(self, posts: DataFrame, text_column: str = "processed_text") -> DataFrame:
+    def with_logits(
+        self, posts: DataFrame, text_column: str = "processed_text", keep: Sequence[str] | None = None
+    ) -> DataFrame:
         """Add ``logit_neg``, ``logit_neu`` and ``logit_pos`` to posts with ``tags`` and a unique ``post_id``."""
-        return sum_weights(posts, _features(text_column), self.weights)
+        return sum_weights(posts, _features(text_column), self.weights, keep)
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Each post's class probabilities and its most probable ``sentiment``."""

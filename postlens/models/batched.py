@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow.parquet as pq
+import pyarrow.dataset as ds
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,9 @@ class BatchedModel:
         if self.batch_size < 1:
             raise ValueError("batch_size must be at least 1")
 
-    def with_logits(self, posts: DataFrame, text_column: str = "processed_text") -> DataFrame:
+    def with_logits(
+        self, posts: DataFrame, text_column: str = "processed_text", keep: Sequence[str] | None = None
+    ) -> DataFrame:
         """Add ``logit_neg``, ``logit_neu`` and ``logit_pos`` without a shuffle. A null text is given as empty."""
         load = self.load
 
@@ -54,7 +56,8 @@ class BatchedModel:
             f"logit_{suffix}": F.col("_logits")[self.label_order.index(label)]
             for suffix, label in LABEL_OF_SUFFIX.items()
         }
-        return posts.withColumn("_logits", infer(text)).withColumns(logits).drop("_logits")
+        scored = posts.withColumn("_logits", infer(text)).withColumns(logits).drop("_logits")
+        return scored if keep is None else scored.select(*keep, *logits)
 
 
 def _checked_logits(output: np.ndarray, texts: int) -> np.ndarray:
@@ -64,13 +67,17 @@ def _checked_logits(output: np.ndarray, texts: int) -> np.ndarray:
     return logits
 
 
-def load_weight_table(location: str, label_order: Sequence[str]) -> Predictor:
+def load_weight_table(location: str, label_order: Sequence[str], max_rows: int = 1_000_000) -> Predictor:
     """A predictor over a stored table of term weights: the smallest example of a loader for :class:`BatchedModel`.
 
-    It gives the logits of :class:`~postlens.models.linear.LinearModel`, in ``label_order``.
+    It gives the logits of :class:`~postlens.models.linear.LinearModel`, in ``label_order``. Every worker holds the
+    whole table, so one of more than ``max_rows`` is refused.
     """
     file_system, path = open_file_system(location)
-    table = pq.read_table(path, filesystem=file_system)
+    stored = ds.dataset(path, filesystem=file_system)
+    if stored.count_rows() > max_rows:
+        raise ValueError(f"{location} has more than {max_rows:,} weights; a LinearModel takes any number")
+    table = stored.to_table()
     row_of = {token: row for row, token in enumerate(table["token"].to_pylist())}
     weights = np.column_stack([table[f"w_{suffix}"] for suffix in LABEL_OF_SUFFIX])
     outputs = [list(LABEL_OF_SUFFIX.values()).index(label) for label in label_order]

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.numbers import or_zero
 from postlens.functions.sentiment import ClassScores
 from postlens.functions.text import split_terms
-from postlens.operators.items import fold_posts, unfold_posts
-from postlens.operators.partitioning import broadcast_if_small
+from postlens.operators.items import sum_per_post, unfold_posts
+from postlens.operators.partitioning import look_up
 from postlens.sources.tables import SCHEMAS
 
 # The number of terms that the ready-made models were fitted to read.
 MODEL_INPUT_LIMIT = 512
 # Logits of a text without known terms, as (negative, neutral, positive): just enough to make it neutral.
 DEFAULT_BIAS = (0.0, 0.0625, 0.0)
+WEIGHT_COLUMNS = ("w_neg", "w_neu", "w_pos")
 
 
 def model_input(text: Column, max_terms: int | None = MODEL_INPUT_LIMIT) -> Column:
@@ -37,19 +40,43 @@ class LinearModel:
     max_terms: int | None = MODEL_INPUT_LIMIT
 
     @classmethod
-    def read(cls, spark: SparkSession, location: str) -> LinearModel:
+    def read(cls, spark: SparkSession, location: str, max_terms: int | None = MODEL_INPUT_LIMIT) -> LinearModel:
         """Use a stored table of weights."""
-        return cls(spark.read.schema(SCHEMAS["token_weights"]).parquet(location))
+        return cls(spark.read.schema(SCHEMAS["token_weights"]).parquet(location), max_terms=max_terms)
 
-    def with_logits(self, posts: DataFrame, text_column: str = "processed_text") -> DataFrame:
+    def with_logits(
+        self, posts: DataFrame, text_column: str = "processed_text", keep: Sequence[str] | None = None
+    ) -> DataFrame:
         """Add ``logit_neg``, ``logit_neu`` and ``logit_pos`` to posts with a unique ``post_id``."""
-        return sum_weights(posts, model_input(F.col(text_column), self.max_terms), self.weights, self.bias)
+        return sum_weights(posts, model_input(F.col(text_column), self.max_terms), self.weights, keep, self.bias)
+
+    def with_weights(self, tokens: DataFrame, term_column: str) -> DataFrame:
+        """Add the weights of each row's term, null if it is unknown."""
+        return look_up(tokens, term_column, self.weights.select(F.col("token").alias(term_column), *WEIGHT_COLUMNS))
+
+    def logits_of(self, weighted_terms: Column) -> ClassScores:
+        """The logits of a text from the list of its terms in order, each a struct with its weights."""
+        read = weighted_terms if self.max_terms is None else F.slice(weighted_terms, 1, self.max_terms)
+        sums = (F.aggregate(read[name], F.lit(0.0), lambda total, one: total + or_zero(one)) for name in WEIGHT_COLUMNS)
+        return ClassScores(*(total + start for total, start in zip(sums, self.bias)))
 
 
 def sum_weights(
-    posts: DataFrame, tokens: Column, weights: DataFrame, bias: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    posts: DataFrame,
+    tokens: Column,
+    weights: DataFrame,
+    keep: Sequence[str] | None = None,
+    bias: tuple[float, float, float] = (0.0, 0.0, 0.0),
 ) -> DataFrame:
-    """Add each post's ``logit_*``: the bias plus the weights of its ``tokens``, summed before anything is shuffled."""
-    weighted = unfold_posts(posts, tokens, "token").join(broadcast_if_small(weights), "token", "left")
-    sums = (F.coalesce(F.sum(weight), F.lit(0.0)) + start for weight, start in zip(ClassScores.of("w"), bias))
-    return fold_posts(weighted, **ClassScores(*sums).named("logit"))
+    """Add each post's ``logit_*``: the bias plus the weights of its ``tokens``, summed before anything is shuffled.
+
+    Posts that keep all their columns should be partitioned by post already. With a few narrow columns to ``keep``, one
+    small row per post is shuffled and the text stays where it was read.
+    """
+    if keep is None:
+        summed = sum_per_post(look_up(unfold_posts(posts, tokens, "token"), "token", weights), *WEIGHT_COLUMNS)
+    else:
+        weighted = look_up(posts.select(*keep, F.explode_outer(tokens).alias("token")), "token", weights)
+        summed = weighted.groupBy(*keep).agg(*(F.sum(name).alias(name) for name in WEIGHT_COLUMNS))
+    logits = ClassScores(*(or_zero(F.col(name)) + start for name, start in zip(WEIGHT_COLUMNS, bias)))
+    return summed.withColumns(logits.named("logit")).drop(*WEIGHT_COLUMNS)

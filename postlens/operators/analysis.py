@@ -7,6 +7,7 @@ from postlens.functions import tags
 from postlens.functions.arrays import join_labels, labels_where
 from postlens.functions.text import HASH_SIGN, lowercase, or_empty, tokenize
 from postlens.functions.topics import topic_flags
+from postlens.models.linear import WEIGHT_COLUMNS, LinearModel
 from postlens.operators.items import fold_posts, post_key, previous_item, unfold_posts
 from postlens.operators.tokens import annotate, is_negator, negator_heads
 from postlens.sources.wordlists import WordLists
@@ -25,7 +26,9 @@ def post_signals(text: Column, lists: WordLists) -> dict[str, Column]:
     }
 
 
-def analyze(posts: DataFrame, lists: WordLists, parses: DataFrame | None = None) -> DataFrame:
+def analyze(
+    posts: DataFrame, lists: WordLists, parses: DataFrame | None = None, model: LinearModel | None = None
+) -> DataFrame:
     """Analyse the ``combined_text`` of posts with a unique ``post_id``. Every post and every column stays.
 
     Adds ``processed_text`` (the terms in order), ``tags`` (the post's signals, then its tokens' tags in order, with
@@ -33,9 +36,11 @@ def analyze(posts: DataFrame, lists: WordLists, parses: DataFrame | None = None)
     topic. With ``parses``, a post that has a dependency tree takes its negation from there, and ``parsed`` says so.
 
     Tokens are split off, looked up and gathered again within one task, so at most one row per post is shuffled, and
-    none if the posts are already partitioned by their id.
+    none if the posts are already partitioned by their id. With a ``model``, that pass also gives its ``logit_*``.
     """
-    findings = _findings(annotate(_unfold_tokens(posts, lists, parses), lists), lists)
+    if model and not lists.lemmas_are_single_terms:
+        return model.with_logits(analyze(posts, lists, parses))
+    findings = _findings(annotate(_unfold_tokens(posts, lists, parses), lists), lists, model)
     folded = fold_posts(
         findings,
         _terms=F.sort_array(F.collect_list("placed_term")),
@@ -46,24 +51,26 @@ def analyze(posts: DataFrame, lists: WordLists, parses: DataFrame | None = None)
         "processed_text": F.array_join("_terms.term", " "),
         "tags": F.concat("_signals", F.flatten("_tagged.tags")),
         "topics": labels_where({topic: F.array_contains("_topics", topic) for topic in lists.topics}),
+        **(model.logits_of(F.col("_terms")).named("logit") if model else {}),
     }
     analysed = folded.withColumns(results).drop("_signals", "_terms", "_tagged", "_topics")
     as_text = {"tags_str": join_labels(F.col("tags")), "topics_str": join_labels(F.col("topics"))}
     return analysed.withColumns(topic_flags(F.col("topics"), lists.topics) | as_text)
 
 
-def _findings(tokens: DataFrame, lists: WordLists) -> DataFrame:
+def _findings(tokens: DataFrame, lists: WordLists, model: LinearModel | None) -> DataFrame:
     """What each token adds to its post: a term, tags and topics, each null if there is none so that lists skip it."""
     term = F.col("term")
     # Stop words are a third of all tokens and leave no trace, unless their row is the one that carries the post.
     matters = F.coalesce("term", "canonical").isNotNull() | (F.col("word") == HASH_SIGN) | F.col("post").isNotNull()
     topics = labels_where({topic: lists.holds(topic, term) for topic in lists.topics})
     findings = {
-        "placed_term": F.when(term.isNotNull(), F.struct("pos", "term")),
+        "placed_term": F.when(term.isNotNull(), F.struct("pos", "term", *(WEIGHT_COLUMNS if model else ()))),
         "placed_tags": F.when(F.size("tags") > 0, F.struct("pos", "tags")),
         "topics": F.when(F.size("topics") > 0, F.col("topics")),
     }
-    return tokens.where(matters).withColumn("topics", topics).withColumns(findings)
+    weighted = model.with_weights(tokens.where(matters), "term") if model else tokens.where(matters)
+    return weighted.withColumn("topics", topics).withColumns(findings)
 
 
 def _unfold_tokens(posts: DataFrame, lists: WordLists, parses: DataFrame | None) -> DataFrame:

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.operators.partitioning import BRAND_PART
+
 # Posts read from files have a hash for an id; their place in the file keeps them apart even if two hashes collide.
-# The brand lets posts that are partitioned for storage be grouped where they are.
-_KEY_COLUMNS = ("post_id", "brand", "file_path", "record_no")
+# The brand and its part let posts that are partitioned for storage be grouped where they are. A numbered sentence is
+# treated as a post of its own.
+_KEY_COLUMNS = ("post_id", "brand", BRAND_PART, "file_path", "record_no", "sentence_no")
 
 
 def post_key(rows: DataFrame) -> list[str]:
@@ -17,9 +20,9 @@ def post_key(rows: DataFrame) -> list[str]:
     return [column for column in _KEY_COLUMNS if column in rows.columns]
 
 
-def with_record_id(records: DataFrame) -> DataFrame:
-    """Derive ``post_id`` from ``file_path`` and ``record_no``, so that every run and every retry gives the same id."""
-    return records.withColumn("post_id", F.xxhash64("file_path", "record_no"))
+def record_id(file_path: Column, record_no: Column) -> Column:
+    """An id from a record's place in its file, so that every run and every retry gives the same one."""
+    return F.xxhash64(file_path, record_no)
 
 
 def explode_items(rows: DataFrame, items: Column, name: str, keep_empty: bool = False) -> DataFrame:
@@ -69,13 +72,28 @@ def unfold_posts(posts: DataFrame, items: Column, name: str, **context: Column)
 def fold_posts(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """Return from :func:`unfold_posts` to one row per post, with its columns and the named aggregates of its items."""
     key = post_key(rows)
-    repeated_id = F.raise_error(F.format_string("post_id %s is not unique", "post_id"))
     # first() would copy the whole post once for each of its items; a list takes it just once.
     carried = F.collect_list("post")
-    post = F.when(F.size(carried) == 1, carried[0]).otherwise(repeated_id)
+    post = F.when(F.size(carried) == 1, carried[0]).otherwise(_repeated_id())
     folded = rows.groupBy(*key).agg(post.alias("post"), *(value.alias(name) for name, value in aggregates.items()))
     return folded.select(*key, "post.*", *aggregates)
 
 
+def sum_per_post(rows: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`fold_posts` with just the sums of some columns, which spares sorting the items.
+
+    Lists make Spark sort its input. Plain sums do not, so they first reduce each post to its first row and one more.
+    """
+    sums = {name: F.sum(name) for name in columns}
+    totals = (value.alias(name) for name, value in sums.items())
+    halves = rows.groupBy(*post_key(rows), "post").agg(F.count("post").alias("copies"), *totals)
+    checked = F.when(F.col("copies") > 1, _repeated_id()).otherwise(F.col("post"))
+    return fold_posts(halves.withColumn("post", checked), **sums)
+
+
+def _repeated_id() -> Column:
+    return F.raise_error(F.format_string("post_id %s is not unique", "post_id"))
+
+
 def _quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"

@@ -4,14 +4,21 @@ Text is costly per byte, so Spark, which sizes tasks by bytes, would leave most
 table gets one partition per core here. A large one is left to the session's settings and to adaptive execution.
 """
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.postlens.maxBroadcastBytes"
+SMALL_TABLE_SETTING = "spark.postlens.smallTableBytesPerCore"
+BRAND_PART = "_brand_part"
 
 # Room for a dictionary of a few million words, as compressed Parquet.
 _DEFAULT_BROADCAST_BYTES = 16 * 2**20
 _SMALL_BYTES_PER_CORE = 8 * 2**20
+# Parts reach tasks by a hash, so a task needs several of them for its load to even out.
+_PARTS_PER_TASK = 4
 
 
 def spread(posts: DataFrame, key: str = "post_id") -> DataFrame:
@@ -26,15 +33,26 @@ def partition_by_post(posts: DataFrame) -> DataFrame:
     return posts.repartition(cores, "post_id") if cores else posts.repartition("post_id")
 
 
-def gather_brands(posts: DataFrame) -> DataFrame:
-    """Cut posts with a unique ``post_id`` into partitions of equal size that each hold few brands.
+def gather_brands(posts: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """Partition posts with a unique ``post_id`` by brand, dealing each large brand into parts by its share of them.
 
-    A small brand is then stored as one file, and a dominant one is split over as many tasks as its size needs. Text
-    analysis and scoring group by these same columns, so a job that starts here needs no other shuffle.
+    A small brand is then stored as one file, and a dominant one is spread over many tasks. Text analysis and scoring
+    group by these same columns, so a job that starts here needs no other shuffle. Unless the ``sizes`` of the brands
+    are given, a scan of the brand alone counts them. The column ``BRAND_PART`` stays on the posts until they are
+    stored.
     """
     cores = _cores_if_small(posts)
-    order = ("brand", "post_id")
-    return posts.repartitionByRange(cores, *order) if cores else posts.repartitionByRange(*order)
+    parts = _PARTS_PER_TASK * (cores or int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if sizes is None:
+        # No brand beyond the largest few can fill more than one part.
+        sizes = dict(posts.groupBy("brand").count().orderBy(F.desc("count"), "brand").take(parts))
+    part_size = math.ceil(sum(sizes.values()) / parts)
+    large = {brand: math.ceil(size / part_size) for brand, size in sizes.items() if size > part_size}
+    own_parts = F.coalesce(
+        *(F.when(F.col("brand").eqNullSafe(brand), count) for brand, count in large.items()), F.lit(1)
+    )
+    dealt = posts.withColumn(BRAND_PART, F.pmod(F.xxhash64("post_id"), own_parts))
+    return dealt.repartition(cores, "brand", BRAND_PART) if cores else dealt.repartition("brand", BRAND_PART)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -42,13 +60,30 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     A larger table, or one of unknown size, is joined by shuffle, and adaptive execution splits its frequent words.
     """
+    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+
+
+def look_up(tokens: DataFrame, key: str, lookup: DataFrame) -> DataFrame:
+    """Add to the tokens of posts the other columns of a table with a unique ``key``, null where it has no entry.
+
+    A third of all tokens have no key. If the table is too large to broadcast, those are dealt out by their post.
+    """
+    if _fits_broadcast(lookup):
+        return tokens.join(F.broadcast(lookup), key, "left")
+    marked = F.concat(F.lit("="), key)
+    dealt = tokens.withColumn("_entry", F.coalesce(marked, F.xxhash64("post_id").cast("string")))
+    return dealt.join(lookup.withColumn("_entry", marked).drop(key), "_entry", "left").drop("_entry")
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
     limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(lookup) if _estimated_bytes(lookup) <= limit else lookup
+    return _estimated_bytes(lookup) <= limit
 
 
 def _cores_if_small(rows: DataFrame) -> int | None:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if _estimated_bytes(rows) <= cores * _SMALL_BYTES_PER_CORE else None
+    limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_SMALL_BYTES_PER_CORE)))
+    return cores if _estimated_bytes(rows) <= cores * limit else None
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

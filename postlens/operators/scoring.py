@@ -1,5 +1,6 @@
 """Sentiment scoring: a model reads each post's terms, and the post's tags nudge the outcome."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from postlens.functions.arrays import or_no_labels
 from postlens.functions.sentiment import DEFAULT_BLEND, NEGATIVE_BOOSTS, POSITIVE_BOOSTS, Blend, ClassScores, count_tags
 from postlens.functions.text import or_empty
-from postlens.operators.items import post_key
 
 _WORKING_COLUMNS = (
     *(f"{prefix}_{suffix}" for prefix in ("logit", "p", "score") for suffix in ClassScores._fields),
@@ -20,8 +20,8 @@ _WORKING_COLUMNS = (
 class SentimentModel(Protocol):
     """Anything that gives a text three logits. See :mod:`postlens.models` for the built-in kinds."""
 
-    def with_logits(self, posts: DataFrame, text_column: str) -> DataFrame:
-        """Add ``logit_neg``, ``logit_neu`` and ``logit_pos``, keeping every row and column."""
+    def with_logits(self, posts: DataFrame, text_column: str, keep: Sequence[str] | None = None) -> DataFrame:
+        """Every row with ``logit_neg``, ``logit_neu``, ``logit_pos``, and all its columns or those to ``keep``."""
 
 
 def with_scoring_defaults(posts: DataFrame) -> DataFrame:
@@ -29,15 +29,15 @@ def with_scoring_defaults(posts: DataFrame) -> DataFrame:
     return posts.withColumns({"processed_text": or_empty(F.col("processed_text")), "tags": or_no_labels(F.col("tags"))})
 
 
-def with_probabilities(posts: DataFrame, model: SentimentModel, text_column: str = "processed_text") -> DataFrame:
-    """Add the model's logits and the class probabilities ``p_neg``, ``p_neu`` and ``p_pos``."""
-    return model.with_logits(posts, text_column).withColumns(ClassScores.of("logit").softmax().named("p"))
+def probabilities(posts: DataFrame, model: SentimentModel, text_column: str = "processed_text") -> DataFrame:
+    """Each ``post_id`` with the model's logits and the class probabilities ``p_neg``, ``p_neu`` and ``p_pos``."""
+    return _with_softmax(model.with_logits(posts, text_column, keep=["post_id"]))
 
 
 def classify(posts: DataFrame, model: SentimentModel, text_column: str = "processed_text") -> DataFrame:
     """The model's own view of each post, without boosts: its class probabilities and its ``model_label``."""
     model_label = ClassScores.of("p").label().alias("model_label")
-    return with_probabilities(posts, model, text_column).select("post_id", *ClassScores.of("p"), model_label)
+    return probabilities(posts, model, text_column).select("post_id", *ClassScores.of("p"), model_label)
 
 
 def with_boosts(posts: DataFrame) -> DataFrame:
@@ -57,8 +57,12 @@ def score(
     posts: DataFrame, model: SentimentModel, blend: Blend = DEFAULT_BLEND, text_column: str = "processed_text"
 ) -> DataFrame:
     """Add ``sentiment`` and ``sentiment_confidence`` to analysed posts. Empty texts are scored too."""
-    evidence = with_boosts(with_probabilities(with_scoring_defaults(posts), model, text_column))
-    return _with_verdict(evidence, blend).drop(*_WORKING_COLUMNS)
+    return label_logits(model.with_logits(with_scoring_defaults(posts), text_column), blend)
+
+
+def label_logits(posts: DataFrame, blend: Blend = DEFAULT_BLEND) -> DataFrame:
+    """Replace the logits of posts with their ``sentiment`` and ``sentiment_confidence``."""
+    return _with_verdict(with_boosts(posts), blend).drop(*_WORKING_COLUMNS)
 
 
 def explain_scores(
@@ -68,13 +72,15 @@ def explain_scores(
 
     Text and tags are left out. Each is reduced to its numbers where it is read, so neither is shuffled.
     """
-    key = post_key(posts)
-    model_output = [*ClassScores.of("logit"), *ClassScores.of("p")]
-    probabilities = with_probabilities(posts, model, text_column).select(*key, *model_output)
-    return _with_verdict(with_boosts(posts).drop(text_column, "tags").join(probabilities, key), blend)
+    boosted = with_boosts(posts)
+    return _with_verdict(model.with_logits(boosted, text_column, keep=boosted.drop(text_column, "tags").columns), blend)
+
+
+def _with_softmax(posts: DataFrame) -> DataFrame:
+    return posts.withColumns(ClassScores.of("logit").softmax().named("p"))
 
 
 def _with_verdict(evidence: DataFrame, blend: Blend) -> DataFrame:
     scores = ClassScores.of("score")
     verdict = {"sentiment": scores.label(), "sentiment_confidence": scores.confidence()}
-    return evidence.withColumns(blended_scores(blend).named("score")).withColumns(verdict)
+    return _with_softmax(evidence).withColumns(blended_scores(blend).named("score")).withColumns(verdict)

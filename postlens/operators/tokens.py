@@ -8,7 +8,7 @@ from postlens.functions.arrays import labels_where, no_labels
 from postlens.functions.text import HASH_SIGN, negate, shrink_stretches, tokenize
 from postlens.language import RUSSIAN, Language
 from postlens.operators.items import explode_items, previous_item
-from postlens.operators.partitioning import broadcast_if_small
+from postlens.operators.partitioning import broadcast_if_small, look_up
 from postlens.sources.wordlists import WordLists
 
 
@@ -70,7 +70,7 @@ def screen_tokens(tokens: DataFrame, lists: WordLists) -> DataFrame:
 
 def with_lemma(forms: DataFrame, lemmas: DataFrame) -> DataFrame:
     """Look each ``form`` up once: adds ``lemma``, the form itself if the dictionary lacks it, and ``known``."""
-    looked_up = forms.join(broadcast_if_small(lemmas).selectExpr("word AS form", "lemma"), "form", "left")
+    looked_up = look_up(forms, "form", lemmas.selectExpr("word AS form", "lemma"))
     return looked_up.withColumns({"known": F.col("lemma").isNotNull(), "lemma": F.coalesce("lemma", "form")})
 
 

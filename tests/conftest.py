@@ -53,19 +53,25 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def table_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return table_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return table_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return table_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

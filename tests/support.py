@@ -2,7 +2,7 @@
 
 import datetime as dt
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -108,3 +108,17 @@ def executed_plan(frame: DataFrame) -> str:
     """The physical plan that the frame ran with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def executed_steps(frame: DataFrame) -> list[tuple[str, int | None]]:
+    """Each step that the frame ran with, and the number of rows that it gave."""
+    as_java = frame.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def steps(node) -> Iterator[tuple[str, int | None]]:
+        given = node.metrics().get("numOutputRows")
+        yield node.simpleString(100), given.get().value() if given.isDefined() else None
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else as_java(node.children()):
+            yield from steps(child)
+
+    frame.collect()
+    return list(steps(frame._jdf.queryExecution().executedPlan().executedPlan()))

@@ -7,6 +7,7 @@ import pytest
 
 from postlens.insights import estimates
 from postlens.queries import reports
+from postlens.sources.tables import store_table
 from tests.support import at, rows, scored_posts
 
 
@@ -71,8 +72,9 @@ def test_sampled_shares_are_close_and_exact_for_small_brands(spark, large_tables
         assert row.negative_share == pytest.approx((labels == "negative").mean(), abs=slack)
 
 
-def test_copies_of_one_post_are_sampled_like_any_other_rows(spark):
-    posts = scored_posts(spark, *[{}] * 2_000, *[{"post_id": 0, "sentiment": "negative"}] * 1_000)
+def test_copies_of_one_post_are_sampled_like_any_other_rows(spark, tmp_path):
+    copies = [{"post_id": 0, "sentiment": "negative"}] * 1_000
+    posts = store_table(scored_posts(spark, *[{}] * 2_000, *copies), str(tmp_path / "posts"))
 
     sample = rows(estimates.sample_per_brand(posts, size=600), "post_id", "brand_posts", "sampling_rate")
 
@@ -80,6 +82,7 @@ def test_copies_of_one_post_are_sampled_like_any_other_rows(spark):
     assert {row[1:] for row in sample} == {(3_000, 0.2)} and drawn.total() == 600
     assert drawn.pop(0) == pytest.approx(200, abs=40) and set(drawn.values()) == {1}
     assert rows(estimates.sample_per_brand(posts.repartition(3), size=600), "post_id") == [row[:1] for row in sample]
+    assert rows(estimates.sample_per_brand(posts, size=600, surplus=0.7), "post_id") == [row[:1] for row in sample]
     assert rows(estimates.sample_per_brand(posts, size=600, seed=1), "post_id") != [row[:1] for row in sample]
 
 

@@ -3,30 +3,85 @@
 import datetime as dt
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from postlens.operators.normalize import with_combined_text
-from postlens.operators.partitioning import BROADCAST_SETTING
+from postlens.operators.partitioning import BROADCAST_SETTING, SMALL_TABLE_SETTING, gather_brands
+from postlens.operators.scoring import score
 from postlens.operators.selection import Selection
-from postlens.operators.tokens import annotate, token_table
-from postlens.queries import inputs, reports, text, trends
+from postlens.operators.tokens import annotate, token_table, with_lemma
+from postlens.queries import inputs, reports, scoring, text, trends
 from postlens.session import temporary_settings
 from postlens.sources.retail_lists import retail_word_lists
 from postlens.sources.store import replace_table
-from tests.support import executed_plan, scored_posts
+from tests.support import executed_plan, executed_steps, scored_posts
 
 
 def count(pattern: str, plan: str) -> int:
     return len(re.findall(pattern, plan))
 
 
+@pytest.fixture(params=[str(2**40), "0"], ids=["small table", "large table"], autouse=True)
+def table_size(request, spark):
+    """Every plan is checked both as it is for a small table and as it is for a large one."""
+    with temporary_settings(spark, {SMALL_TABLE_SETTING: request.param}):
+        yield
+
+
+def rows_of(pattern: str, steps: list[tuple[str, int | None]]) -> list[int | None]:
+    return [given for step, given in steps if re.match(pattern, step)]
+
+
 def test_analysis_and_scoring_read_tokenise_and_shuffle_the_posts_once(spark, small_tables):
-    plan = executed_plan(inputs.enrichment(spark, small_tables).apply(inputs.raw_posts(spark, small_tables)))
+    posts = inputs.raw_posts(spark, small_tables)
+    enriched = inputs.enrichment(spark, small_tables).apply(posts)
 
-    assert count(r"FileScan parquet \[post_id", plan) == 1
+    assert rows_of(r"FileScan parquet \[post_id", executed_steps(enriched)) == [posts.count()]
+    plan = executed_plan(enriched)
     assert count(r"\bExchange ", plan) == 1
     assert count("regexp_extract_all", plan) == 1
     assert "Python" not in plan
     # Outside generated code, an explode would copy the post for each of its tokens.
-    assert count(r"\*\(\d+\) Generate", plan) == count("Generate", plan) == 2
+    assert count(r"\*\(\d+\) Generate", plan) == count("Generate", plan) == 1
+
+
+def test_scoring_sorts_posts_and_not_their_terms(spark, small_tables):
+    posts = inputs.prepared_posts(spark, small_tables)
+
+    steps = executed_steps(score(gather_brands(posts), inputs.linear_model(spark, small_tables)))
+
+    assert len(rows_of("Exchange", steps)) == 1
+    assert rows_of("HashAggregate", steps)[0] <= 2 * posts.count()
+
+
+def test_an_evaluation_scans_posts_and_labels_once_and_shuffles_no_text(spark, small_tables):
+    plan = executed_plan(scoring.evaluate_sentiment(spark, small_tables))
+
+    assert count(r"FileScan parquet \[post_id", plan) == 2
+    assert not re.search(r"Aggregate.*processed_text", plan)
+
+
+def test_rescoring_the_history_shuffles_it_once(spark, small_tables):
+    assert count(r"Exchange hashpartitioning\(post_id", executed_plan(scoring.label_drift(spark, small_tables))) == 1
+
+
+def test_sentences_are_analysed_and_scored_within_one_shuffle(spark, small_tables):
+    assert count(r"\bExchange ", executed_plan(scoring.aspect_sentiment(spark, small_tables))) == 1
+
+
+def test_tokens_without_a_form_are_spread_out_when_the_dictionary_is_shuffled(spark, lists):
+    forms = spark.range(8000).selectExpr("id AS post_id", "if(id = 0, 'цены', null) AS form")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", BROADCAST_SETTING: "0"
+    }
+
+    with temporary_settings(spark, settings):
+        tasks = with_lemma(forms, lists.lemmas).groupBy(F.spark_partition_id()).agg(
+            F.count("*"), F.count("lemma")
+        ).collect()
+
+    assert max(task[1] for task in tasks) < 2000 and sum(task[2] for task in tasks) == 1
 
 
 def test_lookup_tables_are_broadcast_only_up_to_the_limit(spark, small_tables):
