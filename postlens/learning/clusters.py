@@ -18,6 +18,7 @@ from postlens.sources.folders import checkpoint
 from postlens.sources.workspace import work_table
 
 _POSTS_PER_TASK = 200_000
+_MIN_GAIN = 0.005
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,8 @@ class Clusters:
     ) -> Clusters:
         """Move posts to their nearest mean until at most a share of ``tolerance`` would still move.
 
+        Moving also goes on, as long as any post moves, until the clusters are clearly tighter than a single one.
+
         A post's vector has length 1 and weighs each of its terms by its rarity; terms in fewer than ``min_posts``
         posts are ignored. Each post counts once, and posts with a zero vector belong to no cluster.
         """
@@ -56,7 +59,7 @@ class Clusters:
                 sums = work_table(entries.groupBy("term_no").agg(per_cluster.alias("sums")), "cluster-sums")
                 placed = checkpoint(_measure(entries, sums, sizes))
                 next_sizes, moving = _tally(placed, count)
-                if moving <= tolerance * sum(sizes):
+                if not moving or (moving <= tolerance * sum(sizes) and _gain(placed, sums) >= _MIN_GAIN):
                     members = posts.join(placed, "post_id").select("post_id", "brand", "cluster_no", "distance")
                     return cls(members, sums.join(vocabulary, "term_no").select("term", "sums"), sizes)
                 sizes = next_sizes
@@ -119,6 +122,14 @@ def _measure(entries: DataFrame, sums: DataFrame, sizes: list[int]) -> DataFrame
     )
 
 
+def _gain(placed: DataFrame, sums: DataFrame) -> float:
+    """The share by which the distances add up to less than they would from the mean of all posts."""
+    posts, distances = placed.agg(F.count("*"), F.sum("distance")).first()
+    (square,) = sums.agg(F.sum(F.aggregate("sums", F.lit(0.0), lambda total, part: total + part) ** 2)).first()
+    spread = posts - square / posts
+    return 1 - distances / spread if spread > 1e-9 else 1.0
+
+
 def _tally(placed: DataFrame, count: int) -> tuple[list[int], int]:
     moving = F.count_if(F.col("nearest") != F.col("cluster_no"))
     return tuple(placed.select(_for_each_cluster("count_if(nearest = {n})", count), moving).first())

@@ -1,13 +1,11 @@
 """Proposing new topic keywords from the company that the known ones keep. Each post counts once."""
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import NEGATION_PREFIX
-from postlens.insights.terms import EVERY_POST, distinct_terms_and_marker
-from postlens.operators.history import each_post_once
+from postlens.insights.terms import EVERY_POST, distinct_terms_and_marker, with_distinct_terms
+from postlens.operators.partitioning import broadcast_if_small, spread
 from postlens.operators.ranking import top_per_group
 from postlens.sources.folders import checkpoint
 from postlens.sources.tables import collect_settings
@@ -31,7 +29,7 @@ def suggest_keywords(posts: DataFrame, topic_keywords: DataFrame, limit: int = 2
     candidates = (
         counts.where((F.col("term") != EVERY_POST) & ~F.col("term").startswith(NEGATION_PREFIX))
         .join(listed, "term", "left_anti")
-        # One row per topic, whose number was checked when the keywords were fetched.
+        # One row per topic, whose number was checked when their names were fetched.
         .join(F.broadcast(topic_sizes), "topic")
         .select("topic", "term", F.coalesce(similarity, F.lit(0.0)).alias("similarity"), "posts")
     )
@@ -41,16 +39,16 @@ def suggest_keywords(posts: DataFrame, topic_keywords: DataFrame, limit: int = 2
 
 def _cooccurrences(posts: DataFrame, topic_keywords: DataFrame) -> DataFrame:
     """Per term and topic: the ``posts`` that hold the term, and those that hold it ``together`` with a keyword."""
-    keywords = defaultdict(list)
-    for row in collect_settings(topic_keywords, "topic keyword"):
-        keywords[row.topic].append(row.keyword)
-    on_topic = F.array(*(F.arrays_overlap("terms", F.lit(words)) for words in keywords.values()))
-    together = (F.struct(F.lit(topic), F.count_if(F.col("on_topic")[i])) for i, topic in enumerate(keywords))
+    topics = sorted(row.topic for row in collect_settings(topic_keywords.select("topic").distinct(), "topic"))
+    keywords = broadcast_if_small(topic_keywords).selectExpr("keyword AS term", "topic")
+    texts = spread(posts.select("post_id", "processed_text")).dropDuplicates(["post_id"])
+    raised = with_distinct_terms(texts).join(keywords, "term").groupBy("post_id").agg(
+        F.collect_set("topic").alias("raised")
+    )
+    together = (F.struct(F.lit(topic), F.count_if(F.array_contains("raised", topic))) for topic in topics)
     return (
-        each_post_once(posts, "processed_text")
-        .select(distinct_terms_and_marker().alias("terms"))
-        .withColumn("on_topic", on_topic)
-        .select("on_topic", F.explode_outer("terms").alias("term"))
+        texts.join(raised, "post_id", "left")
+        .select("raised", F.explode_outer(distinct_terms_and_marker()).alias("term"))
         .groupBy("term")
         .agg(
             F.count("*").alias("posts"),

@@ -5,20 +5,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.insights.terms import post_terms
 from postlens.operators.history import each_post_once
+from postlens.operators.ranking import top_per_group
 from postlens.sources.folders import checkpoint
+from postlens.sources.tables import literal_table
 
 _STEPS = 20
-_MIN_POSTS_PER_STEP = 3_500
-# A term in more than this share of the posts belongs to the language rather than to a theme.
-_MAX_TERM_SHARE = 0.1
-_MIN_TERM_POSTS = 5
+# Terms weigh less and less beyond this share of the posts, where they belong to the language rather than to a theme,
+# and below this number of posts, where they are too rare to tell.
+_COMMON_SHARE = 0.08
+_RARE_POSTS = 10
 _LEADING_TERMS = 10
 
 
@@ -34,11 +37,11 @@ class Themes:
     leading_terms: DataFrame
 
     @classmethod
-    def learn(cls, posts: DataFrame, count: int = 10, vocabulary_size: int = 20_000, seed: int = 0) -> Themes:
+    def learn(cls, posts: DataFrame, count: int = 10, columns: int = 2**16, seed: int = 0) -> Themes:
         """Fit ``count`` themes to the terms of the posts. Stored topic flags play no part.
 
-        The model is a matrix of themes by terms that every task holds, so ``vocabulary_size`` sets its size. It is
-        learnt in steps over random batches, which are sized to add up to the whole corpus at least.
+        All terms are hashed into at most ``columns``, which bounds the size of the model whatever the vocabulary, and
+        none is left out. Each of the twenty steps of the fit draws as many posts as there are.
         """
         terms = each_post_once(posts, "brand", "processed_text").select(
             "post_id", "brand", F.array_distinct(post_terms()).alias("terms")
@@ -48,44 +51,52 @@ class Themes:
         if size == 0:
             nothing = stored.selectExpr("post_id", "brand", "0 AS theme", "0 AS place", "'' AS term", "0D AS weight")
             return cls(nothing.drop("place", "term"), nothing.drop("post_id", "brand"))
-        vectorizer = _fit_vocabulary(stored, size, vocabulary_size)
-        documents = vectorizer.transform(stored)
+        hashed = stored.withColumn(
+            "columns", F.array_distinct(F.transform("terms", lambda term: _column(term, columns)))
+        )
+        used = hashed.select(
+            F.explode("columns").alias("column")
+        ).groupBy("column").count().toPandas().sort_values("column")
+        names, holders = used["column"].tolist(), used["count"].to_numpy()
+        present = CountVectorizerModel.from_vocabulary(names, "columns", "present").transform(hashed)
+        fading = Vectors.dense(1 / (1 + (holders / size / _COMMON_SHARE) ** 4) / (1 + (_RARE_POSTS / holders) ** 4))
+        documents = ElementwiseProduct(scalingVec=fading, inputCol="present", outputCol="features").transform(present)
         trainer = LDA(
             k=count,
             maxIter=_STEPS,
-            subsamplingRate=min(1.0, max(1 / _STEPS, _MIN_POSTS_PER_STEP / size)),
+            subsamplingRate=1.0,
             learningOffset=1.0,
+            docConcentration=[0.4],
+            topicConcentration=0.05,
             optimizeDocConcentration=False,
             seed=seed,
         )
         model = trainer.fit(documents.select("features"))
-        return cls(_assignments(model, documents), _leading_terms(model, vectorizer.vocabulary))
+        return cls(_assignments(model, documents), _leading_terms(model, stored, names, columns))
 
 
-def _fit_vocabulary(documents: DataFrame, size: int, limit: int) -> CountVectorizerModel:
-    all_terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=limit)
-    # A handful of posts has no term between the two bounds.
-    if _MAX_TERM_SHARE * size >= _MIN_TERM_POSTS:
-        telling_terms = all_terms.fit(documents, {all_terms.minDF: _MIN_TERM_POSTS, all_terms.maxDF: _MAX_TERM_SHARE})
-        if telling_terms.vocabulary:
-            return telling_terms
-    return all_terms.fit(documents)
+def _column(term: Column, columns: int) -> Column:
+    return F.pmod(F.hash(term), F.lit(columns)).cast("string")
 
 
 def _assignments(model: LDAModel, documents: DataFrame) -> DataFrame:
     mixed = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
     strongest = F.array_max("shares")
-    # A post without any term of the vocabulary comes back as all zeros, and is an even mix.
-    weight = F.greatest(strongest, F.lit(1 / model.getK()))
     theme = (F.array_position("shares", strongest) - 1).cast("int")
-    return mixed.select("post_id", "brand", theme.alias("theme"), weight.alias("weight"))
-
-
-def _leading_terms(model: LDAModel, vocabulary: list[str]) -> DataFrame:
-    themes = model.describeTopics(_LEADING_TERMS)
-    entries = [
-        (theme, place, vocabulary[index], weight)
-        for theme, indices, weights in themes.take(model.getK())
-        for place, (index, weight) in enumerate(zip(indices, weights), 1)
-    ]
-    return themes.sparkSession.createDataFrame(entries, "theme int, place int, term string, weight double")
+    return mixed.select("post_id", "brand", theme.alias("theme"), strongest.alias("weight"))
+
+
+def _leading_terms(model: LDAModel, posts: DataFrame, names: list[str], columns: int) -> DataFrame:
+    """Terms that share a column share its weight in proportion to their posts."""
+    matrix = model.topicsMatrix().toArray()
+    weights = zip(names, (matrix / matrix.sum(axis=0)).tolist())
+    vocabulary = posts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    weighted = (
+        vocabulary.withColumn("column", _column(F.col("term"), columns))
+        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("column")))
+        .join(literal_table(posts.sparkSession, "column string, weights array<double>", weights), "column")
+        .select("term", "share", F.posexplode("weights").alias("theme", "weight"))
+        .withColumn("weight", F.col("weight") * F.col("share"))
+    )
+    leading = top_per_group(weighted, ["theme"], [F.desc("weight"), "term"], _LEADING_TERMS)
+    return leading.select("theme", "place", "term", "weight")
