@@ -5,22 +5,25 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.sentiment import DEFAULT_BLEND, Blend
 from postlens.functions.text import text_length
+from postlens.models.linear import LinearModel
 from postlens.operators.normalize import with_brand
-from postlens.operators.partitioning import gather_brands
-from postlens.operators.scoring import SentimentModel, score
+from postlens.operators.partitioning import BRAND_PART, gather_brands
+from postlens.operators.scoring import SentimentModel, label_logits, score
+from postlens.plans.fingerprint import fingerprint
 from postlens.plans.preprocess import Preprocessor
 from postlens.sources import folders
-from postlens.sources.store import read_posts, replace_brands, replace_table
-from postlens.sources.tables import collect_settings
+from postlens.sources.store import MAX_BRANDS, read_posts, replace_brands, replace_table
+from postlens.sources.tables import collect_settings, literal_table
+from postlens.sources.workspace import Workspace
 
-# Each brand is a folder of the output, so far fewer are practical anyway.
-_MAX_BRANDS = 100_000
+_LEDGER_SCHEMA = "brand string, fingerprint string"
 
 
 @dataclass(frozen=True)
@@ -31,9 +34,15 @@ class Enrichment:
     model: SentimentModel
     blend: Blend = DEFAULT_BLEND
 
+    def label(self, records: DataFrame) -> DataFrame:
+        """Analyse and score records where they lie. A linear model shares the analysis's pass over the tokens."""
+        if isinstance(self.model, LinearModel):
+            return label_logits(self.preprocessor.apply(records, self.model), self.blend)
+        return score(self.preprocessor.apply(records), self.model, self.blend)
+
     def apply(self, raw_posts: DataFrame) -> DataFrame:
         """Brand, analyse and score posts, keeping their columns. One shuffle serves all steps and the storage."""
-        scored = score(self.preprocessor.apply(gather_brands(with_brand(raw_posts))), self.model, self.blend)
+        scored = self.label(gather_brands(with_brand(raw_posts))).drop(BRAND_PART)
         return scored.withColumn("text_length", text_length(F.col("processed_text")))
 
     def run(self, raw_posts: DataFrame, output: str) -> DataFrame:
@@ -45,9 +54,9 @@ class Enrichment:
 class ResumableRun:
     """An enrichment that stores its brands in ``steps`` groups, so that a stop costs at most one group's work.
 
-    A brand is entered in a ledger inside the output only after all its files are committed. Starting again with the
-    same input and output skips the brands in the ledger and overwrites whatever the others left behind. A run over
-    new input or with new settings needs a new output.
+    A brand is entered in a ledger inside the output only after all its files are in place. Starting again with the
+    same input and output skips the brands in the ledger and replaces whatever the others left behind. Other posts,
+    word lists or model settings are refused: they need a new output.
     """
 
     enrichment: Enrichment
@@ -68,28 +77,44 @@ class ResumableRun:
     def progress(self) -> Iterator[list[str]]:
         """Store the missing brands a group at a time, yielding each group once it is safe."""
         spark = self.raw_posts.sparkSession
-        branded = with_brand(self.raw_posts)
-        brands, finished = _brands_of(branded), self.finished_brands()
-        pending = sorted(brands - finished)
-        size = max(1, math.ceil(len(brands) / self.steps))
-        for start in range(0, len(pending), size):
-            group = pending[start : start + size]
-            replace_brands(self.enrichment.apply(branded.where(F.col("brand").isin(group))), self.output)
-            entries = spark.range(1, numPartitions=1).select(F.explode(F.lit(group)).alias("brand"))
-            entries.write.mode("append").parquet(self._ledger)
-            yield group
+        pending = sorted(self._brands.keys() - self.finished_brands())
+        size = max(1, math.ceil(len(self._brands) / self.steps))
+        groups = [pending[start : start + size] for start in range(0, len(pending), size)]
+        with Workspace(spark, "pending-posts") as space:
+            for group, posts in zip(groups, self._posts_of(groups, space)):
+                replace_brands(self.enrichment.apply(posts), self.output)
+                entries = literal_table(spark, _LEDGER_SCHEMA, [(brand, self._fingerprint) for brand in group])
+                entries.coalesce(1).write.mode("append").parquet(self._ledger)
+                yield group
 
     def finished_brands(self) -> set[str]:
         """The brands that are completely stored."""
         spark = self.raw_posts.sparkSession
         if not folders.exists(spark, self._ledger):
             return set()
-        return _brands_of(spark.read.schema("brand string").parquet(self._ledger))
+        entries = collect_settings(spark.read.schema(_LEDGER_SCHEMA).parquet(self._ledger), "brand", MAX_BRANDS)
+        if any(entry.fingerprint != self._fingerprint for entry in entries):
+            raise ValueError(f"{self.output} was begun with other posts, word lists or model settings")
+        return {entry.brand for entry in entries}
+
+    def _posts_of(self, groups: list[list[str]], space: Workspace) -> list[DataFrame]:
+        """The posts of each group. Several groups are sorted into folders in one scan, so each reads only its own."""
+        steps = [F.when(F.col("brand").isin(group), step) for step, group in enumerate(groups)]
+        posts = with_brand(self.raw_posts).withColumn("_step", F.coalesce(*steps, F.lit(-1))).where("_step >= 0")
+        if len(groups) > 1:
+            posts = space.store(posts, "_step")
+        return [posts.where(F.col("_step") == step).drop("_step") for step in range(len(groups))]
+
+    @cached_property
+    def _brands(self) -> dict[str, tuple]:
+        """Each brand with the number of its posts and a checksum of their ids."""
+        totals = with_brand(self.raw_posts).groupBy("brand").agg(F.count("*"), F.bit_xor(F.xxhash64("post_id")))
+        return {row.brand: row[1:] for row in collect_settings(totals, "brand", MAX_BRANDS)}
+
+    @cached_property
+    def _fingerprint(self) -> str:
+        return fingerprint((self.enrichment, sorted(self._brands.items())))
 
     @property
     def _ledger(self) -> str:
         return f"{self.output}/_progress/finished_brands"
-
-
-def _brands_of(rows: DataFrame) -> set[str]:
-    return {row.brand for row in collect_settings(rows.select("brand").distinct(), "brand", _MAX_BRANDS)}

@@ -1,21 +1,27 @@
 """The first job: CSV exports in; cleaned, tagged and topic-flagged posts out."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from postlens.models.linear import LinearModel
 from postlens.models.morphology import Analyser, lemma_dictionary
 from postlens.models.syntax import Parser, parse_posts
 from postlens.operators.analysis import analyze
 from postlens.operators.normalize import normalize
 from postlens.operators.partitioning import gather_brands
 from postlens.sources.drop_folder import DropFolder
-from postlens.sources.folders import require_apart
-from postlens.sources.store import replace_brands
+from postlens.sources.folders import exists, require_apart
+from postlens.sources.store import MAX_BRANDS, replace_brands
+from postlens.sources.tables import collect_settings, store_table
 from postlens.sources.wordlists import WordLists
 from postlens.sources.workspace import work_table
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Preprocessor:
@@ -31,14 +37,22 @@ class Preprocessor:
     load_analyser: Callable[[], Analyser] | None = None
     load_parser: Callable[[], Parser] | None = None
 
-    def apply(self, records: DataFrame) -> DataFrame:
-        """Normalise and analyse records with a unique ``post_id``, ``date``, ``title`` and ``post_text``."""
+    def apply(self, records: DataFrame, model: LinearModel | None = None) -> DataFrame:
+        """Normalise and analyse records with a unique ``post_id``, ``date``, ``title`` and ``post_text``.
+
+        With a ``model``, its logits are added too. A warning is logged if nothing can lemmatise the words.
+        """
         posts, lists = normalize(records, self.date_formats), self.lists
         if self.load_analyser:
             lemmas = lemma_dictionary(posts, lists, self.load_analyser, known=lists.lemmas)
             lists = replace(lists, lemmas=work_table(lemmas, "lemmas"))
+        elif not lists.has_lemmas:
+            _log.warning(
+                "The lemma dictionary is empty and no analyser is set, so words stay as written and inflected forms "
+                "will match no topic keyword, slang entry or model term. Give a dictionary or an analyser."
+            )
         parses = parse_posts(posts, self.load_parser, lists.language) if self.load_parser else None
-        return analyze(posts, lists, parses)
+        return analyze(posts, lists, parses, model)
 
 
 def refresh_brands(records: DataFrame, output: str, preprocessor: Preprocessor) -> DataFrame:
@@ -51,12 +65,29 @@ def quarantine_of(output: str) -> str:
     return f"{output.rstrip('/')}/_quarantine/rejects"
 
 
+def files_read_into(output: str) -> str:
+    """Where a preprocessed table lists the files that batch runs have read, with their ``folder`` and status."""
+    return f"{output.rstrip('/')}/_progress/files"
+
+
 def run_preprocess(drop: DropFolder, output: str, preprocessor: Preprocessor) -> DataFrame:
     """Preprocess all exports of a drop folder, replace their brands in ``output``, and return the stored table.
 
-    Refused files and malformed records go to the output's quarantine, each with its reason.
+    A brand is replaced if one of its files is accepted, so a header without records empties it. A brand whose files are
+    all refused keeps its posts. Refused files and malformed records go to the output's quarantine with their reason,
+    and the rejects of other brands and files stay there.
     """
     require_apart(drop.spark, output, drop.location)
     with drop.read().parsed_once() as exports:
-        exports.quarantine(quarantine_of(output))
-        return refresh_brands(exports.posts(), output, preprocessor)
+        files = exports.file_report().withColumn("folder", F.lit(drop.root))
+        accepted = files.where(F.col("status") == "ok").groupBy("brand").sum("good_records")
+        sizes = dict(collect_settings(accepted, "brand", MAX_BRANDS))
+        posts = preprocessor.apply(gather_brands(exports.posts(), sizes))
+        stored = replace_brands(posts, output, emptied=[brand for brand, size in sizes.items() if not size])
+
+        for rows, location in ((exports.rejects(), quarantine_of(output)), (files, files_read_into(output))):
+            if exists(drop.spark, location):
+                earlier = drop.spark.read.schema(rows.schema).parquet(location).where(~F.col("brand").isin(list(sizes)))
+                rows = rows.unionByName(earlier.join(files.select("file_path"), "file_path", "left_anti"))
+            store_table(rows.hint("rebalance"), location)
+        return stored

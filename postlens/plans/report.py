@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -72,8 +73,10 @@ class Report:
 
     def save(self, folder: str) -> None:
         """Store each table under its name, replacing an earlier report."""
-        for name, table in self.tables().items():
-            store_table(table, f"{folder}/{name}")
+        tables = self.tables()
+        # Most tables are a single task each, so they are written side by side.
+        with ThreadPoolExecutor(len(tables)) as pool:
+            list(pool.map(store_table, tables.values(), (f"{folder}/{name}" for name in tables)))
 
 
 def run_report(spark: SparkSession, scored: str, selection: Selection = EVERYTHING) -> Report:

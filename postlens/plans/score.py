@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.functions.files import PREPARED_NAMING, FileNaming
 from postlens.functions.sentiment import DEFAULT_BLEND, Blend
 from postlens.operators.history import stack_with_origin
 from postlens.operators.partitioning import gather_brands
@@ -18,16 +19,24 @@ def store_scores(posts: DataFrame, output: str, model: SentimentModel, blend: Bl
 
 
 def run_score(
-    spark: SparkSession, prepared: str, output: str, model: SentimentModel, blend: Blend = DEFAULT_BLEND
+    spark: SparkSession,
+    prepared: str,
+    output: str,
+    model: SentimentModel,
+    blend: Blend = DEFAULT_BLEND,
+    naming: FileNaming = PREPARED_NAMING,
 ) -> DataFrame:
-    """Score the stored preprocessed posts of all brands into one table. Fails if there are none."""
+    """Score the stored preprocessed posts of all brands into one table. Fails if there are none.
+
+    ``naming`` finds the brand in the name of a preprocessed file. A run that fails leaves ``output`` as it was.
+    """
     require_apart(spark, output, prepared)
-    return store_scores(read_prepared_posts(spark, prepared), output, model, blend)
+    return store_scores(read_prepared_posts(spark, prepared, naming), output, model, blend)
 
 
 def combine_tables(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Store scored tables with differing columns as one, each row marked with its ``origin``. Nothing is merged."""
     combined = stack_with_origin(tables)
     require_not_read_from(combined, output)
-    # Ids may repeat here, so a large brand is split by size rather than by ranges of them.
+    # Ids may repeat here, so a large brand is split by size rather than by them.
     return replace_table(combined.hint("rebalance", "brand"), output)

@@ -4,15 +4,23 @@ Each batch goes through the plans of the batch jobs, so a post gets the same val
 post depends on another, so these streams keep no state and no post is ever too late.
 """
 
+import time
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators.partitioning import gather_brands
 from postlens.plans.enrich import Enrichment
-from postlens.plans.preprocess import Preprocessor, quarantine_of
-from postlens.sources.drop_folder import DropFolder
-from postlens.sources.store import append_batch
-from postlens.streaming.runner import StreamRun
+from postlens.plans.preprocess import Preprocessor, files_read_into, quarantine_of
+from postlens.sources.drop_folder import FILE_SCHEMA, DropFolder
+from postlens.sources.folders import exists, require_apart
+from postlens.sources.publishing import append_once, batches_of
+from postlens.sources.store import append_batch, read_posts
+from postlens.sources.tables import literal_table
+from postlens.sources.workspace import Workspace
+from postlens.streaming.runner import Inbox, StreamRun
 
 RAW_POST_SCHEMA = (
     "post_id bigint, file_name string, date string, title string, post_text string, source string, "
@@ -20,17 +28,61 @@ RAW_POST_SCHEMA = (
 )
 
 
-def watch_exports(
-    drop: DropFolder, output: str, preprocessor: Preprocessor, run: StreamRun, max_files_per_batch: int = 10_000
-) -> StreamingQuery:
-    """Preprocess each export once as it appears, adding its posts to their brand and its rejects to the quarantine."""
+@dataclass(frozen=True)
+class ExportWatcher:
+    """Preprocesses each export once as it appears, adding its posts to their brand and its rejects to the quarantine.
+
+    ``output`` may be a table that the batch job has filled from the same folder; the files which that has read are
+    skipped. New files are announced in lists inside the ``checkpoint``, and a stream works through those lists.
+    """
+
+    drop: DropFolder
+    output: str
+    preprocessor: Preprocessor
+    checkpoint: str
+    max_files_per_batch: int = 10_000
+
+    def catch_up(self) -> None:
+        """Process all that has arrived, beginning with whatever a stopped run left unfinished."""
+        for location in (self.output, self.checkpoint):
+            require_apart(self.drop.spark, location, self.drop.location)
+        arrivals = Inbox(self.drop.spark, f"{self.checkpoint}/arrivals", FILE_SCHEMA)
+        self._announce_new_files(arrivals.location)
+        if exists(self.drop.spark, arrivals.location):
+            lists = arrivals.watch(max_files_per_batch=1)
+            StreamRun(self.checkpoint).start(lists, batches_of(self.output), self._store_batch).awaitTermination()
+
+    def keep_watching(self, pause_seconds: float) -> None:
+        """Catch up again and again, until the process is stopped."""
+        while True:
+            self.catch_up()
+            time.sleep(pause_seconds)
+
+    def stored_posts(self) -> DataFrame:
+        """The whole table, even before its first post. ``batch_id`` is null for the posts of batch runs."""
+        spark = self.drop.spark
+        no_records = self.drop.exports_of(literal_table(spark, FILE_SCHEMA, [])).posts()
+        no_posts = self.preprocessor.apply(no_records).withColumn("batch_id", F.lit(None).cast("long"))
+        return read_posts(spark, self.output, no_posts.schema) if exists(spark, self.output) else no_posts
 
-    def store_batch(files: DataFrame, batch_id: int) -> None:
-        with drop.exports_of(files).parsed_once() as exports:
-            exports.quarantine(f"{quarantine_of(output)}/batch_id={batch_id}")
-            append_batch(preprocessor.apply(gather_brands(exports.posts())), output, batch_id)
+    def _announce_new_files(self, announced: str) -> None:
+        spark, files = self.drop.spark, self.drop.export_files()
+        if exists(spark, announced):
+            files = files.join(spark.read.schema(FILE_SCHEMA).parquet(announced), "file_path", "left_anti")
+        with Workspace(spark, "arrivals") as space:
+            new = space.store(files)
+            if not new.isEmpty():
+                lists = new.hint("rebalance").write.option("maxRecordsPerFile", self.max_files_per_batch)
+                lists.parquet(announced, "append")
 
-    return run.start(drop.watch(max_files_per_batch), output, store_batch)
+    def _store_batch(self, files: DataFrame, batch_id: int) -> None:
+        spark = files.sparkSession
+        if exists(spark, files_read_into(self.output)):
+            taken = spark.read.schema("folder string, file_path string").parquet(files_read_into(self.output))
+            files = files.join(taken.where(F.col("folder") == self.drop.root), "file_path", "left_anti")
+        with self.drop.exports_of(files).parsed_once() as exports:
+            append_once(spark, exports.rejects().hint("rebalance").write, quarantine_of(self.output), batch_id)
+            append_batch(self.preprocessor.apply(gather_brands(exports.posts())), self.output, batch_id)
 
 
 def score_arrivals(raw_posts: DataFrame, output: str, enrichment: Enrichment, run: StreamRun) -> StreamingQuery:
@@ -39,4 +91,4 @@ def score_arrivals(raw_posts: DataFrame, output: str, enrichment: Enrichment, ru
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         append_batch(enrichment.apply(batch), output, batch_id)
 
-    return run.start(raw_posts, output, store_batch)
+    return run.start(raw_posts, batches_of(output), store_batch)

@@ -6,7 +6,8 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from postlens.plans.preprocess import quarantine_of
+from postlens.plans.preprocess import quarantine_of, run_preprocess
+from postlens.plans.score import run_score
 from postlens.sources.drop_folder import DropFolder
 from postlens.sources.revisions import KeyedTable
 from postlens.sources.store import read_posts
@@ -95,14 +96,14 @@ def test_a_post_is_in_four_windows_per_topic(deliver):
 
 
 def test_each_export_is_preprocessed_once(spark, tmp_path, preprocessor):
-    drop = DropFolder(spark, str(tmp_path / "drop"), max_whole_file_bytes=50)
-    output, run = str(tmp_path / "output"), StreamRun(str(tmp_path / "progress"))
+    drop = DropFolder(spark, str(tmp_path / "drop"))
+    output, progress = str(tmp_path / "output"), str(tmp_path / "progress")
 
     def arrive(files: dict[str, str]) -> list[tuple]:
         write_files(tmp_path / "drop", files)
         for name in (name for name in files if name.startswith("old")):
             os.utime(tmp_path / "drop" / name, (10**9, 10**9))
-        ingest.watch_exports(drop, output, preprocessor, run).awaitTermination()
+        ingest.ExportWatcher(drop, output, preprocessor, progress).catch_up()
         return rows(read_posts(spark, output), "brand", "processed_text")
 
     first = arrive({"new/site_posts_042.csv": "date,title,post_text\n,цены,\nbad\n", "site_posts_x.csv": "no,header\n"})
@@ -113,6 +114,25 @@ def test_each_export_is_preprocessed_once(spark, tmp_path, preprocessor):
     assert rows(spark.read.parquet(quarantine_of(output)), "reason") == [("missing_columns",), ("wrong_cell_count",)]
 
 
+def test_a_watcher_continues_the_table_of_a_batch_run(spark, tmp_path, preprocessor, model, monkeypatch):
+    header, output = "date,title,post_text\n", str(tmp_path / "output")
+    drop = DropFolder(spark, write_files(tmp_path / "drop", {"1/site_posts_a.csv": f"{header},супер,\nbad\n"}))
+    watcher = ingest.ExportWatcher(drop, output, preprocessor, str(tmp_path / "progress"))
+    run_preprocess(drop, output, preprocessor)
+    write_files(tmp_path / "drop", {"_retry/site_posts_a.csv": f"{header},ужас,\nworse\n"})
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ingest, "append_batch", fail_after(ingest.append_batch))
+        watcher.catch_up()
+    watcher.catch_up()
+
+    scored = run_score(spark, output, str(tmp_path / "scored"), model)
+    assert rows(scored, "sentiment", "batch_id") == [("negative", 0), ("positive", None)]
+    assert rows(spark.read.parquet(quarantine_of(output)), "record") == [("bad",), ("worse",)]
+    with pytest.raises(ValueError, match="would clash"):
+        ingest.ExportWatcher(drop, output, preprocessor, str(tmp_path / "another checkpoint")).catch_up()
+
+
 def test_a_batch_that_fails_after_its_write_is_stored_once(spark, tmp_path, enrichment, monkeypatch):
     inbox, output = Inbox(spark, str(tmp_path / "inbox"), ingest.RAW_POST_SCHEMA), str(tmp_path / "output")
     inbox.deliver(raw_posts(spark, {"title": "супер"}, {"date": None}))
