@@ -6,26 +6,28 @@ import logging
 import sys
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
-from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.functions.files import EXPORT_NAMING, FileNaming
+from postlens.functions.files import EXPORT_NAMING, PREPARED_NAMING, FileNaming
 from postlens.functions.sentiment import DEFAULT_BLEND, LABELS, Blend
+from postlens.insights.engagement import engagement
 from postlens.learning.sentiment import BayesClassifier, held_out_accuracy
-from postlens.models import morphology, syntax
-from postlens.models.linear import LinearModel
-from postlens.models.transformer import onnx_transformer, torch_transformer
+from postlens.models.linear import MODEL_INPUT_LIMIT, LinearModel
+from postlens.models.morphology import load_ending_rules
+from postlens.models.transformer import onnx_transformer
 from postlens.operators.scoring import SentimentModel
 from postlens.operators.selection import Selection, is_valid_pattern
 from postlens.plans.enrich import Enrichment, ResumableRun
 from postlens.plans.preprocess import Preprocessor, quarantine_of, run_preprocess
+from postlens.plans.promotion import run_promotion
 from postlens.plans.report import Report, run_report
 from postlens.plans.score import run_score
 from postlens.plans.stories import merge_scrape, story_table
 from postlens.plans.workflow import STAGES, run_workflow
 from postlens.queries.catalog import CATALOG
-from postlens.session import batched_listing, build_session
+from postlens.session import build_session
 from postlens.sources.drop_folder import DropFolder
 from postlens.sources.exports import ExportFormat
 from postlens.sources.folders import qualified, require_apart
@@ -34,13 +36,12 @@ from postlens.sources.store import read_posts, read_prepared_posts
 from postlens.sources.tables import require_unique, store_table
 from postlens.sources.wordlists import WordLists
 from postlens.streaming import monitors
-from postlens.streaming.ingest import watch_exports
+from postlens.streaming.ingest import ExportWatcher
 from postlens.streaming.runner import Inbox, StreamRun
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
-_ANALYSERS = {"pymorphy": morphology.load_pymorphy, "endings": morphology.load_ending_rules}
 _MONITORS = {
     "daily_sentiment": monitors.daily_sentiment,
     "brand_kpis": monitors.brand_kpis,
@@ -67,9 +68,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Check every file of a drop folder and put what cannot be read in a quarantine."""
     require_apart(spark, args.quarantine, args.drop)
-    exports = _drop_folder(spark, args).read_all()
-    exports.quarantine(args.quarantine)
-    _deliver(exports.file_report(), args.output)
+    with _drop_folder(spark, args).read_all().parsed_once() as exports:
+        exports.quarantine(args.quarantine)
+        _deliver(exports.file_report(), args.output)
 
 
 def _preprocess(spark: SparkSession, args: Arguments) -> None:
@@ -82,7 +83,22 @@ def _preprocess(spark: SparkSession, args: Arguments) -> None:
 
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Give every preprocessed post a sentiment, replacing the scored table."""
-    _announce(run_score(spark, args.preprocessed, args.scored, _model(spark, args), _blend(args)), args.scored)
+    stored = run_score(spark, args.preprocessed, args.scored, _model(spark, args), _blend(args), _prepared_naming(args))
+    _announce(stored, args.scored)
+
+
+def _promote(spark: SparkSession, args: Arguments) -> None:
+    """Learn new term weights from people's judgements, and replace the scored table using the better model."""
+    locations = args.preprocessed, args.labels, args.weights, args.trial, args.scored
+    _announce(
+        run_promotion(spark, *locations, _prepared_naming(args), _blend(args), args.max_terms or None), args.scored
+    )
+    _deliver(spark.read.parquet(f"{args.trial}/decision"), None)
+
+
+def _engagement(spark: SparkSession, args: Arguments) -> None:
+    """Show the votes and comments per brand, topic and sentiment of a scored table that has them as numbers."""
+    _deliver(engagement(read_posts(spark, args.scored)), args.output)
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -123,10 +139,12 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
-    """Preprocess each export of a drop folder once, as it arrives."""
-    drop, run = _drop_folder(spark, args), StreamRun(args.checkpoint, args.interval)
-    with batched_listing(spark):
-        watch_exports(drop, args.preprocessed, _preprocessor(spark, args), run).awaitTermination()
+    """Preprocess each export of a drop folder once as it arrives, skipping those that a batch run has read."""
+    watcher = ExportWatcher(_drop_folder(spark, args), args.preprocessed, _preprocessor(spark, args), args.checkpoint)
+    if args.pause is None:
+        watcher.catch_up()
+    else:
+        watcher.keep_watching(args.pause)
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
@@ -152,26 +170,35 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _drop_folder(spark: SparkSession, args: Arguments) -> DropFolder:
-    return DropFolder(spark, args.drop, ExportFormat(FileNaming(args.file_prefix, EXPORT_NAMING.extension)))
+    naming = FileNaming(args.file_prefix, EXPORT_NAMING.extension)
+    return DropFolder(spark, args.drop, ExportFormat(naming, typed_columns=dict(args.column)))
+
+
+def _prepared_naming(args: Arguments) -> FileNaming:
+    return FileNaming(args.file_prefix, PREPARED_NAMING.extension)
+
+
+def _loader(name: str) -> Callable:
+    try:
+        return load_ending_rules if name == "endings" else resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
 
 
 def _preprocessor(spark: SparkSession, args: Arguments) -> Preprocessor:
     lists = WordLists.read(spark, args.word_lists) if args.word_lists else retail_word_lists(spark)
     lists.validate()
-    load_parser = partial(syntax.load_spacy, args.spacy_model) if args.spacy_model else None
-    return Preprocessor(lists, args.date_formats, _ANALYSERS.get(args.analyser), load_parser)
+    return Preprocessor(lists, args.date_formats, args.analyser, args.parser)
 
 
 def _model(spark: SparkSession, args: Arguments) -> SentimentModel:
     if args.weights:
-        model = LinearModel.read(spark, args.weights)
+        model = LinearModel.read(spark, args.weights, args.max_terms or None)
         require_unique(model.weights, "token")
         return model
     if args.classifier:
         return BayesClassifier.load(spark, args.classifier)
-    if args.onnx:
-        return onnx_transformer(qualified(spark, args.onnx), args.label_order)
-    return torch_transformer(args.transformer, args.label_order)
+    return onnx_transformer(qualified(spark, args.onnx), args.label_order)
 
 
 def _blend(args: Arguments) -> Blend:
@@ -222,14 +249,17 @@ def _parser() -> Parser:
 
     add(_validate, "drop quarantine", _drop_options, _output_options)
     add(_preprocess, "drop preprocessed", _drop_options, _text_options)
-    add(_score, "preprocessed scored", _model_options)
+    add(_score, "preprocessed scored", _prepared_options, _model_options)
+    add(_promote, "preprocessed labels weights trial scored", _prepared_options, _scoring_options)
+    add(_engagement, "scored", _output_options)
     add(_report, "scored", _selection_options, _output_options)
     run = add(_run, "drop folder", _drop_options, _text_options, _model_options, _selection_options, _output_options)
     run.add_argument("--start-at", choices=STAGES, default=STAGES[0], help="reuse the tables of the stages before")
     enrich = add(_enrich, "raw_posts scored", _text_options, _model_options)
     enrich.add_argument("--steps", type=int, help="store brands in this many groups, and resume a stopped run")
     add(_merge, "raw_posts stories", _text_options)
-    add(_watch, "drop preprocessed checkpoint", _drop_options, _text_options, _stream_options)
+    watch = add(_watch, "drop preprocessed checkpoint", _drop_options, _text_options)
+    watch.add_argument("--pause", type=float, metavar="SECONDS", help="keep running, and wait this long between looks")
     add(_monitor, "inbox figures checkpoint", _stream_options, names=_MONITORS)
     add(_train, "preprocessed labels classifier")
     add(_query, "tables", _output_options, names=CATALOG)
@@ -238,6 +268,12 @@ def _parser() -> Parser:
 
 def _drop_options(parser: Parser) -> None:
     parser.add_argument("--file-prefix", default=EXPORT_NAMING.prefix, help="what precedes the brand in a file's name")
+    typed = "store this column with a Spark type, such as: rating int"
+    parser.add_argument("--column", nargs=2, action="append", default=[], metavar=("NAME", "TYPE"), help=typed)
+
+
+def _prepared_options(parser: Parser) -> None:
+    parser.add_argument("--file-prefix", default=PREPARED_NAMING.prefix, help="what precedes the brand in a file name")
 
 
 def _output_options(parser: Parser) -> None:
@@ -251,8 +287,8 @@ def _stream_options(parser: Parser) -> None:
 def _text_options(parser: Parser) -> None:
     group = parser.add_argument_group("text analysis")
     group.add_argument("--word-lists", metavar="FOLDER", help="the four word-list tables; default: built-in lists")
-    group.add_argument("--analyser", choices=_ANALYSERS, help="lemmatise the words that the dictionary lacks")
-    group.add_argument("--spacy-model", metavar="NAME", help="take negation from this model's dependency trees")
+    group.add_argument("--analyser", type=_loader, help='for words without a lemma: "endings", or module:loader')
+    group.add_argument("--parser", type=_loader, help="take negation from dependency trees: module:loader")
     group.add_argument("--date-formats", nargs="+", default=(), metavar="PATTERN", help="more Spark datetime patterns")
 
 
@@ -262,8 +298,13 @@ def _model_options(parser: Parser) -> None:
     kinds.add_argument("--weights", metavar="TABLE", help="a linear model's table of term weights")
     kinds.add_argument("--classifier", metavar="TABLE", help="a saved naive Bayes classifier")
     kinds.add_argument("--onnx", metavar="FOLDER", help="a transformer as model.onnx and tokenizer.json")
-    kinds.add_argument("--transformer", metavar="NAME", help="a model for the transformers package")
     group.add_argument("--label-order", nargs=3, choices=LABELS, default=(), help="a transformer's output classes")
+    _scoring_options(parser)
+
+
+def _scoring_options(parser: Parser) -> None:
+    group = parser.add_argument_group("scoring")
+    group.add_argument("--max-terms", type=int, default=MODEL_INPUT_LIMIT, help="that term weights read; 0 for all")
     group.add_argument("--model-weight", type=float, default=DEFAULT_BLEND.model_weight)
     group.add_argument("--boost-weight", type=float, default=DEFAULT_BLEND.boost_weight, help="0 ignores the tags")
 

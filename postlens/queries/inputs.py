@@ -13,6 +13,7 @@ from postlens.plans.enrich import Enrichment
 from postlens.plans.preprocess import Preprocessor
 from postlens.sources.archive import unpack_files
 from postlens.sources.drop_folder import DropFolder
+from postlens.sources.exports import DEFAULT_FORMAT, ExportFormat
 from postlens.sources.folders import new_work_folder
 from postlens.sources.store import read_prepared_posts
 from postlens.sources.tables import read_table, table_path
@@ -63,7 +64,7 @@ def human_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def linear_model(spark: SparkSession, tables: str) -> LinearModel:
-    """The ready-made sentiment model."""
+    """The ready-made sentiment model. It was fitted to read the first 512 terms of a post, and reads just those."""
     return LinearModel(read_table(spark, tables, "token_weights"))
 
 
@@ -89,8 +90,8 @@ def output_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def restored_drop_folder(spark: SparkSession, tables: str) -> DropFolder:
+def restored_drop_folder(spark: SparkSession, tables: str, export_format: ExportFormat = DEFAULT_FORMAT) -> DropFolder:
     """A new drop folder that holds all archived export files."""
     folder = new_work_folder(spark, "drop")
     unpack_files(read_table(spark, tables, "export_files"), folder)
-    return DropFolder(spark, folder)
+    return DropFolder(spark, folder, export_format)

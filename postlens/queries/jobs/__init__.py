@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from postlens.functions.sentiment import LABELS, count_labelled
 from postlens.functions.topics import topic_columns
 from postlens.insights import overview, scrapes
+from postlens.insights.engagement import engagement
 from postlens.operators.normalize import normalize
-from postlens.operators.partitioning import spread
+from postlens.operators.partitioning import partition_by_post
 from postlens.operators.scoring import score
 from postlens.operators.selection import Selection
 from postlens.plans.enrich import ResumableRun
@@ -20,8 +21,8 @@ from postlens.plans.stories import merge_scrape, monthly_scrapes, story_table
 from postlens.plans.workflow import run_workflow
 from postlens.queries import inputs
 from postlens.queries.inputs import ANALYSIS_COLUMNS, LABEL_COLUMNS, output_folder
-from postlens.sources.exports import Exports
-from postlens.sources.tables import read_table, table_path
+from postlens.sources.exports import ExportFormat
+from postlens.sources.tables import store_table, table_path
 
 PRICES_AND_DELIVERY_IN_SPRING = Selection(
     date_from=dt.date(2024, 2, 1), date_to=dt.date(2024, 5, 31), topics=["TOPIC_PRICING", "TOPIC_DELIVERY_TIME"]
@@ -36,9 +37,9 @@ def read_csv_exports(spark: SparkSession, tables: str) -> DataFrame:
 
 def validate_csv_exports(spark: SparkSession, tables: str) -> DataFrame:
     """The status and record counts of every dropped file. What cannot be read is put in a quarantine."""
-    exports = Exports.of_texts(spread(read_table(spark, tables, "export_files"), "file_path"))
-    exports.quarantine(output_folder(spark, "quarantine"))
-    return exports.file_report()
+    with inputs.restored_drop_folder(spark, tables).read_all().parsed_once() as exports:
+        exports.quarantine(output_folder(spark, "quarantine"))
+        return store_table(exports.file_report(), output_folder(spark, "file-report")).drop("brand")
 
 
 def normalize_posts(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,8 +68,13 @@ def score_posts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def brand_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The third job: all figures about the posts on prices or delivery from February to May 2024."""
-    return run_report(spark, table_path(tables, "scored_posts"), PRICES_AND_DELIVERY_IN_SPRING).figures()
+    """The third job: all figures about the posts on prices or delivery from February to May 2024.
+
+    The report's tables are stored too, among them the facets, the topics in order and the preview.
+    """
+    report = run_report(spark, table_path(tables, "scored_posts"), PRICES_AND_DELIVERY_IN_SPRING)
+    report.save(output_folder(spark, "report"))
+    return report.figures()
 
 
 def exports_to_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,6 +84,14 @@ def exports_to_report(spark: SparkSession, tables: str) -> DataFrame:
     return overview.brand_summary(inputs.with_standard_flags(report.posts))
 
 
+def engagement_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The votes and comments that each brand's praise and complaints draw, carried through all jobs as integers."""
+    counts = ExportFormat(typed_columns={"rating": "int", "comments": "int"})
+    drop, preprocessor = inputs.restored_drop_folder(spark, tables, counts), inputs.preprocessor(spark, tables)
+    report = run_workflow(drop, output_folder(spark, "workflow"), preprocessor, inputs.linear_model(spark, tables))
+    return engagement(report.posts)
+
+
 def enrich_raw_posts(spark: SparkSession, tables: str) -> DataFrame:
     """All loaded posts analysed, scored and stored in one run."""
     stored = inputs.enrichment(spark, tables).run(inputs.raw_posts(spark, tables), output_folder(spark, "enriched"))
@@ -122,6 +136,6 @@ def upsert_rescraped_posts(spark: SparkSession, tables: str) -> DataFrame:
 
 def combine_scored_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The scored history and the newly scored posts as one stored table, although their columns differ."""
-    new = score(inputs.prepared_posts(spark, tables), inputs.linear_model(spark, tables))
+    new = score(partition_by_post(inputs.prepared_posts(spark, tables)), inputs.linear_model(spark, tables))
     stored = combine_tables({"history": inputs.history(spark, tables), "new": new}, output_folder(spark, "combined"))
     return stored.select("origin", "post_id", "brand", "date", "rating", "topic_suggestions", *LABEL_COLUMNS)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.sentiment import NEGATIVE, is_labelled
-from postlens.learning import graphs, sentiment, topics
+from postlens.learning import graphs, odds, sentiment, topics
 from postlens.learning.clusters import Clusters
 from postlens.learning.keywords import suggest_keywords
 from postlens.learning.sentiment import BayesClassifier
 from postlens.learning.themes import Themes
-from postlens.queries.inputs import history, human_labels, output_folder, prepared_posts
-from postlens.sources.tables import read_table, store_table
+from postlens.plans.promotion import run_promotion
+from postlens.queries.inputs import LABEL_COLUMNS, history, human_labels, output_folder, prepared_posts
+from postlens.sources.tables import read_table, store_table, table_path
 
 TOPIC_TEST_PERIOD_START = "2024-06-01"
 
@@ -21,6 +22,18 @@ def fit_token_weights(spark: SparkSession, tables: str) -> DataFrame:
     return store_table(weights, output_folder(spark, "token-weights"))
 
 
+def retrain_and_promote(spark: SparkSession, tables: str) -> DataFrame:
+    """All preprocessed posts, published as scored by the better of the current weights and newly learnt ones."""
+    given = (table_path(tables, name) for name in ("prepared_posts", "sentiment_labels", "token_weights"))
+    published = run_promotion(spark, *given, output_folder(spark, "trial"), output_folder(spark, "scored"))
+    return published.select("post_id", "brand", "current_label", "candidate_label", "promoted", *LABEL_COLUMNS)
+
+
+def topic_complaint_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each topic raises the odds of a negative post, given brand, source, month and the other topics."""
+    return odds.topic_complaint_odds(history(spark, tables))
+
+
 def train_sentiment_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Every preprocessed post as a newly trained and saved classifier sees it. Its held-out accuracy is stored too."""
     posts, labels = prepared_posts(spark, tables), human_labels(spark, tables)

@@ -5,19 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
-from postlens.insights import changes, quality
+from postlens.insights import aspects, changes, quality
 from postlens.models.batched import BatchedModel, load_weight_table
-from postlens.operators.partitioning import spread
-from postlens.operators.scoring import classify, explain_scores, score, with_probabilities
+from postlens.operators.partitioning import partition_by_post, spread
+from postlens.operators.scoring import classify, explain_scores, probabilities, score
 from postlens.queries import inputs
 from postlens.sources.folders import qualified
 from postlens.sources.tables import table_path
+from postlens.sources.wordlists import WordLists
 
 
 def sentiment_logits(spark: SparkSession, tables: str) -> DataFrame:
     """The linear model's logits and class probabilities for each post."""
-    texts = inputs.prepared_posts(spark, tables).select("post_id", "processed_text")
-    return with_probabilities(texts, inputs.linear_model(spark, tables)).drop("processed_text")
+    return probabilities(inputs.prepared_posts(spark, tables), inputs.linear_model(spark, tables))
 
 
 def custom_model_inference(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,7 +40,7 @@ def boost_effect(spark: SparkSession, tables: str) -> DataFrame:
 def negative_drivers(spark: SparkSession, tables: str) -> DataFrame:
     """The ten terms that did most to make each brand's posts negative."""
     model = inputs.linear_model(spark, tables)
-    return quality.negative_drivers(score(_texts_and_tags(spark, tables), model), model)
+    return quality.negative_drivers(score(partition_by_post(_texts_and_tags(spark, tables)), model), model)
 
 
 def blend_weight_sweep(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,16 +64,20 @@ def review_queue(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def label_drift(spark: SparkSession, tables: str) -> DataFrame:
-    """How each brand's stored labels would change if the history were scored with the current model."""
+    """How each brand's stored labels would change if the current model read each post's first 512 terms."""
     return changes.label_drift(inputs.history(spark, tables), inputs.linear_model(spark, tables))
 
 
+def aspect_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+    """The sentiment of each topic of each loaded post, from the sentences that raise it, beside that of the post."""
+    lists, model = WordLists.read(spark, tables), inputs.linear_model(spark, tables)
+    return aspects.aspect_sentiment(inputs.raw_posts(spark, tables), lists, model)
+
+
 def _texts_and_tags(spark: SparkSession, tables: str) -> DataFrame:
     return inputs.prepared_posts(spark, tables).select("post_id", "brand", "processed_text", "tags")
 
 
 def _explained(spark: SparkSession, tables: str, only_judged: bool = False) -> DataFrame:
-    posts = _texts_and_tags(spark, tables)
-    if only_judged:
-        posts = quality.judged(posts, inputs.human_labels(spark, tables))
-    return explain_scores(posts, inputs.linear_model(spark, tables))
+    explained = explain_scores(_texts_and_tags(spark, tables), inputs.linear_model(spark, tables))
+    return quality.judged(explained, inputs.human_labels(spark, tables)) if only_judged else explained

@@ -28,15 +28,14 @@ from postlens.queries.inputs import (
     raw_posts,
     raw_texts,
 )
-from postlens.sources.exports import Exports
 from postlens.sources.store import read_posts, replace_brands, replace_table
-from postlens.sources.tables import read_table, table_path
+from postlens.sources.tables import table_path
 from postlens.sources.wordlists import WordLists
 
 
 def csv_posts_scan(spark: SparkSession, tables: str) -> DataFrame:
     """The good records of the archived exports, each with its place in its file."""
-    posts = Exports.of_texts(read_table(spark, tables, "export_files")).posts()
+    posts = inputs.restored_drop_folder(spark, tables).read().posts()
     return posts.select("file_path", "record_no", "date", "title", "post_text")
 
 
@@ -211,9 +210,8 @@ def scoring_defaults(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def softmax_probs(spark: SparkSession, tables: str) -> DataFrame:
-    """The linear model's class probabilities and its own label for each post."""
-    texts = prepared_posts(spark, tables).select("post_id", "processed_text")
-    return scoring.classify(texts, inputs.linear_model(spark, tables))
+    """The linear model's class probabilities and its own label, from each post's first 512 terms."""
+    return scoring.classify(prepared_posts(spark, tables), inputs.linear_model(spark, tables))
 
 
 def boost_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -222,9 +220,9 @@ def boost_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sentiment_label(spark: SparkSession, tables: str) -> DataFrame:
-    """Each post's final label and confidence."""
+    """Each post's final label and confidence, from all its tags and its first 512 terms."""
     posts = prepared_posts(spark, tables).select("post_id", "processed_text", "tags")
-    return scoring.score(posts, inputs.linear_model(spark, tables)).select("post_id", *LABEL_COLUMNS)
+    return scoring.explain_scores(posts, inputs.linear_model(spark, tables)).select("post_id", *LABEL_COLUMNS)
 
 
 def union_brands(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,32 +4,51 @@ Each table arrives in several deliveries, and the job stops and resumes from its
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postlens.functions.files import base_name
 from postlens.functions.topics import topic_columns
+from postlens.plans.preprocess import run_preprocess
+from postlens.plans.score import store_scores
 from postlens.queries import inputs
-from postlens.session import batched_listing
+from postlens.queries.inputs import ANALYSIS_COLUMNS, LABEL_COLUMNS
 from postlens.sources.archive import unpack_files
 from postlens.sources.drop_folder import DropFolder
 from postlens.sources.store import read_posts
 from postlens.sources.tables import read_table
 from postlens.streaming import monitors
-from postlens.streaming.ingest import RAW_POST_SCHEMA, score_arrivals, watch_exports
+from postlens.streaming.ingest import RAW_POST_SCHEMA, ExportWatcher, score_arrivals
 from postlens.streaming.runner import Inbox, StreamRun, deliveries
 
+WATCH_START = "2024-10-01"
+
 _ANALYSED = "date timestamp_ntz, processed_text string, tags_str string, topics_str string"
 _LABELLED = "sentiment string, sentiment_confidence double"
 
 
 def stream_preprocess_exports(spark: SparkSession, tables: str) -> DataFrame:
     """The posts of all exports, each file preprocessed once as it appeared in the drop folder."""
-    folder, preprocessor = inputs.output_folder(spark, "export-stream"), inputs.preprocessor(spark, tables)
-    drop, output, run = DropFolder(spark, f"{folder}/inbox"), f"{folder}/output", StreamRun(f"{folder}/progress")
-    for files in deliveries(read_table(spark, tables, "export_files")):
-        if unpack_files(files, drop.location):
-            with batched_listing(spark):
-                watch_exports(drop, output, preprocessor, run).awaitTermination()
-    return _stored(spark, output, f"file_path string, brand string, story_id string, {_ANALYSED}")
+    watcher = _export_watcher(spark, tables)
+    _watch_arrivals(watcher, read_table(spark, tables, "export_files"))
+    return watcher.stored_posts().select("file_path", "brand", "story_id", "date", *ANALYSIS_COLUMNS)
+
+
+def backfill_then_watch(spark: SparkSession, tables: str) -> DataFrame:
+    """One scored table of the exports that a batch run found before October 2024 and those watched for since."""
+    watcher, files = _export_watcher(spark, tables), read_table(spark, tables, "export_files")
+    came_before = F.col("arrived_at") < WATCH_START
+    unpack_files(files.where(came_before), watcher.drop.location)
+    if not files.where(came_before & watcher.drop.format.naming.matches(base_name(F.col("file_path")))).isEmpty():
+        run_preprocess(watcher.drop, watcher.output, watcher.preprocessor)
+    _watch_arrivals(watcher, files.where(~came_before))
+    scored = store_scores(
+        watcher.stored_posts(), inputs.output_folder(spark, "scored"), inputs.linear_model(spark, tables)
+    )
+    phase = F.when(F.col("batch_id").isNull(), "backfill").otherwise("watch").alias("phase")
+    return scored.select(
+        "file_path", phase, "brand", "story_id", "date", "processed_text", "topics_str", *LABEL_COLUMNS
+    )
 
 
 def stream_score_posts(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,6 +86,17 @@ def stream_complaint_bursts(spark: SparkSession, tables: str) -> DataFrame:
     return _backfill(monitors.complaint_bursts(), spark, tables)
 
 
+def _export_watcher(spark: SparkSession, tables: str) -> ExportWatcher:
+    folder, preprocessor = inputs.output_folder(spark, "export-stream"), inputs.preprocessor(spark, tables)
+    return ExportWatcher(DropFolder(spark, f"{folder}/inbox"), f"{folder}/output", preprocessor, f"{folder}/progress")
+
+
+def _watch_arrivals(watcher: ExportWatcher, files: DataFrame) -> None:
+    for delivery in deliveries(files):
+        if unpack_files(delivery, watcher.drop.location):
+            watcher.catch_up()
+
+
 def _stored(spark: SparkSession, output: str, columns: str) -> DataFrame:
     schema = StructType.fromDDL(columns)
     return read_posts(spark, output, schema).select(*schema.names)

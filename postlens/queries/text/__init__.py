@@ -5,11 +5,20 @@ from pyspark.sql import functions as F
 
 from postlens.functions.arrays import join_labels
 from postlens.insights import changes, curation, wording
+from postlens.insights.lemma_coverage import dictionary_coverage
 from postlens.models.morphology import lemma_dictionary, load_ending_rules
-from postlens.models.syntax import load_verb_rule, parse_posts
 from postlens.operators.analysis import post_signals
+from postlens.operators.normalize import with_combined_text
 from postlens.operators.tokens import annotate, negated_by_parse, token_table
-from postlens.queries.inputs import ANALYSIS_COLUMNS, analysed_texts, history, output_folder, raw_texts
+from postlens.queries.inputs import (
+    ANALYSIS_COLUMNS,
+    analysed_texts,
+    history,
+    linear_model,
+    output_folder,
+    raw_posts,
+    raw_texts,
+)
 from postlens.sources.tables import read_table, store_table
 from postlens.sources.wordlists import WordLists
 
@@ -104,6 +113,7 @@ def build_lemma_dictionary(spark: SparkSession, tables: str) -> DataFrame:
     return store_table(dictionary, output_folder(spark, "lemmas"))
 
 
-def parse_dependencies(spark: SparkSession, tables: str) -> DataFrame:
-    """A stored dependency tree for every post, from the built-in verb rule."""
-    return store_table(parse_posts(raw_texts(spark, tables), load_verb_rule), output_folder(spark, "parses"))
+def lemma_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each brand's text the dictionary covers, and how many topics and labels would change without it."""
+    posts = with_combined_text(raw_posts(spark, tables))
+    return dictionary_coverage(posts, WordLists.read(spark, tables), linear_model(spark, tables))

@@ -33,6 +33,21 @@ def test_the_three_jobs_one_after_the_other(spark, run, tmp_path, settings_folde
     assert rows(spark.read.parquet(str(report / "sentiment_counts"))) == [("negative", 1)]
 
 
+def test_typed_columns_reach_the_engagement_report_and_the_term_limit_can_be_lifted(
+    spark, run, tmp_path, settings_folder
+):
+    export = f"date,title,post_text,rating,comments\n,{'слово ' * 600},ужас,-4,2\n"
+    drop, columns = write_files(
+        tmp_path / "drop", {"site_posts_a.csv": export}
+    ), "--column rating int --column comments int"
+    word_lists, weights = f"--word-lists={settings_folder}", f"--weights={settings_folder}/token_weights.parquet"
+
+    run("run", drop, tmp_path / "work", word_lists, weights, *columns.split(), "--max-terms=0")
+    run("engagement", tmp_path / "work" / "scored", "--output", tmp_path / "report")
+
+    assert rows(spark.read.parquet(str(tmp_path / "report"))) == [("a", "ALL", "negative", 1, 1, -4, -4.0, 2)]
+
+
 def test_loaded_posts_are_enriched_and_merged(spark, run, tmp_path, settings_folder):
     raw = str(tmp_path / "raw")
     raw_posts(spark, {"story_id": 1}, {"story_id": 1}).write.parquet(raw)

@@ -1,20 +1,27 @@
 """The batch jobs, on posts that are made up for the test."""
 
+from dataclasses import replace
 from itertools import permutations
 
 import pytest
+from pyspark.errors import PySparkException
 
-from postlens.functions.sentiment import Blend
+from postlens.functions.files import FileNaming
+from postlens.functions.sentiment import LABELS, Blend
+from postlens.models.batched import BatchedModel
+from postlens.operators.scoring import score
+from postlens.plans import enrich
 from postlens.plans.enrich import ResumableRun
 from postlens.plans.preprocess import Preprocessor, quarantine_of, run_preprocess
+from postlens.plans.promotion import run_promotion
 from postlens.plans.report import run_report
-from postlens.plans.score import combine_tables
+from postlens.plans.score import combine_tables, run_score
 from postlens.plans.stories import merge_scrape, story_table
 from postlens.plans.workflow import run_workflow
 from postlens.sources.drop_folder import DropFolder
-from postlens.sources.store import replace_brands
-from postlens.sources.tables import literal_table
-from tests.support import at, data_files, raw_posts, rows, write_files
+from postlens.sources.store import read_posts, replace_brands
+from postlens.sources.tables import SCHEMAS, literal_table
+from tests.support import at, data_files, executed_steps, raw_posts, rows, write_files
 
 EXPORTS = {
     "site_posts_042.csv": "date,title,post_text,likes\n2024-03-01T01:30:00+03:00,Кааайф,,7\nbroken\n",
@@ -45,6 +52,78 @@ def test_preprocessing_replaces_only_the_brands_it_reads(spark, tmp_path, drop,
     assert untouched and data_files(output / "brand=a b") == untouched
 
 
+def test_a_header_alone_empties_its_brand_and_other_rejects_stay(spark, tmp_path, drop, preprocessor):
+    output = str(tmp_path / "preprocessed")
+    run_preprocess(drop, output, preprocessor)
+    update = {"new/site_posts_042.csv": "date,title,post_text\n", "new/site_posts_a b.csv": "date\n"}
+
+    stored = run_preprocess(DropFolder(spark, write_files(tmp_path / "update", update)), output, preprocessor)
+
+    assert rows(stored, "brand") == [("a b",)] * 2
+    assert rows(spark.read.parquet(quarantine_of(output)), "brand") == [("a b",), ("refused",), ("refused",)]
+
+
+def test_a_run_that_cannot_lemmatise_is_warned_about(spark, lists, caplog):
+    bare = replace(lists, lemmas=lists.lemmas.limit(0))
+
+    for able in (Preprocessor(lists), Preprocessor(bare, load_analyser=lambda: str.lower)):
+        able.apply(raw_posts(spark))
+    assert not caplog.text
+    Preprocessor(bare).apply(raw_posts(spark))
+    assert "dictionary is empty" in caplog.text
+
+
+@pytest.mark.parametrize("lemma", ["цена", "супер цена", ""])
+def test_scoring_during_the_analysis_equals_scoring_after_it(spark, lists, enrichment, lemma):
+    preprocessor = Preprocessor(replace(lists, lemmas=literal_table(spark, SCHEMAS["lemmas"], [("цены", lemma)])))
+    posts = raw_posts(spark, {}, {"title": "и цены не круто!!"}, {"title": "и цены " + "слово " * 510 + "ужас супер"})
+
+    during = replace(enrichment, preprocessor=preprocessor).label(posts)
+
+    assert rows(during) == rows(score(preprocessor.apply(posts), enrichment.model), *during.columns)
+
+
+def test_files_with_and_without_ids_score_together_and_a_failure_keeps_the_table(spark, tmp_path, model):
+    (tmp_path / "in").mkdir()
+    texts = literal_table(
+        spark, "post_id long, processed_text string, tags array<string>", [(1, "топ", ["a"]), (2, "")]
+    )
+    texts.toPandas().to_parquet(tmp_path / "in" / "ready_a.parquet")
+    texts.drop("post_id").toPandas().to_parquet(tmp_path / "in" / "ready_b.parquet")
+    prepared, output, naming = str(tmp_path / "in"), str(tmp_path / "scored"), FileNaming("ready_", ".parquet")
+    expected = [(brand, label) for brand in "ab" for label in ("neutral", "positive")]
+
+    assert rows(run_score(spark, prepared, output, model, naming=naming), "brand", "sentiment") == expected
+    with pytest.raises(PySparkException):
+        run_score(spark, prepared, output, BatchedModel(lambda: lambda texts: [], LABELS), naming=naming)
+
+    assert rows(read_posts(spark, output), "brand", "sentiment") == expected
+    assert {path.name for path in tmp_path.iterdir()} == {"in", "scored"}
+
+
+@pytest.mark.parametrize(
+    ("test_labels", "promoted"), [([(3, "negative")], True), ([(3, "negative"), (4, "positive")], False), ([], False)]
+)
+def test_new_weights_are_promoted_only_if_strictly_better(spark, tmp_path, settings_folder, test_labels, promoted):
+    posts = [(1, "a", "топ", [], 7), (2, "a", "ужас", []), (3, "a", "топ", []), (4, "b", "супер", []), (5, "b")]
+    judgements = [(1, "negative", False), (2, "positive", False), (9, "neutral", True), (5, None, True)]
+    prepared, labels, trial, output = (str(tmp_path / name) for name in ("prepared", "labels", "trial", "scored"))
+    schema = "post_id long, brand string, processed_text string, tags array<string>, rating int"
+    literal_table(spark, schema, posts).write.parquet(prepared)
+    literal_table(
+        spark, SCHEMAS["sentiment_labels"], judgements + [(*row, True) for row in test_labels]
+    ).write.parquet(labels)
+
+    published = run_promotion(spark, prepared, labels, f"{settings_folder}/token_weights.parquet", trial, output)
+
+    current = ["positive", "negative", "positive", "positive", "neutral"]
+    candidate = ["negative", "positive", "negative", "neutral", "neutral"]
+    assert rows(published, "post_id", "current_label", "candidate_label", "sentiment", "promoted", "rating") == list(
+        zip(range(1, 6), current, candidate, candidate if promoted else current, [promoted] * 5, [7, *[None] * 4])
+    )
+    assert rows(spark.read.parquet(f"{trial}/decision"), "test_posts", "promoted") == [(len(test_labels), promoted)]
+
+
 def test_the_workflow_can_start_again_at_any_stage(spark, tmp_path, drop, preprocessor, model):
     folder, gone = str(tmp_path / "work"), DropFolder(spark, str(tmp_path / "gone"))
 
@@ -107,6 +186,22 @@ def test_a_stopped_run_resumes_without_redoing_or_trusting_the_wrong_brands(spar
     assert rows(run_report(spark, str(output)).kpis(), "posts", "avg_length") == [(6, 5)]
 
 
+def test_each_step_reads_only_its_posts_and_other_settings_are_refused(spark, tmp_path, enrichment, monkeypatch):
+    posts, scanned = raw_posts(spark, *({"file_name": f"site_posts_{brand}.csv"} for brand in "abb")), []
+
+    def note_scans(enriched, output):
+        scanned.extend(count for step, count in executed_steps(enriched) if "FileScan parquet [post_id" in step)
+
+    monkeypatch.setattr(enrich, "replace_brands", note_scans)
+    list(ResumableRun(enrichment, posts, str(tmp_path), steps=2).progress())
+
+    assert scanned == [1, 2]
+    other_model = replace(enrichment.model, weights=enrichment.model.weights.where("token != 'топ'"))
+    for changed in ((replace(enrichment, model=other_model), posts), (enrichment, posts.where("post_id < 3"))):
+        with pytest.raises(ValueError, match="was begun with other"):
+            ResumableRun(*changed, str(tmp_path)).finish()
+
+
 @pytest.mark.parametrize("order", [(*order, 0) for order in permutations(range(2))])
 def test_scrapes_can_be_merged_in_any_order_and_again(spark, tmp_path, preprocessor, order):
     early, late = at("2024-08-01"), at("2024-09-01")

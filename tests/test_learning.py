@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.learning import graphs, sentiment, topics
+from postlens.learning import graphs, odds, sentiment, topics
 from postlens.learning.clusters import Clusters
 from postlens.learning.keywords import suggest_keywords
 from postlens.learning.sentiment import BayesClassifier
@@ -123,6 +123,38 @@ def test_similarity_is_the_correlation_with_the_keywords(spark):
     assert_same_rows(suggestions.collect(), [("TOPIC_PRICING", *row) for row in expected])
 
 
+def test_complaint_odds_agree_with_newtons_method(spark, large_tables, history):
+    factors = [history.brand, history.source, history.date.dt.to_period("M")]
+    flags = history[FLAGS].fillna(0).to_numpy() > 0
+    design = np.column_stack(
+        [flags, np.ones(len(flags)), *(pd.get_dummies(factor, dummy_na=True) for factor in factors)]
+    )
+    negative, weights = (history.sentiment == "negative").to_numpy(), np.zeros(design.shape[1])
+    for _ in range(12):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * (chances * (1 - chances)) @ design + np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, design.T @ (chances - negative) + weights)
+
+    found = {row.topic.lower(): row[1:] for row in learning.topic_complaint_odds(spark, large_tables).collect()}
+
+    for flag, has_topic, weight in zip(FLAGS, flags.T, weights):
+        without_topic = (1 / (1 + np.exp(weight - design[has_topic] @ weights))).sum()
+        assert found[flag] == pytest.approx(
+            (has_topic.sum(), negative[has_topic].sum(), np.exp(weight), without_topic), 1e-3
+        )
+
+
+def test_odds_of_a_topic_that_every_post_has_or_none(spark):
+    alone = odds.topic_complaint_odds(scored_posts(spark, {"topic_pricing": 1})).collect()
+
+    # The post's five coefficients are equal, and each is minus its chance.
+    chance = -np.log(alone[0].odds_ratio)
+    assert chance == pytest.approx(1 / (1 + np.exp(5 * chance)), 1e-3)
+    assert tuple(alone[1]) == rows(odds.topic_complaint_odds(scored_posts(spark)))[0] == (
+        "TOPIC_CHATBOT", 0, 0, 1.0, 0.0
+    )
+
+
 def test_themes_rediscover_the_keyword_topics(spark, large_tables, history):
     posts = learning.discover_themes(spark, large_tables).toPandas().join(history[FLAGS].fillna(0), on="post_id")
 
