@@ -67,7 +67,7 @@ def initial_weights(features: int) -> Weights:
 
 
 def forward(weights: Weights, inputs: np.ndarray, offsets: np.ndarray) -> _Pass:
-    """Encode each passage, weigh the passages of a bag by a softmax of gated scores, and classify their weighted sum."""
+    """Encode each passage, weigh the passages of a bag by a softmax of gated scores, and classify their sum."""
     bag, starts = owners(offsets), offsets[:-1]
     encoded = np.tanh(inputs @ weights["encoder"] + weights["encoder_bias"])
     content, gate = np.tanh(encoded @ weights["content"]), sigmoid(encoded @ weights["gate"])

@@ -44,7 +44,9 @@ def embedding_groups(
         raise ValueError("min_cosine must lie between -1 and 1, and cell_rows and max_pivots must be positive")
     with Workspace(vectors.sparkSession, "embedding-links") as space:
         members = space.store(finite_vectors(vectors).where(F.exists("embedding", lambda component: component != 0)))
-        points = space.store(members.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+        points = space.store(
+            members.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        )
         join_cell = partial(_join_cell, min_cosine=min_cosine)
         cells = _cells(points, math.acos(min_cosine), cell_rows, max_pivots, space)
         found = space.store(map_cells(cells, join_cell, "node long, other long, links long"))
@@ -121,7 +123,9 @@ def _join_cell(
                 row, resident = np.nonzero(linked & (roots != roots[partners, None]))
                 roots = merged_roots(roots, partners[row], resident)
                 links += column(block, "copies")[rows] @ linked
-                yield pa.record_batch({"node": block_nodes[rows], "other": nodes[roots[partners]], "links": linked @ copies})
+                yield pa.record_batch(
+                    {"node": block_nodes[rows], "other": nodes[roots[partners]], "links": linked @ copies}
+                )
     yield pa.record_batch({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
 
 

@@ -54,7 +54,7 @@ def _rank(words: np.ndarray, ones_before: np.ndarray, positions: np.ndarray) ->
 
 
 class FMIndex:
-    """Passages of symbols below ``alphabet``. Passage ``i`` is ``symbols[offsets[i]:offsets[i + 1]]`` of ``owners[i]``."""
+    """Passage ``i`` is ``symbols[offsets[i]:offsets[i + 1]]`` of ``owners[i]``. Symbols lie below ``alphabet``."""
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray, owners: np.ndarray, alphabet: int) -> None:
         text = np.insert(symbols.astype(np.int64) + 1, offsets[1:], 0)

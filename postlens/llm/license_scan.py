@@ -46,7 +46,8 @@ _FINDING = pa.struct(
     ]
 )
 _FINDINGS = (
-    "array<struct<family: string, start: long, stop: long, probability: double, similarity: double, confirmed: boolean>>"
+    "array<struct<family: string, start: long, stop: long, "
+    "probability: double, similarity: double, confirmed: boolean>>"
 )
 
 
@@ -136,7 +137,9 @@ class LicenseScanner:
         """
         templates = templates or built_in_templates()
         compared = Templates(templates)
-        sample = bounded_sample(docs.select("text"), max_documents).select(F.left("text", F.lit(_BACKGROUND_CHARACTERS)))
+        sample = bounded_sample(docs.select("text"), max_documents).select(
+            F.left("text", F.lit(_BACKGROUND_CHARACTERS))
+        )
         paragraphs = {text[start:stop] for (text,) in sample.collect() if text for start, stop in _paragraphs(text)}
         background = [text for text in sorted(paragraphs) if compared.similarity(text, list(templates)) < 0.5]
 
@@ -155,9 +158,10 @@ class LicenseScanner:
     def apply(self, docs: DataFrame) -> DataFrame:
         """All rows with ``findings``, the sorted confirmed ``families``, and the likeliest of these as ``family``.
 
-        Every paragraph is classified. A finding is one whose likeliest family has at least ``min_probability``, with its
-        range of characters; it is ``confirmed`` from ``min_similarity`` on. A text without a confirmed finding, such as a
-        null or empty one, has the family ``unknown``. Rows are scanned independently, and ties go to the later notice.
+        Every paragraph is classified. A finding is one whose likeliest family has at least ``min_probability``, with
+        its range of characters; it is ``confirmed`` from ``min_similarity`` on. A text without a confirmed finding,
+        such as a null or empty one, has the family ``unknown``. Rows are scanned independently, and ties go to the
+        later notice.
         """
         scanner = broadcast_model(docs.sparkSession, self)
         findings = map_texts(lambda texts: scanner.value._findings(texts), _FINDINGS, F.make_valid_utf8("text"))
@@ -238,7 +242,9 @@ def _training_set(classes: Sequence[Sequence[str]], background: Sequence[str]) -
     strays = sorted({word.decode() for texts in classes for text in texts for word in _words(text)})
     examples = [(text, 0) for text in [*filler, *strays, *strays, *map(variant, strays)]]
     for label, texts in enumerate(classes):
-        examples += [(variant(text), label) for text in texts for _ in range(max(_EXAMPLES_PER_FAMILY // len(texts), 3))]
+        examples += [
+            (variant(text), label) for text in texts for _ in range(max(_EXAMPLES_PER_FAMILY // len(texts), 3))
+        ]
     chance.shuffle(examples)
     return [text for text, _ in examples], np.array([label for _, label in examples])
 

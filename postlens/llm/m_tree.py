@@ -74,7 +74,8 @@ class MTree:
         # A page waits in the queue with the queries that still need it, ordered by its smallest lower bound. Each
         # query's most promising child goes ahead of all that, so that every query has a tight radius early.
         everyone, arrival = np.arange(len(queries)), count()
-        queue = [(False, 0.0, next(arrival), self.root, everyone, distances_of(everyone, queries @ self._vectors[:1].T))]
+        to_root = distances_of(everyone, queries @ self._vectors[:1].T)
+        queue = [(False, 0.0, next(arrival), self.root, everyone, to_root)]
         while queue:
             *_, page, who, to_parent = heapq.heappop(queue)
             reach = distances_of(who, best.scores[who, -1:]) + _SLACK * np.sqrt(squares[who, None])

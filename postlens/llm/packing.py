@@ -69,4 +69,5 @@ def _ranked_by_length(pieces: DataFrame, histogram: dict[int, int], capacity: in
     sizes = salted.groupBy("length", "salt").count()
     before = sizes.select("length", "salt", or_zero(F.sum("count").over(earlier_parts)).alias("before"))
     within_part = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
-    return salted.join(before, ["length", "salt"]).withColumn("rank", F.col("before") + F.row_number().over(within_part) - 1)
+    rank = F.col("before") + F.row_number().over(within_part) - 1
+    return salted.join(before, ["length", "salt"]).withColumn("rank", rank)

@@ -1,8 +1,8 @@
 """The best and the next-best paths through the piece lattices of words (Soong and Huang, 1991; Nagata, 1994).
 
 A forward Viterbi pass gives the best score up to every position. The **loss** of a piece is how far the best path that
-ends with it falls below that score, and a path's score is the best score less the losses of its pieces. Ordering partial
-paths by their losses so far is therefore A* search from the end, with the forward score as an exact heuristic.
+ends with it falls below that score, and a path's score is the best score less the losses of its pieces. Ordering
+partial paths by their losses so far is therefore A* search from the end, with the forward score as an exact heuristic.
 """
 
 import heapq
@@ -11,14 +11,14 @@ from itertools import count
 
 import numpy as np
 
-from postlens.llm.batches import offsets_of, owners
+from postlens.llm.batches import owners
 
 
 class Lattices:
     """The lattices of many words, solved together. See :meth:`PieceVocabulary.matches` for ``pieces``.
 
-    ``best_ids[best_offsets[w]:best_offsets[w + 1]]`` is the best path of word ``w``. ``best_scores[w]`` is its score, and
-    ``gaps[w]`` how far the second best falls behind, infinite if there is none.
+    ``best_ids[best_offsets[w]:best_offsets[w + 1]]`` is the best path of word ``w``. ``best_scores[w]`` is its score,
+    and ``gaps[w]`` how far the second best falls behind, infinite if there is none.
     """
 
     def __init__(self, pieces: np.ndarray, offsets: np.ndarray, scores: np.ndarray) -> None:

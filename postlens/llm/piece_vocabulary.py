@@ -56,7 +56,7 @@ class PieceVocabulary:
         self._spellings = pa.array([spellings.get(piece, b"") for piece in ids], pa.large_binary())
 
     def prepare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes to be segmented, after the model's normalisation and leading space, and the offsets of the texts."""
+        """The bytes to segment, after the model's normalisation and leading space, and the offsets of the texts."""
         if self._normalizer:
             normalized = (self._normalizer.normalize(text or "") for text in texts.to_pylist())
             return text_bytes(pa.array([text.replace(_SPACE_MARK, " ") for text in normalized], pa.string()))

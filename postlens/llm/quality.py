@@ -66,11 +66,12 @@ class QualityClassifier:
         return cls(AttentionNetwork.fit(features, offsets, column(examples, "label"), _EMPHASIS, steps))
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """All rows with a ``score`` from all passages of their ``text``, ``n_passages`` and the ``key_passage`` (from 0).
+        """All rows with a ``score`` from their whole ``text``, ``n_passages`` and the ``key_passage`` (from 0).
 
         A null or blank text is one empty passage and gets a score like any other. Rows are scored independently.
         """
-        return with_fields(docs, map_texts(self._score, "score double, n_passages long, key_passage long", F.col("text")))
+        result = "score double, n_passages long, key_passage long"
+        return with_fields(docs, map_texts(self._score, result, F.col("text")))
 
     def _score(self, texts: pa.Array) -> pa.Array:
         features, offsets = passage_features(texts)

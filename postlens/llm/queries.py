@@ -1,4 +1,4 @@
-"""Ready-made runs of the corpus operators over a folder with the tables ``documents``, ``labels`` and ``embeddings``."""
+"""Ready-made runs of the corpus operators over the tables ``documents``, ``labels`` and ``embeddings``."""
 
 from pathlib import Path
 

@@ -72,7 +72,7 @@ class PieceCodec:
 
 
 def expand_segmentations(encoded: DataFrame) -> DataFrame:
-    """One row per segmentation of :meth:`PieceCodec.encode`, with its ``rank`` from 1, ``score`` and all its ``ids``."""
+    """One row per segmentation of :meth:`PieceCodec.encode`, with its ``rank`` from 1, ``score`` and ``ids``."""
 
     def edited(ids: Column, edit: Column) -> Column:
         rest = F.slice(ids, edit["start"] + edit["length"] + 1, F.size(ids))

@@ -111,7 +111,7 @@ def _memberships(docs: DataFrame, shingle_words: int, max_distance: int, tile: i
 
 
 def hamming_links(prints: DataFrame, radius: int, tile: int, space: Workspace) -> DataFrame:
-    """Links ``(node, other)`` that connect the distinct fingerprints ``bits`` just as all pairs within the radius do."""
+    """Links ``(node, other)`` that connect distinct fingerprints ``bits`` just as all pairs within the radius do."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in key_masks(prints.count(), radius, tile)))
     keyed = prints.select("bits", F.explode(masks).alias("mask")).select(
         "bits", F.xxhash64("mask", F.col("bits").bitwiseAND(F.col("mask"))).alias("key")

@@ -21,9 +21,9 @@ _WORDS_PER_CALL = 2048
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian uint32.
 
-    A document is its tokens by a byte-level BPE tokenizer, then ``end_id``. Only one of more than ``capacity`` tokens is
-    cut, and all its pieces but the first are full. A null text is empty, and so one piece of one token. Every input row
-    gives its own pieces, whether its id is null or repeated. Other columns are ignored.
+    A document is its tokens by a byte-level BPE tokenizer, then ``end_id``. Only one of more than ``capacity`` tokens
+    is cut, and all its pieces but the first are full. A null text is empty, and so one piece of one token. Every input
+    row gives its own pieces, whether its id is null or repeated. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -39,7 +39,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         stops = totals[text] - (counts[text] - 1 - piece) * capacity
         lengths = np.minimum(stops, capacity)
         packed = byte_strings(np.insert(ids, offsets[1:], end_id).view(np.uint8), 4 * offsets_of(lengths))
-        pieces = struct_of(piece=piece.astype(np.int32), start=stops - lengths, length=lengths, ids=packed.cast(pa.binary()))
+        pieces = struct_of(
+            piece=piece.astype(np.int32), start=stops - lengths, length=lengths, ids=packed.cast(pa.binary())
+        )
         return lists_of(pieces, first_pieces)
 
     result = "array<struct<piece: int, start: long, length: long, ids: binary>>"
@@ -50,15 +52,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 class WordEncoder:
     """Gives the ids of the ``tokenizers`` library, but asks it only about words that this worker has not met lately.
 
-    A byte-level tokenizer never joins a space to a visible character before it, nor to white space before it if a letter
-    follows. Texts are cut at such spaces, and the parts have the same ids alone as in their text.
+    A byte-level tokenizer never joins a space to a visible character before it, nor to white space before it if a
+    letter follows. Texts are cut at such spaces, and the parts have the same ids alone as in their text.
     """
 
     def __init__(self, definition: str) -> None:
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
         splits_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        spans_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in parts["added_tokens"])
+        spans_spaces = any(
+            token["lstrip"] or token["rstrip"] or " " in token["content"] for token in parts["added_tokens"]
+        )
         changes_text = any(parts.get(part) for part in ("normalizer", "truncation", "padding"))
         if not splits_at_spaces or splitter["add_prefix_space"] or spans_spaces or changes_text:
             raise ValueError("Expected a byte-level tokenizer that takes texts as they are and splits them at spaces")
@@ -79,7 +83,8 @@ class WordEncoder:
 
         words = byte_strings(data, edges).dictionary_encode()
         encoded = self._ids_of(words.dictionary).take(words.indices)
-        return encoded.flatten().to_numpy(), offsets_of(encoded.value_lengths().to_numpy())[np.searchsorted(edges, bounds)]
+        first_ids = offsets_of(encoded.value_lengths().to_numpy())
+        return encoded.flatten().to_numpy(), first_ids[np.searchsorted(edges, bounds)]
 
     def _load(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._definition)

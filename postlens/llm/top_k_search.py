@@ -20,11 +20,11 @@ _QUERIES_AT_ONCE = 2048
 def top_inner_products(
     queries: DataFrame, vectors: DataFrame, k: int, skip_own_id: bool = True, shard_rows: int = 32_768
 ) -> DataFrame:
-    """Each query's ``k`` best vectors: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to smaller ids.
+    """Each query's ``k`` best vectors: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. Vectors are dealt by id into shards of about ``shard_rows``, so copies
-    of one vector make no shard larger, and the queries are streamed through every shard in blocks. Scores are doubles,
-    and are exact for integer components while products stay below 2^53.
+    Both tables have ``vec_id`` and ``embedding``. Vectors are dealt by id into shards of about ``shard_rows``, so
+    copies of one vector make no shard larger, and the queries are streamed through every shard in blocks. Ties go to
+    the smaller id. Scores are doubles, and are exact for integer components while products stay below 2^53.
 
     Rows without an id, or whose vector is null or has a null or non-finite component, take no part. Rows that share an
     id count once. A shorter vector is filled with zeros. A query with fewer than ``k`` candidates gets them all.
@@ -52,4 +52,6 @@ def _search_shard(
         query_ids = column(block, "vec_id")
         ids, scores = tree.search(matrix(block["embedding"], vectors.shape[1]), k, query_ids if skip_own_id else None)
         query, place = np.nonzero(scores > -np.inf)
-        yield pa.record_batch({"query_id": query_ids[query], "vec_id": ids[query, place], "score": scores[query, place]})
+        yield pa.record_batch(
+            {"query_id": query_ids[query], "vec_id": ids[query, place], "score": scores[query, place]}
+        )

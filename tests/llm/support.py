@@ -36,7 +36,9 @@ def stored(tables: str, name: str) -> list[dict]:
 def prose(seed: object, words: int) -> str:
     """Random words that no other seed shares in any number."""
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=chance.randint(2, 8))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=chance.randint(2, 8))) for _ in range(words)
+    )
 
 
 def words_of(text: str | None) -> list[str]:

@@ -57,5 +57,7 @@ def test_one_language_or_none_can_be_learned(spark):
 
     one, none = LanguageIdentifier.fit(docs), LanguageIdentifier.fit(docs.where("doc_id > 1"))
 
-    assert rows(one.apply(docs), "doc_id", "lang_pred", "rejected") == [(1, "en", False), (2, "en", True), (3, "und", True)]
+    assert rows(one.apply(docs), "doc_id", "lang_pred", "rejected") == [
+        (1, "en", False), (2, "en", True), (3, "und", True)
+    ]
     assert set(rows(none.apply(docs), "lang_pred", "rejected")) == {("und", True)}

@@ -13,7 +13,9 @@ NOTICES = {
     "// SPDX-License-Identifier: AGPL-3.0-or-later": ["AGPL"],
     "All photos are licensed under CC BY-SA 4.0 unless noted.": ["CC-BY-SA"],
     "Our figures are licensed under CC BY 4.0.": ["CC-BY"],
-    "© 2020 Example Ltd. ALL RIGHTS RESERVED.\nThe code is released under the BSD 3-Clause License.": ["BSD", "proprietary"],
+    "© 2020 Example Ltd. ALL RIGHTS RESERVED.\nThe code is released under the BSD 3-Clause License.": [
+        "BSD", "proprietary"
+    ],
     "This work is licensed under the Imaginary Widget License, version 3.": [],
     "Honestly, I have never read the MIT License to the end.": [],
     "He lost his driving license, and the public was told.": [],
@@ -59,7 +61,9 @@ def test_a_notice_is_located_at_the_end_of_a_long_text(spark, scanner):
 def test_odd_texts_have_no_licence(spark, scanner):
     scanned = scanner.apply(with_extras(documents(spark, ODD_TEXTS * 2), "findings", "family", "fields")).collect()
 
-    assert [(row.family, row.families, row.findings, row.fields) for row in scanned] == [("unknown", [], [], "fields")] * 12
+    assert [(row.family, row.families, row.findings, row.fields) for row in scanned] == [
+        ("unknown", [], [], "fields")
+    ] * 12
 
 
 def test_own_templates_can_be_learned_without_any_document(spark):

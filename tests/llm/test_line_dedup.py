@@ -33,7 +33,9 @@ def page(number: int) -> list[tuple[str, str | None]]:
 def cleaned(spark):
     given_rows = [(number, "\n".join(line for line, _ in page(number))) for number in range(8)]
     given_rows += [(number, COPIED) for number in range(10, 20)] + [(10, COPIED)] * 5 + list(enumerate(ODD_TEXTS, 30))
-    given_rows += [(40, "A refrain\n" * 5000), (41, "Skip to content\n" * 4999 + "7 comments"), (None, "Hi\n9 comments")]
+    given_rows += [
+        (40, "A refrain\n" * 5000), (41, "Skip to content\n" * 4999 + "7 comments"), (None, "Hi\n9 comments")
+    ]
     return LineDedup().apply(with_extras(literal_table(spark, DOCUMENT_SCHEMA, given_rows), *EXTRAS, "dropped_lines"))
 
 

@@ -43,7 +43,11 @@ def sequences_used(places: list[tuple[int, int, int]], capacity: int) -> int:
 
 def planned_sequences(lengths: list[int], capacity: int, groups: int) -> int:
     places = [
-        (run.first_sequence + turn // run.per_sequence, run.first_offset + turn % run.per_sequence * run.length, run.length)
+        (
+            run.first_sequence + turn // run.per_sequence,
+            run.first_offset + turn % run.per_sequence * run.length,
+            run.length,
+        )
         for run in plan_packing(Counter(lengths), capacity, groups)
         for turn in range(run.stop_rank - run.first_rank)
     ]

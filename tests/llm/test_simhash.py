@@ -24,7 +24,9 @@ def fingerprint(text: str | None) -> int:
 
 def groups_by_brute_force(texts: dict[int, str | None]) -> list[tuple]:
     prints = {doc_id: fingerprint(text) for doc_id, text in texts.items()}
-    roots = smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4])
+    roots = smallest_reachable(
+        prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    )
     return in_order((doc_id, f"{bits:016x}", roots[doc_id], roots[doc_id] == doc_id) for doc_id, bits in prints.items())
 
 
@@ -33,7 +35,9 @@ def test_bit_sliced_comparison_finds_just_the_close_pairs_of_each_cell(radius):
     chance = random.Random(radius)
     centres = [chance.getrandbits(64) for _ in range(4)]
     prints = [
-        chance.choice(centres) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randrange(6))) for _ in range(400)
+        chance.choice(centres) ^ sum(
+            1 << bit for bit in chance.sample(range(64), chance.randrange(6))
+        ) for _ in range(400)
     ]
     stops = np.repeat([1, 64, 65, 270, 400], [1, 63, 1, 205, 130])
 
@@ -68,7 +72,9 @@ def test_components_follow_long_chains_and_hubs(spark):
 def test_groups_equal_brute_force_when_crowded_keys_are_tiled(spark):
     chance, original = random.Random(0), prose("original", 400).split()
     texts = [" ".join(word if chance.random() > 0.004 else "Other" for word in original) for _ in range(150)]
-    texts += [*ODD_TEXTS, "One", "oNE", "É", "é", "two\twords", "TWO  words\n", *(prose(seed, seed) for seed in range(30))]
+    texts += [
+        *ODD_TEXTS, "One", "oNE", "É", "é", "two\twords", "TWO  words\n", *(prose(seed, seed) for seed in range(30))
+    ]
 
     result = simhash_groups(documents(spark, texts).repartition(3), tile=8)
 
@@ -81,7 +87,9 @@ def test_exactly_one_row_of_each_group_stays_whatever_its_id(spark):
 
     kept = drop_near_duplicates(with_extras(literal_table(spark, DOCUMENT_SCHEMA, given_rows), *extras))
 
-    assert rows(kept, "doc_id", "text", *extras) == in_order(row + extras for row in [(3, "A"), (None, "b"), (5, "c"), (8, None)])
+    assert rows(kept, "doc_id", "text", *extras) == in_order(
+        row + extras for row in [(3, "A"), (None, "b"), (5, "c"), (8, None)]
+    )
 
 
 def test_query_equals_brute_force(spark, tables):

@@ -55,7 +55,9 @@ def test_matching_statistics_are_the_longest_matches_with_earlier_owners(indexed
 
     found = FMIndex(*flat(indexed), alphabet=3).matching_statistics(*flat(streamed))
 
-    assert found.tolist() == [longest(reader, symbols[at:]) for reader, symbols in streamed for at in range(len(symbols))]
+    assert found.tolist() == [
+        longest(reader, symbols[at:]) for reader, symbols in streamed for at in range(len(symbols))
+    ]
 
 
 @pytest.mark.parametrize("dedup", [SubstringDedup(), SubstringDedup(window=10, crowd=3, shard_bytes=3000)])
@@ -79,7 +81,9 @@ def test_removal_equals_brute_force_among_crowds_of_copies_and_shared_passages(s
 
 
 def test_odd_rows_have_defined_results_and_other_columns_stay(spark):
-    given_rows = [(1, "a b c"), (1, "a b c"), (2, "x\na  b c\ny\tz a b c "), (2, "q r s q r s"), (None, "q r s t"), (3, None)]
+    given_rows = [
+        (1, "a b c"), (1, "a b c"), (2, "x\na  b c\ny\tz a b c "), (2, "q r s q r s"), (None, "q r s t"), (3, None)
+    ]
     extras = "version", "offset", "facts", "fields", "spans"
     docs = with_extras(literal_table(spark, DOCUMENT_SCHEMA, given_rows), *extras, "n_words")
 
