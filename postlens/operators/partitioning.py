@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.sources.tables import literal_table
+
 BROADCAST_SETTING = "spark.postlens.maxBroadcastBytes"
 SMALL_TABLE_SETTING = "spark.postlens.smallTableBytesPerCore"
 BRAND_PART = "_brand_part"
@@ -47,11 +49,11 @@ def gather_brands(posts: DataFrame, sizes: Mapping[str, int] | None = None) -> D
         # No brand beyond the largest few can fill more than one part.
         sizes = dict(posts.groupBy("brand").count().orderBy(F.desc("count"), "brand").take(parts))
     part_size = math.ceil(sum(sizes.values()) / parts)
-    large = {brand: math.ceil(size / part_size) for brand, size in sizes.items() if size > part_size}
-    own_parts = F.coalesce(
-        *(F.when(F.col("brand").eqNullSafe(brand), count) for brand, count in large.items()), F.lit(1)
-    )
-    dealt = posts.withColumn(BRAND_PART, F.pmod(F.xxhash64("post_id"), own_parts))
+    # These brands each fill more than one of the parts, so there are fewer of them than parts.
+    large = [(brand, math.ceil(size / part_size)) for brand, size in sizes.items() if size > part_size]
+    own_parts = F.broadcast(literal_table(posts.sparkSession, "brand string, _parts int", large))
+    part = F.pmod(F.xxhash64("post_id"), F.coalesce("_parts", F.lit(1)))
+    dealt = posts.join(own_parts, "brand", "left").withColumn(BRAND_PART, part).drop("_parts")
     return dealt.repartition(cores, "brand", BRAND_PART) if cores else dealt.repartition("brand", BRAND_PART)
 
 
