@@ -30,12 +30,16 @@ class LineDedup:
     ``depth`` is the number of leading tokens in the tree. At least the share ``similarity`` of a line's other fields
     must be constant, so prose that merely begins alike forms no template. A field is one token; a line with more than
     ``fields`` tokens after the leading ones is compared, whole, as that many equal runs of tokens.
+
+    Near copies of a page share most of their lines, and would all lose them. With ``keep_first``, the document with the
+    smallest id keeps each template, as do its exact copies, so that nothing vanishes from the corpus altogether.
     """
 
     min_documents: int = 5
     depth: int = 2
     similarity: float = 0.5
     fields: int = 16
+    keep_first: bool = False
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.depth < 1 or self.fields < 1 or not 0 < self.similarity <= 1:
@@ -59,11 +63,14 @@ class LineDedup:
             matched = space.store(
                 candidates.select(*IDENTITY, "line_no", "shape").join(self._templates(candidates, space), "shape")
             )
-            spread = matched.groupBy("template").agg(F.count_distinct("version").alias("documents"))
+            texts = matched.groupBy("template", "version").agg(F.min("doc_id").alias("doc_id"))
+            first_text = F.min(F.struct(*IDENTITY))["version"]
+            spread = texts.groupBy("template").agg(F.count("*").alias("documents"), first_text.alias("first_text"))
             recurring = space.store(spread.where(F.col("documents") >= self.min_documents))
             found = F.sort_array(F.collect_set(F.struct("line_no", "constants", "documents")))
-            per_document = matched.join(recurring, "template").groupBy(*IDENTITY).agg(found.alias("lines"))
-            return work_table(per_document, "recurring-lines")
+            spared = (F.col("version") == F.col("first_text")) & F.lit(self.keep_first)
+            dropped = matched.join(recurring, "template").where(~spared)
+            return work_table(dropped.groupBy(*IDENTITY).agg(found.alias("lines")), "recurring-lines")
 
     def _parsed_lines(self, docs: DataFrame) -> DataFrame:
         """Each line's leaf and the hashes of its fields. Field 0 is the leading tokens. No text leaves this step."""

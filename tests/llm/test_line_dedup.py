@@ -5,7 +5,7 @@ import pytest
 from postlens.llm import queries
 from postlens.llm.line_dedup import LineDedup
 from postlens.sources.tables import literal_table
-from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, prose, stored, with_extras
+from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, stored, with_extras
 from tests.support import executed_plan
 
 LEGAL = prose("legal", 49)
@@ -59,6 +59,14 @@ def test_copies_of_a_document_and_repeats_within_one_count_once(by_id):
     assert by_id[40].dropped_lines == []
 
 
+def test_the_first_holder_and_its_copies_can_keep_a_template(spark):
+    texts = [f"{COPIED}\n{ending}" for ending in ("a", "b", "c", "d", "e", "a")]
+
+    result = LineDedup(keep_first=True).apply(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert [row.text for row in result] == [texts[0], "b", "c", "d", "e", texts[0]]
+
+
 def test_odd_rows_have_defined_results_and_other_columns_stay(cleaned, by_id):
     assert [by_id[number].text for number in range(30, 36)] == ODD_TEXTS
     assert (by_id[41].text, len(by_id[41].dropped_lines), by_id[None].text) == ("", 5000, "Hi")
