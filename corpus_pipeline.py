@@ -27,8 +27,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines whose templates recur across documents. A document that had nothing else goes too."""
-    return _rewritten(LineDedup().apply(_wrapped(docs)), F.size("dropped_lines") > 0)
+    """Drop lines whose templates recur, from all but their first document. One that had nothing else goes too."""
+    return _rewritten(LineDedup(keep_first=True).apply(_wrapped(docs)), F.size("dropped_lines") > 0)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
