@@ -3,25 +3,13 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from postlens.llm import __main__ as command_line
 from postlens.llm import queries
 from postlens.llm.model_files import tokenizer_path
 from postlens.sources.tables import literal_table, read_table, table_path
 from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, stored, with_extras
 
 EXTRAS = "row", "score", "rejected", "dropped_lines", "n_removed", "identity", "piece"
-QUERIES = [
-    queries.best_segmentations,
-    queries.nearest_vectors,
-    queries.document_languages,
-    queries.repeated_passages,
-    queries.packed_sequences,
-    queries.boilerplate_lines,
-    queries.quality_scores,
-    queries.embedding_duplicates,
-    queries.simhash_duplicates,
-    queries.document_licenses,
-    corpus_pipeline.run,
-]
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_tables, tmp_path):
@@ -33,6 +21,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_tables, tmp_pa
     # Cases made up for the test, one kind for each stage.
     planted = dict(enumerate(ODD_TEXTS[:4], 1000))
     planted |= {1010 + number: f"{page}\nPage {number} of the archive" for number, page in enumerate(pages)}
+    planted[999] = f"{' '.join(reversed(english[:200]))}\nPage 99 of the archive"
     planted |= {1020: first, 1021: first, 1022: first.upper(), 1030: f"{second} {shared}", 1031: f"{shared}\n{third}"}
     given_rows = [*corpus, *planted.items(), (1020, first), (None, None)]
     docs = with_extras(literal_table(spark, DOCUMENT_SCHEMA, given_rows), *EXTRAS)
@@ -62,6 +51,14 @@ def empty_tables(spark, small_tables, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*command_line.QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
+
+
+def test_the_command_line_stores_a_result(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda settings: spark)
+
+    command_line.main(["nearest_vectors", small_tables, str(tmp_path / "nearest")])
+
+    assert spark.read.parquet(str(tmp_path / "nearest")).columns == ["query_id", "rank", "vec_id", "score"]
