@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postlens.functions.numbers import or_zero
 from postlens.functions.sentiment import ClassScores
 from postlens.functions.text import split_terms
-from postlens.operators.items import sum_per_post, unfold_posts
+from postlens.operators.items import explode_items, sum_items, sum_per_post, unfold_posts
 from postlens.operators.partitioning import look_up
 from postlens.sources.tables import SCHEMAS
 
@@ -76,7 +76,7 @@ def sum_weights(
     if keep is None:
         summed = sum_per_post(look_up(unfold_posts(posts, tokens, "token"), "token", weights), *WEIGHT_COLUMNS)
     else:
-        weighted = look_up(posts.select(*keep, F.explode_outer(tokens).alias("token")), "token", weights)
-        summed = weighted.groupBy(*keep).agg(*(F.sum(name).alias(name) for name in WEIGHT_COLUMNS))
+        exploded = explode_items(posts.select(*keep, tokens.alias("items")), F.col("items"), "token", keep_empty=True)
+        summed = sum_items(look_up(exploded, "token", weights), keep, *WEIGHT_COLUMNS)
     logits = ClassScores(*(or_zero(F.col(name)) + start for name, start in zip(WEIGHT_COLUMNS, bias)))
     return summed.withColumns(logits.named("logit")).drop(*WEIGHT_COLUMNS)

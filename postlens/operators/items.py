@@ -91,6 +91,13 @@ def sum_per_post(rows: DataFrame, *columns: str) -> DataFrame:
     return fold_posts(halves.withColumn("post", checked), **sums)
 
 
+def sum_items(rows: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
+    """The sums of some columns over the rows that :func:`explode_items` made of each post, beside its ``key``."""
+    is_single = F.count_if(F.coalesce("pos", F.lit(0)) == 0) == 1
+    sums = (F.when(is_single, F.sum(name)).otherwise(_repeated_id()).alias(name) for name in columns)
+    return rows.groupBy(*key).agg(*sums)
+
+
 def _repeated_id() -> Column:
     return F.raise_error(F.format_string("post_id %s is not unique", "post_id"))
 

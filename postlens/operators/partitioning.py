@@ -66,12 +66,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def look_up(tokens: DataFrame, key: str, lookup: DataFrame) -> DataFrame:
-    """Add to the tokens of posts the other columns of a table with a unique ``key``, null where it has no entry.
+    """Add to tokens or distinct words the other columns of a table with a unique ``key``, null where it has no entry.
 
     A third of all tokens have no key. If the table is too large to broadcast, those are dealt out by their post.
     """
-    if _fits_broadcast(lookup):
-        return tokens.join(F.broadcast(lookup), key, "left")
+    if _fits_broadcast(lookup) or "post_id" not in tokens.columns:
+        return tokens.join(broadcast_if_small(lookup), key, "left")
     marked = F.concat(F.lit("="), key)
     dealt = tokens.withColumn("_entry", F.coalesce(marked, F.xxhash64("post_id").cast("string")))
     return dealt.join(lookup.withColumn("_entry", marked).drop(key), "_entry", "left").drop("_entry")

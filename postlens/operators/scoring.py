@@ -62,7 +62,7 @@ def score(
 
 def label_logits(posts: DataFrame, blend: Blend = DEFAULT_BLEND) -> DataFrame:
     """Replace the logits of posts with their ``sentiment`` and ``sentiment_confidence``."""
-    return _with_verdict(with_boosts(posts), blend).drop(*_WORKING_COLUMNS)
+    return _with_outcome(with_boosts(posts), blend).drop(*_WORKING_COLUMNS)
 
 
 def explain_scores(
@@ -73,14 +73,14 @@ def explain_scores(
     Text and tags are left out. Each is reduced to its numbers where it is read, so neither is shuffled.
     """
     boosted = with_boosts(posts)
-    return _with_verdict(model.with_logits(boosted, text_column, keep=boosted.drop(text_column, "tags").columns), blend)
+    return _with_outcome(model.with_logits(boosted, text_column, keep=boosted.drop(text_column, "tags").columns), blend)
 
 
 def _with_softmax(posts: DataFrame) -> DataFrame:
     return posts.withColumns(ClassScores.of("logit").softmax().named("p"))
 
 
-def _with_verdict(evidence: DataFrame, blend: Blend) -> DataFrame:
+def _with_outcome(evidence: DataFrame, blend: Blend) -> DataFrame:
     scores = ClassScores.of("score")
-    verdict = {"sentiment": scores.label(), "sentiment_confidence": scores.confidence()}
-    return _with_softmax(evidence).withColumns(blended_scores(blend).named("score")).withColumns(verdict)
+    outcome = {"sentiment": scores.label(), "sentiment_confidence": scores.confidence()}
+    return _with_softmax(evidence).withColumns(blended_scores(blend).named("score")).withColumns(outcome)

@@ -64,6 +64,14 @@ def test_a_trained_classifier_can_score(run, tmp_path, small_tables):
     assert "posts are in" in run("score", prepared, tmp_path / "scored", "--classifier", tmp_path / "model")
 
 
+def test_a_promotion_shows_its_decision(run, tmp_path, small_tables):
+    given = (f"{small_tables}/{name}.parquet" for name in ("prepared_posts", "sentiment_labels", "token_weights"))
+
+    assert "candidate_accuracy" in run(
+        "promote", *given, tmp_path / "trial", tmp_path / "scored", "--file-prefix=site_"
+    )
+
+
 def test_a_monitor_shows_its_figures(spark, run, tmp_path):
     scored_posts(spark, {"brand": "042"}).write.parquet(str(tmp_path / "inbox"))
 

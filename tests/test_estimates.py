@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 
 from postlens.insights import estimates
+from postlens.operators.ranking import top_per_group
 from postlens.queries import reports
-from postlens.sources.tables import store_table
+from postlens.sources.tables import read_table, store_table
 from tests.support import at, rows, scored_posts
 
 
@@ -86,6 +87,19 @@ def test_copies_of_one_post_are_sampled_like_any_other_rows(spark, tmp_path):
     assert rows(estimates.sample_per_brand(posts, size=600, seed=1), "post_id") != [row[:1] for row in sample]
 
 
+def test_only_about_as_many_rows_are_ranked_as_are_sampled(spark, large_tables, monkeypatch):
+    ranked = []
+
+    def counting(candidates, *arguments):
+        ranked.append(candidates.count())
+        return top_per_group(candidates, *arguments)
+
+    monkeypatch.setattr(estimates, "top_per_group", counting)
+    sample = estimates.sample_per_brand(read_table(spark, large_tables, "scored_posts"), size=20, surplus=3)
+
+    assert sum(ranked) < 3.3 * sample.count()
+
+
 def test_estimates_of_a_few_odd_rows_are_exact(spark):
     posts = scored_posts(
         spark,

@@ -5,6 +5,7 @@ from itertools import permutations
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from postlens.functions.files import FileNaming
 from postlens.functions.sentiment import LABELS, Blend
@@ -18,6 +19,7 @@ from postlens.plans.report import run_report
 from postlens.plans.score import combine_tables, run_score
 from postlens.plans.stories import merge_scrape, story_table
 from postlens.plans.workflow import run_workflow
+from postlens.queries import jobs
 from postlens.sources.drop_folder import DropFolder
 from postlens.sources.store import read_posts, replace_brands
 from postlens.sources.tables import SCHEMAS, literal_table
@@ -145,6 +147,19 @@ def test_exports_without_a_good_record_give_an_empty_report(spark, tmp_path, pre
     assert rows(report.kpis(), "posts", "avg_length") == [(0, None)]
 
 
+def test_the_report_query_stores_facets_ordered_topics_and_a_preview(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "output_folder", lambda spark, purpose: str(tmp_path))
+
+    figures = jobs.brand_report(spark, tables).where("section = 'topic'").orderBy(F.desc("value"), "item")
+
+    facets, topics, preview = (
+        spark.read.parquet(str(tmp_path / name)) for name in ("facets", "topic_counts", "preview")
+    )
+    assert {row.facet for row in facets.collect()} >= {"source", "brand", "sentiment"}
+    assert [(row.topic, row.posts) for row in topics.collect()] == [(row.item, row.value) for row in figures.collect()]
+    assert preview.count() == 100
+
+
 def test_combining_matches_columns_by_name_and_spares_its_inputs(spark, tmp_path):
     old = literal_table(spark, "post_id bigint, brand string, source string", [(1, "a", "forum")])
     new = literal_table(spark, "rating int, brand string, post_id bigint", [(5, "a", 1)])

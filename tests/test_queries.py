@@ -2,8 +2,10 @@
 
 import pytest
 
+from postlens.operators.partitioning import BROADCAST_SETTING, SMALL_TABLE_SETTING
 from postlens.queries.catalog import CATALOG
 from postlens.queries.sql import duckdb_sql, statement_files
+from postlens.session import temporary_settings
 from tests.support import assert_matches_sql
 
 
@@ -16,5 +18,13 @@ def test_query_matches_its_sql(spark, tables, name):
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
 
+@pytest.mark.parametrize("name", ["enrich_raw_posts", "lemma_vocabulary", "score_posts", "label_drift"])
+def test_the_plans_for_large_tables_give_the_same_rows(spark, small_tables, name):
+    nothing_is_small = {BROADCAST_SETTING: "0", SMALL_TABLE_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+    with temporary_settings(spark, nothing_is_small):
+        assert assert_matches_sql(CATALOG[name](spark, small_tables), small_tables, duckdb_sql(name)) > 0
+
+
 def test_every_query_says_what_it_returns():
     assert [name for name, query in CATALOG.items() if not query.__doc__] == []

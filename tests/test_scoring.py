@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from postlens.functions.sentiment import DEFAULT_BLEND, LABELS, Blend, ClassScores
@@ -70,6 +70,12 @@ def test_missing_text_is_neutral_and_only_boost_tags_matter(spark, model):
     ]
 
 
+@pytest.mark.parametrize("scoring", [score, explain_scores])
+def test_a_repeated_post_is_an_error_and_not_a_doubled_score(spark, model, scoring):
+    with pytest.raises(PySparkException, match="post_id 1 is not unique"):
+        scoring(literal_table(spark, PREPARED, [(1, "топ", [])] * 2), model).collect()
+
+
 def test_the_input_limit_and_huge_logits(spark, model):
     posts = literal_table(spark, PREPARED, [(1, "слово  " * 511 + "ужас супер", []), (2, "супер " * 600, [])])
 
