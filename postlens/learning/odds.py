@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.arrays import no_labels
 from postlens.functions.dates import month_of
+from postlens.functions.numbers import or_zero
 from postlens.functions.sentiment import NEGATIVE, is_labelled
 from postlens.functions.topics import flagged_topics, topic_columns
 from postlens.operators.history import each_post_once
@@ -22,8 +23,7 @@ def topic_complaint_odds(posts: DataFrame) -> DataFrame:
 
     The odds come from a logistic regression on brand, source, month and all topics, in which a missing source or month
     is a value of its own. Half the squared coefficients, the intercept's too, are added to the loss, so a topic without
-    posts has the ratio 1. Posts that are alike in all factors are fitted as one weighted row, so the posts are read
-    once.
+    posts has the ratio 1. Posts that are alike in all factors are fitted as one weighted row.
     """
     named = {"brand": F.col("brand"), "source": F.col("source"), "month": month_of(F.col("date")).cast("string")}
     values = F.array(F.lit(_INTERCEPT), *(F.concat_ws("=", F.lit(name), value) for name, value in named.items()))
@@ -38,12 +38,10 @@ def topic_complaint_odds(posts: DataFrame) -> DataFrame:
         coefficient = F.lit(coefficients.get(topic, 0.0))
         return F.struct(
             F.lit(topic).alias("topic"),
-            F.coalesce(F.sum(own), F.lit(0)).alias("posts"),
-            F.coalesce(F.sum(own * F.col("label")), F.lit(0)).alias("negative"),
+            or_zero(F.sum(own)).alias("posts"),
+            or_zero(F.sum(own * F.col("label"))).alias("negative"),
             F.exp(coefficient).alias("odds_ratio"),
-            F.coalesce(
-                F.sum(own / (1 + F.exp(coefficient - F.col("log_odds")))), F.lit(0.0)
-            ).alias("expected_negative"),
+            or_zero(F.sum(own / (1 + F.exp(coefficient - F.col("log_odds"))))).alias("expected_negative"),
         )
 
     kind = "array<struct<topic: string, posts: long, negative: long, odds_ratio: double, expected_negative: double>>"

@@ -54,10 +54,9 @@ class Themes:
         hashed = stored.withColumn(
             "columns", F.array_distinct(F.transform("terms", lambda term: _column(term, columns)))
         )
-        used = hashed.select(
-            F.explode("columns").alias("column")
-        ).groupBy("column").count().toPandas().sort_values("column")
-        names, holders = used["column"].tolist(), used["count"].to_numpy()
+        counts = hashed.select(F.explode("columns").alias("column")).groupBy("column").count()
+        used = counts.toArrow().sort_by("column")
+        names, holders = used["column"].to_pylist(), used["count"].to_numpy()
         present = CountVectorizerModel.from_vocabulary(names, "columns", "present").transform(hashed)
         fading = Vectors.dense(1 / (1 + (holders / size / _COMMON_SHARE) ** 4) / (1 + (_RARE_POSTS / holders) ** 4))
         documents = ElementwiseProduct(scalingVec=fading, inputCol="present", outputCol="features").transform(present)

@@ -112,9 +112,8 @@ def test_new_weights_are_promoted_only_if_strictly_better(spark, tmp_path, setti
     prepared, labels, trial, output = (str(tmp_path / name) for name in ("prepared", "labels", "trial", "scored"))
     schema = "post_id long, brand string, processed_text string, tags array<string>, rating int"
     literal_table(spark, schema, posts).write.parquet(prepared)
-    literal_table(
-        spark, SCHEMAS["sentiment_labels"], judgements + [(*row, True) for row in test_labels]
-    ).write.parquet(labels)
+    judgements += [(*row, True) for row in test_labels]
+    literal_table(spark, SCHEMAS["sentiment_labels"], judgements).write.parquet(labels)
 
     published = run_promotion(spark, prepared, labels, f"{settings_folder}/token_weights.parquet", trial, output)
 

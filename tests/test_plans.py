@@ -77,9 +77,8 @@ def test_tokens_without_a_form_are_spread_out_when_the_dictionary_is_shuffled(sp
     }
 
     with temporary_settings(spark, settings):
-        tasks = with_lemma(forms, lists.lemmas).groupBy(F.spark_partition_id()).agg(
-            F.count("*"), F.count("lemma")
-        ).collect()
+        by_task = with_lemma(forms, lists.lemmas).groupBy(F.spark_partition_id())
+        tasks = by_task.agg(F.count("*"), F.count("lemma")).collect()
 
     assert max(task[1] for task in tasks) < 2000 and sum(task[2] for task in tasks) == 1
 
