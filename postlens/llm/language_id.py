@@ -22,8 +22,7 @@ MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
 _EXCERPT_CHARACTERS = 1024
-# Each chunk is compressed on its own. Otherwise a long text would soon be a better dictionary for itself than any
-# other.
+# Each chunk is compressed on its own. Otherwise a long text would soon be its own best dictionary.
 _CHUNK_BYTES = 4096
 _FRAME_BYTES = 5
 _AS_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
