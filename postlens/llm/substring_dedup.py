@@ -64,16 +64,16 @@ class SubstringDedup:
         """The identity of each document that repeats earlier text, with the word ranges that do. These may overlap."""
         with Workspace(docs.sparkSession, "substrings") as space:
             whole = docs.select(*identity(), F.lit(0).cast("long").alias("offset"), "text")
-            coarse = self._passages(whole, max(self.window // 5, 1), space)
+            coarse = self._passages(whole, IDENTITY, max(self.window // 5, 1), space)
             crowded = F.col("fewest_holders") > self.crowd
-            fine = self._passages(coarse.where(crowded).select(*_PIECE, "text"), self.window, space)
+            fine = self._passages(coarse.where(crowded).select(*_PIECE, "text"), _PIECE, self.window, space)
             matches = self._in_shards(coarse.where(~crowded).union(fine)).mapInArrow(
                 self._search_shards, "doc_id long, version long, start long, stop long"
             )
             spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
             return work_table(matches.groupBy(*IDENTITY).agg(spans.alias("spans")), "repeated-spans")
 
-    def _passages(self, pieces: DataFrame, anchor_words: int, space: Workspace) -> DataFrame:
+    def _passages(self, pieces: DataFrame, key: list[str], anchor_words: int, space: Workspace) -> DataFrame:
         """The parts of the pieces whose anchors occur in several documents, with their homes and their roles there."""
         find_runs = partial(_anchor_runs, window=self.window, anchor_words=anchor_words)
         runs = space.store(pieces.mapInArrow(find_runs, f"{_PIECE_SCHEMA}, anchor long, start long, stop long"))
@@ -95,12 +95,12 @@ class SubstringDedup:
             (is_first | may_be_source).alias("indexed"),
             (~is_first).alias("streamed"),
         )
-        wanted = runs.join(shared, "anchor").groupBy(*_PIECE).agg(F.sort_array(F.collect_set(run)).alias("runs"))
+        wanted = runs.join(shared, "anchor").groupBy(*key).agg(F.sort_array(F.collect_set(run)).alias("runs"))
         schema = (
             f"{_PIECE_SCHEMA}, text string, home long, indexed boolean, streamed boolean, "
             "fewest_holders long, most_holders long"
         )
-        return space.store(pieces.dropDuplicates(_PIECE).join(wanted, _PIECE).mapInArrow(self._cut_passages, schema))
+        return space.store(pieces.dropDuplicates(key).join(wanted, key).mapInArrow(self._cut_passages, schema))
 
     def _cut_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
