@@ -31,7 +31,7 @@ _IGNORED = (string.punctuation + string.digits).encode()
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A raw-content dictionary for each language. A higher ``level`` searches them harder and costs more time."""
+    """A raw-content dictionary for each language, commonest first. A higher ``level`` searches them harder."""
 
     dictionaries: Mapping[str, bytes]
     level: int = 6
@@ -54,14 +54,15 @@ class LanguageIdentifier:
         for batch in excerpts.select("lang", F.make_valid_utf8("text").alias("text")).distinct().toArrow().to_batches():
             for language, text in zip(batch["lang"].to_pylist(), _normalized(batch["text"])):
                 words[language].update(text.split())
-        return cls({language: _dictionary(words[language], dictionary_bytes) for language in sorted(words)})
+        commonest_first = [row.lang for row in sorted(sizes, key=lambda row: (-row["count"], row.lang))]
+        return cls({language: _dictionary(words[language], dictionary_bytes) for language in commonest_first})
 
     def apply(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """All rows with ``lang_pred``, ``score``, ``margin`` and ``rejected``, from the whole ``text`` alone.
 
         ``margin`` is the share of bytes that the best dictionary saves over the second best, and a text is rejected if
         that is below ``min_margin``; ``lang_pred`` is then only a guess. ``score`` grows from 0 at a tie, which goes to
-        the first language by name, to 1 as the bytes saved grow. A lone language competes with using no dictionary.
+        the commoner language, to 1 as the bytes saved grow. A lone language competes with using no dictionary.
         A null text, one without letters, and every text if no language was learned, is ``und``, rejected, and scores 0.
         """
         judge = broadcast_model(docs.sparkSession, _Judge(self, min_margin))
@@ -74,7 +75,7 @@ class _Judge:
 
     def __init__(self, model: LanguageIdentifier, min_margin: float) -> None:
         self._model, self._min_margin = model, min_margin
-        self._languages = sorted(model.dictionaries)
+        self._languages = list(model.dictionaries)
         self._compressors = None
 
     def __call__(self, texts: pa.Array) -> pa.Array:

@@ -32,7 +32,7 @@ def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, tables, i
     mixed, foreign = identifier.apply(documents(spark, texts)).collect()
 
     assert (mixed.lang_pred, mixed.rejected) == ("de", False)
-    assert foreign.rejected and foreign.lang_pred in identifier.dictionaries
+    assert foreign.rejected and foreign.lang_pred == next(iter(identifier.dictionaries)) == "en"
 
 
 def test_texts_without_letters_are_undetermined(spark, identifier):
