@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.attention_pooling import AttentionNetwork
-from postlens.llm.batches import column, lists_of, map_texts, offsets_of, owners, struct_of
+from postlens.llm.batches import changes, column, lists_of, map_texts, offsets_of, owners, struct_of
 from postlens.llm.frames import bounded_sample, with_fields
 from postlens.llm.words import Words, rolling_hashes
 
@@ -29,7 +29,7 @@ _KIND_OF_BYTE = bytes(
 _WORD_LENGTHS = 16
 _WORD_BUCKETS = 128
 _PHRASE_WORDS = 4
-_SHAPE_FEATURES = 5
+_SHAPE_FEATURES = 6
 _EMPHASIS = np.repeat([1.0, 0.2], [_KINDS + _WORD_LENGTHS + _SHAPE_FEATURES, _WORD_BUCKETS])
 
 
@@ -84,7 +84,8 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row for each passage, and the offsets of the texts among them.
 
     A text is cut into equal passages of at most ``PASSAGE_WORDS`` words. A passage is described by its kinds of
-    characters, its word lengths, how much it repeats itself and the text before it, its size, and its hashed words.
+    characters, its word lengths, how much it repeats the last word, itself and the text before it, its size, and its
+    hashed words.
     """
     words = Words.of(texts)
     counts = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
@@ -112,6 +113,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     columns = [
         np.sqrt(shares(kinds, first_bytes, _KINDS)),
         np.sqrt(shares(np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, first_words, _WORD_LENGTHS)),
+        np.sqrt(shares(~changes(hashes) & (position > 0), first_words, 2)[:, 1]),
         repeats(hashes, first_words),
         repeats(phrases, words.offsets),
         np.log1p(np.diff(first_words)),
