@@ -10,10 +10,11 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.files import base_name
@@ -27,9 +28,11 @@ FILE_SCHEMA = "file_path string, bytes long"
 
 _BYTES_PER_TASK = 128 * 2**20
 _FOLDERS_PER_TASK = 4
-_RECORDS_PER_BATCH = 10_000
+_BYTES_PER_ROW = 100
 _ENTRIES = pa.schema({"file_path": pa.string(), "bytes": pa.int64(), "is_folder": pa.bool_()})
-_RECORDS = pa.schema({"file_path": pa.string(), "header": pa.binary(), "record_no": pa.int64(), "record": pa.binary()})
+_CHUNKS = pa.schema(
+    {"file_path": pa.string(), "header": pa.binary(), "first_no": pa.int64(), "records": pa.list_(pa.binary())}
+)
 
 
 @dataclass(frozen=True)
@@ -74,11 +77,19 @@ class DropFolder:
         """Split listed files into records. A task streams each file, so its size affects neither memory nor result."""
         count, size = files.agg(F.count("*"), F.sum("bytes")).first()
         tasks = max(math.ceil((size or 0) / _BYTES_PER_TASK), self.spark.sparkContext.defaultParallelism)
-        records = files.repartition(tasks, "file_path").mapInArrow(
-            partial(_read, root=self.root), "file_path string, header binary, record_no long, record binary"
+        chunks = files.repartition(tasks, "file_path").mapInArrow(
+            partial(_read, root=self.root), "file_path string, header binary, first_no long, records array<binary>"
         )
-        header, record = (F.make_valid_utf8(F.col(name).cast("string")) for name in ("header", "record"))
-        return Exports(records.withColumns({"header": split_cells(header), "record": record}), count, self.format)
+        records = (
+            chunks.withColumn("header", split_cells(_as_text("header")))
+            .select("*", F.posexplode_outer("records").alias("pos", "record"))
+            .withColumns({"record_no": F.col("first_no") + F.col("pos"), "record": _as_text("record")})
+        )
+        return Exports(records.select("file_path", "header", "record_no", "record"), count, self.format)
+
+
+def _as_text(column: str) -> Column:
+    return F.make_valid_utf8(F.col(column).cast("string"))
 
 
 def _walk(batches: Iterator[pa.RecordBatch], root: str, enough: float = math.inf) -> Iterator[pa.RecordBatch]:
@@ -101,25 +112,22 @@ def _walk(batches: Iterator[pa.RecordBatch], root: str, enough: float = math.inf
 
 
 def _read(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for row in _numbered_records((path for batch in batches for path in batch["file_path"].to_pylist()), root):
-        rows.append(row)
-        size += len(row[1] or b"") + len(row[3] or b"")
-        if size >= READ_BYTES or len(rows) == _RECORDS_PER_BATCH:
-            yield _batch(rows, _RECORDS)
-            rows, size = [], 0
-    yield _batch(rows, _RECORDS)
-
-
-def _numbered_records(paths: Iterator[str], root: str) -> Iterator[tuple]:
-    """Records are numbered from 1. Every file also has a row 0 for its header, which is null if it is empty."""
+    """Each file's records in chunks. Record 0 is the header, which is null if the file is empty."""
     file_system, base = open_file_system(root)
-    for path in paths:
+    chunks, size = [], 0
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
         with file_system.open_input_stream(posixpath.join(base, path), compression=None) as file:
             records = split_records(file)
             header = next(records, None)
-            yield path, header, 0, header
-            yield from ((path, header, number, record) for number, record in enumerate(records, 1))
+            for number, record in enumerate(chain([header], records)):
+                if number == 0 or not chunks:
+                    chunks.append((path, header, number, chunk := []))
+                chunk.append(record)
+                size += len(record or b"") + _BYTES_PER_ROW
+                if size >= READ_BYTES:
+                    yield _batch(chunks, _CHUNKS)
+                    chunks, size = [], 0
+    yield _batch(chunks, _CHUNKS)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
