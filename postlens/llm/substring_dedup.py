@@ -6,9 +6,10 @@ in two documents is cut out and sent to the anchor's **home**, which follows the
 long copy travels in one piece. Each shard indexes what earlier documents sent and streams what later ones sent through
 the index. Anchors only route text: every removed word comes from the index's matching statistics.
 
-An anchor that more than ``crowd`` places share would make its home too large. Such text is routed again with whole
-windows as anchors. Only the first holder of a crowded window is indexed, and its readers are spread over many shards.
-There, and nowhere else, a collision of 64-bit hashes could hide a repeated window. None can invent one.
+An anchor that more than ``crowd`` places share would make its home too large. There only the first holder is indexed,
+and the readers are spread over many shards. That settles nearly all of their windows. The rest, which may still repeat
+another reader, are routed again with whole windows as anchors, so that the first holder of each is known. There, and
+nowhere else, a collision of 64-bit hashes could hide a repeated window. None can invent one.
 """
 
 from collections.abc import Iterator
@@ -62,16 +63,19 @@ class SubstringDedup:
 
     def repeated_spans(self, docs: DataFrame) -> DataFrame:
         """The identity of each document that repeats earlier text, with the word ranges that do. These may overlap."""
+        spans = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
         with Workspace(docs.sparkSession, "substrings") as space:
             whole = docs.select(*identity(), F.lit(0).cast("long").alias("offset"), "text")
             coarse = self._passages(whole, IDENTITY, max(self.window // 5, 1), space)
-            crowded = F.col("fewest_holders") > self.crowd
-            fine = self._passages(coarse.where(crowded).select(*_PIECE, "text"), _PIECE, self.window, space)
-            matches = self._in_shards(coarse.where(~crowded).union(fine)).mapInArrow(
-                self._search_shards, "doc_id long, version long, start long, stop long"
-            )
-            spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
-            return work_table(matches.groupBy(*IDENTITY).agg(spans.alias("spans")), "repeated-spans")
+            matches = space.store(self._matches(coarse))
+
+            crowded = coarse.where(F.col("fewest_holders") > self.crowd).select(*_PIECE, "text")
+            partly_settled = crowded.join(matches.groupBy(*_PIECE).agg(spans), _PIECE, "left")
+            further_matches = self._matches(self._passages(partly_settled, _PIECE, self.window, space))
+            return work_table(matches.union(further_matches).groupBy(*IDENTITY).agg(spans), "repeated-spans")
+
+    def _matches(self, passages: DataFrame) -> DataFrame:
+        return self._in_shards(passages).mapInArrow(self._search_shards, f"{_PIECE_SCHEMA}, start long, stop long")
 
     def _passages(self, pieces: DataFrame, key: list[str], anchor_words: int, space: Workspace) -> DataFrame:
         """The parts of the pieces whose anchors occur in several documents, with their homes and their roles there."""
@@ -100,7 +104,8 @@ class SubstringDedup:
             f"{_PIECE_SCHEMA}, text string, home long, indexed boolean, streamed boolean, "
             "fewest_holders long, most_holders long"
         )
-        return space.store(pieces.dropDuplicates(key).join(wanted, key).mapInArrow(self._cut_passages, schema))
+        texts = pieces.select(*_PIECE, "text").dropDuplicates(key)
+        return space.store(texts.join(wanted, key).mapInArrow(self._cut_passages, schema))
 
     def _cut_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
@@ -169,19 +174,25 @@ class SubstringDedup:
         places = np.flatnonzero((lengths >= self.window) & (lengths >= np.roll(lengths, 1)))
         row = np.searchsorted(words.offsets, places, "right") - 1
         start = column(shard, "offset")[row] + places - words.offsets[row]
-        found = {name: column(shard, name)[row] for name in IDENTITY}
+        found = {name: column(shard, name)[row] for name in _PIECE}
         return pa.record_batch({**found, "start": start, "stop": start + lengths[places]})
 
 
 def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
-    """The stretches of consecutive windows, from ``start`` up to ``stop``, that have one anchor."""
+    """The stretches of consecutive windows, from ``start`` up to ``stop``, that have one anchor.
+
+    If the pieces have ``spans`` that are known to repeat, the windows within one of these are left out.
+    """
     for pieces in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         words = Words.of(pieces["text"])
         windows = np.maximum(words.counts - window + 1, 0)
         places, piece = ranges(words.offsets[:-1], windows), owners(offsets_of(windows))
+        if "spans" in pieces.schema.names:
+            unsettled = _unsettled(pieces, windows, window)
+            places, piece = places[unsettled], piece[unsettled]
         anchors = _sliding_minimum(rolling_hashes(words.hashes(), anchor_words), window - anchor_words + 1)[places]
         start = places - words.offsets[piece]
-        heads = np.flatnonzero(changes(anchors) | (start % _PASSAGE_WINDOWS == 0))
+        heads = np.flatnonzero(changes(anchors, piece, start - np.arange(len(start)), start // _PASSAGE_WINDOWS))
         yield pa.record_batch(
             {
                 **{name: column(pieces, name)[piece[heads]] for name in _PIECE},
@@ -192,6 +203,14 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int, anchor_words: i
         )
 
 
+def _unsettled(pieces: pa.RecordBatch, windows: np.ndarray, window: int) -> np.ndarray:
+    piece, first_windows = owners(offsets_of(pieces["spans"].value_lengths().fill_null(0))), offsets_of(windows)
+    start, stop = (edge.to_numpy() - column(pieces, "offset")[piece] for edge in pieces["spans"].flatten().flatten())
+    unsettled = np.ones(first_windows[-1], bool)
+    unsettled[ranges(first_windows[piece] + start, stop - start - window + 1)] = False
+    return unsettled
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
