@@ -52,13 +52,13 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group of :func:`simhash_groups`, the one with the smallest id, with all its columns."""
-    key, place = unused_name(docs, "identity"), unused_name(docs, "place")
-    keepers = _memberships(docs, shingle_words, max_distance, TILE).where("kept").select(F.col("keeper").alias(key))
+    *key, place = (unused_name(docs, name) for name in (*IDENTITY, "place"))
+    keepers = _memberships(docs, shingle_words, max_distance, TILE).where("kept").select(*IDENTITY).toDF(*key)
     # Each task drops its own repeats of a row before the one shuffle that this window and the join share.
-    numbered = docs.withColumn(key, F.struct(*identity())).withColumn(
-        place, F.row_number().over(Window.partitionBy(key).orderBy(key))
-    )
-    return numbered.where(F.col(place) == 1).join(keepers.distinct(), key, "semi").drop(key, place)
+    keyed = docs.withColumns(dict(zip(key, identity())))
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+    distinct = numbered.where(F.col(place) == 1).drop(place)
+    return distinct.join(keepers.distinct(), key, "semi").drop(*key)
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
