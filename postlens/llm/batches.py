@@ -35,6 +35,8 @@ def map_texts(
             columns = batch.flatten()
             for rows in text_slices(columns[0], slice_bytes):
                 yield work(*(column[rows] for column in columns))
+            # Workers outlive their tasks, and Arrow would hold on to the most memory that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     # Results are repeatable. The flag only keeps Spark from running the function a second time inside a filter.
     return F.arrow_udf(over_slices, result_type).asNondeterministic()(F.struct(text, *others))
