@@ -1,7 +1,7 @@
 """Identifying the language of a text by which language's Zstandard dictionary compresses it best."""
 
+import re
 import string
-from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -21,10 +21,15 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARACTERS = 1024
+# Scripts without spaces have very long words, which enter a dictionary in parts.
+_WORD = re.compile(rb"\S{1,32}")
+_SHORT_WORD_BYTES = 4
 # Each chunk is compressed on its own. Otherwise a long text would soon be its own best dictionary.
 _CHUNK_BYTES = 4096
-_FRAME_BYTES = 5
+# Zstandard seeks no match in the last bytes of its input and stores a tiny one as it is, so a text of a few words would
+# tie in all languages. Padding lets every word count.
+_PADDING = bytes(32)
+_EMPTY_CHUNK_BYTES = 12
 _AS_SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _IGNORED = (string.punctuation + string.digits).encode()
 
@@ -38,24 +43,21 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(cls, docs: DataFrame, samples: int = 640, dictionary_bytes: int = 2**16) -> "LanguageIdentifier":
-        """Learn from ``text`` and ``lang``, using excerpts of at most ``samples`` rows of each language.
+        """Learn from ``text`` and ``lang``, using at most ``samples`` different whole texts of each language.
 
         Rows without a language or without a letter teach nothing. More than ``MAX_LANGUAGES`` languages are an error.
         """
-        excerpt = F.regexp_extract("text", f"(?s){_LETTER}.{{0,{_EXCERPT_CHARACTERS - 1}}}", 0)
         labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         sizes = collect_settings(labelled.groupBy("lang").count(), "language", MAX_LANGUAGES)
         if not sizes:
             return cls({})
         size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
         drawn = thinned(labelled.select("doc_id", "lang", "text"), samples, size)
-        excerpts = top_per_group(drawn.select("lang", "draw", excerpt.alias("text")), ["lang"], ["draw"], samples)
-        words = defaultdict(Counter)
-        for batch in excerpts.select("lang", F.make_valid_utf8("text").alias("text")).distinct().toArrow().to_batches():
-            for language, text in zip(batch["lang"].to_pylist(), _normalized(batch["text"])):
-                words[language].update(text.split())
+        different = drawn.groupBy("lang", "text").agg(F.min("draw").alias("draw"))
+        sample = top_per_group(different, ["lang"], ["draw"], samples)
+        words = _commonest_words(sample, dictionary_bytes // _SHORT_WORD_BYTES).toArrow()
         commonest_first = [row.lang for row in sorted(sizes, key=lambda row: (-row["count"], row.lang))]
-        return cls({language: _dictionary(words[language], dictionary_bytes) for language in commonest_first})
+        return cls({language: _dictionary(words, language, dictionary_bytes) for language in commonest_first})
 
     def apply(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """All rows with ``lang_pred``, ``score``, ``margin`` and ``rejected``, from the whole ``text`` alone.
@@ -105,9 +107,21 @@ def _normalized(texts: pa.Array) -> list[bytes]:
     return [b" " + text.translate(_AS_SPACES, _IGNORED) + b" " for text in lowered]
 
 
-def _dictionary(words: Counter, size: int) -> bytes:
-    """The commonest words that fit. They come last, where a match has the shortest offset."""
-    return (b" " + b" ".join(sorted(words, key=lambda word: (words[word], word))) + b" ")[-size:]
+def _commonest_words(docs: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` words of each ``lang`` that most texts have, with their ``place`` from 1."""
+
+    def vocabularies(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(set(_WORD.findall(text))) for text in _normalized(texts)], pa.list_(pa.binary()))
+
+    used = docs.select("lang", map_texts(vocabularies, "array<binary>", F.make_valid_utf8("text")).alias("words"))
+    counts = used.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    return top_per_group(counts, ["lang"], [F.desc("count"), "word"], limit)
+
+
+def _dictionary(words: pa.Table, language: str, size: int) -> bytes:
+    """The commonest words of a language that fit. They come last, where a match has the shortest offset."""
+    own = words.filter(pc.field("lang") == language).sort_by([("place", "descending")])
+    return (b" " + b" ".join(own["word"].to_pylist()) + b" ")[-size:]
 
 
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
@@ -126,5 +140,5 @@ def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
 
 
 def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
-    starts = range(0, len(text), _CHUNK_BYTES)
-    return sum(len(compressor.compress(text[start : start + _CHUNK_BYTES])) - _FRAME_BYTES for start in starts)
+    chunks = (text[start : start + _CHUNK_BYTES] for start in range(0, len(text), _CHUNK_BYTES))
+    return sum(len(compressor.compress(chunk + _PADDING)) - _EMPTY_CHUNK_BYTES for chunk in chunks)

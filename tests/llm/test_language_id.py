@@ -3,7 +3,7 @@ import pytest
 from postlens.llm import queries
 from postlens.llm.language_id import LanguageIdentifier
 from postlens.sources.tables import literal_table, read_table
-from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, stored, with_extras
+from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, stored, with_extras
 from tests.support import rows
 
 
@@ -35,6 +35,33 @@ def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, tables, i
     assert foreign.rejected and foreign.lang_pred == next(iter(identifier.dictionaries)) == "en"
 
 
+def test_texts_of_three_words_are_identified_and_kept(spark, tables, identifier):
+    unseen = [doc for doc in stored(tables, "documents") if doc["doc_id"] >= 700]
+
+    judged = identifier.apply(documents(spark, [" ".join(doc["text"].split()[:3]) for doc in unseen])).collect()
+
+    assert sum(row.lang_pred == unseen[row.doc_id]["lang"] and not row.rejected for row in judged) > 0.85 * len(unseen)
+
+
+def test_a_language_is_learned_from_whole_texts_even_without_spaces(spark):
+    # Two scripts made up for the test, each after the same long header.
+    scripts = {name: "".join(map(chr, range(first, first + 400))) for name, first in (("a", 0x4E00), ("b", 0xAC00))}
+    given_rows = [(0, f"{prose('header', 500)} {text}", name) for name, text in scripts.items()]
+
+    learned = LanguageIdentifier.fit(literal_table(spark, DOCUMENT_SCHEMA, given_rows))
+
+    judged = learned.apply(documents(spark, [text[300:340] for text in scripts.values()]))
+    assert rows(judged, "doc_id", "lang_pred", "rejected") == [(0, "a", False), (1, "b", False)]
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    given_rows = [(number, text, "en") for number, text in enumerate(["copied"] * 5 + ["first", "second", "third"])]
+
+    learned = LanguageIdentifier.fit(literal_table(spark, DOCUMENT_SCHEMA, given_rows), samples=4)
+
+    assert set(learned.dictionaries["en"].split()) == {b"copied", b"first", b"second", b"third"}
+
+
 def test_texts_without_letters_are_undetermined(spark, identifier):
     docs = with_extras(documents(spark, ODD_TEXTS * 2), "score", "fields", "draw")
 
