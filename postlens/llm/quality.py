@@ -6,7 +6,6 @@ so that one stretch of junk is not averaged away in a long text, and the passage
 
 import string
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,6 +17,8 @@ from postlens.llm.attention_pooling import AttentionNetwork
 from postlens.llm.batches import changes, column, lists_of, map_texts, offsets_of, owners, struct_of
 from postlens.llm.frames import bounded_sample, with_fields
 from postlens.llm.words import Words, rolling_hashes
+from postlens.operators.partitioning import spread
+from postlens.sources.workspace import Workspace
 
 PASSAGE_WORDS = 64
 
@@ -41,25 +42,26 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_passages: int = 16, steps: int = 800
+        cls, docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_passages: int = 2**16, steps: int = 800
     ) -> "QualityClassifier":
         """Learn from the texts of at most ``max_documents`` rows of ``labels``: ``doc_id`` and a ``label`` of 0 or 1.
 
-        A training document contributes at most ``max_passages`` passages, spread evenly over it. Other labels, and
-        labels without a document, are ignored. Repeated labels are averaged. With nothing to learn, all scores are 0.5.
+        The sample holds at most ``max_passages`` passages in all. A document enters it whole or not at all, because any
+        of its passages may be the reason for its label. Other labels, and labels without a document, are ignored.
+        Repeated labels are averaged. With nothing to learn, all scores are 0.5.
         """
         usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("double"))
         sample = bounded_sample(usable, max_documents).groupBy("doc_id").agg(F.avg("label").alias("label"))
-        bag = map_texts(partial(_training_bags, max_passages=max_passages), "array<float>", F.col("text"))
-        examples = (
+        labelled = (
             docs.select("doc_id", "text")
             .join(F.broadcast(sample), "doc_id")
             .groupBy("doc_id", "label")
             .agg(F.max("text").alias("text"))
-            .select("doc_id", "label", bag.alias("bag"))
-            .toArrow()
-            .sort_by("doc_id")
         )
+        bag = map_texts(_training_bags, "array<float>", F.col("text"))
+        with Workspace(docs.sparkSession, "quality-sample") as space:
+            chosen = _whole_documents(space.store(labelled), max_passages)
+            examples = spread(chosen, "doc_id").select("doc_id", "label", bag.alias("bag")).toArrow().sort_by("doc_id")
         bags = examples["bag"].combine_chunks()
         features = bags.flatten().to_numpy().reshape(-1, len(_EMPHASIS))
         offsets = offsets_of(bags.value_lengths().to_numpy() // len(_EMPHASIS))
@@ -124,10 +126,18 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(columns).astype(np.float32), offsets
 
 
-def _training_bags(texts: pa.Array, max_passages: int) -> pa.Array:
+def _whole_documents(sample: DataFrame, max_passages: int) -> DataFrame:
+    """The documents of a bounded sample that still have room when they are taken in a repeatable random order."""
+    passages = F.greatest(F.ceil(F.regexp_count("text", F.lit(r"\S+")) / PASSAGE_WORDS), F.lit(1))
+    room, left_out = max_passages, []
+    for _, doc_id, size in sorted(sample.select(F.xxhash64("doc_id"), "doc_id", passages).collect()):
+        if size <= room:
+            room -= size
+        else:
+            left_out.append(doc_id)
+    return sample.where(~F.col("doc_id").isin(left_out))
+
+
+def _training_bags(texts: pa.Array) -> pa.Array:
     features, offsets = passage_features(texts)
-    counts = np.diff(offsets)
-    kept = offsets_of(np.minimum(counts, max_passages))
-    text = owners(kept)
-    rows = offsets[text] + (np.arange(len(text)) - kept[text]) * counts[text] // np.diff(kept)[text]
-    return lists_of(features[rows].ravel(), kept * features.shape[1])
+    return lists_of(features.ravel(), offsets * features.shape[1])

@@ -52,6 +52,26 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone(spark):
     assert (spoiled.n_passages, spoiled.key_passage) == (30, 28)
 
 
+def test_training_sees_every_passage_of_a_long_document(spark):
+    texts = [text_with_junk(seed // 2, 40, 39 if seed % 2 else None) for seed in range(40)]
+    labels = labels_of(spark, [(at, 1 - at % 2) for at in range(40)])
+
+    model = QualityClassifier.fit(documents(spark, texts), labels, steps=150)
+
+    clean, spoiled = model.apply(documents(spark, [text_with_junk(-1, 40, None), text_with_junk(-1, 40, 39)])).collect()
+    assert clean.score > 0.8 and spoiled.score < 0.3
+
+
+def test_a_document_too_long_for_the_sample_leaves_its_room_to_others(spark):
+    docs = documents(spark, [prose(0, 5 * PASSAGE_WORDS), prose(1, 2 * PASSAGE_WORDS), prose(2, 9), None])
+    labels = labels_of(spark, [(0, 0), (1, 1), (2, 0), (3, 0)])
+
+    bounded = QualityClassifier.fit(docs, labels, max_passages=4, steps=20)
+    without_it = QualityClassifier.fit(docs.where("doc_id > 0"), labels, steps=20)
+
+    assert bounded.apply(docs).collect() == without_it.apply(docs).collect()
+
+
 def test_odd_rows_and_labels_have_defined_results(spark):
     docs = with_extras(documents(spark, ODD_TEXTS), "label", "score", "bag")
     labels = labels_of(spark, [(0, 0), (1, None), (2, 7), (4, 1), (4, 1), (5, 0), (5, 1), (None, 1), (99, 0)])
