@@ -129,19 +129,21 @@ class LicenseScanner:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, templates: Mapping[str, Sequence[str]] | None = None, max_documents: int = 200
+        cls,
+        docs: DataFrame,
+        templates: Mapping[str, Sequence[str]] | None = None,
+        max_documents: int = 200,
+        max_paragraphs: int = 1000,
     ) -> "LicenseScanner":
-        """Learn the families of ``templates``, against ordinary text from excerpts of at most ``max_documents`` rows.
+        """Learn the families of ``templates`` against ordinary text.
 
+        That is at most ``max_paragraphs`` paragraphs from anywhere in the texts of at most ``max_documents`` rows.
         Sampled paragraphs that resemble a template are not used as ordinary text. The table may be empty.
         """
         templates = templates or built_in_templates()
         compared = Templates(templates)
-        sample = bounded_sample(docs.select("text"), max_documents).select(
-            F.left("text", F.lit(_BACKGROUND_CHARACTERS))
-        )
-        paragraphs = {text[start:stop] for (text,) in sample.collect() if text for start, stop in _paragraphs(text)}
-        background = [text for text in sorted(paragraphs) if compared.similarity(text, list(templates)) < 0.5]
+        paragraphs = _drawn_paragraphs(bounded_sample(docs.select("text"), max_documents), max_paragraphs)
+        background = [text for text in paragraphs if compared.similarity(text, list(templates)) < 0.5]
 
         unknown = _unknown_examples()
         features = NgramFeatures([*unknown, *(text for texts in templates.values() for text in texts)])
@@ -208,6 +210,14 @@ def _paragraphs(text: str) -> list[tuple[int, int]]:
     return [(start, stop) for start, stop in zip(edges[::2], edges[1::2]) if start < stop]
 
 
+def _drawn_paragraphs(docs: DataFrame, limit: int) -> list[str]:
+    """At most ``limit`` different paragraphs, chosen by their content. A very long one counts as several."""
+    paragraphs = docs.select(F.explode(F.split(F.make_valid_utf8("text"), _PARAGRAPH_BREAK.pattern)).alias("text"))
+    parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BACKGROUND_CHARACTERS}}}"), 0)
+    different = paragraphs.select(F.explode(parts).alias("text")).distinct()
+    return [row.text for row in different.orderBy(F.xxhash64("text")).take(limit)]
+
+
 def _words(text: str) -> list[bytes]:
     return _WORD.findall(text.encode().lower())
 
