@@ -51,13 +51,17 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of :func:`simhash_groups`, the one with the smallest id, with all its columns."""
-    *key, place = (unused_name(docs, name) for name in (*IDENTITY, "place"))
+    """Exactly one row of each group of :func:`simhash_groups`, the one with the smallest id, with all its columns.
+
+    Of rows with equal id and text, the one whose other columns sort first as text stays, whatever their order.
+    """
+    *key, rest, place = (unused_name(docs, name) for name in (*IDENTITY, "rest", "place"))
     keepers = _memberships(docs, shingle_words, max_distance, TILE).where("kept").select(*IDENTITY).toDF(*key)
     # Each task drops its own repeats of a row before the one shuffle that this window and the join share.
-    keyed = docs.withColumns(dict(zip(key, identity())))
-    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
-    distinct = numbered.where(F.col(place) == 1).drop(place)
+    other_columns = F.struct("*").dropFields("text").cast("string")
+    keyed = docs.withColumns({**dict(zip(key, identity())), rest: other_columns})
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(rest)))
+    distinct = numbered.where(F.col(place) == 1).drop(rest, place)
     return distinct.join(keepers.distinct(), key, "semi").drop(*key)
 
 

@@ -92,6 +92,13 @@ def test_exactly_one_row_of_each_group_stays_whatever_its_id(spark):
     )
 
 
+def test_the_row_that_stays_does_not_depend_on_the_order_of_rows(spark):
+    given_rows = [(1, "a", "en", source) for source in "yxz"] + [(2, "b", "en", source) for source in "zyx"]
+    docs = with_extras(literal_table(spark, DOCUMENT_SCHEMA, given_rows), "rest").selectExpr("*", "map(1, 2) AS `a.b`")
+
+    assert rows(drop_near_duplicates(docs), "doc_id", "source", "rest") == [(1, "x", "rest"), (2, "x", "rest")]
+
+
 def test_query_equals_brute_force(spark, tables):
     texts = {row["doc_id"]: row["text"] for row in stored(tables, "documents")}
 
