@@ -79,15 +79,15 @@ def look_up(tokens: DataFrame, key: str, lookup: DataFrame) -> DataFrame:
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
     limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return _estimated_bytes(lookup) <= limit
+    return estimated_bytes(lookup) <= limit
 
 
 def _cores_if_small(rows: DataFrame) -> int | None:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_SMALL_BYTES_PER_CORE)))
-    return cores if _estimated_bytes(rows) <= cores * limit else None
+    return cores if estimated_bytes(rows) <= cores * limit else None
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    # For a stored table this is the size of its files. Asking for it runs no job.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: for a stored table, that of its files. Asking for it runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
