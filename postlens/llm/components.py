@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.hot_keys import salted_join
 from postlens.sources.workspace import Workspace
 
 
@@ -32,14 +33,11 @@ def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
     while not edges.where("moved").isEmpty():
         parents = space.store(edges.groupBy("node").agg(F.min("other").alias("parent")))
         to_parent = F.col("other") == F.col("parent")
-        lifted = (
-            edges.join(parents, "node")
-            .join(parents.toDF("other", "grandparent"), "other", "left")
-            .select(
-                F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("node"),
-                F.coalesce("grandparent", "other").alias("other"),
-                (~to_parent | F.col("grandparent").isNotNull()).alias("moved"),
-            )
+        with_parents = salted_join(edges, parents, "node", space)
+        lifted = salted_join(with_parents, parents.toDF("other", "grandparent"), "other", space, "left", edges).select(
+            F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("node"),
+            F.coalesce("grandparent", "other").alias("other"),
+            (~to_parent | F.col("grandparent").isNotNull()).alias("moved"),
         )
         edges = space.store(_downward(lifted))
     return edges.select("node", F.col("other").alias("root"))

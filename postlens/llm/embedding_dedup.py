@@ -20,6 +20,7 @@ from postlens.functions.numbers import or_zero
 from postlens.llm.batches import column, in_chunks, lists_of, map_cells, offsets_of
 from postlens.llm.components import connected_components, merged_roots
 from postlens.llm.frames import thinned
+from postlens.llm.hot_keys import salted_join
 from postlens.llm.vectors import finite_vectors, matrix
 from postlens.sources.workspace import Workspace, work_table
 
@@ -51,12 +52,13 @@ def embedding_groups(
         cells = _cells(points, math.acos(min_cosine), cell_rows, max_pivots, space)
         found = space.store(map_cells(cells, join_cell, "node long, other long, links long"))
 
-        degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+        degrees = space.store(found.groupBy("node").agg(F.sum("links").alias("links")))
         roots = connected_components(found.select("node", "other"), space)
-        results = points.join(degrees, "node", "left").join(roots, "node", "left")
+        linked = points.join(degrees, "node", "left").where((F.col("links") > 0) | (F.col("copies") > 1))
+        results = salted_join(members, space.store(linked.join(roots, "node", "left")), "embedding", space)
         component = F.coalesce("root", "node", "vec_id")
         everyone = vectors.select("vec_id").dropna().distinct()
-        groups = everyone.join(members.join(results, "embedding"), "vec_id", "left").select(
+        groups = everyone.join(results, "vec_id", "left").select(
             "vec_id",
             (or_zero(F.col("links")) + or_zero(F.col("copies") - 1)).alias("n_links"),
             component.alias("component_id"),

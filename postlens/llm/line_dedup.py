@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.frames import IDENTITY, identity, with_facts
+from postlens.llm.hot_keys import salted_join
 from postlens.sources.workspace import Workspace, work_table
 
 WILDCARD = "<*>"
@@ -59,17 +60,17 @@ class LineDedup:
         with Workspace(docs.sparkSession, "line-templates") as space:
             lines = space.store(self._parsed_lines(docs))
             busy_leaves = space.store(lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents))
-            candidates = space.store(lines.join(busy_leaves, "leaf", "semi").withColumn("shape", _shape()))
-            matched = space.store(
-                candidates.select(*IDENTITY, "line_no", "shape").join(self._templates(candidates, space), "shape")
-            )
+            in_busy_leaves = salted_join(lines, busy_leaves, "leaf", space, "semi")
+            candidates = space.store(in_busy_leaves.withColumn("shape", _shape()))
+            templates = self._templates(candidates, space)
+            matched = space.store(salted_join(candidates.drop("leaf", "fields"), templates, "shape", space))
             texts = matched.groupBy("template", "version").agg(F.min("doc_id").alias("doc_id"))
             first_text = F.min(F.struct(*IDENTITY))["version"]
             spread = texts.groupBy("template").agg(F.count("*").alias("documents"), first_text.alias("first_text"))
             recurring = space.store(spread.where(F.col("documents") >= self.min_documents))
             found = F.sort_array(F.collect_set(F.struct("line_no", "constants", "documents")))
             spared = (F.col("version") == F.col("first_text")) & F.lit(self.keep_first)
-            dropped = matched.join(recurring, "template").where(~spared)
+            dropped = salted_join(matched, recurring, "template", space).where(~spared)
             return work_table(dropped.groupBy(*IDENTITY).agg(found.alias("lines")), "recurring-lines")
 
     def _parsed_lines(self, docs: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ class LineDedup:
         weakest_needed = F.get("ranked", F.col("needed") - 1)["support"]
         constant = F.filter("ranked", lambda field: field["support"] * 2 >= weakest_needed)
         return space.store(
-            values.join(supported, "value")
+            salted_join(values, supported, "value", space)
             .groupBy("shape", "needed")
             .agg(ranked.alias("ranked"))
             .where(F.size("ranked") >= F.col("needed"))

@@ -18,6 +18,7 @@ from postlens.llm.batches import column, map_texts, offsets_of, ranges
 from postlens.llm.bit_planes import BITS, close_pairs, pack, unpack
 from postlens.llm.components import connected_components, merged_roots
 from postlens.llm.frames import IDENTITY, LAST_ID, identity, unused_name
+from postlens.llm.hot_keys import salted_join
 from postlens.llm.words import Words, ascii_lower
 from postlens.sources.workspace import Workspace, work_table
 
@@ -109,7 +110,8 @@ def _memberships(docs: DataFrame, shingle_words: int, max_distance: int, tile: i
             classes.join(roots.toDF("bits", "root"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
         )
         keepers = space.store(rooted.groupBy("root").agg(F.min("first").alias("keeper")))
-        members = prints.join(rooted.join(keepers, "root"), "bits")
+        class_keepers = space.store(salted_join(rooted.select("bits", "root"), keepers, "root", space).drop("root"))
+        members = salted_join(prints, class_keepers, "bits", space)
         kept = F.struct(*IDENTITY) == F.col("keeper")
         return work_table(members.select(*IDENTITY, "bits", "keeper", kept.alias("kept")), "simhash-groups")
 
@@ -127,7 +129,7 @@ def hamming_links(prints: DataFrame, radius: int, tile: int, space: Workspace) -
     tiles = F.coalesce("tiles", F.lit(1))
     own, other = F.pmod(F.xxhash64("bits"), tiles), F.col("other")
     cells = (
-        keyed.join(crowded, "key", "left")
+        salted_join(keyed, crowded, "key", space, "left")
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .where((own != other) | (tiles == 1))
         .select(F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("cell"), "bits")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from postlens.llm.batches import changes, column, map_texts, offsets_of, owners, ranges, struct_of, text_slices
 from postlens.llm.fm_index import FMIndex
 from postlens.llm.frames import IDENTITY, identity, with_facts
+from postlens.llm.hot_keys import salted_join
 from postlens.llm.words import Words, rolling_hashes
 from postlens.sources.workspace import Workspace, work_table
 
@@ -99,7 +100,8 @@ class SubstringDedup:
             (is_first | may_be_source).alias("indexed"),
             (~is_first).alias("streamed"),
         )
-        wanted = runs.join(shared, "anchor").groupBy(*key).agg(F.sort_array(F.collect_set(run)).alias("runs"))
+        shared_runs = salted_join(runs, shared, "anchor", space)
+        wanted = shared_runs.groupBy(*key).agg(F.sort_array(F.collect_set(run)).alias("runs"))
         schema = (
             f"{_PIECE_SCHEMA}, text string, home long, indexed boolean, streamed boolean, "
             "fewest_holders long, most_holders long"
