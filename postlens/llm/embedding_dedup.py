@@ -25,23 +25,27 @@ from postlens.llm.vectors import finite_vectors, matrix
 from postlens.sources.workspace import Workspace, work_table
 
 _ROWS_AT_ONCE = 256
+_PRODUCTS_AT_ONCE = 2**22
+_COMPONENTS_PER_CELL = 2**22
+_MIN_CELL_ROWS = 4096
 # Screens keep this far on the safe side of rounding errors. The cosine itself is compared without any allowance.
 _SLACK = 1e-6
 
 
 def embedding_groups(
-    vectors: DataFrame, min_cosine: float = 0.9, cell_rows: int = 4096, max_pivots: int = 4096
+    vectors: DataFrame, min_cosine: float = 0.9, cell_rows: int | None = None, max_pivots: int = 4096
 ) -> DataFrame:
     """One row per ``vec_id``: ``n_links`` (others with at least ``min_cosine``), ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id that links reach, and that vector is kept. A cell of more than ``cell_rows``
-    vectors is cut into blocks. Neither that nor ``max_pivots``, the bound of the sample of pivots, changes the result.
-    Equal vectors are compared once, and pairs are counted inside tasks, never stored.
+    ``component_id`` is the smallest id that links reach, and that vector is kept. Cells aim at ``cell_rows`` vectors,
+    by default as many as memory and cores allow, and one that is half as large again is cut into blocks. Neither that
+    nor ``max_pivots``, the bound of the sample of pivots, changes the result. Equal vectors are compared once, and
+    pairs are counted inside tasks, never stored.
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing. A shorter vector is filled
     with zeros. Rows that share an id count once, rows without one are left out, and other columns are ignored.
     """
-    if not -1 <= min_cosine <= 1 or cell_rows < 1 or max_pivots < 1:
+    if not -1 <= min_cosine <= 1 or (cell_rows is not None and cell_rows < 1) or max_pivots < 1:
         raise ValueError("min_cosine must lie between -1 and 1, and cell_rows and max_pivots must be positive")
     with Workspace(vectors.sparkSession, "embedding-links") as space:
         members = space.store(finite_vectors(vectors).where(F.exists("embedding", lambda component: component != 0)))
@@ -67,9 +71,15 @@ def embedding_groups(
         return work_table(groups, "embedding-groups")
 
 
-def _cells(points: DataFrame, radius: float, cell_rows: int, max_pivots: int, space: Workspace) -> DataFrame:
+def cell_size(total: int, width: int, cores: int) -> int:
+    """The most vectors that fit a task and still leave a cell for each core. Every further cell costs more copies."""
+    return max(min(max(math.ceil(total / cores), _MIN_CELL_ROWS), _COMPONENTS_PER_CELL // width), 1)
+
+
+def _cells(points: DataFrame, radius: float, cell_rows: int | None, max_pivots: int, space: Workspace) -> DataFrame:
     """Each point as a resident of one block of its cell, and as a visitor to the blocks that may hold a partner."""
-    total = points.count()
+    total, width = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    cell_rows = cell_rows or cell_size(total, width or 1, points.sparkSession.sparkContext.defaultParallelism)
     wanted = min(math.ceil(total / cell_rows), max_pivots) or 1
     # Thinning to the number wanted alone could leave no pivot at all.
     sample = thinned(points, wanted + 64, F.lit(total)).orderBy("draw").limit(wanted).toArrow()
@@ -79,7 +89,7 @@ def _cells(points: DataFrame, radius: float, cell_rows: int, max_pivots: int, sp
     placed = space.store(points.mapInArrow(partial(_place, pivots=shared_pivots, radius=radius), schema))
 
     sizes = dict(placed.groupBy("home").count().collect())
-    first_blocks = F.lit(offsets_of([sizes.get(home, 0) // cell_rows + 1 for home in range(wanted)]))
+    first_blocks = F.lit(offsets_of([round(sizes.get(home, 0) / cell_rows) or 1 for home in range(wanted)]))
 
     def blocks(home: Column, first: Column) -> Column:
         return F.sequence(first, first_blocks[home + 1] - 1)
@@ -109,24 +119,28 @@ def _join_cell(
     """For each linked point, the vectors that it links with here and one point that keeps it connected to them."""
     nodes, copies = column(residents, "node").astype(np.int64), column(residents, "copies")
     units, exact = _directions(residents["embedding"])
+    # Single precision screens the pairs. The bar is lowered by twice the most that its rounding can add up to.
+    screen, bar = units.astype(np.float32), min_cosine - _SLACK - (units.shape[1] + 2) * 2**-23
+    rows_at_once = min(math.ceil(_PRODUCTS_AT_ONCE / len(nodes)), _ROWS_AT_ONCE)
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for is_own, batches in ((True, [residents]), (False, visitors)):
-        for block in in_chunks(batches, _ROWS_AT_ONCE):
+        for block in in_chunks(batches, rows_at_once):
             block_nodes = column(block, "node").astype(np.int64)
             block_units, block_exact = _directions(block["embedding"], units.shape[1])
-            near = block_units @ units.T >= min_cosine - _SLACK
+            near = block_units.astype(np.float32) @ screen.T >= bar
             if is_own:
                 near &= block_nodes[:, None] > nodes
             rows = np.flatnonzero(near.any(axis=1))
-            linked = near[rows] & (_cosines(block_exact[rows], exact) >= min_cosine)
+            others = np.flatnonzero(near[rows].any(axis=0))
+            linked = near[rows][:, others] & (_cosines(block_exact[rows], exact[others]) >= min_cosine)
             rows, linked = rows[linked.any(axis=1)], linked[linked.any(axis=1)]
             if len(rows):
-                partners = linked.argmax(axis=1)
-                row, resident = np.nonzero(linked & (roots != roots[partners, None]))
-                roots = merged_roots(roots, partners[row], resident)
-                links += column(block, "copies")[rows] @ linked
+                partners = others[linked.argmax(axis=1)]
+                row, other = np.nonzero(linked & (roots[others] != roots[partners, None]))
+                roots = merged_roots(roots, partners[row], others[other])
+                links[others] += column(block, "copies")[rows] @ linked
                 yield pa.record_batch(
-                    {"node": block_nodes[rows], "other": nodes[roots[partners]], "links": linked @ copies}
+                    {"node": block_nodes[rows], "other": nodes[roots[partners]], "links": linked @ copies[others]}
                 )
     yield pa.record_batch({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
 

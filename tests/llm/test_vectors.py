@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from postlens.llm import queries
-from postlens.llm.embedding_dedup import embedding_groups
+from postlens.llm.embedding_dedup import cell_size, embedding_groups
 from postlens.llm.m_tree import MTree
 from postlens.llm.top_k_search import top_inner_products
 from postlens.sources.tables import table_path
@@ -81,6 +81,24 @@ def test_range_join_over_many_cells_equals_brute_force(spark, width, min_cosine)
     assert rows(groups) == in_order((at, int(linked[at].sum()) - 1, root, root == at) for at, root in roots.items())
 
 
+def test_range_join_tells_apart_cosines_that_single_precision_cannot(spark):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(200, 200)))[0]
+    cosines = 0.9 + np.resize([1e-12, -1e-12], 100)[:, None]
+    vectors = np.vstack([axes[:100], cosines * axes[:100] + np.sqrt(1 - cosines**2) * axes[100:]])
+
+    groups = embedding_groups(embeddings(spark, enumerate(vectors.tolist())))
+
+    assert rows(groups, "vec_id", "n_links") == in_order((vec_id, 1 - vec_id % 2) for vec_id in range(200))
+
+
+@pytest.mark.parametrize(
+    "total, width, cores, size",
+    [(100, 64, 8, 4096), (10**6, 64, 100, 10_000), (10**9, 64, 100, 65_536), (10**9, 4096, 100, 1024)],
+)
+def test_cells_grow_with_the_table_as_far_as_memory_allows(total, width, cores, size):
+    assert cell_size(total, width, cores) == size
+
+
 def test_range_join_has_defined_results_for_odd_rows(spark):
     usable = [(1, [1e300, 0.0]), (1, [1e300, 0.0]), (2, [1e-300]), (3, [1.0, 0.0, 5.0]), (None, [1.0, 0.0])]
     alone = list(enumerate([*UNUSABLE, [], [0.0, 0.0], [0.0, 0.0]], 10))
