@@ -25,8 +25,12 @@ class Workspace:
 
     def store(self, rows: DataFrame, *partitions: str) -> DataFrame:
         """Compute the rows once, as :func:`work_table` does, in folders by any ``partitions``."""
+        return _stored(rows, self.new_location(), *partitions)
+
+    def new_location(self) -> str:
+        """A place in the folder for one more table."""
         self._tables += 1
-        return _stored(rows, f"{self._folder}/{self._tables}", *partitions)
+        return f"{self._folder}/{self._tables}"
 
     def __enter__(self) -> "Workspace":
         return self
