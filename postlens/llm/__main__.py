@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in QUERIES.items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
-        command.add_argument("tables", help="the folder with the tables documents, labels and embeddings")
+        command.add_argument("tables", help="the folder with documents, labels, embeddings and benchmark")
         command.add_argument("output", help="where to store the result")
     args = parser.parse_args(argv)
     spark = build_session(dict(args.setting))

@@ -1,4 +1,4 @@
-"""Ready-made runs of the corpus operators over the tables ``documents``, ``labels`` and ``embeddings``."""
+"""Ready-made runs of the corpus operators over ``documents``, ``labels``, ``embeddings`` and ``benchmark``."""
 
 from pathlib import Path
 
@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from postlens.llm.embedding_dedup import embedding_groups
 from postlens.llm.language_id import LanguageIdentifier
+from postlens.llm.lexical_search import LexicalIndex
 from postlens.llm.license_scan import LicenseScanner
 from postlens.llm.line_dedup import LineDedup
 from postlens.llm.model_files import tokenizer_path
 from postlens.llm.packing import pack
 from postlens.llm.quality import QualityClassifier
 from postlens.llm.segmentation import PieceCodec
+from postlens.llm.sharding import HistogramSort
 from postlens.llm.simhash import simhash_groups
 from postlens.llm.substring_dedup import SubstringDedup
 from postlens.llm.token_pieces import token_pieces
 from postlens.llm.top_k_search import top_inner_products
+from postlens.llm.whitening import Whitening
 from postlens.operators.partitioning import spread
 from postlens.sources.tables import read_table
+from postlens.sources.workspace import Workspace
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -28,6 +32,7 @@ END_OF_DOCUMENT = 0
 NEAREST_VECTORS_SQL = Path(__file__).with_name("nearest_vectors.sql").read_text(encoding="utf-8")
 REPEATED_PASSAGES_SQL = Path(__file__).with_name("repeated_passages.sql").read_text(encoding="utf-8")
 EMBEDDING_DUPLICATES_SQL = Path(__file__).with_name("embedding_duplicates.sql").read_text(encoding="utf-8")
+BENCHMARK_MATCHES_SQL = Path(__file__).with_name("benchmark_matches.sql").read_text(encoding="utf-8")
 
 
 def best_segmentations(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,6 +105,50 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     return scanner.apply(_texts(spark, tables)).select("doc_id", "family", "families", "findings")
 
 
+def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's place in 16 shards of equal bytes. Equal texts share a shard unless that would unbalance it."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return HistogramSort(shards=16).apply(docs, key=F.xxhash64("text")).select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's 32 leading whitened components after quantising to steps of 1/64, with figures of the fit."""
+
+    def quantised(component: Column) -> Column:
+        scaled = component.cast("double") * 64
+        return F.when(F.abs(scaled) < 2.0**63, F.try_add(F.floor(scaled), F.lit(1_000_000)))
+
+    given = spread(read_table(spark, tables, "embeddings").select("vec_id", "embedding"), "vec_id")
+    vectors = given.withColumn("embedding", F.transform("embedding", quantised))
+    whitening = Whitening.fit(vectors, components=32)
+    values = whitening.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "value"))
+    return values.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(whitening.centre.count).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), F.col("axis")).alias("explained"),
+        F.lit(whitening.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    items = read_table(spark, tables, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    with Workspace(spark, "lexical-index") as space:
+        index = LexicalIndex.build(_texts(spark, tables), space.new_location())
+        return index.search(items, k=10).withColumnRenamed("query_id", "item_id")
+
+
 def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return spread(read_table(spark, tables, "documents"), "doc_id").select("doc_id", "text")
 

@@ -15,9 +15,9 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
-    """Vectors as rows of doubles, filled with zeros or cut to ``width``, which by default is that of the longest."""
+def matrix(vectors: pa.ListArray, width: int | None = None, dtype: type = float) -> np.ndarray:
+    """Vectors as rows, filled with zeros or cut to ``width``, which by default is that of the longest."""
     lengths = vectors.value_lengths().to_numpy()
-    rows = np.zeros((len(vectors), max(lengths.max(initial=0), width or 0)))
+    rows = np.zeros((len(vectors), max(lengths.max(initial=0), width or 0)), dtype)
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return rows[:, :width]
