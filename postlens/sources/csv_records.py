@@ -7,43 +7,86 @@ from an empty one.
 import codecs
 import re
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A cell is quoted, with inner quotes doubled, or runs up to the next comma or line end. No quantifier backtracks, so
 # cells of any length are matched in linear time.
-_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_CELL = f'(?:{_OPENED}")?+{_PLAIN}'
-# The same, but the closing quote may lie in the part of the file that has not been read yet.
-_CELL_SO_FAR = f'(?:{_OPENED}"?+)?+{_PLAIN}'
+_CLOSING = r'"(?![^,\r\n]|\r(?!\n))'
+_CELL = f'(?:"{_QUOTED}{_CLOSING})?+{_PLAIN}'
+# The same, but the closing quote or what follows it may lie in the part of the file that has not been read yet.
+_CELL_SO_FAR = rf'(?:"{_QUOTED}(?:{_CLOSING}|"?\r?\Z))?+{_PLAIN}'
 _RECORD, _RECORD_SO_FAR = (re.compile(rf"({cell}(?:,{cell})*+)(\r?\n)?".encode()) for cell in (_CELL, _CELL_SO_FAR))
 
 READ_BYTES = 4 * 2**20
 MAX_RECORD_BYTES = 128 * 2**20
+_SCAN_BYTES = 4096
 
 
-def split_records(file: BinaryIO, read_bytes: int = READ_BYTES, max_bytes: int = MAX_RECORD_BYTES) -> Iterator[bytes]:
-    """The records of a file of any size, read a piece at a time. A byte-order mark and empty lines are skipped.
+class Oversized(NamedTuple):
+    """Where a record lies that is too long to be held in memory."""
 
-    A quote that is not closed within ``max_bytes``, or by the end of the file, is an ordinary character.
+    start: int
+    size: int
+
+
+def split_records(
+    file: BinaryIO, read_bytes: int = READ_BYTES, max_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[bytes | Oversized]:
+    """The records of a seekable file of any size. A byte-order mark and empty lines are skipped.
+
+    A quote that is not closed at the end of a cell is an ordinary character. Where records end does not depend on
+    either size: one of more than ``max_bytes`` is followed to its true end, and only its place is given.
     """
-    pending, ended = file.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8), False
-    while not ended:
-        piece = file.read(read_bytes)
-        pending, ended, at = pending + piece, not piece, 0
-        while at < len(pending):
-            found = _RECORD_SO_FAR.match(pending, at, at + max_bytes)
-            if not found[2]:
-                if not ended and len(pending) - at < max_bytes:
-                    break
-                found = _RECORD.match(pending, at, at + max_bytes)
+    read_bytes = min(read_bytes, max_bytes)
+    start = len(codecs.BOM_UTF8) if _read(file, 0, len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else 0
+    while piece := _read(file, start, read_bytes):
+        is_last, at = len(piece) < read_bytes, 0
+        while at < len(piece):
+            found = (_RECORD if is_last else _RECORD_SO_FAR).match(piece, at)
+            if not (is_last or found[2]):
+                break
             if found[1]:
                 yield found[1]
             at = found.end()
-        pending = pending[at:]
+        if at == 0:
+            size = _record_end(file, start) - start
+            if size:
+                yield _read(file, start, size) if size <= max_bytes else Oversized(start, size)
+            at = size or 1
+        start += at
+
+
+def _record_end(file: BinaryIO, at: int) -> int:
+    """Where a record ends that is longer than one piece, found without keeping its bytes."""
+    while True:
+        if _read(file, at, 1) == b'"':
+            closing = _run_end(file, at + 1, _QUOTED)
+            if re.match(_CLOSING.encode(), _read(file, closing, 3)):
+                at = closing + 1
+        at = _run_end(file, at, _PLAIN)
+        if _read(file, at, 1) != b",":
+            return at
+        at += 1
+
+
+def _run_end(file: BinaryIO, at: int, run: str) -> int:
+    while True:
+        piece = _read(file, at, _SCAN_BYTES)
+        # Only the byte after a carriage return tells whether it ends a line.
+        length = re.match(run.encode(), piece.removesuffix(b"\r") or piece).end()
+        if not length:
+            return at
+        at += length
+
+
+def _read(file: BinaryIO, start: int, size: int) -> bytes:
+    file.seek(start)
+    return file.read(size)
 
 
 def split_cells(record: Column) -> Column:

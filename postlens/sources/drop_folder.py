@@ -4,6 +4,7 @@ Executors do both. Spark's own listing would gather all names on one machine, an
 whose name begins with ``_`` or ``.``.
 """
 
+import io
 import math
 import posixpath
 from collections import deque
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.files import base_name
 from postlens.sources import folders
-from postlens.sources.csv_records import READ_BYTES, split_cells, split_records
+from postlens.sources.csv_records import READ_BYTES, Oversized, split_cells, split_records
 from postlens.sources.exports import DEFAULT_FORMAT, ExportFormat, Exports
 from postlens.sources.folders import open_file_system
 from postlens.sources.workspace import work_table
@@ -30,8 +31,16 @@ _BYTES_PER_TASK = 128 * 2**20
 _FOLDERS_PER_TASK = 4
 _BYTES_PER_ROW = 100
 _ENTRIES = pa.schema({"file_path": pa.string(), "bytes": pa.int64(), "is_folder": pa.bool_()})
+_BUFFER_BYTES = 2**16
+_CHUNK_SCHEMA = "file_path string, header binary, first_no long, records array<binary>, oversized string"
 _CHUNKS = pa.schema(
-    {"file_path": pa.string(), "header": pa.binary(), "first_no": pa.int64(), "records": pa.list_(pa.binary())}
+    {
+        "file_path": pa.string(),
+        "header": pa.binary(),
+        "first_no": pa.int64(),
+        "records": pa.list_(pa.binary()),
+        "oversized": pa.string(),
+    }
 )
 
 
@@ -77,15 +86,13 @@ class DropFolder:
         """Split listed files into records. A task streams each file, so its size affects neither memory nor result."""
         count, size = files.agg(F.count("*"), F.sum("bytes")).first()
         tasks = max(math.ceil((size or 0) / _BYTES_PER_TASK), self.spark.sparkContext.defaultParallelism)
-        chunks = files.repartition(tasks, "file_path").mapInArrow(
-            partial(_read, root=self.root), "file_path string, header binary, first_no long, records array<binary>"
-        )
+        chunks = files.repartition(tasks, "file_path").mapInArrow(partial(_read, root=self.root), _CHUNK_SCHEMA)
         records = (
             chunks.withColumn("header", split_cells(_as_text("header")))
             .select("*", F.posexplode_outer("records").alias("pos", "record"))
             .withColumns({"record_no": F.col("first_no") + F.col("pos"), "record": _as_text("record")})
         )
-        return Exports(records.select("file_path", "header", "record_no", "record"), count, self.format)
+        return Exports(records.select("file_path", "header", "record_no", "record", "oversized"), count, self.format)
 
 
 def _as_text(column: str) -> Column:
@@ -112,21 +119,29 @@ def _walk(batches: Iterator[pa.RecordBatch], root: str, enough: float = math.inf
 
 
 def _read(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Each file's records in chunks. Record 0 is the header, which is null if the file is empty."""
+    """Each file's records in chunks. Record 0 is the header, which is null if the file is empty.
+
+    A record that is too long to hold is a chunk of its own, which says where it lies.
+    """
     file_system, base = open_file_system(root)
     chunks, size = [], 0
     for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-        with file_system.open_input_stream(posixpath.join(base, path), compression=None) as file:
-            records = split_records(file)
-            header = next(records, None)
-            for number, record in enumerate(chain([header], records)):
-                if number == 0 or not chunks:
-                    chunks.append((path, header, number, chunk := []))
+        with io.BufferedReader(file_system.open_input_file(posixpath.join(base, path)), _BUFFER_BYTES) as file:
+            records, chunk = split_records(file), None
+            first = next(records, None)
+            header = b"" if isinstance(first, Oversized) else first
+            for number, record in enumerate(chain([first], records)):
+                if isinstance(record, Oversized):
+                    chunks.append((path, header, number, [None], f"{record.size} bytes from byte {record.start}"))
+                    chunk = None
+                    continue
+                if chunk is None:
+                    chunks.append((path, header, number, chunk := [], None))
                 chunk.append(record)
                 size += len(record or b"") + _BYTES_PER_ROW
                 if size >= READ_BYTES:
                     yield _batch(chunks, _CHUNKS)
-                    chunks, size = [], 0
+                    chunks, size, chunk = [], 0, None
     yield _batch(chunks, _CHUNKS)
 
 

@@ -48,7 +48,7 @@ class Exports:
 
     A file's status is the first of these that applies: ``ignored`` if its name does not follow the naming scheme,
     ``empty`` if it has no header, ``missing_columns`` if the header lacks a required column, else ``ok``. A record of
-    an ``ok`` file is good if it has as many cells as the header.
+    an ``ok`` file is good if it has as many cells as the header and is not too long to be held in memory.
     """
 
     def __init__(self, records: DataFrame, file_count: int, export_format: ExportFormat = DEFAULT_FORMAT) -> None:
@@ -63,7 +63,8 @@ class Exports:
         )
         # Passing the cells through a generator keeps filters from being pushed below it and splitting records twice.
         cells = F.explode(F.array(split_cells(F.col("record"))))
-        good = F.when((F.col("status") == "ok") & (F.col("record_no") > 0), F.size("cells") == F.size("header"))
+        is_whole = F.col("oversized").isNull() & (F.size("cells") == F.size("header"))
+        good = F.when((F.col("status") == "ok") & (F.col("record_no") > 0), is_whole)
         self._records = records.select("*", status.alias("status"), cells.alias("cells")).withColumns(
             {
                 "missing": F.when(F.col("status") == "missing_columns", join_labels(missing)).otherwise(""),
@@ -111,14 +112,16 @@ class Exports:
         """What gives no post, as ``(file_path, record_no, reason, detail, record, brand)``.
 
         A refused file is kept in full, from its header as record 0 on, so that it can be repaired and dropped again.
+        A record that is ``too_long`` is null here, and its ``detail`` says where it lies in its file.
         """
         bad_record = ~F.col("good")
         cell_count = F.format_string("%d cells, expected %d", F.size("cells"), F.size("header"))
+        reason = F.when(F.col("oversized").isNotNull(), "too_long").when(bad_record, "wrong_cell_count")
         return self._records.where((F.col("status") != "ok") | bad_record).select(
             "file_path",
             "record_no",
-            F.when(bad_record, "wrong_cell_count").otherwise(F.col("status")).alias("reason"),
-            F.when(bad_record, cell_count).otherwise(F.col("missing")).alias("detail"),
+            reason.otherwise(F.col("status")).alias("reason"),
+            F.coalesce("oversized", F.when(bad_record, cell_count), "missing").alias("detail"),
             "record",
             self._brand,
         )

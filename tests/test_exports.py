@@ -3,14 +3,17 @@
 import csv
 import io
 import random
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from postlens.sources import csv_records, drop_folder
 from postlens.sources.archive import unpack_files
-from postlens.sources.csv_records import READ_BYTES, split_records
+from postlens.sources.csv_records import READ_BYTES, Oversized, split_records
 from postlens.sources.drop_folder import DropFolder
 from postlens.sources.exports import ExportFormat
 from postlens.sources.tables import literal_table
@@ -116,6 +119,34 @@ def test_even_broken_files_give_the_same_records_however_they_are_read(content,
     assert pieces == whole
 
 
+@settings(deadline=None, max_examples=2000)
+@given(st.text(alphabet='a,"\r\n', max_size=40).map(str.encode), st.integers(1, 12), st.integers(2, 5))
+def test_the_size_limit_moves_the_end_of_no_record(content, max_bytes, scan_bytes):
+    with patch.object(csv_records, "_SCAN_BYTES", scan_bytes):
+        found = list(split_records(io.BytesIO(content), max_bytes=max_bytes))
+
+    expected = list(split_records(io.BytesIO(content)))
+    assert [isinstance(record, Oversized) for record in found] == [len(record) > max_bytes for record in expected]
+    assert [content[one.start :][: one.size] if isinstance(one, Oversized) else one for one in found] == expected
+
+
+def test_a_record_that_is_too_long_is_quarantined_and_no_part_of_it_becomes_a_post(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(drop_folder, "split_records", partial(split_records, max_bytes=64))
+    records = [("1", "a", "b"), ("2", "a", "x" * 200), ("3", "a", "b"), ("4", "a", "p,q,r\n" * 30), ("5", "a", "b")]
+    files = {"site_posts_a.csv": as_csv(records), "site_posts_b.csv": f"date,title,post_text,{'x' * 64}\n6,a,b,c"}
+
+    exports = DropFolder(spark, write_files(tmp_path, files)).read()
+
+    assert rows(exports.posts(), "date", "record_no") == [("1", 1), ("3", 3), ("5", 5)]
+    plain, quoted = (files["site_posts_a.csv"].index(start) for start in ("2,a", "4,a"))
+    assert rows(exports.rejects(), "brand", "record_no", "reason", "detail") == [
+        ("a", 2, "too_long", f"204 bytes from byte {plain}"),
+        ("a", 4, "too_long", f"186 bytes from byte {quoted}"),
+        ("b", 0, "too_long", "85 bytes from byte 0"),
+        ("b", 1, "missing_columns", "date,title,post_text"),
+    ]
+
+
 def test_an_unclosed_quote_does_not_swallow_the_rest_of_its_file():
     content = b'a,"open\n' + b"a,b\n" * 100 + b'a,"closed\n"'
 
