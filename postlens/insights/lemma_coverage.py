@@ -1,18 +1,15 @@
 """How much of each brand's text the lemma dictionary covers, and how many results depend on it."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.sentiment import DEFAULT_BLEND, Blend
-from postlens.functions.text import tokenize
 from postlens.models.linear import LinearModel
-from postlens.operators.analysis import analyze
-from postlens.operators.items import explode_items
+from postlens.operators.analysis import fold_tokens, unfold_tokens
+from postlens.operators.items import VARIANT
 from postlens.operators.partitioning import partition_by_post
 from postlens.operators.scoring import label_logits
-from postlens.operators.tokens import screen_tokens, with_lemma
+from postlens.operators.tokens import screen_tokens, with_lemma, with_terms
 from postlens.sources.wordlists import WordLists
 
 
@@ -21,23 +18,26 @@ def dictionary_coverage(
 ) -> DataFrame:
     """Per brand: the ``tokens`` that need a lemma and those that have one, and what an empty dictionary would change.
 
-    Each ``combined_text`` is analysed and scored twice, with the dictionary and ``bare``, within one task.
+    Each ``combined_text`` is read and tokenised once. Its tokens then go on in two variants, with their lemma and
+    ``bare``, within one task.
     """
     texts = partition_by_post(posts.select("post_id", "brand", "combined_text"))
-    bare = label_logits(analyze(texts, replace(lists, lemmas=lists.lemmas.limit(0)), model=model), blend)
-    remembered = bare.selectExpr(*texts.columns, "topics AS bare_topics", "sentiment AS bare_sentiment")
-    outcomes = (
-        label_logits(analyze(remembered, lists, model=model), blend)
-        .groupBy("brand")
-        .agg(
-            F.count("*").alias("posts"),
-            F.count_if(F.size("topics") > 0).alias("topic_posts"),
-            F.count_if(F.size("bare_topics") > 0).alias("bare_topic_posts"),
-            F.count_if(F.col("topics") != F.col("bare_topics")).alias("changed_topics"),
-            F.count_if(F.col("sentiment") != F.col("bare_sentiment")).alias("changed_labels"),
-        )
+    tokens = with_lemma(screen_tokens(unfold_tokens(texts, lists), lists), lists.lemmas)
+    is_bare = F.col(VARIANT)
+    variants = tokens.withColumn(VARIANT, F.explode(F.lit([False, True])))
+    terms = with_terms(variants.withColumn("lemma", F.when(is_bare, F.col("form")).otherwise(F.col("lemma"))), lists)
+    scored = label_logits(fold_tokens(terms, lists, model, forms=F.count("form"), known=F.count_if("known")), blend)
+
+    def outcome(condition: Column) -> Column:
+        return F.max(F.when(condition, F.struct("forms", "known", "topics", "sentiment")))
+
+    both = scored.groupBy("post_id", "brand").agg(outcome(~is_bare).alias("full"), outcome(is_bare).alias("bare"))
+    return both.groupBy("brand").agg(
+        F.count("*").alias("posts"),
+        F.sum("full.forms").alias("tokens"),
+        F.sum("full.known").alias("known_tokens"),
+        F.count_if(F.size("full.topics") > 0).alias("topic_posts"),
+        F.count_if(F.size("bare.topics") > 0).alias("bare_topic_posts"),
+        F.count_if(F.col("full.topics") != F.col("bare.topics")).alias("changed_topics"),
+        F.count_if(F.col("full.sentiment") != F.col("bare.sentiment")).alias("changed_labels"),
     )
-    words = explode_items(texts, tokenize(F.col("combined_text"), lists.language), "word", keep_empty=True)
-    tokens = with_lemma(screen_tokens(words, lists), lists.lemmas)
-    coverage = tokens.groupBy("brand").agg(F.count("form").alias("tokens"), F.count_if("known").alias("known_tokens"))
-    return outcomes.join(coverage, "brand").select("brand", "posts", "tokens", "known_tokens", *outcomes.columns[2:])

@@ -12,7 +12,7 @@ from postlens.functions.numbers import or_zero
 from postlens.functions.sentiment import ClassScores
 from postlens.functions.text import split_terms
 from postlens.operators.items import explode_items, sum_items, sum_per_post, unfold_posts
-from postlens.operators.partitioning import look_up
+from postlens.operators.lookup import look_up
 from postlens.sources.tables import SCHEMAS
 
 # The number of terms that the ready-made models were fitted to read.

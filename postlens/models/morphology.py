@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.tokens import screen_tokens, token_table
+from postlens.operators.tokens import form_counts
 from postlens.sources.wordlists import WordLists
 
 Analyser = Callable[[str], str | None]
@@ -40,8 +40,7 @@ def lemma_dictionary(
         for words in batches:
             yield words.map(lambda word: analyse(word) or word)
 
-    spellings = token_table(posts, lists.language).select("word").distinct()
-    words = screen_tokens(spellings, lists).select(F.col("form").alias("word")).dropna().distinct()
+    words = form_counts(posts, lists).select("word")
     if known is None:
         return words.withColumn("lemma", lemma_of("word"))
     return known.unionByName(words.join(known, "word", "left_anti").withColumn("lemma", lemma_of("word")))

@@ -27,25 +27,35 @@ def post_signals(text: Column, lists: WordLists) -> dict[str, Column]:
 
 
 def analyze(
-    posts: DataFrame, lists: WordLists, parses: DataFrame | None = None, model: LinearModel | None = None
+    posts: DataFrame,
+    lists: WordLists,
+    parses: DataFrame | None = None,
+    model: LinearModel | None = None,
+    likely_heads: Column | None = None,
 ) -> DataFrame:
     """Analyse the ``combined_text`` of posts with a unique ``post_id``. Every post and every column stays.
 
     Adds ``processed_text`` (the terms in order), ``tags`` (the post's signals, then its tokens' tags in order, with
     repeats), ``topics`` (in order of declaration), both lists as ``tags_str`` and ``topics_str``, and one flag per
     topic. With ``parses``, a post that has a dependency tree takes its negation from there, and ``parsed`` says so.
+    Any other post negates the positions in ``likely_heads`` if these are given, and else the word after each negator.
 
     Tokens are split off, looked up and gathered again within one task, so at most one row per post is shuffled, and
     none if the posts are already partitioned by their id. With a ``model``, that pass also gives its ``logit_*``.
     """
+    return fold_tokens(annotate(unfold_tokens(posts, lists, parses, likely_heads), lists), lists, model)
+
+
+def fold_tokens(tokens: DataFrame, lists: WordLists, model: LinearModel | None, **aggregates: Column) -> DataFrame:
+    """The second half of :func:`analyze`: from annotated tokens to their posts, with any further ``aggregates``."""
     if model and not lists.lemmas_are_single_terms:
-        return model.with_logits(analyze(posts, lists, parses))
-    findings = _findings(annotate(_unfold_tokens(posts, lists, parses), lists), lists, model)
+        return model.with_logits(fold_tokens(tokens, lists, None, **aggregates))
     folded = fold_posts(
-        findings,
+        _findings(tokens, lists, model),
         _terms=F.sort_array(F.collect_list("placed_term")),
         _tagged=F.sort_array(F.collect_list("placed_tags")),
         _topics=F.flatten(F.collect_list("topics")),
+        **aggregates,
     )
     results = {
         "processed_text": F.array_join("_terms.term", " "),
@@ -73,18 +83,18 @@ def _findings(tokens: DataFrame, lists: WordLists, model: LinearModel | None) ->
     return weighted.withColumn("topics", topics).withColumns(findings)
 
 
-def _unfold_tokens(posts: DataFrame, lists: WordLists, parses: DataFrame | None) -> DataFrame:
+def unfold_tokens(
+    posts: DataFrame, lists: WordLists, parses: DataFrame | None = None, likely_heads: Column | None = None
+) -> DataFrame:
     """Each ``word`` with whether it is ``negated``; the post travels along with its signals."""
     text = or_empty(F.col("combined_text"))
-    words = tokenize(text, lists.language)
-    signals = labels_where(post_signals(text, lists))
+    words, marks = tokenize(text, lists.language), likely_heads
+    if parses is not None:
+        posts = posts.join(parses, post_key(parses), "left").withColumn("parsed", F.col("heads").isNotNull())
+        marks = F.when(F.col("parsed"), negator_heads(words, F.col("heads"), lists.language)).otherwise(likely_heads)
+    posts = posts.withColumn("_signals", labels_where(post_signals(text, lists)))
     follows_negator = is_negator(previous_item(), lists.language)
-    if parses is None:
-        return unfold_posts(posts.withColumn("_signals", signals), words, "word").withColumn("negated", follows_negator)
-
-    parsed = posts.join(parses, post_key(parses), "left").withColumns(
-        {"parsed": F.col("heads").isNotNull(), "_signals": signals}
-    )
-    marks = F.when(F.col("parsed"), negator_heads(words, F.col("heads"), lists.language))
-    tokens = unfold_posts(parsed, words, "word", marks=marks)
+    if marks is None:
+        return unfold_posts(posts, words, "word").withColumn("negated", follows_negator)
+    tokens = unfold_posts(posts, words, "word", marks=marks)
     return tokens.withColumn("negated", F.coalesce(F.array_contains("marks", F.col("pos")), follows_negator))

@@ -9,8 +9,9 @@ from postlens.operators.partitioning import BRAND_PART
 
 # Posts read from files have a hash for an id; their place in the file keeps them apart even if two hashes collide.
 # The brand and its part let posts that are partitioned for storage be grouped where they are. A numbered sentence is
-# treated as a post of its own.
-_KEY_COLUMNS = ("post_id", "brand", BRAND_PART, "file_path", "record_no", "sentence_no")
+# treated as a post of its own, and so is each variant of a post that is analysed in several ways at once.
+VARIANT = "_variant"
+_KEY_COLUMNS = ("post_id", "brand", BRAND_PART, "file_path", "record_no", "sentence_no", VARIANT)
 
 
 def post_key(rows: DataFrame) -> list[str]:
@@ -58,7 +59,7 @@ def unfold_posts(posts: DataFrame, items: Column, name: str, **context: Column)
     once and is not shuffled a second time for a join.
     """
     key = post_key(posts)
-    rest = [F.col(_quoted(column)) for column in posts.columns if column not in key]
+    rest = [F.col(quoted(column)) for column in posts.columns if column not in key]
     packed = posts.select(
         *key,
         F.struct(*rest).alias("post"),
@@ -102,5 +103,6 @@ def _repeated_id() -> Column:
     return F.raise_error(F.format_string("post_id %s is not unique", "post_id"))
 
 
-def _quoted(column: str) -> str:
+def quoted(column: str) -> str:
+    """A column's name in the form that Spark takes literally, dots included."""
     return "`" + column.replace("`", "``") + "`"

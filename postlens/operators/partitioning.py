@@ -7,7 +7,7 @@ table gets one partition per core here. A large one is left to the session's set
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.sources.tables import literal_table
@@ -62,24 +62,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     A larger table, or one of unknown size, is joined by shuffle, and adaptive execution splits its frequent words.
     """
-    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession) else lookup
 
 
-def look_up(tokens: DataFrame, key: str, lookup: DataFrame) -> DataFrame:
-    """Add to tokens or distinct words the other columns of a table with a unique ``key``, null where it has no entry.
-
-    A third of all tokens have no key. If the table is too large to broadcast, those are dealt out by their post.
-    """
-    if _fits_broadcast(lookup) or "post_id" not in tokens.columns:
-        return tokens.join(broadcast_if_small(lookup), key, "left")
-    marked = F.concat(F.lit("="), key)
-    dealt = tokens.withColumn("_entry", F.coalesce(marked, F.xxhash64("post_id").cast("string")))
-    return dealt.join(lookup.withColumn("_entry", marked).drop(key), "_entry", "left").drop("_entry")
-
-
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return estimated_bytes(lookup) <= limit
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a lookup table is sent to every task."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def _cores_if_small(rows: DataFrame) -> int | None:
@@ -91,3 +79,13 @@ def _cores_if_small(rows: DataFrame) -> int | None:
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: for a stored table, that of its files. Asking for it runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that the rows are computed from, or 0 if no size is known."""
+    spark = rows.sparkSession
+    leaves = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    )
+    sizes = (int(str(leaf.stats().sizeInBytes())) for leaf in leaves)
+    return max((size for size in sizes if size < spark._jconf.defaultSizeInBytes()), default=0)

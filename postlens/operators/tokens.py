@@ -8,7 +8,8 @@ from postlens.functions.arrays import labels_where, no_labels
 from postlens.functions.text import HASH_SIGN, negate, shrink_stretches, tokenize
 from postlens.language import RUSSIAN, Language
 from postlens.operators.items import explode_items, previous_item
-from postlens.operators.partitioning import broadcast_if_small, look_up
+from postlens.operators.lookup import look_up
+from postlens.operators.partitioning import broadcast_if_small
 from postlens.sources.wordlists import WordLists
 
 
@@ -68,6 +69,13 @@ def screen_tokens(tokens: DataFrame, lists: WordLists) -> DataFrame:
     return tokens.join(aliases, "word", "left").withColumn("form", form)
 
 
+def form_counts(posts: DataFrame, lists: WordLists) -> DataFrame:
+    """Each ``word`` of the posts that needs a lemma, without stretching, and its ``occurrences``."""
+    spellings = token_table(posts, lists.language).groupBy("word").count()
+    forms = screen_tokens(spellings, lists).where(F.col("form").isNotNull())
+    return forms.groupBy(F.col("form").alias("word")).agg(F.sum("count").alias("occurrences"))
+
+
 def with_lemma(forms: DataFrame, lemmas: DataFrame) -> DataFrame:
     """Look each ``form`` up once: adds ``lemma``, the form itself if the dictionary lacks it, and ``known``."""
     looked_up = look_up(forms, "form", lemmas.selectExpr("word AS form", "lemma"))
@@ -81,6 +89,11 @@ def annotate(tokens: DataFrame, lists: WordLists) -> DataFrame:
     Negation comes before the slang and profanity lists, so a negated word is no longer the listed one. Slang that is
     listed with both polarities counts as positive.
     """
+    return with_terms(with_lemma(screen_tokens(tokens, lists), lists.lemmas), lists)
+
+
+def with_terms(tokens: DataFrame, lists: WordLists) -> DataFrame:
+    """The last step of :func:`annotate`: add ``term`` and ``tags`` to screened tokens with a ``lemma``."""
     word, lemma, term, canonical = F.col("word"), F.col("lemma"), F.col("term"), F.col("canonical")
     spelling = (
         F.when(word == HASH_SIGN, F.lit([tags.HASHTAG]))
@@ -94,11 +107,8 @@ def annotate(tokens: DataFrame, lists: WordLists) -> DataFrame:
         .otherwise(no_labels())
     )
     profanity = labels_where({tags.PROFANITY: lists.holds("profanity", term)})
-    return (
-        with_lemma(screen_tokens(tokens, lists), lists.lemmas)
-        .withColumn("term", F.when(F.col("negated"), negate(lemma)).otherwise(lemma))
-        .withColumn("tags", F.concat(spelling, slang, profanity))
-    )
+    terms = tokens.withColumn("term", F.when(F.col("negated"), negate(lemma)).otherwise(lemma))
+    return terms.withColumn("tags", F.concat(spelling, slang, profanity))
 
 
 def plain_and_negated(entries: DataFrame, column: str) -> DataFrame:

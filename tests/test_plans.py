@@ -15,6 +15,7 @@ from postlens.queries import inputs, reports, scoring, text, trends
 from postlens.session import temporary_settings
 from postlens.sources.retail_lists import retail_word_lists
 from postlens.sources.store import replace_table
+from postlens.sources.tables import read_table
 from tests.support import executed_plan, executed_steps, scored_posts
 
 
@@ -84,12 +85,14 @@ def test_tokens_without_a_form_are_spread_out_when_the_dictionary_is_shuffled(sp
 
 
 def test_lookup_tables_are_broadcast_only_up_to_the_limit(spark, small_tables):
-    def broadcasts(limit: int) -> int:
+    def broadcast_rows(limit: int) -> int:
         with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: str(limit)}):
-            return count("BroadcastHashJoin", executed_plan(text.annotate_tokens(spark, small_tables)))
+            return sum(rows_of("BroadcastExchange", executed_steps(text.annotate_tokens(spark, small_tables))))
 
-    # The aliases take about a kilobyte and the dictionary about a hundred.
-    assert [broadcasts(limit) for limit in (0, 10_000, 1_000_000)] == [0, 1, 2]
+    aliases, lemmas = (read_table(spark, small_tables, name).count() for name in ("brand_aliases", "lemmas"))
+    # The aliases take about a kilobyte and the dictionary about a hundred, of which a few frequent entries fit.
+    nothing, frequent, everything = map(broadcast_rows, (0, 10_000, 1_000_000))
+    assert nothing == 0 and aliases < frequent < 2 * aliases + 100 and everything == aliases + lemmas
 
 
 def test_the_built_in_lists_cause_no_shuffle_of_tokens(spark, small_tables):
