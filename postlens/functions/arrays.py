@@ -1,6 +1,7 @@
 """Expressions over the lists that posts carry: tags, topics and terms."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,3 +34,13 @@ def neighbour_pairs(items: Column) -> Column:
     """Every element with the one after it, as a list of ``(first, second)``."""
     count = F.greatest(F.size(items) - 1, F.lit(0))
     return F.arrays_zip(F.slice(items, 1, count).alias("first"), F.slice(items, 2, count).alias("second"))
+
+
+def constant_list(values: Sequence, array_type: str) -> Column:
+    """A long list as one literal. ``lit`` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(values)), array_type)
+
+
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Spark would compute it anew for each element of an inner loop."""
+    return F.transform(F.array(value), use)[0]

@@ -62,6 +62,12 @@ def split_tokens(cleaned: Column, language: Language = RUSSIAN) -> Column:
     return F.regexp_extract_all(cleaned, F.lit(f"[{language.letters}]+|{HASH_SIGN}"), 0)
 
 
+def token_gaps(cleaned: Column, language: Language = RUSSIAN) -> Column:
+    """For each token of cleaned text, all that lies between it and the next one."""
+    gap = f"[^{language.letters}{HASH_SIGN}]*"
+    return F.regexp_extract_all(cleaned, F.lit(f"(?:[{language.letters}]+|{HASH_SIGN})({gap})"), 1)
+
+
 def tokenize(text: Column, language: Language = RUSSIAN) -> Column:
     """The tokens of a post as it was written."""
     return split_tokens(clean_text(text), language)
