@@ -14,6 +14,7 @@ from postlens.functions.numbers import or_zero
 from postlens.functions.sentiment import LABELS, NEGATIVE, POSITIVE, is_labelled
 from postlens.functions.text import text_length
 from postlens.functions.topics import per_topic_counts, topic_columns
+from postlens.operators.history import stack
 from postlens.operators.ranking import number_per_group
 from postlens.operators.selection import with_unicode_classes
 
@@ -24,12 +25,17 @@ CUBE_DIMENSIONS = ("brand", "source", "month", "sentiment")
 
 def totals(posts: DataFrame, *by: Column | str) -> DataFrame:
     """Per group and sentiment: ``posts``, the ``total_length`` of their texts, and the sum of each topic flag."""
-    return posts.groupBy(*by, "sentiment").agg(*_measures(posts))
+    return posts.groupBy(*by, "sentiment").agg(*measures(posts))
 
 
-def daily_totals(posts: DataFrame) -> DataFrame:
-    """Totals per ``day``, which is null for undated posts."""
-    return totals(posts, day_of(F.col("date")).alias("day"))
+def daily_totals(posts: DataFrame, *by: str) -> DataFrame:
+    """Totals per group and ``day``, which is null for undated posts."""
+    return totals(posts, *by, day_of(F.col("date")).alias("day"))
+
+
+def summed_daily_totals(cells: DataFrame, *by: str) -> DataFrame:
+    """Like :func:`daily_totals`, from finer totals that each have a ``date``."""
+    return cells.groupBy(*by, day_of(F.col("date")).alias("day"), "sentiment").agg(*summed_measures(cells))
 
 
 def kpis(post_totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,14 +58,14 @@ def sentiment_shares(total: str = "posts") -> list[Column]:
     return [F.try_divide(label, total).alias(f"{label}_share") for label in (POSITIVE, NEGATIVE)]
 
 
-def sentiment_counts(post_totals: DataFrame) -> DataFrame:
+def sentiment_counts(post_totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Posts per label, from totals."""
-    return post_totals.groupBy("sentiment").agg(F.sum("posts").alias("posts"))
+    return post_totals.groupBy(*by, "sentiment").agg(F.sum("posts").alias("posts")).where(F.col("posts") > 0)
 
 
-def daily_counts(day_totals: DataFrame) -> DataFrame:
+def daily_counts(day_totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Posts per day and label, from daily totals. Undated posts are left out and gaps are not filled."""
-    return day_totals.where(F.col("day").isNotNull()).select("day", "sentiment", "posts")
+    return day_totals.where(F.col("day").isNotNull()).select(*by, "day", "sentiment", "posts")
 
 
 def topic_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,27 +74,52 @@ def topic_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sums.select(*by, F.inline(per_topic_counts(sums)))
 
 
+def figures(day_totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every number of a report as one long table of ``(section, item, day, value)``, from daily totals."""
+
+    def section(table: DataFrame, name: str, item: str, value: str = "posts") -> DataFrame:
+        day = F.col("day") if "day" in table.columns else F.lit(None).cast("date")
+        columns = {"section": F.lit(name), "item": F.col(item), "day": day, "value": F.col(value).cast("double")}
+        return table.withColumns(columns).select(*by, *columns)
+
+    headline = ["posts", "avg_length", "positive_share", "negative_share"]
+    return stack(
+        section(kpis(day_totals, by).unpivot(list(by), headline, "item", "value"), "kpi", "item", "value"),
+        section(sentiment_counts(day_totals, by), "sentiment", "sentiment"),
+        section(daily_counts(day_totals, by), "daily", "sentiment"),
+        section(topic_counts(day_totals, by), "topic", "topic"),
+    )
+
+
 def date_span() -> list[Column]:
     """Aggregates for the ``first_date`` and ``last_date`` of a group."""
     return [F.min("date").alias("first_date"), F.max("date").alias("last_date")]
 
 
+def joint_date_span() -> list[Column]:
+    """Aggregates for the span that covers the spans of a group."""
+    return [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+
+
 def facets(posts: DataFrame) -> DataFrame:
     """Each source, brand and label with its ``place`` in sorted order and its date span, all from one pass.
 
     One more row, of the facet ``all``, spans the whole table.
     """
-    span = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
-    combinations = posts.groupBy(*FACETS).agg(*date_span())
+    return facets_of(posts.groupBy(*FACETS).agg(*date_span()))
+
+
+def facets_of(combinations: DataFrame) -> DataFrame:
+    """Like :func:`facets`, from combinations of source, brand and label that each have a date span."""
     # A blank row gives the facet of the whole table something to stand on when there are no posts.
-    blank = posts.sparkSession.range(1, numPartitions=1).drop("id")
+    blank = combinations.sparkSession.range(1, numPartitions=1).drop("id")
     values = (
         combinations.unionByName(blank, allowMissingColumns=True)
         .withColumn("all", F.lit(""))
         .unpivot(["first_date", "last_date"], [*FACETS, "all"], "facet", "value")
         .where(F.col("value").isNotNull())
         .groupBy("facet", "value")
-        .agg(*span)
+        .agg(*joint_date_span())
     )
     return number_per_group(values, "facet", "value").select("facet", "value", "place", "first_date", "last_date")
 
@@ -120,7 +151,7 @@ def search(posts: DataFrame, pattern: str, context: int = 30) -> DataFrame:
 
 def brand_summary(posts: DataFrame) -> DataFrame:
     """Per brand and sentiment: posts, their average length, their date span and their topics."""
-    summary = posts.groupBy("brand", "sentiment").agg(*_measures(posts), *date_span())
+    summary = posts.groupBy("brand", "sentiment").agg(*measures(posts), *date_span())
     topics = topic_columns(posts).values()
     return summary.select("brand", "sentiment", "posts", average_length(), "first_date", "last_date", *topics)
 
@@ -131,16 +162,22 @@ def cube(posts: DataFrame) -> DataFrame:
     The cube is taken over the finest totals, so the posts themselves are not multiplied by sixteen.
     """
     finest = totals(posts, "brand", "source", month_of(F.col("date")).alias("month"))
-    measures = finest.drop(*CUBE_DIMENSIONS).columns
+    additive = finest.drop(*CUBE_DIMENSIONS).columns
     grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS))
-    cubed = finest.cube(*CUBE_DIMENSIONS).agg(grouped_by.alias("grouped_by"), *_sums(measures))
-    return cubed.select("grouped_by", *CUBE_DIMENSIONS, *measures)
+    cubed = finest.cube(*CUBE_DIMENSIONS).agg(grouped_by.alias("grouped_by"), *_sums(additive))
+    return cubed.select("grouped_by", *CUBE_DIMENSIONS, *additive)
 
 
-def _measures(posts: DataFrame) -> list[Column]:
+def measures(posts: DataFrame) -> list[Column]:
+    """The aggregates that reduce posts to totals."""
     total_length = F.sum(text_length(F.col("processed_text"))).alias("total_length")
     return [F.count("*").alias("posts"), total_length, *_sums(topic_columns(posts).values())]
 
 
+def summed_measures(post_totals: DataFrame) -> list[Column]:
+    """The aggregates that add up totals."""
+    return _sums(["posts", "total_length", *topic_columns(post_totals).values()])
+
+
 def _sums(columns: Sequence[str]) -> list[Column]:
     return [or_zero(F.sum(column)).alias(column) for column in columns]

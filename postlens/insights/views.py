@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +13,7 @@ from postlens.functions.arrays import labels_where
 from postlens.insights import overview
 from postlens.operators.history import stack
 from postlens.operators.selection import Selection
+from postlens.sources.folders import checkpoint
 from postlens.sources.tables import collect_settings
 
 # Keeps the generated code of one pass small enough to be compiled.
@@ -35,10 +37,7 @@ class SavedViews:
 
     def matches(self, posts: DataFrame) -> DataFrame:
         """Each post once for every view that keeps it, with that ``view_name``."""
-        conditions = [(name, selection.condition(posts)) for name, selection in self.selections.items()]
-        starts = range(0, max(len(conditions), 1), _VIEWS_PER_PASS)
-        passes = [labels_where(dict(conditions[start : start + _VIEWS_PER_PASS])) for start in starts]
-        return stack(*(posts.withColumn("view_name", F.explode(names)) for names in passes))
+        return matches_of(self.selections, posts)
 
     def kpis(self, posts: DataFrame) -> DataFrame:
         """The headline figures of every view, also of one that keeps nothing."""
@@ -50,5 +49,28 @@ class SavedViews:
         counts = overview.topic_counts(self._totals(posts), by=["view_name"])
         return counts.withColumn("place", F.row_number().over(order))
 
+    def figures(self, cells: DataFrame, posts: DataFrame) -> DataFrame:
+        """Every number of every view's report, and whether it comes ``from_summary``.
+
+        The ``cells`` of a summary answer all views without a search. The others share one pass over the posts.
+        """
+        searching = {name: selection for name, selection in self.selections.items() if selection.search_pattern}
+        plain = {name: selection for name, selection in self.selections.items() if name not in searching}
+        totals = stack(
+            overview.summed_daily_totals(matches_of(plain, cells), "view_name"),
+            *([overview.daily_totals(matches_of(searching, posts), "view_name")] if searching else []),
+            self.table.select("view_name"),
+        )
+        from_summary = ~F.col("view_name").isin(list(searching))
+        return overview.figures(checkpoint(totals), ["view_name"]).withColumn("from_summary", from_summary)
+
     def _totals(self, posts: DataFrame) -> DataFrame:
         return stack(overview.totals(self.matches(posts), "view_name"), self.table.select("view_name"))
+
+
+def matches_of(selections: Mapping[str, Selection], rows: DataFrame) -> DataFrame:
+    """Each row once for every selection that keeps it, with that one's name as ``view_name``."""
+    conditions = [(name, selection.condition(rows)) for name, selection in selections.items()]
+    starts = range(0, max(len(conditions), 1), _VIEWS_PER_PASS)
+    passes = [labels_where(dict(conditions[start : start + _VIEWS_PER_PASS])) for start in starts]
+    return stack(*(rows.withColumn("view_name", F.explode(names)) for names in passes))

@@ -25,12 +25,14 @@ class BatchedModel:
     ``load`` returns that function and is called once per Python worker, so the model itself is never shipped.
     ``label_order`` names the class of each of its outputs; models differ in this, and a wrong guess would silently
     swap labels. ``sort_by_length`` puts texts of similar length in one batch, which spares a padding model much work.
+    ``version`` should change whenever what ``load`` reads does, so that reruns know which results are stale.
     """
 
     load: Callable[[], Predictor]
     label_order: Sequence[str]
     batch_size: int = 32
     sort_by_length: bool = False
+    version: str | None = None
 
     def __post_init__(self) -> None:
         if sorted(self.label_order) != sorted(LABELS):

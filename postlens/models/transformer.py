@@ -18,7 +18,10 @@ MAX_MODEL_TOKENS = 512
 
 def onnx_transformer(folder: str, label_order: Sequence[str], batch_size: int = 32) -> BatchedModel:
     """A classifier exported as ``model.onnx`` and ``tokenizer.json`` to a folder that all executors can read."""
-    return BatchedModel(partial(_load_onnx, folder), label_order, batch_size, sort_by_length=True)
+    file_system, path = open_file_system(folder)
+    files = file_system.get_file_info([f"{path}/model.onnx", f"{path}/tokenizer.json"])
+    version = repr([(file.path, file.size, file.mtime_ns) for file in files])
+    return BatchedModel(partial(_load_onnx, folder), label_order, batch_size, sort_by_length=True, version=version)
 
 
 def _load_onnx(folder: str) -> Predictor:

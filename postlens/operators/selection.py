@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.topics import has_topic, topic_columns
+from postlens.sources.layout import STORED_DAY
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,9 @@ class Selection:
             conditions.append(F.col("brand").isin(*self.brands))
         if self.date_from and self.date_to:
             conditions.append(self._within_dates())
+            if STORED_DAY in posts.columns:
+                # Files that were stored without the day have it as null.
+                conditions.append(F.col(STORED_DAY).between(self.date_from, self.date_to) | F.isnull(STORED_DAY))
         if self.topics:
             flags = [has_topic(column) for topic, column in topic_columns(posts).items() if topic in self.topics]
             conditions.append(reduce(operator.or_, flags, F.lit(False)))

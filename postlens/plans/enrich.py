@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +16,7 @@ from postlens.models.linear import LinearModel
 from postlens.operators.normalize import with_brand
 from postlens.operators.partitioning import BRAND_PART, gather_brands
 from postlens.operators.scoring import SentimentModel, label_logits, score
-from postlens.plans.fingerprint import fingerprint
+from postlens.plans.fingerprint import BrandContent, brand_contents, fingerprint
 from postlens.plans.preprocess import Preprocessor
 from postlens.sources import folders
 from postlens.sources.store import MAX_BRANDS, read_posts, replace_brands, replace_table
@@ -40,9 +40,12 @@ class Enrichment:
             return label_logits(self.preprocessor.apply(records, self.model), self.blend)
         return score(self.preprocessor.apply(records), self.model, self.blend)
 
-    def apply(self, raw_posts: DataFrame) -> DataFrame:
-        """Brand, analyse and score posts, keeping their columns. One shuffle serves all steps and the storage."""
-        scored = self.label(gather_brands(with_brand(raw_posts))).drop(BRAND_PART)
+    def apply(self, raw_posts: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
+        """Brand, analyse and score posts, keeping their columns. One shuffle serves all steps and the storage.
+
+        The ``sizes`` of the brands, if they are known, spare counting them.
+        """
+        scored = self.label(gather_brands(with_brand(raw_posts), sizes)).drop(BRAND_PART)
         return scored.withColumn("text_length", text_length(F.col("processed_text")))
 
     def run(self, raw_posts: DataFrame, output: str) -> DataFrame:
@@ -55,8 +58,8 @@ class ResumableRun:
     """An enrichment that stores its brands in ``steps`` groups, so that a stop costs at most one group's work.
 
     A brand is entered in a ledger inside the output only after all its files are in place. Starting again with the
-    same input and output skips the brands in the ledger and replaces whatever the others left behind. Other posts,
-    word lists or model settings are refused: they need a new output.
+    same input and output skips the brands in the ledger and replaces whatever the others left behind. A change to any
+    post, word list or model setting is refused; :func:`~postlens.plans.publish.publish_changes` takes such input.
     """
 
     enrichment: Enrichment
@@ -106,10 +109,8 @@ class ResumableRun:
         return [posts.where(F.col("_step") == step).drop("_step") for step in range(len(groups))]
 
     @cached_property
-    def _brands(self) -> dict[str, tuple]:
-        """Each brand with the number of its posts and a checksum of their ids."""
-        totals = with_brand(self.raw_posts).groupBy("brand").agg(F.count("*"), F.bit_xor(F.xxhash64("post_id")))
-        return {row.brand: row[1:] for row in collect_settings(totals, "brand", MAX_BRANDS)}
+    def _brands(self) -> dict[str, BrandContent]:
+        return brand_contents(self.raw_posts)
 
     @cached_property
     def _fingerprint(self) -> str:

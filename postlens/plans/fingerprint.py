@@ -1,31 +1,106 @@
-"""Telling whether two runs were given the same settings."""
+"""Telling by their content whether two runs were given the same posts and settings."""
 
 import hashlib
+from collections.abc import Mapping, Set
 from dataclasses import fields, is_dataclass
+from decimal import Decimal
 from functools import partial
+from types import BuiltinFunctionType, CodeType, FunctionType, MethodType, ModuleType
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
+from postlens.functions.files import EXPORT_NAMING
 from postlens.operators.history import stack
+from postlens.operators.items import quoted
+from postlens.sources.store import MAX_BRANDS
+from postlens.sources.tables import collect_settings
+
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_JSON = {"timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS, "timeZone": "UTC"}
+
+
+class BrandContent(NamedTuple):
+    """The number of a brand's posts, and a checksum of all their columns that does not depend on their order."""
+
+    posts: int
+    checksum: Decimal
+
+
+def brand_contents(raw_posts: DataFrame) -> dict[str, BrandContent]:
+    """The content of each brand of the loaded posts, from one scan that shuffles only the totals."""
+    totals = raw_posts.groupBy(EXPORT_NAMING.brand(F.col("file_name"))).agg(F.count("*"), checksum(raw_posts))
+    return {brand: BrandContent(*content) for brand, *content in collect_settings(totals, "brand", MAX_BRANDS)}
+
+
+def checksum(rows: DataFrame) -> Column:
+    """An aggregate that adds up a hash of each row, so repeats count and the order of rows and columns does not."""
+    values = []
+    for column in sorted(rows.schema, key=lambda column: column.name):
+        value, is_nested = F.col(quoted(column.name)), isinstance(column.dataType, ArrayType | MapType | StructType)
+        # The hash skips nulls, which would let a value move to a neighbouring column or element unnoticed.
+        values += [value.isNull(), F.to_json(value, _EXACT_JSON) if is_nested else value]
+    return F.sum(F.xxhash64(*values).cast("decimal(28)"))
 
 
 def fingerprint(settings: object) -> str:
-    """A digest of nested settings. Tables count by their rows, in any order, and functions by their names."""
+    """A digest of nested settings.
+
+    Tables count by their rows, objects by their attributes, and functions by their code and the values they enclose.
+    What a function reads from files, packages or global variables cannot be seen, so such a model or loader should have
+    an attribute ``version`` that changes with it. That then stands for its content. Without one, an object whose
+    content is hidden is refused.
+    """
     tables = []
+    description = _described(settings, tables, ())
+    sums = [table.agg(F.lit(place).alias("table"), checksum(table).alias("sum")) for place, table in enumerate(tables)]
+    checksums = sorted(map(tuple, stack(*sums).collect())) if tables else []
+    return hashlib.sha256(repr((description, checksums)).encode()).hexdigest()
+
+
+def _described(value: object, tables: list[DataFrame], enclosing: tuple[int, ...]) -> object:
+    """The value as nested lists of plain values. Tables are set aside, to be summed up in one job."""
+    if id(value) in enclosing:
+        return "itself"
+    if isinstance(value, DataFrame):
+        tables.append(value)
+        return "table"
+    if isinstance(value, np.ndarray) and value.dtype != object:
+        return str(value.dtype), value.shape, hashlib.sha256(value.tobytes()).hexdigest()
+    parts = _parts(value)
+    if parts is not None:
+        return [_described(part, tables, (*enclosing, id(value))) for part in parts]
+    if not isinstance(value, str | bytes) and " at 0x" in repr(value):
+        raise ValueError(f"Cannot tell whether a {type(value).__name__} has changed; give its model a version")
+    return repr(value)
+
 
-    def described(value: object) -> object:
-        if isinstance(value, DataFrame):
-            tables.append(value.select(F.lit(len(tables)).alias("table"), F.xxhash64(*value.columns).alias("row")))
-            return "table"
-        if is_dataclass(value):
-            return type(value).__name__, [described(getattr(value, field.name)) for field in fields(value)]
-        if isinstance(value, partial):
-            return described((value.func, value.args, sorted(value.keywords.items())))
-        if isinstance(value, list | tuple):
-            return list(map(described, value))
-        return getattr(value, "__qualname__", None) or repr(value)
-
-    description = described(settings)
-    checksums = stack(*tables).groupBy("table").agg(F.sum(F.col("row").cast("decimal(38)"))).collect() if tables else []
-    return hashlib.sha256(repr((description, sorted(map(tuple, checksums)))).encode()).hexdigest()
+def _parts(value: object) -> list | None:
+    """What a value consists of, or None if it is a plain one."""
+    name, version = getattr(value, "__qualname__", type(value).__qualname__), getattr(value, "version", None)
+    if isinstance(value, type | ModuleType):
+        return [value.__name__]
+    if is_dataclass(value):
+        own = [getattr(value, field.name) for field in fields(value)]
+        return [name, *(part for part in own if not (version and callable(part)))]
+    if isinstance(version, str | int):
+        return [name, version]
+    if isinstance(value, list | tuple | np.ndarray):
+        return list(value)
+    if isinstance(value, Set):
+        return sorted(value, key=repr)
+    if isinstance(value, Mapping):
+        return sorted(value.items(), key=lambda item: repr(item[0]))
+    if isinstance(value, partial):
+        return [value.func, value.args, value.keywords]
+    if isinstance(value, MethodType | BuiltinFunctionType):
+        return [name, getattr(value, "__func__", None), value.__self__]
+    if isinstance(value, FunctionType):
+        enclosed = [cell.cell_contents for cell in value.__closure__ or ()]
+        return [name, value.__code__, value.__defaults__, value.__kwdefaults__, enclosed]
+    if isinstance(value, CodeType):
+        return [value.co_code, value.co_consts, value.co_names]
+    return [name, vars(value)] if hasattr(value, "__dict__") else None

@@ -7,35 +7,53 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.learning.inflection import InflectionModel
+from postlens.learning.negation import HeadModel
 from postlens.models.linear import LinearModel
 from postlens.models.morphology import Analyser, lemma_dictionary
 from postlens.models.syntax import Parser, parse_posts
 from postlens.operators.analysis import analyze
 from postlens.operators.normalize import normalize
 from postlens.operators.partitioning import gather_brands
+from postlens.operators.tokens import form_counts
 from postlens.sources.drop_folder import DropFolder
-from postlens.sources.folders import exists, require_apart
-from postlens.sources.store import MAX_BRANDS, replace_brands
-from postlens.sources.tables import collect_settings, store_table
+from postlens.sources.folders import require_apart
+from postlens.sources.store import MAX_BRANDS, read_beside, replace_brands
+from postlens.sources.tables import collect_settings
 from postlens.sources.wordlists import WordLists
 from postlens.sources.workspace import work_table
 
 _log = logging.getLogger(__name__)
 
+# The tables beside the preprocessed posts: what gave no post, and the files that batch runs have read.
+REJECTS = "_quarantine/rejects"
+FILES_READ = "_progress/files"
+
 
 @dataclass(frozen=True)
 class Preprocessor:
     """Everything that decides how scraped records become analysed posts.
 
-    ``date_formats`` are Spark datetime patterns for dates in neither standard form. With ``load_analyser``, words
-    that the dictionary lacks get their lemma from that analyser. With ``load_parser``, negation follows that parser's
-    dependency trees instead of word order.
+    ``date_formats`` are Spark datetime patterns for dates in neither standard form. Words that the dictionary lacks get
+    their lemma from ``load_analyser`` or from learned ``inflections``, and stay as written with neither.
+
+    Negation follows a post's dependency tree, from ``load_parser`` or among the stored ``parses``. Without a tree it
+    follows the ``head_model`` if there is one, and else word order.
     """
 
     lists: WordLists
     date_formats: Sequence[str] = ()
     load_analyser: Callable[[], Analyser] | None = None
     load_parser: Callable[[], Parser] | None = None
+    inflections: InflectionModel | None = None
+    parses: DataFrame | None = None
+    head_model: HeadModel | None = None
+
+    def __post_init__(self) -> None:
+        if self.load_analyser and self.inflections:
+            raise ValueError("An analyser gives every word a lemma, so learned inflections would go unused")
+        if self.load_parser and (self.parses is not None or self.head_model):
+            raise ValueError("A parser gives every post a tree, so stored trees or predicted heads would go unused")
 
     def apply(self, records: DataFrame, model: LinearModel | None = None) -> DataFrame:
         """Normalise and analyse records with a unique ``post_id``, ``date``, ``title`` and ``post_text``.
@@ -46,13 +64,17 @@ class Preprocessor:
         if self.load_analyser:
             lemmas = lemma_dictionary(posts, lists, self.load_analyser, known=lists.lemmas)
             lists = replace(lists, lemmas=work_table(lemmas, "lemmas"))
+        elif self.inflections:
+            lemmas = self.inflections.complete(lists.lemmas, form_counts(posts, lists))
+            lists = replace(lists, lemmas=work_table(lemmas, "lemmas"))
         elif not lists.has_lemmas:
             _log.warning(
                 "The lemma dictionary is empty and no analyser is set, so words stay as written and inflected forms "
                 "will match no topic keyword, slang entry or model term. Give a dictionary or an analyser."
             )
-        parses = parse_posts(posts, self.load_parser, lists.language) if self.load_parser else None
-        return analyze(posts, lists, parses, model)
+        parses = parse_posts(posts, self.load_parser, lists.language) if self.load_parser else self.parses
+        heads = self.head_model.heads(F.col("combined_text"), lists.language)["head_pos"] if self.head_model else None
+        return analyze(posts, lists, parses, model, heads)
 
 
 def refresh_brands(records: DataFrame, output: str, preprocessor: Preprocessor) -> DataFrame:
@@ -61,13 +83,8 @@ def refresh_brands(records: DataFrame, output: str, preprocessor: Preprocessor)
 
 
 def quarantine_of(output: str) -> str:
-    """Where the rejects of a preprocessed table are kept. Readers of the table skip folders with an underscore."""
-    return f"{output.rstrip('/')}/_quarantine/rejects"
-
-
-def files_read_into(output: str) -> str:
-    """Where a preprocessed table lists the files that batch runs have read, with their ``folder`` and status."""
-    return f"{output.rstrip('/')}/_progress/files"
+    """Where a plain preprocessed table keeps its rejects. Readers of the table skip folders with an underscore."""
+    return f"{output.rstrip('/')}/{REJECTS}"
 
 
 def run_preprocess(drop: DropFolder, output: str, preprocessor: Preprocessor) -> DataFrame:
@@ -82,12 +99,11 @@ def run_preprocess(drop: DropFolder, output: str, preprocessor: Preprocessor) ->
         files = exports.file_report().withColumn("folder", F.lit(drop.root))
         accepted = files.where(F.col("status") == "ok").groupBy("brand").sum("good_records")
         sizes = dict(collect_settings(accepted, "brand", MAX_BRANDS))
-        posts = preprocessor.apply(gather_brands(exports.posts(), sizes))
-        stored = replace_brands(posts, output, emptied=[brand for brand, size in sizes.items() if not size])
-
-        for rows, location in ((exports.rejects(), quarantine_of(output)), (files, files_read_into(output))):
-            if exists(drop.spark, location):
-                earlier = drop.spark.read.schema(rows.schema).parquet(location).where(~F.col("brand").isin(list(sizes)))
+        beside = {}
+        for name, rows in {FILES_READ: files, REJECTS: exports.rejects()}.items():
+            if (stored := read_beside(drop.spark, output, name, rows.schema)) is not None:
+                earlier = stored.where(~F.col("brand").isin(list(sizes)))
                 rows = rows.unionByName(earlier.join(files.select("file_path"), "file_path", "left_anti"))
-            store_table(rows.hint("rebalance"), location)
-        return stored
+            beside[name] = rows.hint("rebalance")
+        posts = preprocessor.apply(gather_brands(exports.posts(), sizes))
+        return replace_brands(posts, output, [brand for brand, size in sizes.items() if not size], beside)

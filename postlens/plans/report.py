@@ -6,15 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.insights import overview
-from postlens.operators.history import stack
+from postlens.insights.summary import Summary
 from postlens.operators.selection import EVERYTHING, Selection
 from postlens.sources.folders import checkpoint
-from postlens.sources.store import read_posts
+from postlens.sources.store import read_for_selection
 from postlens.sources.tables import store_table
+from postlens.sources.versions import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -58,18 +59,14 @@ class Report:
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables of the report by name."""
-        parts = (self.facets, self.kpis, self.sentiment_counts, self.daily_sentiment, self.topic_counts, self.preview)
+        parts = [self.facets, self.kpis, self.sentiment_counts, self.daily_sentiment, self.topic_counts]
+        if self.posts is not None:
+            parts.append(self.preview)
         return {part.__name__: part() for part in parts}
 
     def figures(self) -> DataFrame:
         """Every number of the report as one long table of ``(section, item, day, value)``."""
-        headline = ["posts", "avg_length", "positive_share", "negative_share"]
-        return stack(
-            _section(self.kpis().unpivot([], headline, "item", "value"), "kpi", "item", "value"),
-            _section(self.sentiment_counts(), "sentiment", "sentiment"),
-            _section(overview.daily_counts(self._totals), "daily", "sentiment", day=F.col("day")),
-            _section(overview.topic_counts(self._totals), "topic", "topic"),
-        )
+        return overview.figures(self._totals)
 
     def save(self, folder: str) -> None:
         """Store each table under its name, replacing an earlier report."""
@@ -79,15 +76,40 @@ class Report:
             list(pool.map(store_table, tables.values(), (f"{folder}/{name}" for name in tables)))
 
 
-def run_report(spark: SparkSession, scored: str, selection: Selection = EVERYTHING) -> Report:
-    """The report on a stored scored table."""
-    return Report(read_posts(spark, scored), selection)
+@dataclass(frozen=True, kw_only=True)
+class SummaryReport(Report):
+    """The same report from the ``cells`` of a summary, at a cost that does not grow with the posts.
+
+    ``posts`` are needed only for a search and for the preview, which is left out without them.
+    """
+
+    cells: DataFrame
+    posts: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if self.selection.search_pattern and self.posts is None:
+            raise ValueError("A summary holds no text, so a search needs the scored posts")
+
+    @cached_property
+    def _totals(self) -> DataFrame:
+        if self.selection.search_pattern:
+            return super()._totals
+        return checkpoint(overview.summed_daily_totals(self.selection.apply(self.cells)))
+
+    def facets(self) -> DataFrame:
+        """The sources, brands and labels to choose from and the date bounds, regardless of the selection."""
+        return overview.facets_of(self.cells)
+
+
+def run_report(
+    spark: SparkSession, scored: str, selection: Selection = EVERYTHING, version: int | None = None
+) -> Report:
+    """The report on a stored scored table, or on an earlier ``version`` of a versioned one."""
+    return Report(read_for_selection(spark, scored, version), selection)
 
 
-def _section(table: DataFrame, name: str, item: str, value: str = "posts", day: Column | None = None) -> DataFrame:
-    return table.select(
-        F.lit(name).alias("section"),
-        F.col(item).alias("item"),
-        F.lit(day).cast("date").alias("day"),
-        F.col(value).cast("double").alias("value"),
-    )
+def run_summary_report(
+    spark: SparkSession, summary: str, selection: Selection = EVERYTHING, posts: DataFrame | None = None
+) -> SummaryReport:
+    """The report on all posts that were added to a stored summary."""
+    return SummaryReport(cells=Summary(VersionedTable(spark, summary)).cells(), posts=posts, selection=selection)

@@ -46,7 +46,10 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified location, for use in tasks, which cannot reach Spark's own."""
+    """The Arrow file system and path for a qualified location, for use in tasks, which cannot reach Spark's own.
+
+    Arrow takes its credentials from the executor's environment, not from the session's Hadoop settings.
+    """
     if location.startswith("file:"):
         return fs.LocalFileSystem(), location.removeprefix("file:")
     return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", location), safe="/:@"))
@@ -64,6 +67,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """What matches a glob pattern within a folder, relative to that folder."""
+    root = qualified(spark, folder)
+    return [found.removeprefix(f"{root}/") for found in find(spark, f"{escape_glob(root)}/{pattern}")]
+
+
 def escape_glob(location: str) -> str:
     """A glob pattern that matches just this location, whatever characters it has."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -6,7 +6,7 @@ goes to ``.<table>.replaced/<time>`` beside the table, from where it can be move
 
 import datetime as dt
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -24,14 +24,30 @@ def replace_folder(spark: SparkSession, writer: DataFrameWriter, location: str)
         _swap(spark, staging, location, _new_archive(spark, location))
 
 
-def replace_partitions(spark: SparkSession, writer: DataFrameWriter, location: str, emptied: Collection[str]) -> None:
-    """Replace the partition folders that the writer has rows for, and those named in ``emptied`` by nothing."""
-    if not folders.exists(spark, location):
+def replace_partitions(
+    spark: SparkSession,
+    writer: DataFrameWriter,
+    location: str,
+    emptied: Collection[str],
+    beside: Mapping[str, DataFrameWriter],
+) -> None:
+    """Replace the partition folders that the writer has rows for, and those named in ``emptied`` by nothing.
+
+    ``beside`` are tables in folders of the table that describe its rows. They are switched first, so a run that stops
+    between two partitions leaves no rows that they fail to mention.
+    """
+    is_new = not folders.exists(spark, location)
+    if is_new and not beside:
         writer.parquet(location)
         return
     with _staged(spark, writer, location) as staging:
+        for name, side_writer in beside.items():
+            side_writer.parquet(f"{staging}/{name}")
+        if is_new:
+            folders.move(spark, staging, location)
+            return
         archive = _new_archive(spark, location)
-        for name in sorted({*_names_in(spark, staging, "*=*"), *emptied}):
+        for name in [*beside, *sorted({*folders.names_in(spark, staging, "*=*"), *emptied})]:
             _swap(spark, f"{staging}/{name}", f"{location}/{name}", f"{archive}/{name}")
 
 
@@ -41,7 +57,7 @@ def append_once(spark: SparkSession, writer: DataFrameWriter, location: str, bat
     if not folders.exists(spark, complete):
         with _staged(spark, writer, complete) as staging:
             folders.move(spark, staging, complete)
-    for name in _names_in(spark, complete, "part-*") + _names_in(spark, complete, "*=*/part-*"):
+    for name in folders.names_in(spark, complete, "part-*") + folders.names_in(spark, complete, "*=*/part-*"):
         folders.move(spark, f"{complete}/{name}", f"{location}/{name}")
 
 
@@ -81,8 +97,3 @@ def _new_archive(spark: SparkSession, location: str) -> str:
 def _beside(spark: SparkSession, location: str, suffix: str) -> str:
     parent, _, name = folders.qualified(spark, location).rpartition("/")
     return f"{parent}/.{name}.{suffix}"
-
-
-def _names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    root = folders.qualified(spark, folder)
-    return [found.removeprefix(f"{root}/") for found in folders.find(spark, f"{folders.escape_glob(root)}/{pattern}")]

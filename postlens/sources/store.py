@@ -1,55 +1,124 @@
-"""Stored posts: Parquet tables with one partition per brand, so that a brand filter reads only that brand's files.
+"""Stored posts: Parquet tables with one partition per brand.
 
+A location is a plain folder that any Parquet reader can open, unless it was made a
+:class:`~postlens.sources.versions.VersionedTable`. Then each function here publishes its whole change as one version.
 Each task writes one file per brand that it holds, so writers expect posts that are already gathered by brand.
 """
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Mapping
+from types import MappingProxyType
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from postlens.functions.files import PREPARED_NAMING, FileNaming, base_name, scanned_path
 from postlens.functions.text import or_empty
 from postlens.operators.items import record_id
-from postlens.operators.partitioning import BRAND_PART
+from postlens.operators.partitioning import BRAND_PART, estimated_bytes
 from postlens.session import batched_listing
-from postlens.sources.publishing import append_once, replace_folder, replace_partitions
+from postlens.sources import folders
+from postlens.sources.layout import STORED_DAY, brand_folder, brand_writer, restore_empty_brand
+from postlens.sources.publishing import append_once, batches_of, replace_folder, replace_partitions
+from postlens.sources.versions import VersionedTable
 
 # Each brand is a folder of a table, so far fewer are practical anyway.
 MAX_BRANDS = 1_000_000
+# The name of the posts among the tables of a version.
+POSTS = "posts"
 
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+_NO_TABLES = MappingProxyType({})
 
 
 def replace_table(posts: DataFrame, location: str) -> DataFrame:
     """Make the posts the whole content of a table once all are written, and return the stored table."""
-    replace_folder(posts.sparkSession, _by_brand(posts), location)
-    return read_posts(posts.sparkSession, location, posts.drop(BRAND_PART).schema)
+    spark = posts.sparkSession
+    if versions := VersionedTable.at(spark, location):
+        with versions.draft() as draft:
+            draft.replace(POSTS, posts, by_brand=True)
+    else:
+        replace_folder(spark, brand_writer(posts), location)
+    return read_posts(spark, location, posts.drop(BRAND_PART).schema)
+
 
+def replace_brands(
+    posts: DataFrame, location: str, emptied: Collection[str] = (), beside: Mapping[str, DataFrame] = _NO_TABLES
+) -> DataFrame:
+    """Replace the brands of the posts and the ``emptied`` ones, leave all others alone, and return the stored table.
 
-def replace_brands(posts: DataFrame, location: str, emptied: Collection[str] = ()) -> DataFrame:
-    """Replace the brands of the posts and the ``emptied`` ones, leave all others alone, and return the stored table."""
+    The tables ``beside`` the posts are replaced with them. Their names begin with an underscore.
+    """
     spark = posts.sparkSession
-    folder_of = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-    replace_partitions(spark, _by_brand(posts), location, [folder_of("brand", brand) for brand in emptied])
+    if versions := VersionedTable.at(spark, location):
+        with versions.draft() as draft:
+            draft.replace_brands(POSTS, posts, emptied)
+            for name, rows in beside.items():
+                draft.replace(name, rows)
+    else:
+        emptied_folders = [brand_folder(spark, brand) for brand in emptied]
+        writers = {name: rows.write for name, rows in beside.items()}
+        replace_partitions(spark, brand_writer(posts), location, emptied_folders, writers)
     return read_posts(spark, location, posts.drop(BRAND_PART).schema)
 
 
-def append_batch(posts: DataFrame, location: str, batch_id: int) -> None:
-    """Add posts to their brands, marked with their ``batch_id``. A batch that is given again doubles nothing."""
-    numbered = posts.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    append_once(posts.sparkSession, _by_brand(numbered), location, batch_id)
+def append_batch(posts: DataFrame, location: str, batch_id: int, beside: Mapping[str, DataFrame] = _NO_TABLES) -> None:
+    """Add posts, marked with their ``batch_id``, and rows ``beside`` them. A batch given again doubles nothing."""
+    spark, numbered = posts.sparkSession, posts.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if not (versions := VersionedTable.at(spark, location)):
+        for name, rows in beside.items():
+            append_once(spark, rows.write, f"{location}/{name}", batch_id)
+        append_once(spark, brand_writer(numbered), location, batch_id)
+    elif not versions.current().has_batch(batch_id):
+        # This tells a stream with another checkpoint that batch numbers are taken.
+        folders.touch(spark, batches_of(location))
+        with versions.draft() as draft:
+            draft.note_batch(batch_id)
+            draft.append(POSTS, numbered, by_brand=True)
+            for name, rows in beside.items():
+                draft.append(name, rows)
+
+
+def compact(spark: SparkSession, location: str, file_bytes: int = 128 * 2**20) -> DataFrame:
+    """Rewrite a table as files of about ``file_bytes`` that each hold one stretch of a brand's dates, and return it.
+
+    This merges the small files of streams, and lets a date filter skip whole files. Posts of one moment are split by
+    their id. No other job may write to a plain folder meanwhile; a versioned table refuses whichever comes second.
+    """
 
+    def in_date_ranges(posts: DataFrame) -> DataFrame:
+        files = max(math.ceil(estimated_bytes(posts) / file_bytes), 1)
+        return posts.repartitionByRange(files, "brand", "date", "post_id")
 
-def _by_brand(posts: DataFrame) -> DataFrameWriter:
-    return posts.drop(BRAND_PART).write.partitionBy("brand")
+    if not (versions := VersionedTable.at(spark, location)):
+        return replace_brands(in_date_ranges(read_posts(spark, location)), location)
+    with versions.draft() as draft:
+        draft.replace_brands(POSTS, in_date_ranges(versions.read(POSTS, draft.base)), digests=draft.base.digests(POSTS))
+    return read_posts(spark, location)
 
 
 def read_posts(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """Read stored posts. Without a schema, the columns of all files are matched by name and gaps are null."""
-    return _restore_empty_brand(_scan(spark, location, schema))
+    return restore_empty_brand(_scan(spark, location, schema)).drop(STORED_DAY)
+
+
+def read_for_selection(spark: SparkSession, location: str, version: int | None = None) -> DataFrame:
+    """Stored posts with the day by which a selection skips other dates. A versioned table also has earlier versions."""
+    if version is None:
+        return restore_empty_brand(_scan(spark, location))
+    versions = VersionedTable(spark, location)
+    return versions.read(POSTS, versions.version(version))
+
+
+def read_beside(spark: SparkSession, location: str, name: str, schema: StructType | None = None) -> DataFrame | None:
+    """A table that was stored beside the posts, or None if there is none of this name."""
+    if versions := VersionedTable.at(spark, location):
+        current = versions.current()
+        return versions.read(name, current, schema) if current.parts_of(name) else None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{location}/{name}") if folders.exists(spark, f"{location}/{name}") else None
 
 
 def read_prepared_posts(spark: SparkSession, location: str, naming: FileNaming = PREPARED_NAMING) -> DataFrame:
@@ -58,7 +127,7 @@ def read_prepared_posts(spark: SparkSession, location: str, naming: FileNaming =
     Besides a table partitioned by brand, the location may be a table that names each post's file in ``file_name``,
     or a folder with one Parquet file per brand. Each post without an id gets one from its file and row.
     """
-    posts = _scan(spark, location)
+    posts = _scan(spark, location).drop(STORED_DAY)
     own_name = base_name(scanned_path())
     if "brand" in posts.columns:
         brand = F.when(naming.matches(own_name), naming.brand(own_name)).otherwise(or_empty(F.col("brand")))
@@ -71,6 +140,8 @@ def read_prepared_posts(spark: SparkSession, location: str, naming: FileNaming =
 
 
 def _scan(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    if versions := VersionedTable.at(spark, location):
+        return versions.read(POSTS, schema=schema)
     try:
         reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
         with batched_listing(spark):
@@ -84,8 +155,3 @@ def _scan(spark: SparkSession, location: str, schema: StructType | None = None)
     # Spark guesses a partition column's type from the folder names, which would turn the brand 042 into 42.
     fields = [StructField("brand", StringType()) if field.name == "brand" else field for field in posts.schema]
     return spark.read.schema(StructType(fields)).parquet(location)
-
-
-def _restore_empty_brand(posts: DataFrame) -> DataFrame:
-    # An empty partition value is read back as null.
-    return posts.withColumn("brand", or_empty(F.col("brand")))

@@ -10,14 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from postlens.insights.summary import Summary
 from postlens.operators.partitioning import gather_brands
 from postlens.plans.enrich import Enrichment
-from postlens.plans.preprocess import Preprocessor, files_read_into, quarantine_of
+from postlens.plans.preprocess import FILES_READ, REJECTS, Preprocessor
 from postlens.sources.drop_folder import FILE_SCHEMA, DropFolder
-from postlens.sources.folders import exists, require_apart
-from postlens.sources.publishing import append_once, batches_of
-from postlens.sources.store import append_batch, read_posts
+from postlens.sources.folders import exists, require_apart, touch
+from postlens.sources.publishing import batches_of
+from postlens.sources.store import append_batch, read_beside, read_posts
 from postlens.sources.tables import literal_table
 from postlens.sources.workspace import Workspace
 from postlens.streaming.runner import Inbox, StreamRun
@@ -76,13 +78,12 @@ class ExportWatcher:
                 lists.parquet(announced, "append")
 
     def _store_batch(self, files: DataFrame, batch_id: int) -> None:
-        spark = files.sparkSession
-        if exists(spark, files_read_into(self.output)):
-            taken = spark.read.schema("folder string, file_path string").parquet(files_read_into(self.output))
+        columns = StructType.fromDDL("folder string, file_path string")
+        if (taken := read_beside(files.sparkSession, self.output, FILES_READ, columns)) is not None:
             files = files.join(taken.where(F.col("folder") == self.drop.root), "file_path", "left_anti")
         with self.drop.exports_of(files).parsed_once() as exports:
-            append_once(spark, exports.rejects().hint("rebalance").write, quarantine_of(self.output), batch_id)
-            append_batch(self.preprocessor.apply(gather_brands(exports.posts())), self.output, batch_id)
+            posts = self.preprocessor.apply(gather_brands(exports.posts()))
+            append_batch(posts, self.output, batch_id, {REJECTS: exports.rejects().hint("rebalance")})
 
 
 def score_arrivals(raw_posts: DataFrame, output: str, enrichment: Enrichment, run: StreamRun) -> StreamingQuery:
@@ -92,3 +93,11 @@ def score_arrivals(raw_posts: DataFrame, output: str, enrichment: Enrichment, ru
         append_batch(enrichment.apply(batch), output, batch_id)
 
     return run.start(raw_posts, batches_of(output), store_batch)
+
+
+def summarize_arrivals(scored_posts: DataFrame, summary: Summary, run: StreamRun) -> StreamingQuery:
+    """Keep a summary current with a stream of scored posts. The stream numbers the batches, so it must add them all."""
+    numbers_taken = batches_of(summary.table.location)
+    if summary.table.current().batches:
+        touch(scored_posts.sparkSession, numbers_taken)
+    return run.start(scored_posts, numbers_taken, summary.add)
