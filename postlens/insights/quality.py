@@ -45,6 +45,41 @@ def _class_figures(label: str) -> Column:
     )
 
 
+def corrected_shares(explained: DataFrame, labels: DataFrame, z: float = 1.96) -> DataFrame:
+    """Each brand's share of each sentiment, corrected for the mistakes that the model makes on its judged posts.
+
+    This is the difference estimator of survey sampling. A judged post's error is 1 where only the person gives the
+    sentiment and -1 where only the model does, and the mean error is added to the ``model_share`` of all posts. The
+    result is unbiased if the judged posts are a random sample, so it is not clipped. ``margin`` is ``z`` standard
+    errors and shrinks to 0 as all posts are judged. The correction needs one judged post and the margin two.
+    """
+    label, count = F.col("label"), F.col("judged")
+
+    def tally(sentiment: str) -> Column:
+        return F.struct(
+            F.lit(sentiment).alias("sentiment"),
+            F.count_if(is_labelled(sentiment)).alias("predicted"),
+            F.count_if((label == sentiment) & ~is_labelled(sentiment)).alias("missed"),
+            F.count_if((label != sentiment) & is_labelled(sentiment)).alias("mistaken"),
+        )
+
+    brands = explained.join(labels, "post_id", "left").groupBy("brand").agg(
+        F.count("*").alias("posts"), F.count(label).alias("judged"), F.array(*map(tally, LABELS)).alias("tallies")
+    )
+    model_share = F.col("predicted") / F.col("posts")
+    mean_error = F.try_divide(F.col("missed") - F.col("mistaken"), count)
+    variance = (F.col("missed") + F.col("mistaken") - count * mean_error * mean_error) / (count - 1)
+    return brands.select("*", F.inline("tallies")).select(
+        "brand",
+        "sentiment",
+        "posts",
+        "judged",
+        model_share.alias("model_share"),
+        (model_share + mean_error).alias("corrected_share"),
+        F.when(count > 1, z * F.sqrt((1 - count / F.col("posts")) * variance / count)).alias("margin"),
+    )
+
+
 def calibration(judged_posts: DataFrame) -> DataFrame:
     """Accuracy against mean confidence, per predicted sentiment and tenth (``band``) of the confidence scale."""
     # As a double, a confidence on the edge of a band could fall just short of it.
