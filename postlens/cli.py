@@ -5,7 +5,7 @@ import datetime as dt
 import logging
 import sys
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.functions.files import EXPORT_NAMING, PREPARED_NAMING, FileNaming
 from postlens.functions.sentiment import DEFAULT_BLEND, LABELS, Blend
 from postlens.insights.engagement import engagement
+from postlens.insights.quality import corrected_shares
+from postlens.insights.search_index import SearchIndex
+from postlens.insights.summary import Summary
+from postlens.learning.inflection import InflectionModel
+from postlens.learning.negation import HeadModel
 from postlens.learning.sentiment import BayesClassifier, held_out_accuracy
 from postlens.models.linear import MODEL_INPUT_LIMIT, LinearModel
 from postlens.models.morphology import load_ending_rules
 from postlens.models.transformer import onnx_transformer
-from postlens.operators.scoring import SentimentModel
+from postlens.operators.normalize import with_combined_text
+from postlens.operators.partitioning import spread
+from postlens.operators.scoring import SentimentModel, explain_scores
 from postlens.operators.selection import Selection, is_valid_pattern
 from postlens.plans.enrich import Enrichment, ResumableRun
-from postlens.plans.preprocess import Preprocessor, quarantine_of, run_preprocess
+from postlens.plans.lemmas import complete_dictionary
+from postlens.plans.negation import learn_heads
+from postlens.plans.preprocess import REJECTS, Preprocessor, run_preprocess
 from postlens.plans.promotion import run_promotion
-from postlens.plans.report import Report, run_report
+from postlens.plans.publish import run_publish
+from postlens.plans.report import Report, run_report, run_summary_report
 from postlens.plans.score import run_score
 from postlens.plans.stories import merge_scrape, story_table
 from postlens.plans.workflow import STAGES, run_workflow
@@ -32,11 +42,12 @@ from postlens.sources.drop_folder import DropFolder
 from postlens.sources.exports import ExportFormat
 from postlens.sources.folders import qualified, require_apart
 from postlens.sources.retail_lists import retail_word_lists
-from postlens.sources.store import read_posts, read_prepared_posts
+from postlens.sources.store import compact, read_beside, read_for_selection, read_posts, read_prepared_posts
 from postlens.sources.tables import require_unique, store_table
+from postlens.sources.versions import VersionedTable
 from postlens.sources.wordlists import WordLists
 from postlens.streaming import monitors
-from postlens.streaming.ingest import ExportWatcher
+from postlens.streaming.ingest import ExportWatcher, summarize_arrivals
 from postlens.streaming.runner import Inbox, StreamRun
 
 Arguments = argparse.Namespace
@@ -77,8 +88,14 @@ def _preprocess(spark: SparkSession, args: Arguments) -> None:
     """Turn the CSV exports of a drop folder into analysed posts, replacing their brands in the output."""
     stored = run_preprocess(_drop_folder(spark, args), args.preprocessed, _preprocessor(spark, args))
     _announce(stored, args.preprocessed)
-    rejects = spark.read.parquet(quarantine_of(args.preprocessed))
-    print(f"{rejects.count():,} rejected records are in {quarantine_of(args.preprocessed)}")
+    print(f"{read_beside(spark, args.preprocessed, REJECTS).count():,} rejected records are beside them")
+
+
+def _rejects(spark: SparkSession, args: Arguments) -> None:
+    """Show the records and files that preprocessing has set aside, with the reason for each."""
+    if (rejects := read_beside(spark, args.preprocessed, REJECTS)) is None:
+        raise FileNotFoundError(f"No exports were preprocessed into {args.preprocessed}")
+    _deliver(rejects, args.output)
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
@@ -103,7 +120,44 @@ def _engagement(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Report on a selection of the scored table."""
-    _deliver_report(run_report(spark, args.scored, _selection(spark, args)), args.output)
+    _deliver_report(run_report(spark, args.scored, _selection(spark, args), args.version), args.output)
+
+
+def _summarize(spark: SparkSession, args: Arguments) -> None:
+    """Add scored posts to a summary: as one numbered batch, or all that has arrived in their folder as a stream."""
+    require_apart(spark, args.summary, args.scored)
+    posts, summary = read_posts(spark, args.scored), Summary.create(spark, args.summary)
+    if args.checkpoint:
+        feed = Inbox(spark, args.scored, posts.schema).watch()
+        summarize_arrivals(feed, summary, StreamRun(args.checkpoint, args.interval)).awaitTermination()
+    else:
+        _announce_batch(args.batch, summary.add(posts, args.batch))
+
+
+def _summary_report(spark: SparkSession, args: Arguments) -> None:
+    """Report on a selection from a summary, without reading posts."""
+    posts = read_for_selection(spark, args.posts) if args.posts else None
+    _deliver_report(run_summary_report(spark, args.summary, _selection(spark, args), posts), args.output)
+
+
+def _index(spark: SparkSession, args: Arguments) -> None:
+    """Add a numbered batch of scored posts to a search index."""
+    require_apart(spark, args.index, args.scored)
+    posts = spread(read_posts(spark, args.scored))
+    _announce_batch(args.batch, SearchIndex.create(spark, args.index).add(posts, args.batch))
+
+
+def _search(spark: SparkSession, args: Arguments) -> None:
+    """Find the posts of a selection through a search index."""
+    _deliver(SearchIndex(VersionedTable(spark, args.index)).select(_selection(spark, args)), args.output)
+
+
+def _shares(spark: SparkSession, args: Arguments) -> None:
+    """Show each brand's sentiment shares, corrected by people's judgements, with their margins of error."""
+    posts = read_prepared_posts(spark, args.preprocessed, _prepared_naming(args))
+    texts = posts.select("post_id", "brand", "processed_text", "tags")
+    explained = explain_scores(texts, _model(spark, args), _blend(args))
+    _deliver(corrected_shares(explained, spark.read.parquet(args.labels)), args.output)
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
@@ -131,6 +185,43 @@ def _enrich(spark: SparkSession, args: Arguments) -> None:
         _announce(enrichment.run(raw_posts, args.scored), args.scored)
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Preprocess and score the brands that changed since the last run, and publish all brands as a new version."""
+    enrichment = Enrichment(_preprocessor(spark, args), _model(spark, args), _blend(args))
+    run = run_publish(spark, args.raw_posts, args.scored, enrichment, args.keep)
+    print(f"Version {run.version}: {len(run.redone)} brands redone, {len(run.reused)} reused, {len(run.removed)} gone")
+
+
+def _versions(spark: SparkSession, args: Arguments) -> None:
+    """Show a table's versions and the folders that none of them uses. With --keep, begin such a table."""
+    if args.keep is not None:
+        VersionedTable.create(spark, args.table, args.keep)
+    if not (table := VersionedTable.at(spark, args.table)):
+        raise FileNotFoundError(f"{args.table} is not a versioned table")
+    current = table.current()
+    print(f"Versions {current.oldest_kept} to {current.number} are kept" if current.number else "No version yet")
+    for folder in table.unused_folders():
+        print(f"unused: {folder}")
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a table of posts as files that each hold one stretch of a brand's dates."""
+    _announce(compact(spark, args.table), args.table)
+
+
+def _learn_lemmas(spark: SparkSession, args: Arguments) -> None:
+    """Learn inflection from the dictionary, complete it for the posts, and show the held-out accuracy."""
+    require_apart(spark, args.folder, *filter(None, [args.word_lists, args.lemmas]))
+    complete_dictionary(_training_texts(spark, args), _word_lists(spark, args), args.folder)
+    _deliver(spark.read.parquet(f"{args.folder}/accuracy"), None)
+
+
+def _learn_negation(spark: SparkSession, args: Arguments) -> None:
+    """Learn from dependency trees which word a negator governs, and show the accuracy beside the next word's."""
+    learn_heads(_training_texts(spark, args), spark.read.parquet(args.parses), args.folder)
+    _deliver(spark.read.parquet(f"{args.folder}/accuracy"), None)
+
+
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a scrape of loaded posts into the table of each story's latest version."""
     stories = story_table(spark, args.stories)
@@ -185,10 +276,29 @@ def _loader(name: str) -> Callable:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
-def _preprocessor(spark: SparkSession, args: Arguments) -> Preprocessor:
+def _training_texts(spark: SparkSession, args: Arguments) -> DataFrame:
+    require_apart(spark, args.folder, args.raw_posts)
+    return spread(with_combined_text(spark.read.parquet(args.raw_posts)).select("post_id", "combined_text"))
+
+
+def _word_lists(spark: SparkSession, args: Arguments) -> WordLists:
     lists = WordLists.read(spark, args.word_lists) if args.word_lists else retail_word_lists(spark)
+    if args.lemmas:
+        lists = replace(lists, lemmas=spark.read.parquet(args.lemmas).select("word", "lemma"))
     lists.validate()
-    return Preprocessor(lists, args.date_formats, args.analyser, args.parser)
+    return lists
+
+
+def _preprocessor(spark: SparkSession, args: Arguments) -> Preprocessor:
+    return Preprocessor(
+        _word_lists(spark, args),
+        args.date_formats,
+        args.analyser,
+        args.parser,
+        InflectionModel.load(spark, args.inflections) if args.inflections else None,
+        spark.read.parquet(args.parses).select("post_id", "heads") if args.parses else None,
+        HeadModel.load(spark, args.head_model) if args.head_model else None,
+    )
 
 
 def _model(spark: SparkSession, args: Arguments) -> SentimentModel:
@@ -215,6 +325,10 @@ def _announce(stored: DataFrame, location: str) -> None:
     print(f"{stored.count():,} posts are in {location}")
 
 
+def _announce_batch(batch_id: int, was_new: bool) -> None:
+    print(f"Batch {batch_id} {'is added' if was_new else 'was added before'}")
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         store_table(result, output)
@@ -237,7 +351,8 @@ def _parser() -> Parser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, locations: str, *option_groups: Callable, names: Collection[str] = ()) -> Parser:
-        options = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
+        name = command.__name__.lstrip("_").replace("_", "-")
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         if names:
             options.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
@@ -249,19 +364,36 @@ def _parser() -> Parser:
 
     add(_validate, "drop quarantine", _drop_options, _output_options)
     add(_preprocess, "drop preprocessed", _drop_options, _text_options)
+    add(_rejects, "preprocessed", _output_options)
     add(_score, "preprocessed scored", _prepared_options, _model_options)
     add(_promote, "preprocessed labels weights trial scored", _prepared_options, _scoring_options)
     add(_engagement, "scored", _output_options)
-    add(_report, "scored", _selection_options, _output_options)
+    add(_shares, "preprocessed labels", _prepared_options, _model_options, _output_options)
+    report = add(_report, "scored", _selection_options, _output_options)
+    report.add_argument("--version", type=int, help="of a versioned table; default: the newest")
+    batch = {"type": int, "metavar": "NUMBER", "help": "a batch of this number is added only once"}
+    feeds = add(_summarize, "scored summary", _stream_options).add_mutually_exclusive_group(required=True)
+    feeds.add_argument("--batch", **batch)
+    feeds.add_argument("--checkpoint", help="where the stream keeps its progress")
+    summary_report = add(_summary_report, "summary", _selection_options, _output_options)
+    summary_report.add_argument("--posts", metavar="SCORED", help="the summarised posts, for a search or a preview")
+    add(_index, "scored index").add_argument("--batch", required=True, **batch)
+    add(_search, "index", _selection_options, _output_options)
     run = add(_run, "drop folder", _drop_options, _text_options, _model_options, _selection_options, _output_options)
     run.add_argument("--start-at", choices=STAGES, default=STAGES[0], help="reuse the tables of the stages before")
     enrich = add(_enrich, "raw_posts scored", _text_options, _model_options)
     enrich.add_argument("--steps", type=int, help="store brands in this many groups, and resume a stopped run")
+    keep = {"type": int, "metavar": "VERSIONS", "help": "retire all but this many of the newest versions"}
+    add(_publish, "raw_posts scored", _text_options, _model_options).add_argument("--keep", required=True, **keep)
+    add(_versions, "table").add_argument("--keep", **keep)
+    add(_compact, "table")
     add(_merge, "raw_posts stories", _text_options)
     watch = add(_watch, "drop preprocessed checkpoint", _drop_options, _text_options)
     watch.add_argument("--pause", type=float, metavar="SECONDS", help="keep running, and wait this long between looks")
     add(_monitor, "inbox figures checkpoint", _stream_options, names=_MONITORS)
     add(_train, "preprocessed labels classifier")
+    add(_learn_lemmas, "raw_posts folder", _word_list_options)
+    add(_learn_negation, "raw_posts parses folder")
     add(_query, "tables", _output_options, names=CATALOG)
     return parser
 
@@ -284,11 +416,19 @@ def _stream_options(parser: Parser) -> None:
     parser.add_argument("--interval", help='keep running and look this often, such as "1 minute"')
 
 
+def _word_list_options(parser: Parser) -> None:
+    parser.add_argument("--word-lists", metavar="FOLDER", help="the four word-list tables; default: built-in lists")
+    parser.add_argument("--lemmas", metavar="TABLE", help="a dictionary to use instead of that of the word lists")
+
+
 def _text_options(parser: Parser) -> None:
     group = parser.add_argument_group("text analysis")
-    group.add_argument("--word-lists", metavar="FOLDER", help="the four word-list tables; default: built-in lists")
+    _word_list_options(group)
     group.add_argument("--analyser", type=_loader, help='for words without a lemma: "endings", or module:loader')
+    group.add_argument("--inflections", metavar="MODEL", help="for words without a lemma: a model from learn-lemmas")
     group.add_argument("--parser", type=_loader, help="take negation from dependency trees: module:loader")
+    group.add_argument("--parses", metavar="TABLE", help="take negation from these stored trees where a post has one")
+    group.add_argument("--head-model", metavar="MODEL", help="for posts without a tree: a model from learn-negation")
     group.add_argument("--date-formats", nargs="+", default=(), metavar="PATTERN", help="more Spark datetime patterns")
 
 

@@ -22,11 +22,14 @@ from postlens.plans.workflow import run_workflow
 from postlens.queries import inputs
 from postlens.queries.inputs import ANALYSIS_COLUMNS, LABEL_COLUMNS, output_folder
 from postlens.sources.exports import ExportFormat
+from postlens.sources.store import compact, replace_table
 from postlens.sources.tables import store_table, table_path
+from postlens.sources.versions import VersionedTable
 
 PRICES_AND_DELIVERY_IN_SPRING = Selection(
     date_from=dt.date(2024, 2, 1), date_to=dt.date(2024, 5, 31), topics=["TOPIC_PRICING", "TOPIC_DELIVERY_TIME"]
 )
+MARCH = Selection(date_from=dt.date(2024, 3, 1), date_to=dt.date(2024, 3, 31), whole_end_day=True)
 
 
 def read_csv_exports(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,6 +80,14 @@ def brand_report(spark: SparkSession, tables: str) -> DataFrame:
     return report.figures()
 
 
+def compacted_month_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily series of March 2024, from the whole history after it was stored and compacted into date ranges."""
+    table = VersionedTable.create(spark, output_folder(spark, "history"), keep=1).location
+    replace_table(inputs.history(spark, tables), table)
+    compact(spark, table)
+    return run_report(spark, table, MARCH).daily_sentiment()
+
+
 def exports_to_report(spark: SparkSession, tables: str) -> DataFrame:
     """All three jobs in a row: from the drop folder to figures per brand and sentiment."""
     drop, preprocessor = inputs.restored_drop_folder(spark, tables), inputs.preprocessor(spark, tables)

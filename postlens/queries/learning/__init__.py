@@ -6,16 +6,53 @@ from pyspark.sql import functions as F
 from postlens.functions.sentiment import NEGATIVE, is_labelled
 from postlens.learning import graphs, odds, sentiment, topics
 from postlens.learning.clusters import Clusters
+from postlens.learning.inflection import InflectionModel
 from postlens.learning.keywords import suggest_keywords
+from postlens.learning.negation import HeadModel
 from postlens.learning.sentiment import BayesClassifier
 from postlens.learning.themes import Themes
+from postlens.operators.partitioning import partition_by_post
+from postlens.operators.tokens import form_counts
+from postlens.plans.lemmas import complete_dictionary
+from postlens.plans.negation import learn_heads
+from postlens.plans.preprocess import Preprocessor
 from postlens.plans.promotion import run_promotion
-from postlens.queries.inputs import LABEL_COLUMNS, history, human_labels, output_folder, prepared_posts
+from postlens.queries.inputs import (
+    ANALYSIS_COLUMNS,
+    LABEL_COLUMNS,
+    history,
+    human_labels,
+    output_folder,
+    prepared_posts,
+    raw_posts,
+    raw_texts,
+)
 from postlens.sources.tables import read_table, store_table, table_path
+from postlens.sources.wordlists import WordLists
 
 TOPIC_TEST_PERIOD_START = "2024-06-01"
 
 
+def guess_unknown_lemmas(spark: SparkSession, tables: str) -> DataFrame:
+    """A lemma for every word of the posts, by inflections learnt from the dictionary, which is stored completed."""
+    return complete_dictionary(raw_texts(spark, tables), WordLists.read(spark, tables), output_folder(spark, "lemmas"))
+
+
+def learn_negation_heads(spark: SparkSession, tables: str) -> DataFrame:
+    """The word that each negator of every post governs, by a model learnt from the stored dependency trees."""
+    parses = read_table(spark, tables, "post_parses")
+    return learn_heads(raw_texts(spark, tables), parses, output_folder(spark, "negation"))
+
+
+def analyze_text_learned(spark: SparkSession, tables: str) -> DataFrame:
+    """Each post's terms, tags and topics, with guessed lemmas for unlisted words and predicted heads without a tree."""
+    texts, lists = raw_texts(spark, tables), WordLists.read(spark, tables)
+    parses = read_table(spark, tables, "post_parses")
+    inflections = InflectionModel.learn(lists.lemmas, form_counts(texts, lists), output_folder(spark, "inflections"))
+    learned = Preprocessor(lists, inflections=inflections, parses=parses, head_model=HeadModel.train(texts, parses))
+    return learned.apply(partition_by_post(raw_posts(spark, tables))).select("post_id", "parsed", *ANALYSIS_COLUMNS)
+
+
 def fit_token_weights(spark: SparkSession, tables: str) -> DataFrame:
     """A stored table of term weights learnt from human labels, to replace the ready-made model."""
     weights = sentiment.fit_token_weights(prepared_posts(spark, tables), human_labels(spark, tables))

@@ -1,16 +1,21 @@
 """Selecting from the scored history and summing it up, exactly or by estimate."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.functions.sentiment import NEGATIVE
 from postlens.insights import estimates, labels, overview
+from postlens.insights.search_index import SearchIndex
+from postlens.insights.summary import Summary
 from postlens.insights.views import SavedViews
+from postlens.operators.partitioning import spread
 from postlens.operators.selection import Selection
 from postlens.queries.inputs import history, output_folder
 from postlens.sources.tables import read_table, store_table
 
 FEES_PATTERN = "(NEG_)?(тариф|купон)[а-яё]*"
 SERVICE_COMPLAINTS = Selection(sentiments=[NEGATIVE], topics=["TOPIC_DELIVERY_TIME", "TOPIC_CHATBOT"])
+SUMMARY_BATCHES = 3
 
 
 def report_facets(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,6 +33,14 @@ def saved_view_kpis(spark: SparkSession, tables: str) -> DataFrame:
     return _saved_views(spark, tables).kpis(history(spark, tables))
 
 
+def reports_from_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Every figure of every saved view, from a summary to which the history was added in three batches."""
+    posts, summary = history(spark, tables), Summary.create(spark, output_folder(spark, "summary"))
+    for batch_id in range(SUMMARY_BATCHES):
+        summary.add(posts.where(F.pmod("post_id", F.lit(SUMMARY_BATCHES)) == batch_id), batch_id)
+    return _saved_views(spark, tables).figures(summary.cells(), posts)
+
+
 def topic_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """The topics of every saved view, ranked by their posts."""
     return _saved_views(spark, tables).topic_ranking(history(spark, tables))
@@ -39,6 +52,14 @@ def search_posts(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("post_id", "brand", "date", "sentiment", "matches", "first_match", "snippet")
 
 
+def indexed_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The posts that each saved view with a search keeps, found through a stored trigram index of the history."""
+    index, views = SearchIndex.create(spark, output_folder(spark, "search-index")), _saved_views(spark, tables)
+    index.add(spread(history(spark, tables).drop("combined_text", "tags")), batch_id=0)
+    searches = {name: selection for name, selection in views.selections.items() if selection.search_pattern}
+    return index.matches(searches).select("view_name", "post_id", "sentiment")
+
+
 def daily_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """Posts per day and sentiment over the whole history."""
     return overview.daily_counts(overview.daily_totals(history(spark, tables)))

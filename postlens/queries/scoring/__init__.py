@@ -53,6 +53,11 @@ def evaluate_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     return quality.evaluate(_explained(spark, tables, only_judged=True))
 
 
+def corrected_brand_shares(spark: SparkSession, tables: str) -> DataFrame:
+    """Each brand's sentiment shares, corrected by human labels for the model's mistakes, with a margin of error."""
+    return quality.corrected_shares(_explained(spark, tables), inputs.human_labels(spark, tables))
+
+
 def confidence_calibration(spark: SparkSession, tables: str) -> DataFrame:
     """Whether more confident labels agree with people more often."""
     return quality.calibration(_explained(spark, tables, only_judged=True))

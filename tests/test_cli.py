@@ -86,3 +86,34 @@ def test_mistakes_end_with_a_message(run, tmp_path):
     assert "No stored posts" in run("report", tmp_path, code=1)
     assert "not a valid regular expression" in run("report", tmp_path, "--search", "(", code=1)
     assert "label_order" in run("score", tmp_path / "a", tmp_path / "b", "--onnx", tmp_path, code=1)
+
+
+def test_published_posts_reach_a_summary_and_an_index(spark, run, tmp_path, settings_folder):
+    raw, scored, summary, index = (tmp_path / name for name in ("raw", "scored", "summary", "index"))
+    posts = raw_posts(spark, {"title": "супер цены"}, {"title": "ужас", "file_name": "site_posts_b.csv"})
+    posts.write.parquet(str(raw))
+    settings = f"--word-lists={settings_folder}", f"--weights={settings_folder}/token_weights.parquet", "--keep=1"
+
+    assert "Version 1: 2 brands redone" in run("publish", raw, scored, *settings)
+    assert "2 posts" in run("compact", scored)
+    assert "Versions 2 to 2 are kept\nunused: " in run("versions", scored)
+    assert "is retired" in run("report", scored, "--version=1", code=1)
+    assert "is added" in run("summarize", scored, summary, "--batch=1")
+    assert "was added before" in run("summarize", scored, summary, "--batch=1")
+    assert "TOPIC_PRICING|    1" in run("summary-report", summary, "--brands=acme")
+    assert "is added" in run("index", scored, index, "--batch=1")
+    found = run("search", index, "--search=цен[аы]")
+    assert "супер цена" in found and "ужас" not in found
+
+
+def test_learnt_models_are_used_by_the_first_job(spark, run, tmp_path, small_tables):
+    raw, parses = (f"{small_tables}/{name}.parquet" for name in ("raw_posts", "post_parses"))
+    drop = write_files(tmp_path / "drop", {"site_posts_a.csv": "date,title,post_text\n,не щёлкает,\nbad\n"})
+
+    assert "unchanged_accuracy" in run("learn-lemmas", raw, tmp_path / "words", "--word-lists", small_tables)
+    assert "next_word_accuracy" in run("learn-negation", raw, parses, tmp_path / "heads")
+    models = f"--inflections={tmp_path}/words/model", f"--head-model={tmp_path}/heads/model"
+    run("preprocess", drop, tmp_path / "prepared", f"--lemmas={tmp_path}/words/lemmas.parquet", *models)
+
+    assert rows(spark.read.parquet(str(tmp_path / "prepared")), "processed_text") == [("NEG_щёлкать",)]
+    assert "wrong_cell_count" in run("rejects", tmp_path / "prepared")
