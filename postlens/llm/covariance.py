@@ -5,23 +5,27 @@ Tasks add up the squares of every centred dimension and of the sum of every two.
 so every total is an integer of unlimited size, and the result does not depend on the order or partitioning of rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import column, in_chunks
+from postlens.llm.batches import in_chunks
 from postlens.llm.vectors import matrix
 
 # The totals of all pairs of dimensions come together on one machine.
 MAX_DIMENSIONS = 4096
 
 _ROWS_AT_ONCE = 1024
-_LIMB_BITS = 32
+_STRIPE_TOTALS = 2**14
+_MERGE_TASKS = 256
+_STRIPE_SCHEMA = "stripe long, width long, totals binary"
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,7 @@ class Centre:
     @classmethod
     def of(cls, vectors: DataFrame) -> "Centre":
         """Add up the column ``vector``, lists of integers without nulls. Short ones are filled with zeros."""
-        totals = _exact_totals(vectors, _count_and_sums)
+        totals = _exact_totals(vectors, _count_and_sums, 1 + MAX_DIMENSIONS)
         return cls(sum(totals[:1]), totals[1:])
 
     @property
@@ -57,7 +61,7 @@ def covariance(vectors: DataFrame, centre: Centre) -> np.ndarray:
     """The covariance matrix with divisor n. Each entry is rounded once, from its exact value."""
     width = len(centre.sums)
     first, second = np.triu_indices(width)
-    squares = _exact_totals(vectors, partial(_squared_pair_sums, centre=centre))
+    squares = _exact_totals(vectors, partial(_squared_pair_sums, centre=centre), len(first))
     # Squares were taken around the rounded mean. Moving to the true one gives n^2 times each pair sum's variance.
     pair_variances = centre.count * squares - (centre.remainders[first] + centre.remainders[second]) ** 2
     variances = pair_variances[first == second] // 4
@@ -89,22 +93,47 @@ def _squared_pair_sums(vectors: pa.ListArray, centre: Centre) -> np.ndarray:
     return np.concatenate([np.zeros(0, object), *(np.einsum("ij,ij->i", sums, sums) for sums in pair_sums)])
 
 
-def _exact_totals(vectors: DataFrame, summands: Callable[[pa.ListArray], np.ndarray]) -> np.ndarray:
-    """Add up the Python integers that each chunk of vectors gives. They cross the shuffle as 32-bit limbs."""
-
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(0, object)
-        for chunk in in_chunks(batches, _ROWS_AT_ONCE):
-            shorter, totals = sorted((totals, summands(chunk["vector"])), key=len)
-            totals[: len(shorter)] += shorter
-        for limb in range(largest(totals).bit_length() // _LIMB_BITS + 1):
-            digits = np.sign(totals) * ((abs(totals) >> limb * _LIMB_BITS) % 2**_LIMB_BITS)
-            places = np.arange(len(totals))
-            yield pa.record_batch({"limb": np.full_like(places, limb), "place": places, "digit": digits.astype(int)})
-
-    limbs = vectors.select("vector").mapInArrow(task_totals, "limb long, place long, digit long")
-    summed = limbs.groupBy("limb", "place").agg(F.sum("digit").alias("digit")).toArrow()
-    limb, place, digit = (column(summed, name) for name in summed.column_names)
-    totals = np.zeros(place.max(initial=-1) + 1, object)
-    np.add.at(totals, place, digit.astype(object) << (limb * _LIMB_BITS).astype(object))
+def _exact_totals(vectors: DataFrame, summands: Callable[[pa.ListArray], np.ndarray], most: int) -> np.ndarray:
+    """Add up the Python integers, ``most`` of them at most, that each chunk of vectors gives.
+
+    A task packs its totals into a few rows, the **stripes**. A second stage adds up the stripes of many tasks, so what
+    is fetched does not grow with their number.
+    """
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _added(summands(chunk["vector"]) for chunk in in_chunks(batches, _ROWS_AT_ONCE))
+        for stripe, start in enumerate(range(0, len(totals), _STRIPE_TOTALS)):
+            yield _packed(stripe, totals[start : start + _STRIPE_TOTALS])
+
+    def of_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_packed(stripe, totals) for stripe, totals in _added_by_stripe(batches))
+
+    share = F.spark_partition_id() % max(_MERGE_TASKS // (most // _STRIPE_TOTALS + 1), 1)
+    stripes = vectors.select("vector").mapInArrow(of_task, _STRIPE_SCHEMA).withColumn("share", share)
+    merged = stripes.repartition("stripe", "share").sortWithinPartitions("stripe").mapInArrow(of_tasks, _STRIPE_SCHEMA)
+    fetched = merged.toArrow().sort_by("stripe").to_batches()
+    return np.concatenate([_added([]), *(totals for _, totals in _added_by_stripe(fetched))])
+
+
+def _added(parts: Iterable[np.ndarray]) -> np.ndarray:
+    totals = np.zeros(0, object)
+    for part in parts:
+        shorter, totals = sorted((totals, part), key=len)
+        totals[: len(shorter)] += shorter
     return totals
+
+
+def _added_by_stripe(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return ((stripe, _added(map(_unpacked, same))) for stripe, same in groupby(rows, key=itemgetter("stripe")))
+
+
+def _packed(stripe: int, totals: np.ndarray) -> pa.RecordBatch:
+    width = largest(totals).bit_length() // 8 + 1
+    packed = b"".join(total.to_bytes(width, signed=True) for total in totals)
+    return pa.record_batch({"stripe": [stripe], "width": [width], "totals": [packed]})
+
+
+def _unpacked(row: dict) -> np.ndarray:
+    totals = np.frombuffer(row["totals"], f"V{row['width']}").tolist()
+    return np.array([int.from_bytes(total, signed=True) for total in totals], object)
