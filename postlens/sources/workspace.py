@@ -1,9 +1,16 @@
 """Intermediate tables in the shared folder, where the loss of an executor cannot harm them."""
 
+import threading
+import uuid
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.session import temporary_settings
 from postlens.sources.folders import hadoop_path, new_work_folder
 
+_ADOPTER_SETTING = "spark.postlens.workTableFolder.{thread}"
+
 
 def work_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Store an intermediate result that a returned DataFrame will go on reading.
@@ -12,7 +19,8 @@ def work_table(rows: DataFrame, purpose: str) -> DataFrame:
     it is small. A stored table has a true size, so it is broadcast if that is under the threshold. If not, it is joined
     by a plain shuffle, whose hot keys adaptive execution can split.
     """
-    return _stored(rows, new_work_folder(rows.sparkSession, purpose))
+    adopter = rows.sparkSession.conf.get(_ADOPTER_SETTING.format(thread=threading.get_ident()), None)
+    return _stored(rows, f"{adopter}/{uuid.uuid4().hex}" if adopter else new_work_folder(rows.sparkSession, purpose))
 
 
 class Workspace:
@@ -32,6 +40,10 @@ class Workspace:
         self._tables += 1
         return f"{self._folder}/{self._tables}"
 
+    def adopting(self) -> AbstractContextManager[None]:
+        """Take in the work tables that this thread makes within a block. Their readers must not outlive the folder."""
+        return temporary_settings(self._spark, {_ADOPTER_SETTING.format(thread=threading.get_ident()): self._folder})
+
     def __enter__(self) -> "Workspace":
         return self
 
