@@ -1,36 +1,49 @@
 """Dropping boilerplate lines by their templates, with built-in Spark functions only.
 
-Lines are parsed as log messages are (He, Zhu, Zheng and Lyu, 2017). A token with a digit is a variable. The number of
+Lines are parsed as log messages are (He, Zhu, Zheng and Lyu, 2017). A token with a digit is masked. The number of
 tokens and the leading tokens then lead through a tree of fixed depth to a **leaf**, and only lines of one leaf are
-compared. Where a log parser updates a leaf's templates line by line, this uses counts, so that order plays no part:
-the **support** of a field is how often its leaf has that value in that place, and a field whose support is far below
-that of the rest of its line is a variable too.
+compared. Every further token is a **field**. Where a log parser updates a leaf's templates line by line, this uses
+counts, so that order plays no part: the **support** of a field is how often its leaf has that token in that place, and
+a field whose support is far below that of the rest of its line is a variable.
+
+In a large corpus, unrelated lines do share a few common words in the same places. So a template counts only if it is
+far commoner than the rates of its words can explain.
 """
 
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.arrays import using
 from postlens.llm.frames import IDENTITY, identity, with_facts
 from postlens.llm.hot_keys import salted_join
+from postlens.operators.history import stack
 from postlens.sources.workspace import Workspace, work_table
 
 WILDCARD = "<*>"
+# A template must be this many times commoner than chance, and have at most this probability of being a coincidence.
+MIN_LIFT, MAX_COINCIDENCE = 10, 1e-9
+# Rarer words count as having this rate, which errs towards keeping lines and bounds the table of rates.
+MIN_RATE = 1e-4
+# Added to the number of words, so that those of a handful of lines do not pass for common ones.
+UNSEEN_WORDS = 1000
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 _TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
 _DROPPED_LINES = "array<struct<line_no: int, template: string, documents: long>>"
+# The letters of a mask, which has one for each field of a line.
+_CONSTANT, _VARIABLE = "c", "v"
 
 
 @dataclass(frozen=True)
 class LineDedup:
-    """Drops every line whose template occurs in at least ``min_documents`` documents with different texts.
+    """Drops every line that occurs, or whose template does, in at least ``min_documents`` different texts.
 
-    ``depth`` is the number of leading tokens in the tree. At least the share ``similarity`` of a line's other fields
-    must be constant, so prose that merely begins alike forms no template. A field is one token; a line with more than
-    ``fields`` tokens after the leading ones is compared, whole, as that many equal runs of tokens.
+    ``depth`` is the number of leading tokens in the tree. At least the share ``similarity`` of a line's fields must be
+    constant, with at most ``max_variable_run`` variables in a row, so a line with a passage of its own forms no
+    template. The rule is the same for lines of every length.
 
     Near copies of a page share most of their lines, and would all lose them. With ``keep_first``, the document with the
     smallest id keeps each template, as do its exact copies, so that nothing vanishes from the corpus altogether.
@@ -39,130 +52,150 @@ class LineDedup:
     min_documents: int = 5
     depth: int = 2
     similarity: float = 0.5
-    fields: int = 16
+    max_variable_run: int = 4
     keep_first: bool = False
 
     def __post_init__(self) -> None:
-        if self.min_documents < 2 or self.depth < 1 or self.fields < 1 or not 0 < self.similarity <= 1:
-            raise ValueError("min_documents must be 2 or more, depth and fields positive, and similarity in (0, 1]")
+        if self.min_documents < 2 or self.depth < 1 or self.max_variable_run < 0 or not 0 < self.similarity <= 1:
+            raise ValueError("Need min_documents >= 2, depth >= 1, max_variable_run >= 0 and a similarity in (0, 1]")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """All rows with ``text`` cleaned, and ``dropped_lines``: ``(line_no, template, documents)``, numbered from 0.
 
         Exact copies of a document and repeated rows count once, so they do not erase each other. Blank lines and lines
-        of only variables stay. A null text stays null, and a text that loses all its lines becomes empty. Ids may be
-        null or repeated.
+        of only masked tokens stay. Texts and lines of any length are read whole. A null text stays null, and a text
+        that loses all its lines becomes empty. Ids may be null or repeated, and an empty table gives no rows.
         """
         return with_facts(docs, self.recurring_lines(docs), lambda found: self._cleaned(found["lines"]))
 
     def recurring_lines(self, docs: DataFrame) -> DataFrame:
-        """The identity of each document with boilerplate, and its ``lines``: ``(line_no, constants, documents)``."""
+        """The identity of each document with boilerplate, and its ``lines``: ``(line_no, mask, documents)``."""
         with Workspace(docs.sparkSession, "line-templates") as space:
-            lines = space.store(self._parsed_lines(docs))
-            busy_leaves = space.store(lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents))
-            in_busy_leaves = salted_join(lines, busy_leaves, "leaf", space, "semi")
-            candidates = space.store(in_busy_leaves.withColumn("shape", _shape()))
-            templates = self._templates(candidates, space)
-            matched = space.store(salted_join(candidates.drop("leaf", "fields"), templates, "shape", space))
-            texts = matched.groupBy("template", "version").agg(F.min("doc_id").alias("doc_id"))
-            first_text = F.min(F.struct(*IDENTITY))["version"]
-            spread = texts.groupBy("template").agg(F.count("*").alias("documents"), first_text.alias("first_text"))
-            recurring = space.store(spread.where(F.col("documents") >= self.min_documents))
-            found = F.sort_array(F.collect_set(F.struct("line_no", "constants", "documents")))
+            parsed = space.store(self._parsed_lines(docs))
+            busy_leaves = space.store(parsed.groupBy("leaf").count().where(F.col("count") >= self.min_documents))
+            in_busy_leaves = salted_join(parsed, busy_leaves, "leaf", space, "semi")
+            lines = space.store(in_busy_leaves.withColumn("shape", F.xxhash64("line")))
+            places = lines.select(*IDENTITY, "line_no", "shape")
+
+            shapes = space.store(_spread(lines, "shape", "leaf"))
+            generalised = self._recurring_templates(lines, shapes, space)
+            verdicts = stack(generalised, shapes.where(F.col("documents") >= self.min_documents).drop("leaf"))
+            widest = F.max(F.struct("documents", "mask", "first_text")).alias("widest")
+            recurring = space.store(verdicts.groupBy("shape").agg(widest).select("shape", "widest.*"))
+
             spared = (F.col("version") == F.col("first_text")) & F.lit(self.keep_first)
-            dropped = salted_join(matched, recurring, "template", space).where(~spared)
+            dropped = salted_join(places, recurring, "shape", space).where(~spared)
+            found = F.sort_array(F.collect_set(F.struct("line_no", "mask", "documents")))
             return work_table(dropped.groupBy(*IDENTITY).agg(found.alias("lines")), "recurring-lines")
 
     def _parsed_lines(self, docs: DataFrame) -> DataFrame:
-        """Each line's leaf and the hashes of its fields. Field 0 is the leading tokens. No text leaves this step."""
+        """Each masked ``line`` with its leaf."""
         lines = docs.select(*identity(), F.split("text", "\n").alias("lines")).select(
             *IDENTITY, F.posexplode_outer("lines").alias("line_no", "line")
         )
-        tokens, width = F.col("tokens"), F.col("width")
-        leading = F.slice(tokens, 1, self.depth)
-
-        def field(place: Column) -> Column:
-            return F.when(place == 0, leading).otherwise(F.slice(tokens, self.depth + (place - 1) * width + 1, width))
-
-        last_place = F.ceil(F.greatest(F.size(tokens) - self.depth, F.lit(0)) / width).cast("int")
-        return (
-            lines.where(F.col("line").rlike(_TOKEN_WITHOUT_DIGIT))
-            .withColumn("tokens", _masked_tokens(F.col("line")))
-            .withColumn("width", self._field_width(tokens))
-            .select(
-                *IDENTITY,
-                "line_no",
-                F.xxhash64(F.size(tokens), leading).alias("leaf"),
-                F.transform(F.sequence(F.lit(0), last_place), lambda place: F.hash(field(place))).alias("fields"),
-            )
+        line = F.col("line")
+        spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+        masked = lines.where(line.rlike(_TOKEN_WITHOUT_DIGIT)).withColumn("line", _masked(line))
+        return masked.withColumn("leaf", F.xxhash64(spaces, F.substring_index(line, " ", self.depth)))
+
+    def _recurring_templates(self, lines: DataFrame, shapes: DataFrame, space: Workspace) -> DataFrame:
+        """Each distinct line whose template recurs, with its ``mask`` and the template's spread."""
+        sizes = shapes.groupBy("leaf").agg(F.count("*").alias("leaf_size"), F.sum("documents").alias("holders"))
+        mixed_leaves = space.store(sizes.where((F.col("leaf_size") > 1) & (F.col("holders") >= self.min_documents)))
+        compared = salted_join(shapes, mixed_leaves.drop("holders"), "leaf", space)
+        texts = lines.select("shape", "line").dropDuplicates(["shape"])
+        templates = self._templates(space.store(compared.join(texts, "shape")), space)
+
+        matched = salted_join(lines.select(*IDENTITY, "shape"), templates, "shape", space)
+        others, log_expected = F.col("documents") - 1, F.col("log_expected")
+        # The Chernoff bound on the chance that so many other lines match one line's template by accident.
+        log_coincidence = others * (1 + log_expected - F.ln(others))
+        recurring = _spread(matched, "template", "log_expected").where(
+            (F.col("documents") >= self.min_documents)
+            & (F.ln("documents") - log_expected >= math.log(MIN_LIFT))
+            & (log_coincidence <= math.log(MAX_COINCIDENCE))
         )
-
-    def _templates(self, lines: DataFrame, space: Workspace) -> DataFrame:
-        """The ``template`` of each distinct line that has one, and the places of its ``constants``."""
-        shapes = space.store(lines.groupBy("leaf", "fields").agg(F.count_distinct("version").alias("documents")))
-        needed = (F.ceil((F.size("fields") - 1) * self.similarity) + 1).cast("int")
-        values = shapes.select("leaf", "documents", "fields", _shape().alias("shape"), needed.alias("needed")).select(
-            "leaf", "documents", "shape", "needed", F.posexplode("fields").alias("place", "field")
+        found = salted_join(templates.drop("log_expected"), space.store(recurring), "template", space)
+        return found.select("shape", "documents", "mask", "first_text")
+
+    def _templates(self, shapes: DataFrame, space: Workspace) -> DataFrame:
+        """The ``template`` and ``mask`` of each distinct line that has one, and how many would match it by chance."""
+        tokens = F.split("line", " ")
+        fields = shapes.withColumn("fields", F.slice(tokens, self.depth + 1, F.size(tokens))).select(
+            "*", F.size("fields").alias("width"), F.posexplode("fields").alias("place", "token")
         )
-        values = values.withColumn("value", F.xxhash64("leaf", "place", "field"))
+        hashes = F.xxhash64("leaf", "place", "token").alias("value"), F.xxhash64("token").alias("word")
+        values = fields.select("shape", "leaf_size", "width", "documents", "place", *hashes)
         supports = values.groupBy("value").agg(F.sum("documents").alias("support"))
         supported = space.store(supports.where(F.col("support") >= self.min_documents))
 
-        ranked = F.sort_array(F.collect_list(F.struct("support", "place", "value")), asc=False)
-        weakest_needed = F.get("ranked", F.col("needed") - 1)["support"]
-        constant = F.filter("ranked", lambda field: field["support"] * 2 >= weakest_needed)
+        log_rate = F.ln(F.coalesce("rate", F.lit(MIN_RATE))).alias("log_rate")
+        needed = F.ceil(F.col("width") * self.similarity).cast("int")
+        weakest_needed = F.get(F.sort_array("supported.support", asc=False), needed - 1)
+        constants = using(weakest_needed, lambda weakest: F.filter("supported", lambda f: f["support"] * 2 >= weakest))
         return space.store(
-            salted_join(values, supported, "value", space)
-            .groupBy("shape", "needed")
-            .agg(ranked.alias("ranked"))
-            .where(F.size("ranked") >= F.col("needed"))
-            .select(
-                "shape",
-                F.xxhash64(F.sort_array(constant["value"])).alias("template"),
-                F.sort_array(constant["place"]).alias("constants"),
-            )
+            salted_join(values.drop("documents"), supported, "value", space)
+            .join(F.broadcast(_common_words(values, space)), "word", "left")
+            .groupBy("shape", "leaf_size", "width")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "support", "value", log_rate))).alias("supported"))
+            .where(F.size("supported") >= needed)
+            .select("shape", F.inline(F.transform(F.array(constants), _template_of)))
+            .where(~F.col("mask").contains(_VARIABLE * (self.max_variable_run + 1)))
         )
 
-    def _field_width(self, tokens: Column) -> Column:
-        return F.greatest(F.ceil((F.size(tokens) - self.depth) / self.fields), F.lit(1)).cast("int")
-
     def _cleaned(self, recurring: Column) -> Column:
         def without_recurring(lines: Column) -> Column:
             def described(line: Column) -> Column:
-                template = self._template_text(F.get(lines, line["line_no"]), line["constants"])
+                template = self._template_text(_masked(F.get(lines, line["line_no"])), line["mask"])
                 return F.struct(line["line_no"], template, line["documents"])
 
             kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), recurring["line_no"])
             text = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
             return _result(text, F.transform(recurring, described))
 
-        cleaned = _using(F.split("text", "\n"), without_recurring)
+        cleaned = using(F.split("text", "\n"), without_recurring)
         return F.when(recurring.isNull(), _result(F.col("text"), F.array())).otherwise(cleaned)
 
-    def _template_text(self, line: Column, constants: Column) -> Column:
-        def rendered(tokens: Column) -> Column:
-            def shown(token: Column, position: Column) -> Column:
-                place = F.floor((position - self.depth) / self._field_width(tokens)).cast("int") + 1
-                return F.when((position < self.depth) | F.array_contains(constants, place), token).otherwise(WILDCARD)
-
-            return F.array_join(F.transform(tokens, shown), " ")
+    def _template_text(self, line: Column, mask: Column) -> Column:
+        def shown(token: Column, kind: Column) -> Column:
+            return F.when(kind == _VARIABLE, WILDCARD).otherwise(token)
 
-        return _using(_masked_tokens(line), rendered)
+        kinds = F.split(F.concat(F.lit(_CONSTANT * self.depth), mask), "")
+        generalised = F.array_join(F.zip_with(F.split(line, " "), kinds, shown), " ")
+        return F.when(mask.contains(_VARIABLE), generalised).otherwise(line)
 
 
-def _masked_tokens(line: Column) -> Column:
+def _masked(line: Column) -> Column:
+    """The tokens of a line between single spaces, with a wildcard for each that has a digit."""
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
-    return F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
+    return F.trim(F.regexp_replace(masked, r"\s{2,}|[\t-\r]", " "))
 
 
-def _shape() -> Column:
-    return F.xxhash64("leaf", "fields")
+def _spread(lines: DataFrame, *key: str) -> DataFrame:
+    """For each key, the number of different texts that have it as ``documents``, and the hash of the first."""
+    texts = lines.groupBy(*key, "version").agg(F.min("doc_id").alias("doc_id"))
+    first_text = F.min(F.struct(*IDENTITY))["version"]
+    return texts.groupBy(*key).agg(F.count("*").alias("documents"), first_text.alias("first_text"))
 
 
-def _result(text: Column, dropped_lines: Column) -> Column:
-    return F.struct(text.alias("text"), dropped_lines.cast(_DROPPED_LINES).alias("dropped_lines"))
+def _common_words(values: DataFrame, space: Workspace) -> DataFrame:
+    """The words with a ``rate`` above ``MIN_RATE`` among all compared fields. There are fewer than its inverse."""
+    rates = values.groupBy("word").agg((F.count("*") / (values.count() + UNSEEN_WORDS)).alias("rate"))
+    return space.store(rates.where(F.col("rate") > MIN_RATE))
+
+
+def _template_of(constants: Column) -> Column:
+    def up_to(place: Column, previous: Column) -> Column:
+        return F.concat(F.repeat(F.lit(_VARIABLE), place - previous - 1), F.lit(_CONSTANT))
 
+    places = constants["place"]
+    mask = F.array_join(F.zip_with(places, F.array_prepend(places, -1), up_to), "")
+    return F.struct(
+        F.xxhash64(constants["value"]).alias("template"),
+        F.rpad(mask, F.col("width"), _VARIABLE).alias("mask"),
+        F.aggregate(constants["log_rate"], F.ln("leaf_size"), lambda total, one: total + one).alias("log_expected"),
+    )
 
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Spark would compute it anew for each element of an inner loop."""
-    return F.transform(F.array(value), use)[0]
+
+def _result(text: Column, dropped_lines: Column) -> Column:
+    return F.struct(text.alias("text"), dropped_lines.cast(_DROPPED_LINES).alias("dropped_lines"))

@@ -8,7 +8,6 @@ A shard is far too large for one task, so the same rounds also cut it into **ran
 bytes, which tells each range the slot at which it begins.
 """
 
-import json
 import math
 from bisect import bisect_right
 from collections import defaultdict
@@ -20,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.arrays import constant_list
 from postlens.llm.frames import unused_name
 from postlens.sources.workspace import Workspace
 
@@ -101,7 +101,7 @@ class HistogramSort:
         placement = {
             "size": size,
             "shard": F.floor(F.col(range_no) / per_shard).cast("int"),
-            "slot": F.get(_constant(first_slots, "array<long>"), F.col(range_no)) + number - 1,
+            "slot": F.get(constant_list(first_slots, "array<long>"), F.col(range_no)) + number - 1,
         }
         return (
             docs.withColumn(order, position)
@@ -178,15 +178,10 @@ def _boundaries_passed(position: Column, boundaries: Sequence[int]) -> Column:
     """How many of the sorted boundaries are at or below the position, by binary search."""
     # The position just before each boundary is used, as the one after the highest key has no 64-bit form.
     lasts = [dict(zip(("key", "tie"), divmod(boundary - 1, _TIES))) for boundary in boundaries]
-    table = _constant(lasts, "array<struct<key: long, tie: long>>")
-    steps = _constant([2**bit for bit in reversed(range(len(boundaries).bit_length()))], "array<int>")
+    table = constant_list(lasts, "array<struct<key: long, tie: long>>")
+    steps = constant_list([2**bit for bit in reversed(range(len(boundaries).bit_length()))], "array<int>")
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(table, passed + step - 1) < position, passed + step).otherwise(passed)
 
     return F.aggregate(steps, F.lit(0), advance)
-
-
-def _constant(values: list, array_type: str) -> Column:
-    """A long list as one literal. ``lit`` would make an expression of every element."""
-    return F.from_json(F.lit(json.dumps(values)), array_type)

@@ -1,11 +1,14 @@
-from collections import Counter
+import math
+import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from postlens.llm import queries
-from postlens.llm.line_dedup import LineDedup
+from postlens.llm.line_dedup import MAX_COINCIDENCE, MIN_LIFT, MIN_RATE, UNSEEN_WORDS, LineDedup
 from postlens.sources.tables import literal_table
-from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, stored, with_extras
+from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, stored, with_extras, words_of
 from tests.support import executed_plan
 
 LEGAL = prose("legal", 49)
@@ -24,11 +27,50 @@ def page(number: int) -> list[tuple[str, str | None]]:
         (f"Posted by {name} in the forum at 12:{number:02}", "Posted by <*> in the forum at <*>"),
         (f"{number} comments", "<*> comments"),
         (f"{number} {number * 7}", None),
-        (f"{LEGAL} {name}", f"{LEGAL.rsplit(' ', 2)[0]} <*> <*> <*>"),
+        (f"{LEGAL} {name}", f"{LEGAL} <*>"),
         ("Only four pages say this" if number < 4 else name, None),
     ]
 
 
+def plain_template_tree(texts: set[str]) -> dict[tuple[str, int], str]:
+    """The template of each line that should go, by its text and number."""
+    leaves, dropped = defaultdict(lambda: defaultdict(list)), {}
+    for text in texts:
+        for line_no, line in enumerate(text.split("\n")):
+            tokens = tuple("<*>" if re.search("[0-9]", token) else token for token in words_of(line))
+            if set(tokens) - {"<*>"}:
+                leaves[len(tokens), tokens[:2]][tokens].append((text, line_no))
+
+    def spread(places: list) -> int:
+        return len({text for text, _ in places})
+
+    mixed = [leaf for leaf in leaves.values() if len(leaf) > 1 and sum(map(spread, leaf.values())) >= 5]
+    words = Counter(token for leaf in mixed for tokens in leaf for token in tokens[2:])
+    rates = {word: max(count / (words.total() + UNSEEN_WORDS), MIN_RATE) for word, count in words.items()}
+    for tokens, places in (line for leaf in leaves.values() for line in leaf.items()):
+        dropped |= dict.fromkeys(places if spread(places) >= 5 else (), " ".join(tokens))
+    for leaf in mixed:
+        support, templates = Counter(), defaultdict(list)
+        for tokens, places in leaf.items():
+            support.update(dict.fromkeys(enumerate(tokens[2:]), spread(places)))
+        for tokens, places in leaf.items():
+            supports = [support[field] for field in enumerate(tokens[2:])]
+            if (weakest := sorted(supports)[-math.ceil(len(supports) / 2)]) >= 5:
+                fields = (token if own >= max(5, weakest / 2) else None for token, own in zip(tokens[2:], supports))
+                templates[(*tokens[:2], *fields)] += places
+        for template, places in templates.items():
+            expected, count = len(leaf) * math.prod(rates[token] for token in template[2:] if token), spread(places)
+            if count >= max(5, MIN_LIFT * expected) and "vvvvv" not in "".join("c" if t else "v" for t in template):
+                if (math.e * expected / (count - 1)) ** (count - 1) <= MAX_COINCIDENCE:
+                    dropped |= dict.fromkeys(places, " ".join(token or "<*>" for token in template))
+    return dropped
+
+
+def dropped_from(spark, texts: list[str]) -> dict[tuple[str, int], str]:
+    cleaned = LineDedup().apply(documents(spark, texts)).select("doc_id", "dropped_lines").collect()
+    return {(texts[doc_id], line.line_no): line.template for doc_id, lines in cleaned for line in lines}
+
+
 @pytest.fixture(scope="module")
 def cleaned(spark):
     given_rows = [(number, "\n".join(line for line, _ in page(number))) for number in range(8)]
@@ -78,16 +120,38 @@ def test_no_python_runs_on_the_executors(cleaned):
     assert not [step for step in ("Python", "Arrow", "Pandas") if step in executed_plan(cleaned)]
 
 
-def test_query_drops_every_line_of_five_texts_and_little_else(spark, tables):
+def test_one_rule_holds_at_every_length_and_paragraphs_with_text_of_their_own_stay(spark):
+    def with_every_third_variable(length: int, seed: int) -> str:
+        constants, variables = prose(length, length).split(), prose((length, seed), length).split()
+        return " ".join(variables[at] if at % 3 == 2 else constants[at] for at in range(length))
+
+    templated = [with_every_third_variable(length, seed) for length in (5, 18, 19, 66, 2000) for seed in range(10)]
+    half_unique = [f"{prose('shared', 162)} {prose(seed, own)}" for own in (5, 160) for seed in range(5)]
+
+    dropped = dropped_from(spark, templated + half_unique)
+
+    assert dropped.keys() == {(text, 0) for text in templated}
+    assert dropped == plain_template_tree({*templated, *half_unique})
+
+
+def test_distinct_lines_that_agree_in_common_words_by_chance_all_stay(spark):
+    chance, vocabulary = random.Random(0), prose("vocabulary", 300).split()
+    drawn = iter(chance.choices(vocabulary, [rank**-1.2 for rank in range(1, 301)], k=6 * 200_000))
+    lines = sorted({" ".join(words) for words in zip(*[drawn] * 6)})
+
+    assert dropped_from(spark, ["\n".join(lines[start::5000]) for start in range(5000)]) == {}
+
+
+def test_query_equals_a_plain_template_tree(spark, tables):
     texts = {row["doc_id"]: row["text"] for row in stored(tables, "documents")}
     spread = Counter(line for text in set(texts.values()) for line in set(text.split("\n")))
-    rare_lines_dropped = 0
+    expected = plain_template_tree(set(texts.values()))
 
     for row in queries.boilerplate_lines(spark, tables).collect():
-        lines, gone = texts.pop(row.doc_id).split("\n"), {line.line_no for line in row.dropped_lines}
+        text, gone = texts.pop(row.doc_id), {line.line_no: line.template for line in row.dropped_lines}
+        lines = text.split("\n")
         assert row.text == "\n".join(line for line_no, line in enumerate(lines) if line_no not in gone)
-        assert gone >= {line_no for line_no, line in enumerate(lines) if line.strip() and spread[line] >= 5}
-        rare_lines_dropped += sum(spread[lines[line_no]] == 1 for line_no in gone)
+        assert gone.keys() >= {line_no for line_no, line in enumerate(lines) if line.strip() and spread[line] >= 5}
+        assert gone == {at: expected[text, at] for at in range(len(lines)) if (text, at) in expected}
 
     assert not texts
-    assert rare_lines_dropped < 0.02 * len(spread)
