@@ -1,7 +1,8 @@
 """An M-tree over one shard of vectors, searched best first for many queries at once (Ciaccia, Patella, Zezula, 1997).
 
 The inner product is no metric. One more coordinate gives all stored vectors the same length, and then the highest
-product is the smallest Euclidean distance. Distances only prune; results are ranked by the products themselves.
+product is the smallest Euclidean distance. Distances only prune; results are ranked by the products themselves,
+which for integer vectors are exact at any size.
 """
 
 import heapq
@@ -32,7 +33,8 @@ class MTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, page_size: int = 128) -> None:
         if page_size < 2:
             raise ValueError("A page needs room for two entries")
-        self._ids, self._vectors, self._page_size = ids, vectors, page_size
+        self._ids, self._given, self._page_size = ids, vectors, page_size
+        self._vectors = vectors = vectors.astype(float, copy=False)
         squares = np.einsum("ij,ij->i", vectors, vectors)
         self._square_length = squares.max()
         self._points = np.column_stack([vectors, np.sqrt(self._square_length - squares)])
@@ -65,11 +67,14 @@ class MTree:
 
         ``excluded`` is an id for each query to leave out. Places that cannot be filled have the score minus infinity.
         """
-        best = _BestSoFar(len(queries), k)
+        given, queries = queries, queries.astype(float, copy=False)
         squares = np.einsum("ij,ij->i", queries, queries) + self._square_length
+        # No partial sum of a product exceeds half of this. Up to 2^53, doubles are exact too, and far quicker.
+        needs_integers = given.dtype.kind == self._given.dtype.kind == "i" and squares.max(initial=0) > 2**53
+        best = _BestSoFar(len(queries), k, object if needs_integers else float)
 
         def distances_of(who: np.ndarray, scores: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.maximum(squares[who, None] - 2 * scores, 0))
+            return np.sqrt(np.maximum(squares[who, None] - 2 * scores.astype(float, copy=False), 0))
 
         # A page waits in the queue with the queries that still need it, ordered by its smallest lower bound. Each
         # query's most promising child goes ahead of all that, so that every query has a tight radius early.
@@ -88,6 +93,8 @@ class MTree:
             self.products_computed += scores.size
             if not page.children:
                 ids = self._ids[page.rows[entries]]
+                if needs_integers:
+                    scores = given[who].astype(object) @ self._given[page.rows[entries]].astype(object).T
                 if excluded is not None:
                     scores[excluded[who, None] == ids] = -np.inf
                 best.offer(who, ids, scores)
@@ -104,9 +111,9 @@ class MTree:
 
 
 class _BestSoFar:
-    def __init__(self, queries: int, k: int) -> None:
+    def __init__(self, queries: int, k: int, score_type: type) -> None:
         self.ids = np.full((queries, k), NO_ID)
-        self.scores = np.full((queries, k), -np.inf)
+        self.scores = np.full((queries, k), -np.inf, score_type)
 
     def offer(self, who: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         improving = scores.max(axis=1) >= self.scores[who, -1]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.batches import column, in_chunks, map_cells
 from postlens.llm.m_tree import MTree
-from postlens.llm.vectors import finite_vectors, matrix
+from postlens.llm.vectors import finite_vectors, has_integers, matrix
 from postlens.operators.ranking import top_per_group
 
 _QUERIES_AT_ONCE = 2048
@@ -24,34 +24,45 @@ def top_inner_products(
 
     Both tables have ``vec_id`` and ``embedding``. Vectors are dealt by id into shards of about ``shard_rows``, so
     copies of one vector make no shard larger, and the queries are streamed through every shard in blocks. Ties go to
-    the smaller id. Scores are doubles, and are exact for integer components while products stay below 2^53.
+    the smaller id. If both tables have integer components, scores are exact decimals, or null beyond 38 digits, where
+    their nearest doubles rank them. Otherwise they are doubles.
 
     Rows without an id, or whose vector is null or has a null or non-finite component, take no part. Rows that share an
-    id count once. A shorter vector is filled with zeros. A query with fewer than ``k`` candidates gets them all.
+    id count once. A shorter vector is filled with zeros. A query with fewer than ``k`` candidates gets them all,
+    so an empty table gives no rows.
     """
     if k < 1 or shard_rows < 1:
         raise ValueError("k and shard_rows must be positive")
     shards = max(math.ceil(vectors.count() / shard_rows), vectors.sparkSession.sparkContext.defaultParallelism)
     stored = finite_vectors(vectors).select("*", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("cell"))
     asked = finite_vectors(queries).select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("cell"))
+    exact = has_integers(queries) and has_integers(vectors)
     found = map_cells(
         stored.withColumn("visitor", F.lit(False)).union(asked.withColumn("visitor", F.lit(True))),
-        partial(_search_shard, k=k, skip_own_id=skip_own_id),
-        "query_id long, vec_id long, score double",
+        partial(_search_shard, k=k, skip_own_id=skip_own_id, dtype=np.int64 if exact else float),
+        "query_id long, vec_id long, rounded double, exact decimal(38, 0)",
     )
-    ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    ranked = top_per_group(found, ["query_id"], [F.desc("rounded"), F.desc("exact"), "vec_id"], k)
+    score = F.col("exact" if exact else "rounded").alias("score")
+    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", score)
 
 
 def _search_shard(
-    stored: pa.RecordBatch, queries: Iterable[pa.RecordBatch], k: int, skip_own_id: bool
+    stored: pa.RecordBatch, queries: Iterable[pa.RecordBatch], k: int, skip_own_id: bool, dtype: type
 ) -> Iterator[pa.RecordBatch]:
-    vectors = matrix(stored["embedding"])
+    vectors = matrix(stored["embedding"], dtype=dtype)
     tree = MTree(column(stored, "vec_id"), vectors)
     for block in in_chunks(queries, _QUERIES_AT_ONCE):
-        query_ids = column(block, "vec_id")
-        ids, scores = tree.search(matrix(block["embedding"], vectors.shape[1]), k, query_ids if skip_own_id else None)
+        query_ids, asked = column(block, "vec_id"), matrix(block["embedding"], vectors.shape[1], dtype)
+        ids, scores = tree.search(asked, k, query_ids if skip_own_id else None)
         query, place = np.nonzero(scores > -np.inf)
+        best = scores[query, place]
+        whole = [int(score) if dtype is not float and abs(score) < 10**38 else None for score in best.tolist()]
         yield pa.record_batch(
-            {"query_id": query_ids[query], "vec_id": ids[query, place], "score": scores[query, place]}
+            {
+                "query_id": query_ids[query],
+                "vec_id": ids[query, place],
+                "rounded": best.astype(float),
+                "exact": pa.array(whole, pa.decimal128(38)),
+            }
         )

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -15,6 +16,11 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def has_integers(rows: DataFrame) -> bool:
+    """Whether the components of ``embedding`` have an integer type."""
+    return isinstance(rows.schema["embedding"].dataType.elementType, IntegralType)
+
+
 def matrix(vectors: pa.ListArray, width: int | None = None, dtype: type = float) -> np.ndarray:
     """Vectors as rows, filled with zeros or cut to ``width``, which by default is that of the longest."""
     lengths = vectors.value_lengths().to_numpy()

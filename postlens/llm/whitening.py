@@ -9,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from postlens.llm.batches import broadcast_model, struct_of
 from postlens.llm.covariance import Centre, covariance, largest
 from postlens.llm.frames import with_fields
+from postlens.llm.vectors import has_integers
 
 # Fine enough to keep all that a 32-bit float knows of a typical component of a unit vector.
 DEFAULT_STEPS = 2**24
@@ -46,7 +46,7 @@ class Whitening:
         """
         if steps < 1 or (components is not None and components < 1):
             raise ValueError("components and steps must be positive")
-        steps = 1 if _has_integers(vectors) else steps
+        steps = 1 if has_integers(vectors) else steps
         usable = _usable(vectors, steps)
         centre = Centre.of(usable)
         matrix = covariance(usable, centre)
@@ -98,10 +98,6 @@ class Whitening:
         )
 
 
-def _has_integers(vectors: DataFrame) -> bool:
-    return isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
-
-
 def _usable(vectors: DataFrame, steps: int) -> DataFrame:
     return vectors.select(F.explode(_on_grid(vectors, steps)).alias("vector"))
 
@@ -113,7 +109,7 @@ def _on_grid(vectors: DataFrame, steps: int) -> Column:
         scaled = component.cast("double") * steps
         return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
-    if _has_integers(vectors) and steps == 1:
+    if has_integers(vectors) and steps == 1:
         whole = F.col("embedding").cast("array<long>")
     else:
         whole = F.transform("embedding", rounded)

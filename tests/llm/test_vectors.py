@@ -7,7 +7,7 @@ from postlens.llm import queries
 from postlens.llm.embedding_dedup import cell_size, embedding_groups
 from postlens.llm.m_tree import MTree
 from postlens.llm.top_k_search import top_inner_products
-from postlens.sources.tables import table_path
+from postlens.sources.tables import literal_table, table_path
 from tests.llm.support import embeddings, smallest_reachable, with_extras
 from tests.support import assert_matches_sql, in_order, rows
 
@@ -58,6 +58,21 @@ def test_search_over_many_shards_equals_brute_force(spark):
     )
 
 
+@pytest.mark.parametrize("large", [2**27, 2**60])
+def test_integer_scores_are_exact_where_doubles_would_tie(spark, large):
+    vectors = [[large, *small] for small in np.random.default_rng(0).integers(-3, 4, (300, 3)).tolist()]
+    table = literal_table(spark, "vec_id long, embedding array<long>", enumerate(vectors))
+
+    found = top_inner_products(table.where("vec_id % 50 = 0"), table, 5)
+
+    products = np.array(vectors, object)[::50] @ np.array(vectors, object).T
+    assert sorted(map(tuple, found.collect())) == [
+        (own, rank, other, scores[other])
+        for own, scores in zip(range(0, 300, 50), products)
+        for rank, other in enumerate(sorted({*range(300)} - {own}, key=lambda row: (-scores[row], row))[:5], 1)
+    ]
+
+
 def test_search_has_defined_results_for_odd_rows(spark):
     usable = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [3.0]), (2, []), (3, [0.0, -1.0, 9.0]), (None, [9.0, 9.0])]
     table = with_extras(embeddings(spark, [*usable, *enumerate(UNUSABLE, 10)]), "cell", "visitor", "score", "rank")
