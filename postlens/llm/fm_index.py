@@ -12,41 +12,51 @@ _LOW_BITS = np.array([2**count - 1 for count in range(64)], np.uint64)
 
 
 class WaveletTree:
-    """A sequence of small numbers as one packed bit vector per level, with the nodes of a level side by side."""
+    """A sequence of small numbers as one packed bit vector per level, laid out as a wavelet matrix.
+
+    At every level all left children precede all right ones (Claude and Navarro, 2012), so a step down needs only the
+    level's number of zeros and no table of nodes.
+    """
 
     def __init__(self, values: np.ndarray, alphabet: int) -> None:
-        height = max((alphabet - 1).bit_length(), 1)
-        values = values.astype(np.min_scalar_type(2**height - 1))
+        values = values.astype(np.min_scalar_type(alphabet))
         self._levels = []
-        for shift in reversed(range(height)):
-            children = values >> shift
-            bits = np.pad((children & 1).astype(bool), (0, 64 - len(values) % 64))
-            words = np.packbits(bits, bitorder="little").view("<u8")
-            # A position moves to the start of its child, plus the equal bits that precede it within its own node.
-            sizes = np.bincount(children, minlength=2 ** (height - shift)).reshape(-1, 2)
-            moves = offsets_of(sizes.ravel())[:-1] - (np.cumsum(sizes, axis=0) - sizes).ravel()
-            self._levels.append((shift, words, offsets_of(np.bitwise_count(words)), moves))
-            values = values[np.argsort(children, kind="stable")]
+        for shift in reversed(range(max((alphabet - 1).bit_length(), 1))):
+            bits = (values >> shift & 1).astype(bool)
+            words = np.packbits(np.pad(bits, (0, 64 - len(values) % 64)), bitorder="little").view("<u8")
+            ones_before = offsets_of(np.bitwise_count(words)).astype(np.int32)
+            self._levels.append((shift, words, ones_before, len(values) - int(ones_before[-1])))
+            values = np.concatenate([values[~bits], values[bits]])
+        # The leaves lie in another order than their symbols, so each has a distance to its place in sorted order.
+        leaves = self._in_leaves(np.arange(alphabet), np.zeros(alphabet, np.int64))
+        self._to_sorted = (offsets_of(np.bincount(values, minlength=alphabet))[:-1] - leaves).astype(np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that the tree takes."""
+        return self._to_sorted.nbytes + sum(words.nbytes + counts.nbytes for _, words, counts, _ in self._levels)
 
     def sorted_range(self, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Where each symbol's occurrences from ``edges[0]`` up to ``edges[1]`` lie once the sequence is sorted."""
-        for shift, words, ones_before, moves in self._levels:
-            children = symbols >> shift
-            ones = _rank(words, ones_before, edges)
-            edges = np.where(children & 1, ones, edges - ones) + moves[children]
-        return edges
+        return self._in_leaves(symbols, edges) + self._to_sorted[symbols]
 
     def smallest(self, edges: np.ndarray) -> np.ndarray:
         """The smallest value from ``edges[0]`` up to ``edges[1]``, for ranges that are not empty."""
         nodes = np.zeros(edges.shape[1], np.int64)
-        for _, words, ones_before, moves in self._levels:
+        for _, words, ones_before, all_zeros in self._levels:
             ones = _rank(words, ones_before, edges)
             zeros = edges - ones
             only_ones = zeros[0] == zeros[1]
             nodes = 2 * nodes + only_ones
-            edges = np.where(only_ones, ones, zeros) + moves[nodes]
+            edges = np.where(only_ones, all_zeros + ones, zeros)
         return nodes
 
+    def _in_leaves(self, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        for shift, words, ones_before, all_zeros in self._levels:
+            ones = _rank(words, ones_before, edges)
+            edges = np.where(symbols >> shift & 1, all_zeros + ones, edges - ones)
+        return edges
+
 
 def _rank(words: np.ndarray, ones_before: np.ndarray, positions: np.ndarray) -> np.ndarray:
     word = positions >> 6
@@ -58,13 +68,18 @@ class FMIndex:
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray, owners: np.ndarray, alphabet: int) -> None:
         text = np.insert(symbols.astype(np.int64) + 1, offsets[1:], 0)
-        suffixes, self._common = _sorted_suffixes(text)
-        self._widen_left = _previous_smaller(self._common)
-        self._widen_right = len(text) - _previous_smaller(self._common[::-1])[::-1]
+        suffixes, common = _sorted_suffixes(text)
+        self._common = common.astype(np.min_scalar_type(-int(common.max()) - 2))
+        self._to_left, self._to_right = _steps_to_smaller(common), _steps_to_smaller(common[::-1])[::-1]
         self._transform = WaveletTree(text[suffixes - 1], alphabet + 1)
         self._owner_ids, owner_numbers = np.unique(owners, return_inverse=True)
         self._owners = WaveletTree(np.repeat(owner_numbers, np.diff(offsets) + 1)[suffixes], len(self._owner_ids))
 
+    @property
+    def nbytes(self) -> int:
+        """The memory that the index takes."""
+        return sum(part.nbytes for part in vars(self).values())
+
     def matching_statistics(self, symbols: np.ndarray, offsets: np.ndarray, readers: np.ndarray) -> np.ndarray:
         """For each position of the given passages, the longest match that starts there and has an earlier owner.
 
@@ -89,7 +104,7 @@ class FMIndex:
 
             deeper = np.where(self._common[edges[0]] >= self._common[edges[1]], edges[0], edges[1])
             lengths = np.where(found, lengths + 1, np.maximum(self._common[deeper], 0))
-            edges = np.where(found, extended, [self._widen_left[deeper], self._widen_right[deeper]])
+            edges = np.where(found, extended, [deeper - self._to_left[deeper], deeper + self._to_right[deeper]])
             edges[:, lengths == 0] = [[0], [len(self._common) - 1]]
         return statistics
 
@@ -116,10 +131,11 @@ def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return suffixes, np.pad(common, 1, constant_values=-1)
 
 
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each inner position, the nearest one before it with a smaller value. The first value must be the smallest."""
+def _steps_to_smaller(values: np.ndarray) -> np.ndarray:
+    """How far before each positive value the nearest smaller one lies. The first value must be the smallest."""
     previous = np.maximum(np.arange(len(values), dtype=np.int32) - 1, 0)
     searching = np.arange(1, len(values) - 1)
     while len(searching := searching[values[previous[searching]] >= values[searching]]):
         previous[searching] = previous[previous[searching]]
-    return previous
+    steps = (np.arange(len(values)) - previous) * (values > 0)
+    return steps.astype(np.min_scalar_type(steps.max()))

@@ -2,9 +2,10 @@
 
 Streaming every document through every shard would be quadratic, so shards are formed by content. The **anchor** of a
 window is the smallest hash among its short word sequences; equal windows have equal anchors. Text whose anchor occurs
-in two documents is cut out and sent to the anchor's **home**, which follows the first document that has it, so that a
-long copy travels in one piece. Each shard indexes what earlier documents sent and streams what later ones sent through
-the index. Anchors only route text: every removed word comes from the index's matching statistics.
+in two documents is cut out and sent to the anchor's **home**, a stretch of a few hundred words of the first
+document that has it. So a copy travels in few pieces, and the excerpts of one long text go to many homes. Each shard
+indexes what earlier documents sent and streams what later ones sent through the index. Anchors only route text: every
+removed word comes from the index's matching statistics.
 
 An anchor that more than ``crowd`` places share would make its home too large. There only the first holder is indexed,
 and the readers are spread over many shards. That settles nearly all of their windows. The rest, which may still repeat
@@ -40,7 +41,8 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 class SubstringDedup:
     """Removes every word of each ``window`` consecutive words that a document with a smaller id also has.
 
-    ``crowd`` and ``shard_bytes`` bound the memory of a task and have no influence on the result.
+    ``crowd`` and ``shard_bytes`` bound the memory of a task. Neither changes the result, but for this: a window whose
+    anchor more than ``crowd`` places share is routed by its 64-bit hash, and a collision could hide that it repeats.
     """
 
     window: int = 50
@@ -56,7 +58,7 @@ class SubstringDedup:
 
         Windows are judged on the input, and white space between the words that stay is kept. A null text stays null
         and has no words. Repeats within one document, or among rows with one id, stay. A row without an id counts as
-        later than all that have one.
+        later than all that have one. A text of any length is read whole, and an empty table gives no rows.
         """
         result = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, stop: long>>"
         spans = self.repeated_spans(docs)
@@ -85,7 +87,7 @@ class SubstringDedup:
         anchors = runs.groupBy("anchor").agg(
             F.min("doc_id").alias("first_doc"),
             F.max("doc_id").alias("last_doc"),
-            F.floor(F.min(F.col("offset") + F.col("start")) / _PASSAGE_WINDOWS).alias("block"),
+            F.floor(F.min_by(F.col("offset") + F.col("start"), "doc_id") / _PASSAGE_WINDOWS).alias("block"),
             F.count("*").alias("holders"),
         )
         shared = space.store(anchors.where(F.col("first_doc") < F.col("last_doc")))

@@ -5,12 +5,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from postlens.llm import queries
 from postlens.llm.batches import offsets_of
 from postlens.llm.fm_index import FMIndex, WaveletTree
+from postlens.llm.frames import IDENTITY, identity
 from postlens.llm.substring_dedup import SubstringDedup
 from postlens.sources.tables import literal_table
+from postlens.sources.workspace import Workspace
 from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, with_extras, words_of
 from tests.support import assert_matches_sql, in_order, rows
 
@@ -80,6 +83,30 @@ def test_removal_equals_brute_force_among_crowds_of_copies_and_shared_passages(s
     assert all(row.n_words - row.n_removed == len(words_of(row.text)) for row in result)
 
 
+def test_the_excerpts_of_one_long_text_are_spread_over_small_homes(spark):
+    words, chance = prose("long", 100_000).split(), random.Random(0)
+    texts = [" ".join(words), *(" ".join(words[at : at + 80]) for at in chance.sample(range(99_000), 2000))]
+    dedup, docs = SubstringDedup(), documents(spark, texts)
+
+    with Workspace(spark, "homes") as space:
+        whole = docs.select(*identity(), F.lit(0).cast("long").alias("offset"), "text")
+        homes = dedup._in_shards(dedup._passages(whole, IDENTITY, 10, space)).groupBy("home")
+        home_bytes = [size for _, size in homes.agg(F.sum(F.octet_length("text"))).collect()]
+    result = dedup.apply(docs).orderBy("doc_id").collect()
+
+    assert max(home_bytes) < sum(home_bytes) / 100
+    assert [words_of(row.text) for row in result] == kept_by_brute_force(texts, 50)
+
+
+def test_the_index_takes_under_eleven_bytes_a_word():
+    chance = np.random.default_rng(0)
+    symbols = np.unique((50_000 ** chance.random(300_000)).astype(int), return_inverse=True)[1]
+
+    index = FMIndex(symbols, np.arange(0, 300_001, 200), np.arange(1500), alphabet=int(symbols.max()) + 1)
+
+    assert index.nbytes < 11 * len(symbols)
+
+
 def test_odd_rows_have_defined_results_and_other_columns_stay(spark):
     given_rows = [
         (1, "a b c"), (1, "a b c"), (2, "x\na  b c\ny\tz a b c "), (2, "q r s q r s"), (None, "q r s t"), (3, None)
