@@ -13,6 +13,9 @@ import numpy as np
 
 from postlens.llm.batches import owners
 
+# Words advance together, a byte at a time. The few that are longer than this are quicker solved alone.
+_LONG_WORD_BYTES = 128
+
 
 class Lattices:
     """The lattices of many words, solved together. See :meth:`PieceVocabulary.matches` for ``pieces``.
@@ -29,8 +32,11 @@ class Lattices:
         # Each word has one more position than bytes, so the position after byte i of word w is i + w + 1.
         self._forward = np.zeros(len(pieces) + len(sizes) + len(lengths))
         best_lengths, runners_up = np.zeros(len(pieces), np.int64), np.zeros(len(pieces))
-        words = np.arange(len(sizes))
-        for depth in range(sizes.max(initial=0)):
+        for word in np.flatnonzero(sizes > _LONG_WORD_BYTES):
+            at = np.arange(offsets[word], offsets[word + 1])
+            self._forward[at + word + 1], best_lengths[at], runners_up[at] = _forward_pass(pieces[at], scores)
+        words = np.flatnonzero(sizes <= _LONG_WORD_BYTES)
+        for depth in range(sizes[words].max(initial=0)):
             words = words[sizes[words] > depth]
             at, rows = offsets[words] + depth, np.arange(len(words))
             options = self._forward[(at + words + 1)[:, None] - lengths] + scores[pieces[at]]
@@ -86,3 +92,16 @@ class Lattices:
                 if piece >= 0
             ]
         return self._choices_at[at]
+
+
+def _forward_pass(pieces: np.ndarray, scores: np.ndarray) -> tuple[list[float], list[int], list[float]]:
+    """After each byte of one word: the best score, the length of that path's last piece, and the second-best score."""
+    best, lengths, second = [0.0] + [-np.inf] * len(pieces), [0] * len(pieces), [-np.inf] * len(pieces)
+    ends, before = np.nonzero(pieces >= 0)
+    for end, back, score in zip(ends.tolist(), before.tolist(), scores[pieces[ends, before]].tolist()):
+        option = best[end - back] + score
+        if option > best[end + 1]:
+            second[end], best[end + 1], lengths[end] = best[end + 1], option, back + 1
+        elif option > second[end]:
+            second[end] = option
+    return best[1:], lengths, second

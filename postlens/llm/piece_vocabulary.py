@@ -1,5 +1,7 @@
 """The pieces of a SentencePiece model as arrays: a byte trie to find them, and their spellings to decode them."""
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -13,12 +15,16 @@ NO_PIECE = -1
 _SPACE_MARK = "▁"
 # As in SentencePiece, a character that has no piece scores this far below the worst piece.
 _UNKNOWN_PENALTY = 10
+# Zipf's law overrates the very commonest pieces, so ranks are counted from here.
+_FIRST_RANK = 10
+# Log-probabilities are multiples of this, so that they add up exactly in any order.
+_SCORE_STEP = 2.0**-20
 # Runs of spaces, a control character, a ligature and a capital: a model that normalises texts changes one of them.
 _PROBE = " a  \tﬁA "
 
 
 class PieceVocabulary:
-    """``scores[id]`` is the model's score of a piece, and ``scores[NO_PIECE]`` is minus infinity."""
+    """``scores[id]`` is the log-probability of a piece, and ``scores[NO_PIECE]`` is minus infinity."""
 
     def __init__(self, model: bytes) -> None:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -28,8 +34,9 @@ class PieceVocabulary:
         silent = {piece for piece in ids if processor.is_control(piece) or processor.is_unused(piece)}
         ordinary = sorted(set(ids) - silent - {unknown, *fallback.values()})
         spellings = {piece: names[piece].replace(_SPACE_MARK, " ").encode() for piece in ordinary}
-        if any(b" " in spelling.lstrip(b" ") for spelling in spellings.values()):
-            raise ValueError("Expected a model whose pieces have spaces only at their start")
+        self._neighbours = np.zeros((256, 256), bool)
+        for before, after in {pair for spelling in spellings.values() for pair in pairwise(spelling)}:
+            self._neighbours[before, after] = True
 
         self.prefix = " " * processor.normalize("a").startswith(_SPACE_MARK)
         keeps_text = processor.normalize(_PROBE) == (self.prefix + _PROBE).replace(" ", _SPACE_MARK)
@@ -38,6 +45,8 @@ class PieceVocabulary:
         self._fallback = np.array([fallback[byte] for byte in range(256)], np.int32) if fallback else None
 
         self.scores = np.array([*processor.get_score(ids), -np.inf])
+        if (self.scores[ordinary] % 1 == 0).all():
+            self.scores[ordinary] = _log_probabilities(self.scores[ordinary])
         self.scores[unknown] = self.scores[ordinary].min() - _UNKNOWN_PENALTY
         for byte, piece in fallback.items():
             self.scores[piece] = 0 if _continues(byte) else self.scores[unknown]
@@ -64,6 +73,13 @@ class PieceVocabulary:
         prefixed = (np.diff(bounds) > 0) & bool(self.prefix)
         return np.insert(data, bounds[:-1][prefixed], ord(" ")), bounds + offsets_of(prefixed)
 
+    def word_edges(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The offsets that no piece can reach across: where a text begins, and between bytes that no piece joins."""
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[1:-1] = ~self._neighbours[data[:-1], data[1:]] & ~_continues(data[1:])
+        is_edge[bounds] = True
+        return np.flatnonzero(is_edge)
+
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For words that lie at ``offsets``: at ``[i, n - 1]``, the piece of ``n`` bytes that ends with byte ``i``."""
         limits = np.repeat(offsets[1:], np.diff(offsets))
@@ -99,6 +115,12 @@ class PieceVocabulary:
         return byte_strings(np.delete(data, bounds[:-1][prefixed]), bounds - offsets_of(prefixed))
 
 
+def _log_probabilities(merge_scores: np.ndarray) -> np.ndarray:
+    """BPE merges the commonest pair first, so its order ranks pieces by frequency. Zipf's law does the rest."""
+    frequencies = 1 / (np.argsort(np.argsort(-merge_scores, kind="stable")) + _FIRST_RANK)
+    return np.round(np.log(frequencies / frequencies.sum()) / _SCORE_STEP) * _SCORE_STEP
+
+
 def _continues(byte: int | np.ndarray) -> bool | np.ndarray:
     """Whether a byte of UTF-8 is not the first of its character."""
     return byte & 0xC0 == 0x80

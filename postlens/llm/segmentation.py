@@ -1,10 +1,12 @@
 """Encoding texts into their N best SentencePiece segmentations, and decoding them.
 
-A segmentation scores the sum of its pieces' scores in the model. For a unigram model that is its log-probability. The
-scores of a BPE model are merge ranks, so its best path is a valid encoding but not always the one that merging gives.
+A segmentation scores the sum of its pieces' log-probabilities. A unigram model has these, and gets SentencePiece's own
+result. For a BPE model they are estimated from the order of its merges, which gives an encoding of about the same
+length as merging does, though not always with the same pieces.
 
-No piece reaches across the start of a word, so each distinct word is solved once. The N best paths of a text can differ
-only in the N - 1 words whose second-best paths lose least, and the backward search runs over just those.
+Texts are cut into **words** wherever no piece can reach across, and each distinct word is solved once. The N best paths
+of a text can differ only in the N - 1 words whose second-best paths lose least, and the backward search runs over just
+those.
 """
 
 from itertools import islice
@@ -45,7 +47,8 @@ class PieceCodec:
         The up to ``n_best - 1`` alternatives come best first. Each has its score and the ``edits`` that replace
         ``length`` of the best ids from ``start`` on; :func:`expand_segmentations` spells them out. ``lossless`` says
         that decoding gives the text back. Ties fall the same way whatever the other rows are. A null text counts as
-        empty: no ids, the score 0 and no alternatives.
+        empty: no ids, the score 0 and no alternatives. Texts of any length are encoded whole, repeated rows get equal
+        results, and an empty table gives no rows.
         """
         if n_best < 1:
             raise ValueError("n_best must be positive")
@@ -92,10 +95,7 @@ def expand_segmentations(encoded: DataFrame) -> DataFrame:
 
 def _encode(vocabulary: PieceVocabulary, texts: pa.Array, n_best: int) -> pa.Array:
     data, bounds = vocabulary.prepare(texts)
-    begins_word = np.zeros(len(data) + 1, bool)
-    begins_word[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
-    begins_word[bounds] = True
-    edges = np.flatnonzero(begins_word)
+    edges = vocabulary.word_edges(data, bounds)
     coded = byte_strings(data, edges).dictionary_encode()
     words, first_words = coded.indices.to_numpy(), np.searchsorted(edges, bounds)
 

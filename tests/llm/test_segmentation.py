@@ -1,11 +1,14 @@
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from postlens.llm import queries
 from postlens.llm.model_files import read_model, tokenizer_path
+from postlens.llm.piece_vocabulary import PieceVocabulary
 from postlens.llm.segmentation import PieceCodec, expand_segmentations
 from postlens.sources.tables import literal_table
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_extras
@@ -23,11 +26,16 @@ def codec(spark) -> PieceCodec:
     return PieceCodec(spark, tokenizer_path(queries.PIECE_MODEL))
 
 
-def best_scores_by_brute_force(processor, text: str, n_best: int) -> list[float]:
+@pytest.fixture(scope="module")
+def vocabulary() -> PieceVocabulary:
+    return PieceVocabulary(read_model(tokenizer_path(queries.PIECE_MODEL)))
+
+
+def best_scores_by_brute_force(processor, vocabulary, text: str, n_best: int) -> list[float]:
     @cache
     def scores(rest: str) -> list[float]:
         pieces = [(cut, processor.piece_to_id(rest[:cut])) for cut in range(1, len(rest) + 1)]
-        sums = [processor.get_score(piece) + tail for cut, piece in pieces if piece for tail in scores(rest[cut:])]
+        sums = [vocabulary.scores[piece] + tail for cut, piece in pieces if piece for tail in scores(rest[cut:])]
         return sorted(sums, reverse=True)[:n_best] if rest else [0.0]
 
     return scores(processor.normalize(text))
@@ -40,16 +48,22 @@ def segmentations(encoded) -> dict[int, list]:
     return found
 
 
-def test_n_best_equal_brute_force_and_all_decode_to_the_text(spark, codec, processor):
-    texts = [*SENTENCES, "  runs   of spaces ", *(prose(seed, 15) for seed in range(10))]
+def test_n_best_equal_brute_force_and_all_decode_to_the_text(spark, codec, processor, vocabulary):
+    texts = [*SENTENCES, "  runs   of spaces ", "ab" * 80, "theresthere" * 15, *(prose(seed, 15) for seed in range(10))]
 
     found = segmentations(codec.encode(documents(spark, texts), n_best=9))
 
     for doc_id, text in enumerate(texts):
-        assert [row.score for row in found[doc_id]] == best_scores_by_brute_force(processor, text, 9)
+        assert [row.score for row in found[doc_id]] == best_scores_by_brute_force(processor, vocabulary, text, 9)
         assert len({tuple(row.ids) for row in found[doc_id]}) == len(found[doc_id])
         for row in found[doc_id]:
-            assert (processor.decode(row.ids), sum(processor.get_score(row.ids))) == (text, row.score)
+            assert (processor.decode(row.ids), vocabulary.scores[row.ids].sum()) == (text, row.score)
+
+
+def test_texts_without_spaces_are_cut_into_short_words(vocabulary):
+    data, bounds = vocabulary.prepare(pa.array([prose(0, 5000).replace(" ", "\n"), "日本語の文章です。" * 500]))
+
+    assert np.diff(vocabulary.word_edges(data, bounds)).max() <= 20
 
 
 def test_odd_texts_survive_encoding_and_decoding(spark, codec):
@@ -103,3 +117,5 @@ def test_query_encodes_every_whole_text(spark, tables, processor):
         doc["doc_id"]: doc["text"] for doc in stored(tables, "documents")
     }
     assert all(row.lossless and all(other.score <= row.score for other in row.alternatives) for row in encoded)
+    own_length = sum(len(processor.encode(doc["text"])) for doc in stored(tables, "documents"))
+    assert sum(len(row.ids) for row in encoded) == pytest.approx(own_length, rel=0.02)
