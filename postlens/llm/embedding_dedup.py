@@ -43,7 +43,8 @@ def embedding_groups(
     pairs are counted inside tasks, never stored.
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing. A shorter vector is filled
-    with zeros. Rows that share an id count once, rows without one are left out, and other columns are ignored.
+    with zeros. Rows that share an id count once, rows without one are left out, and other columns are ignored. An
+    empty table gives no rows.
     """
     if not -1 <= min_cosine <= 1 or (cell_rows is not None and cell_rows < 1) or max_pivots < 1:
         raise ValueError("min_cosine must lie between -1 and 1, and cell_rows and max_pivots must be positive")

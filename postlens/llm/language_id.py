@@ -19,8 +19,8 @@ from postlens.sources.tables import collect_settings
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+LETTER = r"\p{L}"
 
-_LETTER = r"\p{L}"
 # Scripts without spaces have very long words, which enter a dictionary in parts.
 _WORD = re.compile(rb"\S{1,32}")
 _SHORT_WORD_BYTES = 4
@@ -46,8 +46,9 @@ class LanguageIdentifier:
         """Learn from ``text`` and ``lang``, using at most ``samples`` different whole texts of each language.
 
         Rows without a language or without a letter teach nothing. More than ``MAX_LANGUAGES`` languages are an error.
+        A dictionary holds as many of its language's commonest words as fit in ``dictionary_bytes``.
         """
-        labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+        labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         sizes = collect_settings(labelled.groupBy("lang").count(), "language", MAX_LANGUAGES)
         if not sizes:
             return cls({})
@@ -66,6 +67,7 @@ class LanguageIdentifier:
         that is below ``min_margin``; ``lang_pred`` is then only a guess. ``score`` grows from 0 at a tie, which goes to
         the commoner language, to 1 as the bytes saved grow. A lone language competes with using no dictionary.
         A null text, one without letters, and every text if no language was learned, is ``und``, rejected, and scores 0.
+        Rows are judged independently, so repeated ones get equal results.
         """
         judge = broadcast_model(docs.sparkSession, _Judge(self, min_margin))
         result = "lang_pred string, score double, margin double, rejected boolean"
@@ -90,7 +92,7 @@ class _Judge:
         winners, rows = sizes[: len(self._languages) or 1].argmin(axis=0), np.arange(len(texts))
         best = sizes[winners, rows]
         sizes[winners, rows] = np.iinfo(sizes.dtype).max
-        judged = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(False) & bool(self._languages)
+        judged = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(False) & bool(self._languages)
         saved = np.maximum(sizes.min(axis=0) - best, 0) * judged
         margins = saved / np.maximum(best + saved, 1)
         return struct_of(

@@ -22,7 +22,8 @@ def pack(pieces: DataFrame, capacity: int, groups: int = 256) -> DataFrame:
     """All rows with a ``sequence_id`` (from 0) and their ``offset`` there, which leaves no gaps.
 
     Rows need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an error. Ids may be
-    null, and repeated rows each get a place. See :func:`plan_packing` for ``groups``.
+    null, and repeated rows each get a place. Pieces of equal length are placed in an order that follows from their
+    ids, whatever the partitioning. An empty table gives no rows. See :func:`plan_packing` for ``groups``.
     """
     if groups < 1:
         raise ValueError("groups must be positive")

@@ -41,6 +41,7 @@ def plan_packing(histogram: Mapping[int, int], capacity: int, groups: int) -> li
     longest of its group. A linear program picks the combinations of those few sizes. Actual pieces then take the
     places, and best fit puts the small ones and any left over into the gaps that really remain. While that wastes
     more than a thousandth of the room, it is tried again with more pieces counting as large, and the best try stands.
+    The linear program is improved 200 times at most. Stopping there can cost sequences, but every piece is placed.
     """
     volume = sum(length * count for length, count in histogram.items())
     tries = []

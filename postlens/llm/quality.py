@@ -70,7 +70,8 @@ class QualityClassifier:
     def apply(self, docs: DataFrame) -> DataFrame:
         """All rows with a ``score`` from their whole ``text``, ``n_passages`` and the ``key_passage`` (from 0).
 
-        A null or blank text is one empty passage and gets a score like any other. Rows are scored independently.
+        A null or blank text is one empty passage and gets a score like any other. Rows are scored independently. Of
+        passages with equal attention, the first is the key one.
         """
         result = "score double, n_passages long, key_passage long"
         return with_fields(docs, map_texts(self._score, result, F.col("text")))

@@ -40,6 +40,7 @@ def simhash_groups(
 
     A null or blank text has the fingerprint zero and links like any other. Repeated rows get equal results. A row
     without an id links as usual, and a group of only such rows has a null ``component_id``. Other columns are ignored.
+    Every shingle of a text of any length votes, a tied bit is 0, and an empty table gives no rows.
     """
     return _memberships(docs, shingle_words, max_distance, tile).select(
         F.nullif(F.col("doc_id"), F.lit(LAST_ID)).alias("doc_id"),

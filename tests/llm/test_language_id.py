@@ -1,8 +1,10 @@
+import zlib
+
 import pytest
 
 from postlens.llm import queries
 from postlens.llm.language_id import LanguageIdentifier
-from postlens.sources.tables import literal_table, read_table
+from postlens.sources.tables import literal_table, read_table, table_path
 from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, stored, with_extras
 from tests.support import rows
 
@@ -88,3 +90,15 @@ def test_one_language_or_none_can_be_learned(spark):
         (1, "en", False), (2, "en", True), (3, "und", True)
     ]
     assert set(rows(none.apply(docs), "lang_pred", "rejected")) == {("und", True)}
+
+
+def test_held_out_labels_move_no_prediction(spark, small_tables, tmp_path):
+    docs = stored(small_tables, "documents")
+    held_out = {doc["doc_id"] for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 3 == 1}
+    relabelled = [doc | {"lang": "xx"} if doc["doc_id"] in held_out else doc for doc in docs]
+    literal_table(spark, DOCUMENT_SCHEMA, relabelled).write.parquet(table_path(str(tmp_path), "documents"))
+
+    predicted = rows(queries.document_languages(spark, str(tmp_path)))
+
+    assert predicted == rows(queries.document_languages(spark, small_tables))
+    assert {doc_id for doc_id, is_held_out, *_ in predicted if is_held_out} == held_out

@@ -1,12 +1,16 @@
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.llm import queries
 from postlens.llm.attention_pooling import forward, gradients, initial_weights
 from postlens.llm.quality import PASSAGE_WORDS, QualityClassifier, passage_features
-from postlens.sources.tables import literal_table
+from postlens.sources.tables import literal_table, read_table, table_path
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_extras
+from tests.support import rows
 
 
 def labels_of(spark, pairs):
@@ -92,3 +96,16 @@ def test_query_is_accurate_on_held_out_documents(spark, large_tables):
     for label in (0, 1):
         predicted = [row.predicted for row in scored if row.held_out and quality.get(row.doc_id) == label]
         assert predicted.count(label) > 0.95 * len(predicted)
+
+
+def test_held_out_labels_move_no_score(spark, small_tables, tmp_path):
+    docs, labels = (read_table(spark, small_tables, name) for name in ("documents", "labels"))
+    held_out = {doc_id for (doc_id,) in rows(docs, "doc_id") if zlib.crc32(str(doc_id).encode()) % 5 == 0}
+    flipped = F.when(F.col("doc_id").isin(held_out), 1 - F.col("quality")).otherwise(F.col("quality"))
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    labels.withColumn("quality", flipped).write.parquet(table_path(str(tmp_path), "labels"))
+
+    scored = rows(queries.quality_scores(spark, str(tmp_path)))
+
+    assert scored == rows(queries.quality_scores(spark, small_tables))
+    assert {doc_id for doc_id, is_held_out, *_ in scored if is_held_out} == held_out
