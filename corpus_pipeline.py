@@ -2,12 +2,15 @@
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns they were given, with ``n_chars``
 following any change of the text. Stages accept nulls in any column, repeated rows, extra columns and empty tables.
+They read texts of any length whole, and where documents tie, the one with the smallest id is the one that stays.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.language_id import LanguageIdentifier
+from postlens.llm.language_id import LETTER, LanguageIdentifier
 from postlens.llm.line_dedup import LineDedup
 from postlens.llm.model_files import tokenizer_path
 from postlens.llm.packing import pack
@@ -19,10 +22,23 @@ from postlens.operators.partitioning import spread
 from postlens.sources.tables import read_table
 from postlens.sources.workspace import Workspace, work_table
 
+_log = logging.getLogger(__name__)
+
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those too close to call or without any letter."""
-    judged = LanguageIdentifier.fit(docs).apply(_wrapped(spread(docs, "doc_id")))
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, identifier: LanguageIdentifier | None = None
+) -> DataFrame:
+    """Drop the documents whose language is too close to call, and those without any letter.
+
+    Unless an ``identifier`` is given, the languages are learned from the documents that have a ``lang``, with variants
+    such as ``en-US`` counting as ``en``. If none has, nothing can be judged: all with a letter stay, with a warning.
+    """
+    language = F.lower(F.regexp_substr("lang", F.lit(r"[^-_\s]+"))) if "lang" in docs.columns else F.lit(None)
+    identifier = identifier or LanguageIdentifier.fit(docs.withColumn("lang", language.cast("string")))
+    if not identifier.dictionaries:
+        _log.warning("No document has a language to learn from, so none is dropped for its language")
+        return docs.where(F.col("text").rlike(LETTER))
+    judged = identifier.apply(_wrapped(spread(docs, "doc_id")))
     return _rewritten(judged.where(~F.col("rejected")), F.lit(False))
 
 
@@ -59,13 +75,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply all stages to the table ``documents``, logging how many each keeps.
+
+    Each stage's result is stored as Parquet in the shared folder, and only the last one is left there.
+    """
     *cleaning, (_, packing) = STAGES
     docs = read_table(spark, sf_dir, "documents")
+    given = docs.count()
     with Workspace(spark, "corpus-stages") as space:
-        for _, stage in cleaning:
-            docs = space.store(stage(spark, docs, sf_dir))
-        return work_table(packing(spark, docs, sf_dir), "packed-corpus")
+        for name, stage in cleaning:
+            with Workspace(spark, name) as passing, passing.adopting():
+                docs = space.store(stage(spark, docs, sf_dir))
+            kept = docs.count()
+            _log.log(logging.WARNING if 2 * kept < given else logging.INFO, "%s kept %d of %d rows", name, kept, given)
+            given = kept
+        with space.adopting():
+            pieces = packing(spark, docs, sf_dir)
+        return work_table(pieces, "packed-corpus")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
