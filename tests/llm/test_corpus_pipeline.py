@@ -1,13 +1,18 @@
+import logging
+from pathlib import Path
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from postlens.llm import __main__ as command_line
 from postlens.llm import queries
 from postlens.llm.model_files import tokenizer_path
+from postlens.sources.folders import shared_folder
 from postlens.sources.tables import literal_table, read_table, table_path
-from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, stored, with_extras
+from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, stored, with_extras
 
 EXTRAS = "row", "score", "rejected", "dropped_lines", "n_removed", "identity", "piece"
 
@@ -43,10 +48,49 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_tables, tmp_pa
     assert [tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1]) for row in packed] == [row.text for row in cut]
 
 
+def test_a_corpus_without_labels_keeps_every_text_with_a_letter(spark, caplog):
+    kept = corpus_pipeline.keep_identified_languages(spark, documents(spark, ODD_TEXTS), "")
+
+    assert [row.text for row in kept.collect()] == ODD_TEXTS[4:]
+    assert "No document has a language" in caplog.text
+
+
+def test_variants_of_a_language_do_not_compete(spark, small_tables):
+    docs = read_table(spark, small_tables, "documents")
+    regional = docs.withColumn("lang", F.expr("if(doc_id % 2 = 0, upper(lang) || '-XX', lang)"))
+
+    plain, varied = (corpus_pipeline.keep_identified_languages(spark, given, "").count() for given in (docs, regional))
+
+    assert varied == plain > 0.95 * docs.count()
+
+
+def test_the_later_stages_take_null_empty_and_very_long_texts(spark):
+    texts = [*ODD_TEXTS, prose("long", 100_000)]
+
+    unlined, distinct, cut, packed = (
+        stage(spark, documents(spark, texts), "").orderBy("doc_id").collect() for _, stage in corpus_pipeline.STAGES[1:]
+    )
+
+    assert [row.text for row in unlined] == [row.text for row in cut] == texts
+    assert [row.text for row in distinct] == [None, *texts[3:]]
+    assert {row.doc_id for row in packed} == set(range(len(texts))) and packed[0].length == packed[1].length == 1
+
+
+def test_a_run_reports_each_stage_and_leaves_only_its_result(spark, small_tables, caplog):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+
+    with caplog.at_level(logging.INFO, corpus_pipeline.__name__):
+        pieces = corpus_pipeline.run(spark, small_tables)
+
+    assert [path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before] == ["packed-corpus"]
+    assert f"substring_dedup kept {pieces.select('doc_id').distinct().count()} of" in caplog.messages[-1]
+
+
 @pytest.fixture(scope="module")
 def empty_tables(spark, small_tables, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("empty"))
-    for name in ("documents", "labels", "embeddings"):
+    for name in ("documents", "labels", "embeddings", "benchmark"):
         read_table(spark, small_tables, name).limit(0).write.parquet(table_path(folder, name))
     return folder
 
