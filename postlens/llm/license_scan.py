@@ -1,16 +1,17 @@
 """Finding licence notices with a trained paragraph classifier, and confirming them against templates.
 
 A logistic regression over the word 1- to 3-grams of a paragraph chooses among the licence families and ``unknown``. It
-learns the families from damaged and embedded variants of their templates, and ``unknown`` from a sample of the corpus,
-from other licences and from mere mentions. Held-out examples calibrate its probabilities. A prediction is confirmed if
-the paragraph also holds most of a template of that family.
+learns the families from damaged, embedded and paired variants of their templates, and ``unknown`` from a sample of the
+corpus, from other licences, from mere mentions and from denials. Its probabilities are calibrated on wordings that a
+first fit has never seen. A prediction is confirmed if the paragraph also holds most of a template of that family.
 """
 
 import random
 import re
 import string
-from collections import Counter
-from collections.abc import Mapping, Sequence
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
 
@@ -28,13 +29,21 @@ from postlens.llm.training import Weights, descend, softmax
 from postlens.llm.words import Words, ascii_lower, between, text_bytes
 
 UNKNOWN = "unknown"
+# Many open licences begin by reserving all rights, so this family gives way to any other.
+RESERVED = "proprietary"
 
 # A line break ends a paragraph after a full sentence or before a blank line. Any other is taken for wrapping.
 _PARAGRAPH_BREAK = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)\s*")
 _WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 _LONGEST_NGRAM = 3
 _BACKGROUND_CHARACTERS = 2000
-_EXAMPLES_PER_FAMILY = 300
+_EXAMPLES_PER_FAMILY = 400
+_FOLDS = 5
+# A paragraph may name several families, which then share its probability.
+_MIN_SHARE = 0.01
+_SPELLINGS = dict.fromkeys(map(str.encode, wordings.LICENSE_SPELLINGS), wordings.LICENSE_SPELLINGS[0].encode())
+# The numbers of any word that no template has, and of the edge of a paragraph.
+_OTHER, _EDGE = 1, 2
 _FINDING = pa.struct(
     [
         ("family", pa.string()),
@@ -54,17 +63,23 @@ _FINDINGS = (
 def built_in_templates() -> dict[str, list[str]]:
     """For each family, its standard sentences and every way to grant it under each of its names."""
     return {
-        family: [grant.format(name) for name in wordings.NAMES.get(family, ()) for grant in wordings.GRANTS]
-        + wordings.NOTICES.get(family, [])
+        family: _notices_of(wordings.NAMES.get(family, ())) + wordings.NOTICES.get(family, [])
         for family in sorted(wordings.NAMES | wordings.NOTICES)
     }
 
 
 class NgramFeatures:
-    """The word n-grams of some texts, numbered. A paragraph's features are those of them that it contains."""
+    """The word n-grams of the ``texts``, numbered. A paragraph's features are those of them that it contains.
 
-    def __init__(self, texts: Sequence[str]) -> None:
-        self._words = pa.array(sorted({word for text in texts for word in _words(text)}), pa.large_binary())
+    All words outside the ``vocabulary`` count as one, and so do a paragraph's edges. That tells a name that stands
+    alone as a heading from one in the middle of a sentence about something else.
+    """
+
+    def __init__(self, vocabulary: set[bytes], texts: Sequence[str]) -> None:
+        spellings = sorted(vocabulary | _SPELLINGS.keys())
+        number_of = {word: number for number, word in enumerate(spellings, _EDGE + 1)}
+        self._words = pa.array(spellings, pa.large_binary())
+        self._numbers = np.array([*(number_of[_SPELLINGS.get(word, word)] for word in spellings), _OTHER])
         self._ngrams = pd.Index(np.unique(self._keys(texts)[1]))
 
     def __len__(self) -> int:
@@ -82,42 +97,58 @@ class NgramFeatures:
         data, bounds = text_bytes(pa.array(paragraphs, pa.large_string()))
         data = ascii_lower(data)
         words = Words.marked(data, bounds, between(data, "a", "z") | between(data, "0", "9") | (data >= 0x80))
-        numbers = np.append(pc.index_in(words.strings(), self._words).fill_null(-1).to_numpy() + 1, 0)
-        paragraph = np.append(owners(words.offsets), -1)
-        at = np.flatnonzero(numbers)
-        keys, found = numbers[at].astype(np.int64), []
-        for _ in range(_LONGEST_NGRAM):
-            found.append((paragraph[at], keys))
-            goes_on = (numbers[at + 1] > 0) & (paragraph[at + 1] == paragraph[at])
-            at = at[goes_on] + 1
-            keys = keys[goes_on] * (len(self._words) + 1) + numbers[at]
-        return tuple(np.concatenate(parts) for parts in zip(*found))
+        found = pc.index_in(words.strings(), self._words).fill_null(-1).to_numpy()
+        paragraph = owners(words.offsets)
+        # Paragraphs lie in a row, with enough edges between them that no n-gram has words of two.
+        places = np.arange(len(found)) + (paragraph + 1) * _LONGEST_NGRAM
+        numbers = np.full(len(found) + (len(paragraphs) + 1) * _LONGEST_NGRAM, _EDGE)
+        numbers[places] = self._numbers[found]
+        at, paragraph, base, ngrams = places[found >= 0], paragraph[found >= 0], len(self._numbers) + _EDGE, []
+        for before in range(_LONGEST_NGRAM):
+            keys = 0
+            for step in range(_LONGEST_NGRAM):
+                keys = keys * base + numbers[at - before + step]
+                if step >= before:
+                    ngrams.append((paragraph, keys))
+            # An n-gram is taken from its first known word only.
+            is_first = numbers[at - before - 1] <= _EDGE
+            at, paragraph = at[is_first], paragraph[is_first]
+        return tuple(np.concatenate(parts) for parts in zip(*ngrams))
 
 
 class Templates:
     """Notices as sets of words and word pairs, each weighing less the more families use it."""
 
     def __init__(self, templates: Mapping[str, Sequence[str]]) -> None:
-        terms = {family: [_terms(text) for text in texts] for family, texts in templates.items()}
-        families = Counter(term for sets in terms.values() for term in set().union(*sets))
-        self._weights = {
-            family: [{term: families[term] ** -2 for term in sorted(own)} for own in sets if own]
-            for family, sets in terms.items()
-        }
-
-    def similarity(self, paragraph: str, families: Sequence[str]) -> float:
-        """The largest share of any template of the families that the paragraph contains, by weight."""
-        present = _terms(paragraph)
-        return max(
-            sum(weight for term, weight in template.items() if term in present) / sum(template.values())
-            for family in families
-            for template in self._weights[family]
-        )
+        terms = [(family, own) for family, texts in templates.items() for text in texts if (own := _terms(text))]
+        users = Counter(term for _, term in {(family, term) for family, own in terms for term in own})
+        holders = defaultdict(list)
+        for number, (_, own) in enumerate(terms):
+            for term in own:
+                holders[term].append(number)
+        # Whole weights add up exactly, in whichever order a set gives its terms.
+        self._terms = {term: (np.array(own), 2**30 // users[term] ** 2) for term, own in holders.items()}
+        self._families = np.array([family for family, _ in terms])
+        self._totals = self._weights_of(holders.keys())
+
+    def similarity(self, paragraph: str, family: str | None = None) -> float:
+        """The largest share of any template, or of one of this family, that the paragraph contains, by weight."""
+        shares = self._weights_of(_terms(paragraph) & self._terms.keys()) / self._totals
+        return float((shares if family is None else shares[self._families == family]).max(initial=0))
+
+    def _weights_of(self, terms: Iterable[bytes]) -> np.ndarray:
+        sums = np.zeros(len(self._families), np.int64)
+        for templates, weight in map(self._terms.get, terms):
+            sums[templates] += weight
+        return sums
 
 
 @dataclass(frozen=True)
 class LicenseScanner:
-    """``classes[0]`` is ``unknown``. ``weights`` has a row for each feature and ``bias`` an entry for each class."""
+    """``classes[0]`` is ``unknown``. ``weights`` has a row for each feature and ``bias`` an entry for each class.
+
+    ``held_out_accuracy`` is the share of the examples of unseen wordings that the first fit got right.
+    """
 
     classes: list[str]
     features: NgramFeatures
@@ -126,6 +157,7 @@ class LicenseScanner:
     bias: np.ndarray
     min_probability: float = 0.5
     min_similarity: float = 0.8
+    held_out_accuracy: float | None = None
 
     @classmethod
     def fit(
@@ -143,53 +175,66 @@ class LicenseScanner:
         templates = templates or built_in_templates()
         compared = Templates(templates)
         paragraphs = _drawn_paragraphs(bounded_sample(docs.select("text"), max_documents), max_paragraphs)
-        background = [text for text in paragraphs if compared.similarity(text, list(templates)) < 0.5]
-
-        unknown = _unknown_examples()
-        features = NgramFeatures([*unknown, *(text for texts in templates.values() for text in texts)])
-        texts, labels = _training_set([unknown, *templates.values()], background)
-        split = len(texts) * 4 // 5
-        fitted = _logistic_regression(*features.of(texts[:split]), labels[:split], (len(features), len(templates) + 1))
-        scanner = cls([UNKNOWN, *templates], features, compared, fitted["weights"], fitted["bias"])
-        return scanner._calibrated(texts[split:], labels[split:])
+        background = [text for text in paragraphs if compared.similarity(text) < 0.5]
+
+        classes = [_unknown_examples(), *templates.values()]
+        texts, labels, held_out = _training_set(classes, background)
+        features = NgramFeatures({word for own in classes for text in own for word in _words(text)}, texts)
+        examples, shape = features.of(texts), (len(features), len(classes))
+        trial = _logistic_regression(*examples, labels, np.flatnonzero(~held_out), shape)
+        final = _logistic_regression(*examples, labels, np.arange(len(labels)), shape)
+        logits = _sparse_logits(trial["weights"], *examples) + trial["bias"]
+        scanner = cls([UNKNOWN, *templates], features, compared, final["weights"], final["bias"])
+        # Nearly all of a corpus is ordinary text, so that counts as much as all made-up examples together.
+        is_ordinary = np.flatnonzero(held_out) < len(background)
+        importance = np.where(is_ordinary, (~is_ordinary).sum() / max(is_ordinary.sum(), 1), 1)
+        return scanner._calibrated(logits[held_out], labels[held_out], importance)
 
     def probabilities(self, paragraphs: Sequence[str]) -> np.ndarray:
         """A row for each paragraph, with the probability of each class."""
         return softmax(self._logits(paragraphs))
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """All rows with ``findings``, the sorted confirmed ``families``, and the likeliest of these as ``family``.
+        """All rows with ``findings``, the sorted confirmed ``families``, and the best attested of these as ``family``.
 
-        Every paragraph is classified. A finding is one whose likeliest family has at least ``min_probability``, with
-        its range of characters; it is ``confirmed`` from ``min_similarity`` on. A text without a confirmed finding,
-        such as a null or empty one, has the family ``unknown``. Rows are scanned independently, and ties go to the
-        later notice.
+        Every paragraph of a text of any length is classified. One that is a licence with at least ``min_probability``
+        gives a finding for its likeliest family, with its range of characters, which is ``confirmed`` from
+        ``min_similarity`` on. It also gives one for each other likely family that is confirmed.
+
+        A text without a confirmed finding, such as a null or empty one, has the family ``unknown``. Rows are scanned
+        independently, ties go to the later notice, and an empty table gives no rows.
         """
         scanner = broadcast_model(docs.sparkSession, self)
         findings = map_texts(lambda texts: scanner.value._findings(texts), _FINDINGS, F.make_valid_utf8("text"))
         confirmed = F.filter("findings", lambda finding: finding["confirmed"])
 
-        def strength(finding: Column) -> Column:
-            return F.struct(*(finding[name].alias(name) for name in ("probability", "start", "family")))
+        def strength(family: Column) -> Column:
+            own = F.filter(confirmed, lambda finding: finding["family"] == family)
+            evidence = F.aggregate(own["probability"], F.lit(0.0), lambda total, one: total + one)
+            return F.struct(family != RESERVED, evidence, F.array_max(own["start"]), family.alias("family"))
 
+        families = F.sort_array(F.array_distinct(confirmed["family"]))
         summary = F.struct(
-            F.coalesce(F.array_max(F.transform(confirmed, strength))["family"], F.lit(UNKNOWN)).alias("family"),
-            F.sort_array(F.array_distinct(confirmed["family"])).alias("families"),
+            F.coalesce(F.array_max(F.transform(families, strength))["family"], F.lit(UNKNOWN)).alias("family"),
+            families.alias("families"),
         )
         return with_fields(docs.withColumn("findings", findings), summary)
 
     def _logits(self, paragraphs: Sequence[str]) -> np.ndarray:
         return _sparse_logits(self.weights, *self.features.of(paragraphs)) + self.bias
 
-    def _calibrated(self, texts: Sequence[str], labels: np.ndarray) -> "LicenseScanner":
+    def _calibrated(self, logits: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> "LicenseScanner":
         """With the temperature, and the shift of ``unknown``, under which held-out examples are likeliest."""
-        logits, is_unknown = self._logits(texts), np.arange(len(self.classes)) == 0
+        is_unknown = np.arange(len(self.classes)) == 0
 
         def surprise(setting: tuple[float, float]) -> float:
-            return -np.log(softmax(logits / setting[0] + setting[1] * is_unknown)[range(len(labels)), labels]).sum()
+            probabilities = softmax(logits / setting[0] + setting[1] * is_unknown)
+            return -np.log(probabilities[range(len(labels)), labels]) @ importance
 
         temperature, shift = min(product(np.geomspace(0.5, 4, 10), np.linspace(-3, 3, 13)), key=surprise)
-        return replace(self, weights=self.weights / temperature, bias=self.bias / temperature + shift * is_unknown)
+        accuracy = float(((logits / temperature + shift * is_unknown).argmax(axis=1) == labels).mean())
+        bias = self.bias / temperature + shift * is_unknown
+        return replace(self, weights=self.weights / temperature, bias=bias, held_out_accuracy=accuracy)
 
     def _findings(self, texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("").to_numpy(zero_copy_only=False)
@@ -197,11 +242,12 @@ class LicenseScanner:
         paragraphs = [texts[row][start:stop] for row, start, stop in places]
         probabilities = self.probabilities(paragraphs)[:, 1:]
         findings = [[] for _ in texts]
-        for at in np.flatnonzero(probabilities.max(axis=1) >= self.min_probability):
-            (row, start, stop), family = places[at], self.classes[1 + probabilities[at].argmax()]
-            similarity = self.templates.similarity(paragraphs[at], [family])
-            probability = round(probabilities[at].max(), 6)
-            findings[row].append((family, start, stop, probability, similarity, similarity >= self.min_similarity))
+        for at in np.flatnonzero(probabilities.sum(axis=1) >= self.min_probability):
+            (row, start, stop), highest = places[at], probabilities[at].max()
+            for family, probability in zip(self.classes[1:], probabilities[at]):
+                similarity = self.templates.similarity(paragraphs[at], family) if probability >= _MIN_SHARE else 0
+                if (confirmed := similarity >= self.min_similarity) or probability == highest:
+                    findings[row].append((family, start, stop, round(probability, 6), similarity, confirmed))
         return pa.array(findings, pa.list_(_FINDING))
 
 
@@ -219,7 +265,7 @@ def _drawn_paragraphs(docs: DataFrame, limit: int) -> list[str]:
 
 
 def _words(text: str) -> list[bytes]:
-    return _WORD.findall(text.encode().lower())
+    return [_SPELLINGS.get(word, word) for word in _WORD.findall(text.encode().lower())]
 
 
 def _terms(text: str) -> set[bytes]:
@@ -227,19 +273,45 @@ def _terms(text: str) -> set[bytes]:
     return {*words, *map(b" ".join, pairwise(words))}
 
 
+def _grants(adverb: str = "") -> list[str]:
+    sentences = [f"{subject} {adverb} {phrase}" for subject in wordings.SUBJECTS for phrase in wordings.VERB_PHRASES]
+    return [" ".join(sentence.split()) for sentence in sentences] + ([] if adverb else wordings.GRANTS)
+
+
+def _headings_of(names: Iterable[str]) -> list[str]:
+    """A name of one word, such as MIT, means too many other things to stand alone."""
+    return [heading.format(name) for name in names if len(_words(name)) > 1 for heading in wordings.HEADINGS]
+
+
+def _notices_of(names: Sequence[str]) -> list[str]:
+    return [grant.format(name) for grant in _grants() for name in names] + _headings_of(names)
+
+
 def _unknown_examples() -> list[str]:
-    known_names = [name for names in wordings.NAMES.values() for name in names]
+    chance, known_names = random.Random(0), [name for names in wordings.NAMES.values() for name in names]
+    denials = [denial for adverb in wordings.DENIALS for denial in _grants(adverb)]
     return [
-        *(grant.format(name) for name in wordings.OTHER_NAMES for grant in wordings.GRANTS),
-        *(mention.format(name) for name in known_names for mention in wordings.MENTIONS),
-        *wordings.OTHER_USES * len(wordings.MENTIONS),
+        *_notices_of(wordings.OTHER_NAMES),
+        *(mention.format(name) for name in known_names for mention in wordings.MENTIONS * 2),
+        *(denial.format(name) for name in known_names for denial in chance.sample(denials, 30)),
+        *wordings.OTHER_USES * 20,
     ]
 
 
-def _training_set(classes: Sequence[Sequence[str]], background: Sequence[str]) -> tuple[list[str], np.ndarray]:
-    """Shuffled variants of each class's texts: as they are, with a word replaced, or inside ordinary text."""
+def _training_set(classes: Sequence[Sequence[str]], background: Sequence[str]) -> tuple:
+    """The background and then variants of each class's texts, with their labels and whether each is held out.
+
+    A variant is a text as it is, with a word replaced, inside ordinary text, or with a second family's name added. All
+    variants of one wording, whatever licence it names, are held out together.
+    """
     chance = random.Random(0)
     filler = [*background, "".join(chance.choices(string.ascii_lowercase + "    ", k=200))]
+    names = {name for own in wordings.NAMES.values() for name in own}
+    headings = set(_headings_of(names))
+    unseen = [frame.partition("{}")[0] for frame in [*wordings.VERB_PHRASES, *wordings.MENTIONS][_FOLDS - 1 :: _FOLDS]]
+
+    def some_words() -> str:
+        return " ".join(chance.choice(filler).split()[: chance.randint(2, 12)])
 
     def variant(text: str) -> str:
         words = text.split()
@@ -248,15 +320,28 @@ def _training_set(classes: Sequence[Sequence[str]], background: Sequence[str]) -
         before, after = (chance.choice(filler) if chance.random() < 0.3 else "" for _ in range(2))
         return " ".join([before, *words, after])
 
-    # One word of a notice that strays into other text, such as the German "mit", is no notice.
-    strays = sorted({word.decode() for texts in classes for text in texts for word in _words(text)})
-    examples = [(text, 0) for text in [*filler, *strays, *strays, *map(variant, strays)]]
+    # A word or a name that strays into other text, such as the German "mit", is no notice.
+    strays = sorted({word.decode() for texts in classes for text in texts for word in _words(text)} | names)
+    ordinary = [*filler, *(f"{some_words()} {stray} {some_words()}" for stray in strays * 3)]
+    ordinary += [f"{heading.format(stray)} {some_words()}" for stray in strays * 4 for heading in wordings.HEADINGS]
+    ordinary += [f"{some_words()} {stray}" for stray in strays]
+    ordinary += [stray for stray in strays if len(_words(stray)) == 1] * 3
+    examples = [(text, 0, zlib.crc32(text.encode()) % _FOLDS == 0) for text in ordinary]
+    named = [(text, label) for label, texts in enumerate(classes) for text in texts if text in names]
     for label, texts in enumerate(classes):
-        examples += [
-            (variant(text), label) for text in texts for _ in range(max(_EXAMPLES_PER_FAMILY // len(texts), 3))
-        ]
-    chance.shuffle(examples)
-    return [text for text, _ in examples], np.array([label for _, label in examples])
+        sentences = [text for text in texts if text not in headings]
+        stock = [text for text in sentences if not any(name in text for name in names)]
+        drawn = [*chance.choices(sentences, k=_EXAMPLES_PER_FAMILY), *stock * 40] if label else sentences
+        for text in drawn:
+            is_unseen = any(start in text for start in unseen)
+            examples.append((variant(text), label, is_unseen))
+            if label and named and text not in stock and chance.random() < 0.15:
+                second, its_label = chance.choice(named)
+                both = f"{text} {chance.choice(['and', 'or'])} the {second}"
+                examples += [(both, label, is_unseen), (both, its_label, is_unseen)]
+        examples += [(text, label, False) for text in texts if text in headings] * 10
+    texts, labels, held_out = zip(*examples)
+    return list(texts), np.array(labels), np.array(held_out)
 
 
 def _feature_values(offsets: np.ndarray) -> np.ndarray:
@@ -271,15 +356,18 @@ def _sparse_logits(weights: np.ndarray, features: np.ndarray, offsets: np.ndarra
     return sums * _feature_values(offsets)
 
 
-def _logistic_regression(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, shape: tuple) -> Weights:
-    def gradients(current: Weights, batch: np.ndarray) -> Weights:
+def _logistic_regression(
+    features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, chosen: np.ndarray, shape: tuple
+) -> Weights:
+    def gradients(current: Weights, drawn: np.ndarray) -> Weights:
+        batch = chosen[drawn]
         sizes = offsets[batch + 1] - offsets[batch]
         own, own_offsets = features[ranges(offsets[batch], sizes)], offsets_of(sizes)
         errors = softmax(_sparse_logits(current["weights"], own, own_offsets) + current["bias"])
         errors[range(len(batch)), labels[batch]] -= 1
-        by_feature = np.zeros(shape)
-        np.add.at(by_feature, own, np.repeat(errors * _feature_values(own_offsets), sizes, axis=0))
+        by_feature = np.zeros(shape, np.float32)
+        np.add.at(by_feature, own, np.repeat(errors * _feature_values(own_offsets), sizes, axis=0).astype(np.float32))
         return {"weights": by_feature, "bias": errors.sum(axis=0)}
 
-    start = {"weights": np.zeros(shape), "bias": np.zeros(shape[1])}
-    return descend(start, gradients, len(labels), steps=500, rate=0.2, decay=0.001, batch_size=128)
+    start = {"weights": np.zeros(shape, np.float32), "bias": np.zeros(shape[1])}
+    return descend(start, gradients, len(chosen), steps=500, rate=0.2, decay=0.001, batch_size=128)

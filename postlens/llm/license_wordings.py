@@ -2,9 +2,9 @@
 
 # The names by which notices refer to each family.
 NAMES = {
-    "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"],
+    "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3", "AGPL"],
     "Apache": ["Apache License, Version 2.0", "Apache License", "Apache Software License", "Apache-2.0"],
-    "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause"],
+    "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause", "BSD"],
     "CC-BY": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0"],
     "CC-BY-NC": ["Creative Commons Attribution-NonCommercial", "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0"],
     "CC-BY-ND": ["Creative Commons Attribution-NoDerivatives", "CC BY-ND 4.0", "CC BY-ND 3.0"],
@@ -20,12 +20,21 @@ NAMES = {
         "GPL-3.0",
         "GPLv2",
         "GPLv3",
+        "GPL",
     ],
-    "ISC": ["ISC License"],
-    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
-    "MIT": ["MIT License", "Expat License"],
-    "MPL": ["Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"],
-    "public-domain": ["CC0 1.0 Universal Public Domain Dedication", "CC0-1.0", "Unlicense"],
+    "ISC": ["ISC License", "ISC"],
+    "LGPL": [
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+        "LGPLv3",
+        "LGPL",
+    ],
+    "MIT": ["MIT License", "Expat License", "MIT"],
+    "MPL": ["Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0", "MPL"],
+    "public-domain": ["CC0 1.0 Universal Public Domain Dedication", "CC0 1.0 Universal", "CC0-1.0", "CC0", "Unlicense"],
 }
 
 # Sentences of the published licence texts and of the headers that their publishers recommend.
@@ -46,12 +55,10 @@ NOTICES = {
         "Documentation License",
     ],
     "ISC": [
-        "SPDX-License-Identifier: ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
     "MIT": [
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ],
@@ -69,20 +76,33 @@ NOTICES = {
     ],
 }
 
-# Ways to put a work under a licence of any name.
+# A work is put under a licence by a subject and a verb phrase. With a denial between them, it is not.
+SUBJECTS = ["", "This work is", "This project is", "Use of this source code is", "Text is", "All files are"]
+VERB_PHRASES = [
+    "licensed under {}.",
+    "licensed under a {}.",
+    "licensed under the {}.",
+    "released under the {}.",
+    "published under the {}.",
+    "available under the {}.",
+    "provided under the {}.",
+    "distributed under the terms of the {}.",
+    "governed by the {}.",
+    "covered by the {}.",
+    "subject to the {}.",
+]
+DENIALS = ["not", "no longer", "never"]
+
+# Other ways to do so, headings among them.
 GRANTS = [
-    "Licensed under {}.",
-    "Licensed under the {}.",
-    "Released under the {}.",
-    "This work is licensed under a {}.",
-    "This work is licensed under the {}.",
-    "This project is distributed under the terms of the {}.",
-    "Text is available under the {}.",
-    "Use of this source code is governed by the {}.",
     "This program is free software: you can redistribute it and/or modify it under the terms of the {}.",
     "License: {}",
     "SPDX-License-Identifier: {}",
 ]
+HEADINGS = ["{}", "The {}"]
+
+# Spellings that count as the first one.
+LICENSE_SPELLINGS = ["license", "licence", "licensed", "licenced", "licenses", "licences"]
 
 # Ways to speak of a licence without applying it.
 MENTIONS = [
@@ -92,7 +112,6 @@ MENTIONS = [
     "Many companies avoid the {}.",
     "I have never read the {}.",
     "Should I choose the {} for my next project?",
-    "This work is not licensed under the {}.",
 ]
 
 # Licences of none of the families, and other uses of the same words.

@@ -1,7 +1,7 @@
 import pytest
 
 from postlens.llm import queries
-from postlens.llm.license_scan import LicenseScanner, built_in_templates
+from postlens.llm.license_scan import LicenseScanner, NgramFeatures, built_in_templates
 from postlens.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_extras
 
@@ -18,6 +18,13 @@ NOTICES = {
     ],
     "This work is licensed under the Imaginary Widget License, version 3.": [],
     "Honestly, I have never read the MIT License to the end.": [],
+    "This project is MIT licensed.": ["MIT"],
+    "Dual licensed under the MIT License and the GNU GPL.": ["GPL", "MIT"],
+    "# The MIT Licence (MIT)": ["MIT"],
+    "Creative Commons Legal Code\n\nCC0 1.0 Universal": ["public-domain"],
+    "This code is not released under the MIT License.": [],
+    "The MIT campus is large.": [],
+    "Er kam mit dem Zug.": [],
     "He lost his driving license, and the public was told.": [],
 }
 CORPUS_NOTICES = {
@@ -38,6 +45,25 @@ def test_unseen_wordings_are_identified_and_look_alikes_are_unknown(spark, scann
     assert {row.text: row.families for row in scanner.apply(documents(spark, NOTICES)).collect()} == NOTICES
 
 
+def test_a_grant_outranks_reserved_rights(spark, scanner):
+    text = "All rights reserved.\n\nReleased under the BSD License.\n\nAll rights reserved."
+
+    assert scanner.apply(documents(spark, [text])).first().family == "BSD"
+
+
+def test_wordings_kept_out_of_training_are_mostly_classified_right(scanner):
+    assert scanner.held_out_accuracy > 0.8
+
+
+def test_features_are_the_ngrams_around_known_words():
+    features = NgramFeatures({b"mit"}, ["an MIT licence", "MIT"])
+
+    found, offsets = features.of(["an MIT licence", "Our MIT LICENSE!", "MIT", "nothing known", ""])
+
+    # Two words, three pairs and four triples; then one word, two pairs and three triples.
+    assert offsets.tolist() == [0, 9, 18, 24, 24, 24] and found[:9].tolist() == found[9:18].tolist()
+
+
 def test_every_template_is_given_its_family(scanner):
     for family, texts in built_in_templates().items():
         assert {scanner.classes[best] for best in scanner.probabilities(texts).argmax(axis=1)} == {family}
