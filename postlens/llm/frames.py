@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.id_filter import split_by_ids
+from postlens.operators.partitioning import estimated_bytes
+
 IDENTITY = ["doc_id", "version"]
 LAST_ID = 2**63 - 1
 
@@ -30,12 +33,22 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def touched_and_untouched(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose id a stored table may have, and all others."""
+    return split_by_ids(docs, identity()[0], listed, unused_name(docs, "bitmap"))
+
+
 def with_facts(docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
     """Look each document up by its identity, and add the fields that ``derive`` makes of the row found, or of null."""
     name = unused_name(docs, "facts")
     found = F.col(name)
     same_document = [found[key] == value for key, value in zip(IDENTITY, identity())]
-    joined = docs.join(facts.select(F.struct("*").alias(name)), same_document, "left")
+    packed = facts.select(F.struct("*").alias(name))
+    if estimated_bytes(facts) <= docs.sparkSession._jconf.autoBroadcastJoinThreshold():
+        joined = docs.join(F.broadcast(packed), same_document, "left")
+    else:
+        touched, untouched = touched_and_untouched(docs, facts)
+        joined = touched.join(packed, same_document, "left").union(untouched.withColumn(name, F.lit(None)))
     return with_fields(joined, derive(found)).drop(name)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from postlens.llm.batches import column, map_texts, offsets_of, ranges
 from postlens.llm.bit_planes import BITS, close_pairs, pack, unpack
 from postlens.llm.components import connected_components, merged_roots
-from postlens.llm.frames import IDENTITY, LAST_ID, identity, unused_name
+from postlens.llm.frames import IDENTITY, LAST_ID, identity, touched_and_untouched, unused_name
 from postlens.llm.hot_keys import salted_join
 from postlens.llm.words import Words, ascii_lower
 from postlens.sources.workspace import Workspace, work_table
@@ -58,13 +58,16 @@ def drop_near_duplicates(
     Of rows with equal id and text, the one whose other columns sort first as text stays, whatever their order.
     """
     *key, rest, place = (unused_name(docs, name) for name in (*IDENTITY, "rest", "place"))
-    keepers = _memberships(docs, shingle_words, max_distance, TILE).where("kept").select(*IDENTITY).toDF(*key)
+    fates = _memberships(docs, shingle_words, max_distance, TILE).groupBy(*IDENTITY, "kept").count()
+    troubled = work_table(fates.where(~F.col("kept") | (F.col("count") > 1)), "near-duplicates")
+    touched, untouched = touched_and_untouched(docs, troubled)
     # Each task drops its own repeats of a row before the one shuffle that this window and the join share.
     other_columns = F.struct("*").dropFields("text").cast("string")
-    keyed = docs.withColumns({**dict(zip(key, identity())), rest: other_columns})
+    keyed = touched.withColumns({**dict(zip(key, identity())), rest: other_columns})
     numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(rest)))
     distinct = numbered.where(F.col(place) == 1).drop(rest, place)
-    return distinct.join(keepers.distinct(), key, "semi").drop(*key)
+    dropped = troubled.where(~F.col("kept")).select(*IDENTITY).toDF(*key)
+    return distinct.join(dropped, key, "anti").drop(*key).union(untouched)
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.batches import changes, column, map_texts, offsets_of, owners, ranges, struct_of, text_slices
 from postlens.llm.fm_index import FMIndex
-from postlens.llm.frames import IDENTITY, identity, with_facts
+from postlens.llm.frames import IDENTITY, identity, touched_and_untouched, with_facts
 from postlens.llm.hot_keys import salted_join
 from postlens.llm.words import Words, rolling_hashes
 from postlens.sources.workspace import Workspace, work_table
@@ -103,12 +103,13 @@ class SubstringDedup:
             (~is_first).alias("streamed"),
         )
         shared_runs = salted_join(runs, shared, "anchor", space)
-        wanted = shared_runs.groupBy(*key).agg(F.sort_array(F.collect_set(run)).alias("runs"))
+        wanted = space.store(shared_runs.groupBy(*key).agg(F.sort_array(F.collect_set(run)).alias("runs")))
         schema = (
             f"{_PIECE_SCHEMA}, text string, home long, indexed boolean, streamed boolean, "
             "fewest_holders long, most_holders long"
         )
-        texts = pieces.select(*_PIECE, "text").dropDuplicates(key)
+        with space.adopting():
+            texts = touched_and_untouched(pieces.select(*_PIECE, "text"), wanted)[0].dropDuplicates(key)
         return space.store(texts.join(wanted, key).mapInArrow(self._cut_passages, schema))
 
     def _cut_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,4 @@
 import logging
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +9,8 @@ import corpus_pipeline
 from postlens.llm import __main__ as command_line
 from postlens.llm import queries
 from postlens.llm.model_files import tokenizer_path
-from postlens.sources.folders import shared_folder
+from postlens.session import temporary_settings
+from postlens.sources.folders import CHECKPOINT_SETTING
 from postlens.sources.tables import literal_table, read_table, table_path
 from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, stored, with_extras
 
@@ -76,14 +76,13 @@ def test_the_later_stages_take_null_empty_and_very_long_texts(spark):
     assert {row.doc_id for row in packed} == set(range(len(texts))) and packed[0].length == packed[1].length == 1
 
 
-def test_a_run_reports_each_stage_and_leaves_only_its_result(spark, small_tables, caplog):
-    folder = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(folder.iterdir())
+def test_a_run_reports_each_stage_and_leaves_only_its_result(spark, small_tables, caplog, tmp_path):
+    caplog.set_level(logging.INFO, corpus_pipeline.__name__)
 
-    with caplog.at_level(logging.INFO, corpus_pipeline.__name__):
+    with temporary_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
         pieces = corpus_pipeline.run(spark, small_tables)
 
-    assert [path.name.rsplit("-", 1)[0] for path in set(folder.iterdir()) - before] == ["packed-corpus"]
+    assert {path.parent.name.rsplit("-", 1)[0] for path in tmp_path.rglob("*.parquet")} == {"packed-corpus"}
     assert f"substring_dedup kept {pieces.select('doc_id').distinct().count()} of" in caplog.messages[-1]
 
 

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.llm import queries
+from postlens.llm import id_filter, queries
+from postlens.llm.frames import touched_and_untouched
 from postlens.llm.hot_keys import salted_join
 from postlens.session import temporary_settings
 from postlens.sources.workspace import Workspace
@@ -39,6 +40,16 @@ def test_a_key_with_a_third_of_all_rows_is_spread_without_adaptive_execution(spa
         assert largest_task(salted_join(table, space.store(facts), "key", space, "left")) < 5_000
 
 
+def test_most_unlisted_documents_bypass_a_join_unless_the_ids_are_too_many(spark, monkeypatch):
+    docs, listed = (spark.range(0, 10_000, step).toDF("doc_id") for step in (1, 10))
+
+    touched, untouched = (set(rows(part)) for part in touched_and_untouched(docs, listed))
+
+    assert set(rows(listed)) <= touched and len(touched) < 2000 and len(touched ^ untouched) == 10_000
+    monkeypatch.setattr(id_filter, "_MAX_WORDS", 16)
+    assert [part.count() for part in touched_and_untouched(docs, listed)] == [10_000, 0]
+
+
 @pytest.mark.parametrize(
     "query",
     [queries.boilerplate_lines, queries.simhash_duplicates, queries.repeated_passages, queries.embedding_duplicates],
