@@ -104,7 +104,7 @@ class LineDedup:
         mixed_leaves = space.store(sizes.where((F.col("leaf_size") > 1) & (F.col("holders") >= self.min_documents)))
         compared = salted_join(shapes, mixed_leaves.drop("holders"), "leaf", space)
         texts = lines.select("shape", "line").dropDuplicates(["shape"])
-        templates = self._templates(space.store(compared.join(texts, "shape")), space)
+        templates = self._templates(self._with_a_constant_opening(compared.join(texts, "shape"), space), space)
 
         matched = salted_join(lines.select(*IDENTITY, "shape"), templates, "shape", space)
         others, log_expected = F.col("documents") - 1, F.col("log_expected")
@@ -118,16 +118,32 @@ class LineDedup:
         found = salted_join(templates.drop("log_expected"), space.store(recurring), "template", space)
         return found.select("shape", "documents", "mask", "first_text")
 
-    def _templates(self, shapes: DataFrame, space: Workspace) -> DataFrame:
-        """The ``template`` and ``mask`` of each distinct line that has one, and how many would match it by chance."""
-        tokens = F.split("line", " ")
-        fields = shapes.withColumn("fields", F.slice(tokens, self.depth + 1, F.size(tokens))).select(
+    def _with_a_constant_opening(self, shapes: DataFrame, space: Workspace) -> DataFrame:
+        """The lines that do not begin with too long a run of variables. No other can have a template.
+
+        Most lines share a leaf by chance, and this rules them out by a few fields each, however long they are.
+        """
+        shapes = space.store(shapes)
+        openings = self._values(shapes, F.lit(self.max_variable_run + 1))
+        hopeful = salted_join(openings, self._supported(openings, space), "value", space, "semi").select("shape")
+        return space.store(shapes.join(hopeful, "shape", "semi"))
+
+    def _values(self, shapes: DataFrame, count: Column) -> DataFrame:
+        """One row for each of the first ``count`` fields of each line, with hashes of its ``value`` and ``word``."""
+        fields = shapes.withColumn("fields", F.slice(F.split("line", " "), self.depth + 1, count)).select(
             "*", F.size("fields").alias("width"), F.posexplode("fields").alias("place", "token")
         )
         hashes = F.xxhash64("leaf", "place", "token").alias("value"), F.xxhash64("token").alias("word")
-        values = fields.select("shape", "leaf_size", "width", "documents", "place", *hashes)
+        return fields.select("shape", "leaf_size", "width", "documents", "place", *hashes)
+
+    def _supported(self, values: DataFrame, space: Workspace) -> DataFrame:
         supports = values.groupBy("value").agg(F.sum("documents").alias("support"))
-        supported = space.store(supports.where(F.col("support") >= self.min_documents))
+        return space.store(supports.where(F.col("support") >= self.min_documents))
+
+    def _templates(self, shapes: DataFrame, space: Workspace) -> DataFrame:
+        """The ``template`` and ``mask`` of each distinct line that has one, and how many would match it by chance."""
+        values = self._values(shapes, F.length("line"))
+        supported = self._supported(values, space)
 
         log_rate = F.ln(F.coalesce("rate", F.lit(MIN_RATE))).alias("log_rate")
         needed = F.ceil(F.col("width") * self.similarity).cast("int")

@@ -44,22 +44,28 @@ def plain_template_tree(texts: set[str]) -> dict[tuple[str, int], str]:
     def spread(places: list) -> int:
         return len({text for text, _ in places})
 
-    mixed = [leaf for leaf in leaves.values() if len(leaf) > 1 and sum(map(spread, leaf.values())) >= 5]
-    words = Counter(token for leaf in mixed for tokens in leaf for token in tokens[2:])
+    def supports_in(leaf: dict) -> Counter:
+        counts = (Counter(dict.fromkeys(enumerate(tokens[2:]), spread(places))) for tokens, places in leaf.items())
+        return sum(counts, Counter())
+
+    def hopeful(leaf: dict) -> dict:
+        support = supports_in(leaf)
+        return {line: leaf[line] for line in leaf if any(support[field] >= 5 for field in enumerate(line[2:7]))}
+
+    mixed = [(len(leaf), hopeful(leaf)) for leaf in leaves.values() if len(leaf) > 1]
+    words = Counter(token for _, leaf in mixed for tokens in leaf for token in tokens[2:])
     rates = {word: max(count / (words.total() + UNSEEN_WORDS), MIN_RATE) for word, count in words.items()}
     for tokens, places in (line for leaf in leaves.values() for line in leaf.items()):
         dropped |= dict.fromkeys(places if spread(places) >= 5 else (), " ".join(tokens))
-    for leaf in mixed:
-        support, templates = Counter(), defaultdict(list)
-        for tokens, places in leaf.items():
-            support.update(dict.fromkeys(enumerate(tokens[2:]), spread(places)))
+    for size, leaf in mixed:
+        support, templates = supports_in(leaf), defaultdict(list)
         for tokens, places in leaf.items():
             supports = [support[field] for field in enumerate(tokens[2:])]
             if (weakest := sorted(supports)[-math.ceil(len(supports) / 2)]) >= 5:
                 fields = (token if own >= max(5, weakest / 2) else None for token, own in zip(tokens[2:], supports))
                 templates[(*tokens[:2], *fields)] += places
         for template, places in templates.items():
-            expected, count = len(leaf) * math.prod(rates[token] for token in template[2:] if token), spread(places)
+            expected, count = size * math.prod(rates[token] for token in template[2:] if token), spread(places)
             if count >= max(5, MIN_LIFT * expected) and "vvvvv" not in "".join("c" if t else "v" for t in template):
                 if (math.e * expected / (count - 1)) ** (count - 1) <= MAX_COINCIDENCE:
                     dropped |= dict.fromkeys(places, " ".join(token or "<*>" for token in template))
