@@ -9,8 +9,7 @@ import corpus_pipeline
 from postlens.llm import __main__ as command_line
 from postlens.llm import queries
 from postlens.llm.model_files import tokenizer_path
-from postlens.session import temporary_settings
-from postlens.sources.folders import CHECKPOINT_SETTING
+from postlens.sources import folders
 from postlens.sources.tables import literal_table, read_table, table_path
 from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, stored, with_extras
 
@@ -76,11 +75,11 @@ def test_the_later_stages_take_null_empty_and_very_long_texts(spark):
     assert {row.doc_id for row in packed} == set(range(len(texts))) and packed[0].length == packed[1].length == 1
 
 
-def test_a_run_reports_each_stage_and_leaves_only_its_result(spark, small_tables, caplog, tmp_path):
+def test_a_run_reports_each_stage_and_leaves_only_its_result(spark, small_tables, caplog, tmp_path, monkeypatch):
     caplog.set_level(logging.INFO, corpus_pipeline.__name__)
+    monkeypatch.setattr(folders, "shared_folder", lambda spark: str(tmp_path))
 
-    with temporary_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
-        pieces = corpus_pipeline.run(spark, small_tables)
+    pieces = corpus_pipeline.run(spark, small_tables)
 
     assert {path.parent.name.rsplit("-", 1)[0] for path in tmp_path.rglob("*.parquet")} == {"packed-corpus"}
     assert f"substring_dedup kept {pieces.select('doc_id').distinct().count()} of" in caplog.messages[-1]
