@@ -112,12 +112,14 @@ class VersionedTable:
         schema = schema or version.schema(table)
         if not schema.fields:
             raise FileNotFoundError(f"No stored {table} at {self.location}")
-        paths = [folders.escape_glob(path) for part in version.parts_of(table) for path in self._folders(part)]
-        if not paths:
+        if not (parts := version.parts_of(table)):
             return self.spark.createDataFrame([], schema).limit(0)
+        # A table without any brand has only parts whose folders are empty.
+        used = [path for part in parts for path in self._folders(part)] or [self._data(parts[-1].folder)]
+        paths = map(folders.escape_glob, used)
         with batched_listing(self.spark):
             rows = self.spark.read.schema(schema).option("basePath", self._data("")).parquet(*paths).drop("_write")
-        return restore_empty_brand(rows) if version.parts_of(table)[0].brands is not None else rows
+        return restore_empty_brand(rows) if parts[0].brands is not None else rows
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:
