@@ -87,10 +87,12 @@ def _count_and_sums(vectors: pa.ListArray) -> np.ndarray:
 def _squared_pair_sums(vectors: pa.ListArray, centre: Centre) -> np.ndarray:
     """The total of ``(a + b)^2`` for the upper triangle of dimensions. A dimension with itself gives its squares."""
     offsets = centre.offsets(vectors)
-    fits = 4 * largest(offsets) ** 2 * len(offsets) < 2**63
-    dimensions = np.ascontiguousarray(offsets.T, np.int64 if fits else object)
-    pair_sums = (dimensions[at:] + dimension for at, dimension in enumerate(dimensions))
-    return np.concatenate([np.zeros(0, object), *(np.einsum("ij,ij->i", sums, sums) for sums in pair_sums)])
+    # The squares of this many rows add up within 64 bits. Python's own integers take over from there.
+    safe_rows = min(2**63 // (4 * largest(offsets) ** 2 + 1), len(offsets))
+    dimensions = np.ascontiguousarray(offsets.T, np.int64 if safe_rows else object)
+    squares = (np.square(dimensions[at:] + dimension) for at, dimension in enumerate(dimensions))
+    subtotals = (np.add.reduceat(rows, np.arange(0, len(offsets), safe_rows or 1), axis=1) for rows in squares)
+    return np.concatenate([np.zeros(0, object), *(parts.sum(axis=1, dtype=object) for parts in subtotals)])
 
 
 def _exact_totals(vectors: DataFrame, summands: Callable[[pa.ListArray], np.ndarray], most: int) -> np.ndarray:
