@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlens.learning.negation import HeadModel
 from postlens.plans.negation import learn_heads
 from postlens.plans.preprocess import Preprocessor
-from postlens.queries import learning
+from postlens.queries import learning, text
 from postlens.queries.sql import duckdb_sql
 from postlens.sources.tables import SCHEMAS, literal_table
 from tests.support import assert_matches_sql, executed_plan, raw_posts, rows, texts
@@ -30,7 +30,7 @@ def sentence(seed: int) -> tuple[str, list[int]]:
 SENTENCES = [sentence(seed) for seed in range(1000)]
 # Trees that are too short, point past the end or have a gap, then a post without one.
 STALE = {1000: [0], 1001: [0, 2], 1002: [None, 1]}
-TEXTS = [*(text for text, _ in SENTENCES), *["не так"] * 4, "Не", "без отрицания", None]
+TEXTS = [*(words for words, _ in SENTENCES), *["не так"] * 4, "Не", "без отрицания", None]
 TREES = {**{number: heads for number, (_, heads) in enumerate(SENTENCES)}, **STALE, 9999: [0]}
 
 
@@ -91,3 +91,12 @@ def test_query_covers_every_negator_beats_the_next_word_and_is_calibrated(spark,
         "avg(int(head_pos = tree_head))", "avg(int(pos + 1 = tree_head))", "avg(probability)"
     ).first()
     assert accuracy > next_word and probability == pytest.approx(accuracy, abs=0.03)
+
+
+def test_both_learnt_models_keep_every_post_and_every_term(spark, small_tables):
+    def term_counts(analysed) -> dict[int, int]:
+        return {post_id: len(terms.split()) for post_id, terms in rows(analysed, "post_id", "processed_text")}
+
+    learnt, plain = learning.analyze_text_learned(spark, small_tables), text.analyze_text_parsed(spark, small_tables)
+
+    assert term_counts(learnt) == term_counts(plain) and rows(learnt) != rows(plain)

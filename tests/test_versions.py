@@ -197,7 +197,7 @@ def test_a_resumed_run_refuses_edited_texts(spark, tmp_path, enrichment):
         ResumableRun(enrichment, raw_posts(spark, {"title": "ужас"}), str(tmp_path)).finish()
 
 
-def test_checksums_tell_apart_what_a_plain_hash_confuses(spark):
+def test_the_sum_of_row_hashes_tells_apart_what_a_plain_hash_confuses(spark):
     moment = dt.datetime(2024, 1, 1)
     variants = [("x", None), (None, "x"), ("x", ""), ("", "x")]
     variants += [(None, None, times) for times in (None, [], [None], [moment], [moment.replace(microsecond=1)])]
