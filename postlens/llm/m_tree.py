@@ -62,11 +62,15 @@ class MTree:
     def _distances(self, rows: np.ndarray, row: int) -> np.ndarray:
         return np.linalg.norm(self._points[rows] - self._points[row], axis=1)
 
-    def search(self, queries: np.ndarray, k: int, excluded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, queries: np.ndarray, k: int, excluded: np.ndarray | None = None, floors: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of each query's ``k`` highest inner products, ties to the smaller id.
 
         ``excluded`` is an id for each query to leave out. Places that cannot be filled have the score minus infinity.
+        Pages that cannot reach a query's entry in ``floors`` are passed by, so scores below it may not be the highest.
         """
+        floors = np.full(len(queries), -np.inf) if floors is None else floors
         given, queries = queries, queries.astype(float, copy=False)
         squares = np.einsum("ij,ij->i", queries, queries) + self._square_length
         # No partial sum of a product exceeds half of this. Up to 2^53, doubles are exact too, and far quicker.
@@ -83,7 +87,8 @@ class MTree:
         queue = [(False, 0.0, next(arrival), self.root, everyone, to_root)]
         while queue:
             *_, page, who, to_parent = heapq.heappop(queue)
-            reach = distances_of(who, best.scores[who, -1:]) + _SLACK * np.sqrt(squares[who, None])
+            to_beat = np.maximum(best.scores[who, -1:].astype(float), floors[who, None])
+            reach = distances_of(who, to_beat) + _SLACK * np.sqrt(squares[who, None])
             possible = np.abs(to_parent - page.parent_distances) - page.radii <= reach
             asking, entries = possible.any(axis=1), np.flatnonzero(possible.any(axis=0))
             if not len(entries):

@@ -1,66 +1,174 @@
-"""Exact search for the highest inner products, with an M-tree for each shard of the vectors."""
+"""Exact search for the highest inner products in an M-tree that is spread over shards.
+
+The root page routes, and each shard holds a tree of its own. A query first searches the one shard that promises most.
+Its k-th score there is a floor, with which it goes on to just those shards that the covering radii cannot exclude. How
+much that saves depends on the data: among vectors without any cluster structure, a query visits every shard.
+"""
+
+from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import column, in_chunks, map_cells
+from postlens.llm.batches import broadcast_model, column, in_chunks, map_cells, offsets_of
+from postlens.llm.frames import thinned
 from postlens.llm.m_tree import MTree
+from postlens.llm.root_page import RootPage, chained_pivots, nearest_pivots, rows_at_once
 from postlens.llm.vectors import finite_vectors, has_integers, matrix
 from postlens.operators.ranking import top_per_group
+from postlens.sources.workspace import Workspace, work_table
+
+SHARD_ROWS = 32_768
+MAX_PIVOTS = 4096
 
 _QUERIES_AT_ONCE = 2048
+# Several balls to a shard keep the radii tight where clusters are smaller than shards.
+_BALLS_PER_SHARD = 16
+_PIVOT_COMPONENTS = 2**22
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, skip_own_id: bool = True, shard_rows: int = 32_768
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    skip_own_id: bool = True,
+    shard_rows: int = SHARD_ROWS,
+    max_pivots: int = MAX_PIVOTS,
 ) -> DataFrame:
     """Each query's ``k`` best vectors: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. Vectors are dealt by id into shards of about ``shard_rows``, so
-    copies of one vector make no shard larger, and the queries are streamed through every shard in blocks. Ties go to
-    the smaller id. If both tables have integer components, scores are exact decimals, or null beyond 38 digits, where
-    their nearest doubles rank them. Otherwise they are doubles.
+    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Shards hold about ``shard_rows`` vectors,
+    however many of them are copies. Neither that nor ``max_pivots``, the bound of the sample of pivots, changes the
+    result. Ties go to the smaller id. If both tables have integer components, scores are exact decimals, or null beyond
+    38 digits, where their nearest doubles rank them. Otherwise they are doubles.
 
     Rows without an id, or whose vector is null or has a null or non-finite component, take no part. Rows that share an
     id count once. A shorter vector is filled with zeros. A query with fewer than ``k`` candidates gets them all,
     so an empty table gives no rows.
     """
-    if k < 1 or shard_rows < 1:
-        raise ValueError("k and shard_rows must be positive")
-    shards = max(math.ceil(vectors.count() / shard_rows), vectors.sparkSession.sparkContext.defaultParallelism)
-    stored = finite_vectors(vectors).select("*", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("cell"))
-    asked = finite_vectors(queries).select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("cell"))
-    exact = has_integers(queries) and has_integers(vectors)
-    found = map_cells(
-        stored.withColumn("visitor", F.lit(False)).union(asked.withColumn("visitor", F.lit(True))),
-        partial(_search_shard, k=k, skip_own_id=skip_own_id, dtype=np.int64 if exact else float),
-        "query_id long, vec_id long, rounded double, exact decimal(38, 0)",
-    )
-    ranked = top_per_group(found, ["query_id"], [F.desc("rounded"), F.desc("exact"), "vec_id"], k)
-    score = F.col("exact" if exact else "rounded").alias("score")
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", score)
+    if min(k, shard_rows, max_pivots) < 1:
+        raise ValueError("k, shard_rows and max_pivots must be positive")
+    with Workspace(vectors.sparkSession, "vector-shards") as space:
+        tree = ShardedTree.build(vectors, space, shard_rows, max_pivots)
+        first = space.store(tree.search(tree.first_visits(queries), k, skip_own_id))
+        found = first.union(tree.search(tree.further_visits(queries, first, k), k, skip_own_id))
+        ranked = top_per_group(found, ["query_id"], [F.desc("rounded"), F.desc("exact"), "vec_id"], k)
+        score = F.col("exact" if has_integers(queries) and has_integers(vectors) else "rounded").alias("score")
+        return work_table(ranked.select("query_id", F.col("place").alias("rank"), "vec_id", score), "best-vectors")
+
+
+@dataclass(frozen=True)
+class ShardedTree:
+    """The broadcast root page, and the stored vectors with their shard as ``cell``.
+
+    A visit is a row with a query's ``vec_id`` and ``embedding``, a ``cell``, and the ``floor`` that scores must reach.
+    """
+
+    root: Broadcast
+    members: DataFrame
+
+    @classmethod
+    def build(
+        cls, vectors: DataFrame, space: Workspace, shard_rows: int = SHARD_ROWS, max_pivots: int = MAX_PIVOTS
+    ) -> ShardedTree:
+        """Draw pivots, which take 32 MB at most, and place every vector. Radii and sizes are taken over all vectors."""
+        spark, vectors = vectors.sparkSession, vectors.select("vec_id", "embedding")
+        total, width = vectors.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
+        shards = max(math.ceil(total / shard_rows), spark.sparkContext.defaultParallelism)
+        wanted = min(_BALLS_PER_SHARD * shards, max_pivots, _PIVOT_COMPONENTS // (width or 1))
+        sample = finite_vectors(thinned(vectors, wanted or 1, F.lit(total))).orderBy(F.xxhash64("vec_id")).limit(wanted)
+        pivots = chained_pivots(matrix(sample.toArrow()["embedding"].combine_chunks()))
+
+        place = partial(_place, pivots=spark.sparkContext.broadcast(pivots))
+        placed = space.store(_extended(finite_vectors(vectors), place, ball="long", distance="double"))
+        radii, sizes = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
+        for ball, radius, size in placed.groupBy("ball").agg(F.max("distance"), F.count("*")).collect():
+            radii[ball], sizes[ball] = radius, size
+        root = RootPage(pivots, radii, sizes, math.ceil(sizes.sum() / shards) or 1)
+        return cls(broadcast_model(spark, root), placed.select("vec_id", "embedding", _shard_in_ball(root)))
+
+    def first_visits(self, queries: DataFrame) -> DataFrame:
+        """One visit for each query, to a shard of its most promising ball."""
+        aimed = _extended(finite_vectors(queries), partial(_aim, root=self.root), ball="long")
+        return aimed.select("vec_id", "embedding", _shard_in_ball(self.root.value), F.lit(-math.inf).alias("floor"))
+
+    def further_visits(self, queries: DataFrame, first: DataFrame, k: int) -> DataFrame:
+        """Visits to all other shards that may improve on what the ``first`` visits found, if only by a smaller id."""
+        floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(
+            F.max("cell").alias("searched"), F.when(F.count("*") >= k, F.min("rounded")).alias("floor")
+        )
+        asked = finite_vectors(queries).join(floors, "vec_id", "left").fillna({"searched": -1, "floor": -math.inf})
+        routed = _extended(asked, partial(_route, root=self.root), cells="array<long>")
+        visits = routed.withColumn("cell", F.explode("cells")).where(F.col("cell") != F.col("searched"))
+        return visits.select("vec_id", "embedding", "cell", "floor")
+
+    def search(self, visits: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
+        """Each visit's ``k`` best vectors among those that reach its floor, with ``rounded`` and ``exact`` scores."""
+        dtype = np.int64 if has_integers(visits) and has_integers(self.members) else float
+        residents = self.members.withColumns({"floor": F.lit(None), "visitor": F.lit(False)})
+        return map_cells(
+            residents.unionByName(visits.withColumn("visitor", F.lit(True))),
+            partial(_search_shard, k=k, skip_own_id=skip_own_id, dtype=dtype),
+            "query_id long, cell long, vec_id long, rounded double, exact decimal(38, 0)",
+        )
+
+
+def _extended(rows: DataFrame, extend: partial, **types: str) -> DataFrame:
+    """The rows with the columns of these types that ``extend`` appends to their batches."""
+    schema = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()}).schema
+    return rows.mapInArrow(extend, schema)
+
+
+def _shard_in_ball(root: RootPage) -> Column:
+    """A row's id picks its place in its ball, so the vectors and the queries of a crowded ball spread evenly."""
+    offsets, ball = F.lit(offsets_of(root.sizes)), F.col("ball")
+    place = offsets[ball] + F.pmod(F.xxhash64("vec_id"), F.greatest(offsets[ball + 1] - offsets[ball], F.lit(1)))
+    return F.floor(place / root.shard_rows).alias("cell")
+
+
+def _place(batches: Iterator[pa.RecordBatch], pivots: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in in_chunks(batches, rows_at_once(len(pivots.value))):
+        balls, distances = nearest_pivots(matrix(batch["embedding"]), pivots.value)
+        yield batch.append_column("ball", pa.array(balls)).append_column("distance", pa.array(distances))
+
+
+def _aim(batches: Iterator[pa.RecordBatch], root: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in in_chunks(batches, rows_at_once(len(root.value.pivots))):
+        yield batch.append_column("ball", pa.array(root.value.most_promising(matrix(batch["embedding"]))))
+
+
+def _route(batches: Iterator[pa.RecordBatch], root: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in in_chunks(batches, rows_at_once(len(root.value.pivots) + root.value.shards)):
+        cells = root.value.shards_within_reach(matrix(batch["embedding"]), column(batch, "floor"))
+        yield batch.append_column("cells", cells)
 
 
 def _search_shard(
-    stored: pa.RecordBatch, queries: Iterable[pa.RecordBatch], k: int, skip_own_id: bool, dtype: type
+    stored: pa.RecordBatch, visits: Iterable[pa.RecordBatch], k: int, skip_own_id: bool, dtype: type
 ) -> Iterator[pa.RecordBatch]:
+    if not visits:
+        return
     vectors = matrix(stored["embedding"], dtype=dtype)
     tree = MTree(column(stored, "vec_id"), vectors)
-    for block in in_chunks(queries, _QUERIES_AT_ONCE):
-        query_ids, asked = column(block, "vec_id"), matrix(block["embedding"], vectors.shape[1], dtype)
-        ids, scores = tree.search(asked, k, query_ids if skip_own_id else None)
-        query, place = np.nonzero(scores > -np.inf)
+    for block in in_chunks(visits, _QUERIES_AT_ONCE):
+        query_ids, floors = column(block, "vec_id").astype(np.int64), column(block, "floor")
+        asked = matrix(block["embedding"], vectors.shape[1], dtype)
+        ids, scores = tree.search(asked, k, query_ids if skip_own_id else None, floors)
+        query, place = np.nonzero((scores > -np.inf) & (scores.astype(float) >= floors[:, None]))
         best = scores[query, place]
         whole = [int(score) if dtype is not float and abs(score) < 10**38 else None for score in best.tolist()]
         yield pa.record_batch(
             {
                 "query_id": query_ids[query],
+                "cell": column(block, "cell")[query],
                 "vec_id": ids[query, place],
                 "rounded": best.astype(float),
                 "exact": pa.array(whole, pa.decimal128(38)),

@@ -6,8 +6,10 @@ import pytest
 from postlens.llm import queries
 from postlens.llm.embedding_dedup import cell_size, embedding_groups
 from postlens.llm.m_tree import MTree
-from postlens.llm.top_k_search import top_inner_products
+from postlens.llm.root_page import RootPage, chained_pivots, nearest_pivots
+from postlens.llm.top_k_search import ShardedTree, top_inner_products
 from postlens.sources.tables import literal_table, table_path
+from postlens.sources.workspace import Workspace
 from tests.llm.support import embeddings, smallest_reachable, with_extras
 from tests.support import assert_matches_sql, in_order, rows
 
@@ -58,6 +60,69 @@ def test_search_over_many_shards_equals_brute_force(spark):
     )
 
 
+@pytest.mark.parametrize("shard_rows, max_pivots", [(3, 4096), (50, 4096), (50, 1)])
+def test_routed_search_is_exact_among_copies_that_fill_many_shards(spark, shard_rows, max_pivots):
+    vectors = np.floor(clustered(600, 8, 0.05) * 20)
+    vectors[::3], vectors[20] = vectors[0], 0
+    table = embeddings(spark, enumerate(vectors.tolist()))
+
+    found = top_inner_products(table.where("vec_id % 20 = 0"), table, 5, shard_rows=shard_rows, max_pivots=max_pivots)
+
+    assert rows(found) == in_order(
+        (own, rank, *best)
+        for own in range(0, 600, 20)
+        for rank, best in enumerate(best_by_brute_force(vectors[own], vectors, 5, own), 1)
+    )
+
+
+def test_a_query_among_clustered_vectors_visits_few_shards(spark):
+    table = embeddings(spark, enumerate(clustered(4000, 16, 0.05).tolist()))
+    asking = table.where("vec_id % 20 = 0")
+
+    with Workspace(spark, "test-shards") as space:
+        tree = ShardedTree.build(table, space, shard_rows=100)
+        first = space.store(tree.search(tree.first_visits(asking), 5))
+        visits = 200 + tree.further_visits(asking, first, 5).count()
+
+    assert tree.root.value.shards == 40
+    assert visits < 0.15 * 200 * 40
+
+
+def test_copies_of_one_vector_make_no_shard_larger_or_busier(spark):
+    vectors = clustered(3000, 8, 0.3)
+    vectors[::3] = vectors[0] * 3
+    table = embeddings(spark, enumerate(vectors.tolist()))
+
+    with Workspace(spark, "test-shards") as space:
+        tree = ShardedTree.build(table, space, shard_rows=100)
+        stored, visiting = tree.members, tree.first_visits(table.where("vec_id % 3 = 0"))
+        largest = [max(size for _, size in part.groupBy("cell").count().collect()) for part in (stored, visiting)]
+
+    assert max(largest) < 150
+
+
+@pytest.mark.parametrize("vector_scale, query_scale", [(1, 1), (1e100, 1e-200), (1e-200, 1e100)])
+def test_the_root_page_excludes_no_shard_that_reaches_the_floor(vector_scale, query_scale):
+    vectors, asking = clustered(500, 4, 0.2) * vector_scale, clustered(40, 4, 1) * query_scale
+    pivots = chained_pivots(vectors[:60])
+    balls, distances = nearest_pivots(vectors, pivots)
+    radii = np.array([distances[balls == ball].max(initial=0) for ball in range(60)])
+    scores = asking @ vectors[np.argsort(balls)].T
+    floors = np.sort(scores, axis=1)[:, -5]
+
+    reached = RootPage(pivots, radii, np.bincount(balls, minlength=60), 10).shards_within_reach(asking, floors)
+
+    for shards, wanted in zip(reached.to_pylist(), scores >= floors[:, None]):
+        assert shards == sorted({*shards, *(np.flatnonzero(wanted) // 10)})
+
+
+@pytest.mark.parametrize("stored, best", [([], []), (UNUSABLE, []), ([[]], [(7, 1, 0, 0.0)])])
+def test_search_needs_no_vector_to_draw_a_pivot_from(spark, stored, best):
+    found = top_inner_products(embeddings(spark, [(7, [1.0, 2.0])]), embeddings(spark, enumerate(stored)), 5)
+
+    assert rows(found) == best
+
+
 @pytest.mark.parametrize("large", [2**27, 2**60])
 def test_integer_scores_are_exact_where_doubles_would_tie(spark, large):
     vectors = [[large, *small] for small in np.random.default_rng(0).integers(-3, 4, (300, 3)).tolist()]
