@@ -1,6 +1,10 @@
+import re
+import string
 import zlib
+from collections import Counter
 
 import pytest
+import zstandard
 
 from postlens.llm import queries
 from postlens.llm.language_id import LanguageIdentifier
@@ -102,3 +106,44 @@ def test_held_out_labels_move_no_prediction(spark, small_tables, tmp_path):
 
     assert predicted == rows(queries.document_languages(spark, small_tables))
     assert {doc_id for doc_id, is_held_out, *_ in predicted if is_held_out} == held_out
+
+
+def plain_bytes(text: str) -> bytes:
+    kept = "".join(character for character in text.lower() if character not in string.punctuation + string.digits)
+    return re.sub(rb"\s", b" ", f" {kept} ".encode())
+
+
+def plain_dictionary(texts: set[str], size: int) -> bytes:
+    holders = Counter(word for text in texts for word in set(re.findall(rb"\S{1,32}", plain_bytes(text))))
+    commonest = sorted(holders, key=lambda word: (-holders[word], word))[: size // 4]
+    return b" ".join([b"", *reversed(commonest), b""])[-size:]
+
+
+def plain_sizes(texts: list[str], content: bytes) -> list[int]:
+    framing = {"format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False}
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        6, source_size=4096, dict_size=len(content), min_match=4, **framing
+    )
+    dictionary = zstandard.ZstdCompressionDict(content + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+    return [
+        sum(len(compress(data[at : at + 4096] + bytes(32))) - 12 for at in range(0, len(data), 4096))
+        for data in map(plain_bytes, texts)
+    ]
+
+
+def test_dictionaries_choices_and_margins_equal_a_plain_version(spark, small_tables):
+    docs = [doc for doc in stored(small_tables, "documents") if any(map(str.isalpha, doc["text"] or ""))]
+    texts, counts = [doc["text"] for doc in docs], Counter(doc["lang"] for doc in docs if doc["lang"])
+    languages = sorted(counts, key=lambda language: (-counts[language], language))
+    contents = [plain_dictionary({doc["text"] for doc in docs if doc["lang"] == own}, 4096) for own in languages]
+
+    fitted = LanguageIdentifier.fit(read_table(spark, small_tables, "documents"), dictionary_bytes=4096)
+    judged = {row.doc_id: row for row in fitted.apply(documents(spark, texts)).collect()}
+
+    assert list(fitted.dictionaries.items()) == list(zip(languages, contents))
+    for doc_id, sizes in enumerate(zip(*(plain_sizes(texts, content) for content in contents))):
+        row, (best, second, *_) = judged[doc_id], sorted(sizes)
+        margin = (second - best) / max(second, 1)
+        assert (row.lang_pred, row.margin, row.rejected) == (languages[sizes.index(best)], margin, margin < 0.02)

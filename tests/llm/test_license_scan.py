@@ -1,7 +1,14 @@
+import math
+import random
+import re
+from collections import Counter
+from itertools import pairwise
+
 import pytest
 
 from postlens.llm import queries
 from postlens.llm.license_scan import LicenseScanner, NgramFeatures, built_in_templates
+from postlens.llm.license_wordings import LICENSE_SPELLINGS
 from postlens.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_extras
 
@@ -107,3 +114,60 @@ def test_query_finds_the_notices_of_the_corpus_and_nothing_else(spark, tables):
     }
 
     assert {row.doc_id: row.families for row in queries.document_licenses(spark, tables).collect()} == expected
+
+
+def plain_words(text: str) -> list[str]:
+    words = (word.decode() for word in re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower()))
+    return [LICENSE_SPELLINGS[0] if word in LICENSE_SPELLINGS else word for word in words]
+
+
+def plain_ngrams(text: str, vocabulary: set[str]) -> set[tuple]:
+    words = ["|", "|", *(word if word in vocabulary else "?" for word in plain_words(text)), "|", "|"]
+    ngrams = (tuple(words[at : at + size]) for size in (1, 2, 3) for at in range(len(words) - size + 1))
+    return {ngram for ngram in ngrams if vocabulary.intersection(ngram)}
+
+
+def plain_terms(text: str) -> set:
+    words = plain_words(text)
+    return {*words, *pairwise(words)}
+
+
+def plain_probabilities(scanner: LicenseScanner, paragraph: str) -> dict[str, float]:
+    features, _ = scanner.features.of([paragraph])
+    logits = sum(scanner.weights[feature] for feature in features) / math.sqrt(len(features) or 1) + scanner.bias
+    return {name: math.exp(logit) / sum(map(math.exp, logits)) for name, logit in zip(scanner.classes, logits)}
+
+
+def test_paragraphs_share_as_many_features_as_plain_ngrams():
+    chance, vocabulary = random.Random(0), {"under", "the", "mit", LICENSE_SPELLINGS[0]}
+    words = ["Under", "the", "MIT,", "licence", "license.", "cat", "café"]
+    texts = [" ".join(chance.choices(words, k=chance.randint(0, 9))) for _ in range(60)]
+    known = set().union(*(plain_ngrams(text, vocabulary) for text in texts[:20]))
+
+    features, offsets = NgramFeatures({word.encode() for word in vocabulary}, texts[:20]).of(texts)
+
+    found = [set(features[start:stop]) for start, stop in pairwise(offsets)]
+    expected = [plain_ngrams(text, vocabulary) & known for text in texts]
+    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
+
+
+def test_families_equal_those_of_a_plain_comparison_with_every_template(spark, scanner):
+    templates = {family: list(map(plain_terms, texts)) for family, texts in built_in_templates().items()}
+    users = Counter(term for own in templates.values() for term in set().union(*own))
+
+    def weight(terms: set) -> float:
+        return sum(users[term] ** -2 for term in terms)
+
+    def families_of(paragraph: str) -> set[str]:
+        likely, terms = plain_probabilities(scanner, paragraph), plain_terms(paragraph)
+        named = [family for family in templates if likely["unknown"] <= 0.5 and likely[family] >= 0.01]
+        return {name for name in named if any(weight(own & terms) >= 0.8 * weight(own) for own in templates[name])}
+
+    paragraphs = [text for text in [*NOTICES, *CORPUS_NOTICES, prose(0, 40), prose(1, 300)] if "\n" not in text]
+    families = {paragraph: families_of(paragraph) for paragraph in paragraphs}
+    drawn = [random.Random(seed).sample(paragraphs, seed % 4) for seed in range(80)]
+
+    scanned = scanner.apply(documents(spark, map("\n\n".join, drawn))).collect()
+
+    expected = {doc_id: sorted(set().union(*map(families.get, own))) for doc_id, own in enumerate(drawn)}
+    assert {row.doc_id: row.families for row in scanned} == expected and any(expected.values())

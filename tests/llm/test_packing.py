@@ -142,3 +142,23 @@ def test_query_packs_the_tokens_of_all_documents_tightly(spark, tables, tokenize
     assert in_order(row[:5] for row in packed) == in_order(expected)
     used = sequences_used([(row.sequence_id, row.offset, row.length) for row in packed], 2048)
     assert used <= 1.01 * math.ceil(sum(row.length for row in packed) / 2048)
+
+
+def fewest_by_brute_force(lengths: list[int], capacity: int) -> int:
+    fillings = {()}
+    for length in lengths:
+        fillings = {
+            tuple(sorted([*loads[:at], load + length, *loads[at + 1 :]]))
+            for loads in fillings
+            for at, load in enumerate([*loads, 0])
+            if load + length <= capacity
+        }
+    return min(map(len, fillings))
+
+
+def test_small_plans_are_nearly_always_as_short_as_the_best_of_all_packings():
+    cases = np.random.default_rng(0).integers(10, 70, (100, 8)).tolist()
+
+    excess = Counter(planned_sequences(lengths, 100, 8) - fewest_by_brute_force(lengths, 100) for lengths in cases)
+
+    assert excess.keys() <= {0, 1} and excess[0] >= 98

@@ -1,12 +1,17 @@
+import math
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from postlens.llm import queries
-from postlens.llm.attention_pooling import forward, gradients, initial_weights
+from postlens.llm.attention_pooling import AttentionNetwork, forward, gradients, initial_weights
 from postlens.llm.quality import PASSAGE_WORDS, QualityClassifier, passage_features
 from postlens.sources.tables import literal_table, read_table, table_path
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_extras
@@ -109,3 +114,56 @@ def test_held_out_labels_move_no_score(spark, small_tables, tmp_path):
 
     assert scored == rows(queries.quality_scores(spark, small_tables))
     assert {doc_id for doc_id, is_held_out, *_ in scored if is_held_out} == held_out
+
+
+def root_shares(values: list[int], kinds: int) -> list[float]:
+    counts = Counter(values)
+    return [math.sqrt(counts[kind] / max(len(values), 1)) for kind in range(kinds)]
+
+
+def plain_passages(text: str | None) -> list[list[float]]:
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]
+    kind_of = {ord(character): kind for kind, members in enumerate(kinds, 1) for character in members}
+    data = (text or "").encode()
+    found = list(re.finditer(rb"\S+", data))
+    words, count = [match[0] for match in found], max(math.ceil(len(found) / PASSAGE_WORDS), 1)
+    phrases = [words[max(at - 3, 0) : at + 1] for at in range(len(words))]
+    firsts = [place * len(words) // count for place in range(count + 1)]
+    edges = [0, *(found[first].start() for first in firsts[1:-1]), len(data)]
+    return [
+        [
+            *root_shares([kind_of.get(byte, 0) for byte in data[edges[place] : edges[place + 1]]], len(kinds) + 1),
+            *root_shares([min(len(words[at]), 16) - 1 for at in own], 16),
+            root_shares([at > 0 and words[at] == words[at - 1] for at in own], 2)[1],
+            sum(words[at] in words[own.start : at] for at in own) / max(len(own), 1),
+            sum(phrases[at] in phrases[:at] for at in own) / max(len(own), 1),
+            math.log1p(len(own)),
+            math.log1p(len(words)),
+            place / count,
+            *root_shares([xxhash.xxh3_64_intdigest(words[at]) % 128 for at in own], 128),
+        ]
+        for place, own in enumerate(map(range, firsts, firsts[1:]))
+    ]
+
+
+def plain_score(network: AttentionNetwork, text: str | None) -> float:
+    weights, weighted_sum, total = network.weights, 0.0, 0.0
+    for passage in plain_passages(text):
+        encoded = np.tanh((passage - network.centre) * network.scale @ weights["encoder"] + weights["encoder_bias"])
+        gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+        attention = math.exp(gated @ weights["attention"])
+        weighted_sum, total = weighted_sum + attention * encoded, total + attention
+    return 1 / (1 + math.exp(-(weighted_sum / total @ weights["classifier"] + weights["bias"][0])))
+
+
+def test_scores_equal_those_of_a_plain_pass_over_each_passage(spark):
+    texts = [text_with_junk(seed, 1 + seed % 4, None if seed % 2 else 0) for seed in range(40)]
+    labels = labels_of(spark, [(seed, seed % 2) for seed in range(40)])
+    texts += [*ODD_TEXTS, "go go go go go", f"  {prose(0, 70)}\n{prose(0, 70)}. The END 42 "]
+    classifier = QualityClassifier.fit(documents(spark, texts), labels, steps=10)
+
+    scores = dict(rows(classifier.apply(documents(spark, texts)), "doc_id", "score"))
+
+    expected = {doc_id: plain_score(classifier.network, text) for doc_id, text in enumerate(texts)}
+    assert scores == pytest.approx(expected, abs=1e-6)
+    assert max(scores.values()) - min(scores.values()) > 0.1
