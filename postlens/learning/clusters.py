@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.insights.terms import with_distinct_terms
 from postlens.operators.history import each_post_once
+from postlens.operators.lookup import look_up
 from postlens.operators.ranking import top_per_group
 from postlens.sources.folders import checkpoint
 from postlens.sources.workspace import work_table
@@ -84,7 +85,8 @@ def _vocabulary(posts: DataFrame, size: int, min_posts: int) -> DataFrame:
 
 def _unit_vectors(posts: DataFrame, vocabulary: DataFrame, tasks: int) -> DataFrame:
     value = F.col("rarity") / F.sqrt(F.sum(F.col("rarity") ** 2).over(Window.partitionBy("post_id")))
-    terms = with_distinct_terms(posts).join(vocabulary, "term").repartition(tasks, "post_id")
+    known = look_up(with_distinct_terms(posts), "term", vocabulary).where(F.col("term_no").isNotNull())
+    terms = known.repartition(tasks, "post_id")
     return terms.select("post_id", "term_no", F.xxhash64("term").alias("term_hash"), value.alias("value"))
 
 
@@ -109,7 +111,7 @@ def _measure(entries: DataFrame, sums: DataFrame, sizes: list[int]) -> DataFrame
         return 1 - 2 * product / size + F.get(F.lit(squares), number) / size / size
 
     return (
-        entries.join(sums, "term_no")
+        look_up(entries, "term_no", sums)
         .groupBy("post_id", "cluster_no")
         .agg(_for_each_cluster("sum(value * sums[{n}])", len(sizes)).alias("products"))
         .withColumn("distances", F.transform("products", distance))

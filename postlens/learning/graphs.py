@@ -10,15 +10,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.arrays import neighbour_pairs
 from postlens.functions.numbers import or_zero
 from postlens.insights.terms import post_terms
 from postlens.operators.history import each_post_once
+from postlens.operators.lookup import look_up
 from postlens.session import temporary_settings
 from postlens.sources.folders import checkpoint
+from postlens.sources.workspace import work_table
 
 LINKS_PER_TASK = 1_000_000
 
@@ -61,9 +63,10 @@ class TermGraph:
         spark = rules.sparkSession
         link_count, top_degree = self.nodes.agg(or_zero(F.sum("degree")), or_zero(F.max("degree"))).first()
         tasks = max(spark.sparkContext.defaultParallelism, math.ceil(link_count / links_per_task))
-        keys = ["source", "part"] if top_degree > links_per_task else ["source"]
+        has_hubs = top_degree > links_per_task
+        keys = ["source", "part"] if has_hubs else ["source"]
         rules = rules.withColumn("parts", F.ceil(F.col("degree") / links_per_task))
-        edges = self._edges(rules).repartition(tasks, *keys).persist()
+        edges = self._edges(rules, has_hubs).repartition(tasks, *keys).persist()
         try:
             values = rules.selectExpr("node", "parts", "start AS value")
             # With as many partitions as the links have, new values land right where the next step needs them.
@@ -76,15 +79,25 @@ class TermGraph:
             edges.unpersist()
         return rules.join(values.select("node", "value"), "node")
 
-    def _edges(self, rules: DataFrame) -> DataFrame:
+    def _edges(self, rules: DataFrame, has_hubs: bool) -> DataFrame:
         senders = rules.selectExpr(*self.by, "term AS neighbour", "node AS source", "send", "parts AS source_parts")
         receivers = rules.select(*self.by, "term", "node", "gain", "base", "parts")
-        return (
-            self.links.join(senders, [*self.by, "neighbour"])
-            .join(receivers, [*self.by, "term"])
-            .withColumns({"part": F.expr("pmod(hash(node), source_parts)"), "share": F.expr("gain * weight * send")})
-            .select("source", "part", "node", "parts", "base", "share")
-        )
+        links = self.links
+        for nodes, end, parts in ((senders, "neighbour", "source_parts"), (receivers, "term", "parts")):
+            keys = [*self.by, end]
+            links = join_around_hubs(links, nodes, keys, F.col(parts) > 1) if has_hubs else links.join(nodes, keys)
+        part, share = "pmod(hash(node), source_parts) AS part", "gain * weight * send AS share"
+        return links.selectExpr("source", part, "node", "parts", "base", share)
+
+
+def join_around_hubs(links: DataFrame, nodes: DataFrame, keys: list[str], is_hub: Column) -> DataFrame:
+    """Join links with the node at one of their ends, without sending all links of a hub to one task.
+
+    A hub has more links than a task should get, so there are fewer hubs than tasks, and they can be broadcast.
+    """
+    hubs = F.broadcast(nodes.where(is_hub))
+    others = links.join(hubs, keys, "left_anti").join(nodes.where(~is_hub), keys)
+    return links.join(hubs, keys).unionByName(others)
 
 
 def _update(edges: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
@@ -105,7 +118,8 @@ def central_terms(
         {"start": F.lit(1.0), "base": F.lit(1 - damping), "gain": F.lit(damping), "send": 1 / F.col("strength")}
     )
     # Updates are linear, so dividing by the size of the brand's graph can wait until the end.
-    ranked = graph.iterate(rules, steps, links_per_task).join(graph.nodes.groupBy("brand").count(), "brand")
+    sizes = work_table(graph.nodes.groupBy("brand").count(), "graph-sizes")
+    ranked = look_up(graph.iterate(rules, steps, links_per_task), "brand", sizes)
     return ranked.selectExpr("brand", "term", "strength", "value / count AS score")
 
 

@@ -11,6 +11,7 @@ from postlens.functions.numbers import or_zero
 from postlens.functions.topics import has_topic, topic_columns
 from postlens.insights.terms import EVERY_POST, distinct_terms_and_marker
 from postlens.operators.history import each_post_once
+from postlens.operators.lookup import look_up
 from postlens.operators.partitioning import broadcast_if_small
 from postlens.sources.folders import checkpoint
 from postlens.sources.workspace import work_table
@@ -40,7 +41,7 @@ def classify_topics(posts: DataFrame, topic_keywords: DataFrame, is_test: Column
         F.struct(F.lit(topic).alias("topic"), F.max(column).alias("flagged"), _features(column, totals, smoothing))
         for topic, column in flags.items()
     )
-    by_post = terms.join(counts, "term", "left").groupBy("post_id", "is_test").agg(F.array(*per_topic).alias("topics"))
+    by_post = look_up(terms, "term", counts).groupBy("post_id", "is_test").agg(F.array(*per_topic).alias("topics"))
     examples = checkpoint(by_post).select("post_id", "is_test", F.inline("topics"))
     log_odds = _fit_log_odds(examples.where(~F.col("is_test") & F.col("flagged").isNotNull()))
     probability = 1 / (1 + F.exp(-log_odds))

@@ -6,8 +6,9 @@ table gets one partition per core here. A large one is left to the session's set
 
 import math
 from collections.abc import Mapping
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.sources.tables import literal_table
@@ -57,6 +58,22 @@ def gather_brands(posts: DataFrame, sizes: Mapping[str, int] | None = None) -> D
     return dealt.repartition(cores, "brand", BRAND_PART) if cores else dealt.repartition("brand", BRAND_PART)
 
 
+def deal_by_cost(rows: DataFrame, key: str, cost: Column, tasks: int) -> DataFrame:
+    """Partition rows with a unique ``key`` so that no task exceeds its share of a positive ``cost`` by over one row.
+
+    The rows are laid end to end, and that line is cut into equal stretches. Its running total is taken in one group per
+    core, so only the groups' totals are gathered.
+    """
+    groups = rows.sparkSession.sparkContext.defaultParallelism
+    costed = rows.withColumns({"_group": F.pmod(F.xxhash64(key), F.lit(groups)), "_cost": cost.cast("double")})
+    totals = dict(costed.groupBy("_group").sum("_cost").collect())
+    *starts, total = accumulate((totals.get(group, 0.0) for group in range(groups)), initial=0.0)
+    so_far = Window.partitionBy("_group").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    middle = F.lit(starts)[F.col("_group")] + F.sum("_cost").over(so_far) - F.col("_cost") / 2
+    dealt = costed.withColumn("_task", (middle * tasks / (total or 1)).cast("int"))
+    return dealt.repartitionById(tasks, "_task").drop("_group", "_cost", "_task")
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Send a lookup table to every task if its size is within the limit, so that tokens need not move to be joined.
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.files import base_name
+from postlens.operators.partitioning import deal_by_cost
 from postlens.sources import folders
 from postlens.sources.csv_records import READ_BYTES, Oversized, split_cells, split_records
 from postlens.sources.exports import DEFAULT_FORMAT, ExportFormat, Exports
@@ -28,6 +29,8 @@ from postlens.sources.workspace import work_table
 FILE_SCHEMA = "file_path string, bytes long"
 
 _BYTES_PER_TASK = 128 * 2**20
+# Opening a file counts as reading this much, so that one task does not get all the tiny ones.
+_OPENING_BYTES = 2**16
 _FOLDERS_PER_TASK = 4
 _BYTES_PER_ROW = 100
 _ENTRIES = pa.schema({"file_path": pa.string(), "bytes": pa.int64(), "is_folder": pa.bool_()})
@@ -83,10 +86,14 @@ class DropFolder:
         return self.files().where(self.format.naming.matches(base_name(F.col("file_path"))))
 
     def exports_of(self, files: DataFrame) -> Exports:
-        """Split listed files into records. A task streams each file, so its size affects neither memory nor result."""
+        """Split listed files into records, with about the same number of bytes for every task.
+
+        A task streams each file, so its size affects neither memory nor result.
+        """
         count, size = files.agg(F.count("*"), F.sum("bytes")).first()
         tasks = max(math.ceil((size or 0) / _BYTES_PER_TASK), self.spark.sparkContext.defaultParallelism)
-        chunks = files.repartition(tasks, "file_path").mapInArrow(partial(_read, root=self.root), _CHUNK_SCHEMA)
+        dealt = deal_by_cost(files, "file_path", F.col("bytes") + _OPENING_BYTES, tasks)
+        chunks = dealt.mapInArrow(partial(_read, root=self.root), _CHUNK_SCHEMA)
         records = (
             chunks.withColumn("header", split_cells(_as_text("header")))
             .select("*", F.posexplode_outer("records").alias("pos", "record"))
