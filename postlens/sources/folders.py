@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from urllib.parse import quote
 
@@ -73,6 +74,14 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [found.removeprefix(f"{root}/") for found in find(spark, f"{escape_glob(root)}/{pattern}")]
 
 
+def each_name(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, fetched a page at a time where the file system lists in pages."""
+    file_system, path = hadoop_path(spark, folder)
+    listing = file_system.listStatusIterator(path)
+    while listing.hasNext():
+        yield listing.next().getPath().getName()
+
+
 def escape_glob(location: str) -> str:
     """A glob pattern that matches just this location, whatever characters it has."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
@@ -84,6 +93,12 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, path = hadoop_path(spark, location)
+    file_system.mkdirs(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new location, at which there must be nothing yet."""
     (file_system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
@@ -142,5 +157,5 @@ def require_replaceable(spark: SparkSession, output: str) -> None:
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,27 +1,56 @@
-"""Changing stored tables so that a failed run leaves them as they were.
+"""Changing plain Parquet tables so that a run that stops at any moment leaves all of its change or none of it.
 
-New rows are written in full to a hidden folder and only then moved into place. What they replace is not deleted: it
-goes to ``.<table>.replaced/<time>`` beside the table, from where it can be moved back or be given a retention rule.
+New rows are written in full to a hidden folder, and one rename commits them. A change to several partitions is
+committed as the folder ``_pending`` of the table, from which they are then moved into place. If that is cut short,
+:func:`read_committed` takes the rest from where it waits, and the next writer finishes the moves. A table has one
+writer at a time.
+
+What is replaced is not deleted: it goes to ``.<table>.replaced/<time>`` beside the table, from where it can be moved
+back or be given a retention rule.
 """
 
 import datetime as dt
+import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from postlens.sources import folders
 
+_PENDING = "_pending"
+_CHANGE_NOTE = "_change.json"
+_PARTITIONS = "*=*"
+
+
+def _stamp() -> str:
+    return f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+@dataclass(frozen=True)
+class _Change:
+    """What to do with the pending partitions and the tables ``beside`` them: add them as a batch, or else replace."""
+
+    beside: Sequence[str]
+    emptied: Sequence[str] = ()
+    batch_id: int | None = None
+    stamp: str = field(default_factory=_stamp)
+
 
 def replace_folder(spark: SparkSession, writer: DataFrameWriter, location: str) -> None:
     """Make the writer's rows the whole content of a table."""
-    if not folders.exists(spark, location):
-        writer.parquet(location)
-        return
     folders.require_replaceable(spark, location)
-    with _staged(spark, writer, location) as staging:
-        _swap(spark, staging, location, _new_archive(spark, location))
+    with _staged(spark, writer, location, {}) as staging:
+        if not folders.exists(spark, location):
+            folders.move(spark, staging, location)
+            return
+        folders.move(spark, location, _outgoing(spark, location))
+        try:
+            folders.move(spark, staging, location)
+        finally:
+            _settle_outgoing(spark, location)
 
 
 def replace_partitions(
@@ -33,32 +62,29 @@ def replace_partitions(
 ) -> None:
     """Replace the partition folders that the writer has rows for, and those named in ``emptied`` by nothing.
 
-    ``beside`` are tables in folders of the table that describe its rows. They are switched first, so a run that stops
-    between two partitions leaves no rows that they fail to mention.
+    ``beside`` are tables in folders of the table that describe its rows. They are replaced in the same commit.
     """
-    is_new = not folders.exists(spark, location)
-    if is_new and not beside:
-        writer.parquet(location)
-        return
-    with _staged(spark, writer, location) as staging:
-        for name, side_writer in beside.items():
-            side_writer.parquet(f"{staging}/{name}")
-        if is_new:
+    with _staged(spark, writer, location, beside) as staging:
+        if not folders.exists(spark, location):
             folders.move(spark, staging, location)
             return
-        archive = _new_archive(spark, location)
-        for name in [*beside, *sorted({*folders.names_in(spark, staging, "*=*"), *emptied})]:
-            _swap(spark, f"{staging}/{name}", f"{location}/{name}", f"{archive}/{name}")
+        without_rows = {*emptied} - {*folders.names_in(spark, staging, _PARTITIONS)}
+        _commit(spark, staging, location, _Change([*beside], sorted(without_rows)))
 
 
-def append_once(spark: SparkSession, writer: DataFrameWriter, location: str, batch_id: int) -> None:
-    """Add the files of a numbered batch to a table. Given the batch again, this only finishes what is left to move."""
-    complete = f"{batches_of(location)}/{batch_id}"
-    if not folders.exists(spark, complete):
-        with _staged(spark, writer, complete) as staging:
-            folders.move(spark, staging, complete)
-    for name in folders.names_in(spark, complete, "part-*") + folders.names_in(spark, complete, "*=*/part-*"):
-        folders.move(spark, f"{complete}/{name}", f"{location}/{name}")
+def append_once(
+    spark: SparkSession, writer: DataFrameWriter, location: str, batch_id: int, beside: Mapping[str, DataFrameWriter]
+) -> None:
+    """Add a numbered batch to a partitioned table and to the tables ``beside`` it, in one commit.
+
+    Given the batch again, this only finishes what is left to move.
+    """
+    if (change := _pending_change(spark, location)) and change.batch_id == batch_id:
+        _finish_pending(spark, location)
+    if not folders.exists(spark, f"{batches_of(location)}/{batch_id}"):
+        with _staged(spark, writer, location, beside) as staging:
+            folders.make_folder(spark, batches_of(location))
+            _commit(spark, staging, location, _Change([*beside], batch_id=batch_id))
 
 
 def batches_of(location: str) -> str:
@@ -66,32 +92,100 @@ def batches_of(location: str) -> str:
     return f"{location.rstrip('/')}/_batches"
 
 
+def read_committed(spark: SparkSession, reader: DataFrameReader, location: str) -> DataFrame:
+    """A table as of its last commit, even if the run that made it stopped midway. Reading changes nothing."""
+    location = _standing(spark, location)
+    if not _pending_change(spark, location):
+        return reader.parquet(location)
+    paths = committed_folders(spark, location, _PARTITIONS) or [folders.escape_glob(f"{location}/{_PENDING}")]
+    return reader.options(basePath=location, ignoreInvalidPartitionPaths=True).parquet(*paths)
+
+
+def committed_folders(spark: SparkSession, location: str, pattern: str) -> list[str]:
+    """The paths from which to read those folders of a table that match a pattern, as of its last commit."""
+    location = _standing(spark, location)
+    names = folders.names_in(spark, location, pattern)
+    if change := _pending_change(spark, location):
+        waiting = folders.names_in(spark, f"{location}/{_PENDING}", pattern)
+        replaced = {*change.emptied, *waiting} if change.batch_id is None else ()
+        names = [name for name in names if name not in replaced] + [f"{_PENDING}/{name}" for name in waiting]
+    return [folders.escape_glob(f"{location}/{name}") for name in names]
+
+
 @contextmanager
-def _staged(spark: SparkSession, writer: DataFrameWriter, location: str) -> Iterator[str]:
+def _staged(
+    spark: SparkSession, writer: DataFrameWriter, location: str, beside: Mapping[str, DataFrameWriter]
+) -> Iterator[str]:
+    """Write to a hidden folder, then settle what a stopped run left. That comes second as the rows may read it."""
     staging = _beside(spark, location, f"new-{uuid.uuid4().hex}")
     try:
         writer.parquet(staging)
+        for name, side_writer in beside.items():
+            side_writer.parquet(f"{staging}/{name}")
+        _settle_outgoing(spark, location)
+        _finish_pending(spark, location)
         yield staging
     finally:
         file_system, path = folders.hadoop_path(spark, staging)
         file_system.delete(path, True)
 
 
-def _swap(spark: SparkSession, new: str, current: str, archive: str) -> None:
-    was_there = folders.exists(spark, current)
-    if was_there:
-        folders.move(spark, current, archive)
-    try:
-        if folders.exists(spark, new):
-            folders.move(spark, new, current)
-    except Exception:
-        if was_there:
-            folders.move(spark, archive, current)
-        raise
+def _commit(spark: SparkSession, staging: str, location: str, change: _Change) -> None:
+    folders.write_note(spark, f"{staging}/{_CHANGE_NOTE}", json.dumps(asdict(change)))
+    folders.move(spark, staging, f"{location}/{_PENDING}")
+    _finish_pending(spark, location)
+
+
+def _pending_change(spark: SparkSession, location: str) -> _Change | None:
+    note = folders.read_note(spark, f"{location}/{_PENDING}/{_CHANGE_NOTE}")
+    return _Change(**json.loads(note)) if note else None
+
+
+def _finish_pending(spark: SparkSession, location: str) -> None:
+    """Move a committed change into place. No move alters what readers see, and each is skipped once it is done."""
+    if not (change := _pending_change(spark, location)):
+        return
+    pending, archive = f"{location}/{_PENDING}", _archive(spark, location, change.stamp)
+    waiting = [name for name in change.beside if folders.exists(spark, f"{pending}/{name}")]
+    waiting += folders.names_in(spark, pending, _PARTITIONS)
+    for name in [*change.emptied, *waiting] if change.batch_id is None else ():
+        if folders.exists(spark, f"{location}/{name}"):
+            folders.move(spark, f"{location}/{name}", f"{archive}/{name}")
+    for name in waiting:
+        _move_rows(spark, f"{pending}/{name}", f"{location}/{name}")
+    receipt = f"{archive}/_replaced_by" if change.batch_id is None else f"{batches_of(location)}/{change.batch_id}"
+    folders.move(spark, pending, receipt)
+
+
+def _move_rows(spark: SparkSession, source: str, target: str) -> None:
+    if not folders.exists(spark, target):
+        folders.move(spark, source, target)
+        return
+    for name in folders.each_name(spark, source):
+        if name.startswith("part-"):
+            folders.move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def _settle_outgoing(spark: SparkSession, location: str) -> None:
+    """Archive a table that made way for another, or put it back if the other never arrived."""
+    if folders.exists(spark, outgoing := _outgoing(spark, location)):
+        was_replaced = folders.exists(spark, location)
+        folders.move(spark, outgoing, _archive(spark, location, _stamp()) if was_replaced else location)
+
+
+def _standing(spark: SparkSession, location: str) -> str:
+    """The table's location, or where it waits if it made way for another that never arrived."""
+    if not folders.exists(spark, location) and folders.exists(spark, outgoing := _outgoing(spark, location)):
+        return outgoing
+    return location
+
+
+def _outgoing(spark: SparkSession, location: str) -> str:
+    return _beside(spark, location, "outgoing")
 
 
-def _new_archive(spark: SparkSession, location: str) -> str:
-    return f"{_beside(spark, location, 'replaced')}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+def _archive(spark: SparkSession, location: str, stamp: str) -> str:
+    return f"{_beside(spark, location, 'replaced')}/{stamp}"
 
 
 def _beside(spark: SparkSession, location: str, suffix: str) -> str:

@@ -1,7 +1,7 @@
 """Stored posts: Parquet tables with one partition per brand.
 
 A location is a plain folder that any Parquet reader can open, unless it was made a
-:class:`~postlens.sources.versions.VersionedTable`. Then each function here publishes its whole change as one version.
+:class:`~postlens.sources.versions.VersionedTable`. Either way, each function here commits its whole change or none.
 Each task writes one file per brand that it holds, so writers expect posts that are already gathered by brand.
 """
 
@@ -21,7 +21,14 @@ from postlens.operators.partitioning import BRAND_PART, estimated_bytes
 from postlens.session import batched_listing
 from postlens.sources import folders
 from postlens.sources.layout import STORED_DAY, brand_folder, brand_writer, restore_empty_brand
-from postlens.sources.publishing import append_once, batches_of, replace_folder, replace_partitions
+from postlens.sources.publishing import (
+    append_once,
+    batches_of,
+    committed_folders,
+    read_committed,
+    replace_folder,
+    replace_partitions,
+)
 from postlens.sources.versions import VersionedTable
 
 # Each brand is a folder of a table, so far fewer are practical anyway.
@@ -68,9 +75,8 @@ def append_batch(posts: DataFrame, location: str, batch_id: int, beside: Mapping
     """Add posts, marked with their ``batch_id``, and rows ``beside`` them. A batch given again doubles nothing."""
     spark, numbered = posts.sparkSession, posts.withColumn("batch_id", F.lit(batch_id).cast("long"))
     if not (versions := VersionedTable.at(spark, location)):
-        for name, rows in beside.items():
-            append_once(spark, rows.write, f"{location}/{name}", batch_id)
-        append_once(spark, brand_writer(numbered), location, batch_id)
+        writers = {name: rows.write for name, rows in beside.items()}
+        append_once(spark, brand_writer(numbered), location, batch_id, writers)
     elif not versions.current().has_batch(batch_id):
         # This tells a stream with another checkpoint that batch numbers are taken.
         folders.touch(spark, batches_of(location))
@@ -118,7 +124,7 @@ def read_beside(spark: SparkSession, location: str, name: str, schema: StructTyp
         current = versions.current()
         return versions.read(name, current, schema) if current.parts_of(name) else None
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{location}/{name}") if folders.exists(spark, f"{location}/{name}") else None
+    return reader.parquet(*paths) if (paths := committed_folders(spark, location, name)) else None
 
 
 def read_prepared_posts(spark: SparkSession, location: str, naming: FileNaming = PREPARED_NAMING) -> DataFrame:
@@ -145,7 +151,7 @@ def _scan(spark: SparkSession, location: str, schema: StructType | None = None)
     try:
         reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
         with batched_listing(spark):
-            posts = reader.parquet(location)
+            posts = read_committed(spark, reader, location)
     except AnalysisException as error:
         if error.getCondition() in _NOTHING_TO_READ:
             raise FileNotFoundError(f"No stored posts at {location}") from None
@@ -154,4 +160,4 @@ def _scan(spark: SparkSession, location: str, schema: StructType | None = None)
         return posts
     # Spark guesses a partition column's type from the folder names, which would turn the brand 042 into 42.
     fields = [StructField("brand", StringType()) if field.name == "brand" else field for field in posts.schema]
-    return spark.read.schema(StructType(fields)).parquet(location)
+    return read_committed(spark, spark.read.schema(StructType(fields)), location)

@@ -157,7 +157,7 @@ def test_batch_watcher_scoring_and_report_work_on_versioned_tables(spark, table,
         ExportWatcher(drop, table.location, preprocessor, str(tmp_path / "other progress")).catch_up()
 
 
-def test_a_plain_table_that_stopped_between_brands_is_not_doubled_by_the_watcher(
+def test_a_plain_table_that_stopped_between_brands_is_whole_and_is_not_doubled_by_the_watcher(
     spark, tmp_path, preprocessor, monkeypatch
 ):
     exports = {f"site_posts_{brand}.csv": f"{HEADER},супер,\n" for brand in "ab"}
@@ -169,7 +169,7 @@ def test_a_plain_table_that_stopped_between_brands_is_not_doubled_by_the_watcher
 
     ExportWatcher(drop, str(output), preprocessor, str(tmp_path / "progress")).catch_up()
 
-    assert rows(read_posts(spark, str(output)), "brand") == [("a",)]
+    assert rows(read_posts(spark, str(output)), "brand") == [("a",), ("b",)]
 
 
 def test_only_changed_brands_are_redone_and_each_version_equals_a_fresh_run(spark, table, enrichment):
