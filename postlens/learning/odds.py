@@ -14,8 +14,10 @@ from postlens.functions.topics import flagged_topics, topic_columns
 from postlens.operators.history import each_post_once
 from postlens.sources.workspace import work_table
 
+# Each brand, source, month and topic has a coefficient that is sent to every task.
+MAX_FACTORS = 2_000_000
+
 _INTERCEPT = "intercept"
-_ALL_FACTORS = 2**31 - 1
 
 
 def topic_complaint_odds(posts: DataFrame) -> DataFrame:
@@ -23,7 +25,8 @@ def topic_complaint_odds(posts: DataFrame) -> DataFrame:
 
     The odds come from a logistic regression on brand, source, month and all topics, in which a missing source or month
     is a value of its own. Half the squared coefficients, the intercept's too, are added to the loss, so a topic without
-    posts has the ratio 1. Posts that are alike in all factors are fitted as one weighted row.
+    posts has the ratio 1. Posts that are alike in all factors are fitted as one weighted row. More than
+    ``MAX_FACTORS`` different values are an error, never a cut.
     """
     named = {"brand": F.col("brand"), "source": F.col("source"), "month": month_of(F.col("date")).cast("string")}
     values = F.array(F.lit(_INTERCEPT), *(F.concat_ws("=", F.lit(name), value) for name, value in named.items()))
@@ -53,7 +56,9 @@ def _fitted(cells: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     (total,) = cells.agg(F.sum("posts")).first()
     if not total:
         return cells.withColumn("log_odds", F.lit(0.0)), {}
-    encoder = CountVectorizer(inputCol="factors", outputCol="features", vocabSize=_ALL_FACTORS).fit(cells)
+    encoder = CountVectorizer(inputCol="factors", outputCol="features", vocabSize=MAX_FACTORS + 1).fit(cells)
+    if len(encoder.vocabulary) > MAX_FACTORS:
+        raise ValueError(f"Found more than {MAX_FACTORS:,} brands, sources, months and topics")
     # MLlib ignores a factor that every row has. A row without any factor prevents that, and adds a constant to the
     # loss.
     blank = cells.sparkSession.range(1, numPartitions=1).select(no_labels(), F.lit(1), F.lit(total))

@@ -155,6 +155,13 @@ def test_odds_of_a_topic_that_every_post_has_or_none(spark):
     )
 
 
+def test_odds_refuse_more_factors_than_tasks_can_hold(spark, monkeypatch):
+    monkeypatch.setattr(odds, "MAX_FACTORS", 4)
+
+    with pytest.raises(ValueError, match="more than 4"):
+        odds.topic_complaint_odds(scored_posts(spark, {"source": "forum"}, {"source": "feed"}))
+
+
 def test_themes_rediscover_the_keyword_topics(spark, large_tables, history):
     posts = learning.discover_themes(spark, large_tables).toPandas().join(history[FLAGS].fillna(0), on="post_id")
 
