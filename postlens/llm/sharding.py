@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.arrays import constant_list
@@ -26,6 +26,7 @@ from postlens.sources.workspace import Workspace
 # Beyond this many, ranges grow larger instead of more numerous. It bounds the histogram that a round fetches.
 MAX_RANGES = 2**16
 
+_MANIFEST = "_manifest"
 _PROBES_PER_ROUND = 2**10
 _MIN_PROBES_PER_SPLITTER = 4
 # A position in the order is a 64-bit key followed by a tie-breaker below this number.
@@ -82,15 +83,15 @@ class HistogramSort:
         """All rows with their ``size``, their ``shard`` and their ``slot`` in it, both from 0 and without gaps.
 
         ``key`` is a repeatable integer expression, with null sorting first. The default, a hash of the id, shuffles
-        the corpus; a hash of the text keeps copies together. A hash of the id breaks ties.
+        the corpus; a hash of the text keeps copies together. A hash of both breaks ties, so rows that share an id or
+        lack one are spread like any others.
 
         The size is one more than the UTF-8 bytes of the text, so a null or empty text weighs 1. No text is cut, and
         one longer than a shard leaves other shards small or empty. Every repeated row gets a slot. Rows that are equal
-        in both key and id, null included, cannot be told apart: they share a shard and weigh as one document in the
+        in key, id and text, null included, cannot be told apart: they share a shard and weigh as one document in the
         bound above. An empty table gives no rows.
         """
-        position = _position(F.xxhash64("doc_id") if key is None else key)
-        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+        position, size = _position(F.xxhash64("doc_id") if key is None else key), _size()
         with Workspace(docs.sparkSession, "shard-keys") as space:
             splitters = self.splitters(space.store(docs.select(position.alias("position"), size.alias("size"))))
 
@@ -112,10 +113,15 @@ class HistogramSort:
         )
 
     def write(self, docs: DataFrame, location: str, key: Column | None = None) -> DataFrame:
-        """Store the shards as new folders ``shard=<n>``, whose files, by name, hold the slots in order."""
+        """Store the shards as new folders ``shard=<n>``, whose files, by name, hold the slots in order.
+
+        The table ``_manifest`` among them is written last, with each shard's rows, bytes and checksum.
+        """
         placed = self.apply(docs, key)
         placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(location)
-        return docs.sparkSession.read.schema(placed.schema).parquet(location)
+        stored = docs.sparkSession.read.schema(placed.schema).parquet(location)
+        _contents(stored).repartition(1).write.parquet(f"{location}/{_MANIFEST}")
+        return stored
 
     def splitters(self, sizes: DataFrame) -> list[Splitter]:
         """Where each range begins, for a stored table of ``position`` and ``size``. All shards have as many ranges."""
@@ -150,8 +156,29 @@ class HistogramSort:
         return [(total * at // ranges, loose if at % per_shard else tight) for at in range(ranges)]
 
 
+def damaged_shards(spark: SparkSession, location: str) -> DataFrame:
+    """Each stored ``shard`` whose slots, ids or texts differ from the manifest, with what is ``listed`` and ``found``.
+
+    A missing shard has nothing found and a stray one nothing listed. Shards without a manifest are an error.
+    """
+    found = _contents(spark.read.schema("doc_id long, text string, slot long, shard int").parquet(location))
+    listed = spark.read.schema(found.schema).parquet(f"{location}/{_MANIFEST}")
+    both = listed.toDF("shard", "listed").join(found.toDF("shard", "found"), "shard", "full")
+    return both.where(~F.col("listed").eqNullSafe(F.col("found")))
+
+
+def _contents(placed: DataFrame) -> DataFrame:
+    checksum = F.sum(F.xxhash64("slot", F.col("doc_id").cast("long"), "text").cast("decimal(28)"))
+    totals = F.struct(F.count("*").alias("rows"), F.sum(_size()).alias("bytes"), checksum.alias("checksum"))
+    return placed.groupBy("shard").agg(totals.alias("content"))
+
+
+def _size() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+
+
 def _position(key: Column) -> Column:
-    tie = F.pmod(F.xxhash64(F.lit("tie"), "doc_id"), F.lit(_TIES))
+    tie = F.pmod(F.xxhash64(F.lit("tie"), "doc_id", "text"), F.lit(_TIES))
     return F.struct(F.coalesce(key.cast("long"), F.lit(-(2**63))).alias("key"), tie.alias("tie"))
 
 

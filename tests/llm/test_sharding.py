@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.llm import queries, sharding
-from postlens.llm.sharding import HistogramSort
+from postlens.llm.sharding import HistogramSort, damaged_shards
 from postlens.sources.tables import literal_table
 from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, stored, with_extras
 from tests.support import executed_plan, rows
@@ -51,6 +51,12 @@ def test_a_key_that_a_third_of_the_rows_have_is_split_over_shards_and_tasks(spar
     assert len(tasks) > 16 and max(tasks) <= 1.5 * 20_000
 
 
+def test_rows_that_lack_an_id_or_share_one_are_spread_like_any_others(spark):
+    docs = literal_table(spark, DOCUMENT_SCHEMA, [((at, None, 7)[at % 3], text) for at, text in enumerate(TEXTS)])
+
+    assert_balanced(HistogramSort(8).apply(docs).collect(), 8)
+
+
 def test_light_groups_of_equal_keys_stay_together(spark):
     docs = documents(spark, TEXTS[:300] * 3 + [prose("long", 500)])
 
@@ -109,6 +115,26 @@ def test_stored_shards_hold_their_slots_in_order(spark, tmp_path):
         assert len(files) > 1 and slots == list(range(len(slots)))
 
 
+def test_the_manifest_exposes_changed_missing_and_stray_shards(spark, tmp_path):
+    location, copy = str(tmp_path / "shards"), str(tmp_path / "copy")
+    written = HistogramSort(3).write(documents(spark, [*TEXTS[:90], None, ""]), location)
+    # Damage made up for the test: one text changes but keeps its size, and the last shard gets another number.
+    damage = {"text": F.expr("if(shard = 0 AND slot = 0, upper(text), text)"), "shard": F.expr("shard * shard")}
+    written.withColumns(damage).write.partitionBy("shard").parquet(copy)
+    spark.read.parquet(f"{location}/_manifest").write.parquet(f"{copy}/_manifest")
+
+    changed, missing, stray = damaged_shards(spark, copy).orderBy("shard").collect()
+
+    assert damaged_shards(spark, location).collect() == []
+    assert (changed.shard, changed.listed[:2]) == (0, changed.found[:2])
+    assert (missing.shard, missing.found, stray.shard, stray.listed) == (2, None, 4, None)
+
+
+def test_an_empty_corpus_is_stored_without_damage(spark, tmp_path):
+    assert HistogramSort(3).write(documents(spark, []), str(tmp_path / "shards")).collect() == []
+    assert damaged_shards(spark, str(tmp_path / "shards")).collect() == []
+
+
 @pytest.mark.parametrize("settings", [(0,), (2**17,), (4, -1.0), (4, 0.1, 0)])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
