@@ -7,18 +7,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.batches import broadcast_model, struct_of
 from postlens.llm.covariance import Centre, covariance, largest
 from postlens.llm.frames import with_fields
-from postlens.llm.vectors import has_integers
+from postlens.llm.vectors import has_integers, matrix
+from postlens.sources.tables import literal_table, store_table
 
 # Fine enough to keep all that a 32-bit float knows of a typical component of a unit vector.
 DEFAULT_STEPS = 2**24
 
 _RESULT = "struct<whitened: array<double>, deviation: long>"
+_FIT_SCHEMA = "vectors long, sums array<decimal(38, 0)>, total_variance double, steps long"
+_AXES_SCHEMA = "component int, variance double, axis array<double>"
 
 
 @dataclass(frozen=True)
@@ -49,12 +52,28 @@ class Whitening:
         steps = 1 if has_integers(vectors) else steps
         usable = _usable(vectors, steps)
         centre = Centre.of(usable)
-        matrix = covariance(usable, centre)
-        variances, axes = np.linalg.eigh(matrix)
+        covariances = covariance(usable, centre)
+        variances, axes = np.linalg.eigh(covariances)
         rounding_noise = variances.max(initial=0) * len(variances) * np.finfo(float).eps
         leading = np.flatnonzero(variances > rounding_noise)[::-1][:components]
         signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[leading]]
-        return cls(centre, axes[:, leading] * signs, variances[leading], float(matrix.trace()), steps)
+        return cls(centre, axes[:, leading] * signs, variances[leading], float(covariances.trace()), steps)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model without loss, so that vectors which come later are put in the same space."""
+        fit = (self.centre.count, self.centre.sums.tolist(), self.total_variance, self.steps)
+        axes = zip(range(1, len(self.variances) + 1), self.variances, np.ascontiguousarray(self.axes.T))
+        store_table(literal_table(spark, _AXES_SCHEMA, axes), f"{folder}/axes")
+        store_table(literal_table(spark, _FIT_SCHEMA, [fit]), f"{folder}/fit")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """Use a saved model."""
+        fit = spark.read.schema(_FIT_SCHEMA).parquet(f"{folder}/fit").first()
+        stored = spark.read.schema(_AXES_SCHEMA).parquet(f"{folder}/axes").toArrow().sort_by("component")
+        centre = Centre(fit.vectors, np.array([int(total) for total in fit.sums], object))
+        axes = matrix(stored["axis"].combine_chunks(), len(fit.sums)).T
+        return cls(centre, axes, stored["variance"].to_numpy(), fit.total_variance, fit.steps)
 
     @property
     def explained(self) -> np.ndarray:

@@ -90,6 +90,18 @@ def test_tables_without_variance_give_no_axes(spark, given):
     assert [row.whitened for row in whitening.apply(vectors).collect()] == [vector and [] for _, vector in given]
 
 
+@pytest.mark.parametrize("given", [[], [[3, 4]], [[2**62 + a, b, a * b] for a in range(5) for b in range(-3, 1)]])
+def test_a_saved_model_puts_later_vectors_in_the_same_space(spark, tmp_path, given):
+    fitted = Whitening.fit(literal_table(spark, INTEGER_SCHEMA, enumerate(given)), components=2)
+    later = literal_table(spark, INTEGER_SCHEMA, enumerate([[2**62 + 9, 1, 2], [5], None]))
+
+    fitted.save(spark, str(tmp_path))
+    loaded = Whitening.load(spark, str(tmp_path))
+
+    assert loaded.apply(later).collect() == fitted.apply(later).collect()
+    assert loaded.explained.tolist() == fitted.explained.tolist()
+
+
 def test_a_deviation_is_exact_or_null(spark):
     vectors = literal_table(spark, INTEGER_SCHEMA, [(1, [0]), (2, [0]), (3, [2**31 + 1])])
 
