@@ -4,6 +4,9 @@ The index is a table of posting lists, one row for each term of each **segment**
 stretch of the documents that one task reads, so indexing shuffles nothing, and the list of a word that every document
 has is no longer than a segment. A search joins the lists with the queries' terms, brings those of each segment
 together, and merges the best documents of all tasks. Term weights and lengths are those of the whole corpus.
+
+The lists hold plain counts, and weights are taken at the time of a search. So the index can be kept current a numbered
+**batch** of documents at a time, and always ranks as one built afresh would.
 """
 
 from __future__ import annotations
@@ -28,13 +31,17 @@ from postlens.llm.words import Words, ascii_lower, between, text_bytes
 from postlens.operators.history import stack
 from postlens.operators.partitioning import broadcast_if_small
 from postlens.operators.ranking import top_per_group
+from postlens.sources.publishing import read_committed, replace_partitions
 from postlens.sources.workspace import Workspace, work_table
 
 # Terms are runs of ASCII letters, digits and all characters beyond ASCII. Only A to Z are put in lower case.
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
-_SEGMENTS_PER_TASK = 2**24
+# A segment's number is made of its batch, its task and its place in that task.
+MAX_BATCHES = 2**19
+_TASKS_PER_BATCH = 2**24
+_SEGMENTS_PER_TASK = 2**20
 # A segment's row without a term lists its documents. Posting lists name them by their place in that row.
 _INDEX_SCHEMA = (
     "segment long, term string, holders int, places array<int>, counts array<int>, "
@@ -74,23 +81,27 @@ class LexicalIndex:
     lists: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, location: str, segment_bytes: int = 16 * 2**20) -> LexicalIndex:
-        """Index whole texts at a new location, in segments of about ``segment_bytes``; a longer text is not cut.
+    def build(cls, docs: DataFrame, location: str, segment_bytes: int = 16 * 2**20, batch: int = 0) -> LexicalIndex:
+        """Index whole texts in segments of about ``segment_bytes``; a longer text is not cut.
+
+        They replace the ``batch`` of this number at the location in one commit, and other batches keep their files. So
+        a repeated run doubles nothing, and a batch is withdrawn by indexing no documents under its number.
 
         Every row with an id and a term is a document, so a repeated row counts, and can be found, each time. Rows
         without an id, and null or wordless texts, take no part. An empty table gives an index that finds nothing.
         """
-        if segment_bytes < 1:
-            raise ValueError("segment_bytes must be positive")
+        if segment_bytes < 1 or not 0 <= batch < MAX_BATCHES:
+            raise ValueError(f"segment_bytes must be positive, and batch must lie from 0 to {MAX_BATCHES - 1:,}")
         texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-        lists = texts.mapInArrow(partial(_index_segments, segment_bytes=segment_bytes), _INDEX_SCHEMA)
-        lists.write.parquet(location, compression="zstd")
+        lists = texts.mapInArrow(partial(_index_segments, segment_bytes=segment_bytes, number=batch), _INDEX_SCHEMA)
+        writer = lists.withColumn("batch", F.lit(batch)).write.partitionBy("batch").option("compression", "zstd")
+        replace_partitions(docs.sparkSession, writer, location, [f"batch={batch}"], {})
         return cls.load(docs.sparkSession, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> LexicalIndex:
         """Use an index that was built earlier."""
-        return cls(spark.read.schema(_INDEX_SCHEMA).parquet(location))
+        return cls(read_committed(spark, spark.read.schema(_INDEX_SCHEMA), location))
 
     @cached_property
     def size(self) -> tuple[int, int]:
@@ -151,8 +162,9 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     return exploded.groupBy("query_id", "term").agg(F.count("*").alias("repeats"))
 
 
-def _index_segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
-    segment, parts, size = TaskContext.get().partitionId() * _SEGMENTS_PER_TASK, [], 0
+def _index_segments(batches: Iterator[pa.RecordBatch], segment_bytes: int, number: int) -> Iterator[pa.RecordBatch]:
+    task = number * _TASKS_PER_BATCH + TaskContext.get().partitionId()
+    segment, parts, size = task * _SEGMENTS_PER_TASK, [], 0
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], segment_bytes // 16 + 1)):
         data, bounds = text_bytes(rows["text"])
         data = ascii_lower(data)

@@ -9,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from postlens.llm import list_traversal, queries
-from postlens.llm.lexical_search import TERM_PATTERN, Bm25, LexicalIndex
+from postlens.llm.lexical_search import MAX_BATCHES, TERM_PATTERN, Bm25, LexicalIndex
 from postlens.llm.list_traversal import BestDocuments, PostingList, search_segment
 from postlens.sources.tables import literal_table
 from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, with_extras
-from tests.support import assert_matches_sql, in_order, rows
+from tests.support import assert_matches_sql, data_files, in_order, rows
 
 QUERY_SCHEMA = "query_id long, text string"
 
@@ -88,6 +88,20 @@ def test_the_ranking_has_parameters(spark, index):
     assert rows(found) == plain_ranking(DOCUMENTS, QUERIES[:5], 3, k1=12, b=40)
 
 
+def test_batches_are_added_replaced_and_withdrawn_without_touching_the_others(spark, tmp_path):
+    location, asked, batches = tmp_path / "index", literal_table(spark, QUERY_SCHEMA, QUERIES[:6]), {0: DOCUMENTS[:60]}
+    LexicalIndex.build(literal_table(spark, DOCUMENT_SCHEMA, batches[0]), str(location))
+    first_files = data_files(location)
+
+    for batch, docs in [(MAX_BATCHES - 1, DOCUMENTS[60:99]), (MAX_BATCHES - 1, DOCUMENTS[80:150]), (0, [])]:
+        assert first_files.items() <= data_files(location).items()
+        index = LexicalIndex.build(literal_table(spark, DOCUMENT_SCHEMA, docs), str(location), batch=batch)
+        batches[batch] = docs
+        assert rows(index.search(asked, 5)) == plain_ranking(sum(batches.values(), []), QUERIES[:6], 5)
+    with pytest.raises(ValueError, match="batch must lie"):
+        LexicalIndex.build(asked, str(location), batch=MAX_BATCHES)
+
+
 def test_no_list_is_longer_than_a_segment(index):
     holders = [row.holders for row in index.lists.where("term = 'w1'").collect()]
 
