@@ -27,7 +27,7 @@ from postlens.operators.partitioning import spread
 from postlens.operators.scoring import SentimentModel, explain_scores
 from postlens.operators.selection import Selection, is_valid_pattern
 from postlens.plans.enrich import Enrichment, ResumableRun
-from postlens.plans.lemmas import complete_dictionary
+from postlens.plans.lemmas import complete_dictionary, induce_dictionary
 from postlens.plans.negation import learn_heads
 from postlens.plans.preprocess import REJECTS, Preprocessor, run_preprocess
 from postlens.plans.promotion import run_promotion
@@ -216,6 +216,14 @@ def _learn_lemmas(spark: SparkSession, args: Arguments) -> None:
     _deliver(spark.read.parquet(f"{args.folder}/accuracy"), None)
 
 
+def _induce_lemmas(spark: SparkSession, args: Arguments) -> None:
+    """Make a lemma dictionary from the posts alone, and show the paradigms that were found."""
+    require_apart(spark, args.folder, *filter(None, [args.word_lists, args.lemmas]))
+    induce_dictionary(_training_texts(spark, args), _word_lists(spark, args), args.folder)
+    _deliver(spark.read.parquet(f"{args.folder}/paradigms").drop("shares"), None)
+    _deliver(spark.read.parquet(f"{args.folder}/agreement"), None)
+
+
 def _learn_negation(spark: SparkSession, args: Arguments) -> None:
     """Learn from dependency trees which word a negator governs, and show the accuracy beside the next word's."""
     learn_heads(_training_texts(spark, args), spark.read.parquet(args.parses), args.folder)
@@ -393,6 +401,7 @@ def _parser() -> Parser:
     add(_monitor, "inbox figures checkpoint", _stream_options, names=_MONITORS)
     add(_train, "preprocessed labels classifier")
     add(_learn_lemmas, "raw_posts folder", _word_list_options)
+    add(_induce_lemmas, "raw_posts folder", _word_list_options)
     add(_learn_negation, "raw_posts parses folder")
     add(_query, "tables", _output_options, names=CATALOG)
     return parser

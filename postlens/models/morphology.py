@@ -33,17 +33,22 @@ def lemma_dictionary(
 
     ``load_analyser`` runs once per task. Given a ``known`` dictionary, only new words are analysed and added to it.
     """
+    words = form_counts(posts, lists)
+    if known is None:
+        return analyse_words(words, load_analyser)
+    return known.unionByName(analyse_words(words.join(known, "word", "left_anti"), load_analyser))
+
+
+def analyse_words(words: DataFrame, load_analyser: Callable[[], Analyser]) -> DataFrame:
+    """Each ``word`` with the ``lemma`` that the analyser gives it, or else with itself."""
 
     @F.pandas_udf("string")
     def lemma_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         analyse = load_analyser()
-        for words in batches:
-            yield words.map(lambda word: analyse(word) or word)
+        for batch in batches:
+            yield batch.map(lambda word: analyse(word) or word)
 
-    words = form_counts(posts, lists).select("word")
-    if known is None:
-        return words.withColumn("lemma", lemma_of("word"))
-    return known.unionByName(words.join(known, "word", "left_anti").withColumn("lemma", lemma_of("word")))
+    return words.select("word", lemma_of("word").alias("lemma"))
 
 
 def load_ending_rules() -> Analyser:

@@ -1,13 +1,17 @@
-"""Completing the lemma dictionary with guesses, so that inflected forms that it lacks still meet their keywords."""
+"""Completing the lemma dictionary, or making one from nothing, so that all inflected forms meet their keywords."""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.numbers import or_zero
 from postlens.learning.inflection import InflectionModel
+from postlens.learning.paradigms import Paradigms
 from postlens.operators.tokens import form_counts
 from postlens.sources.tables import store_table, table_path
-from postlens.sources.wordlists import WordLists
+from postlens.sources.wordlists import TERM_KINDS, WordLists
 from postlens.sources.workspace import Workspace
 
 _FOLDS = 5
@@ -43,6 +47,44 @@ def complete_dictionary(posts: DataFrame, lists: WordLists, folder: str) -> Data
     return guesses.select("word", "origin", "occurrences", "guess", "lemma")
 
 
+def marked_vocabulary(posts: DataFrame, lists: WordLists) -> DataFrame:
+    """Each ``word`` that needs a lemma with its ``occurrences``. It ``is_lemma`` if a list of terms has it."""
+    listed = (lists.holds(name, F.col("word")) for name in (*TERM_KINDS, *lists.topics))
+    return form_counts(posts, lists).withColumn("is_lemma", reduce(or_, listed))
+
+
+def induce_dictionary(posts: DataFrame, lists: WordLists, folder: str) -> DataFrame:
+    """Give every word of ``combined_text`` a lemma by the paradigms that the posts themselves show.
+
+    The folder gets the ``paradigms``, ``lemmas.parquet`` with an entry for each word, and a ``model`` of inflection for
+    words that appear later. The given dictionary, which may be empty, is used only to measure the ``agreement``.
+
+    Returned are the stored ``words``, each with its ``occurrences``, its ``lemma`` and the number of ``forms`` in use.
+    """
+    spark = posts.sparkSession
+    with Workspace(spark, "vocabulary") as space:
+        used = space.store(marked_vocabulary(posts, lists))
+        paradigms = Paradigms.learn(used)
+        words = store_table(paradigms.lemmatize(used), f"{folder}/words")
+    paradigms.save(spark, f"{folder}/paradigms")
+    store_table(words.select("word", "lemma"), table_path(folder, "lemmas"))
+    InflectionModel.learn(words.select("word", "lemma"), words, f"{folder}/model")
+    store_table(_agreement(words, lists.lemmas), f"{folder}/agreement")
+    return words
+
+
+def _agreement(words: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row: the share of the listed words, and that of their uses, whose lemma is the dictionary's."""
+    listed = words.join(dictionary.withColumnRenamed("lemma", "listed"), "word")
+    agrees = (F.col("lemma") == F.col("listed")).cast("int")
+    return listed.agg(
+        F.count("*").alias("listed_words"),
+        F.avg(agrees).alias("word_agreement"),
+        (F.sum(agrees * F.col("occurrences")) / F.sum("occurrences")).alias("token_agreement"),
+        F.avg((F.col("word") == F.col("listed")).cast("int")).alias("unchanged_agreement"),
+    )
+
+
 def _accuracy(held_out: DataFrame) -> DataFrame:
     """One row: how often the model is right, how often endings alone are, and how often the word is its own lemma."""
     rivals = {"accuracy": "guess", "ending_accuracy": "guess_by_ending", "unchanged_accuracy": "word"}

@@ -70,7 +70,8 @@ class Preprocessor:
         elif not lists.has_lemmas:
             _log.warning(
                 "The lemma dictionary is empty and no analyser is set, so words stay as written and inflected forms "
-                "will match no topic keyword, slang entry or model term. Give a dictionary or an analyser."
+                "will match no topic keyword, slang entry or model term. Give a dictionary or an analyser, or make "
+                "a dictionary from the posts with induce-lemmas."
             )
         parses = parse_posts(posts, self.load_parser, lists.language) if self.load_parser else self.parses
         heads = self.head_model.heads(F.col("combined_text"), lists.language)["head_pos"] if self.head_model else None

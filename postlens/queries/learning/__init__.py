@@ -13,7 +13,7 @@ from postlens.learning.sentiment import BayesClassifier
 from postlens.learning.themes import Themes
 from postlens.operators.partitioning import partition_by_post
 from postlens.operators.tokens import form_counts
-from postlens.plans.lemmas import complete_dictionary
+from postlens.plans.lemmas import complete_dictionary, induce_dictionary
 from postlens.plans.negation import learn_heads
 from postlens.plans.preprocess import Preprocessor
 from postlens.plans.promotion import run_promotion
@@ -38,6 +38,11 @@ def guess_unknown_lemmas(spark: SparkSession, tables: str) -> DataFrame:
     return complete_dictionary(raw_texts(spark, tables), WordLists.read(spark, tables), output_folder(spark, "lemmas"))
 
 
+def induce_lemmas(spark: SparkSession, tables: str) -> DataFrame:
+    """A lemma for every word of the posts without any dictionary, by the paradigms that their stems share."""
+    return induce_dictionary(raw_texts(spark, tables), WordLists.read(spark, tables), output_folder(spark, "lemmas"))
+
+
 def learn_negation_heads(spark: SparkSession, tables: str) -> DataFrame:
     """The word that each negator of every post governs, by a model learnt from the stored dependency trees."""
     parses = read_table(spark, tables, "post_parses")

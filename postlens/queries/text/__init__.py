@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from postlens.functions.arrays import join_labels
 from postlens.insights import changes, curation, wording
 from postlens.insights.lemma_coverage import dictionary_coverage
-from postlens.models.morphology import lemma_dictionary, load_ending_rules
+from postlens.learning.paradigms import Paradigms
+from postlens.models.morphology import analyse_words
 from postlens.operators.analysis import post_signals
 from postlens.operators.normalize import with_combined_text
 from postlens.operators.tokens import annotate, negated_by_parse, token_table
+from postlens.plans.lemmas import marked_vocabulary
 from postlens.queries.inputs import (
     ANALYSIS_COLUMNS,
     analysed_texts,
@@ -21,6 +23,7 @@ from postlens.queries.inputs import (
 )
 from postlens.sources.tables import read_table, store_table
 from postlens.sources.wordlists import WordLists
+from postlens.sources.workspace import Workspace
 
 
 def post_signal_tags(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,9 +111,10 @@ def negation_agreement(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_lemma_dictionary(spark: SparkSession, tables: str) -> DataFrame:
-    """A stored word-to-lemma table for all words of the posts, from the built-in ending rules."""
-    dictionary = lemma_dictionary(raw_texts(spark, tables), WordLists.read(spark, tables), load_ending_rules)
-    return store_table(dictionary, output_folder(spark, "lemmas"))
+    """A stored word-to-lemma table for all words of the posts, from an analyser whose endings are learnt from them."""
+    with Workspace(spark, "vocabulary") as space:
+        words = space.store(marked_vocabulary(raw_texts(spark, tables), WordLists.read(spark, tables)))
+        return store_table(analyse_words(words, Paradigms.learn(words).load_analyser), output_folder(spark, "lemmas"))
 
 
 def lemma_coverage(spark: SparkSession, tables: str) -> DataFrame:

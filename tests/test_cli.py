@@ -117,3 +117,14 @@ def test_learnt_models_are_used_by_the_first_job(spark, run, tmp_path, small_tab
 
     assert rows(spark.read.parquet(str(tmp_path / "prepared")), "processed_text") == [("NEG_щёлкать",)]
     assert "wrong_cell_count" in run("rejects", tmp_path / "prepared")
+
+
+def test_lemmas_are_induced_without_a_dictionary_and_cover_later_words(spark, run, tmp_path, small_tables):
+    drop = write_files(tmp_path / "drop", {"site_posts_a.csv": "date,title,post_text\n,щёлкает скидками,\n"})
+
+    assert "[а, ами, ах, е, ой, у]" in run("induce-lemmas", f"{small_tables}/raw_posts.parquet", tmp_path / "words")
+    induced = f"--lemmas={tmp_path}/words/lemmas.parquet", f"--inflections={tmp_path}/words/model"
+    run("preprocess", drop, tmp_path / "prepared", *induced)
+
+    prepared = spark.read.parquet(str(tmp_path / "prepared"))
+    assert rows(prepared, "processed_text", "topics_str") == [("щёлкать скидка", "TOPIC_PRICING")]
