@@ -10,7 +10,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.partitioning import BRAND_PART, broadcast_limit, estimated_bytes, scanned_bytes
+from postlens.operators.partitioning import (
+    BRAND_PART,
+    broadcast_limit,
+    estimated_bytes,
+    partition_into,
+    scanned_bytes,
+    tasks_if_large,
+)
 from postlens.sources.workspace import Workspace, work_table
 
 # Posts of this size have enough tokens to meet every word that is worth broadcasting dozens of times.
@@ -25,7 +32,7 @@ def look_up(tokens: DataFrame, key: str, lookup: DataFrame) -> DataFrame:
     marked = tokens.join(frequent, key, "left")
     is_settled = F.col(key).isNull() | F.col("_frequent").isNotNull()
     rare = marked.where(~is_settled).drop(*frequent.drop(key).columns).join(lookup, key, "left")
-    return marked.where(is_settled).drop("_frequent").unionByName(_back_to_their_posts(rare))
+    return marked.where(is_settled).drop("_frequent").unionByName(_back_to_their_posts(rare, tasks_if_large(tokens)))
 
 
 def frequent_entries(tokens: DataFrame, key: str, lookup: DataFrame) -> DataFrame:
@@ -48,8 +55,8 @@ def frequent_entries(tokens: DataFrame, key: str, lookup: DataFrame) -> DataFram
         return work_table(entries.drop("_uses"), "frequent-entries")
 
 
-def _back_to_their_posts(tokens: DataFrame) -> DataFrame:
+def _back_to_their_posts(tokens: DataFrame, tasks: int | None) -> DataFrame:
     """Partition tokens as a large table of posts is, so that those which stayed need not move to be grouped."""
     if BRAND_PART in tokens.columns:
-        return tokens.repartition("brand", BRAND_PART)
-    return tokens.repartition("post_id") if "post_id" in tokens.columns else tokens
+        return partition_into(tokens, tasks, "brand", BRAND_PART)
+    return partition_into(tokens, tasks, "post_id") if "post_id" in tokens.columns else tokens

@@ -1,7 +1,8 @@
 """Laying posts and lookup tables out over tasks, according to their size.
 
 Text is costly per byte, so Spark, which sizes tasks by bytes, would leave most cores idle on a small table. Such a
-table gets one partition per core here. A large one is left to the session's settings and to adaptive execution.
+table gets one partition per core here. Grouping tokens takes dozens of times the memory that their posts take on disk,
+so tasks of Spark's size would spill on a large table. Ahead of such a step, the number of tasks follows the table.
 """
 
 import math
@@ -15,11 +16,16 @@ from postlens.sources.tables import literal_table
 
 BROADCAST_SETTING = "spark.postlens.maxBroadcastBytes"
 SMALL_TABLE_SETTING = "spark.postlens.smallTableBytesPerCore"
+TASK_SIZE_SETTING = "spark.postlens.storedBytesPerTask"
 BRAND_PART = "_brand_part"
 
 # Room for a dictionary of a few million words, as compressed Parquet.
 _DEFAULT_BROADCAST_BYTES = 16 * 2**20
 _SMALL_BYTES_PER_CORE = 8 * 2**20
+# As compressed Parquet this holds about half a million tokens, which a task sorts in 100 to 200 MB.
+_STORED_BYTES_PER_TASK = 2 * 2**20
+# The size of a derived table can be a wild guess, so only the session's number of shuffle partitions goes beyond this.
+_MAX_TASKS = 2**15
 # Parts reach tasks by a hash, so a task needs several of them for its load to even out.
 _PARTS_PER_TASK = 4
 
@@ -32,8 +38,30 @@ def spread(posts: DataFrame, key: str = "post_id") -> DataFrame:
 
 def partition_by_post(posts: DataFrame) -> DataFrame:
     """Partition posts by id ahead of steps that group their tokens, which are several times larger than the text."""
-    cores = _cores_if_small(posts)
-    return posts.repartition(cores, "post_id") if cores else posts.repartition("post_id")
+    return partition_texts(posts, "post_id")
+
+
+def partition_texts(posts: DataFrame, *key: str) -> DataFrame:
+    """Partition posts by a key so that every core has work, and no task more text than it can group in memory."""
+    return partition_into(posts, tasks_if_large(posts) or _cores_if_small(posts), *key)
+
+
+def partition_into(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+    """Partition rows by a key. Adaptive execution may merge the partitions only if their number is not given."""
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+
+
+def tasks_if_large(rows: DataFrame) -> int | None:
+    """The number of tasks, a multiple of the cores, that gives each a fixed amount of the table behind the rows.
+
+    None if one task per core is enough, or if the size of that table is not known.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    task_bytes = int(spark.conf.get(TASK_SIZE_SETTING, str(_STORED_BYTES_PER_TASK)))
+    waves = math.ceil(scanned_bytes(rows) / (cores * task_bytes))
+    most = max(_MAX_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(waves * cores, most) if waves > 1 else None
 
 
 def gather_brands(posts: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
