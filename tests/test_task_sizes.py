@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from postlens.operators.partitioning import BROADCAST_SETTING, TASK_SIZE_SETTING
-from postlens.queries import text
+from postlens.queries import scoring, text
 from postlens.session import temporary_settings
 from postlens.sources.tables import table_path
 from tests.support import data_files, executed_plan, raw_posts, rows
@@ -59,3 +59,13 @@ def test_tokens_of_rare_words_return_to_the_tasks_of_their_posts(spark, folder,
 
         assert fixed_partitions(analysed) == {tasks}
     assert not re.search(r"\bExchange ", above_the_lookup)
+
+
+def test_sentences_are_analysed_in_tasks_of_a_fixed_size(spark, folder, tasks):
+    aspects = scoring.aspect_sentiment(spark, str(folder))
+
+    assert fixed_partitions(aspects) == {tasks}
+    assert rows(aspects.groupBy("topic", "sentiment").count()) == [
+        ("TOPIC_DELIVERY_TIME", "negative", POSTS),
+        ("TOPIC_PRICING", "positive", POSTS),
+    ]
