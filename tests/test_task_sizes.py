@@ -69,3 +69,10 @@ def test_sentences_are_analysed_in_tasks_of_a_fixed_size(spark, folder, tasks):
         ("TOPIC_DELIVERY_TIME", "negative", POSTS),
         ("TOPIC_PRICING", "positive", POSTS),
     ]
+
+
+def test_the_words_of_each_post_are_counted_in_tasks_of_a_fixed_size(spark, folder, tasks):
+    words = text.lemma_vocabulary(spark, str(folder))
+
+    assert fixed_partitions(words) == {tasks}
+    assert rows(words.where("stretched > 0")) == [("ужас", "ужас", False, POSTS, POSTS, POSTS)]
