@@ -28,6 +28,8 @@ _STORED_BYTES_PER_TASK = 2 * 2**20
 _MAX_TASKS = 2**15
 # Parts reach tasks by a hash, so a task needs several of them for its load to even out.
 _PARTS_PER_TASK = 4
+# Each part becomes a file, so a few brands out of a large table are not dealt to all of its tasks.
+_POSTS_PER_ADDED_PART = 5_000
 
 
 def spread(posts: DataFrame, key: str = "post_id") -> DataFrame:
@@ -72,18 +74,23 @@ def gather_brands(posts: DataFrame, sizes: Mapping[str, int] | None = None) -> D
     are given, a scan of the brand alone counts them. The column ``BRAND_PART`` stays on the posts until they are
     stored.
     """
-    cores = _cores_if_small(posts)
-    parts = _PARTS_PER_TASK * (cores or int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sized = tasks_if_large(posts)
+    tasks = sized or _cores_if_small(posts)
+    parts = _PARTS_PER_TASK * (tasks or int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if sizes is None:
         # No brand beyond the largest few can fill more than one part.
         sizes = dict(posts.groupBy("brand").count().orderBy(F.desc("count"), "brand").take(parts))
-    part_size = math.ceil(sum(sizes.values()) / parts)
+    total = sum(sizes.values())
+    if sized:
+        for_all_cores = _PARTS_PER_TASK * posts.sparkSession.sparkContext.defaultParallelism
+        parts = min(parts, max(for_all_cores, total // _POSTS_PER_ADDED_PART))
+    part_size = math.ceil(total / parts)
     # These brands each fill more than one of the parts, so there are fewer of them than parts.
     large = [(brand, math.ceil(size / part_size)) for brand, size in sizes.items() if size > part_size]
     own_parts = F.broadcast(literal_table(posts.sparkSession, "brand string, _parts int", large))
     part = F.pmod(F.xxhash64("post_id"), F.coalesce("_parts", F.lit(1)))
     dealt = posts.join(own_parts, "brand", "left").withColumn(BRAND_PART, part).drop("_parts")
-    return dealt.repartition(cores, "brand", BRAND_PART) if cores else dealt.repartition("brand", BRAND_PART)
+    return partition_into(dealt, tasks, "brand", BRAND_PART)
 
 
 def deal_by_cost(rows: DataFrame, key: str, cost: Column, tasks: int) -> DataFrame:

@@ -27,7 +27,8 @@ def stored_form(posts: DataFrame) -> DataFrame:
 
 def brand_writer(posts: DataFrame) -> DataFrameWriter:
     """Writes one file per task and brand, so the posts should be gathered by brand already."""
-    return stored_form(posts).write.partitionBy("brand").option("parquet.page.row.count.limit", _PAGE_ROWS)
+    writer = stored_form(posts).write.partitionBy("brand").option("compression", "zstd")
+    return writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
 
 
 def restore_empty_brand(posts: DataFrame) -> DataFrame:

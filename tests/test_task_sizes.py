@@ -4,13 +4,16 @@ import re
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from postlens.operators.partitioning import BROADCAST_SETTING, TASK_SIZE_SETTING
-from postlens.queries import scoring, text
+from postlens.plans.publish import publish_changes
+from postlens.queries import inputs, scoring, text
 from postlens.session import temporary_settings
 from postlens.sources.tables import table_path
+from postlens.sources.versions import VersionedTable
 from tests.support import data_files, executed_plan, raw_posts, rows
 
 POSTS = 600
@@ -76,3 +79,15 @@ def test_the_words_of_each_post_are_counted_in_tasks_of_a_fixed_size(spark, fold
 
     assert fixed_partitions(words) == {tasks}
     assert rows(words.where("stretched > 0")) == [("ужас", "ужас", False, POSTS, POSTS, POSTS)]
+
+
+def test_brands_are_published_compactly_by_tasks_of_a_fixed_size(spark, folder, tasks, enrichment, tmp_path):
+    posts = inputs.raw_posts(spark, str(folder))
+
+    publish_changes(enrichment, posts, VersionedTable.create(spark, str(tmp_path), keep=1))
+
+    assert fixed_partitions(enrichment.apply(posts)) == {tasks}
+    files = [pq.read_metadata(path) for path in data_files(tmp_path)]
+    assert sum(file.num_rows for file in files) == POSTS
+    assert len(files) <= 4 * spark.sparkContext.defaultParallelism
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
