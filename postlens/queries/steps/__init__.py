@@ -14,7 +14,7 @@ from postlens.insights import overview
 from postlens.operators import scoring
 from postlens.operators.analysis import post_signals
 from postlens.operators.history import stack
-from postlens.operators.partitioning import gather_brands, spread
+from postlens.operators.partitioning import gather_brands, partition_by_post
 from postlens.operators.selection import Selection
 from postlens.operators.tokens import annotate, token_table
 from postlens.plans.preprocess import refresh_brands
@@ -185,7 +185,7 @@ def topic_one_hot(spark: SparkSession, tables: str) -> DataFrame:
 
 def attach_features(spark: SparkSession, tables: str) -> DataFrame:
     """Each post's scraped columns beside the results of its analysis."""
-    posts = inputs.preprocessor(spark, tables).apply(spread(raw_posts(spark, tables)))
+    posts = inputs.preprocessor(spark, tables).apply(partition_by_post(raw_posts(spark, tables)))
     return posts.select("post_id", "story_id", "author_id", "rating", "source", "scraped_at", *ANALYSIS_COLUMNS)
 
 

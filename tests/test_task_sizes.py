@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from postlens.operators.partitioning import BROADCAST_SETTING, TASK_SIZE_SETTING
+from postlens.operators.partitioning import BROADCAST_SETTING, SMALL_TABLE_SETTING, TASK_SIZE_SETTING
 from postlens.plans.publish import publish_changes
-from postlens.queries import inputs, scoring, text
+from postlens.queries import inputs, scoring, steps, text
 from postlens.session import temporary_settings
 from postlens.sources.tables import table_path
 from postlens.sources.versions import VersionedTable
@@ -91,3 +91,12 @@ def test_brands_are_published_compactly_by_tasks_of_a_fixed_size(spark, folder,
     assert sum(file.num_rows for file in files) == POSTS
     assert len(files) <= 4 * spark.sparkContext.defaultParallelism
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_features_are_attached_to_a_large_table_without_shuffling_its_tokens(spark, folder, tasks):
+    with temporary_settings(spark, {SMALL_TABLE_SETTING: "0"}):
+        features = steps.attach_features(spark, str(folder))
+
+    assert fixed_partitions(features) == {tasks}
+    assert len(re.findall(r"\bExchange ", executed_plan(features))) == 1
+    assert rows(features, "processed_text") == [("цена супер ужас курьер опоздать",)] * POSTS
