@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from postlens.functions.trigrams import required_trigrams, trigrams
 from postlens.insights.views import matches_of
 from postlens.operators.history import stack
-from postlens.operators.partitioning import broadcast_if_small
+from postlens.operators.items import explode_items
+from postlens.operators.partitioning import broadcast_if_small, partition_texts
 from postlens.operators.selection import Selection
 from postlens.sources.tables import collect_if_small, literal_table
 from postlens.sources.versions import VersionedTable
@@ -59,7 +60,9 @@ class SearchIndex:
             # Row numbers may differ from one attempt of a task to the next, so they are taken from the stored rows.
             numbered = posts.withColumn("_row", F.monotonically_increasing_id()).withColumns(place)
             stored = self.table.read_part(draft.append(_POSTS, numbered, **_BLOCK_PAGES))
-            held = stored.withColumn("trigram", F.explode(trigrams(F.col("processed_text"))))
+            # Postings far outnumber posts. A task that has whole blocks groups and sorts them without moving them.
+            texts = partition_texts(stored.select(*_BLOCK, "_row", "processed_text"), *_BLOCK)
+            held = explode_items(texts, trigrams(F.col("processed_text")), "trigram")
             postings = held.groupBy("trigram", *_BLOCK).agg(F.bit_or(_own_bit()).alias("posts"))
             draft.append(_POSTINGS, postings.sortWithinPartitions("trigram", *_BLOCK))
         return True

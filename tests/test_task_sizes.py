@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from postlens.insights.search_index import SearchIndex
 from postlens.operators.partitioning import BROADCAST_SETTING, SMALL_TABLE_SETTING, TASK_SIZE_SETTING
+from postlens.operators.selection import Selection
 from postlens.plans.publish import publish_changes
 from postlens.queries import inputs, scoring, steps, text
 from postlens.session import temporary_settings
 from postlens.sources.tables import table_path
 from postlens.sources.versions import VersionedTable
-from tests.support import data_files, executed_plan, raw_posts, rows
+from tests.support import data_files, executed_plan, raw_posts, rows, scored_posts
 
 POSTS = 600
 TASKS_PER_CORE = 3
@@ -100,3 +102,15 @@ def test_features_are_attached_to_a_large_table_without_shuffling_its_tokens(spa
     assert fixed_partitions(features) == {tasks}
     assert len(re.findall(r"\bExchange ", executed_plan(features))) == 1
     assert rows(features, "processed_text") == [("цена супер ужас курьер опоздать",)] * POSTS
+
+
+def test_postings_are_sorted_by_tasks_that_hold_a_few_whole_blocks(spark, tasks, tmp_path):
+    posts = scored_posts(spark, *({"processed_text": f"тариф {number}"} for number in range(256 * tasks)))
+    index = SearchIndex.create(spark, str(tmp_path))
+
+    index.add(posts, batch_id=0)
+
+    files = [pq.ParquetFile(path).read() for path in data_files(tmp_path)]
+    blocks = [set(file["_block"].to_pylist()) for file in files if "trigram" in file.column_names]
+    assert len(blocks) > tasks and sum(map(len, blocks)) == len(set().union(*blocks))
+    assert rows(index.select(Selection(search_pattern="тариф 77$")), "post_id") == [(78,)]
