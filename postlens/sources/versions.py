@@ -160,7 +160,8 @@ class VersionedTable:
     def write_part(self, table: str, rows: DataFrame, number: int, by_brand: bool, **options: object) -> Part:
         """Write rows for version ``number`` to a new folder. No reader sees them until a manifest names the part."""
         folder = f"_write={number}-{uuid.uuid4().hex}"
-        (brand_writer(rows) if by_brand else rows.write).options(**options).parquet(self._data(folder))
+        writer = brand_writer(rows).option("compression", "zstd") if by_brand else rows.write
+        writer.options(**options).parquet(self._data(folder))
         self._written.add(folder)
         if not by_brand:
             return Part(table, folder, rows.schema.jsonValue())
