@@ -16,7 +16,7 @@ from postlens.operators.partitioning import (
     estimated_bytes,
     partition_into,
     scanned_bytes,
-    tasks_if_large,
+    tasks_holding,
 )
 from postlens.sources.workspace import Workspace, work_table
 
@@ -32,7 +32,7 @@ def look_up(tokens: DataFrame, key: str, lookup: DataFrame) -> DataFrame:
     marked = tokens.join(frequent, key, "left")
     is_settled = F.col(key).isNull() | F.col("_frequent").isNotNull()
     rare = marked.where(~is_settled).drop(*frequent.drop(key).columns).join(lookup, key, "left")
-    return marked.where(is_settled).drop("_frequent").unionByName(_back_to_their_posts(rare, tasks_if_large(tokens)))
+    return marked.where(is_settled).drop("_frequent").unionByName(_back_to_their_posts(rare, tasks_holding(tokens)))
 
 
 def frequent_entries(tokens: DataFrame, key: str, lookup: DataFrame) -> DataFrame:

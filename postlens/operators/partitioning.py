@@ -3,12 +3,14 @@
 Text is costly per byte, so Spark, which sizes tasks by bytes, would leave most cores idle on a small table. Such a
 table gets one partition per core here. Grouping tokens takes dozens of times the memory that their posts take on disk,
 so tasks of Spark's size would spill on a large table. Ahead of such a step, the number of tasks follows the table.
+Repeated stories take almost no room on disk, so it follows the length of the table's text as well.
 """
 
 import math
 from collections.abc import Mapping
 from itertools import accumulate
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from postlens.sources.tables import literal_table
 BROADCAST_SETTING = "spark.postlens.maxBroadcastBytes"
 SMALL_TABLE_SETTING = "spark.postlens.smallTableBytesPerCore"
 TASK_SIZE_SETTING = "spark.postlens.storedBytesPerTask"
+TASK_TEXT_SETTING = "spark.postlens.textBytesPerTask"
 BRAND_PART = "_brand_part"
 
 # Room for a dictionary of a few million words, as compressed Parquet.
@@ -24,6 +27,8 @@ _DEFAULT_BROADCAST_BYTES = 16 * 2**20
 _SMALL_BYTES_PER_CORE = 8 * 2**20
 # As compressed Parquet this holds about half a million tokens, which a task sorts in 100 to 200 MB.
 _STORED_BYTES_PER_TASK = 2 * 2**20
+# About as many tokens, as plain text.
+_TEXT_BYTES_PER_TASK = 8 * 2**20
 # The size of a derived table can be a wild guess, so only the session's number of shuffle partitions goes beyond this.
 _MAX_TASKS = 2**15
 # Parts reach tasks by a hash, so a task needs several of them for its load to even out.
@@ -56,16 +61,28 @@ def partition_into(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
 def tasks_if_large(rows: DataFrame) -> int | None:
     """The number of tasks, a multiple of the cores, that gives each a fixed amount of the table behind the rows.
 
-    None if one task per core is enough, or if the size of that table is not known.
+    That amount is limited both as stored and by :func:`text_bytes`. None if one task per core is enough, or if the size
+    of that table is not known.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     task_bytes = int(spark.conf.get(TASK_SIZE_SETTING, str(_STORED_BYTES_PER_TASK)))
-    waves = math.ceil(scanned_bytes(rows) / (cores * task_bytes))
+    task_text = int(spark.conf.get(TASK_TEXT_SETTING, str(_TEXT_BYTES_PER_TASK)))
+    waves = math.ceil(max(scanned_bytes(rows) / task_bytes, text_bytes(rows) / task_text) / cores)
     most = max(_MAX_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return min(waves * cores, most) if waves > 1 else None
 
 
+def tasks_holding(rows: DataFrame) -> int | None:
+    """Like :func:`tasks_if_large`, for rows made from posts that may have been given their tasks already."""
+    for step in _steps(rows):
+        if step.nodeName() == "RepartitionByExpression" and step.optNumPartitions().isDefined():
+            if step.numPartitions() > rows.sparkSession.sparkContext.defaultParallelism:
+                return step.numPartitions()
+            break
+    return tasks_if_large(rows)
+
+
 def gather_brands(posts: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
     """Partition posts with a unique ``post_id`` by brand, dealing each large brand into parts by its share of them.
 
@@ -141,3 +158,24 @@ def scanned_bytes(rows: DataFrame) -> int:
     )
     sizes = (int(str(leaf.stats().sizeInBytes())) for leaf in leaves)
     return max((size for size in sizes if size < spark._jconf.defaultSizeInBytes()), default=0)
+
+
+def text_bytes(rows: DataFrame) -> int:
+    """The length of all strings of rows that come straight from a stored table, which takes a scan of those columns.
+
+    Rows that take more than a scan, such as a join, a shuffle or Python, are not computed for this and count as 0.
+    """
+    *steps, source = (step.nodeName() for step in _steps(rows))
+    if source != "LogicalRelation" or not set(steps) <= {"Project", "Filter"}:
+        return 0
+    numbered = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
+    lengths = [F.sum(F.octet_length(name)) for name, kind in numbered.dtypes if kind == "string"]
+    return sum(length or 0 for length in numbered.agg(*lengths).first()) if lengths else 0
+
+
+def _steps(rows: DataFrame) -> list[JavaObject]:
+    """The steps that make the rows, from the last back to their source, by the left side of each join."""
+    steps = [rows._jdf.queryExecution().optimizedPlan()]
+    while steps[-1].children().nonEmpty():
+        steps.append(steps[-1].children().head())
+    return steps

@@ -1,6 +1,7 @@
 """Steps that group tokens get more tasks for more posts, so that what a task holds in memory does not grow."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from postlens.insights.search_index import SearchIndex
-from postlens.operators.partitioning import BROADCAST_SETTING, SMALL_TABLE_SETTING, TASK_SIZE_SETTING
+from postlens.operators.partitioning import BROADCAST_SETTING, SMALL_TABLE_SETTING, TASK_SIZE_SETTING, TASK_TEXT_SETTING
 from postlens.operators.selection import Selection
 from postlens.plans.publish import publish_changes
 from postlens.queries import inputs, scoring, steps, text
@@ -20,6 +21,7 @@ from tests.support import data_files, executed_plan, raw_posts, rows, scored_pos
 
 POSTS = 600
 TASKS_PER_CORE = 3
+STORY_BYTES = len("Цены супер! Ужааас, курьер опоздал".encode())
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +45,14 @@ def tasks(spark, folder) -> Iterator[int]:
         yield wanted
 
 
+@pytest.fixture
+def tasks_by_text(spark) -> Iterator[int]:
+    """Like ``tasks``, by the length of the posts' text. They repeat one story, so their file stays far below a task."""
+    wanted = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with temporary_settings(spark, {TASK_TEXT_SETTING: str(POSTS * STORY_BYTES // wanted + 1)}):
+        yield wanted
+
+
 def fixed_partitions(frame: DataFrame) -> set[int]:
     """The numbers of partitions of the shuffles that adaptive execution cannot merge into larger tasks."""
     return {int(found) for found in re.findall(r"(\d+)\), REPARTITION_BY_NUM", executed_plan(frame))}
@@ -76,6 +86,18 @@ def test_sentences_are_analysed_in_tasks_of_a_fixed_size(spark, folder, tasks):
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["small dictionary", "large dictionary"])
+def test_sentences_of_repeated_stories_get_tasks_by_their_length(spark, folder, tasks_by_text, broadcast_bytes):
+    with temporary_settings(spark, {BROADCAST_SETTING: str(broadcast_bytes)}):
+        aspects = scoring.aspect_sentiment(spark, str(folder))
+
+    assert fixed_partitions(aspects) == {tasks_by_text}
+    assert Counter((row.topic, row.sentiment) for row in aspects.collect()) == {
+        ("TOPIC_DELIVERY_TIME", "negative"): POSTS,
+        ("TOPIC_PRICING", "positive"): POSTS,
+    }
+
+
 def test_the_words_of_each_post_are_counted_in_tasks_of_a_fixed_size(spark, folder, tasks):
     words = text.lemma_vocabulary(spark, str(folder))
 
