@@ -18,8 +18,12 @@ ALIAS_LIST = "brand_alias"
 
 
 def vocabulary(posts: DataFrame, lists: WordLists) -> DataFrame:
-    """Every word that needs a lemma, without stretching: its frequency, and whether the dictionary knows it."""
-    tokens = screen_tokens(token_table(partition_by_post(posts), lists.language), lists)
+    """Every word that needs a lemma, without stretching: its frequency, and whether the dictionary knows it.
+
+    A task holds an entry per post and word. Give the posts as they are read, so that their length can size the tasks.
+    """
+    texts = partition_by_post(posts.select("post_id", "combined_text"))
+    tokens = screen_tokens(token_table(texts, lists.language), lists)
     counts = (
         tokens.groupBy("post_id", "form")
         .agg(F.count("*").alias("occurrences"), F.count_if(F.col("form") != F.col("word")).alias("stretched"))

@@ -82,7 +82,7 @@ def hashtag_ranking(spark: SparkSession, tables: str) -> DataFrame:
 
 def lemma_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """Every word that needs a lemma, with its frequency and whether the dictionary has it."""
-    return curation.vocabulary(raw_texts(spark, tables), WordLists.read(spark, tables))
+    return curation.vocabulary(with_combined_text(raw_posts(spark, tables)), WordLists.read(spark, tables))
 
 
 def lexicon_audit(spark: SparkSession, tables: str) -> DataFrame:

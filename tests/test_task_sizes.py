@@ -105,6 +105,13 @@ def test_the_words_of_each_post_are_counted_in_tasks_of_a_fixed_size(spark, fold
     assert rows(words.where("stretched > 0")) == [("ужас", "ужас", False, POSTS, POSTS, POSTS)]
 
 
+def test_words_of_repeated_stories_get_tasks_by_their_length(spark, folder, tasks_by_text):
+    words = text.lemma_vocabulary(spark, str(folder))
+
+    assert fixed_partitions(words) == {tasks_by_text}
+    assert rows(words.where("stretched > 0")) == [("ужас", "ужас", False, POSTS, POSTS, POSTS)]
+
+
 def test_brands_are_published_compactly_by_tasks_of_a_fixed_size(spark, folder, tasks, enrichment, tmp_path):
     posts = inputs.raw_posts(spark, str(folder))
 
