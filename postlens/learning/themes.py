@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.insights.terms import post_terms
+from postlens.learning.lda import ThemeModel
 from postlens.operators.history import each_post_once
 from postlens.operators.ranking import top_per_group
 from postlens.sources.folders import checkpoint
@@ -51,49 +48,35 @@ class Themes:
         if size == 0:
             nothing = stored.selectExpr("post_id", "brand", "0 AS theme", "0 AS place", "'' AS term", "0D AS weight")
             return cls(nothing.drop("place", "term"), nothing.drop("post_id", "brand"))
-        hashed = stored.withColumn(
-            "columns", F.array_distinct(F.transform("terms", lambda term: _column(term, columns)))
-        )
-        counts = hashed.select(F.explode("columns").alias("column")).groupBy("column").count()
-        used = counts.toArrow().sort_by("column")
-        names, holders = used["column"].to_pylist(), used["count"].to_numpy()
-        present = CountVectorizerModel.from_vocabulary(names, "columns", "present").transform(hashed)
-        fading = Vectors.dense(1 / (1 + (holders / size / _COMMON_SHARE) ** 4) / (1 + (_RARE_POSTS / holders) ** 4))
-        documents = ElementwiseProduct(scalingVec=fading, inputCol="present", outputCol="features").transform(present)
-        trainer = LDA(
-            k=count,
-            maxIter=_STEPS,
-            subsamplingRate=1.0,
-            learningOffset=1.0,
-            docConcentration=[0.4],
-            topicConcentration=0.05,
-            optimizeDocConcentration=False,
-            seed=seed,
-        )
-        model = trainer.fit(documents.select("features"))
-        return cls(_assignments(model, documents), _leading_terms(model, stored, names, columns))
+        hashed = F.array_distinct(F.transform("terms", lambda term: _column(term, columns)))
+        documents = checkpoint(stored.select("post_id", "brand", hashed.alias("columns")))
+        counts = documents.select(F.explode("columns").alias("column")).groupBy("column").count()
+        used = counts.withColumn("name", F.col("column").cast("string")).toArrow().sort_by("name")
+        holders = used["count"].to_numpy()
+        fading = 1 / (1 + (holders / size / _COMMON_SHARE) ** 4) / (1 + (_RARE_POSTS / holders) ** 4)
+        model = ThemeModel.fit(documents, used["column"].to_numpy(), fading, count, _STEPS, seed)
+        return cls(_assignments(model, documents), _leading_terms(model, stored, columns))
 
 
 def _column(term: Column, columns: int) -> Column:
-    return F.pmod(F.hash(term), F.lit(columns)).cast("string")
+    return F.pmod(F.hash(term), F.lit(columns))
 
 
-def _assignments(model: LDAModel, documents: DataFrame) -> DataFrame:
-    mixed = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
+def _assignments(model: ThemeModel, documents: DataFrame) -> DataFrame:
+    mixed = model.shares(documents)
     strongest = F.array_max("shares")
     theme = (F.array_position("shares", strongest) - 1).cast("int")
     return mixed.select("post_id", "brand", theme.alias("theme"), strongest.alias("weight"))
 
 
-def _leading_terms(model: LDAModel, posts: DataFrame, names: list[str], columns: int) -> DataFrame:
+def _leading_terms(model: ThemeModel, posts: DataFrame, columns: int) -> DataFrame:
     """Terms that share a column share its weight in proportion to their posts."""
-    matrix = model.topicsMatrix().toArray()
-    weights = zip(names, (matrix / matrix.sum(axis=0)).tolist())
+    weights = zip(model.columns.tolist(), (model.matrix / model.matrix.sum(axis=0)).tolist())
     vocabulary = posts.select(F.explode("terms").alias("term")).groupBy("term").count()
     weighted = (
         vocabulary.withColumn("column", _column(F.col("term"), columns))
         .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("column")))
-        .join(literal_table(posts.sparkSession, "column string, weights array<double>", weights), "column")
+        .join(literal_table(posts.sparkSession, "column int, weights array<double>", weights), "column")
         .select("term", "share", F.posexplode("weights").alias("theme", "weight"))
         .withColumn("weight", F.col("weight") * F.col("share"))
     )

@@ -5,16 +5,21 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from postlens.learning import graphs, odds, sentiment, topics
+from postlens.learning import graphs, lda, odds, sentiment, topics
 from postlens.learning.clusters import Clusters
 from postlens.learning.keywords import suggest_keywords
 from postlens.learning.sentiment import BayesClassifier
 from postlens.learning.themes import Themes
 from postlens.queries import inputs, learning
+from postlens.session import temporary_settings
+from postlens.sources.folders import checkpoint
 from postlens.sources.tables import SCHEMAS, literal_table
-from tests.support import assert_same_rows, rows, scored_posts
+from tests.support import assert_same_rows, executed_plan, rows, scored_posts
 
 FLAGS = ["topic_chatbot", "topic_personalization", "topic_pricing", "topic_suggestions", "topic_delivery_time"]
 
@@ -180,6 +185,39 @@ def test_themes_of_a_handful_of_posts(spark):
     assert set(leading.term) == {"a", "b", "c"} and np.allclose(leading.groupby("theme").weight.sum(), 1)
 
 
+def test_themes_are_inferred_for_batches_of_posts_without_their_terms(spark):
+    plan = executed_plan(Themes.learn(posts_of(spark, "a b", "b c"), count=2).assignments)
+
+    assert "MapInArrow" in plan and "UDF" not in plan and "terms" not in plan
+
+
+@pytest.mark.parametrize("size", [300, 1], ids=["many chunks", "some draws are empty"])
+def test_batched_inference_gives_the_model_and_shares_of_sparks_own_lda(spark, monkeypatch, size):
+    monkeypatch.setattr(lda, "_TERMS_PER_CHUNK", 300)
+    monkeypatch.setattr(lda, "_TERMS_PER_BLOCK", 100)
+    random = np.random.default_rng(0)
+    columns, importance = random.permutation(500)[:150], random.uniform(0.01, 1, 150)
+    lengths = random.choice([1, 2, 5, 6, 7, 40, 45, 120], size)
+    made = [(number, random.choice(columns, length, replace=False).tolist()) for number, length in enumerate(lengths)]
+    partitions = spark.sparkContext.defaultParallelism + 3
+    documents = checkpoint(literal_table(spark, "id int, columns array<int>", made).repartition(partitions))
+    named = documents.withColumn("names", F.col("columns").cast("array<string>"))
+    present = CountVectorizerModel.from_vocabulary(list(map(str, columns)), "names", "present").transform(named)
+    weigh = ElementwiseProduct(scalingVec=Vectors.dense(importance), inputCol="present", outputCol="features")
+    vectors = weigh.transform(present)
+    priors = {"docConcentration": [0.4], "topicConcentration": 0.05, "optimizeDocConcentration": False}
+    wanted = LDA(k=3, maxIter=5, subsamplingRate=1.0, learningOffset=1.0, seed=7, **priors).fit(vectors)
+
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        model = lda.ThemeModel.fit(documents, columns, importance, count=3, steps=5, seed=7)
+        shares = dict(model.shares(documents).collect())
+
+    assert np.allclose(model.matrix, wanted.topicsMatrix().toArray(), rtol=1e-8, atol=0)
+    assert len(shares) == size
+    for row in wanted.transform(vectors).collect():
+        assert np.allclose(shares[row.id], row.topicDistribution.toArray(), rtol=1e-8, atol=0)
+
+
 def test_clusters_agree_with_a_dense_recomputation(spark, large_tables, history):
     complaints = history[history.sentiment == "negative"]
     counts = Counter(term for terms in complaints.terms for term in terms)
